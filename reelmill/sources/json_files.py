@@ -1,0 +1,122 @@
+"""Event files in JSON: one record per line, pretty-printed, or back to back.
+
+A record is one event, or an envelope whose `events` list holds several.
+"""
+
+import re
+from itertools import islice
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from reelmill.domain.events import TAG_SEPARATOR, event_rules
+from reelmill.functions import json
+from reelmill.operators.validation import FAILED_RULES, Rules, failed_rules
+from reelmill.session import shuffle_partitions
+from reelmill.sources.text_files import Reader, read_lines, read_whole_files
+
+JSON_SUFFIX = ".jsonl"
+JSON_MASK = f"*{JSON_SUFFIX}"
+
+# The reason given for a record that is not strict JSON.
+BROKEN_RECORD = "json"
+
+# Everything up to and including the next brace that is not inside a string.
+_NEXT_BRACE = re.compile(r'(?:[^{}"]++|"(?:[^"\\]++|\\.)*+")*+([{}])', re.DOTALL)
+_RECORDS_PER_BATCH = 10_000
+_SCANNED = pa.schema(
+    {"file_name": "string", "record_no": "int64", "record": "string", "truncated": "bool"}
+)
+
+
+def read_json_lines(reader: Reader, folder: str, mask: str = JSON_MASK) -> DataFrame:
+    """`file_name` and `record` for each non-blank line. Files may be of any size."""
+    return read_lines(reader, folder, mask).select("file_name", F.col("line").alias("record"))
+
+
+def read_json_records(reader: Reader, folder: str, mask: str = JSON_MASK) -> DataFrame:
+    """`file_name`, `record_no` and `record` for each record, however the files are laid out."""
+    return split_records(read_whole_files(reader, folder, mask))
+
+
+def split_records(files: DataFrame) -> DataFrame:
+    """Cut each file's `content` into its records, numbered from 1."""
+    return scan_files(files).where(F.col("record").isNotNull()).drop("truncated")
+
+
+def scan_files(files: DataFrame) -> DataFrame:
+    """The records of each file, then a closing row without one that says if it is `truncated`.
+
+    A record runs from an opening brace to its match, at any depth; braces in strings do not
+    count, and text between records is skipped. No built-in function can match nested braces, so
+    this one step runs in Python. Records are spread over the cluster before they are decoded.
+    """
+
+    # Nested functions are sent to the executors, which so need no copy of this package.
+    def record_end(content: str, position: int) -> int | None:
+        depth = 0
+        while brace := _NEXT_BRACE.match(content, position):
+            position = brace.end()
+            depth += 1 if brace[1] == "{" else -1
+            if depth == 0:
+                return position
+        return None
+
+    def rows_of(name: str, content: str):
+        number, start = 1, content.find("{")
+        while start >= 0 and (end := record_end(content, start)):
+            yield name, number, content[start:end], False
+            number, start = number + 1, content.find("{", end)
+        yield name, number, None, start >= 0
+
+    def scan(batches):
+        for batch in batches:
+            texts = zip(batch["file_name"], batch["content"])
+            rows = (row for name, text in texts for row in rows_of(name.as_py(), text.as_py()))
+            while chunk := list(islice(rows, _RECORDS_PER_BATCH)):
+                yield pa.record_batch(list(zip(*chunk)), schema=_SCANNED)
+
+    scanned = files.select("file_name", "content").mapInArrow(scan, from_arrow_schema(_SCANNED))
+    return scanned.repartition(shuffle_partitions(files.sparkSession), "file_name", "record_no")
+
+
+def decode_events(records: DataFrame) -> DataFrame:
+    """Replace each `record` by its events: `event_no`, the six event fields and `broken`.
+
+    `event_no` is the place in the envelope from 1, or 0 outside one. A value that is missing or
+    of another JSON type is null. A record that is not strict JSON is one broken, empty event.
+    """
+    json.allow_repeated_keys(records.sparkSession)
+    origin = [name for name in records.columns if name != "record"]
+    record, envelope, event = F.col("_record"), F.col("_envelope"), F.col("_event")
+    return (
+        records.select(*origin, json.parse_object(F.col("record")).alias("_record"))
+        .withColumn("_envelope", json.list_at(record, "events"))
+        .select(
+            *origin,
+            record.isNull().alias("broken"),
+            envelope.isNotNull().cast("long").alias("_first_no"),
+            F.coalesce(envelope, F.array(record)).alias("_events"),
+        )
+        .select(*origin, "broken", "_first_no", F.posexplode("_events").alias("_place", "_event"))
+        .select(
+            *origin,
+            (F.col("_first_no") + F.col("_place")).alias("event_no"),
+            json.integer_at(event, "user_id").alias("user_id"),
+            json.integer_at(event, "video_id").alias("video_id"),
+            json.string_at(event, "event").alias("event"),
+            json.integer_at(event, "timestamp").alias("timestamp"),
+            F.array_join(json.strings_at(event, "tags"), TAG_SEPARATOR).alias("tags"),
+            json.string_at(event, "comment").alias("comment"),
+            "broken",
+        )
+    )
+
+
+def checked_events(records: DataFrame, rules: Rules | None = None) -> DataFrame:
+    """The decoded events with their verdict in `failed_rules`."""
+    reasons = failed_rules(rules or event_rules())
+    verdict = F.when(F.col("broken"), BROKEN_RECORD).otherwise(reasons)
+    return decode_events(records).withColumn(FAILED_RULES, verdict).drop("broken")
