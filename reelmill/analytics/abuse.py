@@ -13,6 +13,7 @@ from reelmill.domain.events import distinct_likes
 from reelmill.functions.time import DAY, MINUTE, floor_to
 from reelmill.operators.joins import salted_join
 from reelmill.operators.running import earlier_max, with_running
+from reelmill.operators.skew import HotKeys, hot_keys
 from reelmill.storage.scratch import materialize
 
 
@@ -45,6 +46,7 @@ def suspicious_like_activity(
     `ring_id` is the smallest id of a group that the account acts with, null if it acts alone.
     """
     likes = materialize(distinct_likes(events), "likes")
+    hot = hot_keys(likes, ["user_id"])
     accounts = linked_accounts(versions).withColumnRenamed("id", "user_id")
     per_video = likes.groupBy("user_id", "video_id").count()
     spread = per_video.groupBy("user_id").agg(
@@ -54,9 +56,9 @@ def suspicious_like_activity(
     )
     measures = (
         spread.join(_peaks(likes), "user_id")
-        .join(_equal_pauses(likes), "user_id", "left")
+        .join(_equal_pauses(likes, hot), "user_id", "left")
         .join(_lockstep(likes, thresholds), "user_id", "left")
-        .join(_co_liked(per_video, accounts), "user_id", "left")
+        .join(_co_liked(per_video, accounts, hot), "user_id", "left")
         .join(accounts, "user_id", "left")
         .fillna(0, ["equal_pauses", "co_liked_videos"])
     )
@@ -100,12 +102,12 @@ def _peaks(likes: DataFrame) -> DataFrame:
     )
 
 
-def _equal_pauses(likes: DataFrame) -> DataFrame:
+def _equal_pauses(likes: DataFrame, hot: HotKeys) -> DataFrame:
     """How often each account's most common pause between likes occurs."""
     time = F.col("timestamp")
     seconds = likes.select("user_id", "timestamp").distinct()
     return (
-        with_running(seconds, ["user_id"], "timestamp", previous=earlier_max(time))
+        with_running(seconds, ["user_id"], "timestamp", hot, previous=earlier_max(time))
         .groupBy("user_id", time - F.col("previous"))
         .agg(F.count("previous").alias("pauses"))
         .groupBy("user_id")
@@ -132,11 +134,11 @@ def _lockstep(likes: DataFrame, thresholds: Thresholds) -> DataFrame:
     return in_rings.groupBy("user_id").agg(F.min("ring").alias("lockstep_ring"))
 
 
-def _co_liked(per_video: DataFrame, accounts: DataFrame) -> DataFrame:
+def _co_liked(per_video: DataFrame, accounts: DataFrame, hot: HotKeys) -> DataFrame:
     """How many of each account's videos an account linked to it by address likes too."""
     key = ["group_id", "video_id"]
     linked = accounts.where(F.col("group_size") > 1).select("user_id", "group_id")
-    liked = salted_join(per_video.select("user_id", "video_id"), linked, ["user_id"])
+    liked = salted_join(per_video.select("user_id", "video_id"), linked, ["user_id"], hot=hot)
     liked = materialize(liked, "linked-likes")
     by_several = liked.groupBy(*key).count().where(F.col("count") > 1)
     together = salted_join(liked, by_several, key, "left_semi")

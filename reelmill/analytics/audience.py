@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmill.domain.events import EVENT_TYPES, reaction_counts
-from reelmill.domain.tags import likes_with_tags
+from reelmill.domain.tags import TagLog
 from reelmill.domain.users import interests, is_subscriber, versions_by_time
 from reelmill.functions.time import MINUTE, WEEK, floor_to, week_start
-from reelmill.operators.joins import hot_keys, salted_join
+from reelmill.operators.joins import salted_join
 from reelmill.operators.running import earlier_max, earlier_sum, later_min, with_running
+from reelmill.operators.skew import hot_keys
 
 SESSION_GAP = 30 * MINUTE
 UNKNOWN = "unknown"
@@ -16,9 +17,10 @@ UNKNOWN = "unknown"
 
 def user_history(versions: DataFrame) -> DataFrame:
     """Each change of a profile with the period in which it held; `valid_to` is exclusive."""
+    hot = hot_keys(versions, ["id"])
     previous = earlier_max(F.struct("valid_from", "profile"))
     changes = (
-        with_running(versions_by_time(versions), ["id"], "valid_from", previous=previous)
+        with_running(versions_by_time(versions), ["id"], "valid_from", hot, previous=previous)
         .where(~F.col("profile").eqNullSafe(F.col("previous.profile")))
         .drop("previous")
     )
@@ -26,6 +28,7 @@ def user_history(versions: DataFrame) -> DataFrame:
         changes,
         ["id"],
         "valid_from",
+        hot,
         earlier_versions=earlier_sum(F.lit(1)),
         valid_to=later_min(F.col("valid_from")),
     )
@@ -88,8 +91,9 @@ def activity_by_subscription(versions: DataFrame, events: DataFrame) -> DataFram
         F.struct("valid_from", "profile.country", "profile.subscription").alias("change"),
     )
     seconds = activity.join(changes, keys, "full")
+    hot = hot_keys(events.select("user_id").union(versions.select("id")), ["user_id"])
     return (
-        with_running(seconds, ["user_id"], "timestamp", standing=earlier_max(F.col("change")))
+        with_running(seconds, ["user_id"], "timestamp", hot, standing=earlier_max(F.col("change")))
         .withColumn("profile", F.coalesce("change", "standing"))
         .select("user_id", "profile.country", "profile.subscription", *EVENT_TYPES)
         .fillna(UNKNOWN, ["country", "subscription"])
@@ -117,7 +121,7 @@ def user_interest_counts(users: DataFrame) -> DataFrame:
 def interest_match(users: DataFrame, events: DataFrame) -> DataFrame:
     """Per user, how many distinct likes went to videos then tagged with a declared interest."""
     declared = users.select(F.col("id").alias("user_id"), interests().alias("interests"))
-    likes = likes_with_tags(events).drop("earlier_tag_events")
+    likes = TagLog(events).likes_with_tags().drop("earlier_tag_events")
     counts = (
         salted_join(likes, declared, ["user_id"], hot=hot_keys(events, ["user_id"]))
         .groupBy("user_id")

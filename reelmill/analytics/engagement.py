@@ -7,9 +7,10 @@ from reelmill.analytics.marts import TOP_VIDEOS
 from reelmill.domain.events import EVENT_TYPES, is_comment, is_like, is_reaction, reaction_counts
 from reelmill.domain.videos import creation_times, is_public, public_listings
 from reelmill.functions.time import DAY, floor_to
-from reelmill.operators.joins import hot_keys, salted_join
+from reelmill.operators.joins import salted_join
 from reelmill.operators.ranking import top_per_group
 from reelmill.operators.running import earlier_max, later_min, with_running
+from reelmill.operators.skew import hot_keys
 
 
 def video_engagement(videos: DataFrame, events: DataFrame) -> DataFrame:
@@ -109,8 +110,9 @@ def nearest_like_per_comment(events: DataFrame) -> DataFrame:
         .agg(F.max(is_like()).alias("liked"), F.max(is_comment()).alias("commented"))
     )
     liked_at = F.when(F.col("liked"), now)
+    hot = hot_keys(events, keys)
     neighbours = with_running(
-        seconds, keys, "timestamp", before=earlier_max(liked_at), after=later_min(liked_at)
+        seconds, keys, "timestamp", hot, before=earlier_max(liked_at), after=later_min(liked_at)
     )
     nearest = F.coalesce(liked_at, F.when(after - now < now - before, after), before, after)
     return neighbours.where("commented").select(

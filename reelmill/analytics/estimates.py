@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.domain import tags
 from reelmill.domain.events import is_like
+from reelmill.domain.tags import VERSION_KEY, TagLog
 from reelmill.domain.videos import creation_times
 from reelmill.functions.time import DAY, week_start
 from reelmill.operators.joins import salted_join
@@ -26,10 +26,11 @@ def tag_audience(events: DataFrame) -> DataFrame:
 
     Users are sketched once per tag set, and the sketches rather than the likes go to each tag.
     """
-    per_version = tags.likes_with_version(events).groupBy(*tags.VERSION_KEY)
+    log = TagLog(events)
+    per_version = log.likes_with_version().groupBy(*VERSION_KEY)
     return (
         per_version.agg(F.hll_sketch_agg("user_id", HLL_BITS).alias("users"))
-        .join(tags.tag_sets(events), tags.VERSION_KEY)
+        .join(log.tag_sets(), VERSION_KEY)
         .select(F.explode("tags").alias("tag"), "users")
         .groupBy("tag")
         .agg(F.hll_sketch_estimate(F.hll_union_agg("users")).alias("likers"))
@@ -60,7 +61,8 @@ def rolling_active_users(events: DataFrame) -> DataFrame:
 
 def video_age_at_like(videos: DataFrame, events: DataFrame) -> DataFrame:
     """Per week, approximate quantiles of how many seconds old videos were when they were liked."""
-    likes = events.where(is_like()).select("video_id", "user_id", "timestamp")
+    # The task that read a like is part of its salt, which spreads even exact copies.
+    likes = events.where(is_like()).select("video_id", "timestamp", F.spark_partition_id().alias("task"))
     age = F.col("timestamp") - F.col("created_at")
     quantiles = F.percentile_approx(age, list(AGE_QUANTILES.values()), QUANTILE_ACCURACY)
     named = [F.col("ages")[index].alias(name) for index, name in enumerate(AGE_QUANTILES)]

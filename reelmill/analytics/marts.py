@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.domain.events import is_comment, is_like, is_reaction, reaction_counts
-from reelmill.domain.tags import at_period_ends, likes_per_period, tag_periods, timeline
+from reelmill.domain.tags import TagLog
 from reelmill.domain.videos import public_listings
-from reelmill.operators.joins import hot_keys, salted_join
-from reelmill.operators.running import later_sum, with_running
+from reelmill.operators.joins import salted_join
+from reelmill.operators.skew import hot_keys
 
 TOP_VIDEOS = 5
 
@@ -63,28 +63,19 @@ def user_stats(users: DataFrame, videos: DataFrame, events: DataFrame) -> DataFr
 
 
 def likes_by_category(events: DataFrame) -> DataFrame:
-    """Likes per tag, a like counting once for each earlier tag event that left the tag on.
-
-    A second of tag events weighs its events times the likes after it, and a tag collects the
-    weight of every second in which it stood on the video.
-    """
-    weight = F.col("tag_events") * F.col("later_likes")
-    edited = timeline(events).where(F.col("tag_events") > 0)
-    weighted = with_running(edited, ["video_id"], "timestamp", later_weight=later_sum(weight))
-    periods = at_period_ends(tag_periods(events), weighted, weight + F.col("later_weight"))
-    return category_totals(periods, F.col("at_start") - F.col("at_end"))
+    """Likes per tag, a like counting once for each earlier tag event that left the tag on."""
+    return _category_totals(TagLog(events).weighted_likes_per_period())
 
 
 def likes_by_category_per_like(events: DataFrame) -> DataFrame:
     """Likes per tag, a like counting once for each tag that its video carried at that moment."""
-    return category_totals(likes_per_period(events), F.col("likes"))
+    return _category_totals(TagLog(events).likes_per_period())
 
 
-def category_totals(credits: DataFrame, credit: Column) -> DataFrame:
-    """The positive totals of `credit` per tag, as `category` and `count`, greatest first."""
+def _category_totals(periods: DataFrame) -> DataFrame:
     return (
-        credits.groupBy(F.col("tag").alias("category"))
-        .agg(F.sum(credit).alias("count"))
+        periods.groupBy(F.col("tag").alias("category"))
+        .agg(F.sum("likes").alias("count"))
         .where(F.col("count") > 0)
         .orderBy(F.desc("count"), "category")
     )

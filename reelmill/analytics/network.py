@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from reelmill.analytics.marts import TOP_VIDEOS
 from reelmill.domain.events import is_like, likers
 from reelmill.operators.graph import connected_components, k_core, page_rank
-from reelmill.operators.joins import hot_keys, salted_join
+from reelmill.operators.joins import salted_join
 from reelmill.operators.overlaps import similar_sets, top_overlaps
+from reelmill.operators.skew import hot_keys
 
 
 def also_liked_videos(

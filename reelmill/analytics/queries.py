@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmill.analytics import abuse, audience, engagement, estimates, network, tags
-from reelmill.domain import tags as tag_log
+from reelmill.domain.tags import TagLog
 from reelmill.sources.delivery import Delivery
 
 
@@ -19,7 +19,7 @@ def video_tag_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tag_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods during which each video carried each tag."""
-    return tag_log.tag_periods(Delivery(spark, data_dir).events)
+    return TagLog(Delivery(spark, data_dir).events).periods()
 
 
 def tag_usage(spark: SparkSession, data_dir: str) -> DataFrame:

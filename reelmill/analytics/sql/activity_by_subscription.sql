@@ -1,4 +1,4 @@
-WITH {{terms}},
+WITH {{domain/terms}},
 per_time AS (
     FROM valid_users QUALIFY row_number() OVER (PARTITION BY id, updated_epoch ORDER BY recency) = 1
 )

@@ -1,4 +1,4 @@
-WITH {{terms}},
+WITH {{domain/terms}},
 related AS (
     SELECT a.video_id, b.video_id AS other_video_id, count(*) AS shared_likers
     FROM liker_pairs a JOIN liker_pairs b ON a.user_id = b.user_id AND a.video_id <> b.video_id

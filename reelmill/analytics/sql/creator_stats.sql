@@ -1,4 +1,4 @@
-WITH {{terms}},
+WITH {{domain/terms}},
 owned AS (
     SELECT creator_id, id AS video_id, min(private) AS private FROM valid_videos GROUP BY 1, 2
 ),

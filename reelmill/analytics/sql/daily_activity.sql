@@ -1,4 +1,4 @@
-WITH {{terms}}
+WITH {{domain/terms}}
 SELECT day_start, coalesce(event, 'all') AS event, count(*) AS events,
     count(DISTINCT user_id) AS users, count(DISTINCT video_id) AS videos
 FROM valid_events e

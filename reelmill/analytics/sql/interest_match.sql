@@ -1,4 +1,4 @@
-WITH {{terms}},
+WITH {{domain/terms}},
 matched AS (
     SELECT DISTINCT user_id, video_id, timestamp
     FROM like_tags JOIN current_users ON id = user_id

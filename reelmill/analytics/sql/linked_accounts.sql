@@ -1,4 +1,4 @@
-WITH RECURSIVE {{terms}},
+WITH RECURSIVE {{domain/terms}},
 links AS (
     SELECT DISTINCT a.id, b.id AS other
     FROM (SELECT DISTINCT id, lower(email) AS address FROM valid_users) a

@@ -1,4 +1,4 @@
-WITH {{terms}},
+WITH {{domain/terms}},
 sized AS (
     SELECT *, count(*) OVER (PARTITION BY video_id) AS likers FROM liker_pairs QUALIFY likers >= 5
 )

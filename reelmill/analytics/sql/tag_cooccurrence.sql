@@ -1,4 +1,4 @@
-WITH {{terms}},
+WITH {{domain/terms}},
 sized AS (SELECT *, count(*) OVER (PARTITION BY tag) AS carriers FROM final_tags),
 pairs AS (
     SELECT a.tag AS tag_a, b.tag AS tag_b, count(*) AS videos,

@@ -1,4 +1,4 @@
-WITH {{terms}},
+WITH {{domain/terms}},
 edits AS (
     SELECT video_id, tag, timestamp, bool_and(event <> 'remove_tags') AS carried
     FROM tag_mentions

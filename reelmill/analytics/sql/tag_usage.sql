@@ -1,4 +1,4 @@
-WITH {{terms}}
+WITH {{domain/terms}}
 SELECT tag,
     count(*) FILTER (event = 'created') AS created_events,
     count(*) FILTER (event = 'add_tags') AS add_events,

@@ -1,4 +1,4 @@
-WITH {{terms}},
+WITH {{domain/terms}},
 seen AS (
     SELECT user_id, video_id, timestamp, count(*) AS tag_count,
         string_agg(tag, ',' ORDER BY tag) AS tags

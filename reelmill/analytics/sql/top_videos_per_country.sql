@@ -1,4 +1,4 @@
-WITH {{terms}},
+WITH {{domain/terms}},
 counted AS (
     SELECT country, video_id, count(*) AS likes
     FROM like_rows JOIN current_users ON id = user_id

@@ -1,4 +1,4 @@
-WITH {{terms}},
+WITH {{domain/terms}},
 per_time AS (
     SELECT *, [fname, lname, email, country, subscription, categories] AS profile
     FROM valid_users

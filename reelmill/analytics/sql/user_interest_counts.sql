@@ -1,4 +1,4 @@
-WITH {{terms}},
+WITH {{domain/terms}},
 sized AS (SELECT *, count(*) OVER (PARTITION BY country) AS residents FROM current_users),
 declared AS (
     SELECT DISTINCT id, country, subscription, residents,

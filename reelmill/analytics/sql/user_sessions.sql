@@ -1,4 +1,4 @@
-WITH {{terms}},
+WITH {{domain/terms}},
 gaps AS (
     SELECT *, timestamp - lag(timestamp) OVER (PARTITION BY user_id ORDER BY timestamp) AS gap
     FROM valid_events

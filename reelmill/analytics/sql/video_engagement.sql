@@ -1,4 +1,4 @@
-WITH {{terms}}
+WITH {{domain/terms}}
 SELECT video_id, created_at,
     count(*) FILTER (event = 'like') AS likes,
     count(DISTINCT user_id) FILTER (event = 'like') AS likers,

@@ -1,4 +1,4 @@
-WITH {{terms}},
+WITH {{domain/terms}},
 firsts AS (SELECT user_id, min(week_start) AS cohort_start FROM valid_events GROUP BY user_id),
 cohorts AS (SELECT *, count(*) OVER (PARTITION BY cohort_start) AS cohort_size FROM firsts)
 SELECT cohort_start, ((week_start::HUGEINT - cohort_start) // 604800)::BIGINT AS week_offset,

@@ -4,34 +4,43 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmill.analytics.marts import TOP_VIDEOS
-from reelmill.domain import tags
 from reelmill.domain.events import ADD_TAGS, CREATED, LIKE_KEY, REMOVE_TAGS
+from reelmill.domain.tags import (
+    VERSION_KEY,
+    TagLog,
+    current_tags,
+    is_carried,
+    tag_mentions,
+    tag_summary,
+)
 from reelmill.functions.time import WEEK, week_start
 from reelmill.operators.pairs import count_shared
 from reelmill.operators.ranking import top_per_group
+from reelmill.storage.scratch import materialize
 
 
 def tags_at_like(events: DataFrame) -> DataFrame:
     """Every distinct like with the tags its video carried then and the tag events before it."""
-    summary = tags.tag_summary(F.col("tags"))
-    return tags.likes_with_tags(events).select(*LIKE_KEY, "earlier_tag_events", *summary)
+    summary = tag_summary(F.col("tags"))
+    return TagLog(events).likes_with_tags().select(*LIKE_KEY, "earlier_tag_events", *summary)
 
 
 def video_tag_history(events: DataFrame) -> DataFrame:
     """Each video's whole tag set after every second in which it was edited."""
-    history = tags.tag_versions(events).join(tags.tag_sets(events), tags.VERSION_KEY, "left")
-    return history.select("video_id", "timestamp", "tag_events", *tags.tag_summary(F.col("tags")))
+    log = TagLog(events)
+    history = log.versions().join(log.tag_sets(), VERSION_KEY, "left")
+    return history.select("video_id", "timestamp", "tag_events", *tag_summary(F.col("tags")))
 
 
 def tag_usage(events: DataFrame) -> DataFrame:
     """Per tag, how often it was set and removed, on how many videos, and where it still stands."""
     counted = {"created_events": CREATED, "add_events": ADD_TAGS, "remove_events": REMOVE_TAGS}
     return (
-        tags.tag_mentions(events)
+        tag_mentions(events)
         .groupBy("tag", "video_id")
         .agg(
             *[F.count_if(F.col("event") == kind).alias(name) for name, kind in counted.items()],
-            tags.is_carried().alias("carried"),
+            is_carried().alias("carried"),
         )
         .groupBy("tag")
         .agg(
@@ -44,22 +53,23 @@ def tag_usage(events: DataFrame) -> DataFrame:
 
 def top_videos_per_tag(events: DataFrame, count: int = TOP_VIDEOS) -> DataFrame:
     """Per tag, the videos that won the most distinct likes while they carried it."""
-    won = tags.likes_per_period(events).groupBy("tag", "video_id")
-    likes = won.agg(F.sum("likes").alias("likes"))
+    won = TagLog(events).likes_per_period().groupBy("tag", "video_id")
+    likes = won.agg(F.sum("likes").alias("likes")).where(F.col("likes") > 0)
     return top_per_group(likes, ["tag"], [F.desc("likes"), "video_id"], count)
 
 
 def weekly_tag_trends(events: DataFrame) -> DataFrame:
     """Distinct likes per tag and week, beside those of the calendar week before."""
+    log = TagLog(events)
     per_version = (
-        tags.timeline(events)
+        log.timeline()
         .where(F.col("likes") > 0)
-        .groupBy(*tags.VERSION_KEY, week_start(F.col("timestamp")).alias("week_start"))
+        .groupBy(*VERSION_KEY, week_start(F.col("timestamp")).alias("week_start"))
         .agg(F.sum("likes").alias("likes"))
     )
     week_before = Window.partitionBy("tag").orderBy("week_start").rangeBetween(-WEEK, -WEEK)
     return (
-        per_version.join(tags.tag_sets(events), tags.VERSION_KEY)
+        per_version.join(log.tag_sets(), VERSION_KEY)
         .select(F.explode("tags").alias("tag"), "week_start", "likes")
         .groupBy("tag", "week_start")
         .agg(F.sum("likes").alias("likes"))
@@ -70,7 +80,7 @@ def weekly_tag_trends(events: DataFrame) -> DataFrame:
 
 def tag_cooccurrence(events: DataFrame) -> DataFrame:
     """Tags that now stand together on videos; a `lift` above 1 is more often than by chance."""
-    carried = tags.current_tags(events)
+    carried = materialize(current_tags(events), "current-tags")
     tagged_videos = carried.agg(F.count_distinct("video_id")).scalar()
     per_tag = carried.groupBy("tag").count()
     together = F.col("videos").cast("double") * tagged_videos

@@ -120,7 +120,7 @@ def _further_offers(
     places after the start or after a video that they like.
     """
     blocks = F.pmod(F.xxhash64("video_id"), F.lit(4 * shuffle_partitions(likes.sparkSession)))
-    row = with_running(popularity, [], "video_id", block=blocks, place=earlier_sum(F.lit(1)))
+    row = with_running(popularity, [], "video_id", None, blocks, place=earlier_sum(F.lit(1)))
     seen = salted_join(salted_join(likes, users, ["user_id"], "left_semi"), row, ["video_id"])
     after = F.explode(F.sequence(F.col("place") + 1, F.col("place") + count)).alias("place")
     starts = seen.select("user_id", "place").union(users.select("user_id", F.lit(-1)))

@@ -5,7 +5,7 @@ from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelmill.domain.tags import likes_with_tags
+from reelmill.domain.tags import TagLog
 from reelmill.operators.joins import salted_join
 from reelmill.operators.ranking import top_per_group
 from reelmill.schemas import schema
@@ -40,7 +40,8 @@ def _profiles(events: DataFrame) -> DataFrame:
     of_user = Window.partitionBy("user_id")
     length = F.sqrt(F.sum(F.pow("likes", 2)).over(of_user))
     return (
-        likes_with_tags(events)
+        TagLog(events)
+        .likes_with_tags()
         .select("user_id", F.posexplode("tags").alias("place", "tag"))
         .groupBy("user_id", "tag")
         .agg(F.count("*").alias("likes"), F.count_if(F.col("place") == 0).alias("as_first_tag"))

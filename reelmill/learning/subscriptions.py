@@ -2,7 +2,7 @@
 
 from functools import partial, reduce
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from reelmill.domain.events import is_comment, is_like, is_tag_event
 from reelmill.domain.users import interests, is_subscriber
 from reelmill.session import run_together
-from reelmill.storage.scratch import materialize
+from reelmill.storage.scratch import Scratch
 
 FOLDS = 5
 
@@ -24,7 +24,8 @@ _MAX_ITERATIONS = 30
 
 def predict_subscription(users: DataFrame, events: DataFrame, folds: int = FOLDS) -> DataFrame:
     """Each user's `label`, `fold` and `probability`, from a model of the other folds only."""
-    examples = materialize(_examples(users, events, folds), "subscription-examples")
+    scratch = Scratch(users.sparkSession, "subscriptions")
+    examples = scratch.save(_examples(users, events, folds)).rows
     tallies = examples.groupBy("fold").agg(F.count("*"), F.sum("label")).collect()
 
     def score(fold: int) -> DataFrame:
@@ -36,7 +37,10 @@ def predict_subscription(users: DataFrame, events: DataFrame, folds: int = FOLDS
         learner = LogisticRegression(
             regParam=_PENALTY / size, standardization=False, maxIter=_MAX_ITERATIONS, tol=1e-4
         )
-        scored = learner.fit(examples.where(F.col("fold") != fold)).transform(held_out)
+        # A fresh model refers to its session, which cannot always be sent to executors.
+        path = scratch.path(f"model-{fold}")
+        learner.fit(examples.where(F.col("fold") != fold)).save(path)
+        scored = LogisticRegressionModel.load(path).transform(held_out)
         return scored.withColumn("probability", vector_to_array(F.col("probability"))[1])
 
     scored = run_together(users.sparkSession, *[partial(score, fold) for fold in range(folds)])

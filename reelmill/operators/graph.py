@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from reelmill.operators.joins import MAX_BROADCAST_KEYS, salted_join
 from reelmill.operators.pairs import member_chunks
+from reelmill.operators.skew import hot_keys
 from reelmill.session import shuffle_partitions
 from reelmill.storage.scratch import Saved, Scratch
 
@@ -36,8 +37,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     links = save(edges.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")))
     while True:
-        halfway = save(_large_star(links.rows))
-        shortened = save(_small_star(halfway.rows))
+        halfway = save(_large_star(links))
+        shortened = save(_small_star(halfway))
         scratch.release(links)
         scratch.release(halfway)
         # A step can only merge links or lower an end, so equal totals mean that none changed.
@@ -46,18 +47,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
         links = shortened
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: Saved) -> DataFrame:
     """Point each link at the smallest neighbour of its root."""
-    smallest = links.groupBy("node").agg(F.min("root")).toDF("root", "smallest")
-    moved = salted_join(links, smallest, ["root"], "left")
+    moved = _with_smallest_root(links, of="root")
     return moved.select("node", F.coalesce("smallest", "root").alias("root"))
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: Saved) -> DataFrame:
     """Hang each node, and all its other roots, on its smallest root."""
-    smallest = links.groupBy("node").agg(F.min("root").alias("smallest"))
     hung = F.when(F.col("root") == F.col("smallest"), F.col("node")).otherwise(F.col("root"))
-    return salted_join(links, smallest, ["node"]).select(hung, "smallest").toDF("node", "root")
+    return _with_smallest_root(links, of="node").select(hung, "smallest").toDF("node", "root")
+
+
+def _with_smallest_root(links: Saved, of: str) -> DataFrame:
+    smallest = links.rows.groupBy("node").agg(F.min("root")).toDF(of, "smallest")
+    return salted_join(links.rows, smallest, [of], "left", hot_keys(links.rows, [of], links.count))
 
 
 def k_core(edges: DataFrame, k: int, max_broadcast: int = MAX_BROADCAST_KEYS) -> DataFrame:

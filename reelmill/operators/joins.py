@@ -9,55 +9,34 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.session import shuffle_partitions
+from reelmill.operators.skew import HotKeys, hot_keys
 
 # A list of keys is broadcast only up to this counted length, which is some tens of megabytes.
 MAX_BROADCAST_KEYS = 1_000_000
 
-# This bounds the list of hot keys. Any other key holds under 0.1% of the rows.
-MAX_HOT_KEYS = 1_000
-ROWS_PER_SALT = 20_000
-
-
-def hot_keys(
-    rows: DataFrame,
-    keys: Sequence[str],
-    weight: str | None = None,
-    rows_per_salt: int = ROWS_PER_SALT,
-) -> DataFrame:
-    """The busiest keys, each with the number of parts that its rows should be split into.
-
-    `weight` names a column of row counts, if `rows` is already aggregated. Counts are exact and
-    ties are ordered, so a recomputation finds the same list.
-    """
-    counted = rows.groupBy(*keys).agg((F.sum(weight) if weight else F.count("*")).alias("_rows"))
-    busy = counted.where(F.col("_rows") > rows_per_salt)
-    busiest = busy.orderBy(F.desc("_rows"), *keys).limit(MAX_HOT_KEYS)
-    most_salts = 4 * shuffle_partitions(rows.sparkSession)
-    salts = F.least(F.ceil(F.col("_rows") / rows_per_salt), F.lit(most_salts))
-    return busiest.select(*keys, salts.alias("_salts"))
-
 
 def salted_join(
     facts: DataFrame,
     lookup: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
-    hot: DataFrame | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """`facts.join(lookup, keys, how)` for an inner, left, left semi or left anti join.
 
-    A hot key's facts are split by a hash of their content, and only that key's lookup rows are
-    repeated. `hot` defaults to the hot keys of `facts`; pass those of a cheaper table with the
-    same skew when `facts` is costly to compute. It affects the balance, never the result.
+    A hot key's facts are split by a hash of their content, which is the same when a task is run
+    again, and only that key's lookup rows are repeated. `hot` defaults to the hot keys of `facts`;
+    pass those of a cheaper table with the same skew when `facts` is costly to compute.
     """
     keys = list(keys)
-    hot = F.broadcast(hot_keys(facts, keys) if hot is None else hot)
-    salts = F.coalesce("_salts", F.lit(1))
-    one_salt = F.pmod(F.xxhash64(*facts.columns), salts)
-    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
-    split = facts.join(hot, keys, "left").select(*facts.columns, one_salt.alias("_salt"))
-    repeated = lookup.join(hot, keys, "left").select(*lookup.columns, every_salt.alias("_salt"))
+    hot = hot_keys(facts, keys) if hot is None else hot
+    if not hot:
+        return facts.join(lookup, keys, how)
+    if facts.select(*keys).dtypes != lookup.select(*keys).dtypes:
+        raise TypeError(f"{keys} must have the same types on both sides in order to hash alike")
+    one_salt = F.pmod(F.xxhash64(*facts.columns), hot.parts()).cast("int")
+    every_salt = F.explode(F.sequence(F.lit(0), hot.parts() - 1))
+    split, repeated = facts.withColumn("_salt", one_salt), lookup.withColumn("_salt", every_salt)
     return split.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 

@@ -8,18 +8,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.operators.graph import both_directions
-from reelmill.operators.joins import hot_keys, salted_join
+from reelmill.operators.joins import salted_join
 from reelmill.operators.pairs import count_shared
 from reelmill.operators.ranking import top_per_group
 from reelmill.operators.running import earlier_sum, later_sum, with_running
+from reelmill.operators.skew import hot_keys
 from reelmill.storage.scratch import materialize
 
 # A hub is an element in more than this many sets. The largest hubs get one bit of a long each.
 HUB_SETS = 1_000
 MAX_HUBS = 63
 
-# Equally rare elements of one set are ordered in this many blocks.
-_RANK_BLOCKS = 16
+# Equally rare elements of a very large set are ordered in this many blocks.
+_RANK_BLOCKS = 256
 # Keeps floating-point error in a bound from excluding a pair that lies exactly on it.
 _SLACK = 1e-9
 
@@ -51,7 +52,7 @@ def top_overlaps(
     masks = materialize(masks, "hub-masks")
     large_sets = hot_keys(sets, ["set_id"])
     for end in ("a", "b"):
-        hot = large_sets.withColumnRenamed("set_id", end)
+        hot = large_sets.named(end)
         pairs = salted_join(pairs, masks.toDF(end, f"mask_{end}"), [end], "left", hot)
     pairs = pairs.withColumn("shared", F.col("shared") + F.coalesce(_shared_hubs(), F.lit(0)))
     paired = best(both_directions(pairs, "a", "b")).drop("rank")
@@ -101,12 +102,14 @@ def similar_sets(sets: DataFrame, threshold: float, min_size: int) -> DataFrame:
         return F.ceil(size * threshold * (1 - _SLACK)) - 1
 
     frequencies = sets.groupBy("element").agg(F.count("*").alias("frequency"))
-    rarity = F.col("frequency") * _RANK_BLOCKS + F.pmod(F.xxhash64("element"), F.lit(_RANK_BLOCKS))
+    level = F.col("frequency") * _RANK_BLOCKS + F.pmod(F.xxhash64("element"), F.lit(_RANK_BLOCKS))
+    rarity = F.struct(level.alias("level"), "element")
     ordered = with_running(
-        salted_join(sets, frequencies, ["element"]),
+        salted_join(sets, frequencies, ["element"]).withColumn("rarity", rarity),
         ["set_id"],
-        "element",
-        block=rarity,
+        "rarity",
+        hot_keys(sets, ["set_id"]),
+        block=F.col("rarity.level"),
         rarer=earlier_sum(F.lit(1)),
         commoner=later_sum(F.lit(1)),
     ).withColumn("size", F.col("rarer") + 1 + F.col("commoner"))

@@ -9,13 +9,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.operators.joins import salted_join
+from reelmill.operators.skew import HotKeys
 from reelmill.session import shuffle_partitions
 
 CHUNK_SIZE = 256
 
 
 def member_chunks(
-    memberships: DataFrame, group: str, member: str, chunk_size: int = CHUNK_SIZE
+    memberships: DataFrame,
+    group: str,
+    member: str,
+    hot: HotKeys | None = None,
+    chunk_size: int = CHUNK_SIZE,
 ) -> DataFrame:
     """Each group's `members` as sorted arrays of about `chunk_size`.
 
@@ -23,7 +28,7 @@ def member_chunks(
     """
     sizes = memberships.groupBy(group).agg(F.count("*").alias("size"))
     return (
-        salted_join(memberships.select(group, member), sizes, [group])
+        salted_join(memberships.select(group, member), sizes, [group], hot=hot)
         .withColumn("chunks", F.ceil(F.col("size") / chunk_size))
         .withColumn("chunk", F.pmod(F.xxhash64(member), F.col("chunks")))
         .groupBy(group, "size", "chunks", "chunk")
@@ -32,33 +37,31 @@ def member_chunks(
 
 
 def count_shared(
-    memberships: DataFrame, group: str, member: str, chunk_size: int = CHUNK_SIZE
+    memberships: DataFrame,
+    group: str,
+    member: str,
+    hot: HotKeys | None = None,
+    chunk_size: int = CHUNK_SIZE,
 ) -> DataFrame:
     """Members `a` < `b` with the number of groups that they have `shared`, if any.
 
     `memberships` must hold each group and member once.
     """
-    chunks = member_chunks(memberships, group, member, chunk_size).where(F.col("size") > 1)
+    chunks = member_chunks(memberships, group, member, hot, chunk_size).where(F.col("size") > 1)
     meeting = [group, "low", "high"]
-    # A meeting is few bytes but much work, so the number of tasks is not left to its size.
-    tasks = shuffle_partitions(memberships.sparkSession)
-    lower = chunks.select(
-        group,
-        F.col("chunk").alias("low"),
-        F.explode(F.sequence("chunk", F.col("chunks") - 1)).alias("high"),
-        F.col("members").alias("ours"),
-    ).repartition(tasks, *meeting)
-    upper = chunks.select(
-        group,
-        F.explode(F.sequence(F.lit(0), "chunk")).alias("low"),
-        F.col("chunk").alias("high"),
-        F.col("members").alias("theirs"),
-    ).repartition(tasks, *meeting)
-
+    chunk, low, high = F.col("chunk"), F.col("low"), F.col("high")
     after_ours = F.slice("theirs", F.col("position") + 2, F.size("theirs"))
-    partners = F.when(F.col("low") == F.col("high"), after_ours).otherwise(F.col("theirs"))
+    partners = F.when(low == high, after_ours).otherwise(F.col("theirs"))
     return (
-        lower.join(upper, meeting)
+        chunks.withColumn("met", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
+        .withColumns({"low": F.least(chunk, "met"), "high": F.greatest(chunk, "met")})
+        # A meeting is few bytes but much work, so the number of tasks is not left to its size.
+        .repartition(shuffle_partitions(memberships.sparkSession), *meeting)
+        .groupBy(*meeting)
+        .agg(
+            F.any_value(F.when(chunk == low, F.col("members")), True).alias("ours"),
+            F.any_value(F.when(chunk == high, F.col("members")), True).alias("theirs"),
+        )
         .select("low", "high", "theirs", F.posexplode("ours").alias("position", "one"))
         .select("one", F.explode(partners).alias("other"))
         .groupBy(F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b"))

@@ -1,9 +1,9 @@
 """Running aggregates over each key's history, without sorting a whole history in one task.
 
-A window partitioned by the key alone sends all rows of a hot key to one task. Here each history
-is cut into blocks of a day. One window runs inside a block, over at most 86,400 rows; another
-runs over the key's block totals; and the two results are combined. Running totals, previous and
-next values and as-of lookups are all expressed this way.
+A window partitioned by the key alone sends all rows of a hot key to one task. Here a hot key's
+history is cut into blocks of a day. One window runs inside a block, over at most 86,400 rows;
+another runs over the key's block totals; and the two results are combined. Running totals,
+previous and next values and as-of lookups are all expressed this way.
 """
 
 from collections.abc import Callable, Sequence
@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmill.functions.time import DAY, floor_to
+from reelmill.operators.skew import HotKeys
 
 
 class Running(NamedTuple):
@@ -57,19 +58,35 @@ def with_running(
     rows: DataFrame,
     keys: Sequence[str],
     order: str,
+    hot: HotKeys | None,
     block: Column | None = None,
     **measures: Running,
 ) -> DataFrame:
     """Add one column per measure.
 
-    `rows` must hold one row per value of `keys` and `order`, with no null in either. By default
-    `order` is in epoch seconds and a block is a day. Given another `block`, each key's rows run
-    by block and, within a block, by `order`.
+    `rows` must hold one row per value of `keys` and `order`, with no null in either. The `hot`
+    keys are cut into blocks, or all keys if it is None. By default `order` is in epoch seconds
+    and a block is a day; with another numeric `block`, a cut key runs by block and then by `order`.
     """
+
+    def measured(parts: DataFrame, part_keys: Sequence[str], outside: Callable) -> DataFrame:
+        columns = [
+            measure.combine(outside(name), measure.over(measure.value, part_keys, order))
+            for name, measure in measures.items()
+        ]
+        return parts.select(*rows.columns, *columns).toDF(*rows.columns, *measures)
+
+    if hot is not None and not hot:
+        return measured(rows, keys, lambda name: F.lit(None))
+
     key_and_block = [*keys, "_block"]
-    blocked = rows.withColumn("_block", floor_to(F.col(order), DAY) if block is None else block)
-    block_totals = blocked.groupBy(*key_and_block).agg(
-        *[measure.aggregate(measure.value).alias(name) for name, measure in measures.items()]
+    is_cut = F.lit(True) if hot is None else hot.is_hot()
+    block = floor_to(F.col(order), DAY) if block is None else block
+    blocked = rows.withColumn("_block", F.when(is_cut, block).otherwise(0))
+    block_totals = (
+        blocked.where(is_cut)
+        .groupBy(*key_and_block)
+        .agg(*[measure.aggregate(measure.value).alias(name) for name, measure in measures.items()])
     )
     other_blocks = block_totals.select(
         *key_and_block,
@@ -78,12 +95,9 @@ def with_running(
             for name, measure in measures.items()
         ],
     )
-    combined = [
-        measure.combine(F.col(f"_{name}"), measure.over(measure.value, key_and_block, order))
-        for name, measure in measures.items()
-    ]
-    joined = blocked.join(other_blocks, key_and_block)
-    return joined.select(*rows.columns, *combined).toDF(*rows.columns, *measures)
+    # The totals are few, so a hash join adds nothing to the shuffle and sort of the window.
+    joined = blocked.join(other_blocks.hint("shuffle_hash"), key_and_block, "left")
+    return measured(joined, key_and_block, lambda name: F.col(f"_{name}"))
 
 
 def _add(left: Column, right: Column) -> Column:

@@ -1,4 +1,4 @@
-WITH {{terms}},
+WITH {{domain/terms}},
 events_once AS (
     SELECT DISTINCT user_id, video_id, event, timestamp, tags, comment FROM valid_events
 ),

@@ -1,4 +1,4 @@
-WITH {{terms}}
+WITH {{domain/terms}}
 SELECT s.tag AS category, count(*) AS count
 FROM distinct_likes l
 JOIN tag_event_rows e ON e.video_id = l.video_id AND e.timestamp < l.timestamp

@@ -1,4 +1,4 @@
-WITH {{terms}}
+WITH {{domain/terms}}
 SELECT video_id, count(*) AS count
 FROM like_rows
 GROUP BY video_id

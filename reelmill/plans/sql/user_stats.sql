@@ -1,4 +1,4 @@
-WITH {{terms}}
+WITH {{domain/terms}}
 SELECT u.id AS user_id, fname, lname,
     count(*) FILTER (event = 'like') AS likes_count,
     count(*) FILTER (event = 'commented') AS comments_count

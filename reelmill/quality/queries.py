@@ -11,7 +11,8 @@ from reelmill.plans.full_load import write_split
 from reelmill.quality import reports
 from reelmill.schemas import EVENT, USER, VIDEO
 from reelmill.sources.delivery import Delivery
-from reelmill.sources.json_files import checked_events, split_records
+from reelmill.sources.json_events import checked_events
+from reelmill.sources.json_records import split_records
 from reelmill.storage.scratch import Scratch
 
 

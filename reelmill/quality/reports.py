@@ -11,7 +11,8 @@ from reelmill.domain.videos import creation_epoch, valid_videos, video_rules
 from reelmill.functions.time import DAY, HOUR, epoch_seconds, floor_to
 from reelmill.operators.validation import Rules, passes, rule_report
 from reelmill.schemas import EVENT, USER
-from reelmill.sources.json_files import decode_events, scan_files
+from reelmill.sources.json_events import decode_events
+from reelmill.sources.json_records import ends_inside_record, is_closing_row, scan_files
 from reelmill.storage.scratch import materialize
 
 
@@ -126,21 +127,22 @@ def event_file_audit(files: DataFrame) -> DataFrame:
     Of a file's distinct events, those `seen_before` are the ones that it is not the first to hold,
     so files are never compared with each other.
     """
-    scanned = materialize(scan_files(files), "records")
-    outlines = scanned.groupBy("file_name").agg(
-        F.count("record").alias("records"), F.max("truncated").alias("truncated")
+    # Closing rows pass through the decoder as broken records, so the files are scanned only once.
+    outline = F.struct(
+        (F.col("record_no") - 1).alias("records"), ends_inside_record().alias("truncated")
     )
-    valid = F.col("valid")
+    valid = passes(event_rules()).eqNullSafe(True)
     copies = (
-        decode_events(scanned.where(F.col("record").isNotNull()))
-        .groupBy("file_name", *EVENT.names)
+        decode_events(scan_files(files))
+        .groupBy("file_name", F.when(is_closing_row(), outline).alias("outline"), *EVENT.names)
         .count()
-        .withColumn("valid", passes(event_rules()).eqNullSafe(True))
     )
     copies = materialize(copies, "event-copies")
     counts = copies.groupBy("file_name").agg(
+        F.max("outline.records").alias("records"),
+        F.max("outline.truncated").alias("truncated"),
         F.sum(F.when(valid, F.col("count"))).alias("valid_events"),
-        F.sum(F.when(~valid, F.col("count"))).alias("invalid_events"),
+        F.sum(F.when(~valid & F.col("outline").isNull(), F.col("count"))).alias("invalid_events"),
         F.count_if(valid).alias("distinct_events"),
     )
     first_sightings = (
@@ -151,8 +153,7 @@ def event_file_audit(files: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("new_events"))
     )
     return (
-        outlines.join(counts, "file_name", "left")
-        .join(first_sightings, "file_name", "left")
+        counts.join(first_sightings, "file_name", "left")
         .fillna(0)
         .withColumn("seen_before", F.col("distinct_events") - F.col("new_events"))
         .drop("new_events")

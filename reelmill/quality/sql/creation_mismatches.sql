@@ -1,4 +1,4 @@
-WITH {{terms}},
+WITH {{domain/terms}},
 catalogue AS (
     SELECT id AS video_id, creator_id AS catalogue_creator, created_at AS catalogue_time
     FROM valid_videos

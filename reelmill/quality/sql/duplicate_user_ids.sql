@@ -1,4 +1,4 @@
-WITH {{terms}},
+WITH {{domain/terms}},
 versions AS (
     SELECT id, updated_epoch, max(updated_epoch) OVER (PARTITION BY id) AS latest_epoch,
         [fname, lname, email, country, subscription, categories, updated] AS profile

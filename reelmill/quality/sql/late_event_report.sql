@@ -1,4 +1,4 @@
-WITH {{terms}}
+WITH {{domain/terms}}
 SELECT arrival_day AS day_start, count(*) AS events,
     count(*) FILTER (delay > 3600) AS over_hour, count(*) FILTER (delay > 86400) AS over_day,
     count(*) FILTER (delay < 0) AS from_future, max(delay) AS max_delay

@@ -1,4 +1,4 @@
-WITH {{terms}},
+WITH {{domain/terms}},
 pointers AS (
     SELECT 'event_user' AS relation, 'users' AS target, user_id AS id FROM valid_events
     UNION ALL SELECT 'event_video', 'videos', video_id FROM valid_events

@@ -1,4 +1,4 @@
-WITH {{terms}},
+WITH {{domain/terms}},
 rule_names AS (
     SELECT 'users' AS dataset,
         unnest(['id', 'fname', 'lname', 'email', 'country', 'subscription', 'updated']) AS rule

@@ -7,7 +7,7 @@ from reelmill import schemas
 from reelmill.domain.events import valid_events
 from reelmill.domain.users import current_users, valid_users
 from reelmill.domain.videos import valid_videos
-from reelmill.sources.json_files import JSON_SUFFIX
+from reelmill.sources.json_records import JSON_SUFFIX
 from reelmill.storage.filesystem import join
 
 

@@ -1,6 +1,6 @@
 """Text files as rows that remember where they came from."""
 
-from pyspark.sql import Column, DataFrame, DataFrameReader
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -17,17 +17,35 @@ def read_lines(reader: Reader, folder: str, mask: str) -> DataFrame:
     return tidy_lines(reader.text(folder, lineSep="\n", pathGlobFilter=mask))
 
 
-def read_whole_files(reader: Reader, folder: str, mask: str) -> DataFrame:
-    """One row of `file_name` and `content` per matching file."""
-    files = reader.text(folder, wholetext=True, pathGlobFilter=mask)
-    return files.select(_file_name(), F.col("value").alias("content"))
+def read_whole_files(spark: SparkSession, folder: str, mask: str, max_bytes: int) -> DataFrame:
+    """One row of `file_name` and `content` per matching file of at most `max_bytes`."""
+    files = spark.read.text(folder, wholetext=True, pathGlobFilter=mask)
+    small = files.where(F.col("_metadata.file_size") <= max_bytes)
+    return small.select(_file_name(), F.col("value").alias("content"))
+
+
+def read_chunks(
+    spark: SparkSession, folder: str, mask: str, above_bytes: int, mark: str, marks_per_chunk: int
+) -> DataFrame | None:
+    """The matching files above a size, as chunks of `content` in order of `position`, if any.
+
+    Every chunk ends with the character `mark`, which is added at the end of a file that lacks it.
+    """
+    scan = spark.read.text(folder, lineSep=mark, pathGlobFilter=mask)
+    large = scan.where(F.col("_metadata.file_size") > above_bytes)
+    if large.isEmpty():
+        return None
+    pieces = with_position(large.select(_file_name(), _split(), "value"))
+    chunk = F.col("position").withField("row", F.expr(f"position.row div {marks_per_chunk}"))
+    texts = F.sort_array(F.collect_list(F.struct("position.row", "value")))["value"]
+    content = F.concat(F.array_join(texts, mark), F.lit(mark))
+    return pieces.groupBy("file_name", chunk).agg(content).toDF("file_name", "position", "content")
 
 
 def tidy_lines(scan: DataFrame) -> DataFrame:
     """Turn a file scan's `value` into `file_name`, `line` and the `split` that held the line."""
-    split = F.struct("_metadata.file_path", "_metadata.file_block_start").alias("split")
     line = without_carriage_return(F.col("value")).alias("line")
-    return scan.select(_file_name(), split, line).where(~is_blank(F.col("line")))
+    return scan.select(_file_name(), _split(), line).where(~is_blank(F.col("line")))
 
 
 def with_position(lines: DataFrame) -> DataFrame:
@@ -40,6 +58,10 @@ def with_position(lines: DataFrame) -> DataFrame:
     return lines.withColumn("position", position).drop("split")
 
 
+def _split() -> Column:
+    return F.struct("_metadata.file_path", "_metadata.file_block_start").alias("split")
+
+
 def _file_name() -> Column:
     """Spark reports names as part of a URI, where, unlike in a web form, a plus is a plus."""
     escaped = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))

@@ -1,13 +1,12 @@
 """What a query returns, stated as plainly as possible in DuckDB's SQL, to test the query against.
 
 A query's statement is the file `sql/<function name>.sql` beside its module. `{{name}}` in it
-stands for another file, from the same folder or from anywhere in this package.
+stands for another file of that folder, and `{{domain/terms}}` for one of another package.
 """
 
 import inspect
 import re
 from collections.abc import Callable
-from itertools import chain
 from pathlib import Path
 
 _PACKAGE = Path(__file__).parent
@@ -26,7 +25,7 @@ def with_terms(statement: str) -> str:
 
 def _expanded(path: Path) -> str:
     def included(match: re.Match) -> str:
-        name = f"{match[1]}.sql"
-        return _expanded(next(chain(path.parent.glob(name), _PACKAGE.glob(f"*/sql/{name}"))))
+        package, name = match.groups()
+        return _expanded((_PACKAGE / package / "sql" if package else path.parent) / f"{name}.sql")
 
-    return re.sub(r"\{\{(\w+)\}\}", included, path.read_text(encoding="utf-8"))
+    return re.sub(r"\{\{(?:(\w+)/)?(\w+)\}\}", included, path.read_text(encoding="utf-8"))

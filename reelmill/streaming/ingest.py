@@ -6,7 +6,8 @@ from reelmill.operators.validation import split
 from reelmill.plans.lake import LoadFolders
 from reelmill.schemas import EVENT, REJECTED_EVENT
 from reelmill.session import cached, run_together
-from reelmill.sources.json_files import JSON_MASK, checked_events, read_json_lines
+from reelmill.sources.json_events import checked_events, read_json_lines
+from reelmill.sources.json_records import JSON_MASK
 from reelmill.storage.tables import VersionedTable
 from reelmill.streaming.runner import FILES_PER_BATCH, LiveTable, StreamJob, file_stream
 

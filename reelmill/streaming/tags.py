@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.domain.events import LIKE_KEY, is_like, is_tag_event, valid_events
-from reelmill.domain.tags import is_carried, likes_per_period, listed_tags, tag_summary
+from reelmill.domain.tags import TagLog, is_carried, listed_tags, tag_summary
 from reelmill.operators.joins import rows_with_keys, salted_join
 from reelmill.operators.ranking import keep_latest
 from reelmill.schemas import LONG, TEXT, schema
@@ -74,10 +74,6 @@ def likes_by_category(event_rows: DataFrame, job: StreamJob) -> LiveTable:
         totals = rows.groupBy("category").agg(F.sum("count").alias("count"))
         return totals.where(F.col("count") != 0)
 
-    def credit(rows: DataFrame, sign: int) -> DataFrame:
-        signed = likes_per_period(rows).select("tag", sign * F.col("likes"))
-        return signed.toDF(*CATEGORY_LIKES.names)
-
     history = VersionedTable(spark, job.path("events"), events.schema)
     mart = VersionedTable(spark, job.path("likes_by_category"), CATEGORY_LIKES, merge=summed)
     scratch = Scratch(spark, "category-likes")
@@ -85,8 +81,7 @@ def likes_by_category(event_rows: DataFrame, job: StreamJob) -> LiveTable:
     def revise(batch: DataFrame, batch_id: int) -> None:
         new = scratch.save(batch)
         old = scratch.save(_concerned(history.read(), new.rows))
-        difference = credit(old.rows.unionByName(new.rows), 1).union(credit(old.rows, -1))
-        mart.append(summed(difference), batch_id)
+        mart.append(summed(_change_in_credit(old.rows, new.rows)), batch_id)
         history.append(new.rows, batch_id)
         scratch.release(new)
         scratch.release(old)
@@ -104,3 +99,14 @@ def _concerned(history: DataFrame, new: DataFrame) -> DataFrame:
         .where(is_tag_event() | (F.col("timestamp") > F.col("first_edit")))
         .select(*history.columns)
     )
+
+
+def _change_in_credit(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Credit with the new events minus credit without, as two copies of each video in one log."""
+
+    def signed(events: DataFrame, sign: int) -> DataFrame:
+        return events.withColumn("video_id", F.struct("video_id", F.lit(sign).alias("sign")))
+
+    both = signed(old.unionByName(new), 1).union(signed(old, -1))
+    change = F.col("video_id.sign") * F.col("likes")
+    return TagLog(both).likes_per_period().select("tag", change).toDF(*CATEGORY_LIKES.names)
