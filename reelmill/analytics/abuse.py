@@ -6,15 +6,16 @@ Groups are found by shared fingerprints and addresses, never by comparing accoun
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from reelmill.analytics.network import linked_accounts
 from reelmill.domain.events import distinct_likes
-from reelmill.functions.time import DAY, MINUTE, floor_to
+from reelmill.functions.sql import each, named, names_where
+from reelmill.functions.time import DAY, MINUTE
 from reelmill.operators.joins import salted_join
-from reelmill.operators.running import earlier_max, with_running
-from reelmill.operators.skew import HotKeys, hot_keys
-from reelmill.storage.scratch import materialize
+from reelmill.operators.running import earlier, with_running
+from reelmill.operators.skew import HotKeys, apply_by_key, hot_keys, with_group_totals
+from reelmill.session import run_together
+from reelmill.storage.scratch import Scratch, materialize
 
 
 @dataclass(frozen=True)
@@ -47,99 +48,98 @@ def suspicious_like_activity(
     """
     likes = materialize(distinct_likes(events), "likes")
     hot = hot_keys(likes, ["user_id"])
-    accounts = linked_accounts(versions).withColumnRenamed("id", "user_id")
+    accounts, rhythm, lockstep = run_together(
+        events.sparkSession,
+        lambda: materialize(linked_accounts(versions).withColumnRenamed("id", "user_id"), "groups"),
+        lambda: materialize(apply_by_key(likes, ["user_id"], _rhythm, hot), "rhythm"),
+        lambda: _lockstep(likes, thresholds),
+    )
     per_video = likes.groupBy("user_id", "video_id").count()
     spread = per_video.groupBy("user_id").agg(
-        F.sum("count").alias("likes"),
-        F.count("*").alias("videos"),
-        F.max("count").alias("most_per_video"),
+        *named(likes="sum(count)", videos="count(*)", most_per_video="max(count)")
     )
-    measures = (
-        spread.join(_peaks(likes), "user_id")
-        .join(_equal_pauses(likes, hot), "user_id", "left")
-        .join(_lockstep(likes, thresholds), "user_id", "left")
-        .join(_co_liked(per_video, accounts, hot), "user_id", "left")
+    signs = _signs(thresholds)
+    return (
+        spread.join(rhythm, "user_id")
+        .join(lockstep, "user_id", "left")
+        .join(_co_liked(likes, accounts, hot), "user_id", "left")
         .join(accounts, "user_id", "left")
-        .fillna(0, ["equal_pauses", "co_liked_videos"])
-    )
-    pauses, co_liked = F.col("equal_pauses"), F.col("co_liked_videos")
-    shared_address = (co_liked >= thresholds.co_liked_videos) & (2 * co_liked > F.col("videos"))
-    no_profile = F.col("group_id").isNull() & (F.col("likes") >= thresholds.likes_without_profile)
-    signs = {
-        "burst": F.col("most_per_minute") >= thresholds.likes_per_minute,
-        "volume": F.col("most_per_day") >= thresholds.likes_per_day,
-        "repeat": F.col("most_per_video") >= thresholds.likes_per_video,
-        "clockwork": (pauses >= thresholds.equal_pauses) & (2 * pauses >= F.col("likes")),
-        "lockstep": F.col("lockstep_ring").isNotNull(),
-        "shared_address": shared_address,
-        "no_profile": no_profile,
-    }
-    reasons = F.concat_ws(",", *[F.when(sign, name) for name, sign in signs.items()])
-    ring = F.least("lockstep_ring", F.when(shared_address, F.col("group_id")))
-    return measures.where(reasons != "").select(
-        "user_id",
-        reasons.alias("reasons"),
-        ring.alias("ring_id"),
-        "likes",
-        "videos",
-        "most_per_minute",
-        "most_per_day",
-        "most_per_video",
-        "equal_pauses",
-        "co_liked_videos",
+        .selectExpr(
+            "user_id",
+            f"{names_where(signs)} AS reasons",
+            f"least(lockstep_ring, if({signs['shared_address']}, group_id, NULL)) AS ring_id",
+            "likes",
+            "videos",
+            "most_per_minute",
+            "most_per_day",
+            "most_per_video",
+            "equal_pauses",
+            "coalesce(co_liked_videos, 0) AS co_liked_videos",
+        )
+        .where("reasons <> ''")
     )
 
 
-def _peaks(likes: DataFrame) -> DataFrame:
-    """Each account's likes in its busiest calendar minute and day."""
-    return (
-        likes.groupBy("user_id", floor_to(F.col("timestamp"), MINUTE).alias("minute"))
-        .count()
-        .groupBy("user_id", floor_to(F.col("minute"), DAY))
-        .agg(F.max("count").alias("in_minute"), F.sum("count").alias("in_day"))
-        .groupBy("user_id")
-        .agg(F.max("in_minute").alias("most_per_minute"), F.max("in_day").alias("most_per_day"))
-    )
+def _signs(least: Thresholds) -> dict[str, str]:
+    return {
+        "burst": f"most_per_minute >= {least.likes_per_minute}",
+        "volume": f"most_per_day >= {least.likes_per_day}",
+        "repeat": f"most_per_video >= {least.likes_per_video}",
+        "clockwork": f"equal_pauses >= {least.equal_pauses} AND 2 * equal_pauses >= likes",
+        "lockstep": "lockstep_ring IS NOT NULL",
+        "shared_address": f"co_liked_videos >= greatest({least.co_liked_videos}, videos div 2 + 1)",
+        "no_profile": f"group_id IS NULL AND likes >= {least.likes_without_profile}",
+    }
 
 
-def _equal_pauses(likes: DataFrame, hot: HotKeys) -> DataFrame:
-    """How often each account's most common pause between likes occurs."""
-    time = F.col("timestamp")
-    seconds = likes.select("user_id", "timestamp").distinct()
+def _rhythm(likes: DataFrame, is_hot: bool) -> DataFrame:
+    """Each account's likes in its busiest minute and day, and how often one pause recurs."""
+    seconds = likes.groupBy("user_id", "timestamp").count()
+    previous = earlier("max", "timestamp")
+    tallies = f"""stack(3,
+        'minute', timestamp div {MINUTE}, count,
+        'day', timestamp div {DAY}, count,
+        'pause', timestamp - previous, bigint(previous IS NOT NULL)) AS (unit, value, count)"""
+    units = {"most_per_minute": "minute", "most_per_day": "day", "equal_pauses": "pause"}
+    peaks = {name: f"max(if(unit = '{unit}', count, 0))" for name, unit in units.items()}
     return (
-        with_running(seconds, ["user_id"], "timestamp", hot, previous=earlier_max(time))
-        .groupBy("user_id", time - F.col("previous"))
-        .agg(F.count("previous").alias("pauses"))
+        with_running(seconds, ["user_id"], "timestamp", is_hot, previous=previous)
+        .selectExpr("user_id", tallies)
+        .groupBy("user_id", "unit", "value")
+        .agg(*each("sum", "count"))
         .groupBy("user_id")
-        .agg(F.max("pauses").alias("equal_pauses"))
+        .agg(*named(**peaks))
     )
 
 
 def _lockstep(likes: DataFrame, thresholds: Thresholds) -> DataFrame:
     """Accounts whose videos of one day have the same fingerprint as those of enough others."""
-    same_day = ["day", "videos", "fingerprint"]
     days = (
-        likes.select("user_id", floor_to(F.col("timestamp"), DAY).alias("day"), "video_id")
+        likes.selectExpr("user_id", f"timestamp div {DAY} AS day", "video_id")
         .distinct()
         .groupBy("user_id", "day")
-        .agg(F.count("*").alias("videos"), F.bit_xor(F.xxhash64("video_id")).alias("fingerprint"))
-        .where(F.col("videos") >= thresholds.lockstep_videos)
+        .agg(*named(videos="count(*)", fingerprint="bit_xor(xxhash64(video_id))"))
+        .where(f"videos >= {thresholds.lockstep_videos}")
     )
-    rings = (
-        days.groupBy(*same_day)
-        .agg(F.count("*").alias("accounts"), F.min("user_id").alias("ring"))
-        .where(F.col("accounts") >= thresholds.lockstep_accounts)
+    return (
+        _with_company(days, ["day", "videos", "fingerprint"])
+        .where(f"accounts >= {thresholds.lockstep_accounts}")
+        .groupBy("user_id")
+        .agg(*named(lockstep_ring="min(first_account)"))
     )
-    in_rings = salted_join(days, rings, same_day)
-    return in_rings.groupBy("user_id").agg(F.min("ring").alias("lockstep_ring"))
 
 
-def _co_liked(per_video: DataFrame, accounts: DataFrame, hot: HotKeys) -> DataFrame:
+def _co_liked(likes: DataFrame, accounts: DataFrame, hot: HotKeys) -> DataFrame:
     """How many of each account's videos an account linked to it by address likes too."""
-    key = ["group_id", "video_id"]
-    linked = accounts.where(F.col("group_size") > 1).select("user_id", "group_id")
-    liked = salted_join(per_video.select("user_id", "video_id"), linked, ["user_id"], hot=hot)
-    liked = materialize(liked, "linked-likes")
-    by_several = liked.groupBy(*key).count().where(F.col("count") > 1)
-    together = salted_join(liked, by_several, key, "left_semi")
-    return together.groupBy("user_id").agg(F.count("*").alias("co_liked_videos"))
+    linked = accounts.where("group_size > 1").select("user_id", "group_id")
+    liked = salted_join(likes, linked, ["user_id"], hot=hot).drop("timestamp").distinct()
+    together = _with_company(liked, ["group_id", "video_id"]).where("accounts > 1")
+    return together.groupBy("user_id").agg(*named(co_liked_videos="count(*)"))
+
+
+def _with_company(deeds: DataFrame, keys: list[str]) -> DataFrame:
+    """Add how many `accounts` did the same, and the `first_account` of them by id."""
+    saved = Scratch(deeds.sparkSession, "deeds").save(deeds)
+    hot = hot_keys(saved.rows, keys, saved.count)
+    totals = {"accounts": "count(*)", "first_account": "min(user_id)"}
+    return with_group_totals(saved.rows, keys, hot, **totals)

@@ -1,15 +1,15 @@
 """Who the users are and how they behave over time."""
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from reelmill.domain.events import EVENT_TYPES, reaction_counts
-from reelmill.domain.tags import TagLog
-from reelmill.domain.users import interests, is_subscriber, versions_by_time
+from reelmill.domain.events import IS_COMMENT, IS_LIKE
+from reelmill.domain.tag_log import TagLog
+from reelmill.domain.users import INTERESTS, IS_SUBSCRIBER, versions_by_time
+from reelmill.functions.sql import each, named
 from reelmill.functions.time import MINUTE, WEEK, floor_to, week_start
 from reelmill.operators.joins import salted_join
-from reelmill.operators.running import earlier_max, earlier_sum, later_min, with_running
-from reelmill.operators.skew import hot_keys
+from reelmill.operators.running import earlier, later, with_running
+from reelmill.operators.skew import apply_by_key, hot_keys
 
 SESSION_GAP = 30 * MINUTE
 UNKNOWN = "unknown"
@@ -17,118 +17,126 @@ UNKNOWN = "unknown"
 
 def user_history(versions: DataFrame) -> DataFrame:
     """Each change of a profile with the period in which it held; `valid_to` is exclusive."""
-    hot = hot_keys(versions, ["id"])
-    previous = earlier_max(F.struct("valid_from", "profile"))
-    changes = (
-        with_running(versions_by_time(versions), ["id"], "valid_from", hot, previous=previous)
-        .where(~F.col("profile").eqNullSafe(F.col("previous.profile")))
-        .drop("previous")
-    )
-    periods = with_running(
-        changes,
-        ["id"],
-        "valid_from",
-        hot,
-        earlier_versions=earlier_sum(F.lit(1)),
-        valid_to=later_min(F.col("valid_from")),
-    )
-    version_no = (F.col("earlier_versions") + 1).alias("version_no")
-    return periods.select("id", version_no, "profile.*", "valid_from", "valid_to")
+    previous = earlier("max", "struct(valid_from, profile)")
+    period = {"version_no": earlier("sum", "1", inclusive=True), "valid_to": later("min", "valid_from")}
+
+    def history(rows: DataFrame, is_hot: bool) -> DataFrame:
+        timed = with_running(versions_by_time(rows), ["id"], "valid_from", is_hot, previous=previous)
+        changes = timed.where("NOT profile <=> previous.profile").drop("previous")
+        periods = with_running(changes, ["id"], "valid_from", is_hot, **period)
+        return periods.select("id", "version_no", "profile.*", "valid_from", "valid_to")
+
+    return apply_by_key(versions, ["id"], history)
 
 
 def user_sessions(events: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
     """Each user's visits, which end after more than `gap` seconds of silence.
 
-    No visit can end inside a slot of `gap` seconds. So the window that finds the breaks sees one
-    row per active slot, however many events the user has.
+    No visit can end inside a slot of `gap` seconds. So for a hot user, the window that finds the
+    breaks sees one row per active slot, however many events there are.
     """
-    slot_key = ["user_id", "slot"]
-    slotted = events.withColumn("slot", floor_to(F.col("timestamp"), gap))
-    in_order = Window.partitionBy("user_id").orderBy("slot")
-    continues = (F.col("first") - F.lag("last").over(in_order) <= gap).eqNullSafe(True)
-    slots = (
-        slotted.groupBy(*slot_key)
-        .agg(F.min("timestamp").alias("first"), F.max("timestamp").alias("last"))
-        .withColumn("opening", F.when(~continues, F.col("first")))
-        .select(*slot_key, "last", F.max("opening").over(in_order).alias("session_start"))
-    )
-    return (
-        slotted.groupBy(*slot_key, "video_id")
-        .agg(F.count("*").alias("events"), *reaction_counts())
-        .join(slots, slot_key)
-        .groupBy("user_id", "session_start")
-        .agg(
-            F.max("last").alias("session_end"),
-            *[F.sum(name).alias(name) for name in ("events", "likes", "comments")],
-            F.count_distinct("video_id").alias("videos"),
+    counts = ("events", "likes", "comments")
+    in_order = "OVER (PARTITION BY user_id ORDER BY began)"
+
+    def with_session_start(spans: DataFrame) -> DataFrame:
+        opening = f"if(began - lag(ended) {in_order} <= {gap}, NULL, began) AS opening"
+        start = f"max(opening) {in_order} AS session_start"
+        return spans.selectExpr("*", opening).selectExpr("*", start)
+
+    def by_slot(actions: DataFrame) -> DataFrame:
+        slot_key = ["user_id", "slot"]
+        slotted = actions.selectExpr("*", f"{floor_to('began', gap)} AS slot")
+        slots = slotted.groupBy(*slot_key).agg(*each("min", "began"), *each("max", "ended"))
+        per_video = slotted.groupBy(*slot_key, "video_id").agg(*each("sum", *counts))
+        crowded = hot_keys(slotted, slot_key)
+        return salted_join(per_video, with_session_start(slots), slot_key, hot=crowded)
+
+    def sessions(rows: DataFrame, is_hot: bool) -> DataFrame:
+        actions = rows.select(
+            "user_id",
+            "video_id",
+            *named(began="timestamp", ended="timestamp"),
+            *named(events="1L", likes=f"bigint({IS_LIKE})", comments=f"bigint({IS_COMMENT})"),
+        )
+        placed = by_slot(actions) if is_hot else with_session_start(actions)
+        return placed.groupBy("user_id", "session_start").agg(
+            *named(session_end="max(ended)"),
+            *each("sum", *counts),
+            *named(videos="count(DISTINCT video_id)"),
         )
-    )
+
+    return apply_by_key(events, ["user_id"], sessions)
 
 
 def weekly_retention(events: DataFrame) -> DataFrame:
     """For the users first seen in each week, how many are active in that and each later week."""
-    weeks = events.select("user_id", week_start(F.col("timestamp")).alias("week")).distinct()
     # Two wrong clocks can lie more than 63 bits of seconds apart.
-    offset = F.expr(f"(cast(week as decimal(20, 0)) - cohort_start) div {WEEK}")
+    offset = f"(cast(week AS decimal(20, 0)) - cohort_start) div {WEEK}"
     return (
-        weeks.withColumn("cohort_start", F.min("week").over(Window.partitionBy("user_id")))
-        .groupBy("cohort_start", offset.alias("week_offset"))
-        .agg(F.count("*").alias("active_users"))
-        .withColumn("cohort_size", F.max("active_users").over(Window.partitionBy("cohort_start")))
-        .withColumn("retention", F.col("active_users") / F.col("cohort_size"))
+        events.selectExpr("user_id", f"{week_start('timestamp')} AS week")
+        .distinct()
+        .selectExpr("week", "min(week) OVER (PARTITION BY user_id) AS cohort_start")
+        .groupBy("cohort_start", "week")
+        .agg(*named(active_users="count(*)"))
+        .selectExpr("cohort_start", f"{offset} AS week_offset", "active_users")
+        .selectExpr("*", "max(active_users) OVER (PARTITION BY cohort_start) AS cohort_size")
+        .selectExpr("*", "active_users / cohort_size AS retention")
     )
 
 
 def activity_by_subscription(versions: DataFrame, events: DataFrame) -> DataFrame:
-    """Events and users by the country and subscription that the user had at the time."""
-    keys = ["user_id", "timestamp"]
-    activity = events.groupBy(*keys).agg(
-        *[F.count_if(F.col("event") == kind).alias(kind) for kind in EVENT_TYPES]
-    )
-    changes = versions_by_time(versions).select(
-        F.col("id").alias("user_id"),
-        F.col("valid_from").alias("timestamp"),
-        F.struct("valid_from", "profile.country", "profile.subscription").alias("change"),
+    """Events and users by the country and subscription that the user had at the time.
+
+    Profile changes are sorted in among the events, so no event is joined with every version.
+    """
+    group = ["country", "subscription", "event"]
+    changes = versions_by_time(versions).selectExpr(
+        "id AS user_id",
+        "valid_from AS timestamp",
+        "struct(valid_from, profile.country, profile.subscription) AS change",
     )
-    seconds = activity.join(changes, keys, "full")
-    hot = hot_keys(events.select("user_id").union(versions.select("id")), ["user_id"])
+    standing = earlier("max", "change", inclusive=True)
+
+    def per_user(rows: DataFrame, is_hot: bool) -> DataFrame:
+        counted = rows.groupBy(*rows.columns).count() if is_hot else rows.selectExpr("*", "1 AS count")
+        return (
+            with_running(counted, ["user_id"], "timestamp", is_hot, standing=standing)
+            .where("event IS NOT NULL")
+            .select("user_id", "standing.country", "standing.subscription", "event", "count")
+            .groupBy("user_id", *group)
+            .agg(*each("sum", "count"))
+        )
+
+    actions = events.select("user_id", "timestamp", "event")
     return (
-        with_running(seconds, ["user_id"], "timestamp", hot, standing=earlier_max(F.col("change")))
-        .withColumn("profile", F.coalesce("change", "standing"))
-        .select("user_id", "profile.country", "profile.subscription", *EVENT_TYPES)
-        .fillna(UNKNOWN, ["country", "subscription"])
-        .unpivot(["user_id", "country", "subscription"], list(EVENT_TYPES), "event", "rows")
-        .where(F.col("rows") > 0)
-        .groupBy("country", "subscription", "event")
-        .agg(F.sum("rows").alias("events"), F.count_distinct("user_id").alias("users"))
+        apply_by_key(actions.unionByName(changes, allowMissingColumns=True), ["user_id"], per_user)
+        .groupBy(*group)
+        .agg(*named(events="sum(count)", users="count(*)"))
+        .fillna(UNKNOWN)
     )
 
 
 def user_interest_counts(users: DataFrame) -> DataFrame:
     """Users and subscribers per country and declared interest, and their share of the country."""
-    residents = users.groupBy("country").agg(F.count("*").alias("residents"))
-    # Valid users live in a handful of listed countries, which bounds the broadcast.
+    # Everyone also counts under the empty interest, which gives the size of their country.
+    category = f"explode(array_append(coalesce({INTERESTS}, array()), '')) AS category"
     return (
-        users.select("country", "subscription", F.explode(interests()).alias("category"))
+        users.selectExpr("country", "subscription", category)
         .groupBy("country", "category")
-        .agg(F.count("*").alias("users"), F.count_if(is_subscriber()).alias("subscribers"))
-        .join(F.broadcast(residents), "country")
-        .withColumn("share", F.col("users") / F.col("residents"))
-        .drop("residents")
+        .agg(*named(users="count(*)", subscribers=f"count_if({IS_SUBSCRIBER})"))
+        .selectExpr("*", "users / max(users) OVER (PARTITION BY country) AS share")
+        .where("category <> ''")
     )
 
 
 def interest_match(users: DataFrame, events: DataFrame) -> DataFrame:
     """Per user, how many distinct likes went to videos then tagged with a declared interest."""
-    declared = users.select(F.col("id").alias("user_id"), interests().alias("interests"))
-    likes = TagLog(events).likes_with_tags().drop("earlier_tag_events")
+    declared = users.selectExpr("id AS user_id", f"{INTERESTS} AS interests")
+    likes = TagLog(events).likes_with_tags().select("user_id", "timestamp", "tags")
     counts = (
-        salted_join(likes, declared, ["user_id"], hot=hot_keys(events, ["user_id"]))
+        salted_join(likes, declared, ["user_id"], hot=hot_keys(events.where(IS_LIKE), ["user_id"]))
         .groupBy("user_id")
-        .agg(
-            F.count("*").alias("likes"),
-            F.count_if(F.arrays_overlap("tags", "interests")).alias("matched_likes"),
-        )
+        .agg(*named(likes="count(*)", matched_likes="count_if(arrays_overlap(tags, interests))"))
     )
     everyone = declared.select("user_id").join(counts, "user_id", "left").fillna(0)
-    return everyone.withColumn("match_rate", F.try_divide("matched_likes", "likes"))
+    return everyone.selectExpr("*", "try_divide(matched_likes, likes) AS match_rate")

@@ -1,69 +1,62 @@
 """How much attention videos and creators get, and when."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from reelmill.analytics.marts import TOP_VIDEOS
-from reelmill.domain.events import EVENT_TYPES, is_comment, is_like, is_reaction, reaction_counts
-from reelmill.domain.videos import creation_times, is_public, public_listings
+from reelmill.domain.events import EVENT_TYPES, IS_COMMENT, IS_LIKE, IS_REACTION, reaction_counts
+from reelmill.domain.videos import IS_PUBLIC, creation_times
+from reelmill.functions.sql import each, named, quoted
 from reelmill.functions.time import DAY, floor_to
 from reelmill.operators.joins import salted_join
 from reelmill.operators.ranking import top_per_group
-from reelmill.operators.running import earlier_max, later_min, with_running
-from reelmill.operators.skew import hot_keys
+from reelmill.operators.running import earlier, later, with_running
+from reelmill.operators.skew import apply_by_key, hot_keys
 
 
 def video_engagement(videos: DataFrame, events: DataFrame) -> DataFrame:
     """Likes, comments, audience and the wait for the first like, for every catalogued video."""
     created = creation_times(videos)
-    counts = (
-        events.where(is_reaction())
+    reactions = events.where(IS_REACTION).select("video_id", "user_id", "event", "timestamp")
+    wait = f"min(if({IS_LIKE} AND timestamp >= created_at, timestamp - created_at, NULL))"
+    counts = {
+        "likes": "sum(likes)",
+        "likers": "count_if(likes > 0)",
+        "comments": "sum(comments)",
+        "commenters": "count_if(comments > 0)",
+    }
+    per_video = (
+        salted_join(reactions, created, ["video_id"])
         .groupBy("video_id", "user_id")
-        .agg(*reaction_counts())
+        .agg(*reaction_counts(), *named(wait=wait))
         .groupBy("video_id")
-        .agg(
-            F.sum("likes").alias("likes"),
-            F.count_if(F.col("likes") > 0).alias("likers"),
-            F.sum("comments").alias("comments"),
-            F.count_if(F.col("comments") > 0).alias("commenters"),
-        )
+        .agg(*named(**counts, seconds_to_first_like="min(wait)"))
     )
-    likes = events.where(is_like()).select("video_id", "timestamp")
-    first_likes = (
-        salted_join(likes.distinct(), created, ["video_id"], hot=hot_keys(likes, ["video_id"]))
-        .where(F.col("timestamp") >= F.col("created_at"))
-        .groupBy("video_id")
-        .agg(F.min(F.col("timestamp") - F.col("created_at")).alias("seconds_to_first_like"))
-    )
-    return created.join(counts, "video_id", "left").fillna(0).join(first_likes, "video_id", "left")
+    return created.join(per_video, "video_id", "left").fillna(0, list(counts))
 
 
 def creator_stats(videos: DataFrame, events: DataFrame) -> DataFrame:
     """What each creator's videos received. A video listed under two creators counts for both."""
-    owned = videos.groupBy("creator_id", F.col("id").alias("video_id")).agg(
-        F.max(is_public()).alias("public")
-    )
-    reactions = events.where(is_reaction())
+    listed = videos.groupBy("creator_id", *named(video_id="id"))
+    owned = listed.agg(*named(public=f"max({IS_PUBLIC})"))
+    reactions = events.where(IS_REACTION)
+    often_listed = hot_keys(videos, ["id"]).renamed("video_id")
     per_video = reactions.groupBy("video_id").agg(*reaction_counts())
-    most_liked_first = F.when(F.col("likes") > 0, F.struct(-F.col("likes"), "video_id"))
     totals = (
-        salted_join(owned, per_video, ["video_id"], "left")
+        salted_join(owned, per_video, ["video_id"], "left", often_listed)
         .fillna(0, ["likes", "comments"])
         .groupBy("creator_id")
         .agg(
-            F.count("*").alias("videos"),
-            F.count_if("public").alias("public_videos"),
-            F.sum("likes").alias("likes"),
-            F.sum("comments").alias("comments"),
-            F.min(most_liked_first)["video_id"].alias("top_video_id"),
+            *named(videos="count(*)", public_videos="count_if(public)"),
+            *each("sum", "likes", "comments"),
+            *named(top_video_id="min(if(likes > 0, struct(-likes, video_id), NULL)).video_id"),
         )
     )
     visitors = reactions.select("video_id", "user_id").distinct()
     audiences = (
         salted_join(visitors, owned, ["video_id"], hot=hot_keys(reactions, ["video_id"]))
-        .where(F.col("user_id") != F.col("creator_id"))
+        .where("user_id <> creator_id")
         .groupBy("creator_id")
-        .agg(F.count_distinct("user_id").alias("audience"))
+        .agg(*named(audience="count(DISTINCT user_id)"))
     )
     stats = totals.join(audiences, "creator_id", "left").fillna(0, ["audience"])
     return stats.select(
@@ -77,63 +70,55 @@ def daily_activity(events: DataFrame) -> DataFrame:
     A rollup with two distinct counts would copy each event six times before the shuffle. Here it
     is copied twice, once for its user and once for its video, and the types travel as columns.
     """
-    of_user = F.col("side") == 0
+    by_type = {kind: f"count_if(event = {quoted(kind)})" for kind in EVENT_TYPES}
+    totals = named(
+        events="sum(if(of_user, rows, 0))", users="count_if(of_user)", videos="count_if(NOT of_user)"
+    )
     return (
-        events.select(
-            floor_to(F.col("timestamp"), DAY).alias("day_start"),
+        events.selectExpr(
+            f"{floor_to('timestamp', DAY)} AS day_start",
             "event",
-            F.posexplode(F.array("user_id", "video_id")).alias("side", "id"),
-        )
-        .groupBy("day_start", "side", "id")
-        .agg(
-            *[F.count_if(F.col("event") == kind).alias(kind) for kind in EVENT_TYPES],
-            F.count("*").alias("all"),
+            "stack(2, true, user_id, false, video_id) AS (of_user, id)",
         )
-        .unpivot(["day_start", "side"], [*EVENT_TYPES, "all"], "event", "rows")
-        .where(F.col("rows") > 0)
+        .groupBy("day_start", "of_user", "id")
+        .agg(*named(**by_type, all="count(*)"))
+        .unpivot(["day_start", "of_user"], [*EVENT_TYPES, "all"], "event", "rows")
+        .where("rows > 0")
         .groupBy("day_start", "event")
-        .agg(
-            F.sum(F.when(of_user, F.col("rows"))).alias("events"),
-            F.count_if(of_user).alias("users"),
-            F.count_if(~of_user).alias("videos"),
-        )
+        .agg(*totals)
     )
 
 
 def nearest_like_per_comment(events: DataFrame) -> DataFrame:
     """Each comment with its author's closest like of that video; of two, the earlier one."""
     keys = ["user_id", "video_id"]
-    now, before, after = F.col("timestamp"), F.col("before"), F.col("after")
-    seconds = (
-        events.where(is_reaction())
-        .groupBy(*keys, "timestamp")
-        .agg(F.max(is_like()).alias("liked"), F.max(is_comment()).alias("commented"))
-    )
-    liked_at = F.when(F.col("liked"), now)
-    hot = hot_keys(events, keys)
-    neighbours = with_running(
-        seconds, keys, "timestamp", hot, before=earlier_max(liked_at), after=later_min(liked_at)
-    )
-    nearest = F.coalesce(liked_at, F.when(after - now < now - before, after), before, after)
-    return neighbours.where("commented").select(
-        *keys,
-        now.alias("comment_time"),
-        nearest.alias("like_time"),
-        (nearest - now).alias("time_diff"),
-    )
+    liked_at = "if(liked, timestamp, NULL)"
+    neighbours = {"before": earlier("max", liked_at, inclusive=True), "after": later("min", liked_at)}
+    nearest = "if(after - timestamp < timestamp - before, after, coalesce(before, after))"
+
+    def matched(reactions: DataFrame, is_hot: bool) -> DataFrame:
+        seconds = reactions.groupBy(*keys, "timestamp").agg(
+            *named(liked=f"max({IS_LIKE})", commented=f"max({IS_COMMENT})")
+        )
+        return (
+            with_running(seconds, keys, "timestamp", is_hot, **neighbours)
+            .where("commented")
+            .selectExpr(*keys, "timestamp AS comment_time", f"{nearest} AS like_time")
+            .selectExpr("*", "like_time - comment_time AS time_diff")
+        )
+
+    return apply_by_key(events.where(IS_REACTION), keys, matched)
 
 
 def top_videos_per_country(
     users: DataFrame, videos: DataFrame, events: DataFrame, count: int = TOP_VIDEOS
 ) -> DataFrame:
     """The public videos with the most likes from the users now living in each country."""
-    likes = events.where(is_like())
-    per_user = likes.groupBy("user_id", "video_id").count()
-    countries = users.select(F.col("id").alias("user_id"), "country")
+    likes = events.where(IS_LIKE).select("user_id", "video_id")
     per_country = (
-        salted_join(per_user, countries, ["user_id"], hot=hot_keys(likes, ["user_id"]))
+        salted_join(likes, users.selectExpr("id AS user_id", "country"), ["user_id"])
         .groupBy("country", "video_id")
-        .agg(F.sum("count").alias("likes"))
-        .join(public_listings(videos).select("video_id"), "video_id")
+        .agg(*named(likes="count(*)"))
+        .join(videos.where(IS_PUBLIC).selectExpr("id AS video_id").distinct(), "video_id")
     )
-    return top_per_group(per_country, ["country"], [F.desc("likes"), "video_id"], count)
+    return top_per_group(per_country, ["country"], "likes DESC, video_id", count)

@@ -1,11 +1,11 @@
 """Reports built on mergeable sketches, whose size does not grow with the data."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from reelmill.domain.events import is_like
-from reelmill.domain.tags import VERSION_KEY, TagLog
+from reelmill.domain.events import IS_LIKE
+from reelmill.domain.tag_log import TagLog
 from reelmill.domain.videos import creation_times
+from reelmill.functions.sql import named
 from reelmill.functions.time import DAY, week_start
 from reelmill.operators.joins import salted_join
 
@@ -18,6 +18,8 @@ AGE_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 QUANTILE_ACCURACY = 2_000
 
 NOTICEABLE_SHARE = 0.002
+
+_USER_SKETCH = f"hll_sketch_agg(user_id, {HLL_BITS})"
 _SKETCH_MERGERS = 256
 
 
@@ -26,52 +28,47 @@ def tag_audience(events: DataFrame) -> DataFrame:
 
     Users are sketched once per tag set, and the sketches rather than the likes go to each tag.
     """
-    log = TagLog(events)
-    per_version = log.likes_with_version().groupBy(*VERSION_KEY)
     return (
-        per_version.agg(F.hll_sketch_agg("user_id", HLL_BITS).alias("users"))
-        .join(log.tag_sets(), VERSION_KEY)
-        .select(F.explode("tags").alias("tag"), "users")
+        TagLog(events)
+        .per_tag_set(*named(users=_USER_SKETCH))
+        .selectExpr("explode(tags) AS tag", "users")
         .groupBy("tag")
-        .agg(F.hll_sketch_estimate(F.hll_union_agg("users")).alias("likers"))
+        .agg(*named(likers="hll_sketch_estimate(hll_union_agg(users))"))
     )
 
 
 def rolling_active_users(events: DataFrame) -> DataFrame:
-    """For each day with events, the estimated users of the 1, 7 and 28 days that end with it."""
-    daily = events.groupBy(F.expr(f"timestamp div {DAY}").alias("day")).agg(
-        F.hll_sketch_agg("user_id", HLL_BITS).alias("users")
-    )
-    age = F.col("age")
-    estimates = [
-        F.hll_sketch_estimate(F.hll_union_agg(F.when(age < days, F.col("users"))))
+    """For each day with events, the estimated users of the 1, 7 and 28 days that end with it.
+
+    Events are read once, into a sketch per day, and only sketches go to the periods they lie in.
+    """
+    estimates = {
+        f"users_{days}d": f"hll_sketch_estimate(hll_union_agg(if(age < {days}, users, NULL)))"
         for days in ACTIVE_USER_PERIODS
-    ]
-    names = [f"users_{days}d" for days in ACTIVE_USER_PERIODS]
-    ages = F.sequence(F.lit(0), F.lit(max(ACTIVE_USER_PERIODS) - 1))
+    }
     return (
-        daily.withColumn("age", F.explode(ages))
-        .groupBy((F.col("day") + age).alias("last_day"))
-        .agg(F.max(age == 0), *estimates)
-        .toDF("last_day", "has_events", *names)
+        events.groupBy(*named(day=f"timestamp div {DAY}"))
+        .agg(*named(users=_USER_SKETCH))
+        .selectExpr("*", f"explode(sequence(0, {max(ACTIVE_USER_PERIODS) - 1})) AS age")
+        .groupBy(*named(last_day="day + age"))
+        .agg(*named(has_events="max(age = 0)", **estimates))
         .where("has_events")
-        .select((F.col("last_day") * DAY).alias("day_start"), *names)
+        .selectExpr(f"last_day * {DAY} AS day_start", *estimates)
     )
 
 
 def video_age_at_like(videos: DataFrame, events: DataFrame) -> DataFrame:
     """Per week, approximate quantiles of how many seconds old videos were when they were liked."""
-    # The task that read a like is part of its salt, which spreads even exact copies.
-    likes = events.where(is_like()).select("video_id", "timestamp", F.spark_partition_id().alias("task"))
-    age = F.col("timestamp") - F.col("created_at")
-    quantiles = F.percentile_approx(age, list(AGE_QUANTILES.values()), QUANTILE_ACCURACY)
-    named = [F.col("ages")[index].alias(name) for index, name in enumerate(AGE_QUANTILES)]
+    likes = events.where(IS_LIKE).select("video_id", "timestamp")
+    quantiles = ", ".join(map(str, AGE_QUANTILES.values()))
+    ages = f"percentile_approx(timestamp - created_at, array({quantiles}), {QUANTILE_ACCURACY})"
+    each_age = [f"ages[{place}] AS {name}" for place, name in enumerate(AGE_QUANTILES)]
     return (
         salted_join(likes, creation_times(videos), ["video_id"])
-        .where(age >= 0)
-        .groupBy(week_start(F.col("timestamp")).alias("week_start"))
-        .agg(F.count("*").alias("likes"), quantiles.alias("ages"))
-        .select("week_start", "likes", *named)
+        .where("timestamp >= created_at")
+        .groupBy(*named(week_start=week_start("timestamp")))
+        .agg(*named(likes="count(*)", ages=ages))
+        .selectExpr("week_start", "likes", *each_age)
     )
 
 
@@ -82,24 +79,16 @@ def most_liked_videos(events: DataFrame, share: float = NOTICEABLE_SHARE) -> Dat
     at most 3.5 / tracked of all likes, which is less than a quarter of `share`. Sketches are
     merged in two levels, so that no single task has to take in all of them.
     """
-    tracked = int(16 / share)
-    reported = int(2 / share)
-    sketches = (
-        events.where(is_like())
-        .withColumn("merger", F.spark_partition_id() % _SKETCH_MERGERS)
-        .groupBy("merger")
-        .agg(
-            F.expr(f"approx_top_k_accumulate(video_id, {tracked})").alias("sketch"),
-            F.count("*").alias("likes"),
-        )
-    )
-    # With a grouping key, a log without likes gives no row rather than an unreadable sketch.
-    merged = sketches.groupBy(F.lit(True).alias("everything")).agg(
-        F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
-        F.sum("likes").alias("total_likes"),
-    )
+    tracked, reported = int(16 / share), int(2 / share)
     return (
-        merged.select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {reported})")), "total_likes")
+        events.where(IS_LIKE)
+        .selectExpr("video_id", f"spark_partition_id() % {_SKETCH_MERGERS} AS merger")
+        .groupBy("merger")
+        .agg(*named(sketch=f"approx_top_k_accumulate(video_id, {tracked})", likes="count(*)"))
+        # With a grouping key, a log without likes gives no row rather than an unreadable sketch.
+        .groupBy(*named(everything="true"))
+        .agg(*named(sketch=f"approx_top_k_combine(sketch, {tracked})", total_likes="sum(likes)"))
+        .selectExpr(f"inline(approx_top_k_estimate(sketch, {reported}))", "total_likes")
         .toDF("video_id", "likes", "total_likes")
-        .where(F.col("likes") >= 0.75 * share * F.col("total_likes"))
+        .where(f"likes >= {0.75 * share}D * total_likes")
     )

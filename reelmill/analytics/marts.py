@@ -1,20 +1,25 @@
-"""The data marts. All inputs are core tables: current users, valid videos and valid events."""
+"""The data marts. All inputs are core tables: current users, valid videos and valid events.
 
-from pyspark.sql import Column, DataFrame
+Where a mart takes `hot`, that is the hot videos of the events, so that a job which builds several
+marts looks for them once.
+"""
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.domain.events import is_comment, is_like, is_reaction, reaction_counts
-from reelmill.domain.tags import TagLog
+from reelmill.domain.events import IS_COMMENT, IS_LIKE, IS_REACTION, reaction_counts
+from reelmill.domain.tag_log import TagLog
 from reelmill.domain.videos import public_listings
+from reelmill.functions.sql import named
 from reelmill.operators.joins import salted_join
-from reelmill.operators.skew import hot_keys
+from reelmill.operators.skew import HotKeys
 
 TOP_VIDEOS = 5
 
 
 def top_liked_videos(events: DataFrame, count: int = TOP_VIDEOS) -> DataFrame:
     """The videos with the most like rows; ties go to the smaller id."""
-    likes = events.where(is_like()).groupBy("video_id").count()
+    likes = events.where(IS_LIKE).groupBy("video_id").count()
     return likes.orderBy(F.desc("count"), "video_id").limit(count)
 
 
@@ -25,57 +30,50 @@ def average_like_comment_time_difference(events: DataFrame) -> DataFrame:
     sums are decimals, because the difference of two large doubles would lose the fraction.
     """
 
-    def total_time(kind: Column) -> Column:
-        return F.sum(F.when(kind, F.col("timestamp").cast("decimal(19,0)")))
+    def total_time(kind: str) -> str:
+        return f"sum(cast(timestamp AS decimal(19, 0))) FILTER (WHERE {kind})"
 
-    likes, comments = F.col("likes"), F.col("comments")
-    total_difference = F.col("like_time") * comments - F.col("comment_time") * likes
-    mean = total_difference.cast("double") / (likes.cast("double") * comments)
+    total_times = named(like_time=total_time(IS_LIKE), comment_time=total_time(IS_COMMENT))
+    mean = "double(like_time * comments - comment_time * likes) / (double(likes) * comments)"
     return (
-        events.where(is_reaction())
+        events.where(IS_REACTION)
         .groupBy("user_id", "video_id")
-        .agg(
-            *reaction_counts(),
-            total_time(is_like()).alias("like_time"),
-            total_time(is_comment()).alias("comment_time"),
-        )
-        .where((likes > 0) & (comments > 0))
-        .select("user_id", "video_id", mean.alias("avg_time_diff"))
+        .agg(*reaction_counts(), *total_times)
+        .where("likes > 0 AND comments > 0")
+        .selectExpr("user_id", "video_id", f"{mean} AS avg_time_diff")
     )
 
 
-def public_reactions(listings: DataFrame, events: DataFrame) -> DataFrame:
+def public_reactions(
+    listings: DataFrame, events: DataFrame, hot: HotKeys | None = None
+) -> DataFrame:
     """Each active user's `likes_count` and `comments_count`, once per public listing."""
-    reactions = events.where(is_reaction())
-    per_video = reactions.groupBy("user_id", "video_id").agg(*reaction_counts())
-    public = salted_join(per_video, listings, ["video_id"], hot=hot_keys(reactions, ["video_id"]))
-    return public.groupBy("user_id").agg(
-        F.sum(F.col("likes") * F.col("listings")).alias("likes_count"),
-        F.sum(F.col("comments") * F.col("listings")).alias("comments_count"),
+    reactions = events.where(IS_REACTION).selectExpr("user_id", "video_id", f"{IS_LIKE} AS liked")
+    counts = named(
+        likes_count="sum(if(liked, listings, 0))", comments_count="sum(if(liked, 0, listings))"
     )
+    return salted_join(reactions, listings, ["video_id"], hot=hot).groupBy("user_id").agg(*counts)
 
 
-def user_stats(users: DataFrame, videos: DataFrame, events: DataFrame) -> DataFrame:
+def user_stats(
+    users: DataFrame, videos: DataFrame, events: DataFrame, hot: HotKeys | None = None
+) -> DataFrame:
     """Every user's likes and comments on public videos, zeros included."""
-    names = users.select(F.col("id").alias("user_id"), "fname", "lname")
-    counts = public_reactions(public_listings(videos), events)
+    names = users.selectExpr("id AS user_id", "fname", "lname")
+    counts = public_reactions(public_listings(videos), events, hot)
     return names.join(counts, "user_id", "left").fillna(0, ["likes_count", "comments_count"])
 
 
-def likes_by_category(events: DataFrame) -> DataFrame:
+def likes_by_category(events: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """Likes per tag, a like counting once for each earlier tag event that left the tag on."""
-    return _category_totals(TagLog(events).weighted_likes_per_period())
+    return _category_totals(TagLog(events, hot).weighted_credits())
 
 
-def likes_by_category_per_like(events: DataFrame) -> DataFrame:
+def likes_by_category_per_like(events: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """Likes per tag, a like counting once for each tag that its video carried at that moment."""
-    return _category_totals(TagLog(events).likes_per_period())
+    return _category_totals(TagLog(events, hot).credits())
 
 
-def _category_totals(periods: DataFrame) -> DataFrame:
-    return (
-        periods.groupBy(F.col("tag").alias("category"))
-        .agg(F.sum("likes").alias("count"))
-        .where(F.col("count") > 0)
-        .orderBy(F.desc("count"), "category")
-    )
+def _category_totals(credits: DataFrame) -> DataFrame:
+    totals = credits.groupBy(*named(category="tag")).agg(*named(count="sum(likes)"))
+    return totals.orderBy(F.desc("count"), "category")

@@ -1,16 +1,17 @@
 """The site as a network of users, videos and addresses."""
 
-import string
+from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from reelmill.analytics.marts import TOP_VIDEOS
-from reelmill.domain.events import is_like, likers
+from reelmill.domain.events import IS_LIKE, likers
+from reelmill.functions.sql import each
 from reelmill.operators.graph import connected_components, k_core, page_rank
 from reelmill.operators.joins import salted_join
 from reelmill.operators.overlaps import similar_sets, top_overlaps
-from reelmill.operators.skew import hot_keys
+from reelmill.operators.skew import hot_keys, with_group_totals
+from reelmill.storage.scratch import Scratch
 
 
 def also_liked_videos(
@@ -33,12 +34,12 @@ def creator_influence(
     videos: DataFrame, events: DataFrame, iterations: int = 20, damping: float = 0.85
 ) -> DataFrame:
     """PageRank over links from each user to the creators of the videos that they liked."""
-    creators = videos.select(F.col("id").alias("video_id"), "creator_id").distinct()
-    hot = hot_keys(events.where(is_like()), ["video_id"])
+    creators = videos.selectExpr("id AS video_id", "creator_id").distinct()
+    hot = hot_keys(events.where(IS_LIKE), ["video_id"])
     links = (
         salted_join(likers(events), creators, ["video_id"], hot=hot)
-        .where(F.col("user_id") != F.col("creator_id"))
-        .select(F.col("user_id").alias("source"), F.col("creator_id").alias("target"))
+        .where("user_id <> creator_id")
+        .selectExpr("user_id AS source", "creator_id AS target")
         .distinct()
     )
     return page_rank(links, iterations, damping).toDF("user_id", "fans", "score")
@@ -50,31 +51,25 @@ def linked_accounts(versions: DataFrame) -> DataFrame:
     Each id is linked to the smallest one with the same address, not to all of them. Case is
     folded by table, because `lower` follows the language of the machine.
     """
-    address = F.translate("email", string.ascii_uppercase, string.ascii_lowercase)
-    holders = versions.select("id", address.alias("address")).distinct()
-    first_holders = holders.groupBy("address").agg(F.min("id").alias("first"))
-    links = salted_join(holders, first_holders, ["address"]).select("id", "first").toDF("a", "b")
-    followers = connected_components(links).toDF("id", "group_id")
-    sizes = followers.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
-    members = (
-        versions.select("id")
-        .distinct()
-        .join(followers, "id", "left")
-        .withColumn("group_id", F.coalesce("group_id", "id"))
-    )
-    sized = salted_join(members, sizes, ["group_id"], "left", hot_keys(followers, ["group_id"]))
-    return sized.fillna(1, ["group_size"]).select("id", "group_id", "group_size")
+    address = f"translate(email, '{ascii_uppercase}', '{ascii_lowercase}') AS address"
+    scratch = Scratch(versions.sparkSession, "addresses")
+    holders = scratch.save(versions.selectExpr("id", address).distinct())
+    popular = hot_keys(holders.rows, ["address"], holders.count)
+    links = with_group_totals(holders.rows, ["address"], popular, first_id="min(id)")
+    followers = connected_components(links.selectExpr("id AS a", "first_id AS b"))
+    on_their_own = holders.rows.selectExpr("id", "id AS group_id")
+    members = on_their_own.union(followers).groupBy("id").agg(*each("min", "group_id"))
+    large = hot_keys(followers, ["root"], holders.count).renamed("group_id")
+    return with_group_totals(members, ["group_id"], large, group_size="count(*)")
 
 
 def core_audience(events: DataFrame, min_connections: int = 5) -> DataFrame:
     """The largest set of users and videos in which each keeps `min_connections` by likes."""
-
-    def member(kind: str) -> Column:
-        return F.struct(F.lit(kind).alias("kind"), F.col(f"{kind}_id").alias("id"))
-
-    edges = likers(events).select(member("user").alias("a"), member("video").alias("b"))
-    return k_core(edges, min_connections).select("node.*", F.col("degree").alias("connections"))
+    edges = likers(events).selectExpr(
+        "struct('user' AS kind, user_id AS id) AS a", "struct('video' AS kind, video_id AS id) AS b"
+    )
+    return k_core(edges, min_connections).selectExpr("node.*", "degree AS connections")
 
 
 def _audiences(events: DataFrame) -> DataFrame:
-    return likers(events).select("video_id", "user_id").toDF("set_id", "element")
+    return likers(events).selectExpr("video_id AS set_id", "user_id AS element")

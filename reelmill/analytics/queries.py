@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmill.analytics import abuse, audience, engagement, estimates, network, tags
-from reelmill.domain.tags import TagLog
 from reelmill.sources.delivery import Delivery
 
 
@@ -19,7 +18,7 @@ def video_tag_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tag_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods during which each video carried each tag."""
-    return TagLog(Delivery(spark, data_dir).events).periods()
+    return tags.tag_periods(Delivery(spark, data_dir).events)
 
 
 def tag_usage(spark: SparkSession, data_dir: str) -> DataFrame:

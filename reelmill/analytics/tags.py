@@ -1,95 +1,100 @@
 """Reports on tags and on the likes that they attract. The input is the valid events."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.analytics.marts import TOP_VIDEOS
-from reelmill.domain.events import ADD_TAGS, CREATED, LIKE_KEY, REMOVE_TAGS
-from reelmill.domain.tags import (
-    VERSION_KEY,
-    TagLog,
-    current_tags,
-    is_carried,
-    tag_mentions,
-    tag_summary,
-)
+from reelmill.domain.events import ADD_TAGS, CREATED, IS_REMOVAL, LIKE_KEY, REMOVE_TAGS
+from reelmill.domain.tag_log import TagLog
+from reelmill.domain.tags import IS_CARRIED, current_tags, tag_mentions, tag_summary
+from reelmill.functions.sql import each, named, quoted
 from reelmill.functions.time import WEEK, week_start
 from reelmill.operators.pairs import count_shared
 from reelmill.operators.ranking import top_per_group
-from reelmill.storage.scratch import materialize
+from reelmill.operators.running import later, with_running
+from reelmill.operators.skew import apply_by_key, hot_keys
+from reelmill.storage.scratch import Scratch
 
 
 def tags_at_like(events: DataFrame) -> DataFrame:
     """Every distinct like with the tags its video carried then and the tag events before it."""
-    summary = tag_summary(F.col("tags"))
-    return TagLog(events).likes_with_tags().select(*LIKE_KEY, "earlier_tag_events", *summary)
+    likes = TagLog(events).likes_with_tags()
+    return likes.select(*LIKE_KEY, "earlier_tag_events", *tag_summary("tags"))
 
 
 def video_tag_history(events: DataFrame) -> DataFrame:
     """Each video's whole tag set after every second in which it was edited."""
-    log = TagLog(events)
-    history = log.versions().join(log.tag_sets(), VERSION_KEY, "left")
-    return history.select("video_id", "timestamp", "tag_events", *tag_summary(F.col("tags")))
+    history = TagLog.history(events)
+    return history.select("video_id", "timestamp", "tag_events", *tag_summary("tags"))
+
+
+def tag_periods(events: DataFrame) -> DataFrame:
+    """Each unbroken period in which a video carried a tag; an open one has no `removed_at`.
+
+    All additions that are followed by the same removal belong to one period.
+    """
+    keys = ["video_id", "tag"]
+
+    def periods(mentions: DataFrame, is_hot: bool) -> DataFrame:
+        edits = mentions.groupBy(*keys, "timestamp").agg(*named(removal=f"max({IS_REMOVAL})"))
+        next_removal = later("min", "if(removal, timestamp, NULL)")
+        return (
+            with_running(edits, keys, "timestamp", is_hot, removed_at=next_removal)
+            .where("NOT removal")
+            .groupBy(*keys, "removed_at")
+            .agg(*named(added_at="min(timestamp)"))
+            .select(*keys, "added_at", "removed_at")
+        )
+
+    return apply_by_key(tag_mentions(events), keys, periods)
 
 
 def tag_usage(events: DataFrame) -> DataFrame:
     """Per tag, how often it was set and removed, on how many videos, and where it still stands."""
-    counted = {"created_events": CREATED, "add_events": ADD_TAGS, "remove_events": REMOVE_TAGS}
+    kinds = {"created_events": CREATED, "add_events": ADD_TAGS, "remove_events": REMOVE_TAGS}
+    counts = {name: f"count_if(event = {quoted(kind)})" for name, kind in kinds.items()}
+    videos = named(videos_mentioned="count(*)", videos_now="count_if(carried)")
     return (
         tag_mentions(events)
         .groupBy("tag", "video_id")
-        .agg(
-            *[F.count_if(F.col("event") == kind).alias(name) for name, kind in counted.items()],
-            is_carried().alias("carried"),
-        )
+        .agg(*named(**counts, carried=IS_CARRIED))
         .groupBy("tag")
-        .agg(
-            *[F.sum(name).alias(name) for name in counted],
-            F.count("*").alias("videos_mentioned"),
-            F.count_if("carried").alias("videos_now"),
-        )
+        .agg(*each("sum", *counts), *videos)
     )
 
 
 def top_videos_per_tag(events: DataFrame, count: int = TOP_VIDEOS) -> DataFrame:
     """Per tag, the videos that won the most distinct likes while they carried it."""
-    won = TagLog(events).likes_per_period().groupBy("tag", "video_id")
-    likes = won.agg(F.sum("likes").alias("likes")).where(F.col("likes") > 0)
-    return top_per_group(likes, ["tag"], [F.desc("likes"), "video_id"], count)
+    won = TagLog(events).credits().groupBy("tag", "video_id").agg(*each("sum", "likes"))
+    return top_per_group(won, ["tag"], "likes DESC, video_id", count)
 
 
 def weekly_tag_trends(events: DataFrame) -> DataFrame:
     """Distinct likes per tag and week, beside those of the calendar week before."""
-    log = TagLog(events)
-    per_version = (
-        log.timeline()
-        .where(F.col("likes") > 0)
-        .groupBy(*VERSION_KEY, week_start(F.col("timestamp")).alias("week_start"))
-        .agg(F.sum("likes").alias("likes"))
-    )
-    week_before = Window.partitionBy("tag").orderBy("week_start").rangeBetween(-WEEK, -WEEK)
+    week_before = f"""OVER (
+        PARTITION BY tag ORDER BY week_start RANGE BETWEEN {WEEK} PRECEDING AND {WEEK} PRECEDING)"""
     return (
-        per_version.join(log.tag_sets(), VERSION_KEY)
-        .select(F.explode("tags").alias("tag"), "week_start", "likes")
+        TagLog(events)
+        .likes_with_tags()
+        .selectExpr("explode(tags) AS tag", f"{week_start('timestamp')} AS week_start")
         .groupBy("tag", "week_start")
-        .agg(F.sum("likes").alias("likes"))
-        .withColumn("previous_likes", F.coalesce(F.sum("likes").over(week_before), F.lit(0)))
-        .withColumn("growth", F.try_divide("likes", "previous_likes"))
+        .agg(*named(likes="count(*)"))
+        .selectExpr("*", f"coalesce(sum(likes) {week_before}, 0) AS previous_likes")
+        .selectExpr("*", "try_divide(likes, previous_likes) AS growth")
     )
 
 
 def tag_cooccurrence(events: DataFrame) -> DataFrame:
     """Tags that now stand together on videos; a `lift` above 1 is more often than by chance."""
-    carried = materialize(current_tags(events), "current-tags")
-    tagged_videos = carried.agg(F.count_distinct("video_id")).scalar()
+    saved = Scratch(events.sparkSession, "current-tags").save(current_tags(events))
+    carried, hot = saved.rows, hot_keys(saved.rows, ["video_id"], saved.count)
     per_tag = carried.groupBy("tag").count()
-    together = F.col("videos").cast("double") * tagged_videos
-    by_chance = F.col("videos_a").cast("double") * F.col("videos_b")
+    lift = "double(videos) * tagged_videos / (double(videos_a) * videos_b) AS lift"
     return (
-        count_shared(carried, "video_id", "tag")
+        count_shared(carried, "video_id", "tag", hot)
         .toDF("tag_a", "tag_b", "videos")
         .join(per_tag.toDF("tag_a", "videos_a"), "tag_a")
         .join(per_tag.toDF("tag_b", "videos_b"), "tag_b")
-        .select("tag_a", "tag_b", "videos", "videos_a", "videos_b")
-        .withColumn("lift", together / by_chance)
+        .withColumn("tagged_videos", carried.agg(F.count_distinct("video_id")).scalar())
+        .selectExpr("tag_a", "tag_b", "videos", "videos_a", "videos_b", lift)
     )

@@ -1,8 +1,8 @@
 """The event log. Events have no id, so a repeated delivery is recognised by its content."""
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
+from reelmill.functions.sql import named, one_of
 from reelmill.operators.validation import Rules, passes
 
 # The event types that senders use.
@@ -13,6 +13,12 @@ REMOVE_TAGS = "remove_tags"
 COMMENTED = "commented"
 EVENT_TYPES = (CREATED, LIKE, ADD_TAGS, REMOVE_TAGS, COMMENTED)
 
+IS_LIKE = one_of("event", [LIKE])
+IS_COMMENT = one_of("event", [COMMENTED])
+IS_REACTION = one_of("event", [LIKE, COMMENTED])
+IS_TAG_EVENT = one_of("event", [CREATED, ADD_TAGS, REMOVE_TAGS])
+IS_REMOVAL = one_of("event", [REMOVE_TAGS])
+
 TAG_SEPARATOR = ","
 
 # Rows that agree in these columns are deliveries of one like.
@@ -20,35 +26,18 @@ LIKE_KEY = ("user_id", "video_id", "timestamp")
 
 
 def event_rules() -> Rules:
+    """What an event must satisfy to enter the core table."""
     return {
-        "user_id": F.col("user_id").isNotNull(),
-        "video_id": F.col("video_id").isNotNull(),
-        "event": F.col("event").isin(*EVENT_TYPES),
-        "timestamp": F.col("timestamp") > 0,
+        "user_id": "user_id IS NOT NULL",
+        "video_id": "video_id IS NOT NULL",
+        "event": one_of("event", EVENT_TYPES),
+        "timestamp": "timestamp > 0",
     }
 
 
-def is_like() -> Column:
-    return F.col("event") == LIKE
-
-
-def is_comment() -> Column:
-    return F.col("event") == COMMENTED
-
-
-def is_reaction() -> Column:
-    """Whether the event is a like or a comment."""
-    return F.col("event").isin(LIKE, COMMENTED)
-
-
-def is_tag_event() -> Column:
-    """Whether the event puts tags on a video or takes them off."""
-    return F.col("event").isin(CREATED, ADD_TAGS, REMOVE_TAGS)
-
-
 def reaction_counts() -> list[Column]:
     """The aggregates `likes` and `comments`."""
-    return [F.count_if(is_like()).alias("likes"), F.count_if(is_comment()).alias("comments")]
+    return named(likes=f"count_if({IS_LIKE})", comments=f"count_if({IS_COMMENT})")
 
 
 def valid_events(rows: DataFrame) -> DataFrame:
@@ -58,9 +47,9 @@ def valid_events(rows: DataFrame) -> DataFrame:
 
 def distinct_likes(events: DataFrame) -> DataFrame:
     """Each like once, however often it was delivered."""
-    return events.where(is_like()).select(*LIKE_KEY).distinct()
+    return events.where(IS_LIKE).select(*LIKE_KEY).distinct()
 
 
 def likers(events: DataFrame) -> DataFrame:
     """Each `user_id` and `video_id` with at least one like between them."""
-    return events.where(is_like()).select("user_id", "video_id").distinct()
+    return events.where(IS_LIKE).select("user_id", "video_id").distinct()

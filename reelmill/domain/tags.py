@@ -1,203 +1,34 @@
-"""Which tags a video carried when.
+"""Which tags a video carries.
 
 `created` and `add_tags` put tags on a video and `remove_tags` takes them off; within one second
-removal wins. A like sees the tag events of strictly earlier seconds.
-
-Likes are never paired with the tag events before them, which would be quadratic on a busy video.
-The log is reduced to periods per tag and to a timeline per video, and running totals on the
-timeline are read at the two ends of each period.
+removal wins.
 """
 
-from functools import cached_property
-
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from reelmill.domain.events import (
-    REMOVE_TAGS,
-    TAG_SEPARATOR,
-    distinct_likes,
-    is_like,
-    is_tag_event,
-)
+from reelmill.domain.events import IS_REMOVAL, IS_TAG_EVENT, TAG_SEPARATOR
+from reelmill.functions.sql import named, quoted
 from reelmill.functions.text import joined
-from reelmill.operators.joins import salted_join
-from reelmill.operators.running import Running, earlier_sum, later_min, later_sum, with_running
-from reelmill.operators.skew import HotKeys, hot_keys, hot_keys_by_count
-from reelmill.session import shuffle_partitions
-from reelmill.storage.scratch import materialize
-
-# A version is a video's tag set at the end of a second with a tag event. Versions are numbered
-# backwards, 1 being the newest, so that an open period needs no count of them to find its end.
-VERSION_KEY = ["video_id", "version"]
-
-_VERSIONS_PER_BLOCK = 1_024
 
+# The different tags that an event lists. Every piece counts, also an empty one.
+LISTED_TAGS = f"array_distinct(split(tags, {quoted(TAG_SEPARATOR)}))"
 
-def listed_tags() -> Column:
-    """The different tags that an event lists. Every piece counts, also an empty one."""
-    return F.array_distinct(F.split("tags", TAG_SEPARATOR))
+# An aggregate over the mentions of one video and tag: whether the tag is on in the end.
+IS_CARRIED = f"max(if({IS_REMOVAL}, 0, timestamp)) > max(if({IS_REMOVAL}, timestamp, 0))"
 
 
-def is_removal() -> Column:
-    return F.col("event") == REMOVE_TAGS
-
-
-def tag_summary(tags: Column) -> list[Column]:
+def tag_summary(tags: str) -> list[Column]:
     """The columns `tag_count` and `tags` for a sorted array of tags, which may be null."""
-    count = F.coalesce(F.array_size(tags), F.lit(0)).cast("long")
-    return [count.alias("tag_count"), joined(tags, TAG_SEPARATOR).alias("tags")]
+    return named(tag_count=f"coalesce(array_size({tags}), 0L)", tags=joined(tags, TAG_SEPARATOR))
 
 
 def tag_mentions(events: DataFrame) -> DataFrame:
     """One row per tag event and `tag` that it lists."""
-    tag = F.explode(listed_tags()).alias("tag")
-    return events.where(is_tag_event()).select("video_id", "timestamp", "event", tag)
-
-
-def is_carried() -> Column:
-    """An aggregate over the mentions of one video and tag: whether the tag is on in the end."""
-    added = F.max(F.when(~is_removal(), F.col("timestamp")).otherwise(0))
-    removed = F.max(F.when(is_removal(), F.col("timestamp")).otherwise(0))
-    return added > removed
+    tag = f"explode({LISTED_TAGS}) AS tag"
+    return events.where(IS_TAG_EVENT).selectExpr("video_id", "timestamp", "event", tag)
 
 
 def current_tags(events: DataFrame) -> DataFrame:
     """Each `video_id` and `tag` that it carries after all events."""
-    state = tag_mentions(events).groupBy("video_id", "tag").agg(is_carried().alias("carried"))
+    state = tag_mentions(events).groupBy("video_id", "tag").agg(*named(carried=IS_CARRIED))
     return state.where("carried").drop("carried")
-
-
-class TagLog:
-    """The tag history in a table of valid events, and what the likes in it saw."""
-
-    def __init__(self, events: DataFrame):
-        self._events = events
-
-    def periods(self) -> DataFrame:
-        """Each unbroken period in which a video carried a tag; an open one has no `removed_at`.
-
-        All additions that are followed by the same removal belong to one period.
-        """
-        keys = ["video_id", "tag"]
-        seconds = tag_mentions(self._events).groupBy(*keys, "timestamp")
-        edits = seconds.agg(F.max(is_removal()).alias("removal"))
-        next_removal = later_min(F.when(F.col("removal"), F.col("timestamp")))
-        return (
-            with_running(edits, keys, "timestamp", self._hot_videos, removed_at=next_removal)
-            .where(~F.col("removal"))
-            .groupBy(*keys, "removed_at")
-            .agg(F.min("timestamp").alias("added_at"))
-            .select(*keys, "added_at", "removed_at")
-        )
-
-    def versions(self) -> DataFrame:
-        """One row per video and second with `tag_events`, and the `version` that they left."""
-        seconds = self._events.where(is_tag_event()).groupBy("video_id", "timestamp")
-        counted = seconds.agg(F.count("*").alias("tag_events"))
-        numbered = self._running(counted, version=later_sum(F.lit(1)))
-        return numbered.withColumn("version", F.col("version") + 1)
-
-    def tag_sets(self) -> DataFrame:
-        """The sorted `tags` of every version that has any.
-
-        A period is cut into blocks of versions before it is expanded, so a long history is
-        expanded by many tasks.
-        """
-        size = _VERSIONS_PER_BLOCK
-        newest, oldest, block = F.col("at_end") + 1, F.col("at_start"), F.col("block")
-        versions = F.sequence(F.greatest(newest, block), F.least(oldest, block + (size - 1)))
-        return (
-            self._at_period_ends(self.versions(), F.col("version"))
-            .withColumn("block", F.explode(F.sequence(newest - newest % size, oldest, F.lit(size))))
-            .repartition(shuffle_partitions(self._events.sparkSession), "video_id", "block")
-            .withColumn("version", F.explode(versions))
-            .groupBy("block", *VERSION_KEY)
-            .agg(F.sort_array(F.collect_list("tag")).alias("tags"))
-            .drop("block")
-        )
-
-    def timeline(self) -> DataFrame:
-        """One row per video and second with a like or a tag event.
-
-        `likes` (distinct) and `tag_events` count that second, `later_likes` and
-        `earlier_tag_events` the seconds on either side. `version` is the one a like in it sees.
-        """
-        seconds = (
-            self._events.where(is_like() | is_tag_event())
-            .groupBy("video_id", "timestamp")
-            .agg(
-                F.count_distinct(F.when(is_like(), F.col("user_id"))).alias("likes"),
-                F.count_if(is_tag_event()).alias("tag_events"),
-            )
-        )
-        edited = (F.col("tag_events") > 0).cast("long")
-        totals = self._running(
-            seconds,
-            later_likes=later_sum(F.col("likes")),
-            later_edits=later_sum(edited),
-            earlier_tag_events=earlier_sum(F.col("tag_events")),
-        )
-        return totals.withColumn("version", F.col("later_edits") + edited + 1).drop("later_edits")
-
-    def likes_per_period(self) -> DataFrame:
-        """The distinct `likes` that each `video_id` won in each period of carrying a `tag`."""
-        edited = self.timeline().where(F.col("tag_events") > 0)
-        return self._gain_per_period(edited, F.col("later_likes"))
-
-    def weighted_likes_per_period(self) -> DataFrame:
-        """The same with each like counted once for every earlier tag event within the period.
-
-        A second weighs its tag events times the likes after it, whether or not the tag is still
-        on by then, and a period collects the weight of all its seconds.
-        """
-        weight = F.col("weight")
-        edited = self.timeline().where(F.col("tag_events") > 0)
-        weighted = edited.withColumn("weight", F.col("tag_events") * F.col("later_likes"))
-        weighted = weighted.select("video_id", "timestamp", "weight")
-        if self._hot_videos:
-            # Splitting hot videos reads its input twice, and this one sums up all likes.
-            weighted = materialize(weighted, "tag-weights")
-        totals = self._running(weighted, later_weight=later_sum(weight))
-        return self._gain_per_period(totals, weight + F.col("later_weight"))
-
-    def likes_with_version(self) -> DataFrame:
-        """Distinct likes with the `version` they saw and the number of `earlier_tag_events`."""
-        seen = self.timeline().select("video_id", "timestamp", "version", "earlier_tag_events")
-        return distinct_likes(self._events).join(seen, ["video_id", "timestamp"])
-
-    def likes_with_tags(self) -> DataFrame:
-        """Distinct likes with `earlier_tag_events` and the sorted `tags` they saw, null if none."""
-        likes, hot = self.likes_with_version(), self._hot_versions()
-        return salted_join(likes, self.tag_sets(), VERSION_KEY, "left", hot).drop("version")
-
-    @cached_property
-    def _hot_videos(self) -> HotKeys:
-        return hot_keys(self._events, ["video_id"])
-
-    def _hot_versions(self) -> HotKeys:
-        if not self._hot_videos:
-            return self._hot_videos
-        seconds = self.timeline().where(self._hot_videos.is_hot())
-        counted = seconds.groupBy(*VERSION_KEY).agg(F.sum("likes").alias("likes"))
-        return hot_keys_by_count(counted, VERSION_KEY, F.col("likes"))
-
-    def _running(self, seconds: DataFrame, **measures: Running) -> DataFrame:
-        return with_running(seconds, ["video_id"], "timestamp", self._hot_videos, **measures)
-
-    def _at_period_ends(self, seconds: DataFrame, to_come: Column) -> DataFrame:
-        """The periods, with a count of what is still to come read `at_start` and `at_end`."""
-
-        def at(end: str, name: str) -> DataFrame:
-            return seconds.select("video_id", F.col("timestamp").alias(end), to_come.alias(name))
-
-        return (
-            self.periods()
-            .join(at("added_at", "at_start"), ["video_id", "added_at"], "left")
-            .join(at("removed_at", "at_end"), ["video_id", "removed_at"], "left")
-            .fillna(0, ["at_end"])
-        )
-
-    def _gain_per_period(self, seconds: DataFrame, to_come: Column) -> DataFrame:
-        gain = (F.col("at_start") - F.col("at_end")).alias("likes")
-        return self._at_period_ends(seconds, to_come).select("video_id", "tag", gain)

@@ -2,9 +2,9 @@
 
 from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from reelmill.functions.sql import named, one_of
 from reelmill.functions.text import matches
 from reelmill.functions.time import parse_dotted_time
 from reelmill.operators.ranking import keep_latest
@@ -17,47 +17,38 @@ SUBSCRIPTIONS = ("0", "1")
 EMAIL_PATTERN = r"[\w.-]+@[\w.-]+\.\w+"
 
 # What a version says about the user, in the order that settles ties between equal times.
-PROFILE_FIELDS = ("fname", "lname", "email", "country", "subscription", "categories")
+PROFILE = "struct(fname, lname, email, country, subscription, categories)"
+
+UPDATED_EPOCH = parse_dotted_time("updated")
+IS_SUBSCRIBER = "subscription = '1'"
+# The different tags in which a user declares an interest; null if the field is.
+INTERESTS = "array_distinct(array_remove(split(categories, ';'), ''))"
 
 
 def user_rules(countries: Collection[str] = COUNTRIES) -> Rules:
+    """What a profile version must satisfy to enter the core table."""
     return {
-        "id": F.col("id").isNotNull(),
-        "fname": F.col("fname") != "",
-        "lname": F.col("lname") != "",
-        "email": matches(F.col("email"), EMAIL_PATTERN),
-        "country": F.col("country").isin(*countries),
-        "subscription": F.col("subscription").isin(*SUBSCRIPTIONS),
-        "updated": updated_epoch().isNotNull(),
+        "id": "id IS NOT NULL",
+        "fname": "fname <> ''",
+        "lname": "lname <> ''",
+        "email": matches("email", EMAIL_PATTERN),
+        "country": one_of("country", countries),
+        "subscription": one_of("subscription", SUBSCRIPTIONS),
+        "updated": f"{UPDATED_EPOCH} IS NOT NULL",
     }
 
 
-def updated_epoch() -> Column:
-    """The time of a version in epoch seconds."""
-    return parse_dotted_time(F.col("updated"))
-
-
-def is_subscriber() -> Column:
-    return F.col("subscription") == "1"
-
-
-def interests() -> Column:
-    """The different tags in which a user declares an interest; null if the field is."""
-    return F.array_distinct(F.array_remove(F.split("categories", ";"), ""))
-
-
 def valid_users(rows: DataFrame) -> DataFrame:
     """All versions that pass the user rules."""
-    return rows.where(passes(user_rules())).select(*USER.names)
+    return rows.where(passes(user_rules())).selectExpr(*USER.names)
 
 
 def current_users(versions: DataFrame) -> DataFrame:
     """The latest of each user's valid versions. When a version arrived plays no part."""
-    return keep_latest(versions.select(*USER.names), ["id"], [updated_epoch()])
+    return keep_latest(versions.selectExpr(*USER.names), ["id"], [UPDATED_EPOCH])
 
 
 def versions_by_time(versions: DataFrame) -> DataFrame:
     """One `profile` struct per user `id` and `valid_from` second."""
-    return versions.groupBy("id", updated_epoch().alias("valid_from")).agg(
-        F.max(F.struct(*PROFILE_FIELDS)).alias("profile")
-    )
+    seconds = versions.groupBy("id", *named(valid_from=UPDATED_EPOCH))
+    return seconds.agg(*named(profile=f"max({PROFILE})"))

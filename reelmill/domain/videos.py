@@ -2,9 +2,9 @@
 
 import re
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from reelmill.functions.sql import named
 from reelmill.functions.text import integer, matches
 from reelmill.operators.validation import Rules, passes
 from reelmill.schemas import VIDEO
@@ -13,39 +13,33 @@ from reelmill.schemas import VIDEO
 WATCH_URL_PREFIX = "https://tube.example/video?v="
 VIDEO_CODE_PATTERN = r"[0-9a-zA-Z]{4,}"
 
+# The creation time is delivered as text.
+CREATION_EPOCH = integer("creation_timestamp", padded=True)
+IS_PUBLIC = "private = 0"
+
 
 def video_rules(url_prefix: str = WATCH_URL_PREFIX) -> Rules:
+    """What a catalogue row must satisfy to enter the core table."""
     return {
-        "id": F.col("id").isNotNull(),
-        "name": F.col("name") != "",
-        "url": matches(F.col("url"), re.escape(url_prefix) + VIDEO_CODE_PATTERN),
-        "creation_timestamp": creation_epoch() > 0,
-        "creator_id": F.col("creator_id").isNotNull(),
-        "private": F.col("private").isin(0, 1),
+        "id": "id IS NOT NULL",
+        "name": "name <> ''",
+        "url": matches("url", re.escape(url_prefix) + VIDEO_CODE_PATTERN),
+        "creation_timestamp": f"{CREATION_EPOCH} > 0",
+        "creator_id": "creator_id IS NOT NULL",
+        "private": "private IN (0, 1)",
     }
 
 
-def creation_epoch() -> Column:
-    """The creation time, which is delivered as text, in epoch seconds."""
-    return integer(F.col("creation_timestamp"), padded=True)
-
-
-def is_public() -> Column:
-    return F.col("private") == 0
-
-
 def valid_videos(rows: DataFrame) -> DataFrame:
     """All catalogue rows that pass the video rules."""
-    return rows.where(passes(video_rules())).select(*VIDEO.names)
+    return rows.where(passes(video_rules())).selectExpr(*VIDEO.names)
 
 
 def public_listings(videos: DataFrame) -> DataFrame:
     """Each public `video_id` with the number of its public `listings`."""
-    public = videos.where(is_public())
-    return public.groupBy(F.col("id").alias("video_id")).agg(F.count("*").alias("listings"))
+    return videos.where(IS_PUBLIC).groupBy("id").count().toDF("video_id", "listings")
 
 
 def creation_times(videos: DataFrame) -> DataFrame:
     """Each `video_id` with `created_at`, the earliest creation time listed for it."""
-    per_video = videos.groupBy(F.col("id").alias("video_id"))
-    return per_video.agg(F.min(creation_epoch()).alias("created_at"))
+    return videos.groupBy(*named(video_id="id")).agg(*named(created_at=f"min({CREATION_EPOCH})"))

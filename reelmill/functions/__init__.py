@@ -1 +1 @@
-"""Column expressions, all built from functions that run inside the JVM."""
+"""Row logic as Spark SQL expressions. Each function takes expressions and returns one."""

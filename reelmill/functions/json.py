@@ -4,8 +4,7 @@
 for one odd element. Variants keep each value's JSON type, so one bad value spoils only itself.
 """
 
-from pyspark.sql import Column, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 
 def allow_repeated_keys(spark: SparkSession) -> None:
@@ -13,43 +12,48 @@ def allow_repeated_keys(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
-def parse_object(text: Column) -> Column:
-    """The text as a variant if it is exactly one strict JSON object, else null.
+def parse_sealed(text: str) -> str:
+    """The text parsed as the first element of a list whose second is the text's own hash.
 
-    Spark stops reading after the first value and would accept `{} junk`. So the text is parsed
-    as the first element of a list whose second is the text's own hash, which it cannot forge.
+    Spark stops reading after the first value and would accept `{} junk`. No text can forge its
+    own hash, so finding that in second place shows that the text was exactly one value.
     """
-    seal = F.xxhash64(text)
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
+    return f"try_parse_json(concat('[', {text}, ',', xxhash64({text}), ']'))"
 
-    def only_object(values: Column) -> Column:
-        whole = F.try_variant_get(values, "$[1]", "long") == seal
-        return F.when(whole & text.rlike(r"\A\s*\{"), F.try_variant_get(values, "$[0]", "variant"))
 
-    return F.transform(F.array(sealed), only_object)[0]
+def only_object(sealed: str, text: str) -> str:
+    """The variant in `parse_sealed(text)` if the text is exactly one strict JSON object."""
+    is_whole = f"try_variant_get({sealed}, '$[1]', 'bigint') = xxhash64({text})"
+    is_object = rf"rlike({text}, r'\A\s*\{{')"
+    return f"if({is_whole} AND {is_object}, try_variant_get({sealed}, '$[0]'), NULL)"
 
 
-def integer_at(record: Column, key: str) -> Column:
-    """The value of `key` if it is a JSON integer within 64 bits."""
-    return _typed_at(record, key, "BIGINT")
+def value_at(record: str, key: str) -> str:
+    """The value of `key` as a variant, null if the record lacks it or is no object."""
+    return f"try_variant_get({record}, '$.{key}')"
 
 
-def string_at(record: Column, key: str) -> Column:
-    """The value of `key` if it is a JSON string."""
-    return _typed_at(record, key, "STRING")
+def list_at(record: str, key: str) -> str:
+    """The value of `key` as an array of variants if it is a list."""
+    return f"try_variant_get({record}, '$.{key}', 'array<variant>')"
 
 
-def strings_at(record: Column, key: str) -> Column:
-    """The value of `key` if it is a list of one or more strings and nothing else."""
-    strings = _typed_at(record, key, "ARRAY<STRING>")
-    return F.when(~F.exists(strings, F.isnull), strings)
+def as_integer(value: str) -> str:
+    """The variant's value if it is a JSON integer within 64 bits."""
+    return _as_type(value, "BIGINT")
 
 
-def list_at(record: Column, key: str) -> Column:
-    """The value of `key` as an array of variants if it is a list."""
-    return F.try_variant_get(record, f"$.{key}", "array<variant>")
+def as_string(value: str) -> str:
+    """The variant's value if it is a JSON string."""
+    return _as_type(value, "STRING")
+
+
+def as_strings(value: str) -> str:
+    """The variant's value if it is a list of one or more strings and nothing else."""
+    strings = _as_type(value, "ARRAY<STRING>")
+    # Sorting puts a null first, and unlike a lambda it does not interrupt generated code.
+    return f"if(get(sort_array({strings}), 0) IS NULL, NULL, {strings})"
 
 
-def _typed_at(record: Column, key: str, sql_type: str) -> Column:
-    value = F.try_variant_get(record, f"$.{key}", "variant")
-    return F.when(F.schema_of_variant(value) == sql_type, value.try_cast(sql_type))
+def _as_type(value: str, sql_type: str) -> str:
+    return f"if(schema_of_variant({value}) = '{sql_type}', try_cast({value} AS {sql_type}), NULL)"

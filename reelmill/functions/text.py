@@ -1,32 +1,32 @@
 """Strict readings of text. Unreadable values become null; none of them fails a job."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from reelmill.functions.sql import quoted
 
 _INTEGER = r"[+-]?[0-9]+"
 
 
-def matches(text: Column, pattern: str) -> Column:
+def matches(text: str, pattern: str) -> str:
     """Whether the whole text matches. Unlike `$`, this lets no final line feed through."""
-    return text.rlike(rf"\A(?:{pattern})\z")
+    anchored = rf"\A(?:{pattern})\z"
+    return f"rlike({text}, {quoted(anchored)})"
 
 
-def integer(text: Column, *, padded: bool = False) -> Column:
+def integer(text: str, *, padded: bool = False) -> str:
     """A sign and ASCII digits as a 64-bit number; `padded` allows white space around them."""
     pattern = rf"\s*{_INTEGER}\s*" if padded else _INTEGER
-    return F.when(matches(text, pattern), text.try_cast("long"))
+    return f"if({matches(text, pattern)}, try_cast({text} AS bigint), NULL)"
 
 
-def is_blank(line: Column) -> Column:
+def is_blank(line: str) -> str:
     """Whether the line is empty or holds only spaces and tabs."""
     return matches(line, r"[ \t]*")
 
 
-def without_carriage_return(line: Column) -> Column:
+def without_carriage_return(line: str) -> str:
     """The line without the carriage return that a CRLF line ending leaves on it."""
-    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    return rf"if(endswith({line}, '\r'), left({line}, length({line}) - 1), {line})"
 
 
-def joined(items: Column, separator: str) -> Column:
+def joined(items: str, separator: str) -> str:
     """An array as delimited text, null if it has no elements."""
-    return F.when(F.size(items) > 0, F.array_join(items, separator))
+    return f"if(array_size({items}) > 0, array_join({items}, {quoted(separator)}), NULL)"

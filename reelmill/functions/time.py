@@ -1,8 +1,6 @@
 """Calendar arithmetic on UTC epoch seconds, independent of the session's time zone."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
+from reelmill.functions.sql import quoted
 from reelmill.functions.text import matches
 
 MINUTE = 60
@@ -18,28 +16,23 @@ _DOTTED_FORMAT = "dd.MM.yyyy'T'HH:mm:ss"
 _DOTTED_SHAPE = r"\d{2}\.\d{2}\.(?!0000)\d{4}T(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
 
 
-def floor_to(seconds: Column, width: int) -> Column:
+def floor_to(seconds: str, width: int) -> str:
     """The first second of the `width`-second interval that holds `seconds`."""
-    return seconds - F.pmod(seconds, F.lit(width))
+    return f"(({seconds}) - pmod({seconds}, {width}))"
 
 
-def week_start(seconds: Column) -> Column:
+def week_start(seconds: str) -> str:
     """The first second of the week, which starts on Monday."""
-    return seconds - (F.pmod(seconds, F.lit(WEEK)) + _MONDAY_TO_EPOCH) % WEEK
+    return f"(({seconds}) - (pmod({seconds}, {WEEK}) + {_MONDAY_TO_EPOCH}) % {WEEK})"
 
 
-def epoch_seconds(utc_time: Column, *, ceiling: bool = False) -> Column:
+def epoch_seconds(utc_time: str, *, ceiling: bool = False) -> str:
     """A timestamp without zone as whole epoch seconds; `ceiling` takes a fraction upwards."""
-    second = F.extract(F.lit("SECOND"), utc_time)
-    return (
-        F.unix_date(utc_time.cast("date")).cast("long") * DAY
-        + F.hour(utc_time) * HOUR
-        + F.minute(utc_time) * MINUTE
-        + (F.ceil(second) if ceiling else second).cast("long")
-    )
+    elapsed = f"cast({utc_time} - TIMESTAMP_NTZ '1970-01-01' AS interval second)"
+    return f"bigint({'ceil' if ceiling else 'floor'}(cast({elapsed} AS decimal(19, 6))))"
 
 
-def parse_dotted_time(text: Column) -> Column:
+def parse_dotted_time(text: str) -> str:
     """Text such as `31.01.2024T15:01:38` as epoch seconds, null unless it is a real time."""
-    parsed = F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit(f"{_DOTTED_FORMAT}X"))
-    return F.when(matches(text, _DOTTED_SHAPE), F.unix_seconds(parsed))
+    parsed = f"try_to_timestamp(concat({text}, 'Z'), {quoted(_DOTTED_FORMAT + 'X')})"
+    return f"if({matches(text, _DOTTED_SHAPE)}, unix_seconds({parsed}), NULL)"

@@ -3,7 +3,6 @@
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reelmill.learning import recommendations, segments, subscriptions, tag_suggestions
 from reelmill.sources.delivery import Delivery
@@ -28,7 +27,7 @@ def predict_subscription(spark: SparkSession, data_dir: str) -> DataFrame:
 def suggest_video_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tags that suit the title of each video."""
     data = Delivery(spark, data_dir)
-    held_out = F.col("video_id") % HOLD_OUT_EVERY == 0
+    held_out = f"video_id % {HOLD_OUT_EVERY} = 0"
     return tag_suggestions.suggest_video_tags(data.videos, data.events, held_out)
 
 

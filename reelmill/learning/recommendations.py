@@ -1,36 +1,48 @@
 """Recommend videos from what users of similar taste liked lately.
 
-Each user belongs to the communities of the few tags that are most typical of their likes. A
-video's score for a user is its share of each community's recent likes, weighted by membership,
-plus a little of its share of all recent likes. Users are never compared with users, nor videos
-with videos, so the work is linear in the likes.
+Each user belongs to the communities of the few tags that are most typical of their likes, and a
+little to that of the whole site. A community ranks all videos by their share of its members'
+recent likes. A video's score for a user is the best such share, weighted by their membership.
+
+A user with n likes therefore finds their best k unseen videos among the first n + k of their
+communities' rankings. So the lists are exact without scoring every video for every user, and the
+work is linear in the likes.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from reelmill.domain.events import is_like
+from reelmill.domain.events import IS_LIKE, TAG_SEPARATOR
 from reelmill.domain.tags import current_tags
+from reelmill.functions.sql import each, named, quoted
 from reelmill.functions.time import WEEK
 from reelmill.operators.joins import salted_join
 from reelmill.operators.ranking import top_per_group
-from reelmill.operators.running import earlier_sum, with_running
+from reelmill.operators.running import earlier, with_running
+from reelmill.operators.skew import apply_by_key, hot_keys, with_group_totals
 from reelmill.session import shuffle_partitions
-from reelmill.storage.scratch import Scratch
+from reelmill.storage.scratch import Saved, Scratch
+
+# No tag can hold the separator, so it names the community of the whole site.
+_SITE = quoted(TAG_SEPARATOR)
+# However old a like is, it keeps this much weight.
+_LEAST_WEIGHT = 1e-6
+# A hot community is ranked in blocks of scores, this many per factor of e.
+_BLOCKS_PER_LOG = 256
 
 
 @dataclass(frozen=True)
 class Settings:
+    """The length of the lists and the shape of the model."""
+
     count: int = 10
     half_life: int = 3 * WEEK
     communities_per_user: int = 5
-    # The videos that a community, or the site as a whole, puts forward.
-    favourites: int = 30
     # Added to a community's likes, so that a tiny one cannot be sure of itself.
     smoothing: float = 20.0
-    popularity_weight: float = 0.3
+    # Everyone's membership of the whole site. Those of a user's tags add up to 1.
+    site_membership: float = 0.2
 
 
 def recommend_videos(events: DataFrame, as_of: int, settings: Settings = Settings()) -> DataFrame:
@@ -39,98 +51,57 @@ def recommend_videos(events: DataFrame, as_of: int, settings: Settings = Setting
     Nothing from `as_of` on is looked at. A list is short only if no liked video is left for it.
     """
     scratch = Scratch(events.sparkSession, "recommendations")
-    past = events.where(F.col("timestamp") < as_of)
-    freshness = F.pow(0.5, (as_of - F.min("timestamp")) / settings.half_life).alias("weight")
-    likes = scratch.save(
-        past.where(is_like()).groupBy("user_id", "video_id").agg(freshness), total=F.sum("weight")
-    )
-    users = scratch.save(likes.rows.select("user_id").distinct())
-    share = F.sum("weight") / (likes.metrics["total"] or 1.0) * settings.popularity_weight
-    popularity = likes.rows.groupBy("video_id").agg(share.alias("score"))
-
-    members = scratch.save(_memberships(likes.rows, current_tags(past), users.count, settings)).rows
-    offers = _offers(likes.rows, users.rows, members, popularity, settings)
-    first_choice = scratch.save(_best_unseen(offers, likes.rows, settings.count)).rows
-
-    served = first_choice.where(F.col("rank") == settings.count)
-    short = scratch.save(users.rows.join(served, "user_id", "left_anti"))
-    if not short.count:
-        return first_choice
-    extra = _best_unseen(
-        _further_offers(short.rows, likes.rows, popularity, settings.count),
-        likes.rows,
-        settings.count,
+    past = events.where(f"timestamp < {as_of}")
+    freshness = f"pow(0.5, ({as_of} - min(timestamp)) / {settings.half_life}) + {_LEAST_WEIGHT}D"
+    pairs = past.where(IS_LIKE).groupBy("user_id", "video_id")
+    likes = scratch.save(pairs.agg(*named(weight=freshness)))
+    users = scratch.save(likes.rows.groupBy("user_id").agg(*named(liked="count(*)")))
+
+    tagged = salted_join(likes.rows, current_tags(past), ["video_id"])
+    liked_tags = scratch.save(tagged.groupBy("user_id", "tag").count())
+    members = scratch.save(_memberships(liked_tags, users, settings)).rows
+    votes = salted_join(likes.rows, members, ["user_id"]).groupBy("tag", "video_id")
+    rankings = _rankings(scratch.save(votes.agg(*named(votes="sum(weight * membership)"))), settings)
+
+    needed = f"explode(sequence(0, liked + {settings.count - 1})) AS place"
+    spread = members.repartition(shuffle_partitions(events.sparkSession), "user_id", "tag")
+    offers = salted_join(spread.selectExpr("*", needed), rankings, ["tag", "place"])
+    unseen = (
+        offers.selectExpr("user_id", "video_id", "membership * share AS score", "false AS seen")
+        .union(likes.rows.selectExpr("user_id", "video_id", "0D", "true"))
+        .groupBy("user_id", "video_id")
+        .agg(*each("max", "score", "seen"))
+        .where("NOT seen")
+        .drop("seen")
     )
-    both = first_choice.union(extra).groupBy("user_id", "video_id")
-    return _ranked(both.agg(F.max("score").alias("score")), settings.count)
+    return top_per_group(unseen, ["user_id"], "score DESC, video_id", settings.count)
 
 
-def _memberships(likes: DataFrame, tags: DataFrame, users: int, settings: Settings) -> DataFrame:
-    """Each user's most typical tags by TF-IDF, with `membership` adding up to 1."""
-    liked_tags = salted_join(likes, tags, ["video_id"]).groupBy("user_id", "tag").count()
-    rarity = liked_tags.groupBy("tag").agg(F.log((users + 1) / F.count("count")).alias("rarity"))
-    typical = salted_join(liked_tags, rarity, ["tag"]).select(
-        "user_id", "tag", (F.col("count") * F.col("rarity")).alias("affinity")
-    )
-    order = [F.desc("affinity"), "tag"]
-    chosen = top_per_group(typical, ["user_id"], order, settings.communities_per_user)
-    membership = F.col("affinity") / F.sum("affinity").over(Window.partitionBy("user_id"))
-    return chosen.select("user_id", "tag", membership.alias("membership"))
-
-
-def _offers(
-    likes: DataFrame,
-    users: DataFrame,
-    members: DataFrame,
-    popularity: DataFrame,
-    settings: Settings,
-) -> DataFrame:
-    """The favourites of each user's communities and of the site, with their summed `score`.
-
-    Favourites travel as one array per community and are unpacked where they are summed.
-    """
-    votes = (
-        salted_join(likes, members, ["user_id"])
-        .groupBy("tag", "video_id")
-        .agg(F.sum(F.col("weight") * F.col("membership")).alias("score"))
+def _memberships(liked_tags: Saved, users: Saved, settings: Settings) -> DataFrame:
+    """Each user's `membership` of the site and of their most typical tags by TF-IDF."""
+    common = hot_keys(liked_tags.rows, ["tag"], liked_tags.count)
+    typical = with_group_totals(liked_tags.rows, ["tag"], common, fans="count(*)").selectExpr(
+        "user_id", "tag", f"count * ln({users.count + 1} / fans) AS affinity"
     )
-    all_votes = votes.groupBy("tag").agg((F.sum("score") + settings.smoothing).alias("all_votes"))
-    packed = F.collect_list(F.struct("video_id", "score")).alias("favourites")
-    best_first = [F.desc("score"), "video_id"]
-    favourites = top_per_group(votes, ["tag"], best_first, settings.favourites)
-    communities = favourites.groupBy("tag").agg(packed).join(all_votes, "tag")
-    site = popularity.orderBy(*best_first).limit(settings.favourites).agg(packed).scalar()
+    membership = "affinity / sum(affinity) OVER (PARTITION BY user_id) AS membership"
     return (
-        salted_join(members, communities, ["tag"])
-        .select("user_id", (F.col("membership") / F.col("all_votes")).alias("pull"), "favourites")
-        .union(users.select("user_id", F.lit(1.0), site))
-        .repartition(shuffle_partitions(likes.sparkSession), "user_id")
-        .select("user_id", "pull", F.inline("favourites"))
-        .groupBy("user_id", "video_id")
-        .agg(F.sum(F.col("pull") * F.col("score")).alias("score"))
+        top_per_group(typical, ["user_id"], "affinity DESC, tag", settings.communities_per_user)
+        .selectExpr("user_id", "tag", membership)
+        .join(users.rows, "user_id")
+        .union(users.rows.selectExpr("user_id", _SITE, f"{settings.site_membership}D", "liked"))
     )
 
 
-def _further_offers(
-    users: DataFrame, likes: DataFrame, popularity: DataFrame, count: int
-) -> DataFrame:
-    """Offers that are sure to fill the lists of users who already like most favourites.
-
-    With all videos in a row, each of a user's first `count` unseen ones lies at most `count`
-    places after the start or after a video that they like.
-    """
-    blocks = F.pmod(F.xxhash64("video_id"), F.lit(4 * shuffle_partitions(likes.sparkSession)))
-    row = with_running(popularity, [], "video_id", None, blocks, place=earlier_sum(F.lit(1)))
-    seen = salted_join(salted_join(likes, users, ["user_id"], "left_semi"), row, ["video_id"])
-    after = F.explode(F.sequence(F.col("place") + 1, F.col("place") + count)).alias("place")
-    starts = seen.select("user_id", "place").union(users.select("user_id", F.lit(-1)))
-    places = starts.select("user_id", after).distinct()
-    return salted_join(places, row, ["place"]).select("user_id", "video_id", "score")
-
-
-def _best_unseen(offers: DataFrame, likes: DataFrame, count: int) -> DataFrame:
-    return _ranked(offers.join(likes, ["user_id", "video_id"], "left_anti"), count)
+def _rankings(votes: Saved, settings: Settings) -> DataFrame:
+    """Each video's `share` of a community's votes, and its `place` there from 0."""
 
+    def ranked(rows: DataFrame, is_hot: bool) -> DataFrame:
+        ordered = rows.selectExpr("*", "struct(-votes, video_id) AS standing")
+        block = f"floor(-ln(votes) * {_BLOCKS_PER_LOG})"
+        return with_running(ordered, ["tag"], "standing", is_hot, block, place=earlier("sum", "1"))
 
-def _ranked(offers: DataFrame, count: int) -> DataFrame:
-    return top_per_group(offers, ["user_id"], [F.desc("score"), "video_id"], count)
+    large = hot_keys(votes.rows, ["tag"], votes.count)
+    placed = apply_by_key(votes.rows, ["tag"], ranked, large)
+    return with_group_totals(placed, ["tag"], large, all_votes="sum(votes)").selectExpr(
+        "tag", "place", "video_id", f"votes / (all_votes + {settings.smoothing}D) AS share"
+    )

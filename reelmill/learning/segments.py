@@ -2,12 +2,14 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.domain.tags import TagLog
+from reelmill.domain.tag_log import TagLog
+from reelmill.functions.sql import each, named
 from reelmill.operators.joins import salted_join
 from reelmill.operators.ranking import top_per_group
+from reelmill.operators.skew import hot_keys
 from reelmill.schemas import schema
 from reelmill.storage.scratch import Saved, Scratch
 
@@ -16,6 +18,8 @@ SEGMENTS = 12
 # Every task holds the centres, so they get an axis for this many tags at most, the most widely
 # liked. Any further tags share one more axis. Reported distances use every tag on its own.
 _MAX_AXES = 20_000
+# Learning ends when no centre moves further than this. Profiles have length 1.
+_TOLERANCE = 0.01
 
 
 def user_taste_segments(events: DataFrame, segments: int = SEGMENTS, seed: int = 1) -> DataFrame:
@@ -24,84 +28,82 @@ def user_taste_segments(events: DataFrame, segments: int = SEGMENTS, seed: int =
     A user's profile is their distinct likes per tag, scaled to length 1.
     """
     scratch = Scratch(events.sparkSession, "segments")
-    profiles = scratch.save(_profiles(events)).rows
-    vectors = scratch.save(_vectors(profiles, scratch.save(_axes(profiles))))
+    profiles = scratch.save(_profiles(events))
+    vectors = scratch.save(_vectors(profiles.rows, scratch.save(_axes(profiles.rows))))
     if vectors.count > 1:
-        learner = KMeans(k=segments, seed=seed, initSteps=3, maxIter=40, tol=1e-3)
+        learner = KMeans(k=segments, seed=seed, maxIter=40, tol=_TOLERANCE, predictionCol="segment")
         assigned = learner.fit(vectors.rows).transform(vectors.rows)
     else:
-        assigned = vectors.rows.withColumn("prediction", F.lit(0))
-    members = scratch.save(assigned.select("user_id", F.col("prediction").alias("segment"))).rows
-    return _with_distances(profiles, members)
+        assigned = vectors.rows.selectExpr("*", "0 AS segment")
+    return _with_distances(scratch.save(assigned.drop("features")).rows, profiles.count)
 
 
 def _profiles(events: DataFrame) -> DataFrame:
     """One row per user and tag, with its `weight` and the user's number of `tagged_likes`."""
-    of_user = Window.partitionBy("user_id")
-    length = F.sqrt(F.sum(F.pow("likes", 2)).over(of_user))
     return (
         TagLog(events)
         .likes_with_tags()
-        .select("user_id", F.posexplode("tags").alias("place", "tag"))
+        .selectExpr("user_id", "posexplode(tags) AS (place, tag)")
         .groupBy("user_id", "tag")
-        .agg(F.count("*").alias("likes"), F.count_if(F.col("place") == 0).alias("as_first_tag"))
-        .select(
+        .agg(*named(likes="count(*)", as_first_tag="count_if(place = 0)"))
+        .selectExpr(
             "user_id",
             "tag",
-            (F.col("likes") / length).alias("weight"),
-            F.sum("as_first_tag").over(of_user).alias("tagged_likes"),
+            "likes / sqrt(sum(pow(likes, 2)) OVER (PARTITION BY user_id)) AS weight",
+            "sum(as_first_tag) OVER (PARTITION BY user_id) AS tagged_likes",
         )
     )
 
 
 def _axes(profiles: DataFrame) -> DataFrame:
     """The most widely liked tags, numbered from 1."""
-    liked = profiles.groupBy("tag").count()
-    common = top_per_group(liked, [], [F.desc("count"), "tag"], _MAX_AXES)
-    return common.select("tag", F.col("rank").alias("axis"))
+    common = top_per_group(profiles.groupBy("tag").count(), [], "count DESC, tag", _MAX_AXES)
+    return common.selectExpr("tag", "rank AS axis")
 
 
 def _vectors(profiles: DataFrame, axes: Saved) -> DataFrame:
-    """Each profile as a sparse vector in `features`."""
+    """One row per user, with the profile as `entries` and as a sparse vector in `features`."""
+    own = "filter(entries, entry -> entry.axis > 0)"
+    indices = f"array_prepend({own}.axis, 0)"
+    values = f"array_prepend({own}.weight, on_shared_axis)"
     return (
         profiles.join(F.broadcast(axes.rows), "tag", "left")
-        .fillna(0, ["axis"])
-        .groupBy("user_id", "axis")
-        .agg(F.sum("weight").alias("weight"))
-        .groupBy("user_id")
-        .agg(F.sort_array(F.collect_list(F.struct("axis", "weight"))).alias("entries"))
-        .select("user_id", _sparse_vector(axes.count + 1, F.col("entries")).alias("features"))
+        .groupBy("user_id", "tagged_likes")
+        .agg(
+            *named(
+                entries="sort_array(collect_list(struct(axis, tag, weight)))",
+                on_shared_axis="sqrt(sum(if(axis IS NULL, weight * weight, 0)))",
+            )
+        )
+        .withColumn("features", _sparse_vector(axes.count + 1, indices, values))
     )
 
 
-def _sparse_vector(size: int, entries: Column) -> Column:
+def _sparse_vector(size: int, indices: str, values: str) -> Column:
     """A vector from its stored form. No cast does that, but the JSON reader does, in the JVM."""
-    sparse = F.struct(
-        F.lit(0).alias("type"),
-        F.lit(size).alias("size"),
-        entries["axis"].alias("indices"),
-        entries["weight"].alias("values"),
-    )
-    text = F.to_json(F.struct(sparse.alias("vector")))
+    stored = f"struct(0 AS type, {size} AS size, {indices} AS indices, {values} AS values)"
+    text = F.expr(f"to_json(struct({stored} AS vector))")
     return F.from_json(text, schema(vector=VectorUDT()))["vector"]
 
 
-def _with_distances(profiles: DataFrame, members: DataFrame) -> DataFrame:
-    """For a profile p of length 1 and a mean m, the squared distance is 1 - 2 p.m + m.m."""
-    entries = profiles.join(members, "user_id")
-    sizes = members.groupBy("segment").count()
+def _with_distances(members: DataFrame, entry_count: int) -> DataFrame:
+    """For a profile p of length 1 and a mean m, the squared distance is 1 - 2 p.m + m.m.
+
+    Both broadcasts have one row per segment.
+    """
+    user, cell = ["user_id", "tagged_likes", "segment"], ["segment", "tag"]
+    entries = members.selectExpr(*user, "inline(entries)")
     means = (
-        entries.groupBy("segment", "tag")
-        .agg(F.sum("weight").alias("total"))
-        .join(F.broadcast(sizes), "segment")
-        .select("segment", "tag", (F.col("total") / F.col("count")).alias("mean"))
+        entries.groupBy(*cell)
+        .agg(*each("sum", "weight"))
+        .join(F.broadcast(members.groupBy("segment").count()), "segment")
+        .selectExpr(*cell, "weight / count AS mean")
     )
-    mean_lengths = means.groupBy("segment").agg(F.sum(F.pow("mean", 2)).alias("mean_squared"))
-    distance = F.greatest(1 - 2 * F.col("product") + F.col("mean_squared"), F.lit(0.0))
+    mean_lengths = means.groupBy("segment").agg(*named(mean_squared="sum(mean * mean)"))
     return (
-        salted_join(entries, means, ["segment", "tag"])
-        .groupBy("user_id", "tagged_likes", "segment")
-        .agg(F.sum(F.col("weight") * F.col("mean")).alias("product"))
+        salted_join(entries, means, cell, hot=hot_keys(entries, cell, entry_count))
+        .groupBy(*user)
+        .agg(*named(product="sum(weight * mean)"))
         .join(F.broadcast(mean_lengths), "segment")
-        .select("user_id", "tagged_likes", "segment", distance.alias("distance"))
+        .selectExpr(*user, "greatest(1 - 2 * product + mean_squared, 0) AS distance")
     )

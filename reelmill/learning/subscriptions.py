@@ -1,70 +1,86 @@
 """Score how likely each user is to be a subscriber, with logistic regression."""
 
-from functools import partial, reduce
+import math
+from functools import partial
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.domain.events import is_comment, is_like, is_tag_event
-from reelmill.domain.users import interests, is_subscriber
+from reelmill.domain.events import IS_COMMENT, IS_LIKE, IS_TAG_EVENT
+from reelmill.domain.users import INTERESTS, IS_SUBSCRIBER
+from reelmill.functions.sql import named
 from reelmill.session import run_together
-from reelmill.storage.scratch import Scratch
+from reelmill.storage.scratch import materialize
 
 FOLDS = 5
 
-# Country and interests are hashed, so the model's size does not depend on the data.
-_HASHED_FEATURES = 1 << 14
+# Traits are hashed, so the model's size does not depend on the data.
+_HASHED_FEATURES = 1 << 13
 # The L2 penalty on the summed loss. It keeps rare interests in check and fades as users are added.
 _PENALTY = 3.0
 _MAX_ITERATIONS = 30
+_TOLERANCE = 1e-3
+
+_ACTIVITIES = {"likes": IS_LIKE, "comments": IS_COMMENT, "edits": IS_TAG_EVENT}
 
 
 def predict_subscription(users: DataFrame, events: DataFrame, folds: int = FOLDS) -> DataFrame:
     """Each user's `label`, `fold` and `probability`, from a model of the other folds only."""
-    scratch = Scratch(users.sparkSession, "subscriptions")
-    examples = scratch.save(_examples(users, events, folds)).rows
-    tallies = examples.groupBy("fold").agg(F.count("*"), F.sum("label")).collect()
+    spark = users.sparkSession
+    examples = materialize(_examples(users, events, folds), "subscriptions")
+    tallies = examples.groupBy("fold").agg(*named(users="count(*)", ones="sum(label)")).collect()
+
+    def model_without(fold: int) -> dict:
+        size = sum(tally.users for tally in tallies if tally.fold != fold)
+        ones = sum(tally.ones for tally in tallies if tally.fold != fold)
+        weights, intercept = _fit(examples.where(f"fold <> {fold}"), size, ones)
+        return {"fold": fold, "weights": weights, "intercept": intercept}
+
+    models = run_together(spark, *[partial(model_without, fold) for fold in range(folds)])
+    terms = "zip_with(traits.indices, traits.values, (index, value) -> weights[index] * value)"
+    margin = f"reduce({terms}, intercept, (total, term) -> total + term)"
+    # All folds are scored in one pass. The broadcast has one row of fixed size per fold.
+    return (
+        examples.withColumn("traits", F.unwrap_udt("features"))
+        .join(F.broadcast(spark.createDataFrame(pa.Table.from_pylist(models))), "fold")
+        .selectExpr("user_id", "label", "fold", f"1 / (1 + exp(-{margin})) AS probability")
+    )
 
-    def score(fold: int) -> DataFrame:
-        held_out = examples.where(F.col("fold") == fold)
-        size = sum(count for other, count, _ in tallies if other != fold)
-        subscribers = sum(count for other, _, count in tallies if other != fold)
-        if subscribers in (0, size):
-            return held_out.withColumn("probability", F.lit((subscribers + 1) / (size + 2)))
-        learner = LogisticRegression(
-            regParam=_PENALTY / size, standardization=False, maxIter=_MAX_ITERATIONS, tol=1e-4
-        )
-        # A fresh model refers to its session, which cannot always be sent to executors.
-        path = scratch.path(f"model-{fold}")
-        learner.fit(examples.where(F.col("fold") != fold)).save(path)
-        scored = LogisticRegressionModel.load(path).transform(held_out)
-        return scored.withColumn("probability", vector_to_array(F.col("probability"))[1])
 
-    scored = run_together(users.sparkSession, *[partial(score, fold) for fold in range(folds)])
-    columns = ["user_id", "label", "fold", "probability"]
-    return reduce(DataFrame.union, [part.select(*columns) for part in scored])
+def _fit(examples: DataFrame, size: int, ones: int) -> tuple[np.ndarray, float]:
+    """Weights and intercept. With one label only there is nothing to learn but its odds."""
+    if ones in (0, size):
+        return np.zeros(_HASHED_FEATURES), math.log((ones + 1) / (size - ones + 1))
+    model = LogisticRegression(
+        regParam=_PENALTY / size, standardization=False, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE
+    ).fit(examples)
+    return model.coefficients.toArray(), model.intercept
 
 
 def _examples(users: DataFrame, events: DataFrame, folds: int) -> DataFrame:
-    """One row per user, with `features` made of country, interests and amount of activity."""
-    kinds = {"likes": is_like(), "comments": is_comment(), "edits": is_tag_event()}
-    activity = events.groupBy("user_id").agg(
-        *[F.log1p(F.count_if(kind)).alias(name) for name, kind in kinds.items()]
-    )
-    declared = F.transform(interests(), lambda tag: F.concat(F.lit("interest="), tag))
-    country = F.concat(F.lit("country="), "country")
-    profiles = users.select(
-        F.col("id").alias("user_id"),
-        is_subscriber().cast("int").alias("label"),
-        F.pmod("id", F.lit(folds)).cast("int").alias("fold"),
-        F.array_append(F.coalesce(declared, F.array()), country).alias("traits"),
-    )
-    hasher = HashingTF(inputCol="traits", outputCol="hashed", numFeatures=_HASHED_FEATURES)
-    assembler = VectorAssembler(
-        inputCols=["hashed", *kinds], outputCol="features", handleInvalid="keep"
+    """One row per user, with `features` made of country, interests and amount of activity.
+
+    An activity is listed once for each doubling of its count, so its feature is the logarithm.
+    """
+    doublings = {name: f"int(log2(1 + count_if({kind})))" for name, kind in _ACTIVITIES.items()}
+    traits = [
+        "array(concat('country=', country))",
+        f"transform(coalesce({INTERESTS}, array()), tag -> concat('interest=', tag))",
+        *[f"array_repeat('{name}', coalesce({name}, 0))" for name in _ACTIVITIES],
+    ]
+    described = (
+        users.withColumnRenamed("id", "user_id")
+        .join(events.groupBy("user_id").agg(*named(**doublings)), "user_id", "left")
+        .selectExpr(
+            "user_id",
+            f"int({IS_SUBSCRIBER}) AS label",
+            f"int(pmod(user_id, {folds})) AS fold",
+            f"concat({', '.join(traits)}) AS traits",
+        )
     )
-    described = hasher.transform(profiles.join(activity, "user_id", "left").fillna(0.0))
-    return assembler.transform(described).select("user_id", "label", "fold", "features")
+    hasher = HashingTF(inputCol="traits", outputCol="features", numFeatures=_HASHED_FEATURES)
+    return hasher.transform(described).drop("traits")

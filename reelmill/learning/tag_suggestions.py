@@ -1,68 +1,74 @@
-"""Suggest tags for a title from the tags that its words went with on other videos."""
+"""Suggest tags for a title from the tags that its words went with on other videos.
+
+A tag's score is its share of the videos with the title's most telling word for it. The best k tags
+of a title are therefore among the best k of its words, and no others need to be scored.
+"""
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from reelmill.domain.tags import current_tags
+from reelmill.functions.sql import each, named
 from reelmill.operators.joins import salted_join
 from reelmill.operators.ranking import top_per_group
 from reelmill.storage.scratch import materialize
 
 SUGGESTIONS = 3
 
-# The model holds this many tags per word, which keeps scoring linear in the length of a title.
-_TAGS_PER_WORD = 10
+_WORDS = r"array_distinct(regexp_extract_all(title, r'[\p{L}\p{M}\p{N}]+', 0))"
 # Added to a word's number of videos, so that a word seen once does not count as certain.
-_SMOOTHING = 3.0
+_SMOOTHING = 3
 # The most used tags fill up a list, but never outrank a tag that a word speaks for.
-_FALLBACK_SCORE = 1e-12
+_FALLBACK_SCORE = 1e-15
 
 
 def suggest_video_tags(
-    videos: DataFrame, events: DataFrame, held_out: Column | None = None, count: int = SUGGESTIONS
+    videos: DataFrame, events: DataFrame, held_out: str = "false", count: int = SUGGESTIONS
 ) -> DataFrame:
     """The best tags for each catalogued video, from its title alone.
 
     `held_out` is a condition on `video_id` that marks videos whose own tags are not learned from.
     """
-    words = F.regexp_extract_all(F.lower(F.min("name")), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
-    titles = videos.groupBy(F.col("id").alias("video_id")).agg(
-        F.array_distinct(words).alias("words")
+    labels = current_tags(events.where(f"NOT ({held_out})")).groupBy("video_id")
+    titles = (
+        videos.groupBy(*named(video_id="id"))
+        .agg(*named(title="lower(min(name))"))
+        .selectExpr("video_id", f"{_WORDS} AS words")
+        .join(labels.agg(*named(tags="collect_list(tag)")), "video_id", "left")
     )
-    labels = current_tags(events if held_out is None else events.where(~held_out))
-    labelled = labels.groupBy("video_id").agg(F.collect_list("tag").alias("tags"))
-    titles = materialize(titles.join(labelled, "video_id", "left"), "titles")
-    training = titles.where(F.col("tags").isNotNull())
+    titles = materialize(titles, "titles")
+    training = titles.where("tags IS NOT NULL")
 
-    mentions = titles.select("video_id", F.explode("words").alias("word"))
-    evidence = salted_join(mentions, _word_model(training), ["word"]).select("video_id", "clues")
+    mentions = titles.selectExpr("video_id", "explode(words) AS word")
+    clues = salted_join(mentions, _word_model(training, count), ["word"])
+    fallback = titles.withColumn("most_used", _most_used(training, count))
     scores = (
-        evidence.union(titles.select("video_id", _most_used(training, count)))
-        .select("video_id", F.inline("clues"))
+        clues.select("video_id", "tag", "score")
+        .union(fallback.selectExpr("video_id", "inline(most_used)"))
         .groupBy("video_id", "tag")
-        .agg(F.sum("score").alias("score"))
+        .agg(*each("max", "score"))
     )
-    return top_per_group(scores, ["video_id"], [F.desc("score"), "tag"], count)
-
+    return top_per_group(scores, ["video_id"], "score DESC, tag", count)
 
-def _word_model(training: DataFrame) -> DataFrame:
-    """Per `word`, its `clues`: the tags it goes with most, scored by the squared share of videos.
 
-    Squaring lets one telling word outweigh many that go with every tag now and then.
-    """
-    uses = training.select(F.explode("words").alias("word"), "tags")
-    together = uses.select("word", F.explode("tags").alias("tag")).groupBy("word", "tag").count()
-    share = F.col("count") / (F.col("videos") + _SMOOTHING)
+def _word_model(training: DataFrame, count: int) -> DataFrame:
+    """Per `word`, the tags that it goes with most, each with its share as `score`."""
+    uses = training.selectExpr("explode(words) AS word", "tags")
+    together = uses.selectExpr("word", "explode(tags) AS tag").groupBy("word", "tag").count()
     return (
-        top_per_group(together, ["word"], [F.desc("count"), "tag"], _TAGS_PER_WORD)
-        .join(uses.groupBy("word").agg(F.count("*").alias("videos")), "word")
-        .groupBy("word")
-        .agg(F.collect_list(F.struct("tag", (share * share).alias("score"))).alias("clues"))
+        top_per_group(together, ["word"], "count DESC, tag", count)
+        .join(uses.groupBy("word").agg(*named(videos="count(*)")), "word")
+        .selectExpr("word", "tag", f"count / (videos + {_SMOOTHING}) AS score")
     )
 
 
 def _most_used(training: DataFrame, count: int) -> Column:
-    """The tags of the most videos, as clues that every title gets."""
-    used = training.select(F.explode("tags").alias("tag")).groupBy("tag").count()
-    clue = F.struct("tag", (F.log1p("count") * _FALLBACK_SCORE).alias("score"))
-    return used.orderBy(F.desc("count"), "tag").limit(count).agg(F.collect_list(clue)).scalar()
+    """The tags of the most videos with their scores, as one array."""
+    return (
+        training.selectExpr("explode(tags) AS tag")
+        .groupBy("tag")
+        .agg(*named(score=f"log1p(count(*)) * {_FALLBACK_SCORE}D"))
+        .orderBy("score", "tag", ascending=[False, True])
+        .limit(count)
+        .selectExpr("collect_list(struct(tag, score))")
+        .scalar()
+    )

@@ -1,24 +1,27 @@
 """Iterative graph algorithms on tables of edges.
 
-Every iteration is saved to shared scratch space. That keeps plans short, survives the loss of
+Iterations are saved to shared scratch space. That keeps plans short, survives the loss of
 executors, and measures what the next iteration needs during the same write.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmill.functions.sql import each, named
 from reelmill.operators.joins import MAX_BROADCAST_KEYS, salted_join
-from reelmill.operators.pairs import member_chunks
-from reelmill.operators.skew import hot_keys
-from reelmill.session import shuffle_partitions
+from reelmill.operators.skew import hot_keys, with_group_totals
 from reelmill.storage.scratch import Saved, Scratch
 
+_STEPS_PER_SAVE = 4
+
 
 def both_directions(edges: DataFrame, one: str, other: str) -> DataFrame:
     """Each row as it is, and again with its two ends swapped."""
-    swapped = F.struct(F.col(other).alias(one), F.col(one).alias(other))
     rest = [name for name in edges.columns if name not in (one, other)]
-    return edges.select(F.inline(F.array(F.struct(one, other), swapped)), *rest)
+    return edges.selectExpr(f"stack(2, {one}, {other}, {other}, {one}) AS ({one}, {other})", *rest)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -29,39 +32,32 @@ def connected_components(edges: DataFrame) -> DataFrame:
     by a factor in each iteration and no component is ever gathered in one place.
     """
     scratch = Scratch(edges.sparkSession, "components")
-    node, root = F.col("node"), F.col("root")
 
     def save(links: DataFrame) -> Saved:
-        weight = F.sum(node.cast("decimal(20,0)") + root)
-        return scratch.save(links.where(node != root).distinct(), weight=weight)
+        weight = "sum(cast(node AS decimal(20, 0)) + root)"
+        return scratch.save(links.where("node <> root").distinct(), weight=weight)
 
-    links = save(edges.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")))
+    links = save(edges.selectExpr("greatest(a, b) AS node", "least(a, b) AS root"))
     while True:
-        halfway = save(_large_star(links))
-        shortened = save(_small_star(halfway))
+        shortened = save(_star_steps(links))
         scratch.release(links)
-        scratch.release(halfway)
         # A step can only merge links or lower an end, so equal totals mean that none changed.
         if (shortened.count, shortened.metrics) == (links.count, links.metrics):
             return shortened.rows
         links = shortened
 
 
-def _large_star(links: Saved) -> DataFrame:
-    """Point each link at the smallest neighbour of its root."""
-    moved = _with_smallest_root(links, of="root")
-    return moved.select("node", F.coalesce("smallest", "root").alias("root"))
-
-
-def _small_star(links: Saved) -> DataFrame:
-    """Hang each node, and all its other roots, on its smallest root."""
-    hung = F.when(F.col("root") == F.col("smallest"), F.col("node")).otherwise(F.col("root"))
-    return _with_smallest_root(links, of="node").select(hung, "smallest").toDF("node", "root")
-
-
-def _with_smallest_root(links: Saved, of: str) -> DataFrame:
-    smallest = links.rows.groupBy("node").agg(F.min("root")).toDF(of, "smallest")
-    return salted_join(links.rows, smallest, [of], "left", hot_keys(links.rows, [of], links.count))
+def _star_steps(links: Saved) -> DataFrame:
+    """Point each link at its root's smallest neighbour; then join all roots of a node."""
+    arcs = both_directions(links.rows, "node", "root")
+    hot = hot_keys(arcs, ["root"], links.count)
+    moved = (
+        with_group_totals(arcs, ["root"], hot, smallest="min(least(node, root))")
+        .where("node > root")
+        .selectExpr("node", "smallest AS root")
+    )
+    hung = with_group_totals(moved, ["node"], hot.renamed("node"), smallest="min(root)")
+    return hung.selectExpr("if(root = smallest, node, root) AS node", "smallest AS root")
 
 
 def k_core(edges: DataFrame, k: int, max_broadcast: int = MAX_BROADCAST_KEYS) -> DataFrame:
@@ -73,19 +69,20 @@ def k_core(edges: DataFrame, k: int, max_broadcast: int = MAX_BROADCAST_KEYS) ->
     scratch = Scratch(edges.sparkSession, "core")
     stored = scratch.save(edges.select("a", "b"))
     arcs = both_directions(stored.rows, "a", "b").toDF("node", "neighbour")
-    is_weak = F.col("degree") < k
-    degrees = arcs.groupBy("node").agg(F.count("*").alias("degree"))
-    nodes = scratch.save(degrees, weak=F.count_if(is_weak))
+
+    def save(degrees: DataFrame) -> Saved:
+        return scratch.save(degrees, weak=f"count_if(degree < {k})")
+
+    nodes = save(arcs.groupBy("node").agg(*named(degree="count(*)")))
     while nodes.metrics["weak"]:
-        weak = nodes.rows.where(is_weak).select(F.col("node").alias("neighbour"))
+        weak = nodes.rows.where(f"degree < {k}").selectExpr("node AS neighbour")
         if nodes.metrics["weak"] <= max_broadcast:
             cut = arcs.join(F.broadcast(weak), "neighbour", "left_semi")
         else:
             cut = salted_join(arcs, weak, ["neighbour"], "left_semi")
-        lost = cut.groupBy("node").agg(F.count("*").alias("lost"))
-        degree = (F.col("degree") - F.coalesce("lost", F.lit(0))).alias("degree")
-        degrees = nodes.rows.where(~is_weak).join(lost, "node", "left").select("node", degree)
-        previous, nodes = nodes, scratch.save(degrees, weak=F.count_if(is_weak))
+        changes = nodes.rows.where(f"degree >= {k}").union(cut.selectExpr("node", "-1"))
+        degrees = changes.groupBy("node").agg(*each("sum", "degree")).where("degree > 0")
+        previous, nodes = nodes, save(degrees)
         scratch.release(previous)
     scratch.release(stored)
     return nodes.rows
@@ -94,50 +91,54 @@ def k_core(edges: DataFrame, k: int, max_broadcast: int = MAX_BROADCAST_KEYS) ->
 def page_rank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
     """For distinct links `source`, `target`: each `node`, its `in_links` and its `score`.
 
-    Nodes without outgoing links share their score among all nodes, so scores add up to 1. The
-    links stay in place, in chunks, and only scores travel.
+    Nodes without outgoing links share their score among all nodes, so scores add up to 1.
+
+    Every iteration gives all nodes an equal grant, and a score is the sum of what has reached the
+    node from each grant. So a single grant of 1 is followed along the links, and its steps are
+    weighted afterwards. No step then waits for a total, and after the first only the links of
+    nodes that are linked to themselves carry anything.
     """
-    spark = links.sparkSession
-    scratch = Scratch(spark, "rank")
+    if iterations < 1:
+        raise ValueError("PageRank needs at least one iteration")
+    scratch = Scratch(links.sparkSession, "rank")
     stored = scratch.save(links)
-    outgoing = (
-        member_chunks(stored.rows, "source", "target")
-        .repartition(shuffle_partitions(spark), "source", "chunk")
-        .persist()
-    )
-    is_dangling = F.col("chunks").isNull()
-    try:
-        senders = outgoing.select(F.col("source").alias("node"), "chunks").distinct()
-        receivers = stored.rows.groupBy("target").count().toDF("node", "in_links")
-        nodes = receivers.join(senders, "node", "full").fillna(0, ["in_links"])
-        # Weights are scores times the number of nodes, so they start at 1.
-        dangling = F.coalesce(F.sum(F.when(is_dangling, F.col("weight"))), F.lit(0.0))
-        state = scratch.save(nodes.withColumn("weight", F.lit(1.0)), dangling=dangling)
-        for _ in range(iterations if state.count else 0):
-            base = 1 - damping + damping * state.metrics["dangling"] / state.count
-            weights = _pass_on(state.rows, outgoing, base + damping * F.sum("received"))
-            previous, state = state, scratch.save(weights, dangling=dangling)
-            scratch.release(previous)
-    finally:
-        outgoing.unpersist()
-    scratch.release(stored)
-    score = F.try_divide("weight", F.lit(state.count)).alias("score")
-    return state.rows.select("node", "in_links", score)
-
-
-def _pass_on(nodes: DataFrame, outgoing: DataFrame, new_weight: Column) -> DataFrame:
-    """Divide each node's weight among its targets and aggregate what each node `received`."""
-    chunk = F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("chunk")
-    share = (F.col("weight") / F.col("size")).alias("received")
-    return (
-        nodes.select(F.col("node").alias("source"), "weight", chunk)
-        .join(outgoing, ["source", "chunk"])
-        .select(F.explode("members").alias("node"), share)
-        .unionByName(nodes.withColumn("received", F.lit(0.0)), allowMissingColumns=True)
-        .groupBy("node")
-        .agg(
-            F.max("in_links").alias("in_links"),
-            F.max("chunks").alias("chunks"),
-            new_weight.alias("weight"),
-        )
-    )
+    hot = hot_keys(stored.rows, ["source"], stored.count)
+    counted = with_group_totals(stored.rows, ["source"], hot, out_links="count(*)")
+    shares = scratch.save(counted.selectExpr("source", "target", f"{damping}D / out_links AS share"))
+    ends = shares.rows.selectExpr("stack(2, source, 0, 0D, target, 1, share) AS (node, in_links, mass)")
+    nodes = scratch.save(ends.groupBy("node").agg(*each("sum", "in_links", "mass")), mass="sum(mass)")
+
+    arrived = nodes.rows.where("in_links > 0")
+    relays = salted_join(shares.rows, arrived.selectExpr("node AS source"), ["source"], "semi", hot)
+    # Joins would add these filters here and there. Stated once, all steps share one shuffle.
+    relays = scratch.save(relays).rows.where("source IS NOT NULL AND target IS NOT NULL")
+    history, totals = [nodes.rows.selectExpr("*", "1 AS step")], [nodes.metrics["mass"]]
+    for first in range(2, iterations + 1, _STEPS_PER_SAVE):
+        steps, arrivals = range(first, min(first + _STEPS_PER_SAVE, iterations + 1)), []
+        for step in steps:
+            senders = arrived.selectExpr("node AS source", "mass")
+            arrived = (
+                salted_join(relays, senders, ["source"], hot=hot)
+                .groupBy(*named(node="target"))
+                .agg(*named(mass="sum(mass * share)"))
+            )
+            arrivals.append(arrived.selectExpr("node", "0L AS in_links", "mass", f"{step} AS step"))
+        sums = {f"step_{step}": f"sum(if(step = {step}, mass, 0))" for step in steps}
+        saved = scratch.save(reduce(DataFrame.union, arrivals), **sums)
+        history.append(saved.rows)
+        totals += [saved.metrics[name] for name in sums]
+        arrived = saved.rows.where(f"step = {steps[-1]}")
+
+    grants = f"array({', '.join(f'{grant}D' for grant in _grants(totals, nodes.count or 1))})"
+    score = f"{grants}[0] + sum({grants}[step] * mass)"
+    per_node = reduce(DataFrame.union, history).groupBy("node")
+    return per_node.agg(*named(in_links="sum(in_links)", score=score))
+
+
+def _grants(totals: Sequence[float | None], node_count: int) -> list[float]:
+    """Each iteration's grant, the last first: whatever it takes to bring all scores to 1."""
+    grants = [1 / node_count]
+    for _ in totals:
+        under_way = sum(grant * (total or 0.0) for grant, total in zip(grants, totals))
+        grants.insert(0, (1 - under_way) / node_count)
+    return grants

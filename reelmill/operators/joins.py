@@ -24,9 +24,9 @@ def salted_join(
 ) -> DataFrame:
     """`facts.join(lookup, keys, how)` for an inner, left, left semi or left anti join.
 
-    A hot key's facts are split by a hash of their content, which is the same when a task is run
-    again, and only that key's lookup rows are repeated. `hot` defaults to the hot keys of `facts`;
-    pass those of a cheaper table with the same skew when `facts` is costly to compute.
+    A hot key's facts are split into parts, and only that key's lookup rows are repeated. `hot`
+    defaults to the hot keys of `facts`; pass those of a cheaper table with the same skew when
+    `facts` is costly to compute.
     """
     keys = list(keys)
     hot = hot_keys(facts, keys) if hot is None else hot
@@ -34,19 +34,32 @@ def salted_join(
         return facts.join(lookup, keys, how)
     if facts.select(*keys).dtypes != lookup.select(*keys).dtypes:
         raise TypeError(f"{keys} must have the same types on both sides in order to hash alike")
-    one_salt = F.pmod(F.xxhash64(*facts.columns), hot.parts()).cast("int")
-    every_salt = F.explode(F.sequence(F.lit(0), hot.parts() - 1))
-    split, repeated = facts.withColumn("_salt", one_salt), lookup.withColumn("_salt", every_salt)
+    # The partition that holds a row tells even exact copies apart. Like the row's content, and
+    # unlike a random number or a row number, it is the same when a lost task is run again.
+    one_salt = f"int(pmod(xxhash64(*, spark_partition_id()), {hot.parts}))"
+    split = facts.selectExpr("*", f"{one_salt} AS _salt")
+    repeated = lookup.selectExpr("*", f"explode(sequence(0, {hot.parts} - 1)) AS _salt")
     return split.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
-def rows_with_keys(
-    stored: DataFrame, keys: DataFrame, max_broadcast: int = MAX_BROADCAST_KEYS
+def join_batch(
+    stored: DataFrame,
+    batch: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    max_broadcast: int = MAX_BROADCAST_KEYS,
 ) -> DataFrame:
-    """The rows of a large table that match a row of `keys` in all of its columns.
+    """Join a large stored table with a batch of narrow rows, one per key.
 
-    The keys are counted. If they are few, they are broadcast and the table is only scanned.
+    The batch is counted. If it is small, it is broadcast and the table is only scanned.
     """
-    if keys.count() <= max_broadcast:
-        return stored.join(F.broadcast(keys), keys.columns, "left_semi")
-    return salted_join(stored, keys, keys.columns, "left_semi")
+    if batch.count() <= max_broadcast:
+        return stored.join(F.broadcast(batch), list(keys), how)
+    return salted_join(stored, batch, keys, how)
+
+
+def rows_with_keys(
+    stored: DataFrame, keys: DataFrame, max_broadcast: int = MAX_BROADCAST_KEYS
+) -> DataFrame:
+    """The rows of a large table that match a row of `keys` in all of its columns."""
+    return join_batch(stored, keys, keys.columns, "left_semi", max_broadcast)

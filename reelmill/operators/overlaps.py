@@ -1,24 +1,26 @@
-"""Exact searches for sets that overlap, on a table with each `set_id` and `element` once.
+"""Exact searches for sets that overlap, on a table with each numeric `set_id` and `element` once.
 
 An element that lies in very many sets would pair all of them with each other. Both searches get
 by without pairing on such elements, and still count them.
 """
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from reelmill.functions.sql import each, named
 from reelmill.operators.graph import both_directions
 from reelmill.operators.joins import salted_join
 from reelmill.operators.pairs import count_shared
 from reelmill.operators.ranking import top_per_group
-from reelmill.operators.running import earlier_sum, later_sum, with_running
-from reelmill.operators.skew import hot_keys
-from reelmill.storage.scratch import materialize
+from reelmill.operators.running import later, with_running
+from reelmill.operators.skew import HotKeys, apply_by_key, hot_keys, with_group_totals
+from reelmill.storage.scratch import Scratch, materialize
 
 # A hub is an element in more than this many sets. The largest hubs get one bit of a long each.
 HUB_SETS = 1_000
 MAX_HUBS = 63
 
+_SHARED_HUBS = "bigint(bit_count(mask_a & mask_b))"
+
 # Equally rare elements of a very large set are ordered in this many blocks.
 _RANK_BLOCKS = 256
 # Keeps floating-point error in a bound from excluding a pair that lies exactly on it.
@@ -34,34 +36,35 @@ def top_overlaps(
     are a bit mask, so a pair's shared hubs are added with one AND, and pairs that share nothing
     but hubs are found among masks instead of among sets.
     """
-    sets = _stored_with_at_least(sets, min_shared)
-    frequent = sets.groupBy("element").count().where(F.col("count") > hub_sets)
-    hubs = [row.element for row in frequent.orderBy(F.desc("count"), "element").take(MAX_HUBS)]
+    stored, large_sets, common_elements = _stored(sets)
+    sets = _with_size_from(stored, min_shared, large_sets)
+    frequent = stored.groupBy("element").count().where(f"count > {hub_sets}")
+    hubs = [hub for hub, _ in frequent.orderBy("count", "element", ascending=False).take(MAX_HUBS)]
 
     def best(pairs: DataFrame) -> DataFrame:
-        related = pairs.select("a", "b", "shared").where(F.col("shared") >= min_shared)
-        return top_per_group(related, ["a"], [F.desc("shared"), "b"], count)
+        related = pairs.select("a", "b", "shared").where(f"shared >= {min_shared}")
+        return top_per_group(related, ["a"], "shared DESC, b", count)
 
-    is_hub = F.col("element").isin(hubs)
-    pairs = count_shared(sets.where(~is_hub), "element", "set_id")
     if not hubs:
+        pairs = count_shared(sets, "element", "set_id", common_elements)
         return best(both_directions(pairs, "a", "b"))
 
-    bits = F.map_from_arrays(F.lit(hubs), F.lit([1 << place for place in range(len(hubs))]))
-    masks = sets.where(is_hub).groupBy("set_id").agg(F.sum(bits[F.col("element")]).alias("mask"))
+    listed = ", ".join(map(str, hubs))
+    mask = f"sum(shiftleft(1L, int(array_position(array({listed}), element)) - 1))"
+    masks = stored.where(f"element IN ({listed})").groupBy("set_id").agg(*named(mask=mask))
     masks = materialize(masks, "hub-masks")
-    large_sets = hot_keys(sets, ["set_id"])
+    ordinary = sets.where(f"element NOT IN ({listed})")
+    pairs = count_shared(ordinary, "element", "set_id", common_elements)
+    pairs = pairs.where(f"shared >= {min_shared - len(hubs)}")
     for end in ("a", "b"):
-        hot = large_sets.named(end)
+        hot = large_sets.renamed(end)
         pairs = salted_join(pairs, masks.toDF(end, f"mask_{end}"), [end], "left", hot)
-    pairs = pairs.withColumn("shared", F.col("shared") + F.coalesce(_shared_hubs(), F.lit(0)))
-    paired = best(both_directions(pairs, "a", "b")).drop("rank")
-    candidates = paired.unionByName(_best_by_hubs_alone(masks, count, min_shared))
-    return best(candidates.groupBy("a", "b").agg(F.max("shared").alias("shared")))
-
-
-def _shared_hubs() -> Column:
-    return F.bit_count(F.col("mask_a").bitwiseAND(F.col("mask_b"))).cast("long")
+    pairs = pairs.selectExpr("a", "b", f"shared + coalesce({_SHARED_HUBS}, 0) AS shared")
+    paired = best(both_directions(pairs, "a", "b"))
+    if len(hubs) < min_shared:
+        return paired
+    candidates = paired.drop("rank").unionByName(_best_by_hubs_alone(masks, count, min_shared))
+    return best(candidates.groupBy("a", "b").agg(*each("max", "shared")))
 
 
 def _best_by_hubs_alone(masks: DataFrame, count: int, min_shared: int) -> DataFrame:
@@ -70,23 +73,22 @@ def _best_by_hubs_alone(masks: DataFrame, count: int, min_shared: int) -> DataFr
     Sets with one mask are interchangeable here, so only its smallest ids can win. Masks that
     share `min_shared` hubs still share one when each gives up its `min_shared` - 1 largest.
     """
-    masks = masks.where(F.bit_count("mask") >= min_shared)
-    kinds = masks.select("mask").distinct()
-    places = F.sequence(F.lit(0), F.lit(MAX_HUBS - 1))
-    hubs = F.filter(places, lambda place: F.bit_get("mask", place) == 1)
-    smaller_hubs = kinds.withColumn("hub", F.explode(F.slice(hubs, min_shared, MAX_HUBS)))
+    masks = masks.where(f"bit_count(mask) >= {min_shared}")
+    kinds = materialize(masks.select("mask").distinct(), "mask-kinds")
+    hubs = f"filter(sequence(0, {MAX_HUBS - 1}), place -> bit_get(mask, place) = 1)"
+    smaller = kinds.selectExpr("mask", f"explode(slice({hubs}, {min_shared}, {MAX_HUBS})) AS hub")
     mask_pairs = (
-        both_directions(count_shared(smaller_hubs, "hub", "mask").drop("shared"), "a", "b")
+        both_directions(count_shared(smaller, "hub", "mask").drop("shared"), "a", "b")
         .union(kinds.select("mask", "mask"))
         .toDF("mask_a", "mask_b")
-        .withColumn("shared", _shared_hubs())
+        .selectExpr("*", f"{_SHARED_HUBS} AS shared")
     )
     # One more than `count` is kept, because a set is among the best partners of its own mask.
-    smallest = top_per_group(masks, ["mask"], ["set_id"], count + 1).drop("rank")
+    smallest = top_per_group(masks, ["mask"], "set_id", count + 1).drop("rank")
     offers = mask_pairs.join(smallest.toDF("mask_b", "b"), "mask_b")
-    best = top_per_group(offers, ["mask_a"], [F.desc("shared"), "b"], count + 1)
+    best = top_per_group(offers, ["mask_a"], "shared DESC, b", count + 1)
     partners = salted_join(masks.toDF("a", "mask_a"), best, ["mask_a"])
-    return partners.where(F.col("a") != F.col("b")).select("a", "b", "shared")
+    return partners.where("a <> b").select("a", "b", "shared")
 
 
 def similar_sets(sets: DataFrame, threshold: float, min_size: int) -> DataFrame:
@@ -96,52 +98,47 @@ def similar_sets(sets: DataFrame, threshold: float, min_size: int) -> DataFrame:
     Cleaning", 2006): with elements ordered from rare to common, two similar sets must already
     meet among their rarer elements. Only pairs that meet there often enough are compared in full.
     """
-    sets = _stored_with_at_least(sets, min_size)
-
-    def common_tail(size: Column) -> Column:
-        return F.ceil(size * threshold * (1 - _SLACK)) - 1
-
-    frequencies = sets.groupBy("element").agg(F.count("*").alias("frequency"))
-    level = F.col("frequency") * _RANK_BLOCKS + F.pmod(F.xxhash64("element"), F.lit(_RANK_BLOCKS))
-    rarity = F.struct(level.alias("level"), "element")
-    ordered = with_running(
-        salted_join(sets, frequencies, ["element"]).withColumn("rarity", rarity),
-        ["set_id"],
-        "rarity",
-        hot_keys(sets, ["set_id"]),
-        block=F.col("rarity.level"),
-        rarer=earlier_sum(F.lit(1)),
-        commoner=later_sum(F.lit(1)),
-    ).withColumn("size", F.col("rarer") + 1 + F.col("commoner"))
-    rare = ordered.where(F.col("commoner") >= common_tail(F.col("size"))).select(
-        "element", F.struct("size", "set_id").alias("sized_set")
+    sets, large_sets, common_elements = _stored(sets)
+    least_share = threshold * (1 - _SLACK)
+
+    def common_tail(size: str) -> str:
+        return f"(ceil({size} * {least_share}D) - 1)"
+
+    def ranked(part: DataFrame, is_hot: bool) -> DataFrame:
+        commoner = later("sum", "1")
+        return with_running(part, ["set_id"], "rarity", is_hot, "rarity.level", commoner=commoner)
+
+    level = f"frequency * {_RANK_BLOCKS} + pmod(xxhash64(element), {_RANK_BLOCKS})"
+    counted = with_group_totals(sets, ["element"], common_elements, frequency="count(*)")
+    rated = counted.selectExpr("set_id", f"struct({level} AS level, element) AS rarity")
+    rare = (
+        _with_size_from(apply_by_key(rated, ["set_id"], ranked, large_sets), min_size, large_sets)
+        .where(f"commoner >= {common_tail('size')}")
+        .selectExpr("rarity.element", "struct(size, set_id) AS sized_set")
     )
 
     # Sized sets sort by size first, so `a` is the smaller set of a pair.
-    small, large = F.col("a.size"), F.col("b.size")
-    needed = (small + large) * threshold / (1 + threshold) * (1 - _SLACK)
+    needed = f"(a.size + b.size) * {least_share / (1 + threshold)}D"
     candidates = (
-        count_shared(materialize(rare, "rare-elements"), "element", "sized_set")
-        .where(F.least(small, F.col("shared") + common_tail(large)) >= needed)
-        .select("a.set_id", F.col("b.set_id").alias("other"), (small + large).alias("sizes"))
+        count_shared(materialize(rare, "rare-elements"), "element", "sized_set", common_elements)
+        .where(f"least(a.size, shared + {common_tail('b.size')}) >= {needed}")
+        .selectExpr("a.set_id", "b.set_id AS other", "a.size + b.size AS sizes")
     )
     return (
-        salted_join(sets, candidates, ["set_id"])
+        salted_join(sets, candidates, ["set_id"], hot=large_sets)
         .join(sets.toDF("other", "element"), ["other", "element"])
-        .groupBy("set_id", "other", "sizes")
-        .agg(F.count("*").alias("shared"))
-        .select(
-            F.least("set_id", "other").alias("a"),
-            F.greatest("set_id", "other").alias("b"),
-            "shared",
-            (F.col("shared") / (F.col("sizes") - F.col("shared"))).alias("similarity"),
-        )
-        .where(F.col("similarity") >= threshold)
+        .groupBy(*named(a="least(set_id, other)", b="greatest(set_id, other)"))
+        .agg(*named(shared="count(*)", similarity="count(*) / (max(sizes) - count(*))"))
+        .where(f"similarity >= {threshold}D")
     )
 
 
-def _stored_with_at_least(sets: DataFrame, size: int) -> DataFrame:
-    """The sets that are large enough to be in any result, saved for the passes that follow."""
-    large = sets.groupBy("set_id").count().where(F.col("count") >= size)
-    kept = salted_join(sets, large.select("set_id"), ["set_id"], "left_semi")
-    return materialize(kept.select("set_id", "element"), "sets")
+def _stored(sets: DataFrame) -> tuple[DataFrame, HotKeys, HotKeys]:
+    """The sets saved for the passes that follow, with their hot ids and their hot elements."""
+    saved = Scratch(sets.sparkSession, "sets").save(sets.select("set_id", "element"))
+    return saved.rows, *[hot_keys(saved.rows, [key], saved.count) for key in saved.rows.columns]
+
+
+def _with_size_from(sets: DataFrame, least: int, large_sets: HotKeys) -> DataFrame:
+    sized = with_group_totals(sets, ["set_id"], large_sets, size="count(*)")
+    return sized.where(f"size >= {least}")

@@ -6,36 +6,14 @@ and counts are added up inside the task before they are shuffled.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from reelmill.operators.joins import salted_join
-from reelmill.operators.skew import HotKeys
+from reelmill.functions.sql import named
+from reelmill.operators.skew import HotKeys, with_group_totals
 from reelmill.session import shuffle_partitions
 
 CHUNK_SIZE = 256
 
 
-def member_chunks(
-    memberships: DataFrame,
-    group: str,
-    member: str,
-    hot: HotKeys | None = None,
-    chunk_size: int = CHUNK_SIZE,
-) -> DataFrame:
-    """Each group's `members` as sorted arrays of about `chunk_size`.
-
-    `chunk` numbers an array among the group's `chunks`, and `size` is that of the whole group.
-    """
-    sizes = memberships.groupBy(group).agg(F.count("*").alias("size"))
-    return (
-        salted_join(memberships.select(group, member), sizes, [group], hot=hot)
-        .withColumn("chunks", F.ceil(F.col("size") / chunk_size))
-        .withColumn("chunk", F.pmod(F.xxhash64(member), F.col("chunks")))
-        .groupBy(group, "size", "chunks", "chunk")
-        .agg(F.sort_array(F.collect_list(member)).alias("members"))
-    )
-
-
 def count_shared(
     memberships: DataFrame,
     group: str,
@@ -47,23 +25,29 @@ def count_shared(
 
     `memberships` must hold each group and member once.
     """
-    chunks = member_chunks(memberships, group, member, hot, chunk_size).where(F.col("size") > 1)
+    chunks = (
+        with_group_totals(memberships.select(group, member), [group], hot, size="count(*)")
+        .where("size > 1")
+        .selectExpr("*", f"ceil(size / {chunk_size}) AS chunks")
+        .groupBy(group, "chunks", *named(chunk=f"pmod(xxhash64({member}), chunks)"))
+        .agg(*named(members=f"sort_array(collect_list({member}))"))
+    )
     meeting = [group, "low", "high"]
-    chunk, low, high = F.col("chunk"), F.col("low"), F.col("high")
-    after_ours = F.slice("theirs", F.col("position") + 2, F.size("theirs"))
-    partners = F.when(low == high, after_ours).otherwise(F.col("theirs"))
+    partners = "if(low = high, slice(theirs, place + 2, size(theirs)), theirs)"
     return (
-        chunks.withColumn("met", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
-        .withColumns({"low": F.least(chunk, "met"), "high": F.greatest(chunk, "met")})
+        chunks.selectExpr("*", "explode(sequence(0, chunks - 1)) AS met")
+        .selectExpr("*", "least(chunk, met) AS low", "greatest(chunk, met) AS high")
         # A meeting is few bytes but much work, so the number of tasks is not left to its size.
         .repartition(shuffle_partitions(memberships.sparkSession), *meeting)
         .groupBy(*meeting)
         .agg(
-            F.any_value(F.when(chunk == low, F.col("members")), True).alias("ours"),
-            F.any_value(F.when(chunk == high, F.col("members")), True).alias("theirs"),
+            *named(
+                ours="any_value(members) FILTER (WHERE chunk = low)",
+                theirs="any_value(members) FILTER (WHERE chunk = high)",
+            )
         )
-        .select("low", "high", "theirs", F.posexplode("ours").alias("position", "one"))
-        .select("one", F.explode(partners).alias("other"))
-        .groupBy(F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b"))
-        .agg(F.count("*").alias("shared"))
+        .selectExpr("low", "high", "theirs", "posexplode(ours) AS (place, one)")
+        .selectExpr("one", f"explode({partners}) AS other")
+        .groupBy(*named(a="least(one, other)", b="greatest(one, other)"))
+        .agg(*named(shared="count(*)"))
     )

@@ -2,33 +2,34 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.operators.joins import MAX_BROADCAST_KEYS
+from reelmill.functions.sql import each, named
+from reelmill.operators.joins import MAX_BROADCAST_KEYS, salted_join
 
 
-def keep_latest(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """One row per key: the one that is greatest in `order`.
+def keep_latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """One row per key: the one that is greatest in the expressions of `order`.
 
     Ties go to the greatest of the remaining columns from left to right, null lowest. The choice
     is thus the same in any input order, and merging a row twice changes nothing.
     """
     others = [name for name in rows.columns if name not in keys]
-    ranked = F.struct(F.struct(*order).alias("order"), F.struct(*others).alias("row"))
-    latest = rows.groupBy(*keys).agg(F.max(ranked).alias("_latest"))
-    return latest.select(*keys, "_latest.row.*").select(*rows.columns)
+    ranked = f"struct(struct({', '.join(order)}) AS _order, {', '.join(others)})"
+    latest = rows.groupBy(*keys).agg(*named(_latest=f"max({ranked})"))
+    return latest.selectExpr([name if name in keys else f"_latest.{name}" for name in rows.columns])
 
 
-def keep_latest_with_ties(rows: DataFrame, keys: Sequence[str], time: Column) -> DataFrame:
+def keep_latest_with_ties(rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
     """Every row whose `time` is the latest of its key, repeats included.
 
     Keys and times must not be null. The join is on key and time together, which spreads the
-    versions of a hot key, and adaptive execution splits a large group of ties.
+    versions of a hot key, and a large group of ties is salted.
     """
-    timed = rows.withColumn("_time", time)
-    latest = timed.groupBy(*keys).agg(F.max("_time").alias("_time"))
-    return timed.join(latest, [*keys, "_time"], "left_semi").select(*rows.columns)
+    timed = rows.selectExpr("*", f"{time} AS _time")
+    latest = timed.groupBy(*keys).agg(*each("max", "_time"))
+    return salted_join(timed, latest, [*keys, "_time"], "left_semi").selectExpr(*rows.columns)
 
 
 def upsert(
@@ -50,13 +51,12 @@ def upsert(
     return stored.join(touched, key, "left_anti").unionByName(latest(contested))
 
 
-def top_per_group(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int
-) -> DataFrame:
+def top_per_group(rows: DataFrame, keys: Sequence[str], order: str, count: int) -> DataFrame:
     """The first `count` rows of each group in `order`, numbered from 1 in `rank`.
 
     Spark turns the filter on the row number into a limit per group in each map task.
     """
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    group = f"PARTITION BY {', '.join(keys)}" if keys else ""
+    rank = f"row_number() OVER ({group} ORDER BY {order}) AS rank"
     others = [name for name in rows.columns if name not in keys]
-    return rows.select(*keys, rank.alias("rank"), *others).where(F.col("rank") <= count)
+    return rows.selectExpr(*keys, rank, *others).where(f"rank <= {count}")

@@ -1,104 +1,93 @@
-"""Running aggregates over each key's history, without sorting a whole history in one task.
+"""Running aggregates over each key's history, without sorting a long history in one task.
 
-A window partitioned by the key alone sends all rows of a hot key to one task. Here a hot key's
-history is cut into blocks of a day. One window runs inside a block, over at most 86,400 rows;
-another runs over the key's block totals; and the two results are combined. Running totals,
-previous and next values and as-of lookups are all expressed this way.
+A window partitioned by the key alone sends all rows of a hot key to one task. Here such a history
+is cut into blocks. One window runs inside a block, another runs over the key's block totals, and
+the two results are combined. Running totals, previous and next values and as-of lookups are all
+expressed this way, usually inside a job for `skew.apply_by_key`.
 """
 
-from collections.abc import Callable, Sequence
-from typing import NamedTuple
+from collections.abc import Sequence
+from typing import Literal, NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from reelmill.functions.sql import named
 from reelmill.functions.time import DAY, floor_to
-from reelmill.operators.skew import HotKeys
+
+Aggregate = Literal["sum", "max", "min"]
+
+# How the aggregates over two stretches of rows give the aggregate over both.
+_COMBINED = {
+    "sum": "coalesce({}, 0) + coalesce({}, 0)",
+    "max": "greatest({}, {})",
+    "min": "least({}, {})",
+}
 
 
 class Running(NamedTuple):
-    """An aggregate over the rows strictly before, or strictly after, the current one."""
+    """An aggregate over the rows on one side of the current one. A sum over no rows is 0."""
 
-    value: Column
-    aggregate: Callable[[Column], Column]
-    combine: Callable[[Column, Column], Column]
-    direction: Callable[[str], Column]
+    aggregate: Aggregate
+    value: str
+    direction: Literal["ASC", "DESC"]
+    inclusive: bool
 
-    def over(self, value: Column, keys: Sequence[str], order: str) -> Column:
+    def over(self, keys: Sequence[str], order: str) -> str:
         """The aggregate as a window expression.
 
         Looking ahead reverses the order, because Spark evaluates a frame that is open towards
         the end in quadratic time.
         """
-        window = Window.partitionBy(*keys).orderBy(self.direction(order))
-        return self.aggregate(value).over(window.rowsBetween(Window.unboundedPreceding, -1))
-
-
-def earlier_sum(value: Column) -> Running:
-    """The sum over earlier rows, 0 if there are none."""
-    return Running(value, F.sum, _add, F.asc)
-
+        unit, end = ("RANGE", "CURRENT ROW") if self.inclusive else ("ROWS", "1 PRECEDING")
+        return f"""{self.aggregate}({self.value}) OVER (
+            PARTITION BY {", ".join(keys)} ORDER BY {order} {self.direction}
+            {unit} BETWEEN UNBOUNDED PRECEDING AND {end})"""
 
-def later_sum(value: Column) -> Running:
-    """The sum over later rows, 0 if there are none."""
-    return Running(value, F.sum, _add, F.desc)
 
+def earlier(aggregate: Aggregate, value: str, *, inclusive: bool = False) -> Running:
+    """The aggregate over earlier rows; `inclusive` adds the row itself and those tied with it."""
+    return Running(aggregate, value, "ASC", inclusive)
 
-def earlier_max(value: Column) -> Running:
-    """The greatest earlier value. For a value led by the time, that is the previous one."""
-    return Running(value, F.max, F.greatest, F.asc)
 
-
-def later_min(value: Column) -> Running:
-    """The least later value. For a value led by the time, that is the next one."""
-    return Running(value, F.min, F.least, F.desc)
+def later(aggregate: Aggregate, value: str, *, inclusive: bool = False) -> Running:
+    """The aggregate over later rows; `inclusive` adds the row itself and those tied with it."""
+    return Running(aggregate, value, "DESC", inclusive)
 
 
 def with_running(
     rows: DataFrame,
     keys: Sequence[str],
     order: str,
-    hot: HotKeys | None,
-    block: Column | None = None,
+    in_blocks: bool,
+    block: str | None = None,
     **measures: Running,
 ) -> DataFrame:
     """Add one column per measure.
 
-    `rows` must hold one row per value of `keys` and `order`, with no null in either. The `hot`
-    keys are cut into blocks, or all keys if it is None. By default `order` is in epoch seconds
-    and a block is a day; with another numeric `block`, a cut key runs by block and then by `order`.
+    `keys` and `order` must not be null, and must identify a row unless all measures are
+    inclusive. By default `order` is in epoch seconds and a block is a day; any other `block`
+    expression must not decrease as `order` increases.
     """
 
-    def measured(parts: DataFrame, part_keys: Sequence[str], outside: Callable) -> DataFrame:
-        columns = [
-            measure.combine(outside(name), measure.over(measure.value, part_keys, order))
-            for name, measure in measures.items()
-        ]
-        return parts.select(*rows.columns, *columns).toDF(*rows.columns, *measures)
+    def measured(parts: DataFrame, part_keys: Sequence[str]) -> DataFrame:
+        def combined(name: str, measure: Running) -> str:
+            outside = f"_{name}" if in_blocks else "NULL"
+            return _COMBINED[measure.aggregate].format(outside, measure.over(part_keys, order))
+
+        columns = [f"{combined(name, measure)} AS {name}" for name, measure in measures.items()]
+        return parts.selectExpr(*rows.columns, *columns)
 
-    if hot is not None and not hot:
-        return measured(rows, keys, lambda name: F.lit(None))
+    if not in_blocks:
+        return measured(rows, keys)
 
     key_and_block = [*keys, "_block"]
-    is_cut = F.lit(True) if hot is None else hot.is_hot()
-    block = floor_to(F.col(order), DAY) if block is None else block
-    blocked = rows.withColumn("_block", F.when(is_cut, block).otherwise(0))
-    block_totals = (
-        blocked.where(is_cut)
-        .groupBy(*key_and_block)
-        .agg(*[measure.aggregate(measure.value).alias(name) for name, measure in measures.items()])
-    )
-    other_blocks = block_totals.select(
-        *key_and_block,
-        *[
-            measure.over(F.col(name), keys, "_block").alias(f"_{name}")
-            for name, measure in measures.items()
-        ],
-    )
+    blocked = rows.selectExpr("*", f"{block or floor_to(order, DAY)} AS _block")
+    totals = {name: f"{measure.aggregate}({measure.value})" for name, measure in measures.items()}
+    outside = [
+        f"{measure._replace(value=name, inclusive=False).over(keys, '_block')} AS _{name}"
+        for name, measure in measures.items()
+    ]
+    block_totals = blocked.groupBy(*key_and_block).agg(*named(**totals))
+    other_blocks = block_totals.selectExpr(*key_and_block, *outside)
     # The totals are few, so a hash join adds nothing to the shuffle and sort of the window.
-    joined = blocked.join(other_blocks.hint("shuffle_hash"), key_and_block, "left")
-    return measured(joined, key_and_block, lambda name: F.col(f"_{name}"))
-
-
-def _add(left: Column, right: Column) -> Column:
-    return F.coalesce(left, F.lit(0)) + F.coalesce(right, F.lit(0))
+    return measured(blocked.join(other_blocks.hint("shuffle_hash"), key_and_block), key_and_block)

@@ -1,19 +1,19 @@
-"""Find the keys that hold too many rows for one task.
+"""Find the keys that hold too many rows for one task, and treat their rows apart.
 
-Joins and running aggregates split the rows of these keys and leave all others alone. Which keys
-count as hot decides only how work is spread; results are the same for any list.
+Which keys count as hot decides only how work is spread; results are the same for any list.
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmill.functions.sql import named
 from reelmill.session import shuffle_partitions
 
-# The session setting for the number of rows above which a key is hot, and its default.
+# The session setting for the number of rows up to which no key is hot, and its default.
 HOT_KEY_ROWS_SETTING = "spark.reelmill.hotKeyRows"
 HOT_KEY_ROWS = 50_000
 
@@ -21,7 +21,9 @@ HOT_KEY_ROWS = 50_000
 MAX_HOT_KEYS = 1_000
 
 # Keys are counted on just enough rows to see a barely hot one this often.
-_SIGHTINGS = 500
+_SIGHTINGS = 200
+# All hot keys together are split into about this many parts per shuffle partition, at most.
+_PARTS_PER_TASK = 4
 
 
 @dataclass(frozen=True)
@@ -30,22 +32,26 @@ class HotKeys:
 
     columns: tuple[str, ...]
     parts_by_hash: Mapping[int, int]
+    rows_per_part: int = HOT_KEY_ROWS
 
     def __bool__(self) -> bool:
         return bool(self.parts_by_hash)
 
-    def named(self, *columns: str) -> "HotKeys":
+    def renamed(self, *columns: str) -> "HotKeys":
         """The same keys under other column names."""
         return replace(self, columns=columns)
 
-    def is_hot(self) -> Column:
-        return F.xxhash64(*self.columns).isin(*self.parts_by_hash)
+    @property
+    def is_hot(self) -> str:
+        """Whether a row's key is hot."""
+        hashes = ", ".join(f"{key}L" for key in self.parts_by_hash)
+        return f"{_hash(self.columns)} IN ({hashes})" if self else "false"
 
-    def parts(self) -> Column:
+    @property
+    def parts(self) -> str:
         """The number of parts for a row's key, which is 1 unless it is hot."""
-        hashes, counts = map(list, zip(*self.parts_by_hash.items()))
-        by_hash = F.map_from_arrays(F.lit(hashes), F.lit(counts))
-        return F.when(self.is_hot(), by_hash[F.xxhash64(*self.columns)]).otherwise(1)
+        entries = ", ".join(f"{key}L, {parts}" for key, parts in self.parts_by_hash.items())
+        return f"if({self.is_hot}, map({entries})[{_hash(self.columns)}], 1)" if self else "1"
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str], row_count: int | None = None) -> HotKeys:
@@ -53,22 +59,51 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], row_count: int | None = None)
 
     Nothing is read if `row_count` is given and too small for any key to be hot.
     """
-    if row_count is not None and row_count <= _hot_key_rows(rows):
-        return HotKeys(tuple(keys), {})
-    seen = min(1.0, _SIGHTINGS / _hot_key_rows(rows))
-    counted = rows.select(*keys).sample(seen, seed=0).groupBy(*keys).count()
-    return hot_keys_by_count(counted, keys, F.col("count") / seen)
+    spark = rows.sparkSession
+    limit = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(HOT_KEY_ROWS)))
+    if row_count is not None and row_count <= limit:
+        return HotKeys(tuple(keys), {}, limit)
+    seen = min(1.0, _SIGHTINGS / limit)
+    sightings = rows.sample(seen, seed=0).groupBy(F.expr(_hash(keys))).count()
+    busiest = sightings.where(f"count > {limit * seen}").orderBy("count", ascending=False)
+    sizes = {key: count / seen for key, count in busiest.take(MAX_HOT_KEYS)}
+    most_parts = _PARTS_PER_TASK * shuffle_partitions(spark)
+    limit = max(limit, int(sum(sizes.values()) / most_parts))
+    parts = {key: math.ceil(size / limit) for key, size in sizes.items() if size > limit}
+    return HotKeys(tuple(keys), parts, limit)
+
+
+def apply_by_key(
+    rows: DataFrame,
+    keys: Sequence[str],
+    job: Callable[[DataFrame, bool], DataFrame],
+    hot: HotKeys | None = None,
+) -> DataFrame:
+    """The results of `job(part, is_hot)` on the rows of ordinary keys and on those of hot keys.
+
+    Ordinary rows come partitioned by `keys`, so all of the job's aggregates and windows that
+    include the keys share that one shuffle. Hot rows come as they lie, and the job must not
+    gather them by `keys` alone.
+    """
+    hot = hot_keys(rows, keys) if hot is None else hot
+    ordinary = job(rows.where(f"NOT {hot.is_hot}").repartition(*keys), False)
+    return ordinary.unionByName(job(rows.where(hot.is_hot), True)) if hot else ordinary
+
+
+def with_group_totals(
+    rows: DataFrame, keys: Sequence[str], hot: HotKeys | None = None, **aggregates: str
+) -> DataFrame:
+    """Add to each row the aggregates over all rows with its keys, which must not be null."""
 
+    def totalled(part: DataFrame, is_hot: bool) -> DataFrame:
+        if is_hot:
+            # One row per hot key, so the broadcast has at most MAX_HOT_KEYS.
+            return part.join(F.broadcast(part.groupBy(*keys).agg(*named(**aggregates))), list(keys))
+        group = f"OVER (PARTITION BY {', '.join(keys)})"
+        return part.selectExpr("*", *[f"{sql} {group} AS {name}" for name, sql in aggregates.items()])
 
-def hot_keys_by_count(counted: DataFrame, keys: Sequence[str], count: Column) -> HotKeys:
-    """The hot keys of a table that already has one row per key, with its `count` of rows."""
-    limit = _hot_key_rows(counted)
-    hot = counted.where(count > limit).select(F.xxhash64(*keys), count.alias("rows"))
-    busiest = hot.orderBy(F.desc("rows")).take(MAX_HOT_KEYS)
-    most_parts = 4 * shuffle_partitions(counted.sparkSession)
-    parts = {key: min(math.ceil(rows / limit), most_parts) for key, rows in busiest}
-    return HotKeys(tuple(keys), parts)
+    return apply_by_key(rows, keys, totalled, hot)
 
 
-def _hot_key_rows(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(HOT_KEY_ROWS)))
+def _hash(columns: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(columns)})"

@@ -1,62 +1,58 @@
 """Declarative row validation that names every rule a row fails.
 
-Rules map a name to a condition. A condition that comes out null counts as failed, so each row is
-either valid or rejected, and no rule depends on the ones before it.
+Rules map a name to a SQL condition. A condition that comes out null counts as failed, so each row
+is either valid or rejected, and no rule depends on the ones before it.
 """
 
 from collections.abc import Mapping
-from functools import reduce
-from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-Rules = Mapping[str, Column]
+from reelmill.functions.sql import names_where, quoted
+
+Rules = Mapping[str, str]
 
 FAILED_RULES = "failed_rules"
+IS_VALID = f"{FAILED_RULES} = ''"
 
 
-def passes(rules: Rules) -> Column:
+def passes(rules: Rules) -> str:
     """A filter for valid rows. It is a plain conjunction, so it can be pushed into a scan."""
-    return reduce(and_, rules.values())
+    return "(" + " AND ".join(f"({rule})" for rule in rules.values()) + ")"
 
 
-def failed_rules(rules: Rules) -> Column:
+def failed_rules(rules: Rules) -> str:
     """The names of the failed rules, in rule order and joined by commas; empty for a valid row."""
-    names = [F.when(~rule.eqNullSafe(True), name) for name, rule in rules.items()]
-    return F.concat_ws(",", *names)
+    return names_where({name: f"({rule}) IS NOT TRUE" for name, rule in rules.items()})
 
 
 def check(rows: DataFrame, rules: Rules) -> DataFrame:
     """All rows, with their verdict in `failed_rules`."""
-    return rows.withColumn(FAILED_RULES, failed_rules(rules))
-
-
-def is_valid() -> Column:
-    """Whether a checked row failed no rule."""
-    return F.col(FAILED_RULES) == ""
+    return rows.withColumn(FAILED_RULES, F.expr(failed_rules(rules)))
 
 
 def split(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Divide checked rows into the valid ones and the rejected ones, which keep their reasons."""
-    return checked.where(is_valid()).drop(FAILED_RULES), checked.where(~is_valid())
+    return checked.where(IS_VALID).drop(FAILED_RULES), checked.where(f"NOT {IS_VALID}")
 
 
 def rule_report(rows: DataFrame, rules: Rules) -> DataFrame:
     """One row per rule: how many rows fail it, and how many fail nothing else. One pass."""
-    verdicts = check(rows, rules).groupBy(FAILED_RULES).count()
 
-    def rows_where(condition: Column) -> Column:
-        return F.coalesce(F.sum(F.when(condition, F.col("count"))), F.lit(0))
-
-    per_rule = [
-        F.struct(
-            F.lit(name).alias("rule"),
-            rows_where(F.lit(True)).alias("rows_checked"),
-            rows_where(~is_valid()).alias("rows_invalid"),
-            rows_where(F.array_contains(F.split(FAILED_RULES, ","), name)).alias("rows_failed"),
-            rows_where(F.col(FAILED_RULES) == name).alias("rows_failed_only"),
-        )
-        for name in rules
-    ]
-    return verdicts.agg(F.array(*per_rule).alias("rules")).select(F.inline("rules"))
+    def counts_of(name: str) -> str:
+        counted = {
+            "rows_checked": "true",
+            "rows_invalid": f"NOT {IS_VALID}",
+            "rows_failed": f"find_in_set({quoted(name)}, {FAILED_RULES}) > 0",
+            "rows_failed_only": f"{FAILED_RULES} = {quoted(name)}",
+        }
+        counts = [
+            f"coalesce(sum(if({condition}, count, 0)), 0) AS {column}"
+            for column, condition in counted.items()
+        ]
+        return f"struct({quoted(name)} AS rule, {', '.join(counts)})"
+
+    verdicts = check(rows, rules).groupBy(FAILED_RULES).count()
+    per_rule = verdicts.selectExpr(f"array({', '.join(map(counts_of, rules))}) AS rules")
+    return per_rule.selectExpr("inline(rules)")

@@ -1,9 +1,9 @@
 """A stored table of distinct likes per video and day, kept up to date load by load."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reelmill.domain.events import LIKE_KEY, distinct_likes, valid_events
+from reelmill.functions.sql import each, named
 from reelmill.functions.time import DAY, floor_to
 from reelmill.operators.joins import rows_with_keys
 from reelmill.schemas import LONG, schema
@@ -22,7 +22,7 @@ def daily_likes_table(spark: SparkSession, folder: str) -> VersionedTable:
     """The table of `day_start`, `video_id` and `likes`. Each load stores only what it adds."""
 
     def summed(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*DAY_KEY).agg(F.sum("likes").alias("likes"))
+        return rows.groupBy(*DAY_KEY).agg(*each("sum", "likes"))
 
     return VersionedTable(spark, join(folder, "daily_likes"), _DAILY_LIKES, merge=summed)
 
@@ -39,7 +39,7 @@ def refresh_daily_likes(event_rows: DataFrame, folder: str, load_no: int) -> Dat
     with cached(distinct_likes(valid_events(event_rows))) as delivered:
         repeats = rows_with_keys(counted.read(), delivered)
         new = materialize(delivered.join(repeats, list(LIKE_KEY), "left_anti"), "new-likes")
-    added = new.groupBy(floor_to(F.col("timestamp"), DAY), "video_id").count()
+    added = new.groupBy(*named(day_start=floor_to("timestamp", DAY)), "video_id").count()
     daily.append(added.toDF(*DAY_KEY, "likes"), load_no)
     counted.append(new, load_no)
     return daily.read().join(added.toDF(*DAY_KEY, "likes_added"), DAY_KEY, "left").fillna(0)

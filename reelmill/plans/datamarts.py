@@ -2,11 +2,15 @@
 
 from collections.abc import Mapping
 from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reelmill.analytics import marts
+from reelmill.domain.users import current_users
+from reelmill.functions.sql import quoted
+from reelmill.operators.skew import hot_keys
+from reelmill.plans.videos import STORED_VIDEO, latest_listings
 from reelmill.schemas import EVENT, USER, VIDEO
 from reelmill.session import run_together
 from reelmill.storage.filesystem import join
@@ -22,6 +26,24 @@ MART_LAYOUTS = {
 }
 
 
+class CoreTables(NamedTuple):
+    """Current users, valid videos and valid events."""
+
+    users: DataFrame
+    videos: DataFrame
+    events: DataFrame
+
+
+def read_core(spark: SparkSession, core_dir: str) -> CoreTables:
+    """The three core tables, whichever of the loads wrote them."""
+    videos = read_table(spark, join(core_dir, "videos"), STORED_VIDEO, latest_listings)
+    return CoreTables(
+        read_table(spark, join(core_dir, "users"), USER, current_users),
+        videos.selectExpr(*VIDEO.names),
+        read_table(spark, join(core_dir, "events"), EVENT),
+    )
+
+
 def build_datamarts(
     spark: SparkSession,
     core_dir: str,
@@ -35,19 +57,18 @@ def build_datamarts(
     With `deduplicate`, an event or a public listing that was delivered several times counts
     once. With `credit_per_like`, a like counts once per tag in the mart of likes by category.
     """
-    users = read_table(spark, join(core_dir, "users"), USER)
-    videos = read_table(spark, join(core_dir, "videos"), VIDEO)
-    events = read_table(spark, join(core_dir, "events"), EVENT)
+    users, videos, events = read_core(spark, core_dir)
     if deduplicate:
         videos = videos.select("id", "private").distinct()
         # The text of a comment tells events apart, but no mart needs it afterwards.
         events = materialize(events.distinct().drop("comment"), "distinct-events")
+    hot = hot_keys(events, ["video_id"])
     by_category = marts.likes_by_category_per_like if credit_per_like else marts.likes_by_category
     planned = {
         "top_liked_videos": marts.top_liked_videos(events),
         "average_like_comment_time_difference": marts.average_like_comment_time_difference(events),
-        "user_stats": marts.user_stats(users, videos, events),
-        "likes_by_category": by_category(events),
+        "user_stats": marts.user_stats(users, videos, events, hot),
+        "likes_by_category": by_category(events, hot),
     }
     writes = [partial(overwrite, rows, join(mart_dir, name)) for name, rows in planned.items()]
     return dict(zip(planned, run_together(spark, *writes)))
@@ -58,10 +79,10 @@ def mart_measures(built: Mapping[str, DataFrame]) -> DataFrame:
 
     def measures_of(name: str, rows: DataFrame) -> DataFrame:
         keys, measures = MART_LAYOUTS[name]
-        labelled = rows.select(
-            F.lit(name).alias("mart"),
-            F.concat_ws(":", *keys).alias("item"),
-            *[F.col(measure).cast("double") for measure in measures],
+        labelled = rows.selectExpr(
+            f"{quoted(name)} AS mart",
+            f"concat_ws(':', {', '.join(keys)}) AS item",
+            *[f"double({measure}) AS {measure}" for measure in measures],
         )
         return labelled.unpivot(["mart", "item"], measures, "measure", "value")
 

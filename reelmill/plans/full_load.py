@@ -4,10 +4,10 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reelmill.domain.videos import video_rules
-from reelmill.operators.validation import Rules, check, is_valid, split
+from reelmill.functions.sql import named
+from reelmill.operators.validation import IS_VALID, Rules, check, split
 from reelmill.plans.lake import LoadFolders
 from reelmill.schemas import EVENT, VIDEO
 from reelmill.session import cached, run_together
@@ -28,22 +28,20 @@ class Loaded(NamedTuple):
 
 def input_counts() -> list[Column]:
     """The aggregates `rows_read` and `rows_valid` over checked rows."""
-    return [F.count("*").alias("rows_read"), F.count_if(is_valid()).alias("rows_valid")]
+    return named(rows_read="count(*)", rows_valid=f"count_if({IS_VALID})")
 
 
 def write_split(
     checked: DataFrame, core_columns: Sequence[str], core_path: str, invalid_path: str
-) -> Loaded:
-    """Overwrite one table with the valid rows and another with the rest. Input is read once."""
-    with cached(checked):
-        counts = checked.agg(*input_counts()).first()
-        valid, rejected = split(checked)
-        tables = run_together(
-            checked.sparkSession,
-            lambda: overwrite(valid.select(*core_columns), core_path),
-            lambda: overwrite(rejected, invalid_path),
-        )
-    return Loaded(*tables, *counts)
+) -> tuple[DataFrame, DataFrame]:
+    """Overwrite one table with the valid rows and another with the rest, and return both."""
+    valid, rejected = split(checked)
+    core, invalid = run_together(
+        checked.sparkSession,
+        lambda: overwrite(valid.selectExpr(*core_columns), core_path),
+        lambda: overwrite(rejected, invalid_path),
+    )
+    return core, invalid
 
 
 def load_videos(
@@ -52,7 +50,7 @@ def load_videos(
     """Load the catalogue from CSV files. Rejected rows keep their file name and raw line."""
     rows = read_csv(spark, folders.landing, VIDEO, mask).select(*VIDEO.names, "file_name", "line")
     checked = check(rows, rules or video_rules())
-    return write_split(checked, VIDEO.names, folders.core, folders.invalid)
+    return _replace_tables(checked, VIDEO.names, folders)
 
 
 def load_events(
@@ -60,7 +58,7 @@ def load_events(
 ) -> Loaded:
     """Load JSON files in any layout. Rejected events keep their place in their file."""
     checked = checked_events(read_json_records(spark, folders.landing, mask), rules)
-    return write_split(checked, EVENT.names, folders.core, folders.invalid)
+    return _replace_tables(checked, EVENT.names, folders)
 
 
 def load_event_lines(
@@ -71,4 +69,11 @@ def load_event_lines(
     Valid events keep their file name too, so that a bad delivery can be found again.
     """
     checked = checked_events(read_json_lines(spark.read, folders.landing, mask), rules)
-    return write_split(checked, [*EVENT.names, "file_name"], folders.core, folders.invalid)
+    return _replace_tables(checked, [*EVENT.names, "file_name"], folders)
+
+
+def _replace_tables(checked: DataFrame, core_columns: Sequence[str], folders: LoadFolders) -> Loaded:
+    """Files are parsed once, and all of them before either table is touched."""
+    with cached(checked):
+        counts = checked.agg(*input_counts()).first()
+        return Loaded(*write_split(checked, core_columns, folders.core, folders.invalid), *counts)

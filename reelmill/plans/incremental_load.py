@@ -11,10 +11,10 @@ from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelmill import schemas
+from reelmill.functions.sql import each
 from reelmill.operators.ranking import upsert
 from reelmill.operators.validation import Rules, check, split
 from reelmill.plans.full_load import Loaded, input_counts
@@ -82,7 +82,8 @@ class Upsert:
     """A batch step that merges valid rows into the core table and quarantines the others.
 
     `latest` reduces stored and new rows to one per id. It must not depend on their order or on
-    repeats, so that a batch can be merged twice. A ledger records the rows of every file.
+    repeats. A batch adds only its own rows to the core table, which shows them merged at once;
+    the table is rewritten once per run. A ledger records the rows of every file.
     """
 
     def __init__(
@@ -98,34 +99,36 @@ class Upsert:
     ):
         self.rules = rules
         self._latest = latest
-        self.core = VersionedTable(spark, folders.core, core_schema, partition_by=partition_by)
+        self.core = VersionedTable(
+            spark, folders.core, core_schema, merge=latest, key="id", partition_by=partition_by
+        )
         self.invalid = VersionedTable(spark, folders.invalid, invalid_schema)
         self.ledger = VersionedTable(spark, join(folders.progress, "ledger"), LEDGER)
 
     def __call__(self, rows: DataFrame, batch_id: int) -> None:
         with cached(check(rows, self.rules)) as checked:
             valid, rejected = split(checked)
-            per_file = checked.groupBy("file_name").agg(*input_counts())
+            self.ledger.append(checked.groupBy("file_name").agg(*input_counts()), batch_id)
             run_together(
                 rows.sparkSession,
-                lambda: self.merge(valid),
+                lambda: self.core.append(valid, batch_id),
                 lambda: self.invalid.append(rejected, batch_id),
-                lambda: self.ledger.append(per_file, batch_id),
             )
 
     def merge(self, valid: DataFrame) -> None:
-        """Publish a new version of the core table with `valid` merged in."""
+        """Publish a new version of the core table with rows from outside a batch merged in."""
         stored = self.core.read()
-        self.core.replace(upsert(stored, valid.select(*stored.columns), "id", self._latest))
+        self.core.replace(upsert(stored, valid.selectExpr(*stored.columns), "id", self._latest))
 
-    def loaded(self) -> Loaded:
-        """The tables, with the counts of all files ever loaded into them."""
-        totals = self.ledger.read().agg(F.sum("rows_read"), F.sum("rows_valid")).first()
+    def finish(self) -> Loaded:
+        """Fold the run's batches into the core table; return both tables and all-time counts."""
+        self.core.compact()
+        totals = self.ledger.read().agg(*each("sum", "rows_read", "rows_valid")).first()
         return Loaded(self.core.read(), self.invalid.read(), *[total or 0 for total in totals])
 
     def file_report(self) -> DataFrame:
         """Per file name: the rows read, the valid ones, and those found in the invalid table."""
-        rejected = self.invalid.read().select("file_name", F.lit(1).alias("rows_invalid"))
-        counts = [F.sum(name).alias(name) for name in ("rows_read", "rows_valid", "rows_invalid")]
+        rejected = self.invalid.read().selectExpr("file_name", "1 AS rows_invalid")
         entries = self.ledger.read().unionByName(rejected, allowMissingColumns=True)
+        counts = each("sum", "rows_read", "rows_valid", "rows_invalid")
         return entries.groupBy("file_name").agg(*counts).fillna(0)

@@ -1,14 +1,14 @@
 """The jobs that write the user tables.
 
-The core table is partitioned by country. Every change publishes a whole new version of it, so a
+The core table is partitioned by country. Every job publishes a whole new version of it, so a
 user who moves leaves nothing behind and a failed job leaves the last version readable.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from reelmill.domain.users import current_users, updated_epoch, user_rules
+from reelmill.domain.users import UPDATED_EPOCH, current_users, user_rules
 from reelmill.functions.text import integer
+from reelmill.operators.joins import salted_join
 from reelmill.operators.ranking import keep_latest_with_ties
 from reelmill.operators.validation import Rules, check, split
 from reelmill.plans.full_load import Loaded, input_counts
@@ -19,6 +19,8 @@ from reelmill.session import cached, run_together
 from reelmill.sources.csv_files import CSV_MASK, read_delimited
 from reelmill.streaming.runner import FILES_PER_BATCH
 
+_WHOLE_ROW = f"struct({', '.join(USER.names)})"
+
 
 def user_tables(spark: SparkSession, folders: LoadFolders, rules: Rules | None = None) -> Upsert:
     """The user tables, as the step that loads a batch into them."""
@@ -43,15 +45,15 @@ def load_users_by_file(
     """Merge newly landed CSV files into the user tables and archive them."""
     tables = user_tables(spark, folders, rules)
     load_by_file(spark, folders, USER, tables, mask, files_per_batch)
-    return tables.loaded()
+    return tables.finish()
 
 
 def delimited_user_rules() -> Rules:
     """The user rules for unquoted exports, which may write a subscription as `01`."""
     return {
         **user_rules(),
-        "subscription": integer(F.col("subscription")).isin(0, 1),
-        "field_count": F.col("field_count") <= len(USER),
+        "subscription": f"{integer('subscription')} IN (0, 1)",
+        "field_count": f"field_count <= {len(USER)}",
     }
 
 
@@ -69,7 +71,7 @@ def rebuild_users(
         valid, rejected = split(checked)
         run_together(
             spark,
-            lambda: tables.core.replace(keep_latest_with_ties(valid, ["id"], updated_epoch())),
+            lambda: tables.core.replace(keep_latest_with_ties(valid, ["id"], UPDATED_EPOCH)),
             lambda: tables.invalid.replace(rejected),
         )
     return Loaded(tables.core.read(), tables.invalid.read(), *counts)
@@ -83,7 +85,7 @@ def merge_user_rows(rows: DataFrame, folders: LoadFolders, rules: Rules | None =
     """
     tables = user_tables(rows.sparkSession, folders, rules)
     before, quarantined = tables.core.read(), tables.invalid.read()
-    with cached(check(rows.select(*USER.names), tables.rules)) as checked:
+    with cached(check(rows.selectExpr(*USER.names), tables.rules)) as checked:
         valid, rejected = split(checked)
         run_together(
             rows.sparkSession,
@@ -105,22 +107,22 @@ def replay_rejected_users(spark: SparkSession, folders: LoadFolders, rules: Rule
         recovered, still_rejected = split(checked)
         tables.merge(recovered)
         tables.invalid.replace(still_rejected)
-    return changes(before, tables.core.read()).where(F.col("action") != "unchanged")
+    return changes(before, tables.core.read()).where("action <> 'unchanged'")
 
 
 def changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """The users of `after`, each with the `action` that led there and their `previous_country`."""
-    profile, stored = F.struct(*USER.names), F.col("stored")
-    action = (
-        F.when(stored.isNull(), "inserted").when(stored == profile, "unchanged").otherwise("updated")
-    )
-    return after.join(before.select("id", profile.alias("stored")), "id", "left").select(
-        *USER.names, action.alias("action"), stored["country"].alias("previous_country")
-    )
+    action = f"""CASE
+        WHEN stored IS NULL THEN 'inserted'
+        WHEN stored = {_WHOLE_ROW} THEN 'unchanged'
+        ELSE 'updated'
+    END AS action"""
+    both = after.join(before.selectExpr("id", f"{_WHOLE_ROW} AS stored"), "id", "left")
+    return both.selectExpr(*USER.names, action, "stored.country AS previous_country")
 
 
 def _with_new_rejects(quarantined: DataFrame, rejected: DataFrame) -> DataFrame:
-    profile = F.struct(*USER.names).alias("profile")
-    known = quarantined.select(profile).distinct()
-    new = rejected.select("*", profile).join(known, "profile", "left_anti").drop("profile")
+    known = quarantined.selectExpr(f"{_WHOLE_ROW} AS whole_row").distinct()
+    offered = rejected.selectExpr("*", f"{_WHOLE_ROW} AS whole_row")
+    new = salted_join(offered, known, ["whole_row"], "left_anti").drop("whole_row")
     return quarantined.unionByName(new, allowMissingColumns=True)

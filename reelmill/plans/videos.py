@@ -1,7 +1,6 @@
 """The incremental catalogue load, which keeps one row per video."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reelmill.domain.videos import video_rules
 from reelmill.operators.ranking import keep_latest
@@ -21,7 +20,7 @@ STORED_VIDEO = schema(
 
 def latest_listings(rows: DataFrame) -> DataFrame:
     """Per video, the last line of the file whose name sorts last, whenever that file landed."""
-    return keep_latest(rows, ["id"], [F.col("file_name"), F.col("position")])
+    return keep_latest(rows, ["id"], ["file_name", "position"])
 
 
 def load_videos_by_file(
@@ -41,4 +40,4 @@ def load_videos_by_file(
         invalid_schema=REJECTED_VIDEO,
     )
     load_by_file(spark, folders, VIDEO, tables, mask, files_per_batch)
-    return tables.loaded()
+    return tables.finish()

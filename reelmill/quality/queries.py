@@ -1,12 +1,11 @@
 """Validation and the quality reports, each run on the delivered tables in a folder."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reelmill.domain.events import event_rules
-from reelmill.domain.users import updated_epoch, user_rules
+from reelmill.domain.users import UPDATED_EPOCH, user_rules
 from reelmill.domain.videos import video_rules
-from reelmill.operators.validation import FAILED_RULES, Rules, check, is_valid
+from reelmill.operators.validation import FAILED_RULES, IS_VALID, Rules, check
 from reelmill.plans.full_load import write_split
 from reelmill.quality import reports
 from reelmill.schemas import EVENT, USER, VIDEO
@@ -39,7 +38,7 @@ def validation_rule_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest valid row of each user."""
-    return Delivery(spark, data_dir).users.withColumn("updated_epoch", updated_epoch())
+    return Delivery(spark, data_dir).users.selectExpr("*", f"{UPDATED_EPOCH} AS updated_epoch")
 
 
 def duplicate_user_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,6 +82,6 @@ def _verdicts(rows: DataFrame, rules: Rules) -> DataFrame:
     """Write the valid and the rejected rows as two tables, and return them together."""
     scratch = Scratch(rows.sparkSession, "validation")
     paths = scratch.path("core"), scratch.path("invalid")
-    outputs = write_split(check(rows, rules), rows.columns, *paths)
-    both = outputs.core.withColumn(FAILED_RULES, F.lit("")).union(outputs.invalid)
-    return both.select(*rows.columns, is_valid().alias("is_valid"), FAILED_RULES)
+    valid, rejected = write_split(check(rows, rules), rows.columns, *paths)
+    both = valid.selectExpr("*", f"'' AS {FAILED_RULES}").union(rejected)
+    return both.selectExpr(*rows.columns, f"{IS_VALID} AS is_valid", FAILED_RULES)

@@ -2,17 +2,17 @@
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from reelmill.domain.events import CREATED, event_rules, valid_events
-from reelmill.domain.users import updated_epoch, user_rules
-from reelmill.domain.videos import creation_epoch, valid_videos, video_rules
+from reelmill.domain.users import UPDATED_EPOCH, user_rules
+from reelmill.domain.videos import CREATION_EPOCH, valid_videos, video_rules
+from reelmill.functions.sql import each, named, quoted
 from reelmill.functions.time import DAY, HOUR, epoch_seconds, floor_to
 from reelmill.operators.validation import Rules, passes, rule_report
 from reelmill.schemas import EVENT, USER
 from reelmill.sources.json_events import decode_events
-from reelmill.sources.json_records import ends_inside_record, is_closing_row, scan_files
+from reelmill.sources.json_records import ENDS_INSIDE_RECORD, IS_CLOSING_ROW, scan_files
 from reelmill.storage.scratch import materialize
 
 
@@ -30,27 +30,27 @@ def validation_rule_report(
 
 def duplicate_user_ids(versions: DataFrame) -> DataFrame:
     """Ids with several valid rows. More than one `latest_distinct_rows` is a conflict."""
+    per_id = named(
+        row_count="sum(latest_rows)",
+        distinct_rows="sum(latest_distinct_rows)",
+        latest="max(struct(latest_epoch, latest_rows, latest_distinct_rows))",
+    )
     return (
         versions.groupBy(*USER.names)
         .count()
-        .groupBy("id", updated_epoch().alias("latest_epoch"))
-        .agg(F.sum("count").alias("latest_rows"), F.count("*").alias("latest_distinct_rows"))
+        .groupBy("id", *named(latest_epoch=UPDATED_EPOCH))
+        .agg(*named(latest_rows="sum(count)", latest_distinct_rows="count(*)"))
         .groupBy("id")
-        .agg(
-            F.sum("latest_rows").alias("row_count"),
-            F.sum("latest_distinct_rows").alias("distinct_rows"),
-            F.max(F.struct("latest_epoch", "latest_rows", "latest_distinct_rows")).alias("latest"),
-        )
-        .where(F.col("row_count") > 1)
+        .agg(*per_id)
+        .where("row_count > 1")
         .select("id", "row_count", "distinct_rows", "latest.*")
     )
 
 
 def dedup_events(events: DataFrame) -> DataFrame:
     """Each distinct event once, with its number of `copies` and its first arrival."""
-    return events.groupBy(*EVENT.names).agg(
-        F.count("*").alias("copies"), epoch_seconds(F.min("received_at")).alias("first_received")
-    )
+    first_received = epoch_seconds("min(received_at)")
+    return events.groupBy(*EVENT.names).agg(*named(copies="count(*)", first_received=first_received))
 
 
 def orphan_references(
@@ -60,14 +60,11 @@ def orphan_references(
 
     def orphans(rows: DataFrame, column: str, targets: DataFrame, rules: Rules) -> DataFrame:
         wanted = rows.groupBy(column).count().toDF("missing_id", "referring_rows")
-        delivered = targets.groupBy(F.col("id").alias("missing_id")).agg(
-            F.max(passes(rules).eqNullSafe(True)).alias("accepted")
-        )
+        accepted = named(accepted=f"max({passes(rules)} IS TRUE)")
         return (
-            wanted.join(delivered, "missing_id", "left")
-            .where(~F.col("accepted").eqNullSafe(True))
-            .withColumn("was_rejected", F.col("accepted").isNotNull())
-            .drop("accepted")
+            wanted.join(targets.groupBy(*named(missing_id="id")).agg(*accepted), "missing_id", "left")
+            .where("accepted IS NOT TRUE")
+            .selectExpr("missing_id", "referring_rows", "accepted IS NOT NULL AS was_rejected")
         )
 
     events, videos = valid_events(event_rows), valid_videos(video_rows)
@@ -82,42 +79,39 @@ def orphan_references(
 def creation_mismatches(videos: DataFrame, events: DataFrame) -> DataFrame:
     """Videos whose first catalogue row and first `created` event tell different stories."""
 
-    def first(rows: DataFrame, video: str, time: Column, creator: str, side: str) -> DataFrame:
-        creation = F.struct(time.alias(f"{side}_time"), F.col(creator).alias(f"{side}_creator"))
-        per_video = rows.groupBy(F.col(video).alias("video_id"))
-        return per_video.agg(F.min(creation).alias("first")).select("video_id", "first.*")
-
-    catalogue = first(videos, "id", creation_epoch(), "creator_id", "catalogue")
-    creations = events.where(F.col("event") == CREATED)
-    log = first(creations, "video_id", F.col("timestamp"), "user_id", "log")
-    issue = (
-        F.when(F.col("catalogue_time").isNull(), "not_in_catalogue")
-        .when(F.col("log_time").isNull(), "not_in_log")
-        .when(F.col("catalogue_creator") != F.col("log_creator"), "creator_differs")
-        .when(F.col("catalogue_time") != F.col("log_time"), "time_differs")
-    )
+    def first(rows: DataFrame, video: str, time: str, creator: str, side: str) -> DataFrame:
+        creation = f"min(struct({time} AS {side}_time, {creator} AS {side}_creator))"
+        per_video = rows.groupBy(*named(video_id=video)).agg(*named(creation=creation))
+        return per_video.select("video_id", "creation.*")
+
+    catalogue = first(videos, "id", CREATION_EPOCH, "creator_id", "catalogue")
+    creations = events.where(f"event = {quoted(CREATED)}")
+    log = first(creations, "video_id", "timestamp", "user_id", "log")
+    issue = """CASE
+        WHEN catalogue_time IS NULL THEN 'not_in_catalogue'
+        WHEN log_time IS NULL THEN 'not_in_log'
+        WHEN catalogue_creator <> log_creator THEN 'creator_differs'
+        WHEN catalogue_time <> log_time THEN 'time_differs'
+    END AS issue"""
     stories = ["catalogue_creator", "catalogue_time", "log_creator", "log_time"]
-    return (
-        catalogue.join(log, "video_id", "full")
-        .select("video_id", issue.alias("issue"), *stories)
-        .where(F.col("issue").isNotNull())
-    )
+    both = catalogue.join(log, "video_id", "full")
+    return both.selectExpr("video_id", issue, *stories).where("issue IS NOT NULL")
 
 
 def late_event_report(events: DataFrame) -> DataFrame:
     """Per UTC day of arrival, how many events came late or are dated in the future."""
-    received = epoch_seconds(F.col("received_at"))
-    delay = F.col("delay")
+    counts = named(
+        events="count(*)",
+        over_hour=f"count_if(delay > {HOUR})",
+        over_day=f"count_if(delay > {DAY})",
+        from_future="count_if(delay < 0)",
+        max_delay="max(delay)",
+    )
     return (
-        events.withColumn("delay", received - F.col("timestamp"))
-        .groupBy(floor_to(received, DAY).alias("day_start"))
-        .agg(
-            F.count("*").alias("events"),
-            F.count_if(delay > HOUR).alias("over_hour"),
-            F.count_if(delay > DAY).alias("over_day"),
-            F.count_if(delay < 0).alias("from_future"),
-            F.max(delay).alias("max_delay"),
-        )
+        events.selectExpr(f"{epoch_seconds('received_at')} AS received", "timestamp")
+        .select(*named(day_start=floor_to("received", DAY), delay="received - timestamp"))
+        .groupBy("day_start")
+        .agg(*counts)
     )
 
 
@@ -128,38 +122,32 @@ def event_file_audit(files: DataFrame) -> DataFrame:
     so files are never compared with each other.
     """
     # Closing rows pass through the decoder as broken records, so the files are scanned only once.
-    outline = F.struct(
-        (F.col("record_no") - 1).alias("records"), ends_inside_record().alias("truncated")
-    )
-    valid = passes(event_rules()).eqNullSafe(True)
-    copies = (
-        decode_events(scan_files(files))
-        .groupBy("file_name", F.when(is_closing_row(), outline).alias("outline"), *EVENT.names)
-        .count()
+    outline = named(
+        records=f"if({IS_CLOSING_ROW}, record_no - 1, NULL)", truncated=ENDS_INSIDE_RECORD
     )
+    copies = decode_events(scan_files(files)).groupBy("file_name", *outline, *EVENT.names).count()
     copies = materialize(copies, "event-copies")
+    valid = f"({passes(event_rules())} IS TRUE)"
     counts = copies.groupBy("file_name").agg(
-        F.max("outline.records").alias("records"),
-        F.max("outline.truncated").alias("truncated"),
-        F.sum(F.when(valid, F.col("count"))).alias("valid_events"),
-        F.sum(F.when(~valid & F.col("outline").isNull(), F.col("count"))).alias("invalid_events"),
-        F.count_if(valid).alias("distinct_events"),
+        *each("max", "records", "truncated"),
+        *named(
+            valid_events=f"sum(if({valid}, count, 0))",
+            invalid_events=f"sum(if({valid} OR records IS NOT NULL, 0, count))",
+            distinct_events=f"count_if({valid})",
+        ),
     )
     first_sightings = (
-        copies.where(valid)
+        valid_events(copies)
         .groupBy(*EVENT.names)
-        .agg(F.min("file_name").alias("file_name"))
+        .agg(*each("min", "file_name"))
         .groupBy("file_name")
-        .agg(F.count("*").alias("new_events"))
-    )
-    return (
-        counts.join(first_sightings, "file_name", "left")
-        .fillna(0)
-        .withColumn("seen_before", F.col("distinct_events") - F.col("new_events"))
-        .drop("new_events")
+        .agg(*named(new_events="count(*)"))
     )
+    seen_before = "distinct_events - coalesce(new_events, 0) AS seen_before"
+    audit = counts.join(first_sightings, "file_name", "left")
+    return audit.selectExpr(*counts.columns, seen_before)
 
 
 def _stacked(parts: dict[str, DataFrame], label: str) -> DataFrame:
-    labelled = [rows.select(F.lit(name).alias(label), "*") for name, rows in parts.items()]
+    labelled = [rows.selectExpr(f"{quoted(name)} AS {label}", "*") for name, rows in parts.items()]
     return reduce(DataFrame.unionByName, labelled)

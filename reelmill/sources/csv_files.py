@@ -1,6 +1,6 @@
 """CSV files under an explicit schema. No line is lost, and each row keeps its raw text."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructField, StructType
 
@@ -36,13 +36,14 @@ def parse_csv(lines: DataFrame, schema: StructType) -> DataFrame:
     """
     as_text = ", ".join(f"`{name}` string" for name in [*schema.names, "_misfit"])
     options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_misfit"}
-    texts = F.col("_texts")
-    values = {field.name: _typed(texts[field.name], field) for field in schema}
-    malformed = texts["_misfit"].isNotNull()
-    for name, value in values.items():
-        malformed |= texts[name].isNotNull() & value.isNull()
-    parsed = lines.withColumn("_texts", F.from_csv("line", as_text, options))
-    return parsed.withColumns({**values, "malformed": malformed}).drop("_texts")
+    texts = {field: f"_texts.`{field.name}`" for field in schema}
+    unreadable = [f"({text} IS NOT NULL AND `{f.name}` IS NULL)" for f, text in texts.items()]
+    return (
+        lines.withColumn("_texts", F.from_csv("line", as_text, options))
+        .selectExpr("*", *[_typed(text, field) for field, text in texts.items()])
+        .selectExpr("*", f"_texts._misfit IS NOT NULL OR {' OR '.join(unreadable)} AS malformed")
+        .drop("_texts")
+    )
 
 
 def read_delimited(
@@ -57,12 +58,11 @@ def read_delimited(
     lines = read_lines(spark.read, folder, mask)
     first = with_position(lines).orderBy("file_name", "position").first()
     body = lines if first is None else lines.where(F.col("line") != first.line)
-    texts = F.col("_texts")
-    values = {field.name: _typed(F.get(texts, place), field) for place, field in enumerate(schema)}
-    parsed = body.withColumn("_texts", F.split("line", ","))
-    return parsed.withColumns({**values, "field_count": F.size(texts)}).drop("_texts")
+    values = [_typed(f"get(_texts, {place})", field) for place, field in enumerate(schema)]
+    parsed = body.selectExpr("*", "split(line, ',') AS _texts")
+    return parsed.selectExpr("*", *values, "size(_texts) AS field_count").drop("_texts")
 
 
-def _typed(text: Column, field: StructField) -> Column:
+def _typed(text: str, field: StructField) -> str:
     value = integer(text) if isinstance(field.dataType, IntegralType) else text
-    return value.try_cast(field.dataType)
+    return f"try_cast({value} AS {field.dataType.simpleString()}) AS `{field.name}`"

@@ -1,10 +1,10 @@
 """Events from JSON records. A record is one event, or an envelope whose `events` list has many."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from reelmill.domain.events import TAG_SEPARATOR, event_rules
 from reelmill.functions import json
+from reelmill.functions.sql import quoted
 from reelmill.operators.validation import FAILED_RULES, Rules, failed_rules
 from reelmill.sources.json_records import JSON_MASK
 from reelmill.sources.text_files import Reader, read_lines
@@ -12,10 +12,20 @@ from reelmill.sources.text_files import Reader, read_lines
 # The reason given for a record that is not strict JSON.
 BROKEN_RECORD = "json"
 
+# How the JSON value of each key becomes the column of the same name.
+_FIELDS = {
+    "user_id": json.as_integer("user_id"),
+    "video_id": json.as_integer("video_id"),
+    "event": json.as_string("event"),
+    "timestamp": json.as_integer("timestamp"),
+    "tags": f"array_join({json.as_strings('tags')}, {quoted(TAG_SEPARATOR)})",
+    "comment": json.as_string("comment"),
+}
+
 
 def read_json_lines(reader: Reader, folder: str, mask: str = JSON_MASK) -> DataFrame:
     """`file_name` and `record` for each non-blank line of the matching files."""
-    return read_lines(reader, folder, mask).select("file_name", F.col("line").alias("record"))
+    return read_lines(reader, folder, mask).selectExpr("file_name", "line AS record")
 
 
 def decode_events(records: DataFrame) -> DataFrame:
@@ -26,26 +36,19 @@ def decode_events(records: DataFrame) -> DataFrame:
     """
     json.allow_repeated_keys(records.sparkSession)
     origin = [name for name in records.columns if name != "record"]
-    record, envelope, event = F.col("_record"), F.col("_envelope"), F.col("_event")
+    # For a named column here, Spark would add a filter that parses every record twice more.
+    events = "posexplode(coalesce(_envelope, array(_record))) AS (_place, _event)"
     return (
-        records.select(*origin, json.parse_object(F.col("record")).alias("_record"))
-        .withColumn("_envelope", json.list_at(record, "events"))
-        .select(
-            *origin,
-            record.isNull().alias("broken"),
-            envelope.isNotNull().cast("long").alias("_first_no"),
-            F.coalesce(envelope, F.array(record)).alias("_events"),
-        )
-        .select(*origin, "broken", "_first_no", F.posexplode("_events").alias("_place", "_event"))
-        .select(
+        records.selectExpr("*", f"{json.parse_sealed('record')} AS _sealed")
+        .selectExpr(*origin, f"{json.only_object('_sealed', 'record')} AS _record")
+        .selectExpr("*", f"{json.list_at('_record', 'events')} AS _envelope")
+        .selectExpr("*", "_record IS NULL AS broken", "bigint(_envelope IS NOT NULL) AS _first_no")
+        .selectExpr(*origin, "broken", "_first_no", events)
+        .selectExpr("*", *[f"{json.value_at('_event', key)} AS {key}" for key in _FIELDS])
+        .selectExpr(
             *origin,
-            (F.col("_first_no") + F.col("_place")).alias("event_no"),
-            json.integer_at(event, "user_id").alias("user_id"),
-            json.integer_at(event, "video_id").alias("video_id"),
-            json.string_at(event, "event").alias("event"),
-            json.integer_at(event, "timestamp").alias("timestamp"),
-            F.array_join(json.strings_at(event, "tags"), TAG_SEPARATOR).alias("tags"),
-            json.string_at(event, "comment").alias("comment"),
+            "_first_no + _place AS event_no",
+            *[f"{typed} AS {key}" for key, typed in _FIELDS.items()],
             "broken",
         )
     )
@@ -53,6 +56,5 @@ def decode_events(records: DataFrame) -> DataFrame:
 
 def checked_events(records: DataFrame, rules: Rules | None = None) -> DataFrame:
     """The decoded events with their verdict in `failed_rules`."""
-    reasons = failed_rules(rules or event_rules())
-    verdict = F.when(F.col("broken"), BROKEN_RECORD).otherwise(reasons)
-    return decode_events(records).withColumn(FAILED_RULES, verdict).drop("broken")
+    verdict = f"if(broken, {quoted(BROKEN_RECORD)}, {failed_rules(rules or event_rules())})"
+    return decode_events(records).selectExpr("*", f"{verdict} AS {FAILED_RULES}").drop("broken")

@@ -14,10 +14,10 @@ import re
 from itertools import islice
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from reelmill.functions.sql import named
 from reelmill.session import shuffle_partitions
 from reelmill.sources.text_files import read_chunks, read_whole_files
 from reelmill.storage.scratch import Saved, Scratch
@@ -37,6 +37,10 @@ _NEXT_STOP = re.compile(r'(?:[^{}"]++|"(?:[^"\\]++|\\.)*+")*+(.?)', re.DOTALL)
 # A state is twice the depth, plus 1 inside a string.
 _BETWEEN_RECORDS, _IN_RECORD = 0, 2
 
+IS_CLOSING_ROW = "(end_state IS NOT NULL)"
+# Of a closing row, whether the text was cut off; null for other rows.
+ENDS_INSIDE_RECORD = f"(end_state <> {_BETWEEN_RECORDS})"
+
 _PIECE = pa.schema(
     {
         "file_name": "string",
@@ -70,32 +74,20 @@ def split_records(files: DataFrame) -> DataFrame:
 def scan_files(files: DataFrame) -> DataFrame:
     """The records of each file, then a closing row with the unfinished rest, which may be empty.
 
-    Only the closing row has an `end_state`. The records of a large file are spread over the
-    cluster, so that they are decoded side by side.
+    Only the closing row has an `end_state`. Decoding a record costs far more than shuffling it,
+    so the records are spread evenly, whatever the sizes of their files.
     """
-    is_large = F.octet_length("content") > LARGE_FILE_BYTES
-    tasks = shuffle_partitions(files.sparkSession)
-    spread = _cut_whole(files.where(is_large)).repartition(tasks, "file_name", "record_no")
-    pieces = _cut_whole(files.where(~is_large)).union(spread)
-    return pieces.select("file_name", "record_no", "record", "end_state")
-
-
-def is_closing_row() -> Column:
-    return F.col("end_state").isNotNull()
-
-
-def ends_inside_record() -> Column:
-    """Of a closing row, whether the text was cut off."""
-    return F.col("end_state") != _BETWEEN_RECORDS
+    pieces = _cut_whole(files).select("file_name", "record_no", "record", "end_state")
+    return pieces.repartition(shuffle_partitions(files.sparkSession), "file_name", "record_no")
 
 
 def _finished(pieces: DataFrame) -> DataFrame:
-    return pieces.where(~is_closing_row()).select("file_name", "record_no", "record")
+    return pieces.where(f"NOT {IS_CLOSING_ROW}").select("file_name", "record_no", "record")
 
 
 def _cut_whole(files: DataFrame) -> DataFrame:
-    start = {"chunk": F.lit(0), "state": F.lit(_BETWEEN_RECORDS), "records_before": F.lit(0)}
-    return _cut(files.withColumns(start))
+    start = "0 AS chunk", f"{_BETWEEN_RECORDS} AS state", "0 AS records_before"
+    return _cut(files.selectExpr("*", *start))
 
 
 def _cut(chunks: DataFrame, closing_rows_only: bool = False) -> DataFrame:
@@ -139,8 +131,8 @@ def _cut(chunks: DataFrame, closing_rows_only: bool = False) -> DataFrame:
         while some := list(islice(rows, _ROWS_PER_BATCH)):
             yield pa.record_batch(list(zip(*some)), schema=_PIECE)
 
-    text = F.make_valid_utf8("content")
-    given = chunks.select("file_name", "chunk", text, "state", "records_before")
+    text = "make_valid_utf8(content)"
+    given = chunks.selectExpr("file_name", "chunk", text, "state", "records_before")
     return given.mapInArrow(cut, from_arrow_schema(_PIECE))
 
 
@@ -153,52 +145,53 @@ def _records_of_chunks(chunks: DataFrame) -> DataFrame:
     scratch = Scratch(chunks.sparkSession, "json-chunks")
     chunks = scratch.save(chunks).rows
     outline = _outline(chunks, scratch)
-    settled = F.bool_and("confirmed").over(Window.partitionBy("file_name"))
-    known = chunks.join(outline.rows.withColumn("settled", settled), ["file_name", "position"])
+    settled = "bool_and(confirmed) OVER (PARTITION BY file_name) AS settled"
+    known = chunks.join(outline.rows.selectExpr("*", settled), ["file_name", "position"])
     pieces = _cut(known.where("settled"))
     if outline.metrics["doubtful"]:
-        in_order = known.where(~F.col("settled")).repartition("file_name")
-        carried = in_order.sortWithinPartitions("file_name", "chunk").withColumn(
-            "state", F.when(F.col("chunk") == 1, _BETWEEN_RECORDS)
+        in_order = (
+            known.where("NOT settled")
+            .repartition("file_name")
+            .sortWithinPartitions("file_name", "chunk")
+            .drop("state")
+            .selectExpr("*", f"if(chunk = 1, {_BETWEEN_RECORDS}, NULL) AS state")
         )
-        pieces = pieces.union(_cut(carried))
+        pieces = pieces.union(_cut(in_order))
     pieces = scratch.save(pieces).rows
 
     record_key = ["file_name", "record_no"]
-    parts = pieces.where(~F.col("whole"))
-    texts = F.sort_array(F.collect_list(F.struct("chunk", "record")))["record"]
+    parts = pieces.where("NOT whole")
     joined = (
-        parts.join(parts.where(~is_closing_row()), record_key, "left_semi")
+        parts.join(parts.where(f"NOT {IS_CLOSING_ROW}"), record_key, "left_semi")
         .groupBy(*record_key)
-        .agg(F.array_join(texts, "").alias("record"))
+        .agg(*named(record="array_join(sort_array(collect_list((chunk, record))).record, '')"))
     )
     return _finished(pieces.where("whole")).unionByName(joined)
 
 
 def _outline(chunks: DataFrame, scratch: Scratch) -> Saved:
-    """Per chunk: its number, start `state` and `records_before`, and if the state is `confirmed`."""
-    in_order = Window.partitionBy("file_name").orderBy("position")
-    guess = F.when(F.col("chunk") == 1, _BETWEEN_RECORDS).otherwise(_IN_RECORD)
-    numbered = chunks.select("file_name", "position", F.row_number().over(in_order).alias("chunk"))
-    doubtful, confirmed = numbered.withColumn("state", guess), None
+    """Per chunk: its number, start `state` and `records_before`, and if that is `confirmed`."""
+    in_order = "OVER (PARTITION BY file_name ORDER BY position)"
+    handed_over = f"lag(end_state, 1, {_BETWEEN_RECORDS}) {in_order}"
+    numbered = chunks.selectExpr("file_name", "position", f"row_number() {in_order} AS chunk")
+    doubtful = numbered.selectExpr("*", f"if(chunk = 1, {_BETWEEN_RECORDS}, {_IN_RECORD}) AS state")
+    confirmed = None
     for _ in range(_MAX_PASSES):
         tried = chunks.join(doubtful, ["file_name", "position"])
-        ends = _cut(tried.withColumn("records_before", F.lit(0)), closing_rows_only=True).select(
-            "file_name", "chunk", "end_state", (F.col("record_no") - 1).alias("records")
-        )
-        scanned = doubtful.join(ends, ["file_name", "chunk"])
+        ends = _cut(tried.selectExpr("*", "0 AS records_before"), closing_rows_only=True)
+        counted = ends.selectExpr("file_name", "chunk", "end_state", "record_no - 1 AS records")
+        scanned = doubtful.join(counted, ["file_name", "chunk"])
         if confirmed is not None:
             scanned = scanned.union(confirmed.select(*scanned.columns))
-        handed_over = F.lag("end_state", default=_BETWEEN_RECORDS).over(in_order)
-        linked = scanned.withColumn("confirmed", F.col("state") == handed_over).withColumns(
-            {
-                "state": handed_over,
-                "records_before": F.sum("records").over(in_order) - F.col("records"),
-            }
+        linked = scanned.selectExpr(
+            "* EXCEPT (state)",
+            f"{handed_over} AS state",
+            f"state = {handed_over} AS confirmed",
+            f"sum(records) {in_order} - records AS records_before",
         )
-        outline = scratch.save(linked, doubtful=F.count_if(~F.col("confirmed")))
+        outline = scratch.save(linked, doubtful="count_if(NOT confirmed)")
         if not outline.metrics["doubtful"]:
             break
         confirmed = outline.rows.where("confirmed")
-        doubtful = outline.rows.where(~F.col("confirmed")).select(*doubtful.columns)
+        doubtful = outline.rows.where("NOT confirmed").select(*doubtful.columns)
     return outline

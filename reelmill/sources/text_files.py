@@ -1,13 +1,17 @@
 """Text files as rows that remember where they came from."""
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+from reelmill.functions.sql import named, quoted
 from reelmill.functions.text import is_blank, without_carriage_return
 
 Reader = DataFrameReader | DataStreamReader
 
+# Spark reports names as part of a URI, where, unlike in a web form, a plus is a plus.
+_FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"
+_SPLIT = "struct(_metadata.file_path, _metadata.file_block_start) AS split"
+
 
 def read_lines(reader: Reader, folder: str, mask: str) -> DataFrame:
     """The non-blank lines of the matching files. Large files are read by many tasks.
@@ -20,8 +24,8 @@ def read_lines(reader: Reader, folder: str, mask: str) -> DataFrame:
 def read_whole_files(spark: SparkSession, folder: str, mask: str, max_bytes: int) -> DataFrame:
     """One row of `file_name` and `content` per matching file of at most `max_bytes`."""
     files = spark.read.text(folder, wholetext=True, pathGlobFilter=mask)
-    small = files.where(F.col("_metadata.file_size") <= max_bytes)
-    return small.select(_file_name(), F.col("value").alias("content"))
+    small = files.where(f"_metadata.file_size <= {max_bytes}")
+    return small.selectExpr(_FILE_NAME, "value AS content")
 
 
 def read_chunks(
@@ -32,20 +36,20 @@ def read_chunks(
     Every chunk ends with the character `mark`, which is added at the end of a file that lacks it.
     """
     scan = spark.read.text(folder, lineSep=mark, pathGlobFilter=mask)
-    large = scan.where(F.col("_metadata.file_size") > above_bytes)
+    large = scan.where(f"_metadata.file_size > {above_bytes}")
     if large.isEmpty():
         return None
-    pieces = with_position(large.select(_file_name(), _split(), "value"))
-    chunk = F.col("position").withField("row", F.expr(f"position.row div {marks_per_chunk}"))
-    texts = F.sort_array(F.collect_list(F.struct("position.row", "value")))["value"]
-    content = F.concat(F.array_join(texts, mark), F.lit(mark))
-    return pieces.groupBy("file_name", chunk).agg(content).toDF("file_name", "position", "content")
+    pieces = with_position(large.selectExpr(_FILE_NAME, _SPLIT, "value"))
+    chunk = _position("position", f"position.row div {marks_per_chunk}")
+    texts = "sort_array(collect_list(struct(position.row, value))).value"
+    content = f"array_join({texts}, {quoted(mark)}) || {quoted(mark)}"
+    return pieces.groupBy("file_name", *named(position=chunk)).agg(*named(content=content))
 
 
 def tidy_lines(scan: DataFrame) -> DataFrame:
     """Turn a file scan's `value` into `file_name`, `line` and the `split` that held the line."""
-    line = without_carriage_return(F.col("value")).alias("line")
-    return scan.select(_file_name(), _split(), line).where(~is_blank(F.col("line")))
+    line = f"{without_carriage_return('value')} AS line"
+    return scan.selectExpr(_FILE_NAME, _SPLIT, line).where(f"NOT {is_blank('line')}")
 
 
 def with_position(lines: DataFrame) -> DataFrame:
@@ -54,15 +58,9 @@ def with_position(lines: DataFrame) -> DataFrame:
     A task reads a split from front to back, so counting its rows needs no shuffle, and gives
     the same order when the task is run again.
     """
-    position = F.col("split").withField("row", F.monotonically_increasing_id())
-    return lines.withColumn("position", position).drop("split")
-
-
-def _split() -> Column:
-    return F.struct("_metadata.file_path", "_metadata.file_block_start").alias("split")
+    position = _position("split", "monotonically_increasing_id()")
+    return lines.selectExpr("*", f"{position} AS position").drop("split")
 
 
-def _file_name() -> Column:
-    """Spark reports names as part of a URI, where, unlike in a web form, a plus is a plus."""
-    escaped = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
-    return F.url_decode(escaped).alias("file_name")
+def _position(split: str, row: str) -> str:
+    return f"struct({split}.file_path, {split}.file_block_start, {row} AS row)"

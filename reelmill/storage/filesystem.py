@@ -12,9 +12,9 @@ class FileSystem:
     """The file system that holds `path`."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(str(path)).getFileSystem(spark._jsc.hadoopConfiguration())
-        self._glob_filter = spark._jvm.org.apache.hadoop.fs.GlobFilter
+        self._glob_filter = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")
 
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))

@@ -7,9 +7,9 @@ import tempfile
 import uuid
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Observation, SparkSession
 
+from reelmill.functions.sql import named
 from reelmill.storage.filesystem import FileSystem, join
 
 
@@ -36,13 +36,12 @@ class Scratch:
     def path(self, name: str) -> str:
         return join(self.folder, name)
 
-    def save(self, rows: DataFrame, **metrics: Column) -> Saved:
+    def save(self, rows: DataFrame, **metrics: str) -> Saved:
         """Write `rows` and read them back. `metrics` are aggregates taken during the write."""
         name = uuid.uuid4().hex
         path = self._saved[name] = self.path(name)
         observation = Observation()
-        measures = [metric.alias(metric_name) for metric_name, metric in metrics.items()]
-        rows.observe(observation, F.count("*").alias("_rows"), *measures).write.parquet(path)
+        rows.observe(observation, *named(_rows="count(*)", **metrics)).write.parquet(path)
         measured = dict(observation.get)
         stored = self._spark.read.schema(rows.schema).parquet(path)
         return Saved(stored, name, measured.pop("_rows"), measured)

@@ -15,30 +15,39 @@ from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reelmill.operators.ranking import upsert
 from reelmill.storage.filesystem import FileSystem, join
 
+Merge = Callable[[DataFrame], DataFrame]
+
 _COMPLETE = "_SUCCESS"
 _MARK_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+_COMMIT_MASK = "{batch=,snapshot-}*"
 _COMMIT_NAME = re.compile(r"(?:batch=|snapshot-(?P<snapshot>\d+)-)(?P<batch>-?\d+)")
 _NO_BATCH = -1
 
 
 def overwrite(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the plain table at `path` and return what is now stored there."""
-    writer = rows.write.mode("overwrite").options(**_MARK_COMPLETE)
-    writer.partitionBy(*partition_by).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    _write(rows, path, partition_by)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).selectExpr(*rows.columns)
 
 
-def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_table(
+    spark: SparkSession, path: str, schema: StructType, merge: Merge | None = None
+) -> DataFrame:
     """The columns in `schema` of the plain or versioned table at `path`."""
     files = FileSystem(spark, path)
-    if any(_COMMIT_NAME.fullmatch(name) for name in files.folders(path)):
-        return VersionedTable(spark, path, schema).read()
-    return spark.read.schema(schema).parquet(path).select(*schema.names)
+    if any(_COMMIT_NAME.fullmatch(name) for name in files.folders(path, _COMMIT_MASK)):
+        return VersionedTable(spark, path, schema, merge=merge).read()
+    return spark.read.schema(schema).parquet(path).selectExpr(*schema.names)
+
+
+def _write(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    writer = rows.write.mode("overwrite").options(**_MARK_COMPLETE)
+    writer.partitionBy(*partition_by).parquet(path)
 
 
 class _Commit(NamedTuple):
@@ -54,7 +63,8 @@ class VersionedTable:
 
     `merge` folds stored and added rows into the table's rows, for example by summing counts. It
     is applied on reading, so a batch costs only its own size; after `compact_every` batches the
-    folded rows become a new snapshot. Without `merge`, rows are simply appended.
+    folded rows become a new snapshot. Without `merge`, rows are simply appended. If it leaves one
+    row per `key`, naming that lets untouched rows reach the next snapshot without a shuffle.
     """
 
     def __init__(
@@ -63,7 +73,8 @@ class VersionedTable:
         path: str,
         schema: StructType,
         *,
-        merge: Callable[[DataFrame], DataFrame] | None = None,
+        merge: Merge | None = None,
+        key: str | None = None,
         partition_by: Sequence[str] = (),
         compact_every: int = 16,
     ):
@@ -71,10 +82,13 @@ class VersionedTable:
         self._spark = spark
         self._schema = schema
         self._merge = merge
+        self._key = key
         self._partition_by = partition_by
         self._compact_every = compact_every
         self._files = FileSystem(spark, path)
         self._written: set[_Commit] = set()
+        # The live commits as of the last append, which saves a long stream from listing them.
+        self._appended_to: list[_Commit] | None = None
         if self._files.exists(join(path, _COMPLETE)):
             raise ValueError(f"{path} holds a plain table, which can only be overwritten")
 
@@ -86,15 +100,19 @@ class VersionedTable:
         commits = self._live_commits()
         rows = self._read(commits)
         folded = all(commit.snapshot for commit in commits)
-        return rows if folded or not self._merge else self._merge(rows).select(*rows.columns)
+        return rows if folded or not self._merge else self._merge(rows).selectExpr(*rows.columns)
 
     def read_unmerged(self) -> DataFrame:
         """The stored rows before `merge`, for callers that narrow them down first."""
         return self._read(self._live_commits())
 
+    def read_batch(self, batch_id: int) -> DataFrame:
+        """The rows that a batch added, until a snapshot has taken its place."""
+        return self._read([self._batch_commit(batch_id)])
+
     def append(self, rows: DataFrame, batch_id: int) -> bool:
         """Add a batch. Returns False, and writes nothing, if it is a repeat of the last one."""
-        commits = self._live_commits()
+        commits, self._appended_to = self._appended_to or self._live_commits(), None
         last_batch = commits[-1].batch if commits else _NO_BATCH
         if batch_id < last_batch:
             raise ValueError(
@@ -103,19 +121,32 @@ class VersionedTable:
             )
         if batch_id == last_batch:
             return False
-        self._commit(rows, _Commit(batch_id, 0, join(self.path, f"batch={batch_id}")))
+        added = self._batch_commit(batch_id)
+        self._commit(rows, added)
+        self._appended_to = [*commits, added]
         pending = 1 + sum(not commit.snapshot for commit in commits)
         if self._merge and pending >= self._compact_every:
-            self.replace(self.read())
+            self.compact()
         return True
 
+    def compact(self) -> None:
+        """Fold the batches after the last snapshot, if there are any, into a new one."""
+        commits = self._live_commits()
+        if all(commit.snapshot for commit in commits):
+            return
+        if self._key and commits[0].snapshot:
+            stored, changes = self._read(commits[:1]), self._read(commits[1:])
+            self.replace(upsert(stored, changes, self._key, self._merge))
+        else:
+            self.replace(self.read())
+
     def replace(self, rows: DataFrame) -> None:
         """Make `rows`, which may be computed from this table, its whole content.
 
         The version being replaced stays for readers that are under way. Still older commits
         are removed if this object wrote them.
         """
-        commits = self._live_commits()
+        commits, self._appended_to = self._live_commits(), None
         batch = commits[-1].batch if commits else _NO_BATCH
         number = commits[0].snapshot + 1 if commits else 1
         self._commit(rows, _Commit(batch, number, join(self.path, f"snapshot-{number}-{batch}")))
@@ -129,19 +160,22 @@ class VersionedTable:
         return [commit.path for commit in self._all_commits() if live and commit < live[0]]
 
     def _commit(self, rows: DataFrame, commit: _Commit) -> None:
-        overwrite(rows.select(*self._schema.names), commit.path, self._partition_by)
+        _write(rows.selectExpr(*self._schema.names), commit.path, self._partition_by)
         self._written.add(commit)
 
+    def _batch_commit(self, batch_id: int) -> _Commit:
+        return _Commit(batch_id, 0, join(self.path, f"batch={batch_id}"))
+
     def _read(self, commits: list[_Commit]) -> DataFrame:
         if not commits:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema]
-            return self._spark.range(0).select(*nulls).limit(0)
+            nulls = [f"cast(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in self._schema]
+            return self._spark.range(0).selectExpr(*nulls).limit(0)
         snapshots = [commit.path for commit in commits if commit.snapshot]
         batches = [commit.path for commit in commits if not commit.snapshot]
 
         def scan(paths: list[str], base: str) -> DataFrame:
             reader = self._spark.read.schema(self._schema).option("basePath", base)
-            return reader.parquet(*paths).select(*self._schema.names)
+            return reader.parquet(*paths).selectExpr(*self._schema.names)
 
         if not snapshots:
             return scan(batches, self.path)

@@ -1,28 +1,27 @@
 """Likes and comments as they arrive. Each job takes a stream of delivered event rows."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from reelmill.analytics.marts import TOP_VIDEOS
-from reelmill.domain.events import LIKE_KEY, is_comment, is_like, is_reaction, valid_events
+from reelmill.domain.events import IS_COMMENT, IS_LIKE, IS_REACTION, LIKE_KEY, valid_events
+from reelmill.functions.sql import each, named
 from reelmill.functions.time import DAY, HOUR, epoch_seconds, floor_to
 from reelmill.operators.ranking import top_per_group
 from reelmill.storage.tables import VersionedTable
+from reelmill.streaming.repeats import BATCH_TIME, first_deliveries
 from reelmill.streaming.runner import LiveTable, StreamJob
 
 
 def distinct_likes(event_rows: DataFrame, job: StreamJob) -> LiveTable:
     """Pass on each like once, however often and however late it is delivered."""
-    likes = valid_events(event_rows).where(is_like()).select(*LIKE_KEY).dropDuplicates()
+    likes = first_deliveries(valid_events(event_rows).where(IS_LIKE).select(*LIKE_KEY))
     table = VersionedTable(likes.sparkSession, job.path("distinct_likes"), likes.schema)
-    return job.append_to(table, likes, "append")
+    return job.append_to(table, likes, "update")
 
 
 def top_liked_videos(event_rows: DataFrame, job: StreamJob, count: int = TOP_VIDEOS) -> LiveTable:
     """Publish the most liked videos of all time after each batch."""
-    totals = valid_events(event_rows).where(is_like()).groupBy("video_id").count()
+    totals = valid_events(event_rows).where(IS_LIKE).groupBy("video_id").count()
     return _leaderboard(totals, [], "count", count, job, "top_liked_videos")
 
 
@@ -34,89 +33,108 @@ def trending_videos(
     count: int = TOP_VIDEOS,
 ) -> LiveTable:
     """Rank videos by their likes in windows of `length` seconds that start every `slide`."""
-    time = F.col("timestamp")
-    starts = F.sequence(floor_to(time - length, slide) + slide, floor_to(time, slide), F.lit(slide))
+    first, last = f"{floor_to(f'timestamp - {length}', slide)} + {slide}", floor_to("timestamp", slide)
     totals = (
         valid_events(event_rows)
-        .where(is_like())
-        .select(F.explode(starts).alias("window_start"), "video_id")
+        .where(IS_LIKE)
+        .selectExpr(f"explode(sequence({first}, {last}, {slide})) AS window_start", "video_id")
         .groupBy("window_start", "video_id")
-        .agg(F.count("*").alias("likes"))
+        .agg(*named(likes="count(*)"))
     )
     return _leaderboard(totals, ["window_start"], "likes", count, job, "trending_videos")
 
 
 def hourly_engagement(event_rows: DataFrame, job: StreamJob, grace: int = HOUR) -> LiveTable:
-    """Count likes and comments per hour and video.
+    """Count likes and comments per hour and video. A batch stores only what it adds.
 
     Those that arrive more than `grace` seconds after their hour has ended are `late_events`.
     """
-    keys, counts = ["hour_start", "video_id"], ["likes", "comments", "late_events"]
-    hour_start = floor_to(F.col("timestamp"), HOUR)
-    late = epoch_seconds(F.col("received_at"), ceiling=True) - (HOUR + grace) > hour_start
-    totals = (
+    keys = ["hour_start", "video_id"]
+    late = f"{epoch_seconds('received_at', ceiling=True)} - {HOUR + grace} > hour_start"
+    ones = {
+        "likes": f"bigint({IS_LIKE} AND NOT late)",
+        "comments": f"bigint({IS_COMMENT} AND NOT late)",
+        "late_events": "bigint(late)",
+    }
+    reactions = (
         valid_events(event_rows)
-        .where(is_reaction())
-        .groupBy(hour_start, "video_id")
-        .agg(F.count_if(is_like() & ~late), F.count_if(is_comment() & ~late), F.count_if(late))
-        .toDF(*keys, *counts)
+        .where(IS_REACTION)
+        .selectExpr("*", f"{floor_to('timestamp', HOUR)} AS hour_start")
+        .selectExpr("*", f"{late} AS late")
+        .select(*keys, *named(**ones))
     )
-    table = VersionedTable(
-        totals.sparkSession,
-        job.path("hourly_engagement"),
-        totals.schema,
-        merge=lambda rows: _newest_totals(rows, keys, counts),
-    )
-    return job.append_to(table, totals, "update")
+
+    def summed(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*keys).agg(*each("sum", *ones))
+
+    path = job.path("hourly_engagement")
+    table = VersionedTable(event_rows.sparkSession, path, reactions.schema, merge=summed)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        table.append(summed(batch), batch_id)
+
+    return LiveTable(job.start(reactions, "append", add), table)
 
 
 def like_comment_pairs(event_rows: DataFrame, job: StreamJob, within: int = HOUR) -> LiveTable:
     """Emit each like and comment of one user on one video that lie at most `within` apart.
 
-    The join key includes the slot of time, and a comment is offered to its own slot and both
-    neighbours. An event so meets only nearby partners, however busy the user is on that video.
+    State is kept per user, video and slot of twice that time, and a comment is offered to both
+    slots that it can reach. An event so meets only nearby partners, however busy the user is on
+    that video. A pair is emitted in the batch that brings the second of its two events.
     """
-    events = valid_events(event_rows)
-    slot = F.expr(f"timestamp div {within}")
-    likes = events.where(is_like()).select(*LIKE_KEY).dropDuplicates().withColumn("slot", slot)
-    comments = (
-        events.where(is_comment())
-        .select(*LIKE_KEY)
-        .dropDuplicates()
-        .withColumn("slot", F.explode(F.array(slot - 1, slot, slot + 1)))
-    )
-    likes = likes.withColumnRenamed("timestamp", "like_time")
-    comments = comments.withColumnRenamed("timestamp", "comment_time")
+    keys, width = ["user_id", "video_id"], 2 * within
+    own = f"timestamp div {width}"
+    neighbour = f"{own} + if(timestamp % {width} < {within}, -1, 1)"
+    slots = f"explode(if({IS_LIKE}, array({own}), array({own}, {neighbour}))) AS slot"
+
+    def known_before(sightings: str) -> str:
+        return f"filter({sightings}, seen -> seen.batch <> {BATCH_TIME}).timestamp"
+
+    partners = "if(array_contains(old_likes, like_time), new_comments, all_comments)"
     pairs = (
-        likes.join(comments, ["user_id", "video_id", "slot"])
-        .drop("slot")
-        .withColumn("time_diff", F.col("like_time") - F.col("comment_time"))
-        .where(F.abs("time_diff") <= within)
+        valid_events(event_rows)
+        .where(IS_REACTION)
+        .selectExpr(*keys, "event", slots, f"struct(timestamp, {BATCH_TIME} AS batch) AS seen")
+        .groupBy(*keys, "slot")
+        .agg(
+            *named(
+                likes=f"collect_set(if({IS_LIKE}, seen, NULL))",
+                comments=f"collect_set(if({IS_COMMENT}, seen, NULL))",
+            )
+        )
+        .where("size(likes) > 0 AND size(comments) > 0")
+        .selectExpr(
+            *keys,
+            "array_distinct(likes.timestamp) AS all_likes",
+            "array_distinct(comments.timestamp) AS all_comments",
+            f"{known_before('likes')} AS old_likes",
+            f"array_except(comments.timestamp, {known_before('comments')}) AS new_comments",
+        )
+        .selectExpr("*", "explode(all_likes) AS like_time")
+        .selectExpr(*keys, "like_time", f"explode({partners}) AS comment_time")
+        .selectExpr("*", "like_time - comment_time AS time_diff")
+        .where(f"abs(time_diff) <= {within}")
     )
     table = VersionedTable(pairs.sparkSession, job.path("like_comment_pairs"), pairs.schema)
-    return job.append_to(table, pairs, "append")
-
-
-def _newest_totals(rows: DataFrame, keys: Sequence[str], counts: Sequence[str]) -> DataFrame:
-    """Running counts only grow, so the greatest is the newest."""
-    return rows.groupBy(*keys).agg(*[F.max(name).alias(name) for name in counts])
+    return job.append_to(table, pairs, "update")
 
 
 def _leaderboard(
     totals: DataFrame, keys: list[str], measure: str, count: int, job: StreamJob, name: str
 ) -> LiveTable:
-    """Rank videos by running totals.
+    """Rank videos by running totals, which only grow.
 
     A new leader is an old one or one whose total just changed, so a batch ranks only those.
     """
 
     def ranked(rows: DataFrame) -> DataFrame:
-        return top_per_group(rows, keys, [F.desc(measure), "video_id"], count)
+        return top_per_group(rows, keys, f"{measure} DESC, video_id", count)
 
     table = VersionedTable(totals.sparkSession, job.path(name), ranked(totals).schema)
 
     def publish(changed: DataFrame, batch_id: int) -> None:
         contenders = table.read().unionByName(ranked(changed))
-        table.replace(ranked(_newest_totals(contenders, [*keys, "video_id"], [measure])))
+        table.replace(ranked(contenders.groupBy(*keys, "video_id").agg(*each("max", measure))))
 
     return LiveTable(job.start(totals, "update", publish), table)

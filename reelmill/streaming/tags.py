@@ -1,16 +1,19 @@
 """Tag tables that follow a stream of delivered event rows, in which edits come in any order."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from reelmill.domain.events import LIKE_KEY, is_like, is_tag_event, valid_events
-from reelmill.domain.tags import TagLog, is_carried, listed_tags, tag_summary
-from reelmill.operators.joins import rows_with_keys, salted_join
+from reelmill.domain.events import IS_LIKE, IS_TAG_EVENT, LIKE_KEY, valid_events
+from reelmill.domain.tag_log import TagLog
+from reelmill.domain.tags import IS_CARRIED, LISTED_TAGS, tag_summary
+from reelmill.functions.sql import each, named
+from reelmill.operators.joins import join_batch, rows_with_keys
 from reelmill.operators.ranking import keep_latest
+from reelmill.operators.skew import hot_keys
 from reelmill.schemas import LONG, TEXT, schema
 from reelmill.storage.scratch import Scratch
 from reelmill.storage.tables import VersionedTable
-from reelmill.streaming.runner import LiveTable, StreamJob
+from reelmill.streaming.repeats import first_deliveries
+from reelmill.streaming.runner import LiveTable, StreamJob, append_batch
 
 VIDEO_TAGS = schema(video_id=LONG, tag_count=LONG, tags=TEXT, last_edit=LONG, batch_id=LONG)
 CATEGORY_LIKES = schema(category=TEXT, count=LONG)
@@ -27,31 +30,30 @@ def video_tags(event_rows: DataFrame, job: StreamJob) -> LiveTable:
     spark = event_rows.sparkSession
 
     def last_mentions(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("video_id", "tag", "event").agg(F.max("timestamp").alias("timestamp"))
+        return rows.groupBy("video_id", "tag", "event").agg(*each("max", "timestamp"))
 
     def newest(rows: DataFrame) -> DataFrame:
-        return keep_latest(rows, ["video_id"], [F.col("batch_id")])
+        return keep_latest(rows, ["video_id"], ["batch_id"])
 
     memory = VersionedTable(spark, job.path("tag_edits"), _LAST_MENTION, merge=last_mentions)
-    table = VersionedTable(spark, job.path("video_tags"), VIDEO_TAGS, merge=newest)
+    table = VersionedTable(spark, job.path("video_tags"), VIDEO_TAGS, merge=newest, key="video_id")
 
     def apply_edits(mentions: DataFrame, batch_id: int) -> None:
         memory.append(last_mentions(mentions), batch_id)
-        touched = mentions.select("video_id").distinct()
-        carried = F.sort_array(F.collect_list(F.when(F.col("carried"), F.col("tag"))))
+        carried = "sort_array(collect_list(if(carried, tag, NULL)))"
         current = (
-            rows_with_keys(memory.read_unmerged(), touched)
+            rows_with_keys(memory.read_unmerged(), mentions.select("video_id").distinct())
             .groupBy("video_id", "tag")
-            .agg(is_carried().alias("carried"), F.max("timestamp").alias("edited"))
+            .agg(*named(carried=IS_CARRIED, edited="max(timestamp)"))
             .groupBy("video_id")
-            .agg(*tag_summary(carried), F.max("edited").alias("last_edit"))
+            .agg(*tag_summary(carried), *named(last_edit="max(edited)", batch_id=f"{batch_id}L"))
         )
-        table.append(current.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
+        table.append(current, batch_id)
 
     # An event without tags is still an edit, and is kept as a mention of the null tag.
-    tag = F.explode_outer(listed_tags()).alias("tag")
-    edits = valid_events(event_rows).where(is_tag_event())
-    mentions = edits.select("video_id", tag, "event", "timestamp")
+    tag = f"explode_outer({LISTED_TAGS}) AS tag"
+    edits = valid_events(event_rows).where(IS_TAG_EVENT)
+    mentions = edits.selectExpr("video_id", tag, "event", "timestamp")
     return LiveTable(job.start(mentions, "append", apply_edits), table)
 
 
@@ -60,53 +62,40 @@ def likes_by_category(event_rows: DataFrame, job: StreamJob) -> LiveTable:
 
     A batch can change the credit of its own likes, and of stored likes that are later than one of
     its edits to their video. It stores the difference between their credit with and without it.
-    The difference is stored before the events, so a repeated batch works out the same one.
     """
     spark = event_rows.sparkSession
-    events = (
+    events = first_deliveries(
         valid_events(event_rows)
-        .where(is_like() | is_tag_event())
-        .select(*LIKE_KEY, "event", F.when(is_tag_event(), F.col("tags")).alias("tags"))
-        .dropDuplicates()
+        .where(f"{IS_LIKE} OR {IS_TAG_EVENT}")
+        .selectExpr(*LIKE_KEY, "event", f"if({IS_LIKE}, NULL, tags) AS tags")
     )
 
     def summed(rows: DataFrame) -> DataFrame:
-        totals = rows.groupBy("category").agg(F.sum("count").alias("count"))
-        return totals.where(F.col("count") != 0)
+        return rows.groupBy("category").agg(*each("sum", "count")).where("count <> 0")
 
-    history = VersionedTable(spark, job.path("events"), events.schema)
+    history = VersionedTable(spark, job.path("events"), schema(events.schema, batch_id=LONG))
     mart = VersionedTable(spark, job.path("likes_by_category"), CATEGORY_LIKES, merge=summed)
     scratch = Scratch(spark, "category-likes")
 
     def revise(batch: DataFrame, batch_id: int) -> None:
-        new = scratch.save(batch)
-        old = scratch.save(_concerned(history.read(), new.rows))
-        mart.append(summed(_change_in_credit(old.rows, new.rows)), batch_id)
-        history.append(new.rows, batch_id)
-        scratch.release(new)
-        scratch.release(old)
-
-    return LiveTable(job.start(events, "append", revise), mart)
-
-
-def _concerned(history: DataFrame, new: DataFrame) -> DataFrame:
-    """The stored tag events of the videos in `new`, and their likes after its first edit."""
-    first_edit = F.min(F.when(is_tag_event(), F.col("timestamp"))).alias("first_edit")
-    touched = new.groupBy("video_id").agg(first_edit)
-    on_touched = rows_with_keys(history, touched.select("video_id"))
+        append_batch(history, batch.selectExpr("*", f"{batch_id}L AS batch_id"), batch_id)
+        concerned = scratch.save(_concerned(history, batch_id))
+        hot = hot_keys(concerned.rows, ["video_id"], concerned.count)
+        given = TagLog(concerned.rows, hot).credits()
+        withdrawn = TagLog(concerned.rows.where(f"batch_id < {batch_id}"), hot).credits()
+        change = given.select("tag", "likes").union(withdrawn.selectExpr("tag", "-likes"))
+        mart.append(summed(change.toDF(*CATEGORY_LIKES.names)), batch_id)
+        scratch.release(concerned)
+
+    return LiveTable(job.start(events, "update", revise), mart)
+
+
+def _concerned(history: VersionedTable, batch_id: int) -> DataFrame:
+    """A batch, all tag events of its videos, and their likes after its first edit of each."""
+    first_edit = named(first_edit=f"min(if({IS_TAG_EVENT}, timestamp, NULL))")
+    touched = history.read_batch(batch_id).groupBy("video_id").agg(*first_edit)
     return (
-        salted_join(on_touched, touched, ["video_id"])
-        .where(is_tag_event() | (F.col("timestamp") > F.col("first_edit")))
-        .select(*history.columns)
+        join_batch(history.read(), touched, ["video_id"])
+        .where(f"batch_id = {batch_id} OR {IS_TAG_EVENT} OR timestamp > first_edit")
+        .drop("first_edit")
     )
-
-
-def _change_in_credit(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Credit with the new events minus credit without, as two copies of each video in one log."""
-
-    def signed(events: DataFrame, sign: int) -> DataFrame:
-        return events.withColumn("video_id", F.struct("video_id", F.lit(sign).alias("sign")))
-
-    both = signed(old.unionByName(new), 1).union(signed(old, -1))
-    change = F.col("video_id.sign") * F.col("likes")
-    return TagLog(both).likes_per_period().select("tag", change).toDF(*CATEGORY_LIKES.names)

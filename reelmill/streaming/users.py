@@ -1,15 +1,14 @@
 """Per-user tables that follow a stream."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from reelmill.analytics.marts import public_reactions
-from reelmill.domain.events import is_reaction, valid_events
+from reelmill.domain.events import IS_REACTION, valid_events
 from reelmill.domain.users import current_users, valid_users
 from reelmill.domain.videos import public_listings
+from reelmill.functions.sql import each
 from reelmill.operators.joins import rows_with_keys
 from reelmill.schemas import LONG, TEXT, USER, schema
-from reelmill.session import cached
 from reelmill.storage.tables import VersionedTable
 from reelmill.streaming.runner import LiveTable, StreamJob
 
@@ -23,30 +22,27 @@ def user_stats(
     """Keep each user's likes and comments on public videos current.
 
     The current `users` and valid `videos` are stored at the first start and hold from then on, so
-    a restart cannot change what earlier batches meant. A batch stores only what it adds.
+    a restart cannot change what earlier batches meant. The mart starts with every user's name and
+    zeros. A batch stores only the counts that it adds, and those without a name are dropped.
     """
     spark = event_rows.sparkSession
-    counts = ["likes_count", "comments_count"]
-
-    def fixed(rows: DataFrame, name: str) -> DataFrame:
-        table = VersionedTable(spark, job.path(name), rows.schema)
-        if not table.exists():
-            table.replace(rows)
-        return table.read()
 
     def summed(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*names.columns).agg(*[F.sum(name).alias(name) for name in counts])
+        totals = *each("max", "fname", "lname"), *each("sum", "likes_count", "comments_count")
+        return rows.groupBy("user_id").agg(*totals).where("fname IS NOT NULL")
 
-    names = fixed(users.select(F.col("id").alias("user_id"), "fname", "lname"), "users")
-    listings = fixed(public_listings(videos), "public_listings")
+    public = public_listings(videos)
+    listings = VersionedTable(spark, job.path("public_listings"), public.schema)
+    if not listings.exists():
+        listings.replace(public)
     mart = VersionedTable(spark, job.path("user_stats"), USER_STATS, merge=summed)
     if not mart.exists():
-        mart.replace(names.withColumns({name: F.lit(0).cast("long") for name in counts}))
+        mart.replace(users.selectExpr("id", "fname", "lname", "0L", "0L").toDF(*USER_STATS.names))
 
     def add(reactions: DataFrame, batch_id: int) -> None:
-        mart.append(public_reactions(listings, reactions).join(names, "user_id"), batch_id)
+        mart.append(public_reactions(listings.read(), reactions).to(USER_STATS), batch_id)
 
-    reactions = valid_events(event_rows).where(is_reaction()).select("user_id", "video_id", "event")
+    reactions = valid_events(event_rows).where(IS_REACTION).select("user_id", "video_id", "event")
     return LiveTable(job.start(reactions, "append", add), mart)
 
 
@@ -60,18 +56,16 @@ def subscriber_counts(user_rows: DataFrame, job: StreamJob) -> LiveTable:
     group = ["country", "subscription"]
 
     def summed(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*group).agg(F.sum("users").alias("users")).where(F.col("users") != 0)
+        return rows.groupBy(*group).agg(*each("sum", "users")).where("users <> 0")
 
     counts = VersionedTable(spark, job.path("subscriber_counts"), SUBSCRIBER_COUNTS, merge=summed)
-    members = VersionedTable(spark, job.path("users"), USER, merge=current_users)
+    members = VersionedTable(spark, job.path("users"), USER, merge=current_users, key="id")
 
     def move(versions: DataFrame, batch_id: int) -> None:
-        with cached(current_users(versions)) as arrived:
-            stored = rows_with_keys(members.read_unmerged(), arrived.select("id"))
-            with cached(current_users(stored)) as before:
-                after = current_users(before.unionByName(arrived))
-                leaving = before.select(*group, F.lit(-1).alias("users"))
-                counts.append(summed(leaving.union(after.select(*group, F.lit(1)))), batch_id)
-            members.append(arrived, batch_id)
+        stored = rows_with_keys(members.read_unmerged(), versions.select("id").distinct())
+        leaving = current_users(stored).selectExpr(*group, "-1 AS users")
+        joining = current_users(stored.unionByName(versions)).selectExpr(*group, "1 AS users")
+        counts.append(summed(leaving.union(joining)), batch_id)
+        members.append(versions, batch_id)
 
     return LiveTable(job.start(valid_users(user_rows), "append", move), counts)

@@ -2,20 +2,23 @@
 
 from datetime import UTC, datetime
 
-from pyspark.sql import functions as F
-
-from reelmill.functions import text, time
+from reelmill.functions import sql, text, time
 
 
 def check(spark, function, data_type, expected):
     values = spark.createDataFrame([(value,) for value in expected], f"value {data_type}")
-    assert dict(values.select("value", function(F.col("value"))).collect()) == expected
+    assert dict(values.selectExpr("value", function("value")).collect()) == expected
 
 
 def epoch(*parts):
     return int(datetime(*parts, tzinfo=UTC).timestamp())
 
 
+def test_any_text_survives_quoting(spark):
+    texts = ["", "it's", "\\", "\\'", '"', "\\n\n", "\\%_", "${spark.app.name}", "\\u0041", "--/*"]
+    assert list(spark.range(1).selectExpr(*map(sql.quoted, texts)).first()) == texts
+
+
 def test_integers_are_a_sign_and_ascii_digits(spark):
     readable = {"0": 0, "+7": 7, "-007": -7, "0" * 30 + "1": 1, str(2**63 - 1): 2**63 - 1}
     unreadable = dict.fromkeys([None, "", " 1", "1\n", "1.0", "1e3", "--1", "١", str(2**63)])

@@ -6,7 +6,6 @@ from collections import Counter, defaultdict
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from reelmill.learning import queries, recommendations, segments, subscriptions, tag_suggestions
 from reelmill.schemas import EVENT, USER, VIDEO
@@ -104,7 +103,7 @@ def test_suggested_tags_beat_the_most_used_on_held_out_videos(spark, data_dir, s
 def test_the_tags_of_held_out_videos_are_not_learned(spark):
     videos = frame(spark, [video(1, "Red kite"), video(2, "red kite"), video(3, "?")], VIDEO)
     events = [event("created", 1, "birds", video=1), event("created", 1, "toys", video=2)]
-    held_out = F.col("video_id") == 2
+    held_out = "video_id = 2"
     suggested = tag_suggestions.suggest_video_tags(videos, frame(spark, events, EVENT), held_out)
     assert ranked_lists(suggested) == {1: ["birds"], 2: ["birds"], 3: ["birds"]}
 

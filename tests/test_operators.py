@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reelmill.operators import graph, overlaps, ranking, running, validation
 from reelmill.operators.joins import rows_with_keys, salted_join
 from reelmill.operators.pairs import count_shared
-from reelmill.operators.skew import HotKeys, hot_keys
+from reelmill.operators.skew import apply_by_key, hot_keys, with_group_totals
 from tests import brute_force
 from tests.support import assert_rows, rows_of
 
@@ -19,7 +19,7 @@ pytestmark = pytest.mark.usefixtures("everything_hot")
 
 def test_a_null_fails_its_rule_even_if_that_is_the_last(spark):
     rows = spark.createDataFrame([(1, 1), (1, None), (None, 0)], "a int, b int")
-    rules = {"a": F.col("a") > 0, "b": F.col("b") > 0}
+    rules = {"a": "a > 0", "b": "b > 0"}
     valid, rejected = validation.split(validation.check(rows, rules))
     assert_rows(valid, [(1, 1)])
     assert_rows(rejected, [(1, None, "b"), (None, 0, "a,b")])
@@ -32,19 +32,19 @@ def versions(spark):
 
 
 def test_the_latest_row_wins_and_null_loses_a_tie(versions):
-    latest = ranking.keep_latest(versions, ["id"], [F.col("time")])
+    latest = ranking.keep_latest(versions, ["id"], ["time"])
     assert_rows(latest, [(1, 5, "a"), (2, 1, None)])
 
 
 def test_ties_and_repeats_can_be_kept(versions):
-    latest = ranking.keep_latest_with_ties(versions, ["id"], F.col("time"))
+    latest = ranking.keep_latest_with_ties(versions, ["id"], "time")
     assert_rows(latest, [(1, 5, None), (1, 5, "a"), (1, 5, "a"), (2, 1, None)])
 
 
 @pytest.mark.parametrize("max_broadcast", [0, 100])
 def test_upsert_is_the_same_with_and_without_a_broadcast(spark, versions, max_broadcast):
     def latest(rows):
-        return ranking.keep_latest(rows, ["id"], [F.col("time")])
+        return ranking.keep_latest(rows, ["id"], ["time"])
 
     stored = spark.createDataFrame([(2, 9, "kept"), (3, 0, "untouched")], versions.schema)
     merged = ranking.upsert(stored, versions, "id", latest, max_broadcast)
@@ -85,24 +85,47 @@ def test_rows_are_found_by_key_with_and_without_a_broadcast(spark, facts, max_br
     assert rows_of(found.select("id")) == rows_of(facts.where("key < 2").select("id"))
 
 
+def test_the_parts_of_all_hot_keys_are_bounded_by_the_tasks(spark, facts):
+    hot = hot_keys(facts, ["key"])
+    assert_rows(facts.where(hot.is_hot).select("key").distinct(), [(0,), (None,)])
+    assert 8 <= sum(hot.parts_by_hash.values()) <= 64
+
+
+def test_group_totals_leave_the_rows_of_a_hot_key_where_they_are(spark, facts):
+    known = facts.where("key IS NOT NULL")
+    sizes = rows_of(known.select("key"))
+    totalled = with_group_totals(known, ["key"], size="count(*)")
+    expected = [(id, key, sizes[(key,)]) for id, key in known.collect()]
+    assert_rows(totalled.select("id", "key", "size"), expected)
+    assert len(rows_of(totalled.where("key = 0").select(F.spark_partition_id()))) > 1
+
+
 @pytest.mark.parametrize("cut", ["no key", "hot keys", "all keys"])
 def test_running_aggregates_do_not_depend_on_which_keys_are_cut(spark, cut):
     random = Random(0)
     times = random.sample(range(-200_000, 400_000, 2_400), 150)
-    rows = [(random.choice([0, time // 2_400 % 20]), time, random.choice([None, 1, 5, -2])) for time in times]
+    rows = [
+        (random.choice([0, time // 2_400 % 20]), time, random.choice([None, 1, 5, -2]))
+        for time in times
+    ]
     table = spark.createDataFrame(rows, "key long, time long, value long")
-    hot = {"no key": HotKeys(("key",), {}), "hot keys": hot_keys(table, ["key"]), "all keys": None}
-    value = F.col("value")
-    result = running.with_running(
-        table,
-        ["key"],
-        "time",
-        hot[cut],
-        before=running.earlier_sum(value),
-        after=running.later_sum(value),
-        highest=running.earlier_max(value),
-        lowest=running.later_min(value),
-    )
+
+    def measured(part, in_blocks):
+        return running.with_running(
+            part,
+            ["key"],
+            "time",
+            in_blocks,
+            before=running.earlier("sum", "value"),
+            after=running.later("sum", "value"),
+            highest=running.earlier("max", "value"),
+            lowest=running.later("min", "value"),
+        )
+
+    if cut == "hot keys":
+        result = apply_by_key(table, ["key"], measured)
+    else:
+        result = measured(table, cut == "all keys")
 
     def expected(key, time, value):
         known = [(t, v) for k, t, v in rows if k == key and v is not None]

@@ -91,7 +91,7 @@ def test_scratch_tables_lie_in_the_checkpoint_folder(spark, rows):
     scratch = Scratch(spark, "test")
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert scratch.folder.startswith(shared)
-    saved = scratch.save(rows(("a", 2), ("b", 3)), total=F.sum("n"))
+    saved = scratch.save(rows(("a", 2), ("b", 3)), total="sum(n)")
     assert (saved.count, saved.metrics) == (2, {"total": 5})
     assert_rows(saved.rows, [("a", 2), ("b", 3)])
     scratch.release(saved)
