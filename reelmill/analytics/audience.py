@@ -17,18 +17,34 @@ UNKNOWN = "unknown"
 
 def user_history(versions: DataFrame) -> DataFrame:
     """Each change of a profile with the period in which it held; `valid_to` is exclusive."""
-    previous = earlier("max", "struct(valid_from, profile)")
-    period = {"version_no": earlier("sum", "1", inclusive=True), "valid_to": later("min", "valid_from")}
+    period = {
+        "version_no": earlier("sum", "1", inclusive=True),
+        "valid_to": later("min", "valid_from"),
+    }
 
     def history(rows: DataFrame, is_hot: bool) -> DataFrame:
-        timed = with_running(versions_by_time(rows), ["id"], "valid_from", is_hot, previous=previous)
-        changes = timed.where("NOT profile <=> previous.profile").drop("previous")
-        periods = with_running(changes, ["id"], "valid_from", is_hot, **period)
+        changes = _with_previous(rows, is_hot).where("NOT profile <=> previous.profile")
+        periods = with_running(changes.drop("previous"), ["id"], "valid_from", is_hot, **period)
         return periods.select("id", "version_no", "profile.*", "valid_from", "valid_to")
 
     return apply_by_key(versions, ["id"], history)
 
 
+def subscription_changes(versions: DataFrame) -> DataFrame:
+    """Per week and country, how many subscriptions were `started` and `cancelled`.
+
+    A change is a version that differs from the one before it, so a user's first is none.
+    """
+
+    def switches(rows: DataFrame, is_hot: bool) -> DataFrame:
+        switched = "profile.subscription <> previous.profile.subscription"
+        return _with_previous(rows, is_hot).where(switched).select("valid_from", "profile.*")
+
+    counts = named(started=f"count_if({IS_SUBSCRIBER})", cancelled=f"count_if(NOT {IS_SUBSCRIBER})")
+    week = named(week_start=week_start("valid_from"))
+    return apply_by_key(versions, ["id"], switches).groupBy(*week, "country").agg(*counts)
+
+
 def user_sessions(events: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
     """Each user's visits, which end after more than `gap` seconds of silence.
 
@@ -98,7 +114,10 @@ def activity_by_subscription(versions: DataFrame, events: DataFrame) -> DataFram
     standing = earlier("max", "change", inclusive=True)
 
     def per_user(rows: DataFrame, is_hot: bool) -> DataFrame:
-        counted = rows.groupBy(*rows.columns).count() if is_hot else rows.selectExpr("*", "1 AS count")
+        if is_hot:
+            counted = rows.groupBy(*rows.columns).count()
+        else:
+            counted = rows.selectExpr("*", "1 AS count")
         return (
             with_running(counted, ["user_id"], "timestamp", is_hot, standing=standing)
             .where("event IS NOT NULL")
@@ -108,8 +127,10 @@ def activity_by_subscription(versions: DataFrame, events: DataFrame) -> DataFram
         )
 
     actions = events.select("user_id", "timestamp", "event")
+    timeline = actions.unionByName(changes, allowMissingColumns=True)
+    hot = hot_keys(events.select("user_id").union(versions.select("id")), ["user_id"])
     return (
-        apply_by_key(actions.unionByName(changes, allowMissingColumns=True), ["user_id"], per_user)
+        apply_by_key(timeline, ["user_id"], per_user, hot)
         .groupBy(*group)
         .agg(*named(events="sum(count)", users="count(*)"))
         .fillna(UNKNOWN)
@@ -140,3 +161,9 @@ def interest_match(users: DataFrame, events: DataFrame) -> DataFrame:
     )
     everyone = declared.select("user_id").join(counts, "user_id", "left").fillna(0)
     return everyone.selectExpr("*", "try_divide(matched_likes, likes) AS match_rate")
+
+
+def _with_previous(versions: DataFrame, is_hot: bool) -> DataFrame:
+    """Each user's `profile` per `valid_from` second, with the `previous` pair of the two."""
+    previous = earlier("max", "struct(valid_from, profile)")
+    return with_running(versions_by_time(versions), ["id"], "valid_from", is_hot, previous=previous)

@@ -72,7 +72,9 @@ def daily_activity(events: DataFrame) -> DataFrame:
     """
     by_type = {kind: f"count_if(event = {quoted(kind)})" for kind in EVENT_TYPES}
     totals = named(
-        events="sum(if(of_user, rows, 0))", users="count_if(of_user)", videos="count_if(NOT of_user)"
+        events="sum(if(of_user, rows, 0))",
+        users="count_if(of_user)",
+        videos="count_if(NOT of_user)",
     )
     return (
         events.selectExpr(
@@ -93,7 +95,7 @@ def nearest_like_per_comment(events: DataFrame) -> DataFrame:
     """Each comment with its author's closest like of that video; of two, the earlier one."""
     keys = ["user_id", "video_id"]
     liked_at = "if(liked, timestamp, NULL)"
-    neighbours = {"before": earlier("max", liked_at, inclusive=True), "after": later("min", liked_at)}
+    before, after = earlier("max", liked_at, inclusive=True), later("min", liked_at)
     nearest = "if(after - timestamp < timestamp - before, after, coalesce(before, after))"
 
     def matched(reactions: DataFrame, is_hot: bool) -> DataFrame:
@@ -101,7 +103,7 @@ def nearest_like_per_comment(events: DataFrame) -> DataFrame:
             *named(liked=f"max({IS_LIKE})", commented=f"max({IS_COMMENT})")
         )
         return (
-            with_running(seconds, keys, "timestamp", is_hot, **neighbours)
+            with_running(seconds, keys, "timestamp", is_hot, before=before, after=after)
             .where("commented")
             .selectExpr(*keys, "timestamp AS comment_time", f"{nearest} AS like_time")
             .selectExpr("*", "like_time - comment_time AS time_diff")

@@ -74,6 +74,11 @@ def user_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return audience.user_history(Delivery(spark, data_dir).user_versions)
 
 
+def subscription_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Subscriptions started and cancelled per week and country."""
+    return audience.subscription_changes(Delivery(spark, data_dir).user_versions)
+
+
 def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's visits."""
     return audience.user_sessions(Delivery(spark, data_dir).events)

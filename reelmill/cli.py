@@ -9,15 +9,15 @@ from pyspark.sql import SparkSession
 
 from reelmill import schemas
 from reelmill.analytics import queries as analytics_queries
-from reelmill.domain.users import user_rules
+from reelmill.domain.users import COUNTRIES, user_rules
 from reelmill.domain.videos import WATCH_URL_PREFIX, video_rules
 from reelmill.learning import queries as learning_queries
-from reelmill.plans import datamarts, full_load, hourly, users, videos
+from reelmill.plans import daily_likes, datamarts, events, full_load, hourly, users, videos
 from reelmill.plans import queries as mart_queries
-from reelmill.plans.lake import Lake
+from reelmill.plans.lake import CoreTables, Lake
 from reelmill.quality import queries as quality_queries
 from reelmill.session import session_builder
-from reelmill.storage.tables import overwrite, read_table
+from reelmill.storage.tables import VersionedTable, overwrite, read_table
 from reelmill.streaming import ingest
 from reelmill.streaming import likes as like_streams
 from reelmill.streaming import tags as tag_streams
@@ -50,16 +50,26 @@ _ARGUMENTS = {
     "output": {"help": "the folder to write to"},
     "stream": {"choices": sorted(STREAMS), "metavar": "stream", "help": "one of %(choices)s"},
     "feed": {"help": "the folder in which Parquet files of delivered rows arrive"},
+    "rows": {"help": "a Parquet table of delivered rows"},
+    "load_no": {"type": int, "help": "the number of this load, from 0 and rising"},
+    "table": {"help": "the folder of a table that is merged into"},
     "--data-dir": {"help": "for user_stats, the data folder with the core users and videos"},
     "--url-prefix": {"default": WATCH_URL_PREFIX, "help": "how a video's address must begin"},
     "--files-per-batch": {"type": int, "default": FILES_PER_BATCH},
     "--retry-delay": {"type": float, "default": hourly.RETRY_DELAY, "help": "in seconds"},
     "--deduplicate": {"action": "store_true", "help": "count repeated deliveries once"},
     "--credit-per-like": {"action": "store_true", "help": "count a like once per tag"},
-    "--countries": {"nargs": "+", "required": True, "help": "all countries now admitted"},
+    "--countries": {"nargs": "+", "default": COUNTRIES, "help": "the countries to admit"},
+    "--new-events-only": {"action": "store_true", "help": "append and archive event files"},
     "--interval": {"help": "keep running, with this time between batches, such as '1 minute'"},
 }
-_LOAD_OPTIONS = ("--url-prefix", "--files-per-batch", "--retry-delay")
+_LOAD_OPTIONS = (
+    "--countries",
+    "--url-prefix",
+    "--new-events-only",
+    "--files-per-batch",
+    "--retry-delay",
+)
 _MART_OPTIONS = ("--deduplicate", "--credit-per-like")
 
 
@@ -82,16 +92,22 @@ def _parser() -> ArgumentParser:
     add("run", _run, "data_dir", *_LOAD_OPTIONS, *_MART_OPTIONS)
     add("load", _load, "data_dir", *_LOAD_OPTIONS)
     add("marts", _marts, "data_dir", *_MART_OPTIONS)
-    add("users", _users, "data_dir", "--files-per-batch")
-    add("rebuild-users", _rebuild_users, "data_dir")
+    add("users", _users, "data_dir", "--countries", "--files-per-batch")
+    add("merge-users", _merge_users, "data_dir", "rows", "--countries")
+    add("rebuild-users", _rebuild_users, "data_dir", "--countries")
     add("replay-users", _replay_users, "data_dir", "--countries")
     add("videos", _videos, "data_dir", "--url-prefix")
     add("video-edits", _video_edits, "data_dir", "--url-prefix", "--files-per-batch")
     add("events", _events, "data_dir")
+    add("new-events", _new_events, "data_dir")
     add("event-lines", _event_lines, "data_dir")
     add("event-feed", _event_feed, "data_dir", *streaming)
+    add("daily-likes", _daily_likes, "rows", "output", "load_no")
     add("report", _report, "report", "tables_dir", "output")
     add("stream", _stream, "stream", "feed", "output", "--data-dir", *streaming)
+    add("export", _export, "table", "output")
+    add("compact", _compact, "table")
+    add("superseded", _superseded, "table")
     return parser
 
 
@@ -106,7 +122,9 @@ def _load(spark: SparkSession, args: Namespace) -> None:
     loads = hourly.run_loads(
         spark,
         args.data_dir,
+        countries=args.countries,
         url_prefix=args.url_prefix,
+        new_events_only=args.new_events_only,
         files_per_batch=args.files_per_batch,
         retry_delay=args.retry_delay,
     )
@@ -122,12 +140,22 @@ def _marts(spark: SparkSession, args: Namespace) -> None:
 
 def _users(spark: SparkSession, args: Namespace) -> None:
     """Merge new user files into the user tables and archive them."""
-    _load_one(spark, args, "users", users.load_users_by_file, files_per_batch=args.files_per_batch)
+    options = {"rules": user_rules(args.countries), "files_per_batch": args.files_per_batch}
+    _load_one(spark, args, "users", users.load_users_by_file, **options)
+
+
+def _merge_users(spark: SparkSession, args: Namespace) -> None:
+    """Merge a Parquet table of profile changes into the user tables."""
+    rows = spark.read.schema(schemas.USER).parquet(args.rows)
+    folders = Lake(args.data_dir).folders("users")
+    merged = users.merge_user_rows(rows, folders, user_rules(args.countries))
+    merged.groupBy("action").count().show()
 
 
 def _rebuild_users(spark: SparkSession, args: Namespace) -> None:
     """Replace the user tables from all unquoted files in the landing folder."""
-    _load_one(spark, args, "users", users.rebuild_users)
+    rules = users.delimited_user_rules(args.countries)
+    _load_one(spark, args, "users", users.rebuild_users, rules=rules)
 
 
 def _replay_users(spark: SparkSession, args: Namespace) -> None:
@@ -153,6 +181,11 @@ def _events(spark: SparkSession, args: Namespace) -> None:
     _load_one(spark, args, "events", full_load.load_events)
 
 
+def _new_events(spark: SparkSession, args: Namespace) -> None:
+    """Append new JSON files, in any layout, to the event tables and archive them."""
+    _load_one(spark, args, "events", events.load_events_by_file)
+
+
 def _event_lines(spark: SparkSession, args: Namespace) -> None:
     """Replace the event tables from all JSON files with one record per line."""
     _load_one(spark, args, "events", full_load.load_event_lines)
@@ -165,6 +198,12 @@ def _event_feed(spark: SparkSession, args: Namespace) -> None:
     ingest.ingest_events(spark, folders, **options).wait()
 
 
+def _daily_likes(spark: SparkSession, args: Namespace) -> None:
+    """Add the new likes in a table of events to the stored likes per video and day."""
+    rows = spark.read.schema(schemas.EVENT).parquet(args.rows)
+    daily_likes.refresh_daily_likes(rows, args.output, args.load_no)
+
+
 def _report(spark: SparkSession, args: Namespace) -> None:
     """Write one report or model result as a Parquet table."""
     overwrite(REPORTS[args.report](spark, args.tables_dir), args.output)
@@ -178,14 +217,28 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     elif start is user_streams.user_stats:
         if not args.data_dir:
             raise SystemExit("user_stats needs --data-dir")
-        lake = Lake(args.data_dir)
-        core_users = read_table(spark, lake.folders("users").core, schemas.USER)
-        core_videos = read_table(spark, lake.folders("videos").core, schemas.VIDEO)
-        start = partial(start, core_users, core_videos)
+        core = CoreTables(spark, Lake(args.data_dir).core)
+        start = partial(start, core.users, core.videos)
     rows = file_stream(spark, args.files_per_batch).schema(schema).parquet(args.feed)
     start(rows, StreamJob(args.output, args.interval)).wait()
 
 
+def _export(spark: SparkSession, args: Namespace) -> None:
+    """Write the current rows of a table as plain Parquet, for tools other than this library."""
+    overwrite(read_table(spark, args.table), args.output)
+
+
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Fold a table's batches into one snapshot. No job may be writing to it."""
+    VersionedTable.open(spark, args.table).compact()
+
+
+def _superseded(spark: SparkSession, args: Namespace) -> None:
+    """List the old versions of a table, for a retention job to expire."""
+    for folder in VersionedTable.open(spark, args.table).superseded():
+        print(folder)
+
+
 def _load_one(spark: SparkSession, args: Namespace, dataset: str, load: Callable, **options):
     loaded = load(spark, Lake(args.data_dir).folders(dataset), **options)
     hourly.reconcile({dataset: loaded}).show()

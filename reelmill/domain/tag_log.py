@@ -22,19 +22,28 @@ from reelmill.storage.scratch import Scratch
 _OPENING = 0
 # Activity is uneven over time, so a hot video gets more stretches than it needs parts.
 _STRETCHES_PER_PART = 16
+# A tag event makes more work than a like, because it starts a new set of all carried tags.
+_WORK = f"if({IS_LIKE}, 1, 20)"
 
 
 class TagLog:
-    """The likes and tag events in a table of valid events. `hot` are its hot videos, if known."""
+    """The likes and tag events in a table of valid events.
 
-    def __init__(self, events: DataFrame, hot: HotKeys | None = None):
+    `hot` are its hot videos, if they are known, and `scratch` is where to keep their rows.
+    """
+
+    def __init__(
+        self, events: DataFrame, hot: HotKeys | None = None, scratch: Scratch | None = None
+    ):
         events = events.where(f"{IS_LIKE} OR {IS_TAG_EVENT}")
-        hot = hot_keys(events, ["video_id"]) if hot is None else hot
+        hot = hot_keys(events, ["video_id"], weight=_WORK) if hot is None else hot
         ordinary = _entries(events.where(f"NOT {hot.is_hot}"))
         self._entries = ordinary.selectExpr("*", "0L AS slice", "0L AS likes_beyond")
         self._keys = ["video_id"]
         if hot:
-            self._entries = self._entries.unionByName(_sliced(events.where(hot.is_hot), hot))
+            scratch = scratch or Scratch(events.sparkSession, "hot-videos")
+            sliced = _sliced(events.where(hot.is_hot), hot, scratch)
+            self._entries = self._entries.unionByName(sliced)
             self._keys.append("slice")
         self._in_slice = f"PARTITION BY {', '.join(self._keys)}"
         self._tasks = shuffle_partitions(events.sparkSession)
@@ -153,13 +162,13 @@ def _entries(events: DataFrame) -> DataFrame:
     )
 
 
-def _sliced(events: DataFrame, hot: HotKeys) -> DataFrame:
+def _sliced(events: DataFrame, hot: HotKeys, scratch: Scratch) -> DataFrame:
     """The entries of hot videos with their `slice`, and the `likes_beyond` its stretch of time.
 
     Of the slices of one stretch only the first counts the likes beyond, so they weigh once.
     """
     # Repeats are merged first, since no slicing can part them.
-    merged = Scratch(events.sparkSession, "hot-videos").save(
+    merged = scratch.save(
         _entries(events)
         .groupBy("video_id", "timestamp", "liked", "user_id", "tag")
         .agg(*named(removal="max(removal)", tag_events="sum(tag_events)")),

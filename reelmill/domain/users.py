@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from reelmill.functions.sql import named, one_of
 from reelmill.functions.text import matches
 from reelmill.functions.time import parse_dotted_time
-from reelmill.operators.ranking import keep_latest
+from reelmill.operators.merging import Merge
 from reelmill.operators.validation import Rules, passes
 from reelmill.schemas import USER
 
@@ -24,6 +24,8 @@ IS_SUBSCRIBER = "subscription = '1'"
 # The different tags in which a user declares an interest; null if the field is.
 INTERESTS = "array_distinct(array_remove(split(categories, ';'), ''))"
 
+LATEST_VERSION = Merge.latest(USER.names, ["id"], [UPDATED_EPOCH])
+
 
 def user_rules(countries: Collection[str] = COUNTRIES) -> Rules:
     """What a profile version must satisfy to enter the core table."""
@@ -45,7 +47,7 @@ def valid_users(rows: DataFrame) -> DataFrame:
 
 def current_users(versions: DataFrame) -> DataFrame:
     """The latest of each user's valid versions. When a version arrived plays no part."""
-    return keep_latest(versions.selectExpr(*USER.names), ["id"], [UPDATED_EPOCH])
+    return LATEST_VERSION(versions.selectExpr(*USER.names))
 
 
 def versions_by_time(versions: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ def video_rules(url_prefix: str = WATCH_URL_PREFIX) -> Rules:
         "url": matches("url", re.escape(url_prefix) + VIDEO_CODE_PATTERN),
         "creation_timestamp": f"{CREATION_EPOCH} > 0",
         "creator_id": "creator_id IS NOT NULL",
-        "private": "private IN (0, 1)",
+        "private": "try_cast(private AS int) IN (0, 1)",
     }
 
 

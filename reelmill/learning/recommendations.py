@@ -1,8 +1,9 @@
 """Recommend videos from what users of similar taste liked lately.
 
-Each user belongs to the communities of the few tags that are most typical of their likes, and a
-little to that of the whole site. A community ranks all videos by their share of its members'
-recent likes. A video's score for a user is the best such share, weighted by their membership.
+A video's topic is the most widely used of its tags. Each user belongs to the communities of the few
+topics that are most typical of their likes, and a little to that of the whole site. A community
+ranks all videos by their share of its members' recent likes. A video's score for a user is the
+best such share, weighted by their membership.
 
 A user with n likes therefore finds their best k unseen videos among the first n + k of their
 communities' rankings. So the lists are exact without scoring every video for every user, and the
@@ -38,10 +39,10 @@ class Settings:
 
     count: int = 10
     half_life: int = 3 * WEEK
-    communities_per_user: int = 5
+    communities_per_user: int = 3
     # Added to a community's likes, so that a tiny one cannot be sure of itself.
     smoothing: float = 20.0
-    # Everyone's membership of the whole site. Those of a user's tags add up to 1.
+    # Everyone's membership of the whole site. Those of a user's topics add up to 1.
     site_membership: float = 0.2
 
 
@@ -57,11 +58,12 @@ def recommend_videos(events: DataFrame, as_of: int, settings: Settings = Setting
     likes = scratch.save(pairs.agg(*named(weight=freshness)))
     users = scratch.save(likes.rows.groupBy("user_id").agg(*named(liked="count(*)")))
 
-    tagged = salted_join(likes.rows, current_tags(past), ["video_id"])
+    tagged = salted_join(likes.rows, _topics(scratch.save(current_tags(past))), ["video_id"])
     liked_tags = scratch.save(tagged.groupBy("user_id", "tag").count())
     members = scratch.save(_memberships(liked_tags, users, settings)).rows
-    votes = salted_join(likes.rows, members, ["user_id"]).groupBy("tag", "video_id")
-    rankings = _rankings(scratch.save(votes.agg(*named(votes="sum(weight * membership)"))), settings)
+    ballots = salted_join(likes.rows, members, ["user_id"]).groupBy("tag", "video_id")
+    votes = scratch.save(ballots.agg(*named(votes="sum(weight * membership)")))
+    rankings = scratch.save(_rankings(votes, settings)).rows
 
     needed = f"explode(sequence(0, liked + {settings.count - 1})) AS place"
     spread = members.repartition(shuffle_partitions(events.sparkSession), "user_id", "tag")
@@ -77,8 +79,15 @@ def recommend_videos(events: DataFrame, as_of: int, settings: Settings = Setting
     return top_per_group(unseen, ["user_id"], "score DESC, video_id", settings.count)
 
 
+def _topics(carried: Saved) -> DataFrame:
+    """Each tagged video with the one `tag` that is its topic."""
+    common = hot_keys(carried.rows, ["tag"], carried.count)
+    counted = with_group_totals(carried.rows, ["tag"], common, videos="count(*)")
+    return top_per_group(counted, ["video_id"], "videos DESC, tag", 1).select("video_id", "tag")
+
+
 def _memberships(liked_tags: Saved, users: Saved, settings: Settings) -> DataFrame:
-    """Each user's `membership` of the site and of their most typical tags by TF-IDF."""
+    """Each user's `membership` of the site and of their most typical topics by TF-IDF."""
     common = hot_keys(liked_tags.rows, ["tag"], liked_tags.count)
     typical = with_group_totals(liked_tags.rows, ["tag"], common, fans="count(*)").selectExpr(
         "user_id", "tag", f"count * ln({users.count + 1} / fans) AS affinity"

@@ -1,22 +1,25 @@
 """Divide users into segments by the tags of what they like, with k-means."""
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import Normalizer
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmill.domain.events import IS_LIKE
 from reelmill.domain.tag_log import TagLog
+from reelmill.domain.tags import tag_mentions
 from reelmill.functions.sql import each, named
-from reelmill.operators.joins import salted_join
+from reelmill.operators.joins import counted_join
 from reelmill.operators.ranking import top_per_group
 from reelmill.operators.skew import hot_keys
 from reelmill.schemas import schema
-from reelmill.storage.scratch import Saved, Scratch
+from reelmill.storage.scratch import Scratch
 
 SEGMENTS = 12
 
 # Every task holds the centres, so they get an axis for this many tags at most, the most widely
-# liked. Any further tags share one more axis. Reported distances use every tag on its own.
+# used. Any further tags share one more axis. Reported distances use every tag on its own.
 _MAX_AXES = 20_000
 # Learning ends when no centre moves further than this. Profiles have length 1.
 _TOLERANCE = 0.01
@@ -28,80 +31,72 @@ def user_taste_segments(events: DataFrame, segments: int = SEGMENTS, seed: int =
     A user's profile is their distinct likes per tag, scaled to length 1.
     """
     scratch = Scratch(events.sparkSession, "segments")
-    profiles = scratch.save(_profiles(events))
-    vectors = scratch.save(_vectors(profiles.rows, scratch.save(_axes(profiles.rows))))
-    if vectors.count > 1:
+    axes = scratch.save(_axes(events))
+    profiles = scratch.save(_with_features(_profiles(events, axes.rows), axes.count + 1))
+    if profiles.count > 1:
         learner = KMeans(k=segments, seed=seed, maxIter=40, tol=_TOLERANCE, predictionCol="segment")
-        assigned = learner.fit(vectors.rows).transform(vectors.rows)
+        members = learner.fit(profiles.rows).transform(profiles.rows)
     else:
-        assigned = vectors.rows.selectExpr("*", "0 AS segment")
-    return _with_distances(scratch.save(assigned.drop("features")).rows, profiles.count)
-
-
-def _profiles(events: DataFrame) -> DataFrame:
-    """One row per user and tag, with its `weight` and the user's number of `tagged_likes`."""
+        members = profiles.rows.selectExpr("*", "0 AS segment")
+    return _with_distances(members, scratch)
+
+
+def _axes(events: DataFrame) -> DataFrame:
+    """The most widely used tags, numbered from 1."""
+    used = tag_mentions(events).groupBy("tag").count()
+    return top_per_group(used, [], "count DESC, tag", _MAX_AXES).selectExpr("tag", "rank AS axis")
+
+
+def _profiles(events: DataFrame, axes: DataFrame) -> DataFrame:
+    """Per user, the `entries` of likes per tag, their `length`, and the `tagged_likes`."""
+    likes = TagLog(events).likes_with_tags().select("user_id", "tags")
+    if not hot_keys(events.where(IS_LIKE), ["user_id"]):
+        # One shuffle then serves both aggregates.
+        likes = likes.repartition("user_id")
+    per_user = named(
+        entries="sort_array(collect_list(struct(axis, tag, likes)))",
+        length="sqrt(sum(pow(likes, 2)))",
+        on_shared_axis="bigint(sqrt(sum(if(axis IS NULL, pow(likes, 2), 0))))",
+        tagged_likes="sum(as_first_tag)",
+    )
     return (
-        TagLog(events)
-        .likes_with_tags()
-        .selectExpr("user_id", "posexplode(tags) AS (place, tag)")
+        likes.selectExpr("user_id", "posexplode(tags) AS (place, tag)")
         .groupBy("user_id", "tag")
         .agg(*named(likes="count(*)", as_first_tag="count_if(place = 0)"))
-        .selectExpr(
-            "user_id",
-            "tag",
-            "likes / sqrt(sum(pow(likes, 2)) OVER (PARTITION BY user_id)) AS weight",
-            "sum(as_first_tag) OVER (PARTITION BY user_id) AS tagged_likes",
-        )
-    )
-
-
-def _axes(profiles: DataFrame) -> DataFrame:
-    """The most widely liked tags, numbered from 1."""
-    common = top_per_group(profiles.groupBy("tag").count(), [], "count DESC, tag", _MAX_AXES)
-    return common.selectExpr("tag", "rank AS axis")
-
-
-def _vectors(profiles: DataFrame, axes: Saved) -> DataFrame:
-    """One row per user, with the profile as `entries` and as a sparse vector in `features`."""
-    own = "filter(entries, entry -> entry.axis > 0)"
-    indices = f"array_prepend({own}.axis, 0)"
-    values = f"array_prepend({own}.weight, on_shared_axis)"
-    return (
-        profiles.join(F.broadcast(axes.rows), "tag", "left")
-        .groupBy("user_id", "tagged_likes")
-        .agg(
-            *named(
-                entries="sort_array(collect_list(struct(axis, tag, weight)))",
-                on_shared_axis="sqrt(sum(if(axis IS NULL, weight * weight, 0)))",
-            )
-        )
-        .withColumn("features", _sparse_vector(axes.count + 1, indices, values))
+        .join(F.broadcast(axes), "tag", "left")
+        .groupBy("user_id")
+        .agg(*per_user)
     )
 
 
-def _sparse_vector(size: int, indices: str, values: str) -> Column:
-    """A vector from its stored form. No cast does that, but the JSON reader does, in the JVM."""
-    stored = f"struct(0 AS type, {size} AS size, {indices} AS indices, {values} AS values)"
+def _with_features(profiles: DataFrame, size: int) -> DataFrame:
+    """Add each profile as a sparse vector. No cast makes one, but the JSON reader does."""
+    own = "filter(entries, entry -> entry.axis IS NOT NULL)"
+    stored = f"""struct(0 AS type, {size} AS size,
+        array_prepend({own}.axis, 0) AS indices,
+        array_prepend({own}.likes, on_shared_axis) AS values)"""
     text = F.expr(f"to_json(struct({stored} AS vector))")
-    return F.from_json(text, schema(vector=VectorUDT()))["vector"]
+    counted = profiles.withColumn("counts", F.from_json(text, schema(vector=VectorUDT()))["vector"])
+    return Normalizer(inputCol="counts", outputCol="features").transform(counted).drop("counts")
 
 
-def _with_distances(members: DataFrame, entry_count: int) -> DataFrame:
+def _with_distances(members: DataFrame, scratch: Scratch) -> DataFrame:
     """For a profile p of length 1 and a mean m, the squared distance is 1 - 2 p.m + m.m.
 
     Both broadcasts have one row per segment.
     """
     user, cell = ["user_id", "tagged_likes", "segment"], ["segment", "tag"]
-    entries = members.selectExpr(*user, "inline(entries)")
-    means = (
-        entries.groupBy(*cell)
+    entries = members.selectExpr(*user, "length", "inline(entries)")
+    weights = entries.selectExpr(*user, "tag", "likes / length AS weight")
+    means = scratch.save(
+        weights.groupBy(*cell)
         .agg(*each("sum", "weight"))
         .join(F.broadcast(members.groupBy("segment").count()), "segment")
         .selectExpr(*cell, "weight / count AS mean")
-    )
+    ).rows
     mean_lengths = means.groupBy("segment").agg(*named(mean_squared="sum(mean * mean)"))
     return (
-        salted_join(entries, means, cell, hot=hot_keys(entries, cell, entry_count))
+        counted_join(weights, means, cell)
         .groupBy(*user)
         .agg(*named(product="sum(weight * mean)"))
         .join(F.broadcast(mean_lengths), "segment")

@@ -4,7 +4,7 @@ Iterations are saved to shared scratch space. That keeps plans short, survives t
 executors, and measures what the next iteration needs during the same write.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from reelmill.functions.sql import each, named
 from reelmill.operators.joins import MAX_BROADCAST_KEYS, salted_join
-from reelmill.operators.skew import hot_keys, with_group_totals
+from reelmill.operators.skew import HotKeys, hot_keys, with_group_totals
 from reelmill.storage.scratch import Saved, Scratch
 
 _STEPS_PER_SAVE = 4
@@ -104,35 +104,45 @@ def page_rank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
     stored = scratch.save(links)
     hot = hot_keys(stored.rows, ["source"], stored.count)
     counted = with_group_totals(stored.rows, ["source"], hot, out_links="count(*)")
-    shares = scratch.save(counted.selectExpr("source", "target", f"{damping}D / out_links AS share"))
-    ends = shares.rows.selectExpr("stack(2, source, 0, 0D, target, 1, share) AS (node, in_links, mass)")
-    nodes = scratch.save(ends.groupBy("node").agg(*each("sum", "in_links", "mass")), mass="sum(mass)")
-
-    arrived = nodes.rows.where("in_links > 0")
-    relays = salted_join(shares.rows, arrived.selectExpr("node AS source"), ["source"], "semi", hot)
-    # Joins would add these filters here and there. Stated once, all steps share one shuffle.
-    relays = scratch.save(relays).rows.where("source IS NOT NULL AND target IS NOT NULL")
-    history, totals = [nodes.rows.selectExpr("*", "1 AS step")], [nodes.metrics["mass"]]
-    for first in range(2, iterations + 1, _STEPS_PER_SAVE):
-        steps, arrivals = range(first, min(first + _STEPS_PER_SAVE, iterations + 1)), []
+    share = f"{damping}D / out_links AS share"
+    shares = scratch.save(counted.selectExpr("source", "target", share)).rows
+    ends = shares.selectExpr("stack(2, source, 0, 0D, target, 1, share) AS (node, in_links, mass)")
+    first_step = ends.groupBy("node").agg(*each("sum", "in_links", "mass"))
+    nodes = scratch.save(first_step, mass="sum(mass)")
+
+    reached = nodes.rows.where("in_links > 0")
+    relays = salted_join(shares, reached.selectExpr("node AS source"), ["source"], "semi", hot)
+    arrivals, totals = [nodes.rows.selectExpr("*", "1 AS step")], [nodes.metrics["mass"]]
+    for saved in _further_steps(scratch.save(relays).rows, reached, iterations, hot, scratch):
+        arrivals.append(saved.rows.selectExpr("node", "0 AS in_links", "mass", "step"))
+        totals.extend(saved.metrics[step] for step in sorted(saved.metrics, key=int))
+
+    grants = f"array({', '.join(f'{grant}D' for grant in _grants(totals, nodes.count or 1))})"
+    score = f"{grants}[0] + sum({grants}[step] * mass)"
+    per_node = reduce(DataFrame.union, arrivals).groupBy("node")
+    return per_node.agg(*named(in_links="sum(in_links)", score=score))
+
+
+def _further_steps(
+    relays: DataFrame, reached: DataFrame, last_step: int, hot: HotKeys, scratch: Scratch
+) -> Iterator[Saved]:
+    """The `mass` that reaches each `node` in each `step` from the second on, with step totals."""
+    # Joins would add these filters here and there. Stated once, the steps share one shuffle.
+    relays = relays.where("source IS NOT NULL AND target IS NOT NULL")
+    for first in range(2, last_step + 1, _STEPS_PER_SAVE):
+        steps, arrivals = range(first, min(first + _STEPS_PER_SAVE, last_step + 1)), []
         for step in steps:
-            senders = arrived.selectExpr("node AS source", "mass")
-            arrived = (
+            senders = reached.selectExpr("node AS source", "mass")
+            reached = (
                 salted_join(relays, senders, ["source"], hot=hot)
                 .groupBy(*named(node="target"))
                 .agg(*named(mass="sum(mass * share)"))
             )
-            arrivals.append(arrived.selectExpr("node", "0L AS in_links", "mass", f"{step} AS step"))
-        sums = {f"step_{step}": f"sum(if(step = {step}, mass, 0))" for step in steps}
-        saved = scratch.save(reduce(DataFrame.union, arrivals), **sums)
-        history.append(saved.rows)
-        totals += [saved.metrics[name] for name in sums]
-        arrived = saved.rows.where(f"step = {steps[-1]}")
-
-    grants = f"array({', '.join(f'{grant}D' for grant in _grants(totals, nodes.count or 1))})"
-    score = f"{grants}[0] + sum({grants}[step] * mass)"
-    per_node = reduce(DataFrame.union, history).groupBy("node")
-    return per_node.agg(*named(in_links="sum(in_links)", score=score))
+            arrivals.append(reached.selectExpr("*", f"{step} AS step"))
+        totals = {str(step): f"sum(if(step = {step}, mass, 0))" for step in steps}
+        saved = scratch.save(reduce(DataFrame.union, arrivals), **totals)
+        yield saved
+        reached = saved.rows.where(f"step = {steps[-1]}")
 
 
 def _grants(totals: Sequence[float | None], node_count: int) -> list[float]:

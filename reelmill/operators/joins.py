@@ -42,24 +42,24 @@ def salted_join(
     return split.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
-def join_batch(
-    stored: DataFrame,
-    batch: DataFrame,
+def counted_join(
+    facts: DataFrame,
+    lookup: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
     max_broadcast: int = MAX_BROADCAST_KEYS,
 ) -> DataFrame:
-    """Join a large stored table with a batch of narrow rows, one per key.
+    """Join a large table with a lookup of narrow rows that is usually small, but need not be.
 
-    The batch is counted. If it is small, it is broadcast and the table is only scanned.
+    The lookup is counted. If it is small, it is broadcast and the large table is only scanned.
     """
-    if batch.count() <= max_broadcast:
-        return stored.join(F.broadcast(batch), list(keys), how)
-    return salted_join(stored, batch, keys, how)
+    if lookup.count() <= max_broadcast:
+        return facts.join(F.broadcast(lookup), list(keys), how)
+    return salted_join(facts, lookup, keys, how)
 
 
 def rows_with_keys(
     stored: DataFrame, keys: DataFrame, max_broadcast: int = MAX_BROADCAST_KEYS
 ) -> DataFrame:
     """The rows of a large table that match a row of `keys` in all of its columns."""
-    return join_batch(stored, keys, keys.columns, "left_semi", max_broadcast)
+    return counted_join(stored, keys, keys.columns, "left_semi", max_broadcast)

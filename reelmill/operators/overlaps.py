@@ -11,7 +11,7 @@ from reelmill.operators.graph import both_directions
 from reelmill.operators.joins import salted_join
 from reelmill.operators.pairs import count_shared
 from reelmill.operators.ranking import top_per_group
-from reelmill.operators.running import later, with_running
+from reelmill.operators.running import earlier, later, with_running
 from reelmill.operators.skew import HotKeys, apply_by_key, hot_keys, with_group_totals
 from reelmill.storage.scratch import Scratch, materialize
 
@@ -37,7 +37,8 @@ def top_overlaps(
     but hubs are found among masks instead of among sets.
     """
     stored, large_sets, common_elements = _stored(sets)
-    sets = _with_size_from(stored, min_shared, large_sets)
+    sized = with_group_totals(stored, ["set_id"], large_sets, size="count(*)")
+    sets = sized.where(f"size >= {min_shared}")
     frequent = stored.groupBy("element").count().where(f"count > {hub_sets}")
     hubs = [hub for hub, _ in frequent.orderBy("count", "element", ascending=False).take(MAX_HUBS)]
 
@@ -105,15 +106,19 @@ def similar_sets(sets: DataFrame, threshold: float, min_size: int) -> DataFrame:
         return f"(ceil({size} * {least_share}D) - 1)"
 
     def ranked(part: DataFrame, is_hot: bool) -> DataFrame:
-        commoner = later("sum", "1")
-        return with_running(part, ["set_id"], "rarity", is_hot, "rarity.level", commoner=commoner)
+        counts = {"rarer": earlier("sum", "1"), "commoner": later("sum", "1")}
+        return with_running(part, ["set_id"], "rarity", is_hot, "rarity.level", **counts)
 
     level = f"frequency * {_RANK_BLOCKS} + pmod(xxhash64(element), {_RANK_BLOCKS})"
     counted = with_group_totals(sets, ["element"], common_elements, frequency="count(*)")
     rated = counted.selectExpr("set_id", f"struct({level} AS level, element) AS rarity")
+    if large_sets:
+        # Large sets are ranked apart and in two passes, each of which would count anew.
+        rated = materialize(rated, "rated-elements")
     rare = (
-        _with_size_from(apply_by_key(rated, ["set_id"], ranked, large_sets), min_size, large_sets)
-        .where(f"commoner >= {common_tail('size')}")
+        apply_by_key(rated, ["set_id"], ranked, large_sets)
+        .selectExpr("*", "rarer + 1 + commoner AS size")
+        .where(f"size >= {min_size} AND commoner >= {common_tail('size')}")
         .selectExpr("rarity.element", "struct(size, set_id) AS sized_set")
     )
 
@@ -137,8 +142,3 @@ def _stored(sets: DataFrame) -> tuple[DataFrame, HotKeys, HotKeys]:
     """The sets saved for the passes that follow, with their hot ids and their hot elements."""
     saved = Scratch(sets.sparkSession, "sets").save(sets.select("set_id", "element"))
     return saved.rows, *[hot_keys(saved.rows, [key], saved.count) for key in saved.rows.columns]
-
-
-def _with_size_from(sets: DataFrame, least: int, large_sets: HotKeys) -> DataFrame:
-    sized = with_group_totals(sets, ["set_id"], large_sets, size="count(*)")
-    return sized.where(f"size >= {least}")

@@ -54,17 +54,21 @@ class HotKeys:
         return f"if({self.is_hot}, map({entries})[{_hash(self.columns)}], 1)" if self else "1"
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], row_count: int | None = None) -> HotKeys:
+def hot_keys(
+    rows: DataFrame, keys: Sequence[str], row_count: int | None = None, weight: str = "1"
+) -> HotKeys:
     """Look for hot keys. This reads the key columns once and shuffles next to nothing.
 
-    Nothing is read if `row_count` is given and too small for any key to be hot.
+    Nothing is read if `row_count` is given and too small for any key to be hot. Where some rows
+    make more work than others, `weight` says for how many a row counts.
     """
     spark = rows.sparkSession
     limit = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(HOT_KEY_ROWS)))
     if row_count is not None and row_count <= limit:
         return HotKeys(tuple(keys), {}, limit)
     seen = min(1.0, _SIGHTINGS / limit)
-    sightings = rows.sample(seen, seed=0).groupBy(F.expr(_hash(keys))).count()
+    sampled = rows.sample(seen, seed=0).groupBy(F.expr(_hash(keys)))
+    sightings = sampled.agg(*named(count=f"sum({weight})"))
     busiest = sightings.where(f"count > {limit * seen}").orderBy("count", ascending=False)
     sizes = {key: count / seen for key, count in busiest.take(MAX_HOT_KEYS)}
     most_parts = _PARTS_PER_TASK * shuffle_partitions(spark)
@@ -100,7 +104,8 @@ def with_group_totals(
             # One row per hot key, so the broadcast has at most MAX_HOT_KEYS.
             return part.join(F.broadcast(part.groupBy(*keys).agg(*named(**aggregates))), list(keys))
         group = f"OVER (PARTITION BY {', '.join(keys)})"
-        return part.selectExpr("*", *[f"{sql} {group} AS {name}" for name, sql in aggregates.items()])
+        totals = [f"{aggregate} {group} AS {name}" for name, aggregate in aggregates.items()]
+        return part.selectExpr("*", *totals)
 
     return apply_by_key(rows, keys, totalled, hot)
 

@@ -9,7 +9,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.functions.sql import names_where, quoted
+from reelmill.functions.sql import named, names_where, quoted
+from reelmill.operators.ranking import top_per_group
 
 Rules = Mapping[str, str]
 
@@ -56,3 +57,16 @@ def rule_report(rows: DataFrame, rules: Rules) -> DataFrame:
     verdicts = check(rows, rules).groupBy(FAILED_RULES).count()
     per_rule = verdicts.selectExpr(f"array({', '.join(map(counts_of, rules))}) AS rules")
     return per_rule.selectExpr("inline(rules)")
+
+
+def rejected_values(rows: DataFrame, rules: Rules, count: int) -> DataFrame:
+    """For rules named after their columns, the `count` values that fail each most often."""
+    cells = ", ".join(f"{quoted(name)}, string({name}), {rule}" for name, rule in rules.items())
+    failures = (
+        rows.where(f"{passes(rules)} IS NOT TRUE")
+        .selectExpr(f"stack({len(rules)}, {cells}) AS (rule, value, passed)")
+        .where("passed IS NOT TRUE")
+        .groupBy("rule", "value")
+        .agg(*named(rows_failed="count(*)"))
+    )
+    return top_per_group(failures, ["rule"], "rows_failed DESC, value", count)

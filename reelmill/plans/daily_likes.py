@@ -2,28 +2,25 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmill.domain.events import LIKE_KEY, distinct_likes, valid_events
+from reelmill.domain.events import IS_LIKE, LIKE_KEY, distinct_likes, valid_events
 from reelmill.functions.sql import each, named
 from reelmill.functions.time import DAY, floor_to
 from reelmill.operators.joins import rows_with_keys
+from reelmill.operators.merging import Merge
 from reelmill.schemas import LONG, schema
-from reelmill.session import cached
 from reelmill.storage.filesystem import join
-from reelmill.storage.scratch import materialize
 from reelmill.storage.tables import VersionedTable
 
 DAY_KEY = ["day_start", "video_id"]
 
-_COUNTED_LIKE = schema(user_id=LONG, video_id=LONG, timestamp=LONG)
+_DAY_START = f"{floor_to('timestamp', DAY)} AS day_start"
+_COUNTED_LIKE = schema(user_id=LONG, video_id=LONG, timestamp=LONG, day_start=LONG)
 _DAILY_LIKES = schema(day_start=LONG, video_id=LONG, likes=LONG)
 
 
 def daily_likes_table(spark: SparkSession, folder: str) -> VersionedTable:
     """The table of `day_start`, `video_id` and `likes`. Each load stores only what it adds."""
-
-    def summed(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*DAY_KEY).agg(*each("sum", "likes"))
-
+    summed = Merge.summing(DAY_KEY, "likes")
     return VersionedTable(spark, join(folder, "daily_likes"), _DAILY_LIKES, merge=summed)
 
 
@@ -31,15 +28,24 @@ def refresh_daily_likes(event_rows: DataFrame, folder: str, load_no: int) -> Dat
     """Count the likes not seen before, each on its own day; return the table with `likes_added`.
 
     Loads have rising numbers from 0, and one that was interrupted is run again under its number.
-    The counts are stored before the likes are remembered, so that run finds the same new likes.
+    The counts are taken from the likes as remembered, so that run adds the same ones. Only the
+    remembered likes of the days that a load touches are compared with it.
     """
     spark = event_rows.sparkSession
     daily = daily_likes_table(spark, folder)
     counted = VersionedTable(spark, join(folder, "counted_likes"), _COUNTED_LIKE)
-    with cached(distinct_likes(valid_events(event_rows))) as delivered:
-        repeats = rows_with_keys(counted.read(), delivered)
-        new = materialize(delivered.join(repeats, list(LIKE_KEY), "left_anti"), "new-likes")
-    added = new.groupBy(*named(day_start=floor_to("timestamp", DAY)), "video_id").count()
-    daily.append(added.toDF(*DAY_KEY, "likes"), load_no)
-    counted.append(new, load_no)
-    return daily.read().join(added.toDF(*DAY_KEY, "likes_added"), DAY_KEY, "left").fillna(0)
+    likes = valid_events(event_rows).where(IS_LIKE)
+    new = distinct_likes(likes)
+    if counted.has_commits():
+        on_same_days = rows_with_keys(counted.read(), likes.selectExpr(_DAY_START).distinct())
+        new = new.join(on_same_days, list(LIKE_KEY), "left_anti")
+    counted.append(new.selectExpr("*", _DAY_START), load_no)
+    added = counted.read_batch(load_no).groupBy(*DAY_KEY).agg(*named(likes="count(*)"))
+    daily.append(added, load_no)
+    return (
+        daily.read_unmerged()
+        .selectExpr(*DAY_KEY, "likes", "0L AS likes_added")
+        .union(daily.read_batch(load_no).selectExpr(*DAY_KEY, "0L", "likes"))
+        .groupBy(*DAY_KEY)
+        .agg(*each("sum", "likes", "likes_added"))
+    )

@@ -2,20 +2,17 @@
 
 from collections.abc import Mapping
 from functools import partial, reduce
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmill.analytics import marts
-from reelmill.domain.users import current_users
 from reelmill.functions.sql import quoted
 from reelmill.operators.skew import hot_keys
-from reelmill.plans.videos import STORED_VIDEO, latest_listings
-from reelmill.schemas import EVENT, USER, VIDEO
+from reelmill.plans.lake import CoreTables
 from reelmill.session import run_together
 from reelmill.storage.filesystem import join
 from reelmill.storage.scratch import materialize
-from reelmill.storage.tables import overwrite, read_table
+from reelmill.storage.tables import overwrite
 
 # For each mart, the columns that name a row and the columns that measure it.
 MART_LAYOUTS = {
@@ -26,24 +23,6 @@ MART_LAYOUTS = {
 }
 
 
-class CoreTables(NamedTuple):
-    """Current users, valid videos and valid events."""
-
-    users: DataFrame
-    videos: DataFrame
-    events: DataFrame
-
-
-def read_core(spark: SparkSession, core_dir: str) -> CoreTables:
-    """The three core tables, whichever of the loads wrote them."""
-    videos = read_table(spark, join(core_dir, "videos"), STORED_VIDEO, latest_listings)
-    return CoreTables(
-        read_table(spark, join(core_dir, "users"), USER, current_users),
-        videos.selectExpr(*VIDEO.names),
-        read_table(spark, join(core_dir, "events"), EVENT),
-    )
-
-
 def build_datamarts(
     spark: SparkSession,
     core_dir: str,
@@ -57,7 +36,8 @@ def build_datamarts(
     With `deduplicate`, an event or a public listing that was delivered several times counts
     once. With `credit_per_like`, a like counts once per tag in the mart of likes by category.
     """
-    users, videos, events = read_core(spark, core_dir)
+    core = CoreTables(spark, core_dir)
+    users, videos, events = core.users, core.videos, core.events
     if deduplicate:
         videos = videos.select("id", "private").distinct()
         # The text of a comment tells events apart, but no mart needs it afterwards.

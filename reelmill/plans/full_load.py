@@ -72,8 +72,8 @@ def load_event_lines(
     return _replace_tables(checked, [*EVENT.names, "file_name"], folders)
 
 
-def _replace_tables(checked: DataFrame, core_columns: Sequence[str], folders: LoadFolders) -> Loaded:
+def _replace_tables(checked: DataFrame, columns: Sequence[str], folders: LoadFolders) -> Loaded:
     """Files are parsed once, and all of them before either table is touched."""
     with cached(checked):
         counts = checked.agg(*input_counts()).first()
-        return Loaded(*write_split(checked, core_columns, folders.core, folders.invalid), *counts)
+        return Loaded(*write_split(checked, columns, folders.core, folders.invalid), *counts)

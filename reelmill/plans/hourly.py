@@ -5,15 +5,17 @@ Starting it every hour is left to whatever scheduler the site uses.
 
 import logging
 import time
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from reelmill.domain.users import COUNTRIES, user_rules
 from reelmill.domain.videos import WATCH_URL_PREFIX, video_rules
+from reelmill.functions.sql import named, quoted
 from reelmill.functions.time import MINUTE
 from reelmill.plans.datamarts import build_datamarts
+from reelmill.plans.events import load_events_by_file
 from reelmill.plans.full_load import Loaded, load_events, load_videos
 from reelmill.plans.lake import Lake
 from reelmill.plans.users import load_users_by_file
@@ -28,15 +30,22 @@ def run_loads(
     spark: SparkSession,
     data_dir: str,
     *,
+    countries: Collection[str] = COUNTRIES,
     url_prefix: str = WATCH_URL_PREFIX,
+    new_events_only: bool = False,
     files_per_batch: int = FILES_PER_BATCH,
     retry_delay: float = RETRY_DELAY,
 ) -> dict[str, Loaded]:
-    """Run the three loads in order. A load that fails twice ends the run."""
+    """Run the three loads in order. A load that fails twice ends the run.
+
+    Events are reloaded from all files, or with `new_events_only` appended and their files archived.
+    """
     loads = {
-        "users": partial(load_users_by_file, files_per_batch=files_per_batch),
+        "users": partial(
+            load_users_by_file, rules=user_rules(countries), files_per_batch=files_per_batch
+        ),
         "videos": partial(load_videos, rules=video_rules(url_prefix)),
-        "events": load_events,
+        "events": load_events_by_file if new_events_only else load_events,
     }
     lake = Lake(data_dir)
     return {
@@ -69,15 +78,15 @@ def reconcile(loads: Mapping[str, Loaded]) -> DataFrame:
     """
 
     def account(dataset: str, loaded: Loaded) -> DataFrame:
-        in_core = F.col("in_core")
-        stored = loaded.core.select(F.lit(True).alias("in_core"))
-        return stored.union(loaded.invalid.select(F.lit(False))).agg(
-            F.lit(dataset).alias("dataset"),
-            F.lit(loaded.rows_read).cast("long").alias("rows_read"),
-            F.count_if(~in_core).alias("rows_invalid"),
-            (loaded.rows_valid - F.count_if(in_core)).alias("rows_superseded"),
-            F.count_if(in_core).alias("rows_core"),
+        counts = named(
+            dataset=quoted(dataset),
+            rows_read=f"{loaded.rows_read}L",
+            rows_invalid="count_if(NOT in_core)",
+            rows_superseded=f"{loaded.rows_valid}L - count_if(in_core)",
+            rows_core="count_if(in_core)",
         )
+        stored = loaded.core.selectExpr("true AS in_core").union(loaded.invalid.selectExpr("false"))
+        return stored.agg(*counts)
 
     return reduce(DataFrame.union, [account(dataset, loaded) for dataset, loaded in loads.items()])
 

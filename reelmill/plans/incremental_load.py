@@ -1,40 +1,33 @@
 """Load CSV files as they land: each exactly once, in batches of whole files, then archived.
 
-A run first claims the landed files by moving them into a new delivery folder. That gives each a
-path of its own, so a sender may use a file name again. A file stream then works through all
-claimed files, recording its progress in a checkpoint, and finally their delivery folders are
-moved to the archive. A run that stops anywhere in between is finished by the next one.
+A file stream works through the claimed files and records its progress in a checkpoint. A run that
+stops anywhere between claiming and archiving is finished by the next one.
 """
 
 from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from reelmill import schemas
 from reelmill.functions.sql import each
-from reelmill.operators.ranking import upsert
+from reelmill.operators.merging import Merge
 from reelmill.operators.validation import Rules, check, split
 from reelmill.plans.full_load import Loaded, input_counts
+from reelmill.plans.inbox import Inbox
 from reelmill.plans.lake import LoadFolders
 from reelmill.schemas import LONG, TEXT
 from reelmill.session import cached, run_together
 from reelmill.sources.csv_files import CSV_MASK, parse_csv, read_csv_lines
 from reelmill.sources.text_files import with_position
-from reelmill.storage.filesystem import FileSystem, join
+from reelmill.storage.filesystem import join
 from reelmill.storage.tables import VersionedTable
-from reelmill.streaming.runner import FILES_PER_BATCH, file_stream
+from reelmill.streaming.runner import FILES_PER_BATCH, StreamJob, file_stream
 
 BatchStep = Callable[[DataFrame, int], None]
 
 LEDGER = schemas.schema(file_name=TEXT, rows_read=LONG, rows_valid=LONG)
 
-# Spark does not read files whose names start like this, so they are not claimed either.
-_HIDDEN = ("_", ".")
-_MOVES_AT_ONCE = 16
-
 
 def load_by_file(
     spark: SparkSession,
@@ -49,41 +42,25 @@ def load_by_file(
     Rows have the fields of `schema` and `file_name`, `line`, `position` and `malformed`. After a
     stop, the last batch may come again under the same number, which `step` must allow for.
     """
-    files = FileSystem(spark, folders.landing)
-    claimed = join(folders.progress, "claimed")
-    _claim(files, folders.landing, mask, claimed)
-    deliveries = files.folders(claimed)
+    inbox = Inbox(spark, folders)
+    deliveries = inbox.claim(mask)
     if not deliveries:
         return
 
     def process(lines: DataFrame, batch_id: int) -> None:
         step(parse_csv(with_position(lines), schema), batch_id)
 
-    lines = read_csv_lines(file_stream(spark, files_per_batch), join(claimed, "*"), mask)
-    writer = lines.writeStream.foreachBatch(process).trigger(availableNow=True)
-    writer.start(checkpointLocation=join(folders.progress, "checkpoint")).awaitTermination()
-
-    files.make_folder(folders.archive)
+    lines = read_csv_lines(file_stream(spark, files_per_batch), join(inbox.folder, "*"), mask)
+    StreamJob(folders.progress).start(lines, "append", process).awaitTermination()
     for delivery in deliveries:
-        files.move(join(claimed, delivery), join(folders.archive, delivery))
+        inbox.archive(delivery)
 
 
-def _claim(files: FileSystem, landing: str, mask: str, claimed: str) -> None:
-    names = [name for name in files.files(landing, mask) if not name.startswith(_HIDDEN)]
-    if not names:
-        return
-    delivery = join(claimed, f"{datetime.now(UTC):%Y%m%dT%H%M%S.%f}")
-    files.make_folder(delivery)
-    with ThreadPoolExecutor(_MOVES_AT_ONCE) as pool:
-        list(pool.map(lambda name: files.move(join(landing, name), join(delivery, name)), names))
-
+class LoadTables:
+    """The core table, invalid table and ledger of a dataset, and the batch step that fills them.
 
-class Upsert:
-    """A batch step that merges valid rows into the core table and quarantines the others.
-
-    `latest` reduces stored and new rows to one per id. It must not depend on their order or on
-    repeats. A batch adds only its own rows to the core table, which shows them merged at once;
-    the table is rewritten once per run. A ledger records the rows of every file.
+    A batch adds only its own rows to the core table. With `merge`, the table shows them merged at
+    once and is rewritten once per run; without, they are simply appended.
     """
 
     def __init__(
@@ -92,37 +69,38 @@ class Upsert:
         folders: LoadFolders,
         *,
         rules: Rules,
-        latest: Callable[[DataFrame], DataFrame],
         core_schema: StructType,
         invalid_schema: StructType,
+        merge: Merge | None = None,
         partition_by: Sequence[str] = (),
     ):
         self.rules = rules
-        self._latest = latest
         self.core = VersionedTable(
-            spark, folders.core, core_schema, merge=latest, key="id", partition_by=partition_by
+            spark, folders.core, core_schema, merge=merge, partition_by=partition_by
         )
         self.invalid = VersionedTable(spark, folders.invalid, invalid_schema)
         self.ledger = VersionedTable(spark, join(folders.progress, "ledger"), LEDGER)
 
     def __call__(self, rows: DataFrame, batch_id: int) -> None:
-        with cached(check(rows, self.rules)) as checked:
+        self.store(check(rows, self.rules), batch_id)
+
+    def store(self, checked: DataFrame, batch_id: int) -> None:
+        """Add a batch of checked rows to each of the three tables that does not have it yet."""
+        with cached(checked):
             valid, rejected = split(checked)
             self.ledger.append(checked.groupBy("file_name").agg(*input_counts()), batch_id)
             run_together(
-                rows.sparkSession,
+                checked.sparkSession,
                 lambda: self.core.append(valid, batch_id),
                 lambda: self.invalid.append(rejected, batch_id),
             )
 
-    def merge(self, valid: DataFrame) -> None:
-        """Publish a new version of the core table with rows from outside a batch merged in."""
-        stored = self.core.read()
-        self.core.replace(upsert(stored, valid.selectExpr(*stored.columns), "id", self._latest))
-
     def finish(self) -> Loaded:
         """Fold the run's batches into the core table; return both tables and all-time counts."""
-        self.core.compact()
+        self.core.create()
+        self.invalid.create()
+        if self.core.merge:
+            self.core.compact()
         totals = self.ledger.read().agg(*each("sum", "rows_read", "rows_valid")).first()
         return Loaded(self.core.read(), self.invalid.read(), *[total or 0 for total in totals])
 

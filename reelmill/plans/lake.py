@@ -10,7 +10,11 @@
 
 from dataclasses import dataclass
 
+from pyspark.sql import DataFrame, SparkSession
+
+from reelmill.schemas import EVENT, USER, VIDEO
 from reelmill.storage.filesystem import join
+from reelmill.storage.tables import read_table
 
 
 @dataclass(frozen=True)
@@ -46,3 +50,23 @@ class Lake:
             archive=join(self.root, "processed", dataset),
             progress=join(self.root, "progress", dataset),
         )
+
+
+@dataclass(frozen=True)
+class CoreTables:
+    """The three core tables in a folder, whichever of the loads wrote them."""
+
+    spark: SparkSession
+    folder: str
+
+    @property
+    def users(self) -> DataFrame:
+        return read_table(self.spark, join(self.folder, "users"), USER)
+
+    @property
+    def videos(self) -> DataFrame:
+        return read_table(self.spark, join(self.folder, "videos"), VIDEO)
+
+    @property
+    def events(self) -> DataFrame:
+        return read_table(self.spark, join(self.folder, "events"), EVENT)

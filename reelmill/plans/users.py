@@ -4,15 +4,17 @@ The core table is partitioned by country. Every job publishes a whole new versio
 user who moves leaves nothing behind and a failed job leaves the last version readable.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmill.domain.users import UPDATED_EPOCH, current_users, user_rules
+from reelmill.domain.users import COUNTRIES, LATEST_VERSION, UPDATED_EPOCH, user_rules
 from reelmill.functions.text import integer
 from reelmill.operators.joins import salted_join
 from reelmill.operators.ranking import keep_latest_with_ties
 from reelmill.operators.validation import Rules, check, split
 from reelmill.plans.full_load import Loaded, input_counts
-from reelmill.plans.incremental_load import Upsert, load_by_file
+from reelmill.plans.incremental_load import LoadTables, load_by_file
 from reelmill.plans.lake import LoadFolders
 from reelmill.schemas import REJECTED_USER, USER
 from reelmill.session import cached, run_together
@@ -22,13 +24,15 @@ from reelmill.streaming.runner import FILES_PER_BATCH
 _WHOLE_ROW = f"struct({', '.join(USER.names)})"
 
 
-def user_tables(spark: SparkSession, folders: LoadFolders, rules: Rules | None = None) -> Upsert:
+def user_tables(
+    spark: SparkSession, folders: LoadFolders, rules: Rules | None = None
+) -> LoadTables:
     """The user tables, as the step that loads a batch into them."""
-    return Upsert(
+    return LoadTables(
         spark,
         folders,
         rules=rules or user_rules(),
-        latest=current_users,
+        merge=LATEST_VERSION,
         core_schema=USER,
         invalid_schema=REJECTED_USER,
         partition_by=["country"],
@@ -48,10 +52,10 @@ def load_users_by_file(
     return tables.finish()
 
 
-def delimited_user_rules() -> Rules:
+def delimited_user_rules(countries: Collection[str] = COUNTRIES) -> Rules:
     """The user rules for unquoted exports, which may write a subscription as `01`."""
     return {
-        **user_rules(),
+        **user_rules(countries),
         "subscription": f"{integer('subscription')} IN (0, 1)",
         "field_count": f"field_count <= {len(USER)}",
     }
@@ -89,7 +93,7 @@ def merge_user_rows(rows: DataFrame, folders: LoadFolders, rules: Rules | None =
         valid, rejected = split(checked)
         run_together(
             rows.sparkSession,
-            lambda: tables.merge(valid),
+            lambda: tables.core.upsert(valid),
             lambda: tables.invalid.replace(_with_new_rejects(quarantined, rejected)),
         )
     return changes(before, tables.core.read())
@@ -105,7 +109,7 @@ def replay_rejected_users(spark: SparkSession, folders: LoadFolders, rules: Rule
     before = tables.core.read()
     with cached(check(tables.invalid.read(), rules)) as checked:
         recovered, still_rejected = split(checked)
-        tables.merge(recovered)
+        tables.core.upsert(recovered)
         tables.invalid.replace(still_rejected)
     return changes(before, tables.core.read()).where("action <> 'unchanged'")
 

@@ -1,12 +1,12 @@
 """The incremental catalogue load, which keeps one row per video."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from reelmill.domain.videos import video_rules
-from reelmill.operators.ranking import keep_latest
+from reelmill.operators.merging import Merge
 from reelmill.operators.validation import Rules
 from reelmill.plans.full_load import Loaded
-from reelmill.plans.incremental_load import Upsert, load_by_file
+from reelmill.plans.incremental_load import LoadTables, load_by_file
 from reelmill.plans.lake import LoadFolders
 from reelmill.schemas import LONG, REJECTED_VIDEO, TEXT, VIDEO, schema
 from reelmill.sources.csv_files import CSV_MASK
@@ -17,10 +17,8 @@ STORED_VIDEO = schema(
     VIDEO, file_name=TEXT, position=schema(file_path=TEXT, file_block_start=LONG, row=LONG)
 )
 
-
-def latest_listings(rows: DataFrame) -> DataFrame:
-    """Per video, the last line of the file whose name sorts last, whenever that file landed."""
-    return keep_latest(rows, ["id"], ["file_name", "position"])
+# The last line of the file whose name sorts last wins, whenever that file landed.
+LATEST_LISTING = Merge.latest(STORED_VIDEO.names, ["id"], ["file_name", "position"])
 
 
 def load_videos_by_file(
@@ -31,11 +29,11 @@ def load_videos_by_file(
     files_per_batch: int = FILES_PER_BATCH,
 ) -> Loaded:
     """Merge newly landed files of catalogue edits into the video tables and archive them."""
-    tables = Upsert(
+    tables = LoadTables(
         spark,
         folders,
         rules=rules or video_rules(),
-        latest=latest_listings,
+        merge=LATEST_LISTING,
         core_schema=STORED_VIDEO,
         invalid_schema=REJECTED_VIDEO,
     )

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelmill.domain.events import event_rules
 from reelmill.domain.users import UPDATED_EPOCH, user_rules
 from reelmill.domain.videos import video_rules
+from reelmill.operators.ranking import keep_latest_with_ties
 from reelmill.operators.validation import FAILED_RULES, IS_VALID, Rules, check
 from reelmill.plans.full_load import write_split
 from reelmill.quality import reports
@@ -36,11 +37,22 @@ def validation_rule_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.validation_rule_report(data.user_rows, data.video_rows, data.event_rows)
 
 
+def rejected_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The values that fail each rule most often."""
+    data = Delivery(spark, data_dir)
+    return reports.rejected_value_report(data.user_rows, data.video_rows, data.event_rows)
+
+
 def latest_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest valid row of each user."""
     return Delivery(spark, data_dir).users.selectExpr("*", f"{UPDATED_EPOCH} AS updated_epoch")
 
 
+def latest_users_with_ties(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every valid row that has its user's latest update time, so that no conflict is hidden."""
+    return keep_latest_with_ties(Delivery(spark, data_dir).user_versions, ["id"], UPDATED_EPOCH)
+
+
 def duplicate_user_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """User ids delivered more than once, and whether their latest versions conflict."""
     return reports.duplicate_user_ids(Delivery(spark, data_dir).user_versions)
@@ -51,6 +63,16 @@ def dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.dedup_events(Delivery(spark, data_dir).events)
 
 
+def catalogue_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Videos that the catalogue lists several times and not alike."""
+    return reports.catalogue_conflicts(Delivery(spark, data_dir).videos)
+
+
+def tag_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tags that are other spellings of a more usual one."""
+    return reports.tag_spelling_variants(Delivery(spark, data_dir).events)
+
+
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids that events and videos point at but that have no valid row."""
     data = Delivery(spark, data_dir)

@@ -5,12 +5,13 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from reelmill.domain.events import CREATED, event_rules, valid_events
+from reelmill.domain.tags import tag_mentions
 from reelmill.domain.users import UPDATED_EPOCH, user_rules
-from reelmill.domain.videos import CREATION_EPOCH, valid_videos, video_rules
-from reelmill.functions.sql import each, named, quoted
+from reelmill.domain.videos import CREATION_EPOCH, IS_PUBLIC, valid_videos, video_rules
+from reelmill.functions.sql import each, named, names_where, quoted
 from reelmill.functions.time import DAY, HOUR, epoch_seconds, floor_to
-from reelmill.operators.validation import Rules, passes, rule_report
-from reelmill.schemas import EVENT, USER
+from reelmill.operators.validation import Rules, passes, rejected_values, rule_report
+from reelmill.schemas import EVENT, USER, VIDEO
 from reelmill.sources.json_events import decode_events
 from reelmill.sources.json_records import ENDS_INSIDE_RECORD, IS_CLOSING_ROW, scan_files
 from reelmill.storage.scratch import materialize
@@ -28,6 +29,18 @@ def validation_rule_report(
     return _stacked(reports, "dataset")
 
 
+def rejected_value_report(
+    user_rows: DataFrame, video_rows: DataFrame, event_rows: DataFrame, count: int = 5
+) -> DataFrame:
+    """The values that fail each rule most often, showing whether to fix a sender or a rule."""
+    reports = {
+        "users": rejected_values(user_rows, user_rules(), count),
+        "videos": rejected_values(video_rows, video_rules(), count),
+        "events": rejected_values(event_rows, event_rules(), count),
+    }
+    return _stacked(reports, "dataset")
+
+
 def duplicate_user_ids(versions: DataFrame) -> DataFrame:
     """Ids with several valid rows. More than one `latest_distinct_rows` is a conflict."""
     per_id = named(
@@ -49,8 +62,38 @@ def duplicate_user_ids(versions: DataFrame) -> DataFrame:
 
 def dedup_events(events: DataFrame) -> DataFrame:
     """Each distinct event once, with its number of `copies` and its first arrival."""
-    first_received = epoch_seconds("min(received_at)")
-    return events.groupBy(*EVENT.names).agg(*named(copies="count(*)", first_received=first_received))
+    deliveries = named(copies="count(*)", first_received=epoch_seconds("min(received_at)"))
+    return events.groupBy(*EVENT.names).agg(*deliveries)
+
+
+def catalogue_conflicts(videos: DataFrame) -> DataFrame:
+    """Videos whose valid rows disagree, with the names of the `conflicting_fields`."""
+    differing = {name: f"min({name}) <> max({name})" for name in VIDEO.names if name != "id"}
+    findings = named(
+        listings="count(*)",
+        public_listings=f"count_if({IS_PUBLIC})",
+        conflicting_fields=names_where(differing),
+    )
+    return videos.groupBy(*named(video_id="id")).agg(*findings).where("conflicting_fields <> ''")
+
+
+def tag_spelling_variants(events: DataFrame) -> DataFrame:
+    """Tags that differ from a more usual one only in case, outer spaces or Unicode form.
+
+    The marts compare tags exactly, so each such spelling takes likes away from the usual one.
+    """
+    spellings = (
+        tag_mentions(events)
+        .groupBy("tag")
+        .agg(*named(mentions="count(*)"))
+        .selectExpr("*", "collate(trim(tag), 'UNICODE_CI') AS word")
+    )
+    usual = spellings.groupBy("word").agg(*named(usual="min(struct(-mentions, tag, mentions))"))
+    return (
+        spellings.join(usual, "word")
+        .where("tag <> usual.tag")
+        .selectExpr("tag", "mentions", "usual.tag AS usual_tag", "usual.mentions AS usual_mentions")
+    )
 
 
 def orphan_references(
@@ -61,8 +104,9 @@ def orphan_references(
     def orphans(rows: DataFrame, column: str, targets: DataFrame, rules: Rules) -> DataFrame:
         wanted = rows.groupBy(column).count().toDF("missing_id", "referring_rows")
         accepted = named(accepted=f"max({passes(rules)} IS TRUE)")
+        delivered = targets.groupBy(*named(missing_id="id")).agg(*accepted)
         return (
-            wanted.join(targets.groupBy(*named(missing_id="id")).agg(*accepted), "missing_id", "left")
+            wanted.join(delivered, "missing_id", "left")
             .where("accepted IS NOT TRUE")
             .selectExpr("missing_id", "referring_rows", "accepted IS NOT NULL AS was_rejected")
         )

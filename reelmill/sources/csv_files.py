@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructField, StructType
 
+from reelmill.functions.sql import quoted
 from reelmill.functions.text import integer
 from reelmill.sources.text_files import Reader, read_lines, tidy_lines, with_position
 
@@ -13,6 +14,10 @@ CSV_MASK = "*.csv"
 # reader it drops each file's header, without a second pass and however the file is split.
 _WHOLE_LINES = {"header": True, "lineSep": "\n", "sep": "\n\n", "quote": ""}
 
+# Spark's parser fails the job on a line with more fields than this.
+_MOST_FIELDS = 20_480
+_FIELD = r'(?:"(?:[^"\\]|\\.)*+")?+[^,]*+'
+
 
 def read_csv(
     spark: SparkSession, folder: str, schema: StructType, mask: str = CSV_MASK
@@ -39,7 +44,7 @@ def parse_csv(lines: DataFrame, schema: StructType) -> DataFrame:
     texts = {field: f"_texts.`{field.name}`" for field in schema}
     unreadable = [f"({text} IS NOT NULL AND `{f.name}` IS NULL)" for f, text in texts.items()]
     return (
-        lines.withColumn("_texts", F.from_csv("line", as_text, options))
+        lines.withColumn("_texts", F.from_csv(F.expr(_parsable(len(schema))), as_text, options))
         .selectExpr("*", *[_typed(text, field) for field, text in texts.items()])
         .selectExpr("*", f"_texts._misfit IS NOT NULL OR {' OR '.join(unreadable)} AS malformed")
         .drop("_texts")
@@ -63,6 +68,13 @@ def read_delimited(
     return parsed.selectExpr("*", *values, "size(_texts) AS field_count").drop("_texts")
 
 
+def _parsable(field_count: int) -> str:
+    """The line; if it is very long, with one empty field in place of any surplus ones."""
+    wanted = quoted(rf"(?s)\A(?:{_FIELD},){{{field_count}}}")
+    shortened = f"coalesce(regexp_substr(line, {wanted}), line)"
+    return f"if(octet_length(line) < {_MOST_FIELDS}, line, {shortened})"
+
+
 def _typed(text: str, field: StructField) -> str:
     value = integer(text) if isinstance(field.dataType, IntegralType) else text
     return f"try_cast({value} AS {field.dataType.simpleString()}) AS `{field.name}`"

@@ -1,5 +1,8 @@
 """Folder operations through Hadoop, so that they work on any storage that Spark can read."""
 
+import uuid
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -16,6 +19,10 @@ class FileSystem:
         self._fs = self._path(str(path)).getFileSystem(spark._jsc.hadoopConfiguration())
         self._glob_filter = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")
 
+    def qualified(self, path: str) -> str:
+        """The path as an absolute one with its scheme."""
+        return self._fs.makeQualified(self._path(path)).toString()
+
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
@@ -31,6 +38,18 @@ class FileSystem:
         if not self._fs.mkdirs(self._path(path)):
             raise OSError(f"could not create {path}")
 
+    def read_text(self, path: str) -> str:
+        """The text of a small file."""
+        with closing(self._fs.open(self._path(path))) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def create_text(self, path: str, text: str) -> None:
+        """Write a small new file, which appears whole or not at all."""
+        draft = f"{path}.{uuid.uuid4().hex}"
+        with closing(self._fs.create(self._path(draft), False)) as stream:
+            stream.write(text.encode())
+        self.move(draft, path)
+
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder. Nothing that exists is ever replaced."""
         if self.exists(target):
@@ -41,6 +60,7 @@ class FileSystem:
     def remove(self, path: str) -> None:
         """Delete a folder that the caller created in this run."""
         self._fs.delete(self._path(path), True)
+        self._fs.cancelDeleteOnExit(self._path(path))
 
     def remove_on_exit(self, path: str) -> None:
         """Delete a folder that the caller created in this run when the application ends."""

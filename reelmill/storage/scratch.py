@@ -23,7 +23,7 @@ class Saved(NamedTuple):
 
 
 class Scratch:
-    """A new folder of one job, which is removed when the application ends."""
+    """A new folder of one job. It is removed when the application, or a `with` block, ends."""
 
     def __init__(self, spark: SparkSession, label: str):
         self._spark = spark
@@ -33,6 +33,12 @@ class Scratch:
         self._files.remove_on_exit(self.folder)
         self._saved: dict[str, str] = {}
 
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self._files.remove(self.folder)
+
     def path(self, name: str) -> str:
         return join(self.folder, name)
 

@@ -3,6 +3,7 @@
 Spark cannot overwrite a folder that it is reading, and overwriting single partitions leaves a
 stale row behind when a row moves. So a table that is merged into is a folder of commits:
 
+    _table.json      the schema, and the rule by which rows of one key are merged
     batch=7/         the rows that batch 7 added
     snapshot-3-7/    the third whole copy of the table, which includes all batches up to 7
 
@@ -10,44 +11,41 @@ A commit counts once Spark has marked it complete. The table is its last snapsho
 the batches after it, so a write that fails leaves the table as it was.
 """
 
+import json
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from dataclasses import asdict
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from reelmill.operators.ranking import upsert
+from reelmill.operators.merging import Merge
 from reelmill.storage.filesystem import FileSystem, join
 
-Merge = Callable[[DataFrame], DataFrame]
-
+_DEFINITION = "_table.json"
 _COMPLETE = "_SUCCESS"
 _MARK_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-_COMMIT_MASK = "{batch=,snapshot-}*"
 _COMMIT_NAME = re.compile(r"(?:batch=|snapshot-(?P<snapshot>\d+)-)(?P<batch>-?\d+)")
 _NO_BATCH = -1
 
 
 def overwrite(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the plain table at `path` and return what is now stored there."""
+    spark = rows.sparkSession
+    if _is_versioned(spark, path):
+        raise ValueError(f"{path} holds a table that is merged into; its history would be lost")
     _write(rows, path, partition_by)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).selectExpr(*rows.columns)
-
-
-def read_table(
-    spark: SparkSession, path: str, schema: StructType, merge: Merge | None = None
-) -> DataFrame:
-    """The columns in `schema` of the plain or versioned table at `path`."""
-    files = FileSystem(spark, path)
-    if any(_COMMIT_NAME.fullmatch(name) for name in files.folders(path, _COMMIT_MASK)):
-        return VersionedTable(spark, path, schema, merge=merge).read()
-    return spark.read.schema(schema).parquet(path).selectExpr(*schema.names)
+    return spark.read.schema(rows.schema).parquet(path).selectExpr(*rows.columns)
 
 
-def _write(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    writer = rows.write.mode("overwrite").options(**_MARK_COMPLETE)
-    writer.partitionBy(*partition_by).parquet(path)
+def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """The current rows of the plain or versioned table at `path`, or their columns in `schema`."""
+    if _is_versioned(spark, path):
+        rows = VersionedTable.open(spark, path).read()
+    else:
+        rows = spark.read.load(path, "parquet", schema)
+    return rows.selectExpr(*schema.names) if schema else rows
 
 
 class _Commit(NamedTuple):
@@ -61,10 +59,8 @@ class _Commit(NamedTuple):
 class VersionedTable:
     """A table that stays readable while it changes and takes each batch once. One writer.
 
-    `merge` folds stored and added rows into the table's rows, for example by summing counts. It
-    is applied on reading, so a batch costs only its own size; after `compact_every` batches the
-    folded rows become a new snapshot. Without `merge`, rows are simply appended. If it leaves one
-    row per `key`, naming that lets untouched rows reach the next snapshot without a shuffle.
+    `merge` is applied on reading, so a batch costs only its own size; after `compact_every`
+    batches the merged rows become a new snapshot. Without `merge`, rows are simply appended.
     """
 
     def __init__(
@@ -74,15 +70,13 @@ class VersionedTable:
         schema: StructType,
         *,
         merge: Merge | None = None,
-        key: str | None = None,
         partition_by: Sequence[str] = (),
         compact_every: int = 16,
     ):
         self.path = path
+        self.merge = merge
         self._spark = spark
         self._schema = schema
-        self._merge = merge
-        self._key = key
         self._partition_by = partition_by
         self._compact_every = compact_every
         self._files = FileSystem(spark, path)
@@ -92,22 +86,40 @@ class VersionedTable:
         if self._files.exists(join(path, _COMPLETE)):
             raise ValueError(f"{path} holds a plain table, which can only be overwritten")
 
-    def exists(self) -> bool:
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "VersionedTable":
+        """The table at `path`, as its writer defined it."""
+        stored = json.loads(FileSystem(spark, path).read_text(join(path, _DEFINITION)))
+        schema = StructType.fromJson(stored["schema"])
+        merge = stored["merge"] and Merge(**stored["merge"])
+        return cls(spark, path, schema, merge=merge, partition_by=stored["partition_by"])
+
+    def create(self) -> None:
+        """Store the definition, unless it is there, so that readers find a table."""
+        definition = {
+            "schema": self._schema.jsonValue(),
+            "merge": self.merge and asdict(self.merge),
+            "partition_by": self._partition_by,
+        }
+        path = join(self.path, _DEFINITION)
+        if not self._files.exists(path):
+            self._files.create_text(path, json.dumps(definition, indent=2))
+
+    def has_commits(self) -> bool:
         return bool(self._live_commits())
 
     def read(self) -> DataFrame:
         """The table's rows; none before the first commit."""
         commits = self._live_commits()
-        rows = self._read(commits)
-        folded = all(commit.snapshot for commit in commits)
-        return rows if folded or not self._merge else self._merge(rows).selectExpr(*rows.columns)
+        is_merged = not self.merge or all(commit.snapshot for commit in commits)
+        return self._read(commits) if is_merged else self.merge(self._read(commits))
 
     def read_unmerged(self) -> DataFrame:
         """The stored rows before `merge`, for callers that narrow them down first."""
         return self._read(self._live_commits())
 
     def read_batch(self, batch_id: int) -> DataFrame:
-        """The rows that a batch added, until a snapshot has taken its place."""
+        """The rows that the latest batch, or another one since the last snapshot, added."""
         return self._read([self._batch_commit(batch_id)])
 
     def append(self, rows: DataFrame, batch_id: int) -> bool:
@@ -125,7 +137,7 @@ class VersionedTable:
         self._commit(rows, added)
         self._appended_to = [*commits, added]
         pending = 1 + sum(not commit.snapshot for commit in commits)
-        if self._merge and pending >= self._compact_every:
+        if self.merge and pending >= self._compact_every:
             self.compact()
         return True
 
@@ -134,12 +146,16 @@ class VersionedTable:
         commits = self._live_commits()
         if all(commit.snapshot for commit in commits):
             return
-        if self._key and commits[0].snapshot:
-            stored, changes = self._read(commits[:1]), self._read(commits[1:])
-            self.replace(upsert(stored, changes, self._key, self._merge))
+        if self.merge and commits[0].snapshot:
+            self.replace(self.merge.into(self._read(commits[:1]), self._read(commits[1:])))
         else:
             self.replace(self.read())
 
+    def upsert(self, rows: DataFrame) -> None:
+        """Publish a snapshot with `rows`, which belong to no batch, merged in."""
+        new = rows.selectExpr(*self._schema.names)
+        self.replace(self.merge.into(self.read(), new) if self.has_commits() else self.merge(new))
+
     def replace(self, rows: DataFrame) -> None:
         """Make `rows`, which may be computed from this table, its whole content.
 
@@ -160,6 +176,8 @@ class VersionedTable:
         return [commit.path for commit in self._all_commits() if live and commit < live[0]]
 
     def _commit(self, rows: DataFrame, commit: _Commit) -> None:
+        if not self._written:
+            self.create()
         _write(rows.selectExpr(*self._schema.names), commit.path, self._partition_by)
         self._written.add(commit)
 
@@ -198,3 +216,12 @@ class VersionedTable:
                 if commit.snapshot:
                     break
         return live[::-1]
+
+
+def _is_versioned(spark: SparkSession, path: str) -> bool:
+    return FileSystem(spark, path).exists(join(path, _DEFINITION))
+
+
+def _write(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    writer = rows.write.mode("overwrite").options(**_MARK_COMPLETE, partitionOverwriteMode="static")
+    writer.partitionBy(*partition_by).parquet(path)

@@ -6,6 +6,7 @@ from reelmill.analytics.marts import TOP_VIDEOS
 from reelmill.domain.events import IS_COMMENT, IS_LIKE, IS_REACTION, LIKE_KEY, valid_events
 from reelmill.functions.sql import each, named
 from reelmill.functions.time import DAY, HOUR, epoch_seconds, floor_to
+from reelmill.operators.merging import Merge
 from reelmill.operators.ranking import top_per_group
 from reelmill.storage.tables import VersionedTable
 from reelmill.streaming.repeats import BATCH_TIME, first_deliveries
@@ -33,7 +34,8 @@ def trending_videos(
     count: int = TOP_VIDEOS,
 ) -> LiveTable:
     """Rank videos by their likes in windows of `length` seconds that start every `slide`."""
-    first, last = f"{floor_to(f'timestamp - {length}', slide)} + {slide}", floor_to("timestamp", slide)
+    first = floor_to(f"timestamp - {length} + {slide}", slide)
+    last = floor_to("timestamp", slide)
     totals = (
         valid_events(event_rows)
         .where(IS_LIKE)
@@ -63,10 +65,7 @@ def hourly_engagement(event_rows: DataFrame, job: StreamJob, grace: int = HOUR)
         .selectExpr("*", f"{late} AS late")
         .select(*keys, *named(**ones))
     )
-
-    def summed(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*keys).agg(*each("sum", *ones))
-
+    summed = Merge.summing(keys, *ones)
     path = job.path("hourly_engagement")
     table = VersionedTable(event_rows.sparkSession, path, reactions.schema, merge=summed)
 

@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame
 from reelmill.domain.events import IS_LIKE, IS_TAG_EVENT, LIKE_KEY, valid_events
 from reelmill.domain.tag_log import TagLog
 from reelmill.domain.tags import IS_CARRIED, LISTED_TAGS, tag_summary
-from reelmill.functions.sql import each, named
-from reelmill.operators.joins import join_batch, rows_with_keys
-from reelmill.operators.ranking import keep_latest
+from reelmill.functions.sql import named
+from reelmill.operators.joins import counted_join, rows_with_keys
+from reelmill.operators.merging import Merge
 from reelmill.operators.skew import hot_keys
 from reelmill.schemas import LONG, TEXT, schema
 from reelmill.storage.scratch import Scratch
@@ -28,15 +28,10 @@ def video_tags(event_rows: DataFrame, job: StreamJob) -> LiveTable:
     to place a late edit. A batch works out the tags of the videos that it touches.
     """
     spark = event_rows.sparkSession
-
-    def last_mentions(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("video_id", "tag", "event").agg(*each("max", "timestamp"))
-
-    def newest(rows: DataFrame) -> DataFrame:
-        return keep_latest(rows, ["video_id"], ["batch_id"])
-
+    last_mentions = Merge(["video_id", "tag", "event"], {"timestamp": "max(timestamp)"})
+    newest = Merge.latest(VIDEO_TAGS.names, ["video_id"], ["batch_id"])
     memory = VersionedTable(spark, job.path("tag_edits"), _LAST_MENTION, merge=last_mentions)
-    table = VersionedTable(spark, job.path("video_tags"), VIDEO_TAGS, merge=newest, key="video_id")
+    table = VersionedTable(spark, job.path("video_tags"), VIDEO_TAGS, merge=newest)
 
     def apply_edits(mentions: DataFrame, batch_id: int) -> None:
         memory.append(last_mentions(mentions), batch_id)
@@ -69,23 +64,19 @@ def likes_by_category(event_rows: DataFrame, job: StreamJob) -> LiveTable:
         .where(f"{IS_LIKE} OR {IS_TAG_EVENT}")
         .selectExpr(*LIKE_KEY, "event", f"if({IS_LIKE}, NULL, tags) AS tags")
     )
-
-    def summed(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("category").agg(*each("sum", "count")).where("count <> 0")
-
+    summed = Merge.summing(["category"], "count")
     history = VersionedTable(spark, job.path("events"), schema(events.schema, batch_id=LONG))
     mart = VersionedTable(spark, job.path("likes_by_category"), CATEGORY_LIKES, merge=summed)
-    scratch = Scratch(spark, "category-likes")
 
     def revise(batch: DataFrame, batch_id: int) -> None:
         append_batch(history, batch.selectExpr("*", f"{batch_id}L AS batch_id"), batch_id)
-        concerned = scratch.save(_concerned(history, batch_id))
-        hot = hot_keys(concerned.rows, ["video_id"], concerned.count)
-        given = TagLog(concerned.rows, hot).credits()
-        withdrawn = TagLog(concerned.rows.where(f"batch_id < {batch_id}"), hot).credits()
-        change = given.select("tag", "likes").union(withdrawn.selectExpr("tag", "-likes"))
-        mart.append(summed(change.toDF(*CATEGORY_LIKES.names)), batch_id)
-        scratch.release(concerned)
+        with Scratch(spark, "category-likes") as scratch:
+            concerned = scratch.save(_concerned(history, batch_id))
+            hot = hot_keys(concerned.rows, ["video_id"], concerned.count)
+            before = concerned.rows.where(f"batch_id < {batch_id}")
+            given = TagLog(concerned.rows, hot, scratch).credits().select("tag", "likes")
+            withdrawn = TagLog(before, hot, scratch).credits().selectExpr("tag", "-likes")
+            mart.append(summed(given.union(withdrawn).toDF(*CATEGORY_LIKES.names)), batch_id)
 
     return LiveTable(job.start(events, "update", revise), mart)
 
@@ -95,7 +86,7 @@ def _concerned(history: VersionedTable, batch_id: int) -> DataFrame:
     first_edit = named(first_edit=f"min(if({IS_TAG_EVENT}, timestamp, NULL))")
     touched = history.read_batch(batch_id).groupBy("video_id").agg(*first_edit)
     return (
-        join_batch(history.read(), touched, ["video_id"])
+        counted_join(history.read(), touched, ["video_id"])
         .where(f"batch_id = {batch_id} OR {IS_TAG_EVENT} OR timestamp > first_edit")
         .drop("first_edit")
     )

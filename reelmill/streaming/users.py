@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 
 from reelmill.analytics.marts import public_reactions
 from reelmill.domain.events import IS_REACTION, valid_events
-from reelmill.domain.users import current_users, valid_users
+from reelmill.domain.users import LATEST_VERSION, current_users, valid_users
 from reelmill.domain.videos import public_listings
-from reelmill.functions.sql import each
 from reelmill.operators.joins import rows_with_keys
+from reelmill.operators.merging import Merge
 from reelmill.schemas import LONG, TEXT, USER, schema
 from reelmill.storage.tables import VersionedTable
 from reelmill.streaming.runner import LiveTable, StreamJob
@@ -26,17 +26,15 @@ def user_stats(
     zeros. A batch stores only the counts that it adds, and those without a name are dropped.
     """
     spark = event_rows.sparkSession
-
-    def summed(rows: DataFrame) -> DataFrame:
-        totals = *each("max", "fname", "lname"), *each("sum", "likes_count", "comments_count")
-        return rows.groupBy("user_id").agg(*totals).where("fname IS NOT NULL")
-
+    names = {name: f"max({name})" for name in ("fname", "lname")}
+    counts = {name: f"sum({name})" for name in ("likes_count", "comments_count")}
+    summed = Merge(["user_id"], names | counts, keep="fname IS NOT NULL")
     public = public_listings(videos)
     listings = VersionedTable(spark, job.path("public_listings"), public.schema)
-    if not listings.exists():
+    if not listings.has_commits():
         listings.replace(public)
     mart = VersionedTable(spark, job.path("user_stats"), USER_STATS, merge=summed)
-    if not mart.exists():
+    if not mart.has_commits():
         mart.replace(users.selectExpr("id", "fname", "lname", "0L", "0L").toDF(*USER_STATS.names))
 
     def add(reactions: DataFrame, batch_id: int) -> None:
@@ -54,12 +52,9 @@ def subscriber_counts(user_rows: DataFrame, job: StreamJob) -> LiveTable:
     """
     spark = user_rows.sparkSession
     group = ["country", "subscription"]
-
-    def summed(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*group).agg(*each("sum", "users")).where("users <> 0")
-
+    summed = Merge.summing(group, "users")
     counts = VersionedTable(spark, job.path("subscriber_counts"), SUBSCRIBER_COUNTS, merge=summed)
-    members = VersionedTable(spark, job.path("users"), USER, merge=current_users, key="id")
+    members = VersionedTable(spark, job.path("users"), USER, merge=LATEST_VERSION)
 
     def move(versions: DataFrame, batch_id: int) -> None:
         stored = rows_with_keys(members.read_unmerged(), versions.select("id").distinct())

@@ -42,7 +42,8 @@ def test_quantiles_of_age_at_like(spark, data_dir):
                ON id = video_id AND timestamp >= created_at
            GROUP BY week_start""",
     )
-    rows = {row.week_start: row for row in queries.approx_video_age_at_like(spark, data_dir).collect()}
+    estimated = queries.approx_video_age_at_like(spark, data_dir).collect()
+    rows = {row.week_start: row for row in estimated}
     assert {week: row.likes for week, row in rows.items()} == {w: len(ages) for w, ages in weeks}
     for week, ages in weeks:
         for name, quantile in {"p50": 0.5, "p90": 0.9, "p99": 0.99}.items():

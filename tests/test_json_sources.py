@@ -4,12 +4,14 @@ import json
 
 import pytest
 
+from reelmill.plans.events import load_events_by_file
 from reelmill.plans.full_load import load_event_lines, load_events
+from reelmill.plans.inbox import Inbox
 from reelmill.quality import queries
 from reelmill.schemas import EVENT
 from reelmill.sources.json_records import read_json_records
 from tests import awkward, brute_force
-from tests.support import ask, assert_rows, event, land
+from tests.support import ask, assert_rows, event, file_names, land
 
 
 def test_records_keep_their_exact_text(spark, tmp_path):
@@ -64,6 +66,27 @@ def test_every_event_of_a_file_ends_in_exactly_one_table(spark, lake):
     assert loaded.rows_read == len(events)
 
 
+def test_new_event_files_are_appended_once_despite_a_stop(spark, lake, monkeypatch):
+    folders, files = lake.folders("events"), list(awkward.event_files().items())
+
+    def failing_archive(inbox, delivery):
+        raise OSError("power cut")
+
+    land(folders.landing, dict(files[:4]))
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
+        patch.setattr(Inbox, "archive", failing_archive)
+        load_events_by_file(spark, folders)
+    land(folders.landing, dict(files[4:]))
+    for _ in range(2):
+        loaded = load_events_by_file(spark, folders)
+    events = brute_force.file_events(dict(files))
+    assert_rows(loaded.core, [row[3:-1] for row in events if not row[-1]])
+    rejected = loaded.invalid.select("file_name", "record_no", "event_no", "failed_rules")
+    assert_rows(rejected, [(*row[:3], row[-1]) for row in events if row[-1]])
+    assert file_names(folders.landing) == ["j-left.jsonl.tmp"]
+    assert file_names(folders.archive) == [name for name, _ in files[:-1]]
+
+
 def test_a_bad_line_spoils_only_itself(spark, lake):
     folders, files = lake.folders("events"), awkward.event_line_files()
     land(folders.landing, files)

@@ -89,7 +89,7 @@ def test_a_label_does_not_reach_the_scores_of_its_own_fold(spark):
 
 def test_suggested_tags_beat_the_most_used_on_held_out_videos(spark, data_dir, site_dir):
     videos = {id for (id,) in ask(data_dir, "SELECT id FROM valid_videos")}
-    labels = {v: tags for v, tags in grouped(ask(data_dir, "FROM final_tags")).items() if v in videos}
+    labels = grouped(row for row in ask(data_dir, "FROM final_tags") if row[0] in videos)
     known = most_common_first(tags for id, tags in labels.items() if id % 5)
     lists = ranked_lists(queries.suggest_video_tags(spark, data_dir))
     assert lists.keys() == videos

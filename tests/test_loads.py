@@ -12,6 +12,7 @@ from reelmill.plans import users
 from reelmill.plans.daily_likes import refresh_daily_likes
 from reelmill.plans.full_load import load_videos
 from reelmill.plans.incremental_load import load_by_file
+from reelmill.plans.lake import CoreTables
 from reelmill.plans.videos import load_videos_by_file
 from reelmill.schemas import EVENT, USER, VIDEO
 from reelmill.storage.filesystem import FileSystem
@@ -92,6 +93,14 @@ def test_a_stop_in_a_batch_loses_and_doubles_nothing(spark, lake, stop_at, writt
     assert_users_loaded(spark, folders)
 
 
+def test_readers_see_each_user_once_while_a_run_is_under_way(spark, lake):
+    folders = lake.folders("users")
+    land(folders.landing, USER_FILES)
+    load_by_file(spark, folders, USER, users.user_tables(spark, folders), files_per_batch=2)
+    expected = [user(1, NEW, country="CA"), user(2, NEW, fname="Zoe")]
+    assert_rows(CoreTables(spark, lake.core).users, expected)
+
+
 @pytest.mark.parametrize("failing_target", ["b.csv", "processed"])
 def test_a_stop_while_files_are_moved_is_finished_later(spark, lake, monkeypatch, failing_target):
     folders, move = lake.folders("users"), FileSystem.move
@@ -157,7 +166,8 @@ def test_a_delivery_is_merged_and_merging_it_again_changes_nothing(spark, lake):
 
 def test_quarantined_users_return_under_a_wider_rule(spark, lake):
     folders = lake.folders("users")
-    moved, stale, new = user(1, NEW, country="DE"), user(2, OLD, country="DE"), user(3, country="DE")
+    moved, stale = user(1, NEW, country="DE"), user(2, OLD, country="DE")
+    new = user(3, country="DE")
     rows = [user(1, OLD), user(2, NEW), moved, stale, new, user(4, country="DE", fname="")]
     users.merge_user_rows(frame(spark, rows, USER), folders)
     wider = user_rules(["US", "DE"])
@@ -204,13 +214,14 @@ def test_the_last_line_of_the_last_file_wins_whenever_it_landed(spark, lake):
     assert (loaded.rows_read, loaded.rows_valid, loaded.invalid.count()) == (7, 6, 1)
 
 
-def test_daily_likes_take_late_rows_but_no_repeats(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("failing_table", ["counted_likes", "daily_likes"])
+def test_daily_likes_take_late_rows_but_no_repeats(spark, tmp_path, monkeypatch, failing_table):
     folder, append = str(tmp_path), VersionedTable.append
     first = frame(spark, [event("like", 10), event("like", 10), event("like", 86_400)], EVENT)
     second = frame(spark, [event("like", 10), event("like", 11), event("like", 0)], EVENT)
 
     def failing_append(table, rows, batch_id):
-        if table.path.endswith("counted_likes"):
+        if table.path.endswith(failing_table):
             raise OSError("power cut")
         return append(table, rows, batch_id)
 

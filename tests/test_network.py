@@ -23,7 +23,8 @@ def test_influence_is_page_rank_over_liked_creators(spark, data_dir):
 
 
 def test_the_core_is_what_repeated_pruning_leaves(spark, data_dir):
-    edges = [(("user", user), ("video", video)) for user, video in ask(data_dir, "FROM liker_pairs")]
+    likers = ask(data_dir, "FROM liker_pairs")
+    edges = [(("user", user), ("video", video)) for user, video in likers]
     core = brute_force.k_core(edges, 5)
     assert core
     expected = [(*member, connections) for member, connections in core.items()]

@@ -1,6 +1,5 @@
 """The general operators, against plain Python on rows in which one key is hot."""
 
-from collections import Counter
 from itertools import combinations, permutations
 from random import Random
 
@@ -9,6 +8,7 @@ from pyspark.sql import functions as F
 
 from reelmill.operators import graph, overlaps, ranking, running, validation
 from reelmill.operators.joins import rows_with_keys, salted_join
+from reelmill.operators.merging import Merge
 from reelmill.operators.pairs import count_shared
 from reelmill.operators.skew import apply_by_key, hot_keys, with_group_totals
 from tests import brute_force
@@ -32,7 +32,7 @@ def versions(spark):
 
 
 def test_the_latest_row_wins_and_null_loses_a_tie(versions):
-    latest = ranking.keep_latest(versions, ["id"], ["time"])
+    latest = Merge.latest(versions.columns, ["id"], ["time"])(versions)
     assert_rows(latest, [(1, 5, "a"), (2, 1, None)])
 
 
@@ -43,11 +43,9 @@ def test_ties_and_repeats_can_be_kept(versions):
 
 @pytest.mark.parametrize("max_broadcast", [0, 100])
 def test_upsert_is_the_same_with_and_without_a_broadcast(spark, versions, max_broadcast):
-    def latest(rows):
-        return ranking.keep_latest(rows, ["id"], ["time"])
-
+    latest = Merge.latest(versions.columns, ["id"], ["time"])
     stored = spark.createDataFrame([(2, 9, "kept"), (3, 0, "untouched")], versions.schema)
-    merged = ranking.upsert(stored, versions, "id", latest, max_broadcast)
+    merged = latest.into(stored, versions, max_broadcast)
     assert_rows(merged, [(1, 5, "a"), (2, 9, "kept"), (3, 0, "untouched")])
 
 
@@ -60,8 +58,10 @@ def facts(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(spark, facts, how):
-    lookup = spark.createDataFrame([(0, "a"), (0, "b"), (5, "c"), (None, "d")], "key long, v string")
-    assert rows_of(salted_join(facts, lookup, ["key"], how)) == rows_of(facts.join(lookup, "key", how))
+    rows = [(0, "a"), (0, "b"), (5, "c"), (None, "d")]
+    lookup = spark.createDataFrame(rows, "key long, v string")
+    plain = facts.join(lookup, "key", how)
+    assert rows_of(salted_join(facts, lookup, ["key"], how)) == rows_of(plain)
 
 
 def test_a_salted_join_spreads_the_hot_key(spark, facts):

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from reelmill.analytics import marts, queries
+from reelmill.domain.tag_log import TagLog
 from reelmill.sources.delivery import Delivery
 from reelmill.sources.json_events import checked_events, read_json_lines
 from reelmill.sources.json_records import read_json_records
@@ -31,6 +32,25 @@ def test_the_mean_time_difference_needs_no_join(spark, site_dir, plan_of):
     assert "Join" not in plan and plan.count(") Exchange") == 1
 
 
+def test_likes_are_credited_to_tags_with_one_shuffle_and_no_join(spark, site_dir, plan_of):
+    plan = plan_of(TagLog(Delivery(spark, site_dir).events).weighted_credits())
+    assert "Join" not in plan and plan.count(") Exchange") == 1
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        queries.tag_periods,
+        queries.video_tag_history,
+        queries.user_history,
+        queries.user_sessions,
+        queries.nearest_like_per_comment,
+    ],
+)
+def test_histories_of_ordinary_keys_take_one_shuffle(spark, site_dir, plan_of, query):
+    assert plan_of(query(spark, site_dir)).count(") Exchange") == 1
+
+
 def test_rankings_are_cut_before_the_shuffle(spark, site_dir, plan_of):
     assert "row_number(), 5, Partial" in plan_of(queries.top_videos_per_tag(spark, site_dir))
 
@@ -45,7 +65,8 @@ def test_rankings_are_cut_before_the_shuffle(spark, site_dir, plan_of):
         queries.also_liked_videos,
     ],
 )
-def test_reports_use_only_equi_joins_and_no_python(spark, awkward_dir, everything_hot, plan_of, query):
+@pytest.mark.usefixtures("everything_hot")
+def test_reports_use_only_equi_joins_and_no_python(spark, awkward_dir, plan_of, query):
     assert not re.search("Cartesian|NestedLoop|Python|Arrow", plan_of(query(spark, awkward_dir)))
 
 

@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from reelmill.operators.merging import Merge
 from reelmill.schemas import LONG, TEXT, schema
 from reelmill.storage.filesystem import FileSystem
 from reelmill.storage.scratch import Scratch
@@ -13,6 +14,7 @@ from reelmill.storage.tables import VersionedTable, overwrite, read_table
 from tests.support import assert_rows, frame, land
 
 COUNTS = schema(key=TEXT, n=LONG)
+SUMMED = Merge.summing(["key"], "n")
 
 
 @pytest.fixture
@@ -25,24 +27,20 @@ def rows(spark):
     return lambda *values: frame(spark, values, COUNTS)
 
 
-def summed(counts):
-    return counts.groupBy("key").agg(F.sum("n").alias("n"))
-
-
 def commits(path):
-    return sorted(folder.name for folder in Path(path).iterdir())
+    return sorted(folder.name for folder in Path(path).iterdir() if folder.is_dir())
 
 
 def test_a_new_table_is_empty(spark, path):
-    table = VersionedTable(spark, path, COUNTS, merge=summed)
-    assert not table.exists()
+    table = VersionedTable(spark, path, COUNTS, merge=SUMMED)
+    assert not table.has_commits()
     assert table.read().dtypes == [("key", "string"), ("n", "bigint")]
     assert_rows(table.read(), [])
 
 
 def test_a_batch_is_taken_once_also_after_compaction(spark, path, rows):
     for batch_id in (0, 0, 1, 1, 2, 2):
-        table = VersionedTable(spark, path, COUNTS, merge=summed, compact_every=2)
+        table = VersionedTable(spark, path, COUNTS, merge=SUMMED, compact_every=2)
         table.append(rows(("a", 1), (str(batch_id), 1)), batch_id)
     assert_rows(table.read(), [("a", 3), ("0", 1), ("1", 1), ("2", 1)])
     assert [Path(folder).name for folder in table.superseded()] == ["batch=0", "batch=1"]
@@ -80,6 +78,22 @@ def test_plain_and_versioned_tables_are_not_mixed(spark, path, rows):
         VersionedTable(spark, path, COUNTS)
 
 
+def test_a_versioned_table_is_not_overwritten(spark, path, rows):
+    VersionedTable(spark, path, COUNTS).append(rows(("a", 1)), 0)
+    with pytest.raises(ValueError, match="history"):
+        overwrite(rows(), path)
+    assert_rows(read_table(spark, path), [("a", 1)])
+
+
+def test_a_reader_needs_only_the_path_to_see_merged_rows(spark, path, rows):
+    table = VersionedTable(spark, path, COUNTS, merge=SUMMED)
+    table.replace(rows(("a", 1), (None, 1), ("gone", 1), ("untouched", 1)))
+    table.append(rows(("a", 2), (None, 3), ("gone", -1)), 0)
+    for _ in range(2):
+        assert_rows(read_table(spark, path), [("a", 3), (None, 4), ("untouched", 1)])
+        VersionedTable.open(spark, path).compact()
+
+
 def test_a_move_replaces_nothing(spark, tmp_path):
     land(tmp_path, {"a": "new", "b": "old"})
     with pytest.raises(FileExistsError):
