@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from reelmill.analytics.network import linked_accounts
 from reelmill.domain.events import distinct_likes
+from reelmill.domain.users import valid_users
 from reelmill.functions.sql import each, named, names_where
 from reelmill.functions.time import DAY, MINUTE
 from reelmill.operators.joins import salted_join
@@ -35,12 +36,12 @@ class Thresholds:
     lockstep_videos: int = 4
     # shared_address: videos liked along with a linked account, also most of the account's own.
     co_liked_videos: int = 5
-    # no_profile: likes from an id without any valid profile.
+    # no_profile: likes from an id for which not even a rejected profile was ever delivered.
     likes_without_profile: int = 20
 
 
 def suspicious_like_activity(
-    versions: DataFrame, events: DataFrame, thresholds: Thresholds = Thresholds()
+    user_rows: DataFrame, events: DataFrame, thresholds: Thresholds = Thresholds()
 ) -> DataFrame:
     """One row per flagged account, with its `reasons` and the measures behind them.
 
@@ -50,7 +51,7 @@ def suspicious_like_activity(
     hot = hot_keys(likes, ["user_id"])
     accounts, rhythm, lockstep = run_together(
         events.sparkSession,
-        lambda: materialize(linked_accounts(versions).withColumnRenamed("id", "user_id"), "groups"),
+        lambda: materialize(_accounts(user_rows), "accounts"),
         lambda: materialize(apply_by_key(likes, ["user_id"], _rhythm, hot), "rhythm"),
         lambda: _lockstep(likes, thresholds),
     )
@@ -88,10 +89,17 @@ def _signs(least: Thresholds) -> dict[str, str]:
         "clockwork": f"equal_pauses >= {least.equal_pauses} AND 2 * equal_pauses >= likes",
         "lockstep": "lockstep_ring IS NOT NULL",
         "shared_address": f"co_liked_videos >= greatest({least.co_liked_videos}, videos div 2 + 1)",
-        "no_profile": f"group_id IS NULL AND likes >= {least.likes_without_profile}",
+        "no_profile": f"registered IS NULL AND likes >= {least.likes_without_profile}",
     }
 
 
+def _accounts(user_rows: DataFrame) -> DataFrame:
+    """Every `registered` id and, if it has a valid profile, its group of linked accounts."""
+    registered = user_rows.selectExpr("id", "true AS registered").distinct()
+    groups = linked_accounts(valid_users(user_rows))
+    return registered.join(groups, "id", "left").withColumnRenamed("id", "user_id")
+
+
 def _rhythm(likes: DataFrame, is_hot: bool) -> DataFrame:
     """Each account's likes in its busiest minute and day, and how often one pause recurs."""
     seconds = likes.groupBy("user_id", "timestamp").count()

@@ -1,6 +1,7 @@
 """Who the users are and how they behave over time."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reelmill.domain.events import IS_COMMENT, IS_LIKE
 from reelmill.domain.tag_log import TagLog
@@ -64,8 +65,7 @@ def user_sessions(events: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
         slotted = actions.selectExpr("*", f"{floor_to('began', gap)} AS slot")
         slots = slotted.groupBy(*slot_key).agg(*each("min", "began"), *each("max", "ended"))
         per_video = slotted.groupBy(*slot_key, "video_id").agg(*each("sum", *counts))
-        crowded = hot_keys(slotted, slot_key)
-        return salted_join(per_video, with_session_start(slots), slot_key, hot=crowded)
+        return salted_join(per_video, with_session_start(slots), slot_key, hot=slotted)
 
     def sessions(rows: DataFrame, is_hot: bool) -> DataFrame:
         actions = rows.select(
@@ -141,21 +141,23 @@ def user_interest_counts(users: DataFrame) -> DataFrame:
     """Users and subscribers per country and declared interest, and their share of the country."""
     # Everyone also counts under the empty interest, which gives the size of their country.
     category = f"explode(array_append(coalesce({INTERESTS}, array()), '')) AS category"
-    return (
+    counts = (
         users.selectExpr("country", "subscription", category)
         .groupBy("country", "category")
         .agg(*named(users="count(*)", subscribers=f"count_if({IS_SUBSCRIBER})"))
-        .selectExpr("*", "users / max(users) OVER (PARTITION BY country) AS share")
-        .where("category <> ''")
     )
+    residents = counts.groupBy("country").agg(*named(residents="max(users)"))
+    # Valid users live in a handful of listed countries, which bounds the broadcast.
+    declared = counts.where("category <> ''").join(F.broadcast(residents), "country")
+    return declared.selectExpr(*counts.columns, "users / residents AS share")
 
 
 def interest_match(users: DataFrame, events: DataFrame) -> DataFrame:
     """Per user, how many distinct likes went to videos then tagged with a declared interest."""
     declared = users.selectExpr("id AS user_id", f"{INTERESTS} AS interests")
-    likes = TagLog(events).likes_with_tags().select("user_id", "timestamp", "tags")
+    likes = TagLog(events).likes_with_tags().drop("earlier_tag_events")
     counts = (
-        salted_join(likes, declared, ["user_id"], hot=hot_keys(events.where(IS_LIKE), ["user_id"]))
+        salted_join(likes, declared, ["user_id"], hot=events.where(IS_LIKE))
         .groupBy("user_id")
         .agg(*named(likes="count(*)", matched_likes="count_if(arrays_overlap(tags, interests))"))
     )

@@ -1,13 +1,14 @@
 """How much attention videos and creators get, and when."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reelmill.analytics.marts import TOP_VIDEOS
 from reelmill.domain.events import EVENT_TYPES, IS_COMMENT, IS_LIKE, IS_REACTION, reaction_counts
 from reelmill.domain.videos import IS_PUBLIC, creation_times
 from reelmill.functions.sql import each, named, quoted
 from reelmill.functions.time import DAY, floor_to
-from reelmill.operators.joins import salted_join
+from reelmill.operators.joins import lookup_join, salted_join
 from reelmill.operators.ranking import top_per_group
 from reelmill.operators.running import earlier, later, with_running
 from reelmill.operators.skew import apply_by_key, hot_keys
@@ -16,7 +17,8 @@ from reelmill.operators.skew import apply_by_key, hot_keys
 def video_engagement(videos: DataFrame, events: DataFrame) -> DataFrame:
     """Likes, comments, audience and the wait for the first like, for every catalogued video."""
     created = creation_times(videos)
-    reactions = events.where(IS_REACTION).select("video_id", "user_id", "event", "timestamp")
+    reactions = events.where(IS_REACTION)
+    hot = hot_keys(reactions, ["video_id"])
     wait = f"min(if({IS_LIKE} AND timestamp >= created_at, timestamp - created_at, NULL))"
     counts = {
         "likes": "sum(likes)",
@@ -24,14 +26,20 @@ def video_engagement(videos: DataFrame, events: DataFrame) -> DataFrame:
         "comments": "sum(comments)",
         "commenters": "count_if(comments > 0)",
     }
-    per_video = (
-        salted_join(reactions, created, ["video_id"])
-        .groupBy("video_id", "user_id")
-        .agg(*reaction_counts(), *named(wait=wait))
-        .groupBy("video_id")
-        .agg(*named(**counts, seconds_to_first_like="min(wait)"))
-    )
-    return created.join(per_video, "video_id", "left").fillna(0, list(counts))
+
+    def per_video(rows: DataFrame, is_hot: bool) -> DataFrame:
+        # The broadcast has one row per hot video.
+        times = F.broadcast(created.where(hot.is_hot)) if is_hot else created
+        return (
+            rows.join(times, "video_id")
+            .groupBy("video_id", "user_id")
+            .agg(*reaction_counts(), *named(wait=wait))
+            .groupBy("video_id")
+            .agg(*named(**counts, seconds_to_first_like="min(wait)"))
+        )
+
+    engaged = apply_by_key(reactions, ["video_id"], per_video, hot)
+    return created.join(engaged, "video_id", "left").fillna(0, list(counts))
 
 
 def creator_stats(videos: DataFrame, events: DataFrame) -> DataFrame:
@@ -39,10 +47,9 @@ def creator_stats(videos: DataFrame, events: DataFrame) -> DataFrame:
     listed = videos.groupBy("creator_id", *named(video_id="id"))
     owned = listed.agg(*named(public=f"max({IS_PUBLIC})"))
     reactions = events.where(IS_REACTION)
-    often_listed = hot_keys(videos, ["id"]).renamed("video_id")
     per_video = reactions.groupBy("video_id").agg(*reaction_counts())
     totals = (
-        salted_join(owned, per_video, ["video_id"], "left", often_listed)
+        salted_join(owned, per_video, ["video_id"], "left", videos.selectExpr("id AS video_id"))
         .fillna(0, ["likes", "comments"])
         .groupBy("creator_id")
         .agg(
@@ -53,7 +60,7 @@ def creator_stats(videos: DataFrame, events: DataFrame) -> DataFrame:
     )
     visitors = reactions.select("video_id", "user_id").distinct()
     audiences = (
-        salted_join(visitors, owned, ["video_id"], hot=hot_keys(reactions, ["video_id"]))
+        salted_join(visitors, owned, ["video_id"], hot=reactions)
         .where("user_id <> creator_id")
         .groupBy("creator_id")
         .agg(*named(audience="count(DISTINCT user_id)"))
@@ -118,7 +125,7 @@ def top_videos_per_country(
     """The public videos with the most likes from the users now living in each country."""
     likes = events.where(IS_LIKE).select("user_id", "video_id")
     per_country = (
-        salted_join(likes, users.selectExpr("id AS user_id", "country"), ["user_id"])
+        lookup_join(likes, users.selectExpr("id AS user_id", "country"), ["user_id"])
         .groupBy("country", "video_id")
         .agg(*named(likes="count(*)"))
         .join(videos.where(IS_PUBLIC).selectExpr("id AS video_id").distinct(), "video_id")

@@ -7,7 +7,7 @@ from reelmill.domain.tag_log import TagLog
 from reelmill.domain.videos import creation_times
 from reelmill.functions.sql import named
 from reelmill.functions.time import DAY, week_start
-from reelmill.operators.joins import salted_join
+from reelmill.operators.joins import lookup_join
 
 # 2^14 registers give a standard error of 0.8% in at most 16 KB.
 HLL_BITS = 14
@@ -64,7 +64,7 @@ def video_age_at_like(videos: DataFrame, events: DataFrame) -> DataFrame:
     ages = f"percentile_approx(timestamp - created_at, array({quantiles}), {QUANTILE_ACCURACY})"
     each_age = [f"ages[{place}] AS {name}" for place, name in enumerate(AGE_QUANTILES)]
     return (
-        salted_join(likes, creation_times(videos), ["video_id"])
+        lookup_join(likes, creation_times(videos), ["video_id"])
         .where("timestamp >= created_at")
         .groupBy(*named(week_start=week_start("timestamp")))
         .agg(*named(likes="count(*)", ages=ages))

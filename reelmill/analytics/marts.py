@@ -11,7 +11,7 @@ from reelmill.domain.events import IS_COMMENT, IS_LIKE, IS_REACTION, reaction_co
 from reelmill.domain.tag_log import TagLog
 from reelmill.domain.videos import public_listings
 from reelmill.functions.sql import named
-from reelmill.operators.joins import salted_join
+from reelmill.operators.joins import lookup_join
 from reelmill.operators.skew import HotKeys
 
 TOP_VIDEOS = 5
@@ -52,7 +52,7 @@ def public_reactions(
     counts = named(
         likes_count="sum(if(liked, listings, 0))", comments_count="sum(if(liked, 0, listings))"
     )
-    return salted_join(reactions, listings, ["video_id"], hot=hot).groupBy("user_id").agg(*counts)
+    return lookup_join(reactions, listings, ["video_id"], hot=hot).groupBy("user_id").agg(*counts)
 
 
 def user_stats(

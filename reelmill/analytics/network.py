@@ -35,9 +35,8 @@ def creator_influence(
 ) -> DataFrame:
     """PageRank over links from each user to the creators of the videos that they liked."""
     creators = videos.selectExpr("id AS video_id", "creator_id").distinct()
-    hot = hot_keys(events.where(IS_LIKE), ["video_id"])
     links = (
-        salted_join(likers(events), creators, ["video_id"], hot=hot)
+        salted_join(likers(events), creators, ["video_id"], hot=events.where(IS_LIKE))
         .where("user_id <> creator_id")
         .selectExpr("user_id AS source", "creator_id AS target")
         .distinct()

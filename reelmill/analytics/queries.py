@@ -156,4 +156,4 @@ def approx_most_liked_videos(spark: SparkSession, data_dir: str) -> DataFrame:
 def suspicious_like_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts whose likes look automated or coordinated."""
     data = Delivery(spark, data_dir)
-    return abuse.suspicious_like_activity(data.user_versions, data.events)
+    return abuse.suspicious_like_activity(data.user_rows, data.events)

@@ -1,6 +1,7 @@
 """The command line: one subcommand per job."""
 
 import inspect
+import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from functools import partial
@@ -75,6 +76,8 @@ _MART_OPTIONS = ("--deduplicate", "--credit-per-like")
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("reelmill").setLevel(logging.INFO)
     args.job(session_builder(f"reelmill {args.command}").getOrCreate(), args)
 
 

@@ -11,7 +11,6 @@ from reelmill.domain.tag_log import TagLog
 from reelmill.domain.tags import tag_mentions
 from reelmill.functions.sql import each, named
 from reelmill.operators.joins import counted_join
-from reelmill.operators.ranking import top_per_group
 from reelmill.operators.skew import hot_keys
 from reelmill.schemas import schema
 from reelmill.storage.scratch import Scratch
@@ -44,7 +43,8 @@ def user_taste_segments(events: DataFrame, segments: int = SEGMENTS, seed: int =
 def _axes(events: DataFrame) -> DataFrame:
     """The most widely used tags, numbered from 1."""
     used = tag_mentions(events).groupBy("tag").count()
-    return top_per_group(used, [], "count DESC, tag", _MAX_AXES).selectExpr("tag", "rank AS axis")
+    common = used.orderBy(F.desc("count"), "tag").limit(_MAX_AXES)
+    return common.selectExpr("tag", "row_number() OVER (ORDER BY tag) AS axis")
 
 
 def _profiles(events: DataFrame, axes: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
-"""Equi-joins that spread the rows of hot keys over many tasks.
+"""Equi-joins of a large table of facts with a lookup, in which no task gets all of a hot key.
 
 Adaptive execution splits a skewed join only when both sides come straight from a shuffle, which
-is not so when one side is an aggregate on the join key. Salting works whatever the plan's shape.
+is not so when one side is an aggregate on the join key. These joins work whatever the plan's
+shape. Each returns `facts.join(lookup, keys, how)` for an inner, left, left semi or left anti join.
 """
 
 from collections.abc import Sequence
@@ -10,34 +11,44 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.operators.skew import HotKeys, hot_keys
+from reelmill.session import is_broadcast_by_spark
 
-# A list of keys is broadcast only up to this counted length, which is some tens of megabytes.
+# Narrow rows are broadcast only up to this counted number, which is some tens of megabytes.
 MAX_BROADCAST_KEYS = 1_000_000
 
+# The hot keys of the facts, or a table that has the same ones and is cheaper to search for them.
+Skew = HotKeys | DataFrame | None
+
+
+def lookup_join(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", hot: Skew = None
+) -> DataFrame:
+    """For a lookup with one row per key, and facts that are cheap to read twice.
+
+    The facts of hot keys are not shuffled at all. Their lookup rows, at most `MAX_HOT_KEYS`, are
+    broadcast to where they lie.
+    """
+    keys = list(keys)
+    hot = _keys_to_spread(facts, lookup, keys, hot)
+    if not hot:
+        return facts.join(lookup, keys, how)
+    in_place = facts.where(hot.is_hot).join(F.broadcast(lookup.where(hot.is_hot)), keys, how)
+    return facts.where(f"NOT {hot.is_hot}").join(lookup, keys, how).union(in_place)
+
 
 def salted_join(
-    facts: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    hot: HotKeys | None = None,
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", hot: Skew = None
 ) -> DataFrame:
-    """`facts.join(lookup, keys, how)` for an inner, left, left semi or left anti join.
+    """For any lookup, and facts that differ from each other.
 
-    A hot key's facts are split into parts, and only that key's lookup rows are repeated. `hot`
-    defaults to the hot keys of `facts`; pass those of a cheaper table with the same skew when
-    `facts` is costly to compute.
+    A hot key's facts are split by a hash of their content, which is the same when a lost task is
+    run again, and only that key's lookup rows are repeated.
     """
     keys = list(keys)
-    hot = hot_keys(facts, keys) if hot is None else hot
+    hot = _keys_to_spread(facts, lookup, keys, hot)
     if not hot:
         return facts.join(lookup, keys, how)
-    if facts.select(*keys).dtypes != lookup.select(*keys).dtypes:
-        raise TypeError(f"{keys} must have the same types on both sides in order to hash alike")
-    # The partition that holds a row tells even exact copies apart. Like the row's content, and
-    # unlike a random number or a row number, it is the same when a lost task is run again.
-    one_salt = f"int(pmod(xxhash64(*, spark_partition_id()), {hot.parts}))"
-    split = facts.selectExpr("*", f"{one_salt} AS _salt")
+    split = facts.selectExpr("*", f"int(pmod(xxhash64(*), {hot.parts})) AS _salt")
     repeated = lookup.selectExpr("*", f"explode(sequence(0, {hot.parts} - 1)) AS _salt")
     return split.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
@@ -49,17 +60,30 @@ def counted_join(
     how: str = "inner",
     max_broadcast: int = MAX_BROADCAST_KEYS,
 ) -> DataFrame:
-    """Join a large table with a lookup of narrow rows that is usually small, but need not be.
+    """For a lookup with one narrow row per key that is usually small, such as a batch's keys.
 
-    The lookup is counted. If it is small, it is broadcast and the large table is only scanned.
+    The lookup is counted. If it is small, it is broadcast and the facts are only scanned.
     """
-    if lookup.count() <= max_broadcast:
+    if is_broadcast_by_spark(lookup) or lookup.count() <= max_broadcast:
         return facts.join(F.broadcast(lookup), list(keys), how)
-    return salted_join(facts, lookup, keys, how)
+    return lookup_join(facts, lookup, keys, how)
 
 
 def rows_with_keys(
     stored: DataFrame, keys: DataFrame, max_broadcast: int = MAX_BROADCAST_KEYS
 ) -> DataFrame:
     """The rows of a large table that match a row of `keys` in all of its columns."""
-    return counted_join(stored, keys, keys.columns, "left_semi", max_broadcast)
+    return counted_join(stored, keys.distinct(), keys.columns, "left_semi", max_broadcast)
+
+
+def _keys_to_spread(
+    facts: DataFrame, lookup: DataFrame, keys: list[str], hot: Skew
+) -> HotKeys | None:
+    """Nothing is searched if the lookup is so small that the facts will not be shuffled anyway."""
+    if not isinstance(hot, HotKeys):
+        if is_broadcast_by_spark(lookup):
+            return None
+        hot = hot_keys(facts if hot is None else hot, keys)
+    if hot and facts.select(*keys).dtypes != lookup.select(*keys).dtypes:
+        raise TypeError(f"{keys} must have the same types on both sides in order to hash alike")
+    return hot

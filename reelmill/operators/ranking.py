@@ -5,18 +5,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from reelmill.functions.sql import each
-from reelmill.operators.joins import salted_join
+from reelmill.operators.joins import lookup_join
 
 
 def keep_latest_with_ties(rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
     """Every row whose `time` is the latest of its key, repeats included.
 
     Keys and times must not be null. The join is on key and time together, which spreads the
-    versions of a hot key, and a large group of ties is salted.
+    versions of a hot key, and a large group of ties is not shuffled.
     """
     timed = rows.selectExpr("*", f"{time} AS _time")
     latest = timed.groupBy(*keys).agg(*each("max", "_time"))
-    return salted_join(timed, latest, [*keys, "_time"], "left_semi").selectExpr(*rows.columns)
+    return lookup_join(timed, latest, [*keys, "_time"], "left_semi").selectExpr(*rows.columns)
 
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: str, count: int) -> DataFrame:

@@ -37,7 +37,7 @@ def refresh_daily_likes(event_rows: DataFrame, folder: str, load_no: int) -> Dat
     likes = valid_events(event_rows).where(IS_LIKE)
     new = distinct_likes(likes)
     if counted.has_commits():
-        on_same_days = rows_with_keys(counted.read(), likes.selectExpr(_DAY_START).distinct())
+        on_same_days = rows_with_keys(counted.read(), likes.selectExpr(_DAY_START))
         new = new.join(on_same_days, list(LIKE_KEY), "left_anti")
     counted.append(new.selectExpr("*", _DAY_START), load_no)
     added = counted.read_batch(load_no).groupBy(*DAY_KEY).agg(*named(likes="count(*)"))

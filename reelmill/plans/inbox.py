@@ -6,6 +6,7 @@ next run. A delivery is archived as a whole once it is loaded. One that is still
 stop is found again by the next run.
 """
 
+import logging
 from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime, timedelta
 
@@ -20,6 +21,8 @@ _NAME_FORMAT = "%Y%m%dT%H%M%S.%f"
 _HIDDEN = ("_", ".")
 _MOVES_AT_ONCE = 16
 
+log = logging.getLogger(__name__)
+
 
 class Inbox:
     """The deliveries of one dataset that are claimed but not yet archived."""
@@ -39,12 +42,14 @@ class Inbox:
             sources, targets = ([join(at, name) for name in names] for at in (landing, delivery))
             with ThreadPoolExecutor(_MOVES_AT_ONCE) as pool:
                 list(pool.map(self._files.move, sources, targets))
+            log.info("Claimed %d files as %s", len(names), delivery)
         return self._files.folders(self.folder)
 
     def archive(self, delivery: str) -> None:
         """Move a loaded delivery to the archive."""
         self._files.make_folder(self._folders.archive)
         self._files.move(join(self.folder, delivery), join(self._folders.archive, delivery))
+        log.info("Archived %s in %s", delivery, self._folders.archive)
 
 
 def delivery_number(delivery: str) -> int:

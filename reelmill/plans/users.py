@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelmill.domain.users import COUNTRIES, LATEST_VERSION, UPDATED_EPOCH, user_rules
 from reelmill.functions.text import integer
-from reelmill.operators.joins import salted_join
+from reelmill.operators.joins import lookup_join
 from reelmill.operators.ranking import keep_latest_with_ties
 from reelmill.operators.validation import Rules, check, split
 from reelmill.plans.full_load import Loaded, input_counts
@@ -128,5 +128,5 @@ def changes(before: DataFrame, after: DataFrame) -> DataFrame:
 def _with_new_rejects(quarantined: DataFrame, rejected: DataFrame) -> DataFrame:
     known = quarantined.selectExpr(f"{_WHOLE_ROW} AS whole_row").distinct()
     offered = rejected.selectExpr("*", f"{_WHOLE_ROW} AS whole_row")
-    new = salted_join(offered, known, ["whole_row"], "left_anti").drop("whole_row")
+    new = lookup_join(offered, known, ["whole_row"], "left_anti").drop("whole_row")
     return quarantined.unionByName(new, allowMissingColumns=True)

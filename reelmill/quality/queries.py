@@ -1,4 +1,8 @@
-"""Validation and the quality reports, each run on the delivered tables in a folder."""
+"""Validation and the quality reports, each run on the delivered tables in a folder.
+
+A validation writes the valid and the rejected rows as the tables `core` and `invalid` under
+`output_dir`, or in scratch space if none is given, and returns the two together.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,26 +13,26 @@ from reelmill.operators.ranking import keep_latest_with_ties
 from reelmill.operators.validation import FAILED_RULES, IS_VALID, Rules, check
 from reelmill.plans.full_load import write_split
 from reelmill.quality import reports
-from reelmill.schemas import EVENT, USER, VIDEO
 from reelmill.sources.delivery import Delivery
 from reelmill.sources.json_events import checked_events
 from reelmill.sources.json_records import split_records
+from reelmill.storage.filesystem import join
 from reelmill.storage.scratch import Scratch
 
 
-def validate_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_users(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every user row with the rules that it fails."""
-    return _verdicts(Delivery(spark, data_dir).user_rows.select(*USER.names), user_rules())
+    return _verdicts(Delivery(spark, data_dir).user_rows, user_rules(), output_dir)
 
 
-def validate_videos(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_videos(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every catalogue row with the rules that it fails."""
-    return _verdicts(Delivery(spark, data_dir).video_rows.select(*VIDEO.names), video_rules())
+    return _verdicts(Delivery(spark, data_dir).video_rows, video_rules(), output_dir)
 
 
-def validate_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_events(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every event with the rules that it fails."""
-    return _verdicts(Delivery(spark, data_dir).event_rows.select(*EVENT.names), event_rules())
+    return _verdicts(Delivery(spark, data_dir).event_rows, event_rules(), output_dir)
 
 
 def validation_rule_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,10 +104,10 @@ def event_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.event_file_audit(Delivery(spark, data_dir).event_files)
 
 
-def _verdicts(rows: DataFrame, rules: Rules) -> DataFrame:
-    """Write the valid and the rejected rows as two tables, and return them together."""
-    scratch = Scratch(rows.sparkSession, "validation")
-    paths = scratch.path("core"), scratch.path("invalid")
+def _verdicts(delivered: DataFrame, rules: Rules, output_dir: str | None) -> DataFrame:
+    rows = delivered.drop("received_at")
+    output_dir = output_dir or Scratch(rows.sparkSession, "validation").folder
+    paths = join(output_dir, "core"), join(output_dir, "invalid")
     valid, rejected = write_split(check(rows, rules), rows.columns, *paths)
     both = valid.selectExpr("*", f"'' AS {FAILED_RULES}").union(rejected)
     return both.selectExpr(*rows.columns, f"{IS_VALID} AS is_valid", FAILED_RULES)

@@ -12,6 +12,7 @@ the batches after it, so a write that fails leaves the table as it was.
 """
 
 import json
+import logging
 import re
 from collections.abc import Sequence
 from dataclasses import asdict
@@ -29,6 +30,8 @@ _MARK_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 _COMMIT_NAME = re.compile(r"(?:batch=|snapshot-(?P<snapshot>\d+)-)(?P<batch>-?\d+)")
 _NO_BATCH = -1
 
+log = logging.getLogger(__name__)
+
 
 def overwrite(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the plain table at `path` and return what is now stored there."""
@@ -104,6 +107,10 @@ class VersionedTable:
         path = join(self.path, _DEFINITION)
         if not self._files.exists(path):
             self._files.create_text(path, json.dumps(definition, indent=2))
+            return
+        stored = StructType.fromJson(json.loads(self._files.read_text(path))["schema"])
+        if stored.simpleString() != self._schema.simpleString():
+            raise ValueError(f"{self.path} holds a table of other columns: {stored.simpleString()}")
 
     def has_commits(self) -> bool:
         return bool(self._live_commits())
@@ -225,3 +232,4 @@ def _is_versioned(spark: SparkSession, path: str) -> bool:
 def _write(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     writer = rows.write.mode("overwrite").options(**_MARK_COMPLETE, partitionOverwriteMode="static")
     writer.partitionBy(*partition_by).parquet(path)
+    log.info("Wrote %s", path)

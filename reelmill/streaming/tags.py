@@ -37,7 +37,7 @@ def video_tags(event_rows: DataFrame, job: StreamJob) -> LiveTable:
         memory.append(last_mentions(mentions), batch_id)
         carried = "sort_array(collect_list(if(carried, tag, NULL)))"
         current = (
-            rows_with_keys(memory.read_unmerged(), mentions.select("video_id").distinct())
+            rows_with_keys(memory.read_unmerged(), mentions.select("video_id"))
             .groupBy("video_id", "tag")
             .agg(*named(carried=IS_CARRIED, edited="max(timestamp)"))
             .groupBy("video_id")

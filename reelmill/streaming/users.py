@@ -57,7 +57,7 @@ def subscriber_counts(user_rows: DataFrame, job: StreamJob) -> LiveTable:
     members = VersionedTable(spark, job.path("users"), USER, merge=LATEST_VERSION)
 
     def move(versions: DataFrame, batch_id: int) -> None:
-        stored = rows_with_keys(members.read_unmerged(), versions.select("id").distinct())
+        stored = rows_with_keys(members.read_unmerged(), versions.select("id"))
         leaving = current_users(stored).selectExpr(*group, "-1 AS users")
         joining = current_users(stored.unionByName(versions)).selectExpr(*group, "1 AS users")
         counts.append(summed(leaving.union(joining)), batch_id)

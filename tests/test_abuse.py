@@ -31,12 +31,13 @@ def test_each_kind_of_abuse_is_flagged_and_few_others_are(spark, site_dir):
         *likes(-9, range(30, 36), lambda n: 500_000 + unhurried(n)),
         *likes(-10, range(40, 65), unhurried),
         *likes(-11, range(70, 78), unhurried) * 30,
+        *likes(-12, range(80, 105), unhurried),
     ]
-    profiles = [user(id) for id in (-1, -2, -3, -4, -5, -6, -7, -11)]
+    profiles = [user(id) for id in (-1, -2, -3, -4, -5, -6, -7, -11)] + [user(-12, country="DE")]
     profiles += [user(-8, email="twin@mail.example"), user(-9, email="Twin@mail.example")]
     site = Delivery(spark, site_dir)
     flagged = suspicious_like_activity(
-        site.user_versions.union(frame(spark, profiles, USER)),
+        site.user_rows.select(*USER.names).union(frame(spark, profiles, USER)),
         site.events.select(*EVENT.names).union(frame(spark, planted, EVENT)),
     ).collect()
 

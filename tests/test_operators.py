@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelmill.operators import graph, overlaps, ranking, running, validation
-from reelmill.operators.joins import rows_with_keys, salted_join
+from reelmill.operators.joins import lookup_join, rows_with_keys, salted_join
 from reelmill.operators.merging import Merge
 from reelmill.operators.pairs import count_shared
 from reelmill.operators.skew import apply_by_key, hot_keys, with_group_totals
@@ -57,17 +57,19 @@ def facts(spark):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_salted_join_equals_a_plain_one(spark, facts, how):
+@pytest.mark.parametrize("join", [salted_join, lookup_join])
+def test_a_skew_join_equals_a_plain_one(spark, facts, join, how):
     rows = [(0, "a"), (0, "b"), (5, "c"), (None, "d")]
     lookup = spark.createDataFrame(rows, "key long, v string")
     plain = facts.join(lookup, "key", how)
-    assert rows_of(salted_join(facts, lookup, ["key"], how)) == rows_of(plain)
+    assert rows_of(join(facts, lookup, ["key"], how)) == rows_of(plain)
 
 
-def test_a_salted_join_spreads_the_hot_key(spark, facts):
+@pytest.mark.parametrize("join", [salted_join, lookup_join])
+def test_a_skew_join_spreads_the_hot_key(spark, facts, join):
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
-        joined = salted_join(facts, spark.range(401).toDF("key"), ["key"])
+        joined = join(facts, spark.range(401).toDF("key"), ["key"])
         per_task = rows_of(joined.select(F.spark_partition_id()))
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")

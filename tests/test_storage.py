@@ -85,6 +85,12 @@ def test_a_versioned_table_is_not_overwritten(spark, path, rows):
     assert_rows(read_table(spark, path), [("a", 1)])
 
 
+def test_another_job_cannot_add_other_columns(spark, path, rows):
+    VersionedTable(spark, path, COUNTS).append(rows(("a", 1)), 0)
+    with pytest.raises(ValueError, match="other columns"):
+        VersionedTable(spark, path, schema(key=TEXT)).append(rows(("b", 1)), 1)
+
+
 def test_a_reader_needs_only_the_path_to_see_merged_rows(spark, path, rows):
     table = VersionedTable(spark, path, COUNTS, merge=SUMMED)
     table.replace(rows(("a", 1), (None, 1), ("gone", 1), ("untouched", 1)))

@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 from reelmill.schemas import DELIVERED_EVENT, DELIVERED_USER, EVENT, REJECTED_EVENT
 from reelmill.sources.delivery import Delivery
 from reelmill.sql_definitions import sql_definition
-from reelmill.storage.tables import read_table
+from reelmill.storage.tables import VersionedTable, read_table
 from reelmill.streaming import ingest, likes, tags, users
 from reelmill.streaming.runner import StreamJob, file_stream
 from tests import awkward, brute_force
@@ -61,7 +61,13 @@ def stop_after_second_batch(monkeypatch):
     monkeypatch.setattr(StreamJob, "start", start_stopping)
 
 
-@pytest.mark.usefixtures("stop_after_second_batch", "everything_hot")
+@pytest.fixture
+def frequent_snapshots(monkeypatch):
+    """Fold merged tables every second batch, so that the stop comes right after a snapshot."""
+    monkeypatch.setitem(VersionedTable.__init__.__kwdefaults__, "compact_every", 2)
+
+
+@pytest.mark.usefixtures("stop_after_second_batch", "everything_hot", "frequent_snapshots")
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
 def test_the_final_table_matches_its_definition(spark, tmp_path, awkward_dir, job):
     start, rows, schema = job, awkward.event_rows(), DELIVERED_EVENT
@@ -78,7 +84,8 @@ def test_the_final_table_matches_its_definition(spark, tmp_path, awkward_dir, jo
         start(feed.rows, feed.job).wait()
     feed.deliver([])
     feed.deliver(rows[2::3])
-    table = start(feed.rows, feed.job).wait().drop("batch_id")
+    start(feed.rows, feed.job).wait()
+    table = read_table(spark, feed.job.path(job.__name__)).drop("batch_id")
     assert_matches_sql(table, awkward_dir, sql_definition(job))
 
 
