@@ -40,8 +40,7 @@ def build_datamarts(
     users, videos, events = core.users, core.videos, core.events
     if deduplicate:
         videos = videos.select("id", "private").distinct()
-        # The text of a comment tells events apart, but no mart needs it afterwards.
-        events = materialize(events.distinct().drop("comment"), "distinct-events")
+        events = materialize(_without_repeats(events), "distinct-events")
     hot = hot_keys(events, ["video_id"])
     by_category = marts.likes_by_category_per_like if credit_per_like else marts.likes_by_category
     planned = {
@@ -67,3 +66,9 @@ def mart_measures(built: Mapping[str, DataFrame]) -> DataFrame:
         return labelled.unpivot(["mart", "item"], measures, "measure", "value")
 
     return reduce(DataFrame.union, [measures_of(name, rows) for name, rows in built.items()])
+
+
+def _without_repeats(events: DataFrame) -> DataFrame:
+    """Comments tell events apart, but no mart reads them, so long ones are shuffled as digests."""
+    digest = "if(octet_length(comment) < 64, comment, sha2(comment, 256)) AS comment"
+    return events.selectExpr("* EXCEPT (comment)", digest).distinct().drop("comment")

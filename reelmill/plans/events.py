@@ -9,8 +9,8 @@ from reelmill.plans.inbox import Inbox, delivery_number
 from reelmill.plans.incremental_load import LoadTables
 from reelmill.plans.lake import LoadFolders
 from reelmill.schemas import EVENT, LONG, REJECTED_EVENT, schema
-from reelmill.sources.json_events import checked_events
-from reelmill.sources.json_records import JSON_MASK, read_json_records
+from reelmill.sources.json_events import read_event_files
+from reelmill.sources.json_records import JSON_MASK
 from reelmill.storage.filesystem import join
 
 _TRACED_REJECT = schema(REJECTED_EVENT, record_no=LONG, event_no=LONG)
@@ -26,7 +26,7 @@ def load_events_by_file(
     )
     inbox = Inbox(spark, folders)
     for delivery in inbox.claim(mask):
-        records = read_json_records(spark, join(inbox.folder, delivery), mask)
-        tables.store(checked_events(records, rules), delivery_number(delivery))
+        checked = read_event_files(spark, join(inbox.folder, delivery), mask, rules)
+        tables.store(checked, delivery_number(delivery))
         inbox.archive(delivery)
     return tables.finish()

@@ -12,8 +12,8 @@ from reelmill.plans.lake import LoadFolders
 from reelmill.schemas import EVENT, VIDEO
 from reelmill.session import cached, run_together
 from reelmill.sources.csv_files import CSV_MASK, read_csv
-from reelmill.sources.json_events import checked_events, read_json_lines
-from reelmill.sources.json_records import JSON_MASK, read_json_records
+from reelmill.sources.json_events import checked_events, read_event_files, read_json_lines
+from reelmill.sources.json_records import JSON_MASK
 from reelmill.storage.tables import overwrite
 
 
@@ -57,7 +57,7 @@ def load_events(
     spark: SparkSession, folders: LoadFolders, mask: str = JSON_MASK, rules: Rules | None = None
 ) -> Loaded:
     """Load JSON files in any layout. Rejected events keep their place in their file."""
-    checked = checked_events(read_json_records(spark, folders.landing, mask), rules)
+    checked = read_event_files(spark, folders.landing, mask, rules)
     return _replace_tables(checked, EVENT.names, folders)
 
 

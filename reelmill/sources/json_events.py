@@ -1,12 +1,13 @@
 """Events from JSON records. A record is one event, or an envelope whose `events` list has many."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from reelmill.domain.events import TAG_SEPARATOR, event_rules
 from reelmill.functions import json
 from reelmill.functions.sql import quoted
 from reelmill.operators.validation import FAILED_RULES, Rules, failed_rules
-from reelmill.sources.json_records import JSON_MASK
+from reelmill.session import shuffle_partitions
+from reelmill.sources.json_records import JSON_MASK, cut_files
 from reelmill.sources.text_files import Reader, read_lines
 
 # The reason given for a record that is not strict JSON.
@@ -23,38 +24,60 @@ _FIELDS = {
 }
 
 
+def read_event_files(
+    spark: SparkSession,
+    folder: str,
+    mask: str = JSON_MASK,
+    rules: Rules | None = None,
+    **sizes: int,
+) -> DataFrame:
+    """The checked events of the matching files, in any layout; `sizes` are those of `cut_files`."""
+    ordinary, pieced_together = cut_files(spark, folder, mask, **sizes)
+    events = checked_events(ordinary, rules)
+    if pieced_together is None:
+        return events
+    return events.union(checked_events(pieced_together, rules, spread=True))
+
+
 def read_json_lines(reader: Reader, folder: str, mask: str = JSON_MASK) -> DataFrame:
     """`file_name` and `record` for each non-blank line of the matching files."""
     return read_lines(reader, folder, mask).selectExpr("file_name", "line AS record")
 
 
-def decode_events(records: DataFrame) -> DataFrame:
+def decode_events(records: DataFrame, spread: bool = False) -> DataFrame:
     """Replace each `record` by its events: `event_no`, the six event fields and `broken`.
 
     `event_no` is the place in the envelope from 1, or 0 outside one. A value that is missing or
     of another JSON type is null. A record that is not strict JSON is one broken, empty event.
+    With `spread`, the events of one envelope are typed and passed on by many tasks.
     """
     json.allow_repeated_keys(records.sparkSession)
     origin = [name for name in records.columns if name != "record"]
     # For a named column here, Spark would add a filter that parses every record twice more.
     events = "posexplode(coalesce(_envelope, array(_record))) AS (_place, _event)"
-    return (
+    flattened = (
         records.selectExpr("*", f"{json.parse_sealed('record')} AS _sealed")
         .selectExpr(*origin, f"{json.only_object('_sealed', 'record')} AS _record")
         .selectExpr("*", f"{json.list_at('_record', 'events')} AS _envelope")
         .selectExpr("*", "_record IS NULL AS broken", "bigint(_envelope IS NOT NULL) AS _first_no")
         .selectExpr(*origin, "broken", "_first_no", events)
-        .selectExpr("*", *[f"{json.value_at('_event', key)} AS {key}" for key in _FIELDS])
-        .selectExpr(
-            *origin,
-            "_first_no + _place AS event_no",
-            *[f"{typed} AS {key}" for key, typed in _FIELDS.items()],
-            "broken",
-        )
+    )
+    if spread:
+        tasks = shuffle_partitions(records.sparkSession)
+        flattened = flattened.repartition(tasks, *origin, "_place")
+    values = [f"{json.value_at('_event', key)} AS {key}" for key in _FIELDS]
+    return flattened.selectExpr("*", *values).selectExpr(
+        *origin,
+        "_first_no + _place AS event_no",
+        *[f"{typed} AS {key}" for key, typed in _FIELDS.items()],
+        "broken",
     )
 
 
-def checked_events(records: DataFrame, rules: Rules | None = None) -> DataFrame:
+def checked_events(
+    records: DataFrame, rules: Rules | None = None, spread: bool = False
+) -> DataFrame:
     """The decoded events with their verdict in `failed_rules`."""
     verdict = f"if(broken, {quoted(BROKEN_RECORD)}, {failed_rules(rules or event_rules())})"
-    return decode_events(records).selectExpr("*", f"{verdict} AS {FAILED_RULES}").drop("broken")
+    events = decode_events(records, spread)
+    return events.selectExpr("*", f"{verdict} AS {FAILED_RULES}").drop("broken")

@@ -12,6 +12,7 @@ the two agree. Few passes are needed, because a wrong guess rights itself where
 
 import re
 from itertools import islice
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -53,21 +54,42 @@ _PIECE = pa.schema(
 )
 
 
+class Records(NamedTuple):
+    """Tables of `file_name`, `record_no` from 1 and the exact text of each `record`.
+
+    Only records that were `pieced_together` from several chunks can be larger than a small file.
+    """
+
+    ordinary: DataFrame
+    pieced_together: DataFrame | None = None
+
+
 def read_json_records(
+    spark: SparkSession, folder: str, mask: str = JSON_MASK, **sizes: int
+) -> DataFrame:
+    """All records of the matching files as one table; `sizes` are those of `cut_files`."""
+    ordinary, pieced_together = cut_files(spark, folder, mask, **sizes)
+    return ordinary if pieced_together is None else ordinary.union(pieced_together)
+
+
+def cut_files(
     spark: SparkSession,
     folder: str,
     mask: str = JSON_MASK,
     large_file_bytes: int = LARGE_FILE_BYTES,
     braces_per_chunk: int = BRACES_PER_CHUNK,
-) -> DataFrame:
-    """`file_name`, `record_no` from 1 and the exact text of each `record` in the matching files."""
+) -> Records:
+    """The records of the matching files."""
     records = _finished(_cut_whole(read_whole_files(spark, folder, mask, large_file_bytes)))
     chunks = read_chunks(spark, folder, mask, large_file_bytes, "{", braces_per_chunk)
-    return records if chunks is None else records.unionByName(_records_of_chunks(chunks))
+    if chunks is None:
+        return Records(records)
+    within_chunks, pieced_together = _records_of_chunks(chunks)
+    return Records(records.union(within_chunks), pieced_together)
 
 
 def split_records(files: DataFrame) -> DataFrame:
-    """The same for a table that has the `file_name` and `content` of one file in each row."""
+    """The records of a table that has the `file_name` and `content` of one file in each row."""
     return _finished(scan_files(files))
 
 
@@ -136,7 +158,7 @@ def _cut(chunks: DataFrame, closing_rows_only: bool = False) -> DataFrame:
     return given.mapInArrow(cut, from_arrow_schema(_PIECE))
 
 
-def _records_of_chunks(chunks: DataFrame) -> DataFrame:
+def _records_of_chunks(chunks: DataFrame) -> Records:
     """Cut chunks side by side and join the records that cross their borders.
 
     In a file whose states do not settle, such as one with a brace that is never closed, one task
@@ -166,7 +188,7 @@ def _records_of_chunks(chunks: DataFrame) -> DataFrame:
         .groupBy(*record_key)
         .agg(*named(record="array_join(sort_array(collect_list((chunk, record))).record, '')"))
     )
-    return _finished(pieces.where("whole")).unionByName(joined)
+    return Records(_finished(pieces.where("whole")), joined)
 
 
 def _outline(chunks: DataFrame, scratch: Scratch) -> Saved:

@@ -9,9 +9,10 @@ from reelmill.plans.full_load import load_event_lines, load_events
 from reelmill.plans.inbox import Inbox
 from reelmill.quality import queries
 from reelmill.schemas import EVENT
+from reelmill.sources.json_events import read_event_files
 from reelmill.sources.json_records import read_json_records
 from tests import awkward, brute_force
-from tests.support import ask, assert_rows, event, file_names, land
+from tests.support import ask, assert_rows, event, file_names, land, rows_of
 
 
 def test_records_keep_their_exact_text(spark, tmp_path):
@@ -101,3 +102,7 @@ def test_a_huge_envelope_is_flattened(spark, lake):
     envelope = {"events": [dict(zip(EVENT.names, like)) for like in likes]}
     land(folders.landing, {"a.jsonl": json.dumps(envelope)})
     assert_rows(load_events(spark, folders).core, likes)
+
+    as_large_file = read_event_files(spark, folders.landing, large_file_bytes=1_000)
+    assert_rows(as_large_file.select("event_no", "timestamp"), [(n, n) for n in range(1, 30_001)])
+    assert max(rows_of(as_large_file.selectExpr("spark_partition_id()")).values()) < 5_000
