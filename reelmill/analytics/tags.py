@@ -8,7 +8,7 @@ from reelmill.domain.events import ADD_TAGS, CREATED, IS_REMOVAL, LIKE_KEY, REMO
 from reelmill.domain.tag_log import TagLog
 from reelmill.domain.tags import IS_CARRIED, current_tags, tag_mentions, tag_summary
 from reelmill.functions.sql import each, named, quoted
-from reelmill.functions.time import WEEK, week_start
+from reelmill.functions.time import WEEK
 from reelmill.operators.pairs import count_shared
 from reelmill.operators.ranking import top_per_group
 from reelmill.operators.running import later, with_running
@@ -75,10 +75,9 @@ def weekly_tag_trends(events: DataFrame) -> DataFrame:
         PARTITION BY tag ORDER BY week_start RANGE BETWEEN {WEEK} PRECEDING AND {WEEK} PRECEDING)"""
     return (
         TagLog(events)
-        .likes_with_tags()
-        .selectExpr("explode(tags) AS tag", f"{week_start('timestamp')} AS week_start")
+        .weekly_credits()
         .groupBy("tag", "week_start")
-        .agg(*named(likes="count(*)"))
+        .agg(*each("sum", "likes"))
         .selectExpr("*", f"coalesce(sum(likes) {week_before}, 0) AS previous_likes")
         .selectExpr("*", "try_divide(likes, previous_likes) AS growth")
     )

@@ -14,10 +14,13 @@ from pyspark.sql import functions as F
 from reelmill.domain.events import IS_LIKE, IS_REMOVAL, IS_TAG_EVENT, LIKE_KEY
 from reelmill.domain.tags import LISTED_TAGS
 from reelmill.functions.sql import named
+from reelmill.functions.time import week_start
 from reelmill.operators.skew import HotKeys, hot_keys
 from reelmill.session import shuffle_partitions
 from reelmill.storage.scratch import Scratch
 
+_CREDIT = ("video_id", "tag", "likes")
+
 # The time of the entries that open a slice. It lies before that of every valid event.
 _OPENING = 0
 # Activity is uneven over time, so a hot video gets more stretches than it needs parts.
@@ -46,11 +49,30 @@ class TagLog:
             self._entries = self._entries.unionByName(sliced)
             self._keys.append("slice")
         self._in_slice = f"PARTITION BY {', '.join(self._keys)}"
+        self._backwards = f"{self._in_slice} ORDER BY timestamp DESC, user_id NULLS FIRST"
         self._tasks = shuffle_partitions(events.sparkSession)
 
     def credits(self) -> DataFrame:
         """Rows of `video_id`, `tag` and `likes` that add up to the distinct likes under a tag."""
-        return self._gains(self._edits_with_later_likes(), "later_likes")
+        return self._gains(self._with_later_likes(), "later_likes").select(*_CREDIT)
+
+    def weekly_credits(self) -> DataFrame:
+        """The same, divided by the `week_start` of the likes.
+
+        Counted from the end, the likes of a gain are one range and those of each week another.
+        """
+        week = week_start("timestamp")
+        marked = self._with_later_likes(f"NOT {week} <=> lead({week}) OVER ({self._backwards})")
+        opening = f"if(marked, struct({week} AS week_start, later_likes AS likes_from), NULL)"
+        weeks = f"sort_array(collect_list({opening}) OVER ({self._in_slice})) AS weeks"
+        after_both = "greatest(later_likes - likes, get(weeks, week_no + 1).likes_from)"
+        return (
+            self._gains(marked.selectExpr("*", weeks), "later_likes")
+            .selectExpr("*", "posexplode(weeks) AS (week_no, week)")
+            .withColumn("likes", F.expr(f"least(later_likes, week.likes_from) - {after_both}"))
+            .where("likes > 0")
+            .select(*_CREDIT, "week.week_start")
+        )
 
     def weighted_credits(self) -> DataFrame:
         """The same with a like counted once for each earlier tag event that left the tag on.
@@ -59,8 +81,8 @@ class TagLog:
         """
         weight = f"if(timestamp = {_OPENING}, 0, tag_events * (later_likes + likes_beyond))"
         to_come = f"sum({weight}) OVER ({self._in_slice} ORDER BY timestamp DESC)"
-        weighted = self._edits_with_later_likes().selectExpr("*", f"{to_come} AS later_weight")
-        return self._gains(weighted, "later_weight")
+        weighted = self._with_later_likes().selectExpr("*", f"{to_come} AS later_weight")
+        return self._gains(weighted, "later_weight").select(*_CREDIT)
 
     def likes_with_tags(self) -> DataFrame:
         """Distinct likes with `earlier_tag_events` and the sorted `tags` they saw, if any."""
@@ -77,13 +99,18 @@ class TagLog:
         versions = cls(events.where(IS_TAG_EVENT))._versions().where(f"timestamp > {_OPENING}")
         return versions.select("video_id", "timestamp", "tag_events", "tags")
 
-    def _edits_with_later_likes(self) -> DataFrame:
-        """Counting from the end, each distinct like and each edited second takes one place."""
-        backwards = f"{self._in_slice} ORDER BY timestamp DESC"
+    def _with_later_likes(self, marked: str = "false") -> DataFrame:
+        """The tag entries and any `marked` likes, with the number of distinct likes from there on.
+
+        Counting from the end, each distinct like and each edited second takes one place. The
+        places of the rows that are kept tell how many of them were no likes.
+        """
+        place = f"dense_rank() OVER ({self._backwards})"
+        edited_seconds = f"({place} - count(user_id) OVER ({self._backwards}))"
         return (
-            self._entries.selectExpr("*", f"dense_rank() OVER ({backwards}, user_id) AS place")
-            .where("user_id IS NULL")
-            .selectExpr("*", f"bigint(place - dense_rank() OVER ({backwards})) AS later_likes")
+            self._entries.selectExpr("*", f"{place} AS place", f"{marked} AS marked")
+            .where("user_id IS NULL OR marked")
+            .selectExpr("*", f"place - {edited_seconds} AS later_likes")
         )
 
     def _gains(self, edits: DataFrame, to_come: str) -> DataFrame:
@@ -93,7 +120,6 @@ class TagLog:
             edits.where("tag IS NOT NULL")
             .selectExpr("*", f"{to_come} - lead({to_come}, 1, 0) OVER ({of_tag}) AS likes")
             .where("NOT removal AND likes > 0")
-            .select("video_id", "tag", "likes")
         )
 
     def _versions(self) -> DataFrame:

@@ -60,7 +60,7 @@ class LoadTables:
     """The core table, invalid table and ledger of a dataset, and the batch step that fills them.
 
     A batch adds only its own rows to the core table. With `merge`, the table shows them merged at
-    once and is rewritten once per run; without, they are simply appended.
+    once, and is rewritten after a run that changed much; without, they are simply appended.
     """
 
     def __init__(
@@ -96,11 +96,11 @@ class LoadTables:
             )
 
     def finish(self) -> Loaded:
-        """Fold the run's batches into the core table; return both tables and all-time counts."""
+        """End a run, and return both tables with the counts of all files ever loaded."""
         self.core.create()
         self.invalid.create()
         if self.core.merge:
-            self.core.compact()
+            self.core.compact(unless_small=True)
         totals = self.ledger.read().agg(*each("sum", "rows_read", "rows_valid")).first()
         return Loaded(self.core.read(), self.invalid.read(), *[total or 0 for total in totals])
 

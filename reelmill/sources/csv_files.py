@@ -6,7 +6,7 @@ from pyspark.sql.types import IntegralType, StructField, StructType
 
 from reelmill.functions.sql import quoted
 from reelmill.functions.text import integer
-from reelmill.sources.text_files import Reader, read_lines, tidy_lines, with_position
+from reelmill.sources.text_files import Reader, first_line, read_lines, tidy_lines
 
 CSV_MASK = "*.csv"
 
@@ -61,8 +61,8 @@ def read_delimited(
     many the line had.
     """
     lines = read_lines(spark.read, folder, mask)
-    first = with_position(lines).orderBy("file_name", "position").first()
-    body = lines if first is None else lines.where(F.col("line") != first.line)
+    header = first_line(lines)
+    body = lines if header is None else lines.where(F.col("line") != header)
     values = [_typed(f"get(_texts, {place})", field) for place, field in enumerate(schema)]
     parsed = body.selectExpr("*", "split(line, ',') AS _texts")
     return parsed.selectExpr("*", *values, "size(_texts) AS field_count").drop("_texts")

@@ -1,5 +1,7 @@
 """Text files as rows that remember where they came from."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
@@ -62,5 +64,14 @@ def with_position(lines: DataFrame) -> DataFrame:
     return lines.selectExpr("*", f"{position} AS position").drop("split")
 
 
+def first_line(lines: DataFrame) -> str | None:
+    """The first of the lines by file name and position. No file after that one is read."""
+    for name in sorted(unquote(uri.rpartition("/")[2]) for uri in lines.inputFiles()):
+        of_file = with_position(lines.where(f"file_name = {quoted(name)}"))
+        if first := of_file.orderBy("position").first():
+            return first.line
+    return None
+
+
 def _position(split: str, row: str) -> str:
     return f"struct({split}.file_path, {split}.file_block_start, {row} AS row)"

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from reelmill.operators.merging import Merge
+from reelmill.session import estimated_bytes
 from reelmill.storage.filesystem import FileSystem, join
 
 _DEFINITION = "_table.json"
@@ -29,6 +30,8 @@ _COMPLETE = "_SUCCESS"
 _MARK_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 _COMMIT_NAME = re.compile(r"(?:batch=|snapshot-(?P<snapshot>\d+)-)(?P<batch>-?\d+)")
 _NO_BATCH = -1
+# Batches up to this share of the snapshot's bytes are a small change.
+_SMALL_CHANGE = 0.1
 
 log = logging.getLogger(__name__)
 
@@ -118,8 +121,11 @@ class VersionedTable:
     def read(self) -> DataFrame:
         """The table's rows; none before the first commit."""
         commits = self._live_commits()
-        is_merged = not self.merge or all(commit.snapshot for commit in commits)
-        return self._read(commits) if is_merged else self.merge(self._read(commits))
+        if not self.merge or all(commit.snapshot for commit in commits):
+            return self._read(commits)
+        if self._is_small_change(commits):
+            return self.merge.into(self._read(commits[:1]), self._read(commits[1:]))
+        return self.merge(self._read(commits))
 
     def read_unmerged(self) -> DataFrame:
         """The stored rows before `merge`, for callers that narrow them down first."""
@@ -148,14 +154,15 @@ class VersionedTable:
             self.compact()
         return True
 
-    def compact(self) -> None:
-        """Fold the batches after the last snapshot, if there are any, into a new one."""
+    def compact(self, *, unless_small: bool = False) -> None:
+        """Fold the batches after the last snapshot, if there are any, into a new one.
+
+        `unless_small` spares a large table from being rewritten for a few changed rows.
+        """
         commits = self._live_commits()
         if all(commit.snapshot for commit in commits):
             return
-        if self.merge and commits[0].snapshot:
-            self.replace(self.merge.into(self._read(commits[:1]), self._read(commits[1:])))
-        else:
+        if not (unless_small and self._is_small_change(commits)):
             self.replace(self.read())
 
     def upsert(self, rows: DataFrame) -> None:
@@ -188,6 +195,12 @@ class VersionedTable:
         _write(rows.selectExpr(*self._schema.names), commit.path, self._partition_by)
         self._written.add(commit)
 
+    def _is_small_change(self, commits: list[_Commit]) -> bool:
+        if not commits[0].snapshot:
+            return False
+        stored, added = self._read(commits[:1]), self._read(commits[1:])
+        return estimated_bytes(added) <= _SMALL_CHANGE * estimated_bytes(stored)
+
     def _batch_commit(self, batch_id: int) -> _Commit:
         return _Commit(batch_id, 0, join(self.path, f"batch={batch_id}"))
 

@@ -100,6 +100,18 @@ def test_a_reader_needs_only_the_path_to_see_merged_rows(spark, path, rows):
         VersionedTable.open(spark, path).compact()
 
 
+def test_a_large_table_is_not_rewritten_for_a_small_change(spark, path, rows):
+    table = VersionedTable(spark, path, COUNTS, merge=SUMMED)
+    table.replace(spark.range(50_000).selectExpr("string(id) AS key", "1L AS n"))
+    table.append(rows(("7", 2), ("new", 5)), 0)
+    table.compact(unless_small=True)
+    assert table.superseded() == []
+    for _ in range(2):
+        assert_rows(table.read().groupBy("n").count(), [(1, 49_999), (3, 1), (5, 1)])
+        table.compact()
+    assert len(table.superseded()) == 2
+
+
 def test_a_move_replaces_nothing(spark, tmp_path):
     land(tmp_path, {"a": "new", "b": "old"})
     with pytest.raises(FileExistsError):
