@@ -198,9 +198,9 @@ def _sliced(events: DataFrame, hot: HotKeys, scratch: Scratch) -> DataFrame:
         _entries(events)
         .groupBy("video_id", "timestamp", "liked", "user_id", "tag")
         .agg(*named(removal="max(removal)", tag_events="sum(tag_events)")),
-        usual_times="percentile_approx(timestamp, array(0.1, 0.9), 100)",
+        usual_times="percentile_approx(if(liked, NULL, timestamp), array(0.1, 0.9), 100)",
     )
-    # Stretches divide the usual times and a margin. Wrong clocks fall into the first or the last.
+    # Stretches divide the usual times of edits, with a margin. Wrong clocks fall into the ends.
     low, high = merged.metrics["usual_times"] or (0, 0)
     margin = (high - low) / 4 + 1
     stretches = f"{hot.parts} * {_STRETCHES_PER_PART}"

@@ -18,7 +18,7 @@ from reelmill.domain.events import IS_LIKE, TAG_SEPARATOR
 from reelmill.domain.tags import current_tags
 from reelmill.functions.sql import each, named, quoted
 from reelmill.functions.time import WEEK
-from reelmill.operators.joins import salted_join
+from reelmill.operators.joins import lookup_join, salted_join
 from reelmill.operators.ranking import top_per_group
 from reelmill.operators.running import earlier, with_running
 from reelmill.operators.skew import apply_by_key, hot_keys, with_group_totals
@@ -31,6 +31,8 @@ _SITE = quoted(TAG_SEPARATOR)
 _LEAST_WEIGHT = 1e-6
 # A hot community is ranked in blocks of scores, this many per factor of e.
 _BLOCKS_PER_LOG = 256
+# Rankings are handed to users in pages of this many videos.
+_PAGE = 32
 
 
 @dataclass(frozen=True)
@@ -57,26 +59,23 @@ def recommend_videos(events: DataFrame, as_of: int, settings: Settings = Setting
     pairs = past.where(IS_LIKE).groupBy("user_id", "video_id")
     likes = scratch.save(pairs.agg(*named(weight=freshness)))
     users = scratch.save(likes.rows.groupBy("user_id").agg(*named(liked="count(*)")))
+    busy = hot_keys(likes.rows, ["user_id"], likes.count)
 
-    tagged = salted_join(likes.rows, _topics(scratch.save(current_tags(past))), ["video_id"])
+    tagged = lookup_join(likes.rows, _topics(scratch.save(current_tags(past))), ["video_id"])
     liked_tags = scratch.save(tagged.groupBy("user_id", "tag").count())
     members = scratch.save(_memberships(liked_tags, users, settings)).rows
-    ballots = salted_join(likes.rows, members, ["user_id"]).groupBy("tag", "video_id")
+    ballots = salted_join(likes.rows, members, ["user_id"], hot=busy).groupBy("tag", "video_id")
     votes = scratch.save(ballots.agg(*named(votes="sum(weight * membership)")))
-    rankings = scratch.save(_rankings(votes, settings)).rows
-
-    needed = f"explode(sequence(0, liked + {settings.count - 1})) AS place"
-    spread = members.repartition(shuffle_partitions(events.sparkSession), "user_id", "tag")
-    offers = salted_join(spread.selectExpr("*", needed), rankings, ["tag", "place"])
-    unseen = (
-        offers.selectExpr("user_id", "video_id", "membership * share AS score", "false AS seen")
-        .union(likes.rows.selectExpr("user_id", "video_id", "0D", "true"))
-        .groupBy("user_id", "video_id")
-        .agg(*each("max", "score", "seen"))
-        .where("NOT seen")
-        .drop("seen")
-    )
-    return top_per_group(unseen, ["user_id"], "score DESC, video_id", settings.count)
+    pages = scratch.save(_ranking_pages(votes, settings)).rows
+
+    def best_unseen(rows: DataFrame, is_hot: bool) -> DataFrame:
+        scored = rows.groupBy("user_id", "video_id").agg(*each("max", "score", "seen"))
+        unseen = scored.where("NOT seen").drop("seen")
+        return top_per_group(unseen, ["user_id"], "score DESC, video_id", settings.count)
+
+    offers = _offers(members, pages, settings.count).selectExpr("*", "false AS seen")
+    seen = likes.rows.selectExpr("user_id", "video_id", "0D", "true")
+    return apply_by_key(offers.union(seen), ["user_id"], best_unseen, busy)
 
 
 def _topics(carried: Saved) -> DataFrame:
@@ -101,8 +100,8 @@ def _memberships(liked_tags: Saved, users: Saved, settings: Settings) -> DataFra
     )
 
 
-def _rankings(votes: Saved, settings: Settings) -> DataFrame:
-    """Each video's `share` of a community's votes, and its `place` there from 0."""
+def _ranking_pages(votes: Saved, settings: Settings) -> DataFrame:
+    """Per community and `page`, its `videos` with their `place` from 0 and `share` of votes."""
 
     def ranked(rows: DataFrame, is_hot: bool) -> DataFrame:
         ordered = rows.selectExpr("*", "struct(-votes, video_id) AS standing")
@@ -111,6 +110,21 @@ def _rankings(votes: Saved, settings: Settings) -> DataFrame:
 
     large = hot_keys(votes.rows, ["tag"], votes.count)
     placed = apply_by_key(votes.rows, ["tag"], ranked, large)
-    return with_group_totals(placed, ["tag"], large, all_votes="sum(votes)").selectExpr(
-        "tag", "place", "video_id", f"votes / (all_votes + {settings.smoothing}D) AS share"
+    share = f"votes / (all_votes + {settings.smoothing}D) AS share"
+    return (
+        with_group_totals(placed, ["tag"], large, all_votes="sum(votes)")
+        .groupBy("tag", *named(page=f"place div {_PAGE}"))
+        .agg(*named(videos=f"collect_list(struct(video_id, place, {share}))"))
+    )
+
+
+def _offers(members: DataFrame, pages: DataFrame, count: int) -> DataFrame:
+    """The `score` of each video that stands high enough in one of a user's communities."""
+    needed = f"explode(sequence(0, (liked + {count - 1}) div {_PAGE})) AS page"
+    spread = members.repartition(shuffle_partitions(members.sparkSession), "user_id", "tag")
+    return (
+        lookup_join(spread.selectExpr("*", needed), pages, ["tag", "page"])
+        .selectExpr("user_id", "membership", "liked", "inline(videos)")
+        .where(f"place < liked + {count}")
+        .selectExpr("user_id", "video_id", "membership * share AS score")
     )

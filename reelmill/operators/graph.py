@@ -95,8 +95,8 @@ def page_rank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
 
     Every iteration gives all nodes an equal grant, and a score is the sum of what has reached the
     node from each grant. So a single grant of 1 is followed along the links, and its steps are
-    weighted afterwards. No step then waits for a total, and after the first only the links of
-    nodes that are linked to themselves carry anything.
+    weighted afterwards. No step then waits for a total, and after the first only nodes with
+    incoming links have anything to pass on.
     """
     if iterations < 1:
         raise ValueError("PageRank needs at least one iteration")
@@ -106,6 +106,7 @@ def page_rank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
     counted = with_group_totals(stored.rows, ["source"], hot, out_links="count(*)")
     share = f"{damping}D / out_links AS share"
     shares = scratch.save(counted.selectExpr("source", "target", share)).rows
+    scratch.release(stored)
     ends = shares.selectExpr("stack(2, source, 0, 0D, target, 1, share) AS (node, in_links, mass)")
     first_step = ends.groupBy("node").agg(*each("sum", "in_links", "mass"))
     nodes = scratch.save(first_step, mass="sum(mass)")

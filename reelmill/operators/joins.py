@@ -3,6 +3,7 @@
 Adaptive execution splits a skewed join only when both sides come straight from a shuffle, which
 is not so when one side is an aggregate on the join key. These joins work whatever the plan's
 shape. Each returns `facts.join(lookup, keys, how)` for an inner, left, left semi or left anti join.
+A lookup below Spark's own size limit is simply broadcast, and no hot keys are looked for.
 """
 
 from collections.abc import Sequence
@@ -29,6 +30,8 @@ def lookup_join(
     broadcast to where they lie.
     """
     keys = list(keys)
+    if is_broadcast_by_spark(lookup):
+        return facts.join(F.broadcast(lookup), keys, how)
     hot = _keys_to_spread(facts, lookup, keys, hot)
     if not hot:
         return facts.join(lookup, keys, how)
@@ -45,6 +48,8 @@ def salted_join(
     run again, and only that key's lookup rows are repeated.
     """
     keys = list(keys)
+    if is_broadcast_by_spark(lookup):
+        return facts.join(F.broadcast(lookup), keys, how)
     hot = _keys_to_spread(facts, lookup, keys, hot)
     if not hot:
         return facts.join(lookup, keys, how)
@@ -76,13 +81,8 @@ def rows_with_keys(
     return counted_join(stored, keys.distinct(), keys.columns, "left_semi", max_broadcast)
 
 
-def _keys_to_spread(
-    facts: DataFrame, lookup: DataFrame, keys: list[str], hot: Skew
-) -> HotKeys | None:
-    """Nothing is searched if the lookup is so small that the facts will not be shuffled anyway."""
+def _keys_to_spread(facts: DataFrame, lookup: DataFrame, keys: list[str], hot: Skew) -> HotKeys:
     if not isinstance(hot, HotKeys):
-        if is_broadcast_by_spark(lookup):
-            return None
         hot = hot_keys(facts if hot is None else hot, keys)
     if hot and facts.select(*keys).dtypes != lookup.select(*keys).dtypes:
         raise TypeError(f"{keys} must have the same types on both sides in order to hash alike")

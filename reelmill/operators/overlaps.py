@@ -129,8 +129,9 @@ def similar_sets(sets: DataFrame, threshold: float, min_size: int) -> DataFrame:
         .where(f"least(a.size, shared + {common_tail('b.size')}) >= {needed}")
         .selectExpr("a.set_id", "b.set_id AS other", "a.size + b.size AS sizes")
     )
+    # Spark cannot estimate how many candidates there are, but it can measure them once saved.
     return (
-        salted_join(sets, candidates, ["set_id"], hot=large_sets)
+        salted_join(sets, materialize(candidates, "candidates"), ["set_id"], hot=large_sets)
         .join(sets.toDF("other", "element"), ["other", "element"])
         .groupBy(*named(a="least(set_id, other)", b="greatest(set_id, other)"))
         .agg(*named(shared="count(*)", similarity="count(*) / (max(sizes) - count(*))"))

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 
 from reelmill.functions.sql import named
 
-# In a stream this is the start of the batch, which Spark restores when it runs the batch again.
+# In a stream this is the millisecond in which the batch started. It tells batches apart, and Spark
+# restores it when it runs a batch again.
 BATCH_TIME = "current_timestamp()"
 
 

@@ -73,7 +73,7 @@ def likes_by_category(event_rows: DataFrame, job: StreamJob) -> LiveTable:
         with Scratch(spark, "category-likes") as scratch:
             concerned = scratch.save(_concerned(history, batch_id))
             hot = hot_keys(concerned.rows, ["video_id"], concerned.count)
-            before = concerned.rows.where(f"batch_id < {batch_id}")
+            before = concerned.rows.where(f"batch_id < {batch_id} AND first_edit IS NOT NULL")
             given = TagLog(concerned.rows, hot, scratch).credits().select("tag", "likes")
             withdrawn = TagLog(before, hot, scratch).credits().selectExpr("tag", "-likes")
             mart.append(summed(given.union(withdrawn).toDF(*CATEGORY_LIKES.names)), batch_id)
@@ -82,11 +82,8 @@ def likes_by_category(event_rows: DataFrame, job: StreamJob) -> LiveTable:
 
 
 def _concerned(history: VersionedTable, batch_id: int) -> DataFrame:
-    """A batch, all tag events of its videos, and their likes after its first edit of each."""
+    """A batch, all tag events of its videos, and their likes after its `first_edit` of each."""
     first_edit = named(first_edit=f"min(if({IS_TAG_EVENT}, timestamp, NULL))")
     touched = history.read_batch(batch_id).groupBy("video_id").agg(*first_edit)
-    return (
-        counted_join(history.read(), touched, ["video_id"])
-        .where(f"batch_id = {batch_id} OR {IS_TAG_EVENT} OR timestamp > first_edit")
-        .drop("first_edit")
-    )
+    on_touched = counted_join(history.read(), touched, ["video_id"])
+    return on_touched.where(f"batch_id = {batch_id} OR {IS_TAG_EVENT} OR timestamp > first_edit")

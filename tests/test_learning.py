@@ -51,6 +51,46 @@ def test_recommendations_are_full_unseen_and_beat_popularity(spark, data_dir, si
         assert hits > 1.5 * baseline_hits > 0
 
 
+def test_recommendations_are_the_best_of_all_videos(spark, data_dir):
+    model, site = recommendations.Settings(), ","
+    best_scores = ask(
+        data_dir,
+        f"""WITH past AS (
+            SELECT user_id, video_id,
+                pow(0.5, ({CUTOFF} - min(timestamp)) / {model.half_life}) + 1e-6 AS weight
+            FROM like_rows WHERE timestamp < {CUTOFF} GROUP BY ALL),
+        carried AS (
+            SELECT video_id, tag, count(*) OVER (PARTITION BY tag) AS videos
+            FROM tag_mentions WHERE timestamp < {CUTOFF}
+            GROUP BY video_id, tag HAVING max(added) > max(removed)),
+        topics AS (
+            SELECT video_id, first(tag ORDER BY videos DESC, tag) AS tag FROM carried GROUP BY ALL),
+        typical AS (
+            SELECT user_id, tag,
+                count(*) * ln((SELECT count(DISTINCT user_id) + 1 FROM past)
+                    / count(*) OVER (PARTITION BY tag)) AS affinity
+            FROM past JOIN topics USING (video_id) GROUP BY user_id, tag),
+        members AS (
+            SELECT user_id, tag, affinity / sum(affinity) OVER (PARTITION BY user_id) AS membership
+            FROM (FROM typical QUALIFY {model.communities_per_user}
+                >= row_number() OVER (PARTITION BY user_id ORDER BY affinity DESC, tag))
+            UNION SELECT user_id, '{site}', {model.site_membership} FROM past),
+        shares AS (
+            SELECT tag, video_id, sum(weight * membership)
+                / (sum(sum(weight * membership)) OVER (PARTITION BY tag) + {model.smoothing}) share
+            FROM past JOIN members USING (user_id) GROUP BY tag, video_id),
+        scores AS (
+            SELECT user_id, video_id, max(membership * share) AS score
+            FROM members JOIN shares USING (tag) ANTI JOIN past USING (user_id, video_id)
+            GROUP BY ALL)
+        SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY score DESC) AS rank, score
+        FROM scores QUALIFY rank <= {model.count}""",
+    )
+    rows = queries.recommend_videos(spark, data_dir).collect()
+    expected = {(person, rank): score for person, rank, score in best_scores}
+    assert {(row.user_id, row.rank): row.score for row in rows} == pytest.approx(expected)
+
+
 def test_a_user_who_liked_nearly_everything_gets_what_is_left(spark):
     likes = [event("like", 5, user=1, video=v) for v in range(200)]
     likes += [event("like", 5, user=2, video=v) for v in range(200) if v not in (17, 199)]
@@ -126,6 +166,14 @@ def test_segments_are_tight_and_distances_exact(spark, data_dir, site_dir):
         assert table.distance.sum() <= 0.85 * ((profiles - profiles.mean(axis=0)) ** 2).sum()
 
 
+def test_tags_without_an_axis_still_count_in_distances(spark, monkeypatch):
+    monkeypatch.setattr(segments, "_MAX_AXES", 1)
+    events = [event("created", 1, tag, video=id) for id, tag in enumerate("aabc")]
+    events += [event("like", 2, user=id, video=id) for id in range(4)]
+    result = segments.user_taste_segments(frame(spark, events, EVENT), segments=2)
+    assert_rows(result.select("user_id", "distance"), [(0, 0.0), (1, 0.0), (2, 0.5), (3, 0.5)])
+
+
 @pytest.mark.parametrize("people", [1, 3])
 def test_users_of_one_taste_form_one_segment(spark, people):
     events = [event("created", 1, "a"), *[event("like", 2, user=id) for id in range(people)]]

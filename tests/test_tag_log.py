@@ -6,13 +6,14 @@ from random import Random
 import pytest
 
 from reelmill.domain.tag_log import TagLog
+from reelmill.functions.time import DAY, WEEK
 from reelmill.operators.skew import HotKeys
 from reelmill.schemas import EVENT
 from tests.support import assert_rows, event, frame, rows_of
 
 pytestmark = pytest.mark.usefixtures("everything_hot")
 
-BURST = 5_000
+BURST = 5_000_000
 
 
 @pytest.fixture(scope="module")
@@ -24,7 +25,7 @@ def events():
         tags = random.choice([None, *[",".join(random.choices("abcdef", k=2))] * 9])
         return event(random.choice(["created", "add_tags", "remove_tags"]), time, tags)
 
-    times = [*range(1_000, 9_000, 50), 1, 2**62]
+    times = [*range(1_000_000, 9_000_000, 50_000), 1, 2**62]
     return [
         *[edit(random.choice(times)) for _ in range(200)],
         *[edit(BURST) for _ in range(5)] * 20,
@@ -70,6 +71,16 @@ def test_credits_in_both_weightings(log, events):
     assert_rows(log.weighted_credits().groupBy("tag").sum("likes"), weighted.items())
 
 
+def test_credits_by_week(log, events):
+    expected = Counter(
+        (tag, time - (time + 3 * DAY) % WEEK)
+        for _, time in distinct_likes(events)
+        for tag in tags_before(events, time)
+    )
+    weekly = log.weekly_credits().groupBy("tag", "week_start").sum("likes")
+    assert_rows(weekly, [(*key, likes) for key, likes in expected.items()])
+
+
 def test_each_like_sees_the_strictly_earlier_tag_events(log, events):
     tags = "concat_ws(',', tags)"
     seen = log.likes_with_tags().selectExpr("user_id", "timestamp", "earlier_tag_events", tags)
