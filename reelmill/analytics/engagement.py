@@ -12,6 +12,7 @@ from reelmill.operators.joins import lookup_join, salted_join
 from reelmill.operators.ranking import top_per_group
 from reelmill.operators.running import earlier, later, with_running
 from reelmill.operators.skew import apply_by_key, hot_keys
+from reelmill.storage.scratch import Scratch
 
 
 def video_engagement(videos: DataFrame, events: DataFrame) -> DataFrame:
@@ -44,30 +45,50 @@ def video_engagement(videos: DataFrame, events: DataFrame) -> DataFrame:
 
 def creator_stats(videos: DataFrame, events: DataFrame) -> DataFrame:
     """What each creator's videos received. A video listed under two creators counts for both."""
-    listed = videos.groupBy("creator_id", *named(video_id="id"))
-    owned = listed.agg(*named(public=f"max({IS_PUBLIC})"))
-    reactions = events.where(IS_REACTION)
-    per_video = reactions.groupBy("video_id").agg(*reaction_counts())
-    totals = (
-        salted_join(owned, per_video, ["video_id"], "left", videos.selectExpr("id AS video_id"))
-        .fillna(0, ["likes", "comments"])
+    scratch = Scratch(events.sparkSession, "creators")
+    pairs = events.where(IS_REACTION).groupBy("video_id", "user_id")
+    visits = scratch.save(pairs.agg(*reaction_counts())).rows
+    per_video = visits.groupBy("video_id").agg(
+        *each("sum", "likes", "comments"), *named(visitors="count(*)")
+    )
+    listings = videos.withColumnRenamed("id", "video_id")
+    owned = listings.groupBy("creator_id", "video_id").agg(*named(public=f"max({IS_PUBLIC})"))
+    totals = scratch.save(
+        salted_join(owned, per_video, ["video_id"], "left", listings)
+        .fillna(0)
         .groupBy("creator_id")
         .agg(
             *named(videos="count(*)", public_videos="count_if(public)"),
             *each("sum", "likes", "comments"),
             *named(top_video_id="min(if(likes > 0, struct(-likes, video_id), NULL)).video_id"),
+            *named(widest="max(struct(visitors, video_id))"),
         )
+    ).rows
+    widest = totals.selectExpr("creator_id", "widest.video_id AS widest_id")
+    return totals.join(_beyond_widest(owned, widest, visits), "creator_id", "left").selectExpr(
+        "creator_id",
+        "videos",
+        "public_videos",
+        "likes",
+        "comments",
+        "widest.visitors + coalesce(beyond_widest, 0) - 1 AS audience",
+        "top_video_id",
     )
-    visitors = reactions.select("video_id", "user_id").distinct()
-    audiences = (
-        salted_join(visitors, owned, ["video_id"], hot=reactions)
-        .where("user_id <> creator_id")
+
+
+def _beyond_widest(owned: DataFrame, widest: DataFrame, visits: DataFrame) -> DataFrame:
+    """Of a creator and their visitors, how many did not visit their most visited video.
+
+    That video's visitors are only counted, so they are not repeated for each of its creators.
+    """
+    others = salted_join(owned, widest, ["creator_id"]).where("video_id <> widest_id")
+    return (
+        salted_join(visits.select("video_id", "user_id"), others, ["video_id"])
+        .selectExpr("creator_id", "widest_id AS video_id", "user_id")
+        .union(widest.select("creator_id", "widest_id", "creator_id"))
+        .join(visits, ["video_id", "user_id"], "left_anti")
         .groupBy("creator_id")
-        .agg(*named(audience="count(DISTINCT user_id)"))
-    )
-    stats = totals.join(audiences, "creator_id", "left").fillna(0, ["audience"])
-    return stats.select(
-        "creator_id", "videos", "public_videos", "likes", "comments", "audience", "top_video_id"
+        .agg(*named(beyond_widest="count(DISTINCT user_id)"))
     )
 
 

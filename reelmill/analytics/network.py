@@ -65,9 +65,11 @@ def linked_accounts(versions: DataFrame) -> DataFrame:
 def core_audience(events: DataFrame, min_connections: int = 5) -> DataFrame:
     """The largest set of users and videos in which each keeps `min_connections` by likes."""
     edges = likers(events).selectExpr(
-        "struct('user' AS kind, user_id AS id) AS a", "struct('video' AS kind, video_id AS id) AS b"
+        "struct(true AS is_user, user_id AS id) AS a",
+        "struct(false AS is_user, video_id AS id) AS b",
     )
-    return k_core(edges, min_connections).selectExpr("node.*", "degree AS connections")
+    kind = "if(node.is_user, 'user', 'video') AS kind"
+    return k_core(edges, min_connections).selectExpr(kind, "node.id", "degree AS connections")
 
 
 def _audiences(events: DataFrame) -> DataFrame:
