@@ -11,7 +11,7 @@ from reelmill.domain.tag_log import TagLog
 from reelmill.domain.tags import tag_mentions
 from reelmill.functions.sql import each, named
 from reelmill.operators.joins import counted_join
-from reelmill.operators.skew import hot_keys
+from reelmill.operators.skew import apply_by_key, hot_keys
 from reelmill.schemas import schema
 from reelmill.storage.scratch import Scratch
 
@@ -49,24 +49,25 @@ def _axes(events: DataFrame) -> DataFrame:
 
 def _profiles(events: DataFrame, axes: DataFrame) -> DataFrame:
     """Per user, the `entries` of likes per tag, their `length`, and the `tagged_likes`."""
-    likes = TagLog(events).likes_with_tags().select("user_id", "tags")
-    if not hot_keys(events.where(IS_LIKE), ["user_id"]):
-        # One shuffle then serves both aggregates.
-        likes = likes.repartition("user_id")
     per_user = named(
         entries="sort_array(collect_list(struct(axis, tag, likes)))",
         length="sqrt(sum(pow(likes, 2)))",
         on_shared_axis="bigint(sqrt(sum(if(axis IS NULL, pow(likes, 2), 0))))",
         tagged_likes="sum(as_first_tag)",
     )
-    return (
-        likes.selectExpr("user_id", "posexplode(tags) AS (place, tag)")
-        .groupBy("user_id", "tag")
-        .agg(*named(likes="count(*)", as_first_tag="count_if(place = 0)"))
-        .join(F.broadcast(axes), "tag", "left")
-        .groupBy("user_id")
-        .agg(*per_user)
-    )
+
+    def profiles_of(likes: DataFrame, is_hot: bool) -> DataFrame:
+        return (
+            likes.selectExpr("user_id", "posexplode(tags) AS (place, tag)")
+            .groupBy("user_id", "tag")
+            .agg(*named(likes="count(*)", as_first_tag="count_if(place = 0)"))
+            .join(F.broadcast(axes), "tag", "left")
+            .groupBy("user_id")
+            .agg(*per_user)
+        )
+
+    busy = hot_keys(events.where(IS_LIKE), ["user_id"])
+    return apply_by_key(TagLog(events).likes_with_tags(), ["user_id"], profiles_of, busy)
 
 
 def _with_features(profiles: DataFrame, size: int) -> DataFrame:
