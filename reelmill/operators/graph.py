@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from reelmill.functions.sql import each, named
 from reelmill.operators.joins import MAX_BROADCAST_KEYS, salted_join
-from reelmill.operators.skew import HotKeys, hot_keys, with_group_totals
+from reelmill.operators.skew import HotKeys, crowded_keys, hot_keys, with_group_totals
 from reelmill.storage.scratch import Saved, Scratch
 
 _STEPS_PER_SAVE = 4
@@ -50,7 +50,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _star_steps(links: Saved) -> DataFrame:
     """Point each link at its root's smallest neighbour; then join all roots of a node."""
     arcs = both_directions(links.rows, "node", "root")
-    hot = hot_keys(arcs, ["root"], links.count)
+    hot = crowded_keys(arcs, ["root"], 2 * links.count)
     moved = (
         with_group_totals(arcs, ["root"], hot, smallest="min(least(node, root))")
         .where("node > root")

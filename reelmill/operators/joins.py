@@ -26,8 +26,8 @@ def lookup_join(
 ) -> DataFrame:
     """For a lookup with one row per key, and facts that are cheap to read twice.
 
-    The facts of hot keys are not shuffled at all. Their lookup rows, at most `MAX_HOT_KEYS`, are
-    broadcast to where they lie.
+    The facts of hot keys are not shuffled at all. Their lookup rows, at most a few per shuffle
+    partition, are broadcast to where they lie.
     """
     keys = list(keys)
     if is_broadcast_by_spark(lookup):

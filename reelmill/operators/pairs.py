@@ -25,6 +25,27 @@ def count_shared(
 
     `memberships` must hold each group and member once.
     """
+    partners = "if(low = high, slice(theirs, place + 2, size(theirs)), theirs)"
+    return (
+        chunk_meetings(memberships, group, member, hot, chunk_size)
+        .selectExpr("low", "high", "theirs", "posexplode(ours) AS (place, one)")
+        .selectExpr("one", f"explode({partners}) AS other")
+        .groupBy(*named(a="least(one, other)", b="greatest(one, other)"))
+        .agg(*named(shared="count(*)"))
+    )
+
+
+def chunk_meetings(
+    memberships: DataFrame,
+    group: str,
+    member: str,
+    hot: HotKeys | None = None,
+    chunk_size: int = CHUNK_SIZE,
+) -> DataFrame:
+    """For each two chunks `low` <= `high` of a group, their sorted members `ours` and `theirs`.
+
+    Groups of one member have no meeting.
+    """
     chunks = (
         with_group_totals(memberships.select(group, member), [group], hot, size="count(*)")
         .where("size > 1")
@@ -33,7 +54,6 @@ def count_shared(
         .agg(*named(members=f"sort_array(collect_list({member}))"))
     )
     meeting = [group, "low", "high"]
-    partners = "if(low = high, slice(theirs, place + 2, size(theirs)), theirs)"
     return (
         chunks.selectExpr("*", "explode(sequence(0, chunks - 1)) AS met")
         .selectExpr("*", "least(chunk, met) AS low", "greatest(chunk, met) AS high")
@@ -46,8 +66,4 @@ def count_shared(
                 theirs="any_value(members) FILTER (WHERE chunk = high)",
             )
         )
-        .selectExpr("low", "high", "theirs", "posexplode(ours) AS (place, one)")
-        .selectExpr("one", f"explode({partners}) AS other")
-        .groupBy(*named(a="least(one, other)", b="greatest(one, other)"))
-        .agg(*named(shared="count(*)"))
     )

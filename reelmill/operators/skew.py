@@ -4,26 +4,27 @@ Which keys count as hot decides only how work is spread; results are the same fo
 """
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.functions.sql import named
-from reelmill.session import shuffle_partitions
+from reelmill.session import input_bytes, shuffle_partitions
 
 # The session setting for the number of rows up to which no key is hot, and its default.
 HOT_KEY_ROWS_SETTING = "spark.reelmill.hotKeyRows"
 HOT_KEY_ROWS = 50_000
 
-# This bounds the list. Any key beyond it holds less than a thousandth of the rows.
-MAX_HOT_KEYS = 1_000
-
 # Keys are counted on just enough rows to see a barely hot one this often.
 _SIGHTINGS = 200
 # All hot keys together are split into about this many parts per shuffle partition, at most.
+# That also bounds their number, since a key beyond it is smaller than one part.
 _PARTS_PER_TASK = 4
+# An input is taken to have at least one row in so many bytes, when the size of a part is chosen.
+_BYTES_PER_ROW = 1_000
 
 
 @dataclass(frozen=True)
@@ -44,14 +45,20 @@ class HotKeys:
     @property
     def is_hot(self) -> str:
         """Whether a row's key is hot."""
-        hashes = ", ".join(f"{key}L" for key in self.parts_by_hash)
-        return f"{_hash(self.columns)} IN ({hashes})" if self else "false"
+        return self._is_in(self.parts_by_hash) if self else "false"
 
     @property
     def parts(self) -> str:
         """The number of parts for a row's key, which is 1 unless it is hot."""
-        entries = ", ".join(f"{key}L, {parts}" for key, parts in self.parts_by_hash.items())
-        return f"if({self.is_hot}, map({entries})[{_hash(self.columns)}], 1)" if self else "1"
+        # Spark searches a map entry by entry, but a list of constants as a hash set.
+        keys_by_parts = defaultdict(list)
+        for key, parts in self.parts_by_hash.items():
+            keys_by_parts[parts].append(key)
+        cases = [f"WHEN {self._is_in(keys)} THEN {parts}" for parts, keys in keys_by_parts.items()]
+        return f"CASE WHEN NOT {self.is_hot} THEN 1 {' '.join(cases)} END" if self else "1"
+
+    def _is_in(self, hashes: Iterable[int]) -> str:
+        return f"{_hash(self.columns)} IN ({', '.join(f'{key}L' for key in hashes)})"
 
 
 def hot_keys(
@@ -62,21 +69,42 @@ def hot_keys(
     Nothing is read if `row_count` is given and too small for any key to be hot. Where some rows
     make more work than others, `weight` says for how many a row counts.
     """
-    spark = rows.sparkSession
-    limit = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(HOT_KEY_ROWS)))
+    limit = _configured_limit(rows)
     if row_count is not None and row_count <= limit:
         return HotKeys(tuple(keys), {}, limit)
-    seen = min(1.0, _SIGHTINGS / limit)
+    at_least = input_bytes(rows) // _BYTES_PER_ROW if row_count is None else row_count
+    return _keys_above(rows, keys, max(limit, at_least // _most_parts(rows)), weight)
+
+
+def crowded_keys(rows: DataFrame, keys: Sequence[str], row_count: int) -> HotKeys:
+    """The keys that hold more than an even share of the rows for one task.
+
+    For rows that are wide or costly, of which far fewer than `HOT_KEY_ROWS` can hold up a stage.
+    """
+    share = row_count // shuffle_partitions(rows.sparkSession)
+    limit = max(share, min(_SIGHTINGS, _configured_limit(rows)))
+    return _keys_above(rows, keys, limit) if row_count > limit else HotKeys(tuple(keys), {}, limit)
+
+
+def _keys_above(rows: DataFrame, keys: Sequence[str], limit: int, weight: str = "1") -> HotKeys:
+    seen, most_parts = min(1.0, _SIGHTINGS / limit), _most_parts(rows)
     sampled = rows.sample(seen, seed=0).groupBy(F.expr(_hash(keys)))
     sightings = sampled.agg(*named(count=f"sum({weight})"))
     busiest = sightings.where(f"count > {limit * seen}").orderBy("count", ascending=False)
-    sizes = {key: count / seen for key, count in busiest.take(MAX_HOT_KEYS)}
-    most_parts = _PARTS_PER_TASK * shuffle_partitions(spark)
+    sizes = {key: count / seen for key, count in busiest.take(most_parts)}
     limit = max(limit, int(sum(sizes.values()) / most_parts))
     parts = {key: math.ceil(size / limit) for key, size in sizes.items() if size > limit}
     return HotKeys(tuple(keys), parts, limit)
 
 
+def _configured_limit(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(HOT_KEY_ROWS)))
+
+
+def _most_parts(rows: DataFrame) -> int:
+    return _PARTS_PER_TASK * shuffle_partitions(rows.sparkSession)
+
+
 def apply_by_key(
     rows: DataFrame,
     keys: Sequence[str],
@@ -101,7 +129,7 @@ def with_group_totals(
 
     def totalled(part: DataFrame, is_hot: bool) -> DataFrame:
         if is_hot:
-            # One row per hot key, so the broadcast has at most MAX_HOT_KEYS.
+            # One row per hot key, so the broadcast has at most a few per shuffle partition.
             return part.join(F.broadcast(part.groupBy(*keys).agg(*named(**aggregates))), list(keys))
         group = f"OVER (PARTITION BY {', '.join(keys)})"
         totals = [f"{aggregate} {group} AS {name}" for name, aggregate in aggregates.items()]

@@ -19,6 +19,9 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_UNKNOWN_SIZE = 2**63 - 1
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def session_builder(app_name: str) -> SparkSession.Builder:
     """A session builder with the recommended settings."""
@@ -35,6 +38,13 @@ def estimated_bytes(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the largest input of `rows` whose size is known, or 0. It runs no job."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (leaves.apply(at).stats().sizeInBytes() for at in range(leaves.size()))
+    return max((size for size in sizes if size < _UNKNOWN_SIZE), default=0)
+
+
 def is_broadcast_by_spark(rows: DataFrame) -> bool:
     """Whether `rows` are so small that Spark would itself broadcast them in a join."""
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
@@ -50,6 +60,21 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Inside the block, have Spark remove each action's shuffle files as soon as it ends.
+
+    They otherwise stay until the next garbage collection, so a job of many saved steps would need
+    the disk space of all of them at once.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions side by side and return their results in order.
 
