@@ -73,7 +73,7 @@ def write_token_files(
         rows = ([value.as_py() for value in row] for batch in batches for row in zip(*batch))
         for number, (task, doc_id, text) in enumerate(rows):
             name = f"tokens-{task:06}-{number:04}-{uuid.uuid4().hex}.pfor"
-            filesystem, path = _located(join(folder, name))
+            filesystem, path = _located(folder, name)
             with filesystem.open_output_stream(path) as stream:
                 writer = _Writer(stream, percentile)
                 writer.add(doc_id, encode(text) + end)
@@ -107,7 +107,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for entry in (entry for batch in batches for entry in batch.to_pylist()):
-            filesystem, path = _located(join(folder, entry["file"]))
+            filesystem, path = _located(folder, entry["file"])
             with filesystem.open_input_file(path) as source:
                 yield from TokenFile(source).batches(entry["start"])
 
@@ -186,6 +186,7 @@ class _Writer:
         self._stream.write(data)
 
 
-def _located(path: str) -> tuple[fs.FileSystem, str]:
-    """PyArrow's file system and path for a qualified Hadoop path, which escapes nothing."""
-    return fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", path), safe="/:@"))
+def _located(folder: str, name: str) -> tuple[fs.FileSystem, str]:
+    """PyArrow's file system and path for a file in a Hadoop folder, whose name escapes nothing."""
+    uri = re.sub("^s3[an]:", "s3:", f"{folder}/{name}")
+    return fs.FileSystem.from_uri(quote(uri, safe="/:@"))
