@@ -8,18 +8,16 @@ from pyspark.sql import functions as F
 
 from reelmill.domain.events import IS_LIKE
 from reelmill.domain.tag_log import TagLog
-from reelmill.domain.tags import tag_mentions
 from reelmill.functions.sql import each, named
 from reelmill.operators.joins import counted_join
+from reelmill.operators.running import earlier, with_running
 from reelmill.operators.skew import apply_by_key, hot_keys
 from reelmill.schemas import schema
+from reelmill.session import shuffle_partitions
 from reelmill.storage.scratch import Scratch
 
 SEGMENTS = 12
 
-# Every task holds the centres, so they get an axis for this many tags at most, the most widely
-# used. Any further tags share one more axis. Reported distances use every tag on its own.
-_MAX_AXES = 20_000
 # Learning ends when no centre moves further than this. Profiles have length 1.
 _TOLERANCE = 0.01
 
@@ -30,52 +28,53 @@ def user_taste_segments(events: DataFrame, segments: int = SEGMENTS, seed: int =
     A user's profile is their distinct likes per tag, scaled to length 1.
     """
     scratch = Scratch(events.sparkSession, "segments")
-    axes = scratch.save(_axes(events))
-    profiles = scratch.save(_with_features(_profiles(events, axes.rows), axes.count + 1))
-    if profiles.count > 1:
-        learner = KMeans(k=segments, seed=seed, maxIter=40, tol=_TOLERANCE, predictionCol="segment")
-        members = learner.fit(profiles.rows).transform(profiles.rows)
+    likes = scratch.save(_likes_per_tag(events)).rows
+    axes = scratch.save(_axes(likes))
+    profiles = scratch.save(_with_features(_profiles(likes, axes.rows), axes.count))
+    tastes = profiles.rows.select(F.xxhash64("features")).distinct().limit(segments).count()
+    if tastes > 1:
+        learner = KMeans(k=tastes, seed=seed, maxIter=40, tol=_TOLERANCE, solver="row")
+        members = learner.setPredictionCol("segment").fit(profiles.rows).transform(profiles.rows)
     else:
         members = profiles.rows.selectExpr("*", "0 AS segment")
     return _with_distances(members, scratch)
 
 
-def _axes(events: DataFrame) -> DataFrame:
-    """The most widely used tags, numbered from 1."""
-    used = tag_mentions(events).groupBy("tag").count()
-    common = used.orderBy(F.desc("count"), "tag").limit(_MAX_AXES)
-    return common.selectExpr("tag", "row_number() OVER (ORDER BY tag) AS axis")
+def _likes_per_tag(events: DataFrame) -> DataFrame:
+    """Each user's `likes` per tag, and how many of them saw it `as_first_tag`."""
 
-
-def _profiles(events: DataFrame, axes: DataFrame) -> DataFrame:
-    """Per user, the `entries` of likes per tag, their `length`, and the `tagged_likes`."""
-    per_user = named(
-        entries="sort_array(collect_list(struct(axis, tag, likes)))",
-        length="sqrt(sum(pow(likes, 2)))",
-        on_shared_axis="bigint(sqrt(sum(if(axis IS NULL, pow(likes, 2), 0))))",
-        tagged_likes="sum(as_first_tag)",
-    )
-
-    def profiles_of(likes: DataFrame, is_hot: bool) -> DataFrame:
+    def counted(likes: DataFrame, is_hot: bool) -> DataFrame:
         return (
             likes.selectExpr("user_id", "posexplode(tags) AS (place, tag)")
             .groupBy("user_id", "tag")
             .agg(*named(likes="count(*)", as_first_tag="count_if(place = 0)"))
-            .join(F.broadcast(axes), "tag", "left")
-            .groupBy("user_id")
-            .agg(*per_user)
         )
 
     busy = hot_keys(events.where(IS_LIKE), ["user_id"])
-    return apply_by_key(TagLog(events).likes_with_tags(), ["user_id"], profiles_of, busy)
+    return apply_by_key(TagLog(events).likes_with_tags(), ["user_id"], counted, busy)
+
+
+def _axes(likes: DataFrame) -> DataFrame:
+    """Every tag that is in a profile, with an `axis` numbered from 0."""
+    block = f"pmod(xxhash64(tag), {shuffle_partitions(likes.sparkSession)})"
+    tags = likes.selectExpr("0 AS space", "tag", f"{block} AS block").distinct()
+    numbered = with_running(tags, ["space"], "block, tag", True, "block", axis=earlier("sum", "1"))
+    return numbered.select("tag", "axis")
+
+
+def _profiles(likes: DataFrame, axes: DataFrame) -> DataFrame:
+    """Per user, the `entries` of likes per tag, their `length`, and the `tagged_likes`."""
+    per_user = named(
+        entries="sort_array(collect_list(struct(axis, tag, likes)))",
+        length="sqrt(sum(pow(likes, 2)))",
+        tagged_likes="sum(as_first_tag)",
+    )
+    return counted_join(likes, axes, ["tag"]).groupBy("user_id").agg(*per_user)
 
 
 def _with_features(profiles: DataFrame, size: int) -> DataFrame:
     """Add each profile as a sparse vector. No cast makes one, but the JSON reader does."""
-    own = "filter(entries, entry -> entry.axis IS NOT NULL)"
-    stored = f"""struct(0 AS type, {size} AS size,
-        array_prepend({own}.axis, 0) AS indices,
-        array_prepend({own}.likes, on_shared_axis) AS values)"""
+    stored = f"struct(0 AS type, {size} AS size, entries.axis AS indices, entries.likes AS values)"
     text = F.expr(f"to_json(struct({stored} AS vector))")
     counted = profiles.withColumn("counts", F.from_json(text, schema(vector=VectorUDT()))["vector"])
     return Normalizer(inputCol="counts", outputCol="features").transform(counted).drop("counts")

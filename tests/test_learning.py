@@ -166,12 +166,17 @@ def test_segments_are_tight_and_distances_exact(spark, data_dir, site_dir):
         assert table.distance.sum() <= 0.85 * ((profiles - profiles.mean(axis=0)) ** 2).sum()
 
 
-def test_tags_without_an_axis_still_count_in_distances(spark, monkeypatch):
-    monkeypatch.setattr(segments, "_MAX_AXES", 1)
-    events = [event("created", 1, tag, video=id) for id, tag in enumerate("aabc")]
-    events += [event("like", 2, user=id, video=id) for id in range(4)]
-    result = segments.user_taste_segments(frame(spark, events, EVENT), segments=2)
-    assert_rows(result.select("user_id", "distance"), [(0, 0.0), (1, 0.0), (2, 0.5), (3, 0.5)])
+def test_every_liked_tag_has_an_axis_however_many_there_are(spark):
+    def listed(prefix, count):
+        return ",".join(f"{prefix}{n}" for n in range(count))
+
+    events = [event("created", 1, listed(f"{id}-", 100), video=id) for id in range(210)]
+    events += [event("remove_tags", 1, listed(f"!{id}-", 100), video=id) for id in range(210)] * 2
+    events += [event("like", 2, user=0, video=id) for id in range(3, 210)]
+    events += [event("like", 2, user=id, video=id % 3) for id in range(1, 601)]
+    result = segments.user_taste_segments(frame(spark, events, EVENT)).toPandas()
+    assert sorted(result.segment.value_counts()) == [1, 200, 200, 200]
+    assert result.distance.max() < 1e-9
 
 
 @pytest.mark.parametrize("people", [1, 3])
