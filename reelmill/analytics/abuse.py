@@ -1,6 +1,7 @@
 """Flag accounts whose likes look automated or coordinated, as leads for a person to check.
 
-Groups are found by shared fingerprints and addresses, never by comparing accounts pair by pair.
+Groups are found by shared fingerprints and addresses, and by comparing an account with a bounded
+number of the others that liked a video at the same time.
 """
 
 from dataclasses import dataclass
@@ -12,12 +13,17 @@ from reelmill.domain.events import distinct_likes
 from reelmill.domain.users import valid_users
 from reelmill.functions.sql import each, named, names_where
 from reelmill.functions.time import DAY, MINUTE
+from reelmill.operators.graph import connected_components
 from reelmill.operators.joins import salted_join
+from reelmill.operators.pairs import chunk_meetings, member_pairs
 from reelmill.operators.running import earlier, with_running
 from reelmill.operators.skew import HotKeys, apply_by_key, hot_keys, with_group_totals
 from reelmill.session import run_together
 from reelmill.storage.scratch import Scratch, materialize
 
+# A crowd at one video is divided into circles of at most about so many accounts.
+_CIRCLE = 64
+
 
 @dataclass(frozen=True)
 class Thresholds:
@@ -31,9 +37,11 @@ class Thresholds:
     likes_per_video: int = 25
     # clockwork: pauses of exactly one length, which must also be most of the account's pauses.
     equal_pauses: int = 10
-    # lockstep: accounts that liked the very same videos, and no others, on one day.
+    # lockstep: accounts that liked the same videos within seconds of each other, whatever else
+    # they liked, or on one day and then no others.
     lockstep_accounts: int = 3
     lockstep_videos: int = 4
+    lockstep_seconds: int = 10 * MINUTE
     # shared_address: videos liked along with a linked account, also most of the account's own.
     co_liked_videos: int = 5
     # no_profile: likes from an id for which not even a rejected profile was ever delivered.
@@ -121,7 +129,38 @@ def _rhythm(likes: DataFrame, is_hot: bool) -> DataFrame:
 
 
 def _lockstep(likes: DataFrame, thresholds: Thresholds) -> DataFrame:
-    """Accounts whose videos of one day have the same fingerprint as those of enough others."""
+    """Each account of a large enough group that acts together, with the group's smallest id."""
+    links = _same_moments(likes, thresholds).union(_same_days(likes, thresholds))
+    followers = connected_components(links)
+    members = followers.union(followers.select("root", "root").distinct()).toDF("user_id", "ring")
+    rings = _with_company(members, ["ring"]).where(f"accounts >= {thresholds.lockstep_accounts}")
+    return rings.selectExpr("user_id", "ring AS lockstep_ring")
+
+
+def _same_moments(likes: DataFrame, thresholds: Thresholds) -> DataFrame:
+    """Accounts `a`, `b` that liked enough different videos at about the same time.
+
+    Time slots overlap by half, so close likes share one. An account's circle in a crowd depends
+    on its id alone, so the members of a large ring meet the same fellows at every video.
+    """
+    slot = f"timestamp div {thresholds.lockstep_seconds}"
+    moments = likes.selectExpr("user_id", "video_id", f"explode(array({slot} - 1, {slot})) AS slot")
+    circles = f"shiftleft(1L, int(ceil(log2(greatest(accounts / {_CIRCLE}, 1)))))"
+    gathering = f"struct(video_id, slot, pmod(xxhash64(user_id), {circles}) AS circle) AS gathering"
+    shared = _with_company(moments.distinct(), ["video_id", "slot"]).where("accounts > 1")
+    none_hot = HotKeys(("gathering",), {})
+    meetings = chunk_meetings(shared.selectExpr("*", gathering), "gathering", "user_id", none_hot)
+    return (
+        member_pairs(meetings)
+        .groupBy(*named(a="least(one, other)", b="greatest(one, other)"))
+        .agg(*named(videos="count(DISTINCT gathering.video_id)"))
+        .where(f"videos >= {thresholds.lockstep_videos}")
+        .drop("videos")
+    )
+
+
+def _same_days(likes: DataFrame, thresholds: Thresholds) -> DataFrame:
+    """Links from each account `a` to the first, `b`, that liked the very same videos on a day."""
     days = (
         likes.selectExpr("user_id", f"timestamp div {DAY} AS day", "video_id")
         .distinct()
@@ -129,12 +168,8 @@ def _lockstep(likes: DataFrame, thresholds: Thresholds) -> DataFrame:
         .agg(*named(videos="count(*)", fingerprint="bit_xor(xxhash64(video_id))"))
         .where(f"videos >= {thresholds.lockstep_videos}")
     )
-    return (
-        _with_company(days, ["day", "videos", "fingerprint"])
-        .where(f"accounts >= {thresholds.lockstep_accounts}")
-        .groupBy("user_id")
-        .agg(*named(lockstep_ring="min(first_account)"))
-    )
+    alike = _with_company(days, ["day", "videos", "fingerprint"])
+    return alike.selectExpr("user_id AS a", "first_account AS b")
 
 
 def _co_liked(likes: DataFrame, accounts: DataFrame, hot: HotKeys) -> DataFrame:

@@ -16,6 +16,7 @@ from reelmill.operators.skew import HotKeys, crowded_keys, hot_keys, with_group_
 from reelmill.storage.scratch import Saved, Scratch
 
 _STEPS_PER_SAVE = 4
+_REWRITE_BELOW = 0.75
 
 
 def both_directions(edges: DataFrame, one: str, other: str) -> DataFrame:
@@ -63,24 +64,33 @@ def _star_steps(links: Saved) -> DataFrame:
 def k_core(edges: DataFrame, k: int, max_broadcast: int = MAX_BROADCAST_KEYS) -> DataFrame:
     """For distinct undirected edges `a`, `b`: each `node` of the k-core and its `degree` in it.
 
-    Edges are written once. An iteration drops the nodes below `k` and lowers their neighbours'
-    degrees; unless those nodes are very many, that takes a scan of the edges but no shuffle.
+    An iteration drops the nodes below `k` and lowers their neighbours' degrees; unless those nodes
+    are very many, that takes a scan of the edges but no shuffle. The edges are written anew
+    whenever a quarter of them are gone, so later iterations scan fewer.
     """
     scratch = Scratch(edges.sparkSession, "core")
-    stored = scratch.save(edges.select("a", "b"))
-    arcs = both_directions(stored.rows, "a", "b").toDF("node", "neighbour")
 
     def save(degrees: DataFrame) -> Saved:
-        return scratch.save(degrees, weak=f"count_if(degree < {k})")
-
-    nodes = save(arcs.groupBy("node").agg(*named(degree="count(*)")))
-    while nodes.metrics["weak"]:
-        weak = nodes.rows.where(f"degree < {k}").selectExpr("node AS neighbour")
-        if nodes.metrics["weak"] <= max_broadcast:
-            cut = arcs.join(F.broadcast(weak), "neighbour", "left_semi")
-        else:
-            cut = salted_join(arcs, weak, ["neighbour"], "left_semi")
-        changes = nodes.rows.where(f"degree >= {k}").union(cut.selectExpr("node", "-1"))
+        return scratch.save(degrees, weak=f"count_if(degree < {k})", ends="sum(degree)")
+
+    def ending_in(rows: DataFrame, end: str, nodes: DataFrame, count: int) -> DataFrame:
+        ends = nodes.selectExpr(f"node AS {end}")
+        if count <= max_broadcast:
+            return rows.join(F.broadcast(ends), end, "left_semi")
+        return salted_join(rows, ends, [end], "left_semi")
+
+    stored = scratch.save(edges.select("a", "b"))
+    nodes = save(both_directions(stored.rows, "a", "b").groupBy("a").count().toDF("node", "degree"))
+    while weak_count := nodes.metrics["weak"]:
+        if nodes.metrics["ends"] / 2 <= _REWRITE_BELOW * stored.count:
+            remaining = stored.rows
+            for end in ("a", "b"):
+                remaining = ending_in(remaining, end, nodes.rows, nodes.count)
+            outdated, stored = stored, scratch.save(remaining)
+            scratch.release(outdated)
+        weak = nodes.rows.where(f"degree < {k}")
+        cut = ending_in(both_directions(stored.rows, "a", "b"), "b", weak, weak_count)
+        changes = nodes.rows.where(f"degree >= {k}").union(cut.selectExpr("a", "-1"))
         degrees = changes.groupBy("node").agg(*each("sum", "degree")).where("degree > 0")
         previous, nodes = nodes, save(degrees)
         scratch.release(previous)

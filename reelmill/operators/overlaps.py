@@ -4,22 +4,26 @@ An element that lies in very many sets would pair all of them with each other. B
 by without pairing on such elements, and still count them.
 """
 
+import math
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reelmill.functions.sql import each, named
 from reelmill.operators.graph import both_directions
 from reelmill.operators.joins import salted_join
-from reelmill.operators.pairs import count_shared
+from reelmill.operators.pairs import CHUNK_SIZE, chunk_meetings, count_shared, member_pairs
 from reelmill.operators.ranking import top_per_group
 from reelmill.operators.running import earlier, later, with_running
 from reelmill.operators.skew import HotKeys, apply_by_key, hot_keys, with_group_totals
 from reelmill.storage.scratch import Scratch, materialize
 
-# A hub is an element in more than this many sets. The largest hubs get one bit of a long each.
+# A hub is an element in more than this many sets. The largest hubs get one bit of a mask each, up
+# to half a kilobyte per set; any further ones are paired on like ordinary elements.
 HUB_SETS = 1_000
-MAX_HUBS = 63
-
-_SHARED_HUBS = "bigint(bit_count(mask_a & mask_b))"
+MAX_HUBS = 4_096
+# An element in at most this many sets makes few pairs, and is counted even where it need not be.
+RARE_SETS = 200
 
 # Equally rare elements of a very large set are ordered in this many blocks.
 _RANK_BLOCKS = 256
@@ -40,7 +44,7 @@ def top_overlaps(
     sized = with_group_totals(stored, ["set_id"], large_sets, size="count(*)")
     sets = sized.where(f"size >= {min_shared}")
     frequent = stored.groupBy("element").count().where(f"count > {hub_sets}")
-    hubs = [hub for hub, _ in frequent.orderBy("count", "element", ascending=False).take(MAX_HUBS)]
+    hubs = dict(frequent.orderBy("count", "element", ascending=False).take(MAX_HUBS))
 
     def best(pairs: DataFrame) -> DataFrame:
         related = pairs.select("a", "b", "shared").where(f"shared >= {min_shared}")
@@ -50,54 +54,86 @@ def top_overlaps(
         pairs = count_shared(sets, "element", "set_id", common_elements)
         return best(both_directions(pairs, "a", "b"))
 
-    listed = ", ".join(map(str, hubs))
-    mask = f"sum(shiftleft(1L, int(array_position(array({listed}), element)) - 1))"
-    masks = stored.where(f"element IN ({listed})").groupBy("set_id").agg(*named(mask=mask))
+    listed, words = ", ".join(f"{hub}L" for hub in hubs), math.ceil(len(hubs) / 64)
+    bits = sets.sparkSession.sql(f"SELECT posexplode(array({listed})) AS (bit, element)")
+    mask = [f"bit_or(if(bit div 64 = {word}, shiftleft(1L, bit % 64), 0))" for word in range(words)]
+    on_hubs = stored.join(F.broadcast(bits), "element").groupBy("set_id")
+    masks = on_hubs.agg(*named(mask=f"array({', '.join(mask)})", hubs="count(*)"))
     masks = materialize(masks, "hub-masks")
     ordinary = sets.where(f"element NOT IN ({listed})")
     pairs = count_shared(ordinary, "element", "set_id", common_elements)
     pairs = pairs.where(f"shared >= {min_shared - len(hubs)}")
     for end in ("a", "b"):
-        hot = large_sets.renamed(end)
-        pairs = salted_join(pairs, masks.toDF(end, f"mask_{end}"), [end], "left", hot)
-    pairs = pairs.selectExpr("a", "b", f"shared + coalesce({_SHARED_HUBS}, 0) AS shared")
-    paired = best(both_directions(pairs, "a", "b"))
+        own_masks = masks.drop("hubs").toDF(end, f"mask_{end}")
+        pairs = salted_join(pairs, own_masks, [end], "left", large_sets.renamed(end))
+    in_all = f"shared + coalesce({_shared_hubs('mask_a', 'mask_b', words)}, 0) AS shared"
+    paired = best(both_directions(pairs.selectExpr("a", "b", in_all), "a", "b"))
     if len(hubs) < min_shared:
         return paired
-    candidates = paired.drop("rank").unionByName(_best_by_hubs_alone(masks, count, min_shared))
+
+    # A set whose last place has more in common than it has hubs cannot gain by hubs alone.
+    paired = materialize(paired, "best-pairs")
+    last_places = paired.where(f"rank = {count}").selectExpr("a AS set_id", "shared")
+    masks = masks.where(f"hubs >= {min_shared}").join(last_places, "set_id", "left")
+    masks = masks.selectExpr("set_id", "mask", "(shared > hubs) IS TRUE AS is_settled")
+    by_hubs = _best_by_hubs_alone(masks, list(hubs.values()), count, min_shared)
+    candidates = paired.drop("rank").unionByName(by_hubs)
     return best(candidates.groupBy("a", "b").agg(*each("max", "shared")))
 
 
-def _best_by_hubs_alone(masks: DataFrame, count: int, min_shared: int) -> DataFrame:
-    """Each set's best partners if only hubs counted.
+def _best_by_hubs_alone(
+    masks: DataFrame, hub_sizes: list[int], count: int, min_shared: int
+) -> DataFrame:
+    """The best partners of each set that is not settled, if only hubs counted.
 
-    Sets with one mask are interchangeable here, so only its smallest ids can win. Masks that
-    share `min_shared` hubs still share one when each gives up its `min_shared` - 1 largest.
+    Sets with one mask are interchangeable here, so only its smallest ids can win. Masks are
+    compared in tiles, each of which returns only its best. All masks meet once, unless hubs are so
+    sparse that it is less work to let those of each hub meet.
     """
-    masks = masks.where(f"bit_count(mask) >= {min_shared}")
-    kinds = materialize(masks.select("mask").distinct(), "mask-kinds")
-    hubs = f"filter(sequence(0, {MAX_HUBS - 1}), place -> bit_get(mask, place) = 1)"
-    smaller = kinds.selectExpr("mask", f"explode(slice({hubs}, {min_shared}, {MAX_HUBS})) AS hub")
+    words = math.ceil(len(hub_sizes) / 64)
+    # One more than `count` is kept, because a set is among the best partners of its own mask.
+    smallest = top_per_group(masks.drop("is_settled"), ["mask"], "set_id", count + 1).drop("rank")
+    kinds = masks.groupBy("mask").agg(*each("min", "set_id", "is_settled"))
+    kinds = Scratch(masks.sparkSession, "masks").save(kinds)
+    own_hubs = f"""filter(sequence(0, {len(hub_sizes) - 1}),
+        bit -> bit_get(mask[bit div 64], bit % 64) = 1)"""
+    places = own_hubs if sum(size**2 for size in hub_sizes) < kinds.count**2 else "array(0)"
+    visits = kinds.rows.selectExpr("*", f"explode({places}) AS hub", "struct(set_id, mask) AS kind")
+
+    scored = f"named_struct('lack', -{_shared_hubs('one.mask', 'k.mask', words)}, 'kind', k)"
+    tile_best = f"slice(sort_array(transform(theirs, k -> {scored})), 1, {count + 1})"
+    sides = "slice(array((ours, theirs), (theirs AS ours, ours AS theirs)), 1, 1 + int(low < high))"
     mask_pairs = (
-        both_directions(count_shared(smaller, "hub", "mask").drop("shared"), "a", "b")
-        .union(kinds.select("mask", "mask"))
-        .toDF("mask_a", "mask_b")
-        .selectExpr("*", f"{_SHARED_HUBS} AS shared")
+        chunk_meetings(visits, "hub", "kind", chunk_size=4 * CHUNK_SIZE, is_guest="is_settled")
+        .selectExpr(f"inline({sides})")
+        .selectExpr("theirs", "explode(ours) AS one")
+        .selectExpr("one.mask AS mask_a", f"explode({tile_best}.kind.mask) AS mask_b")
+        .union(kinds.rows.select("mask", "mask"))
+        .selectExpr("*", f"{_shared_hubs('mask_a', 'mask_b', words)} AS shared")
+        .where(f"shared >= {min_shared}")
+        .distinct()
     )
-    # One more than `count` is kept, because a set is among the best partners of its own mask.
-    smallest = top_per_group(masks, ["mask"], "set_id", count + 1).drop("rank")
-    offers = mask_pairs.join(smallest.toDF("mask_b", "b"), "mask_b")
+    mask_pairs = materialize(mask_pairs, "mask-pairs")
+    offers = salted_join(mask_pairs, smallest.toDF("mask_b", "b"), ["mask_b"])
     best = top_per_group(offers, ["mask_a"], "shared DESC, b", count + 1)
-    partners = salted_join(masks.toDF("a", "mask_a"), best, ["mask_a"])
-    return partners.where("a <> b").select("a", "b", "shared")
+    seeking = masks.where("NOT is_settled").selectExpr("set_id AS a", "mask AS mask_a")
+    return salted_join(seeking, best, ["mask_a"]).where("a <> b").select("a", "b", "shared")
+
+
+def _shared_hubs(one: str, other: str, words: int) -> str:
+    return f"bigint({' + '.join(f'bit_count({one}[{n}] & {other}[{n}])' for n in range(words))})"
 
 
-def similar_sets(sets: DataFrame, threshold: float, min_size: int) -> DataFrame:
+def similar_sets(
+    sets: DataFrame, threshold: float, min_size: int, rare_sets: int = RARE_SETS
+) -> DataFrame:
     """All sets `a` < `b` of at least `min_size` whose Jaccard `similarity` reaches `threshold`.
 
     This is prefix filtering (Chaudhuri et al., "A Primitive Operator for Similarity Joins in Data
     Cleaning", 2006): with elements ordered from rare to common, two similar sets must already
     meet among their rarer elements. Only pairs that meet there often enough are compared in full.
+    The smaller set of a pair must meet the other within a still shorter prefix (Xiao et al., 2008),
+    so a common element beyond that is only a guest, and never pairs two sets on its own account.
     """
     sets, large_sets, common_elements = _stored(sets)
     least_share = threshold * (1 - _SLACK)
@@ -106,7 +142,12 @@ def similar_sets(sets: DataFrame, threshold: float, min_size: int) -> DataFrame:
         return f"(ceil({size} * {least_share}D) - 1)"
 
     def ranked(part: DataFrame, is_hot: bool) -> DataFrame:
-        counts = {"rarer": earlier("sum", "1"), "commoner": later("sum", "1")}
+        is_common = f"int(rarity.level div {_RANK_BLOCKS} > {rare_sets})"
+        counts = {
+            "rarer": earlier("sum", "1"),
+            "commoner": later("sum", "1"),
+            "common": later("sum", is_common, inclusive=True),
+        }
         return with_running(part, ["set_id"], "rarity", is_hot, "rarity.level", **counts)
 
     level = f"frequency * {_RANK_BLOCKS} + pmod(xxhash64(element), {_RANK_BLOCKS})"
@@ -115,19 +156,33 @@ def similar_sets(sets: DataFrame, threshold: float, min_size: int) -> DataFrame:
     if large_sets:
         # Large sets are ranked apart and in two passes, each of which would count anew.
         rated = materialize(rated, "rated-elements")
+    overlap_share = least_share / (1 + threshold)
+    short_tail = f"ceil(size * {2 * overlap_share}D) - 1"
     rare = (
         apply_by_key(rated, ["set_id"], ranked, large_sets)
         .selectExpr("*", "rarer + 1 + commoner AS size")
         .where(f"size >= {min_size} AND commoner >= {common_tail('size')}")
-        .selectExpr("rarity.element", "struct(size, set_id) AS sized_set")
+        .selectExpr("*", f"greatest({common_tail('size')}, least({short_tail}, common)) AS tail")
+        .selectExpr("rarity.element", "struct(size, set_id, tail, commoner) AS entry")
+    )
+    meetings = chunk_meetings(
+        materialize(rare, "rare-elements"),
+        "element",
+        "entry",
+        common_elements,
+        is_guest="entry.commoner < entry.tail",
     )
 
-    # Sized sets sort by size first, so `a` is the smaller set of a pair.
-    needed = f"(a.size + b.size) * {least_share / (1 + threshold)}D"
+    # Entries sort by size first, so `a` is the smaller set of a pair. What a pair shares beyond
+    # its meetings lies in one of the two tails, and after its last meeting in both sets.
+    unseen = f"least(greatest(a.tail, {common_tail('b.size')}), a.commoner, b.commoner)"
     candidates = (
-        count_shared(materialize(rare, "rare-elements"), "element", "sized_set", common_elements)
-        .where(f"least(a.size, shared + {common_tail('b.size')}) >= {needed}")
-        .selectExpr("a.set_id", "b.set_id AS other", "a.size + b.size AS sizes")
+        member_pairs(meetings)
+        .selectExpr("least(one, other) AS a", "greatest(one, other) AS b")
+        .where(f"a.commoner >= a.tail AND a.size >= b.size * {least_share}D")
+        .groupBy(*named(set_id="a.set_id", other="b.set_id", sizes="a.size + b.size"))
+        .agg(*named(at_most=f"count(*) + min({unseen})"))
+        .where(f"at_most >= sizes * {overlap_share}D")
     )
     # Spark cannot estimate how many candidates there are, but it can measure them once saved.
     return (

@@ -25,14 +25,16 @@ def count_shared(
 
     `memberships` must hold each group and member once.
     """
+    pairs = member_pairs(chunk_meetings(memberships, group, member, hot, chunk_size))
+    ordered = pairs.groupBy(*named(a="least(one, other)", b="greatest(one, other)"))
+    return ordered.agg(*named(shared="count(*)"))
+
+
+def member_pairs(meetings: DataFrame) -> DataFrame:
+    """Each two members that meet, once per group, as `one` and `other`."""
     partners = "if(low = high, slice(theirs, place + 2, size(theirs)), theirs)"
-    return (
-        chunk_meetings(memberships, group, member, hot, chunk_size)
-        .selectExpr("low", "high", "theirs", "posexplode(ours) AS (place, one)")
-        .selectExpr("one", f"explode({partners}) AS other")
-        .groupBy(*named(a="least(one, other)", b="greatest(one, other)"))
-        .agg(*named(shared="count(*)"))
-    )
+    ones = meetings.selectExpr("*", "posexplode(ours) AS (place, one)")
+    return ones.selectExpr(meetings.columns[0], "one", f"explode({partners}) AS other")
 
 
 def chunk_meetings(
@@ -41,21 +43,26 @@ def chunk_meetings(
     member: str,
     hot: HotKeys | None = None,
     chunk_size: int = CHUNK_SIZE,
+    is_guest: str = "false",
 ) -> DataFrame:
     """For each two chunks `low` <= `high` of a group, their sorted members `ours` and `theirs`.
 
-    Groups of one member have no meeting.
+    Groups of one member have no meeting. Guests meet the other members, but not each other.
     """
+    members = memberships.selectExpr(group, member, f"{is_guest} AS is_guest")
+    sizes = {"hosts": "count_if(NOT is_guest)", "guests": "count_if(is_guest)"}
+    # The chunks of guests are numbered from -1 downwards.
+    chunk = f"if(is_guest, -1 - pmod(xxhash64({member}), guests), pmod(xxhash64({member}), hosts))"
     chunks = (
-        with_group_totals(memberships.select(group, member), [group], hot, size="count(*)")
-        .where("size > 1")
-        .selectExpr("*", f"ceil(size / {chunk_size}) AS chunks")
-        .groupBy(group, "chunks", *named(chunk=f"pmod(xxhash64({member}), chunks)"))
+        with_group_totals(members, [group], hot, **sizes)
+        .where("hosts > 0 AND hosts + guests > 1")
+        .selectExpr(*members.columns, *[f"ceil({n} / {chunk_size}) AS {n}" for n in sizes])
+        .groupBy(group, *sizes, *named(chunk=chunk))
         .agg(*named(members=f"sort_array(collect_list({member}))"))
     )
     meeting = [group, "low", "high"]
     return (
-        chunks.selectExpr("*", "explode(sequence(0, chunks - 1)) AS met")
+        chunks.selectExpr("*", "explode(sequence(if(chunk < 0, 0, -guests), hosts - 1)) AS met")
         .selectExpr("*", "least(chunk, met) AS low", "greatest(chunk, met) AS high")
         # A meeting is few bytes but much work, so the number of tasks is not left to its size.
         .repartition(shuffle_partitions(memberships.sparkSession), *meeting)

@@ -1,5 +1,7 @@
 """Planted accounts, all made up for the test, are found among a site's ordinary ones."""
 
+from random import Random
+
 from reelmill.analytics.abuse import suspicious_like_activity
 from reelmill.schemas import EVENT, USER
 from reelmill.sources.delivery import Delivery
@@ -51,3 +53,22 @@ def test_each_kind_of_abuse_is_flagged_and_few_others_are(spark, site_dir):
         -10: ("no_profile", None),
     }
     assert sum(row.user_id >= 0 for row in flagged) < 0.05 * site.users.count()
+
+
+def test_rings_are_found_despite_decoys_and_a_flash_crowd_is_not(spark, site_dir):
+    random, planted = Random(1), []
+    rings = {range(-50, 0): range(100, 108), range(-1_400, -1_000): range(200, 208)}
+    for accounts, videos in rings.items():
+        for id in accounts:
+            agreed = likes(id, videos, lambda n: unhurried(n) + random.randrange(300))
+            decoys = likes(id, random.sample(range(900), 5), lambda n: random.randrange(86_400))
+            planted += random.sample(agreed, 7) + decoys
+    for id in range(-4_000, -2_000):
+        planted += likes(id, [300], lambda n: random.randrange(600))
+        planted += likes(id, random.sample(range(900), 5), lambda n: random.randrange(86_400))
+
+    site = Delivery(spark, site_dir)
+    events = site.events.select(*EVENT.names).union(frame(spark, planted, EVENT))
+    result = suspicious_like_activity(site.user_rows, events).where("reasons LIKE '%lockstep%'")
+    flagged, members = {row.user_id for row in result.collect()}, set().union(*rings)
+    assert len(flagged & members) >= 0.98 * max(len(flagged), len(members))

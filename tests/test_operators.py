@@ -7,9 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelmill.operators import graph, overlaps, ranking, running, validation
-from reelmill.operators.joins import lookup_join, rows_with_keys, salted_join
+from reelmill.operators.joins import counted_join, lookup_join, salted_join
 from reelmill.operators.merging import Merge
-from reelmill.operators.pairs import count_shared
+from reelmill.operators.pairs import count_shared, member_pairs
 from reelmill.operators.skew import apply_by_key, hot_keys, with_group_totals
 from tests import brute_force
 from tests.support import assert_rows, rows_of
@@ -83,7 +83,7 @@ def test_a_salted_join_refuses_keys_that_would_hash_differently(spark, facts):
 
 @pytest.mark.parametrize("max_broadcast", [0, 100])
 def test_rows_are_found_by_key_with_and_without_a_broadcast(spark, facts, max_broadcast):
-    found = rows_with_keys(facts, spark.range(2).toDF("key"), max_broadcast)
+    found = counted_join(facts, spark.range(2).toDF("key"), ["key"], "left_semi", max_broadcast)
     assert rows_of(found.select("id")) == rows_of(facts.where("key < 2").select("id"))
 
 
@@ -93,6 +93,16 @@ def test_the_parts_of_all_hot_keys_are_bounded_by_the_tasks(spark, facts):
     assert 8 <= sum(hot.parts_by_hash.values()) <= 64
 
 
+def test_no_key_is_left_whole_however_many_are_hot(spark):
+    rows = spark.range(36_000).selectExpr("id % 1200 AS key")
+    spark.conf.set("spark.sql.shuffle.partitions", "1000")
+    try:
+        hot = hot_keys(rows.coalesce(1), ["key"])
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert_rows(rows.selectExpr(hot.parts).distinct(), [(3,)])
+
+
 def test_group_totals_leave_the_rows_of_a_hot_key_where_they_are(spark, facts):
     known = facts.where("key IS NOT NULL")
     sizes = rows_of(known.select("key"))
@@ -163,9 +173,18 @@ def test_shared_groups_are_counted_once_whatever_the_chunks(spark, chunk_size):
     assert_rows(counted, [pair for pair in pairs if pair[2]])
 
 
-@pytest.mark.parametrize("hub_sets", [1, 20, 1_000], ids=["too many hubs", "five hubs", "no hubs"])
-def test_top_overlaps_are_exact(spark, hub_sets):
-    sets = random_sets(1)
+@pytest.mark.parametrize(
+    "sets, hub_sets, max_hubs",
+    [
+        pytest.param(random_sets(1), 1, 10, id="too many hubs"),
+        pytest.param(random_sets(1), 1, 1_000, id="masks of several words"),
+        pytest.param({n: set(range(n, n + 6)) for n in range(90)}, 1, 1_000, id="sparse hubs"),
+        pytest.param(random_sets(1), 20, 1_000, id="five hubs"),
+        pytest.param(random_sets(1), 1_000, 1_000, id="no hubs"),
+    ],
+)
+def test_top_overlaps_are_exact(spark, monkeypatch, sets, hub_sets, max_hubs):
+    monkeypatch.setattr(overlaps, "MAX_HUBS", max_hubs)
     partners = brute_force.grouped(
         (a, (-len(sets[a] & sets[b]), b))
         for a, b in permutations(sets, 2)
@@ -179,8 +198,8 @@ def test_top_overlaps_are_exact(spark, hub_sets):
     assert_rows(overlaps.top_overlaps(as_table(spark, sets), 4, 3, hub_sets), expected)
 
 
-@pytest.mark.parametrize("threshold", [0.3, 0.5, 1.0])
-def test_no_similar_pair_is_missed(spark, threshold):
+@pytest.mark.parametrize("threshold, rare_sets", [(0.3, 3), (0.5, 0), (0.5, 200), (1.0, 3)])
+def test_no_similar_pair_is_missed(spark, threshold, rare_sets):
     sets = random_sets(2)
     large = sorted(name for name in sets if len(sets[name]) >= 4)
     pairs = [
@@ -189,7 +208,20 @@ def test_no_similar_pair_is_missed(spark, threshold):
     ]
     expected = [pair for pair in pairs if pair[3] >= threshold]
     assert expected
-    assert_rows(overlaps.similar_sets(as_table(spark, sets), threshold, 4), expected)
+    assert_rows(overlaps.similar_sets(as_table(spark, sets), threshold, 4, rare_sets), expected)
+
+
+def test_elements_that_are_in_every_set_pair_none_of_them(spark, monkeypatch):
+    formed = []
+
+    def counting(meetings):
+        formed.append(member_pairs(meetings).count())
+        return member_pairs(meetings)
+
+    monkeypatch.setattr(overlaps, "member_pairs", counting)
+    sets = {name: {-1, -2, -3, 2 * name, 2 * name + 1} for name in range(2_000)}
+    assert_rows(overlaps.similar_sets(as_table(spark, sets), 0.5, 5), [])
+    assert formed == [0]
 
 
 def test_components_of_a_long_chain_and_a_large_star(spark):
@@ -207,3 +239,16 @@ def test_a_tail_is_peeled_off_the_core_node_by_node(spark, max_broadcast):
     leaves = [(6, leaf) for leaf in range(10, 40)]
     edges = spark.createDataFrame(triangle + tail + leaves, "a long, b long")
     assert_rows(graph.k_core(edges, 2, max_broadcast), [(1, 2), (2, 2), (3, 2)])
+
+
+def test_later_iterations_of_the_core_scan_fewer_edges(spark, monkeypatch):
+    scanned, both_directions = [], graph.both_directions
+
+    def counting(edges, *ends):
+        scanned.append(edges.count())
+        return both_directions(edges, *ends)
+
+    monkeypatch.setattr(graph, "both_directions", counting)
+    edges = [(1, 2), (2, 3), (1, 3), (3, 4), *[(4, leaf) for leaf in range(10, 40)]]
+    graph.k_core(spark.createDataFrame(edges, "a long, b long"), 2)
+    assert scanned == [34, 34, 4]
