@@ -1,159 +1,159 @@
-"""The reports, each run on the delivered tables in a folder."""
+"""The reports, each run on a site's tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmill.analytics import abuse, audience, engagement, estimates, network, tags
-from reelmill.sources.delivery import Delivery
+from reelmill.sources.delivery import Delivery, Source
 
 
-def tags_at_like(spark: SparkSession, data_dir: str) -> DataFrame:
+def tags_at_like(spark: SparkSession, source: Source) -> DataFrame:
     """Every like with the tags that its video carried at that moment."""
-    return tags.tags_at_like(Delivery(spark, data_dir).events)
+    return tags.tags_at_like(Delivery(spark, source).events)
 
 
-def video_tag_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def video_tag_history(spark: SparkSession, source: Source) -> DataFrame:
     """Each video's tags after every second in which it was edited."""
-    return tags.video_tag_history(Delivery(spark, data_dir).events)
+    return tags.video_tag_history(Delivery(spark, source).events)
 
 
-def tag_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+def tag_periods(spark: SparkSession, source: Source) -> DataFrame:
     """The periods during which each video carried each tag."""
-    return tags.tag_periods(Delivery(spark, data_dir).events)
+    return tags.tag_periods(Delivery(spark, source).events)
 
 
-def tag_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+def tag_usage(spark: SparkSession, source: Source) -> DataFrame:
     """How often each tag is set and removed, and on how many videos it stands."""
-    return tags.tag_usage(Delivery(spark, data_dir).events)
+    return tags.tag_usage(Delivery(spark, source).events)
 
 
-def top_videos_per_tag(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_videos_per_tag(spark: SparkSession, source: Source) -> DataFrame:
     """The videos that won the most likes under each tag."""
-    return tags.top_videos_per_tag(Delivery(spark, data_dir).events)
+    return tags.top_videos_per_tag(Delivery(spark, source).events)
 
 
-def weekly_tag_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_tag_trends(spark: SparkSession, source: Source) -> DataFrame:
     """Likes per tag, week by week."""
-    return tags.weekly_tag_trends(Delivery(spark, data_dir).events)
+    return tags.weekly_tag_trends(Delivery(spark, source).events)
 
 
-def tag_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
+def tag_cooccurrence(spark: SparkSession, source: Source) -> DataFrame:
     """The tags that stand together on videos."""
-    return tags.tag_cooccurrence(Delivery(spark, data_dir).events)
+    return tags.tag_cooccurrence(Delivery(spark, source).events)
 
 
-def video_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
+def video_engagement(spark: SparkSession, source: Source) -> DataFrame:
     """Likes, comments and audience of every catalogued video."""
-    data = Delivery(spark, data_dir)
+    data = Delivery(spark, source)
     return engagement.video_engagement(data.videos, data.events)
 
 
-def creator_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def creator_stats(spark: SparkSession, source: Source) -> DataFrame:
     """Likes, comments and audience of every creator."""
-    data = Delivery(spark, data_dir)
+    data = Delivery(spark, source)
     return engagement.creator_stats(data.videos, data.events)
 
 
-def daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_activity(spark: SparkSession, source: Source) -> DataFrame:
     """Events, active users and active videos per day."""
-    return engagement.daily_activity(Delivery(spark, data_dir).events)
+    return engagement.daily_activity(Delivery(spark, source).events)
 
 
-def nearest_like_per_comment(spark: SparkSession, data_dir: str) -> DataFrame:
+def nearest_like_per_comment(spark: SparkSession, source: Source) -> DataFrame:
     """Each comment with its author's closest like of the same video."""
-    return engagement.nearest_like_per_comment(Delivery(spark, data_dir).events)
+    return engagement.nearest_like_per_comment(Delivery(spark, source).events)
 
 
-def top_videos_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_videos_per_country(spark: SparkSession, source: Source) -> DataFrame:
     """The most liked public videos in each country."""
-    data = Delivery(spark, data_dir)
+    data = Delivery(spark, source)
     return engagement.top_videos_per_country(data.users, data.videos, data.events)
 
 
-def user_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_history(spark: SparkSession, source: Source) -> DataFrame:
     """Each version of a profile with the period in which it held."""
-    return audience.user_history(Delivery(spark, data_dir).user_versions)
+    return audience.user_history(Delivery(spark, source).user_versions)
 
 
-def subscription_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def subscription_changes(spark: SparkSession, source: Source) -> DataFrame:
     """Subscriptions started and cancelled per week and country."""
-    return audience.subscription_changes(Delivery(spark, data_dir).user_versions)
+    return audience.subscription_changes(Delivery(spark, source).user_versions)
 
 
-def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_sessions(spark: SparkSession, source: Source) -> DataFrame:
     """Each user's visits."""
-    return audience.user_sessions(Delivery(spark, data_dir).events)
+    return audience.user_sessions(Delivery(spark, source).events)
 
 
-def weekly_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_retention(spark: SparkSession, source: Source) -> DataFrame:
     """How many users of each weekly cohort come back."""
-    return audience.weekly_retention(Delivery(spark, data_dir).events)
+    return audience.weekly_retention(Delivery(spark, source).events)
 
 
-def activity_by_subscription(spark: SparkSession, data_dir: str) -> DataFrame:
+def activity_by_subscription(spark: SparkSession, source: Source) -> DataFrame:
     """Events by the country and subscription that their user had at the time."""
-    data = Delivery(spark, data_dir)
+    data = Delivery(spark, source)
     return audience.activity_by_subscription(data.user_versions, data.events)
 
 
-def user_interest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_interest_counts(spark: SparkSession, source: Source) -> DataFrame:
     """Users and subscribers per country and declared interest."""
-    return audience.user_interest_counts(Delivery(spark, data_dir).users)
+    return audience.user_interest_counts(Delivery(spark, source).users)
 
 
-def interest_match(spark: SparkSession, data_dir: str) -> DataFrame:
+def interest_match(spark: SparkSession, source: Source) -> DataFrame:
     """How many of each user's likes fit the interests that they declared."""
-    data = Delivery(spark, data_dir)
+    data = Delivery(spark, source)
     return audience.interest_match(data.users, data.events)
 
 
-def also_liked_videos(spark: SparkSession, data_dir: str) -> DataFrame:
+def also_liked_videos(spark: SparkSession, source: Source) -> DataFrame:
     """For each video, the others that its likers like most often."""
-    return network.also_liked_videos(Delivery(spark, data_dir).events)
+    return network.also_liked_videos(Delivery(spark, source).events)
 
 
-def similar_audiences(spark: SparkSession, data_dir: str) -> DataFrame:
+def similar_audiences(spark: SparkSession, source: Source) -> DataFrame:
     """Pairs of videos liked by nearly the same users."""
-    return network.similar_audiences(Delivery(spark, data_dir).events)
+    return network.similar_audiences(Delivery(spark, source).events)
 
 
-def creator_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+def creator_influence(spark: SparkSession, source: Source) -> DataFrame:
     """Influence scores, by which a like from an influential user weighs more."""
-    data = Delivery(spark, data_dir)
+    data = Delivery(spark, source)
     return network.creator_influence(data.videos, data.events)
 
 
-def linked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+def linked_accounts(spark: SparkSession, source: Source) -> DataFrame:
     """Groups of user ids that shared e-mail addresses connect."""
-    return network.linked_accounts(Delivery(spark, data_dir).user_versions)
+    return network.linked_accounts(Delivery(spark, source).user_versions)
 
 
-def core_audience(spark: SparkSession, data_dir: str) -> DataFrame:
+def core_audience(spark: SparkSession, source: Source) -> DataFrame:
     """The users and videos that form the densely connected core of the site."""
-    return network.core_audience(Delivery(spark, data_dir).events)
+    return network.core_audience(Delivery(spark, source).events)
 
 
-def approx_tag_audience(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_tag_audience(spark: SparkSession, source: Source) -> DataFrame:
     """The estimated number of likers under each tag."""
-    return estimates.tag_audience(Delivery(spark, data_dir).events)
+    return estimates.tag_audience(Delivery(spark, source).events)
 
 
-def approx_rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_rolling_active_users(spark: SparkSession, source: Source) -> DataFrame:
     """Estimated daily, weekly and four-weekly active users."""
-    return estimates.rolling_active_users(Delivery(spark, data_dir).events)
+    return estimates.rolling_active_users(Delivery(spark, source).events)
 
 
-def approx_video_age_at_like(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_video_age_at_like(spark: SparkSession, source: Source) -> DataFrame:
     """Estimated quantiles of the age at which videos get their likes, per week."""
-    data = Delivery(spark, data_dir)
+    data = Delivery(spark, source)
     return estimates.video_age_at_like(data.videos, data.events)
 
 
-def approx_most_liked_videos(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_most_liked_videos(spark: SparkSession, source: Source) -> DataFrame:
     """The videos with a noticeable share of all likes."""
-    return estimates.most_liked_videos(Delivery(spark, data_dir).events)
+    return estimates.most_liked_videos(Delivery(spark, source).events)
 
 
-def suspicious_like_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+def suspicious_like_activity(spark: SparkSession, source: Source) -> DataFrame:
     """Accounts whose likes look automated or coordinated."""
-    data = Delivery(spark, data_dir)
-    return abuse.suspicious_like_activity(data.user_rows, data.events)
+    data = Delivery(spark, source)
+    return abuse.suspicious_like_activity(data.user_rows, data.events, rules=data.rules["users"])

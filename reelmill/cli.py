@@ -13,11 +13,13 @@ from reelmill.analytics import queries as analytics_queries
 from reelmill.domain.users import COUNTRIES, user_rules
 from reelmill.domain.videos import WATCH_URL_PREFIX, video_rules
 from reelmill.learning import queries as learning_queries
-from reelmill.plans import daily_likes, datamarts, events, full_load, hourly, users, videos
+from reelmill.plans import daily_likes, datamarts, erasure, events, full_load, hourly, users, videos
 from reelmill.plans import queries as mart_queries
 from reelmill.plans.lake import CoreTables, Lake
 from reelmill.quality import queries as quality_queries
 from reelmill.session import session_builder
+from reelmill.sources.delivery import Site
+from reelmill.storage.day_tables import TARGET_FILE_BYTES, DayTable
 from reelmill.storage.tables import VersionedTable, overwrite, read_table
 from reelmill.streaming import ingest
 from reelmill.streaming import likes as like_streams
@@ -32,6 +34,14 @@ REPORTS = {
     if query.__module__ == module.__name__ and not name.startswith("_")
 }
 
+# These need the times of arrival or the raw files, which loaded tables do not have.
+DELIVERY_REPORTS = {
+    "dedup_events",
+    "late_event_report",
+    "flatten_event_envelopes",
+    "event_file_audit",
+}
+
 STREAMS = {
     "distinct_likes": like_streams.distinct_likes,
     "top_liked_videos": like_streams.top_liked_videos,
@@ -54,6 +64,9 @@ _ARGUMENTS = {
     "rows": {"help": "a Parquet table of delivered rows"},
     "load_no": {"type": int, "help": "the number of this load, from 0 and rising"},
     "table": {"help": "the folder of a table that is merged into"},
+    "ids": {"help": "a Parquet table whose first column holds user ids"},
+    "--loaded": {"action": "store_true", "help": "tables_dir is a data folder filled by the loads"},
+    "--file-bytes": {"type": int, "default": TARGET_FILE_BYTES, "help": "the size to aim at"},
     "--data-dir": {"help": "for user_stats, the data folder with the core users and videos"},
     "--url-prefix": {"default": WATCH_URL_PREFIX, "help": "how a video's address must begin"},
     "--files-per-batch": {"type": int, "default": FILES_PER_BATCH},
@@ -91,6 +104,7 @@ def _parser() -> ArgumentParser:
         for argument in arguments:
             command.add_argument(argument, **_ARGUMENTS[argument])
 
+    rules = ("--countries", "--url-prefix")
     streaming = ("--files-per-batch", "--interval")
     add("run", _run, "data_dir", *_LOAD_OPTIONS, *_MART_OPTIONS)
     add("load", _load, "data_dir", *_LOAD_OPTIONS)
@@ -102,11 +116,13 @@ def _parser() -> ArgumentParser:
     add("videos", _videos, "data_dir", "--url-prefix")
     add("video-edits", _video_edits, "data_dir", "--url-prefix", "--files-per-batch")
     add("events", _events, "data_dir")
-    add("new-events", _new_events, "data_dir")
+    add("new-events", _new_events, "data_dir", "--files-per-batch")
     add("event-lines", _event_lines, "data_dir")
     add("event-feed", _event_feed, "data_dir", *streaming)
+    add("compact-events", _compact_events, "data_dir", "--file-bytes")
+    add("erase-users", _erase_users, "data_dir", "ids", *_MART_OPTIONS)
     add("daily-likes", _daily_likes, "rows", "output", "load_no")
-    add("report", _report, "report", "tables_dir", "output")
+    add("report", _report, "report", "tables_dir", "output", "--loaded", *rules)
     add("stream", _stream, "stream", "feed", "output", "--data-dir", *streaming)
     add("export", _export, "table", "output")
     add("compact", _compact, "table")
@@ -186,7 +202,8 @@ def _events(spark: SparkSession, args: Namespace) -> None:
 
 def _new_events(spark: SparkSession, args: Namespace) -> None:
     """Append new JSON files, in any layout, to the event tables and archive them."""
-    _load_one(spark, args, "events", events.load_events_by_file)
+    options = {"files_per_batch": args.files_per_batch}
+    _load_one(spark, args, "events", events.load_events_by_file, **options)
 
 
 def _event_lines(spark: SparkSession, args: Namespace) -> None:
@@ -201,6 +218,18 @@ def _event_feed(spark: SparkSession, args: Namespace) -> None:
     ingest.ingest_events(spark, folders, **options).wait()
 
 
+def _compact_events(spark: SparkSession, args: Namespace) -> None:
+    """Merge the small files of the event days that gained rows. No load may be writing to them."""
+    table = Lake(args.data_dir).folders("events").core
+    print(f"Rewrote {len(DayTable(spark, table, schemas.EVENT).compact(args.file_bytes))} days")
+
+
+def _erase_users(spark: SparkSession, args: Namespace) -> None:
+    """Erase the listed accounts from the core tables, the quarantine and the marts."""
+    options = {"deduplicate": args.deduplicate, "credit_per_like": args.credit_per_like}
+    erasure.erase_users(spark, args.data_dir, spark.read.parquet(args.ids), **options).show()
+
+
 def _daily_likes(spark: SparkSession, args: Namespace) -> None:
     """Add the new likes in a table of events to the stored likes per video and day."""
     rows = spark.read.schema(schemas.EVENT).parquet(args.rows)
@@ -209,7 +238,10 @@ def _daily_likes(spark: SparkSession, args: Namespace) -> None:
 
 def _report(spark: SparkSession, args: Namespace) -> None:
     """Write one report or model result as a Parquet table."""
-    overwrite(REPORTS[args.report](spark, args.tables_dir), args.output)
+    if args.loaded and args.report in DELIVERY_REPORTS:
+        raise SystemExit(f"{args.report} needs delivered tables")
+    site = Site(args.tables_dir, args.countries, args.url_prefix, args.loaded)
+    overwrite(REPORTS[args.report](spark, site), args.output)
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:

@@ -40,9 +40,9 @@ def user_rules(countries: Collection[str] = COUNTRIES) -> Rules:
     }
 
 
-def valid_users(rows: DataFrame) -> DataFrame:
+def valid_users(rows: DataFrame, rules: Rules | None = None) -> DataFrame:
     """All versions that pass the user rules."""
-    return rows.where(passes(user_rules())).selectExpr(*USER.names)
+    return rows.where(passes(rules or user_rules())).selectExpr(*USER.names)
 
 
 def current_users(versions: DataFrame) -> DataFrame:

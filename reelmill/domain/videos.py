@@ -30,9 +30,9 @@ def video_rules(url_prefix: str = WATCH_URL_PREFIX) -> Rules:
     }
 
 
-def valid_videos(rows: DataFrame) -> DataFrame:
+def valid_videos(rows: DataFrame, rules: Rules | None = None) -> DataFrame:
     """All catalogue rows that pass the video rules."""
-    return rows.where(passes(video_rules())).selectExpr(*VIDEO.names)
+    return rows.where(passes(rules or video_rules())).selectExpr(*VIDEO.names)
 
 
 def public_listings(videos: DataFrame) -> DataFrame:

@@ -1,11 +1,11 @@
-"""The models, each trained on the delivered tables in a folder with part of the data held out."""
+"""The models, each trained on a site's tables with part of the data held out."""
 
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmill.learning import recommendations, segments, subscriptions, tag_suggestions
-from reelmill.sources.delivery import Delivery
+from reelmill.sources.delivery import Delivery, Source
 
 # Recommendations are made as of this moment, so that later likes can show how good they are.
 BACKTEST_CUTOFF = int(datetime(2024, 3, 18, tzinfo=UTC).timestamp())
@@ -13,24 +13,24 @@ BACKTEST_CUTOFF = int(datetime(2024, 3, 18, tzinfo=UTC).timestamp())
 HOLD_OUT_EVERY = 5
 
 
-def recommend_videos(spark: SparkSession, data_dir: str) -> DataFrame:
+def recommend_videos(spark: SparkSession, source: Source) -> DataFrame:
     """The videos that each user is most likely to like after the cutoff."""
-    return recommendations.recommend_videos(Delivery(spark, data_dir).events, BACKTEST_CUTOFF)
+    return recommendations.recommend_videos(Delivery(spark, source).events, BACKTEST_CUTOFF)
 
 
-def predict_subscription(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_subscription(spark: SparkSession, source: Source) -> DataFrame:
     """How likely each user is to be a subscriber."""
-    data = Delivery(spark, data_dir)
+    data = Delivery(spark, source)
     return subscriptions.predict_subscription(data.users, data.events)
 
 
-def suggest_video_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+def suggest_video_tags(spark: SparkSession, source: Source) -> DataFrame:
     """Tags that suit the title of each video."""
-    data = Delivery(spark, data_dir)
+    data = Delivery(spark, source)
     held_out = f"video_id % {HOLD_OUT_EVERY} = 0"
     return tag_suggestions.suggest_video_tags(data.videos, data.events, held_out)
 
 
-def user_taste_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_taste_segments(spark: SparkSession, source: Source) -> DataFrame:
     """The audience segment of each user, by the tags of what they like."""
-    return segments.user_taste_segments(Delivery(spark, data_dir).events)
+    return segments.user_taste_segments(Delivery(spark, source).events)

@@ -74,13 +74,6 @@ def counted_join(
     return lookup_join(facts, lookup, keys, how)
 
 
-def rows_with_keys(
-    stored: DataFrame, keys: DataFrame, max_broadcast: int = MAX_BROADCAST_KEYS
-) -> DataFrame:
-    """The rows of a large table that match a row of `keys` in all of its columns."""
-    return counted_join(stored, keys.distinct(), keys.columns, "left_semi", max_broadcast)
-
-
 def _keys_to_spread(facts: DataFrame, lookup: DataFrame, keys: list[str], hot: Skew) -> HotKeys:
     if not isinstance(hot, HotKeys):
         hot = hot_keys(facts if hot is None else hot, keys)

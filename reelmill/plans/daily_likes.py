@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelmill.domain.events import IS_LIKE, LIKE_KEY, distinct_likes, valid_events
 from reelmill.functions.sql import each, named
-from reelmill.functions.time import DAY, floor_to
-from reelmill.operators.joins import rows_with_keys
+from reelmill.functions.time import DAY, WEEK, floor_to
 from reelmill.operators.merging import Merge
 from reelmill.schemas import LONG, schema
 from reelmill.storage.filesystem import join
@@ -14,7 +13,10 @@ from reelmill.storage.tables import VersionedTable
 DAY_KEY = ["day_start", "video_id"]
 
 _DAY_START = f"{floor_to('timestamp', DAY)} AS day_start"
-_COUNTED_LIKE = schema(user_id=LONG, video_id=LONG, timestamp=LONG, day_start=LONG)
+# Remembered likes have a folder per week. Weeks recur after twenty years, which bounds the folders
+# whatever the senders' clocks say.
+_WEEK = f"timestamp div {WEEK} % 1024 AS week"
+_COUNTED_LIKE = schema(user_id=LONG, video_id=LONG, timestamp=LONG, week=LONG)
 _DAILY_LIKES = schema(day_start=LONG, video_id=LONG, likes=LONG)
 
 
@@ -29,18 +31,21 @@ def refresh_daily_likes(event_rows: DataFrame, folder: str, load_no: int) -> Dat
 
     Loads have rising numbers from 0, and one that was interrupted is run again under its number.
     The counts are taken from the likes as remembered, so that run adds the same ones. Only the
-    remembered likes of the days that a load touches are compared with it.
+    remembered likes of the weeks that a load touches are read.
     """
     spark = event_rows.sparkSession
     daily = daily_likes_table(spark, folder)
-    counted = VersionedTable(spark, join(folder, "counted_likes"), _COUNTED_LIKE)
+    path = join(folder, "counted_likes")
+    counted = VersionedTable(spark, path, _COUNTED_LIKE, partition_by=["week"])
     likes = valid_events(event_rows).where(IS_LIKE)
     new = distinct_likes(likes)
     if counted.has_commits():
-        on_same_days = rows_with_keys(counted.read(), likes.selectExpr(_DAY_START))
-        new = new.join(on_same_days, list(LIKE_KEY), "left_anti")
-    counted.append(new.selectExpr("*", _DAY_START), load_no)
-    added = counted.read_batch(load_no).groupBy(*DAY_KEY).agg(*named(likes="count(*)"))
+        weeks, known = likes.selectExpr(_WEEK).distinct().collect(), counted.read()
+        in_same_weeks = known.where(known["week"].isin([row.week for row in weeks]))
+        new = new.join(in_same_weeks, list(LIKE_KEY), "left_anti")
+    counted.append(new.selectExpr("*", _WEEK), load_no)
+    dated = counted.read_batch(load_no).selectExpr(_DAY_START, "video_id")
+    added = dated.groupBy(*DAY_KEY).agg(*named(likes="count(*)"))
     daily.append(added, load_no)
     return (
         daily.read_unmerged()

@@ -1,8 +1,10 @@
 """The incremental event load, whose cost follows the new files and not the site's history."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelmill.domain.events import event_rules
+from reelmill.functions.sql import named
 from reelmill.operators.validation import Rules
 from reelmill.plans.full_load import Loaded
 from reelmill.plans.inbox import Inbox, delivery_number
@@ -11,22 +13,42 @@ from reelmill.plans.lake import LoadFolders
 from reelmill.schemas import EVENT, LONG, REJECTED_EVENT, schema
 from reelmill.sources.json_events import read_event_files
 from reelmill.sources.json_records import JSON_MASK
+from reelmill.storage.day_tables import DAY_COLUMN, TARGET_FILE_BYTES, DayTable
 from reelmill.storage.filesystem import join
+from reelmill.storage.scratch import Scratch
+from reelmill.streaming.runner import FILES_PER_BATCH
 
 _TRACED_REJECT = schema(REJECTED_EVENT, record_no=LONG, event_no=LONG)
 
 
 def load_events_by_file(
-    spark: SparkSession, folders: LoadFolders, mask: str = JSON_MASK, rules: Rules | None = None
+    spark: SparkSession,
+    folders: LoadFolders,
+    mask: str = JSON_MASK,
+    rules: Rules | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> Loaded:
     """Append newly landed JSON files, in any layout, to the event tables and archive them."""
     rules = rules or event_rules()
-    tables = LoadTables(
-        spark, folders, rules=rules, core_schema=EVENT, invalid_schema=_TRACED_REJECT
-    )
+    tables = LoadTables(spark, folders, rules, DayTable(spark, folders.core, EVENT), _TRACED_REJECT)
     inbox = Inbox(spark, folders)
-    for delivery in inbox.claim(mask):
-        checked = read_event_files(spark, join(inbox.folder, delivery), mask, rules)
-        tables.store(checked, delivery_number(delivery))
+    for delivery in inbox.claim(mask, files_per_batch):
+        with Scratch(spark, "delivery") as scratch:
+            checked = read_event_files(spark, join(inbox.folder, delivery), mask, rules, scratch)
+            tables.store(checked, delivery_number(delivery))
         inbox.archive(delivery)
     return tables.finish()
+
+
+def compact_events(
+    spark: SparkSession, table_dir: str, file_bytes: int = TARGET_FILE_BYTES
+) -> DataFrame:
+    """Merge the small files that loads have appended, in the days that gained rows.
+
+    Returns each stored day's `events`, `distinct_events` and `files`, and if it was `rewritten`.
+    """
+    table = DayTable(spark, table_dir, EVENT)
+    rewritten = F.col(DAY_COLUMN).isin(table.compact(file_bytes)).alias("rewritten")
+    copies = table.read_with_days().groupBy(DAY_COLUMN, *EVENT.names).count()
+    counts = copies.groupBy(DAY_COLUMN).agg(*named(events="sum(count)", distinct_events="count(*)"))
+    return counts.join(table.days(), DAY_COLUMN).select(*counts.columns, "files", rewritten)

@@ -10,10 +10,12 @@ from reelmill.functions.sql import named
 from reelmill.operators.validation import IS_VALID, Rules, check, split
 from reelmill.plans.lake import LoadFolders
 from reelmill.schemas import EVENT, VIDEO
-from reelmill.session import cached, run_together
+from reelmill.session import run_together
 from reelmill.sources.csv_files import CSV_MASK, read_csv
-from reelmill.sources.json_events import checked_events, read_event_files, read_json_lines
+from reelmill.sources.json_events import read_event_files, read_json_lines, saved_events
 from reelmill.sources.json_records import JSON_MASK
+from reelmill.sources.text_files import with_hidden_files
+from reelmill.storage.scratch import Scratch
 from reelmill.storage.tables import overwrite
 
 
@@ -49,16 +51,18 @@ def load_videos(
 ) -> Loaded:
     """Load the catalogue from CSV files. Rejected rows keep their file name and raw line."""
     rows = read_csv(spark, folders.landing, VIDEO, mask).select(*VIDEO.names, "file_name", "line")
-    checked = check(rows, rules or video_rules())
-    return _replace_tables(checked, VIDEO.names, folders)
+    with Scratch(spark, "videos") as scratch:
+        checked = scratch.save(check(rows, rules or video_rules())).rows
+        return _replace_tables(checked, VIDEO.names, folders)
 
 
 def load_events(
     spark: SparkSession, folders: LoadFolders, mask: str = JSON_MASK, rules: Rules | None = None
 ) -> Loaded:
     """Load JSON files in any layout. Rejected events keep their place in their file."""
-    checked = read_event_files(spark, folders.landing, mask, rules)
-    return _replace_tables(checked, EVENT.names, folders)
+    with Scratch(spark, "events") as scratch:
+        checked = read_event_files(spark, folders.landing, mask, rules, scratch)
+        return _replace_tables(checked, EVENT.names, folders)
 
 
 def load_event_lines(
@@ -68,12 +72,17 @@ def load_event_lines(
 
     Valid events keep their file name too, so that a bad delivery can be found again.
     """
-    checked = checked_events(read_json_lines(spark.read, folders.landing, mask), rules)
-    return _replace_tables(checked, [*EVENT.names, "file_name"], folders)
+    records = read_json_lines(spark.read, with_hidden_files(spark, folders.landing, mask), mask)
+    with Scratch(spark, "events") as scratch:
+        checked = saved_events(records, rules, scratch)
+        return _replace_tables(checked, [*EVENT.names, "file_name"], folders)
 
 
 def _replace_tables(checked: DataFrame, columns: Sequence[str], folders: LoadFolders) -> Loaded:
-    """Files are parsed once, and all of them before either table is touched."""
-    with cached(checked):
-        counts = checked.agg(*input_counts()).first()
-        return Loaded(*write_split(checked, columns, folders.core, folders.invalid), *counts)
+    """`checked` is a saved table, so all files were parsed, once, before a table is touched."""
+    tables, counts = run_together(
+        checked.sparkSession,
+        lambda: write_split(checked, columns, folders.core, folders.invalid),
+        checked.agg(*input_counts()).first,
+    )
+    return Loaded(*tables, *counts)

@@ -40,12 +40,13 @@ def run_loads(
 
     Events are reloaded from all files, or with `new_events_only` appended and their files archived.
     """
+    new_events = partial(load_events_by_file, files_per_batch=files_per_batch)
     loads = {
         "users": partial(
             load_users_by_file, rules=user_rules(countries), files_per_batch=files_per_batch
         ),
         "videos": partial(load_videos, rules=video_rules(url_prefix)),
-        "events": load_events_by_file if new_events_only else load_events,
+        "events": new_events if new_events_only else load_events,
     }
     lake = Lake(data_dir)
     return {

@@ -7,19 +7,16 @@ stop is found again by the next run.
 """
 
 import logging
-from concurrent.futures import ThreadPoolExecutor
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
 from reelmill.plans.lake import LoadFolders
+from reelmill.sources.hidden_files import original_name, renamed_mask, visible_name
 from reelmill.storage.filesystem import FileSystem, join
 
-# A delivery is named for the UTC time at which it was claimed.
-_NAME_FORMAT = "%Y%m%dT%H%M%S.%f"
-# Spark does not read files whose names start like this, so they are not claimed either.
-_HIDDEN = ("_", ".")
-_MOVES_AT_ONCE = 16
+# A delivery is named for its number and, to help people find it, the UTC time of the claim.
+_TIME_FORMAT = "%Y%m%dT%H%M%S"
 
 log = logging.getLogger(__name__)
 
@@ -29,30 +26,35 @@ class Inbox:
 
     def __init__(self, spark: SparkSession, folders: LoadFolders):
         self.folder = join(folders.progress, "claimed")
+        self._used_numbers = join(folders.progress, "deliveries")
         self._folders = folders
         self._files = FileSystem(spark, folders.landing)
 
-    def claim(self, mask: str) -> list[str]:
+    def claim(self, mask: str, files_per_delivery: int | None = None) -> list[str]:
         """Claim the landed files that match, and name all open deliveries, oldest first."""
         landing = self._folders.landing
-        names = [name for name in self._files.files(landing, mask) if not name.startswith(_HIDDEN)]
-        if names:
-            delivery = join(self.folder, datetime.now(UTC).strftime(_NAME_FORMAT))
-            self._files.make_folder(delivery)
-            sources, targets = ([join(at, name) for name in names] for at in (landing, delivery))
-            with ThreadPoolExecutor(_MOVES_AT_ONCE) as pool:
-                list(pool.map(self._files.move, sources, targets))
-            log.info("Claimed %d files as %s", len(names), delivery)
+        if names := self._files.files(landing, mask):
+            earlier = self._files.folders(self.folder) + self._files.folders(self._used_numbers)
+            number = max(map(delivery_number, earlier), default=-1)
+            size = files_per_delivery or len(names)
+            for start in range(0, len(names), size):
+                number, some = number + 1, names[start : start + size]
+                delivery = join(self.folder, f"{number:09}-{datetime.now(UTC):{_TIME_FORMAT}}")
+                moves = {join(landing, name): join(delivery, visible_name(name)) for name in some}
+                self._files.move_all(moves)
+                log.info("Claimed %d files as %s", len(some), delivery)
         return self._files.folders(self.folder)
 
     def archive(self, delivery: str) -> None:
-        """Move a loaded delivery to the archive."""
-        self._files.make_folder(self._folders.archive)
-        self._files.move(join(self.folder, delivery), join(self._folders.archive, delivery))
+        """Move a loaded delivery to the archive. Its number stays taken even if that expires."""
+        archived = join(self._folders.archive, delivery)
+        self._files.make_folder(join(self._used_numbers, delivery))
+        self._files.move_all({join(self.folder, delivery): archived})
+        renamed = self._files.files(archived, renamed_mask("*"))
+        self._files.move_all({join(archived, n): join(archived, original_name(n)) for n in renamed})
         log.info("Archived %s in %s", delivery, self._folders.archive)
 
 
 def delivery_number(delivery: str) -> int:
-    """A number that identifies a delivery and rises from one to the next."""
-    since_epoch = datetime.strptime(delivery, _NAME_FORMAT) - datetime(1970, 1, 1)
-    return since_epoch // timedelta(microseconds=1)
+    """A number that identifies a delivery and rises from one to the next, whatever the clock."""
+    return int(delivery.partition("-")[0])

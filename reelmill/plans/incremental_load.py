@@ -4,22 +4,22 @@ A file stream works through the claimed files and records its progress in a chec
 stops anywhere between claiming and archiving is finished by the next one.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from reelmill import schemas
 from reelmill.functions.sql import each
-from reelmill.operators.merging import Merge
 from reelmill.operators.validation import Rules, check, split
 from reelmill.plans.full_load import Loaded, input_counts
 from reelmill.plans.inbox import Inbox
 from reelmill.plans.lake import LoadFolders
 from reelmill.schemas import LONG, TEXT
 from reelmill.session import cached, run_together
-from reelmill.sources.csv_files import CSV_MASK, parse_csv, read_csv_lines
-from reelmill.sources.text_files import with_position
+from reelmill.sources.csv_files import CSV_MASK, parse_csv, without_headers
+from reelmill.sources.text_files import read_lines
+from reelmill.storage.day_tables import DayTable
 from reelmill.storage.filesystem import join
 from reelmill.storage.tables import VersionedTable
 from reelmill.streaming.runner import FILES_PER_BATCH, StreamJob, file_stream
@@ -48,9 +48,9 @@ def load_by_file(
         return
 
     def process(lines: DataFrame, batch_id: int) -> None:
-        step(parse_csv(with_position(lines), schema), batch_id)
+        step(parse_csv(without_headers(lines), schema), batch_id)
 
-    lines = read_csv_lines(file_stream(spark, files_per_batch), join(inbox.folder, "*"), mask)
+    lines = read_lines(file_stream(spark, files_per_batch), join(inbox.folder, "*"), mask)
     StreamJob(folders.progress).start(lines, "append", process).awaitTermination()
     for delivery in deliveries:
         inbox.archive(delivery)
@@ -59,50 +59,51 @@ def load_by_file(
 class LoadTables:
     """The core table, invalid table and ledger of a dataset, and the batch step that fills them.
 
-    A batch adds only its own rows to the core table. With `merge`, the table shows them merged at
-    once, and is rewritten after a run that changed much; without, they are simply appended.
+    A batch adds only its own rows to `core`. If that table lies elsewhere than the dataset's core
+    folder, a run ends by publishing it there as plain Parquet.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         folders: LoadFolders,
-        *,
         rules: Rules,
-        core_schema: StructType,
+        core: VersionedTable | DayTable,
         invalid_schema: StructType,
-        merge: Merge | None = None,
-        partition_by: Sequence[str] = (),
     ):
         self.rules = rules
-        self.core = VersionedTable(
-            spark, folders.core, core_schema, merge=merge, partition_by=partition_by
-        )
+        self.core = core
         self.invalid = VersionedTable(spark, folders.invalid, invalid_schema)
         self.ledger = VersionedTable(spark, join(folders.progress, "ledger"), LEDGER)
+        self._core_folder = folders.core
 
     def __call__(self, rows: DataFrame, batch_id: int) -> None:
-        self.store(check(rows, self.rules), batch_id)
+        with cached(check(rows, self.rules)) as checked:
+            self.store(checked, batch_id)
 
     def store(self, checked: DataFrame, batch_id: int) -> None:
         """Add a batch of checked rows to each of the three tables that does not have it yet."""
-        with cached(checked):
-            valid, rejected = split(checked)
-            self.ledger.append(checked.groupBy("file_name").agg(*input_counts()), batch_id)
-            run_together(
-                checked.sparkSession,
-                lambda: self.core.append(valid, batch_id),
-                lambda: self.invalid.append(rejected, batch_id),
-            )
+        valid, rejected = split(checked)
+        self.ledger.append(checked.groupBy("file_name").agg(*input_counts()), batch_id)
+        run_together(
+            checked.sparkSession,
+            lambda: self.core.append(valid, batch_id),
+            lambda: self.invalid.append(rejected, batch_id),
+        )
+
+    def publish(self) -> DataFrame:
+        """Bring the core folder up to date, and return its rows."""
+        if self.core.path == self._core_folder:
+            return self.core.read()
+        return self.core.publish(self._core_folder)
 
     def finish(self) -> Loaded:
         """End a run, and return both tables with the counts of all files ever loaded."""
         self.core.create()
         self.invalid.create()
-        if self.core.merge:
-            self.core.compact(unless_small=True)
-        totals = self.ledger.read().agg(*each("sum", "rows_read", "rows_valid")).first()
-        return Loaded(self.core.read(), self.invalid.read(), *[total or 0 for total in totals])
+        totals = self.ledger.read().agg(*each("sum", "rows_read", "rows_valid"))
+        core, counts = run_together(totals.sparkSession, self.publish, totals.first)
+        return Loaded(core, self.invalid.read(), *[count or 0 for count in counts])
 
     def file_report(self) -> DataFrame:
         """Per file name: the rows read, the valid ones, and those found in the invalid table."""

@@ -27,6 +27,11 @@ class LoadFolders:
     archive: str
     progress: str
 
+    @property
+    def versions(self) -> str:
+        """Where the versions lie of a core table that is published as plain Parquet."""
+        return join(self.progress, "versions")
+
 
 @dataclass(frozen=True)
 class Lake:

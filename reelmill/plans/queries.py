@@ -1,4 +1,4 @@
-"""The marts, built from the delivered tables in a folder.
+"""The marts, built from a site's tables.
 
 Each function overwrites its marts under `mart_dir`, or in scratch space if none is given, and
 returns what it wrote.
@@ -10,51 +10,53 @@ from reelmill.analytics import marts
 from reelmill.plans import datamarts
 from reelmill.schemas import EVENT
 from reelmill.session import run_together
-from reelmill.sources.delivery import Delivery
+from reelmill.sources.delivery import Delivery, Source
 from reelmill.storage.filesystem import join
 from reelmill.storage.scratch import Scratch
 from reelmill.storage.tables import overwrite
 
 
-def top_liked_videos(spark: SparkSession, data_dir: str, mart_dir: str | None = None) -> DataFrame:
+def top_liked_videos(spark: SparkSession, source: Source, mart_dir: str | None = None) -> DataFrame:
     """The five videos with the most likes."""
-    rows = marts.top_liked_videos(Delivery(spark, data_dir).events)
+    rows = marts.top_liked_videos(Delivery(spark, source).events)
     return _publish(rows, mart_dir, "top_liked_videos")
 
 
 def average_like_comment_time_difference(
-    spark: SparkSession, data_dir: str, mart_dir: str | None = None
+    spark: SparkSession, source: Source, mart_dir: str | None = None
 ) -> DataFrame:
     """The mean time from a user's comments on a video to their likes of it."""
-    rows = marts.average_like_comment_time_difference(Delivery(spark, data_dir).events)
+    rows = marts.average_like_comment_time_difference(Delivery(spark, source).events)
     return _publish(rows, mart_dir, "average_like_comment_time_difference")
 
 
-def user_stats(spark: SparkSession, data_dir: str, mart_dir: str | None = None) -> DataFrame:
+def user_stats(spark: SparkSession, source: Source, mart_dir: str | None = None) -> DataFrame:
     """Every user's likes and comments on public videos."""
-    data = Delivery(spark, data_dir)
+    data = Delivery(spark, source)
     return _publish(marts.user_stats(data.users, data.videos, data.events), mart_dir, "user_stats")
 
 
-def likes_by_category(spark: SparkSession, data_dir: str, mart_dir: str | None = None) -> DataFrame:
+def likes_by_category(
+    spark: SparkSession, source: Source, mart_dir: str | None = None
+) -> DataFrame:
     """Likes per tag, weighted by the earlier tag events that left the tag on the video."""
-    rows = marts.likes_by_category(Delivery(spark, data_dir).events)
+    rows = marts.likes_by_category(Delivery(spark, source).events)
     return _publish(rows, mart_dir, "likes_by_category")
 
 
 def likes_by_category_per_like(
-    spark: SparkSession, data_dir: str, mart_dir: str | None = None
+    spark: SparkSession, source: Source, mart_dir: str | None = None
 ) -> DataFrame:
     """Likes per tag, each counted once for the tags that its video carried at that moment."""
-    rows = marts.likes_by_category_per_like(Delivery(spark, data_dir).events)
+    rows = marts.likes_by_category_per_like(Delivery(spark, source).events)
     return _publish(rows, mart_dir, "likes_by_category_per_like")
 
 
 def build_datamarts(
-    spark: SparkSession, data_dir: str, mart_dir: str | None = None, deduplicate: bool = False
+    spark: SparkSession, source: Source, mart_dir: str | None = None, deduplicate: bool = False
 ) -> DataFrame:
     """Write the three core tables, build all four marts from them, and return their measures."""
-    data, scratch = Delivery(spark, data_dir), Scratch(spark, "datamarts")
+    data, scratch = Delivery(spark, source), Scratch(spark, "datamarts")
     core_dir = scratch.path("core")
     run_together(
         spark,
@@ -68,10 +70,10 @@ def build_datamarts(
 
 
 def build_datamarts_deduplicated(
-    spark: SparkSession, data_dir: str, mart_dir: str | None = None
+    spark: SparkSession, source: Source, mart_dir: str | None = None
 ) -> DataFrame:
     """The same as `build_datamarts`, with repeated deliveries counting once."""
-    return build_datamarts(spark, data_dir, mart_dir, deduplicate=True)
+    return build_datamarts(spark, source, mart_dir, deduplicate=True)
 
 
 def _publish(rows: DataFrame, mart_dir: str | None, name: str) -> DataFrame:

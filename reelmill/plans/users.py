@@ -1,7 +1,8 @@
 """The jobs that write the user tables.
 
-The core table is partitioned by country. Every job publishes a whole new version of it, so a
-user who moves leaves nothing behind and a failed job leaves the last version readable.
+Profiles are merged into a versioned table in the progress folder. Every job ends by publishing the
+current ones as the core table: plain Parquet, partitioned by country, that any reader can open. A
+user who moves leaves nothing behind there, and a failed job leaves the last table readable.
 """
 
 from collections.abc import Collection
@@ -9,6 +10,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmill.domain.users import COUNTRIES, LATEST_VERSION, UPDATED_EPOCH, user_rules
+from reelmill.functions.sql import named
 from reelmill.functions.text import integer
 from reelmill.operators.joins import lookup_join
 from reelmill.operators.ranking import keep_latest_with_ties
@@ -17,8 +19,10 @@ from reelmill.plans.full_load import Loaded, input_counts
 from reelmill.plans.incremental_load import LoadTables, load_by_file
 from reelmill.plans.lake import LoadFolders
 from reelmill.schemas import REJECTED_USER, USER
-from reelmill.session import cached, run_together
+from reelmill.session import run_together
 from reelmill.sources.csv_files import CSV_MASK, read_delimited
+from reelmill.storage.scratch import Scratch
+from reelmill.storage.tables import VersionedTable
 from reelmill.streaming.runner import FILES_PER_BATCH
 
 _WHOLE_ROW = f"struct({', '.join(USER.names)})"
@@ -28,15 +32,10 @@ def user_tables(
     spark: SparkSession, folders: LoadFolders, rules: Rules | None = None
 ) -> LoadTables:
     """The user tables, as the step that loads a batch into them."""
-    return LoadTables(
-        spark,
-        folders,
-        rules=rules or user_rules(),
-        merge=LATEST_VERSION,
-        core_schema=USER,
-        invalid_schema=REJECTED_USER,
-        partition_by=["country"],
+    versions = VersionedTable(
+        spark, folders.versions, USER, merge=LATEST_VERSION, partition_by=["country"]
     )
+    return LoadTables(spark, folders, rules or user_rules(), versions, REJECTED_USER)
 
 
 def load_users_by_file(
@@ -67,10 +66,12 @@ def rebuild_users(
     """Replace both user tables from all unquoted text files, which stay where they are.
 
     Unlike the incremental load, this keeps every row that is tied for a user's latest update.
+    The next load or merge, of whatever size, settles all such ties.
     """
     tables = user_tables(spark, folders, rules or delimited_user_rules())
     rows = read_delimited(spark, folders.landing, USER, mask)
-    with cached(check(rows, tables.rules)) as checked:
+    with Scratch(spark, "users") as scratch:
+        checked = scratch.save(check(rows, tables.rules)).rows
         counts = checked.agg(*input_counts()).first()
         valid, rejected = split(checked)
         run_together(
@@ -78,7 +79,7 @@ def rebuild_users(
             lambda: tables.core.replace(keep_latest_with_ties(valid, ["id"], UPDATED_EPOCH)),
             lambda: tables.invalid.replace(rejected),
         )
-    return Loaded(tables.core.read(), tables.invalid.read(), *counts)
+    return Loaded(tables.publish(), tables.invalid.read(), *counts)
 
 
 def merge_user_rows(rows: DataFrame, folders: LoadFolders, rules: Rules | None = None) -> DataFrame:
@@ -89,14 +90,13 @@ def merge_user_rows(rows: DataFrame, folders: LoadFolders, rules: Rules | None =
     """
     tables = user_tables(rows.sparkSession, folders, rules)
     before, quarantined = tables.core.read(), tables.invalid.read()
-    with cached(check(rows.selectExpr(*USER.names), tables.rules)) as checked:
-        valid, rejected = split(checked)
-        run_together(
-            rows.sparkSession,
-            lambda: tables.core.upsert(valid),
-            lambda: tables.invalid.replace(_with_new_rejects(quarantined, rejected)),
-        )
-    return changes(before, tables.core.read())
+    valid, rejected = split(check(rows.selectExpr(*USER.names), tables.rules))
+    run_together(
+        rows.sparkSession,
+        lambda: tables.core.upsert(valid),
+        lambda: tables.invalid.replace(_with_new_rejects(quarantined, rejected)),
+    )
+    return changes(before, tables.publish())
 
 
 def replay_rejected_users(spark: SparkSession, folders: LoadFolders, rules: Rules) -> DataFrame:
@@ -107,11 +107,10 @@ def replay_rejected_users(spark: SparkSession, folders: LoadFolders, rules: Rule
     """
     tables = user_tables(spark, folders, rules)
     before = tables.core.read()
-    with cached(check(tables.invalid.read(), rules)) as checked:
-        recovered, still_rejected = split(checked)
-        tables.core.upsert(recovered)
-        tables.invalid.replace(still_rejected)
-    return changes(before, tables.core.read()).where("action <> 'unchanged'")
+    recovered, still_rejected = split(check(tables.invalid.read(), rules))
+    tables.core.upsert(recovered)
+    tables.invalid.replace(still_rejected)
+    return changes(before, tables.publish()).where("action <> 'unchanged'")
 
 
 def changes(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -121,7 +120,8 @@ def changes(before: DataFrame, after: DataFrame) -> DataFrame:
         WHEN stored = {_WHOLE_ROW} THEN 'unchanged'
         ELSE 'updated'
     END AS action"""
-    both = after.join(before.selectExpr("id", f"{_WHOLE_ROW} AS stored"), "id", "left")
+    # Of rows that a rebuild left tied, the greatest is the one that counted.
+    both = after.join(before.groupBy("id").agg(*named(stored=f"max({_WHOLE_ROW})")), "id", "left")
     return both.selectExpr(*USER.names, action, "stored.country AS previous_country")
 
 

@@ -10,6 +10,7 @@ from reelmill.plans.incremental_load import LoadTables, load_by_file
 from reelmill.plans.lake import LoadFolders
 from reelmill.schemas import LONG, REJECTED_VIDEO, TEXT, VIDEO, schema
 from reelmill.sources.csv_files import CSV_MASK
+from reelmill.storage.tables import VersionedTable
 from reelmill.streaming.runner import FILES_PER_BATCH
 
 # Catalogue rows carry no time of their own, so a stored row keeps its origin to be compared by.
@@ -29,13 +30,8 @@ def load_videos_by_file(
     files_per_batch: int = FILES_PER_BATCH,
 ) -> Loaded:
     """Merge newly landed files of catalogue edits into the video tables and archive them."""
-    tables = LoadTables(
-        spark,
-        folders,
-        rules=rules or video_rules(),
-        merge=LATEST_LISTING,
-        core_schema=STORED_VIDEO,
-        invalid_schema=REJECTED_VIDEO,
-    )
+    core = VersionedTable(spark, folders.core, STORED_VIDEO, merge=LATEST_LISTING)
+    tables = LoadTables(spark, folders, rules or video_rules(), core, REJECTED_VIDEO)
     load_by_file(spark, folders, VIDEO, tables, mask, files_per_batch)
+    core.compact(unless_small=True)
     return tables.finish()

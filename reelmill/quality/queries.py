@@ -1,4 +1,4 @@
-"""Validation and the quality reports, each run on the delivered tables in a folder.
+"""Validation and the quality reports, each run on a site's tables.
 
 A validation writes the valid and the rejected rows as the tables `core` and `invalid` under
 `output_dir`, or in scratch space if none is given, and returns the two together.
@@ -6,106 +6,105 @@ A validation writes the valid and the rejected rows as the tables `core` and `in
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmill.domain.events import event_rules
-from reelmill.domain.users import UPDATED_EPOCH, user_rules
-from reelmill.domain.videos import video_rules
+from reelmill.domain.users import UPDATED_EPOCH
 from reelmill.operators.ranking import keep_latest_with_ties
-from reelmill.operators.validation import FAILED_RULES, IS_VALID, Rules, check
+from reelmill.operators.validation import FAILED_RULES, IS_VALID, check
 from reelmill.plans.full_load import write_split
 from reelmill.quality import reports
-from reelmill.sources.delivery import Delivery
-from reelmill.sources.json_events import checked_events
+from reelmill.sources.delivery import Delivery, Source
+from reelmill.sources.json_events import saved_events
 from reelmill.sources.json_records import split_records
 from reelmill.storage.filesystem import join
 from reelmill.storage.scratch import Scratch
 
 
-def validate_users(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def validate_users(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Every user row with the rules that it fails."""
-    return _verdicts(Delivery(spark, data_dir).user_rows, user_rules(), output_dir)
+    return _verdicts(Delivery(spark, source), "users", output_dir)
 
 
-def validate_videos(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def validate_videos(
+    spark: SparkSession, source: Source, output_dir: str | None = None
+) -> DataFrame:
     """Every catalogue row with the rules that it fails."""
-    return _verdicts(Delivery(spark, data_dir).video_rows, video_rules(), output_dir)
+    return _verdicts(Delivery(spark, source), "videos", output_dir)
 
 
-def validate_events(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def validate_events(
+    spark: SparkSession, source: Source, output_dir: str | None = None
+) -> DataFrame:
     """Every event with the rules that it fails."""
-    return _verdicts(Delivery(spark, data_dir).event_rows, event_rules(), output_dir)
+    return _verdicts(Delivery(spark, source), "events", output_dir)
 
 
-def validation_rule_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def validation_rule_report(spark: SparkSession, source: Source) -> DataFrame:
     """Failures per dataset and rule."""
-    data = Delivery(spark, data_dir)
-    return reports.validation_rule_report(data.user_rows, data.video_rows, data.event_rows)
+    return reports.validation_rule_report(Delivery(spark, source))
 
 
-def rejected_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def rejected_value_report(spark: SparkSession, source: Source) -> DataFrame:
     """The values that fail each rule most often."""
-    data = Delivery(spark, data_dir)
-    return reports.rejected_value_report(data.user_rows, data.video_rows, data.event_rows)
+    return reports.rejected_value_report(Delivery(spark, source))
 
 
-def latest_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_users(spark: SparkSession, source: Source) -> DataFrame:
     """The latest valid row of each user."""
-    return Delivery(spark, data_dir).users.selectExpr("*", f"{UPDATED_EPOCH} AS updated_epoch")
+    return Delivery(spark, source).users.selectExpr("*", f"{UPDATED_EPOCH} AS updated_epoch")
 
 
-def latest_users_with_ties(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_users_with_ties(spark: SparkSession, source: Source) -> DataFrame:
     """Every valid row that has its user's latest update time, so that no conflict is hidden."""
-    return keep_latest_with_ties(Delivery(spark, data_dir).user_versions, ["id"], UPDATED_EPOCH)
+    return keep_latest_with_ties(Delivery(spark, source).user_versions, ["id"], UPDATED_EPOCH)
 
 
-def duplicate_user_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_user_ids(spark: SparkSession, source: Source) -> DataFrame:
     """User ids delivered more than once, and whether their latest versions conflict."""
-    return reports.duplicate_user_ids(Delivery(spark, data_dir).user_versions)
+    return reports.duplicate_user_ids(Delivery(spark, source).user_versions)
 
 
-def dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def dedup_events(spark: SparkSession, source: Source) -> DataFrame:
     """Each valid event once, with its number of deliveries."""
-    return reports.dedup_events(Delivery(spark, data_dir).events)
+    return reports.dedup_events(Delivery(spark, source).events)
 
 
-def catalogue_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def catalogue_conflicts(spark: SparkSession, source: Source) -> DataFrame:
     """Videos that the catalogue lists several times and not alike."""
-    return reports.catalogue_conflicts(Delivery(spark, data_dir).videos)
+    return reports.catalogue_conflicts(Delivery(spark, source).videos)
 
 
-def tag_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+def tag_spelling_variants(spark: SparkSession, source: Source) -> DataFrame:
     """Tags that are other spellings of a more usual one."""
-    return reports.tag_spelling_variants(Delivery(spark, data_dir).events)
+    return reports.tag_spelling_variants(Delivery(spark, source).events)
 
 
-def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
+def orphan_references(spark: SparkSession, source: Source) -> DataFrame:
     """Ids that events and videos point at but that have no valid row."""
-    data = Delivery(spark, data_dir)
-    return reports.orphan_references(data.user_rows, data.video_rows, data.event_rows)
+    return reports.orphan_references(Delivery(spark, source))
 
 
-def creation_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+def creation_mismatches(spark: SparkSession, source: Source) -> DataFrame:
     """Videos on whose creation the catalogue and the log disagree."""
-    data = Delivery(spark, data_dir)
+    data = Delivery(spark, source)
     return reports.creation_mismatches(data.videos, data.events)
 
 
-def late_event_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_event_report(spark: SparkSession, source: Source) -> DataFrame:
     """Late and future-dated events per day of arrival."""
-    return reports.late_event_report(Delivery(spark, data_dir).events)
+    return reports.late_event_report(Delivery(spark, source).events)
 
 
-def flatten_event_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
+def flatten_event_envelopes(spark: SparkSession, source: Source) -> DataFrame:
     """Every event in the event files, with its place in its file and its verdict."""
-    return checked_events(split_records(Delivery(spark, data_dir).event_files))
+    return saved_events(split_records(Delivery(spark, source).event_files))
 
 
-def event_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_file_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Truncation, rejected events and overlap of each event file."""
-    return reports.event_file_audit(Delivery(spark, data_dir).event_files)
+    return reports.event_file_audit(Delivery(spark, source).event_files)
 
 
-def _verdicts(delivered: DataFrame, rules: Rules, output_dir: str | None) -> DataFrame:
-    rows = delivered.drop("received_at")
+def _verdicts(data: Delivery, dataset: str, output_dir: str | None) -> DataFrame:
+    rows, rules = data.rows(dataset).drop("received_at"), data.rules[dataset]
     output_dir = output_dir or Scratch(rows.sparkSession, "validation").folder
     paths = join(output_dir, "core"), join(output_dir, "invalid")
     valid, rejected = write_split(check(rows, rules), rows.columns, *paths)

@@ -3,40 +3,31 @@
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reelmill.domain.events import CREATED, event_rules, valid_events
 from reelmill.domain.tags import tag_mentions
-from reelmill.domain.users import UPDATED_EPOCH, user_rules
-from reelmill.domain.videos import CREATION_EPOCH, IS_PUBLIC, valid_videos, video_rules
+from reelmill.domain.users import UPDATED_EPOCH
+from reelmill.domain.videos import CREATION_EPOCH, IS_PUBLIC
 from reelmill.functions.sql import each, named, names_where, quoted
 from reelmill.functions.time import DAY, HOUR, epoch_seconds, floor_to
-from reelmill.operators.validation import Rules, passes, rejected_values, rule_report
+from reelmill.operators.validation import passes, rejected_values, rule_report
 from reelmill.schemas import EVENT, USER, VIDEO
-from reelmill.sources.json_events import decode_events
+from reelmill.sources.delivery import Delivery
+from reelmill.sources.json_events import saved_events
 from reelmill.sources.json_records import ENDS_INSIDE_RECORD, IS_CLOSING_ROW, scan_files
-from reelmill.storage.scratch import materialize
 
 
-def validation_rule_report(
-    user_rows: DataFrame, video_rows: DataFrame, event_rows: DataFrame
-) -> DataFrame:
+def validation_rule_report(data: Delivery) -> DataFrame:
     """Failures per dataset and rule, showing which rules reject the most rows."""
-    reports = {
-        "users": rule_report(user_rows, user_rules()),
-        "videos": rule_report(video_rows, video_rules()),
-        "events": rule_report(event_rows, event_rules()),
-    }
+    reports = {name: rule_report(data.rows(name), rules) for name, rules in data.rules.items()}
     return _stacked(reports, "dataset")
 
 
-def rejected_value_report(
-    user_rows: DataFrame, video_rows: DataFrame, event_rows: DataFrame, count: int = 5
-) -> DataFrame:
+def rejected_value_report(data: Delivery, count: int = 5) -> DataFrame:
     """The values that fail each rule most often, showing whether to fix a sender or a rule."""
     reports = {
-        "users": rejected_values(user_rows, user_rules(), count),
-        "videos": rejected_values(video_rows, video_rules(), count),
-        "events": rejected_values(event_rows, event_rules(), count),
+        name: rejected_values(data.rows(name), rules, count) for name, rules in data.rules.items()
     }
     return _stacked(reports, "dataset")
 
@@ -96,26 +87,23 @@ def tag_spelling_variants(events: DataFrame) -> DataFrame:
     )
 
 
-def orphan_references(
-    user_rows: DataFrame, video_rows: DataFrame, event_rows: DataFrame
-) -> DataFrame:
+def orphan_references(data: Delivery) -> DataFrame:
     """Ids that valid rows point at but that have no valid row, and whether one was rejected."""
 
-    def orphans(rows: DataFrame, column: str, targets: DataFrame, rules: Rules) -> DataFrame:
+    def orphans(rows: DataFrame, column: str, target: str) -> DataFrame:
         wanted = rows.groupBy(column).count().toDF("missing_id", "referring_rows")
-        accepted = named(accepted=f"max({passes(rules)} IS TRUE)")
-        delivered = targets.groupBy(*named(missing_id="id")).agg(*accepted)
+        accepted = named(accepted=f"max({passes(data.rules[target])} IS TRUE)")
+        delivered = data.rows(target).groupBy(*named(missing_id="id")).agg(*accepted)
         return (
             wanted.join(delivered, "missing_id", "left")
             .where("accepted IS NOT TRUE")
             .selectExpr("missing_id", "referring_rows", "accepted IS NOT NULL AS was_rejected")
         )
 
-    events, videos = valid_events(event_rows), valid_videos(video_rows)
     relations = {
-        "event_user": orphans(events, "user_id", user_rows, user_rules()),
-        "event_video": orphans(events, "video_id", video_rows, video_rules()),
-        "video_creator": orphans(videos, "creator_id", user_rows, user_rules()),
+        "event_user": orphans(data.events, "user_id", "users"),
+        "event_video": orphans(data.events, "video_id", "videos"),
+        "video_creator": orphans(data.videos, "creator_id", "users"),
     }
     return _stacked(relations, "relation")
 
@@ -169,8 +157,8 @@ def event_file_audit(files: DataFrame) -> DataFrame:
     outline = named(
         records=f"if({IS_CLOSING_ROW}, record_no - 1, NULL)", truncated=ENDS_INSIDE_RECORD
     )
-    copies = decode_events(scan_files(files)).groupBy("file_name", *outline, *EVENT.names).count()
-    copies = materialize(copies, "event-copies")
+    pieces = scan_files(files).withColumn("record", F.expr(f"if({IS_CLOSING_ROW}, '', record)"))
+    copies = saved_events(pieces).groupBy("file_name", *outline, *EVENT.names).count()
     valid = f"({passes(event_rules())} IS TRUE)"
     counts = copies.groupBy("file_name").agg(
         *each("max", "records", "truncated"),

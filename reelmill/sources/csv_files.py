@@ -4,16 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructField, StructType
 
-from reelmill.functions.sql import quoted
+from reelmill.functions.sql import each, quoted
 from reelmill.functions.text import integer
-from reelmill.sources.text_files import Reader, first_line, read_lines, tidy_lines
+from reelmill.sources.text_files import first_line, read_lines, with_hidden_files, with_position
 
 CSV_MASK = "*.csv"
 
-# With a separator that no line can hold, the CSV reader returns whole lines. Unlike the text
-# reader it drops each file's header, without a second pass and however the file is split.
-_WHOLE_LINES = {"header": True, "lineSep": "\n", "sep": "\n\n", "quote": ""}
-
 # Spark's parser fails the job on a line with more fields than this.
 _MOST_FIELDS = 20_480
 _FIELD = r'(?:"(?:[^"\\]|\\.)*+")?+[^,]*+'
@@ -23,13 +19,19 @@ def read_csv(
     spark: SparkSession, folder: str, schema: StructType, mask: str = CSV_MASK
 ) -> DataFrame:
     """All rows of the matching files, with the columns described in `parse_csv`."""
-    return parse_csv(read_csv_lines(spark.read, folder, mask), schema)
+    lines = read_lines(spark.read, with_hidden_files(spark, folder, mask), mask)
+    return parse_csv(without_headers(lines), schema)
+
 
+def without_headers(lines: DataFrame) -> DataFrame:
+    """The lines after the first of each file, with their `position`.
 
-def read_csv_lines(reader: Reader, folder: str, mask: str = CSV_MASK) -> DataFrame:
-    """The non-blank lines after each file's header."""
-    lines = reader.schema("value string").options(**_WHOLE_LINES).option("pathGlobFilter", mask)
-    return tidy_lines(lines.csv(folder))
+    Spark's own CSV reader would also drop every line that is made of control characters. The
+    broadcast has one row per file, like the listing that Spark holds in order to read them.
+    """
+    placed = with_position(lines)
+    headers = placed.groupBy("position.file_path").agg(*each("min", "position")).select("position")
+    return placed.join(F.broadcast(headers), "position", "left_anti")
 
 
 def parse_csv(lines: DataFrame, schema: StructType) -> DataFrame:
@@ -60,7 +62,7 @@ def read_delimited(
     to that is dropped. Empty fields stay empty, missing ones are null, and `field_count` tells how
     many the line had.
     """
-    lines = read_lines(spark.read, folder, mask)
+    lines = read_lines(spark.read, with_hidden_files(spark, folder, mask), mask)
     header = first_line(lines)
     body = lines if header is None else lines.where(F.col("line") != header)
     values = [_typed(f"get(_texts, {place})", field) for place, field in enumerate(schema)]

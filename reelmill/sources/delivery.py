@@ -1,34 +1,76 @@
-"""A folder of delivered Parquet tables that have not been validated yet."""
+"""The tables that reports read: delivered ones that await validation, or those of the loads."""
+
+from collections.abc import Collection
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from reelmill import schemas
-from reelmill.domain.events import valid_events
-from reelmill.domain.users import current_users, valid_users
-from reelmill.domain.videos import valid_videos
+from reelmill.domain.events import event_rules, valid_events
+from reelmill.domain.users import COUNTRIES, current_users, user_rules, valid_users
+from reelmill.domain.videos import WATCH_URL_PREFIX, valid_videos, video_rules
+from reelmill.operators.validation import Rules
+from reelmill.plans.lake import Lake
 from reelmill.sources.json_records import JSON_SUFFIX
 from reelmill.storage.filesystem import join
+from reelmill.storage.tables import read_table
+
+# Each dataset's delivered table and its schema.
+_DELIVERED = {
+    "users": ("user_rows", schemas.DELIVERED_USER),
+    "videos": ("video_rows", schemas.DELIVERED_VIDEO),
+    "events": ("video_events", schemas.DELIVERED_EVENT),
+}
+
+
+@dataclass(frozen=True)
+class Site:
+    """Where a site's tables are, and which rows it admits.
+
+    `folder` holds delivered Parquet tables or, if it `is_loaded`, is the data folder of the loads.
+    Loaded rows keep the verdict of their load, and have no time of arrival.
+    """
+
+    folder: str
+    countries: Collection[str] = COUNTRIES
+    url_prefix: str = WATCH_URL_PREFIX
+    is_loaded: bool = False
+
+
+# A plain folder stands for delivered tables under the default rules.
+Source = Site | str
 
 
 class Delivery:
-    """The tables in `data_dir`, as delivered and as reports see them after validation."""
+    """A site's tables, with all their rows and as reports see them after validation."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, source: Source):
         self._spark = spark
-        self._data_dir = data_dir
+        self._site = source if isinstance(source, Site) else Site(source)
+        self.rules: dict[str, Rules] = {
+            "users": user_rules(self._site.countries),
+            "videos": video_rules(self._site.url_prefix),
+            "events": event_rules(),
+        }
+
+    def rows(self, dataset: str) -> DataFrame:
+        """All rows of `users`, `videos` or `events`, valid or not."""
+        if self._site.is_loaded:
+            return self._loaded(dataset, "core").union(self._loaded(dataset, "invalid"))
+        return self._table(*_DELIVERED[dataset])
 
     @property
     def user_rows(self) -> DataFrame:
-        return self._table("user_rows", schemas.DELIVERED_USER)
+        return self.rows("users")
 
     @property
     def video_rows(self) -> DataFrame:
-        return self._table("video_rows", schemas.DELIVERED_VIDEO)
+        return self.rows("videos")
 
     @property
     def event_rows(self) -> DataFrame:
-        return self._table("video_events", schemas.DELIVERED_EVENT)
+        return self.rows("events")
 
     @property
     def event_files(self) -> DataFrame:
@@ -39,7 +81,9 @@ class Delivery:
     @property
     def user_versions(self) -> DataFrame:
         """All valid profile versions."""
-        return valid_users(self.user_rows)
+        if self._site.is_loaded:
+            return self._loaded("users", "core")
+        return valid_users(self.user_rows, self.rules["users"])
 
     @property
     def users(self) -> DataFrame:
@@ -49,12 +93,21 @@ class Delivery:
     @property
     def videos(self) -> DataFrame:
         """All valid catalogue rows."""
-        return valid_videos(self.video_rows)
+        if self._site.is_loaded:
+            return self._loaded("videos", "core")
+        return valid_videos(self.video_rows, self.rules["videos"])
 
     @property
     def events(self) -> DataFrame:
-        """All valid events, with their time of arrival."""
+        """All valid events, with their time of arrival if that is known."""
+        if self._site.is_loaded:
+            return self._loaded("events", "core")
         return valid_events(self.event_rows)
 
     def _table(self, name: str, schema: StructType) -> DataFrame:
-        return self._spark.read.schema(schema).parquet(join(self._data_dir, f"{name}.parquet"))
+        return self._spark.read.schema(schema).parquet(join(self._site.folder, f"{name}.parquet"))
+
+    def _loaded(self, dataset: str, layer: str) -> DataFrame:
+        fields = [field for field in _DELIVERED[dataset][1] if field.name != "received_at"]
+        path = getattr(Lake(self._site.folder).folders(dataset), layer)
+        return read_table(self._spark, path, StructType(fields))

@@ -1,17 +1,36 @@
-"""Events from JSON records. A record is one event, or an envelope whose `events` list has many."""
+"""Events from JSON records. A record is one event, or an envelope whose `events` list has many.
 
+Spark decodes the records. Its parser also gives up on strict JSON that is very large, very deep or
+has a very long number, so the few long records that it refuses get a second reading in Python.
+"""
+
+import uuid
+from itertools import islice
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
+from pyspark.sql.types import BooleanType
 
 from reelmill.domain.events import TAG_SEPARATOR, event_rules
 from reelmill.functions import json
 from reelmill.functions.sql import quoted
 from reelmill.operators.validation import FAILED_RULES, Rules, failed_rules
+from reelmill.schemas import EVENT, LONG, schema
 from reelmill.session import shuffle_partitions
-from reelmill.sources.json_records import JSON_MASK, cut_files
-from reelmill.sources.text_files import Reader, read_lines
+from reelmill.sources.json_records import JSON_MASK, RECORD_KEY, cut_files, pieced_together
+from reelmill.sources.json_scanning import object_series, strict_object
+from reelmill.sources.text_files import Folders, Reader, read_lines
+from reelmill.storage.scratch import Scratch
 
-# The reason given for a record that is not strict JSON.
+# The reasons given for a record that is not strict JSON, and for one that awaits a second reading.
 BROKEN_RECORD = "json"
+UNREAD_RECORD = "unread"
+
+# No record up to this length reaches a limit of Spark's parser.
+_SHORT_RECORD_BYTES = 1_000
+_OBJECTS_PER_ROW = 64
+_EVENTS_PER_BATCH = 10_000
 
 # How the JSON value of each key becomes the column of the same name.
 _FIELDS = {
@@ -23,61 +42,172 @@ _FIELDS = {
     "comment": json.as_string("comment"),
 }
 
+_PORTION = pa.schema(
+    {
+        "file_name": "string",
+        "record_no": "int64",
+        "chunk": "int64",
+        "series": "string",
+        "before": "int64",
+        "record": "string",
+    }
+)
+
 
 def read_event_files(
     spark: SparkSession,
     folder: str,
     mask: str = JSON_MASK,
     rules: Rules | None = None,
+    scratch: Scratch | None = None,
     **sizes: int,
 ) -> DataFrame:
-    """The checked events of the matching files, in any layout; `sizes` are those of `cut_files`."""
-    ordinary, pieced_together = cut_files(spark, folder, mask, **sizes)
-    events = checked_events(ordinary, rules)
-    if pieced_together is None:
-        return events
-    return events.union(checked_events(pieced_together, rules, spread=True))
+    """The `saved_events` of the matching files, in any layout; `sizes` are those of `cut_files`."""
+    scratch = scratch or Scratch(spark, "events")
+    whole, in_parts = cut_files(spark, folder, mask, **sizes)
+    events = saved_events(whole, rules, scratch)
+    return events if in_parts is None else events.union(_events_of_parts(in_parts, rules, scratch))
 
 
-def read_json_lines(reader: Reader, folder: str, mask: str = JSON_MASK) -> DataFrame:
+def read_json_lines(reader: Reader, folders: Folders, mask: str = JSON_MASK) -> DataFrame:
     """`file_name` and `record` for each non-blank line of the matching files."""
-    return read_lines(reader, folder, mask).selectExpr("file_name", "line AS record")
+    return read_lines(reader, folders, mask).selectExpr("file_name", "line AS record")
 
 
-def decode_events(records: DataFrame, spread: bool = False) -> DataFrame:
-    """Replace each `record` by its events: `event_no`, the six event fields and `broken`.
+def saved_events(
+    records: DataFrame, rules: Rules | None = None, scratch: Scratch | None = None
+) -> DataFrame:
+    """Replace each `record` by its events: `event_no`, the six event fields and `failed_rules`.
 
     `event_no` is the place in the envelope from 1, or 0 outside one. A value that is missing or
     of another JSON type is null. A record that is not strict JSON is one broken, empty event.
-    With `spread`, the events of one envelope are typed and passed on by many tasks.
+    The events lie in scratch space, so reading them again parses nothing.
     """
+    scratch = scratch or Scratch(records.sparkSession, "events")
+    first = scratch.save(checked_events(records, rules), unread="count(unread)")
+    events = first.rows.where("unread IS NULL").drop("unread")
+    if not first.metrics["unread"]:
+        return events
+    unread = first.rows.where("unread IS NOT NULL").drop("event_no", *_FIELDS, FAILED_RULES)
+    return events.union(scratch.save(_judged(_read_again(unread), rules)).rows)
+
+
+def checked_events(records: DataFrame, rules: Rules | None = None) -> DataFrame:
+    """The first reading for `saved_events`. A long record that Spark refuses stays `unread`."""
     json.allow_repeated_keys(records.sparkSession)
     origin = [name for name in records.columns if name != "record"]
+    is_doubtful = f"_record IS NULL AND octet_length(record) > {_SHORT_RECORD_BYTES}"
     # For a named column here, Spark would add a filter that parses every record twice more.
     events = "posexplode(coalesce(_envelope, array(_record))) AS (_place, _event)"
-    flattened = (
+    decoded = (
         records.selectExpr("*", f"{json.parse_sealed('record')} AS _sealed")
-        .selectExpr(*origin, f"{json.only_object('_sealed', 'record')} AS _record")
+        .selectExpr("*", f"{json.only_object('_sealed', 'record')} AS _record")
+        .selectExpr(*origin, "_record", f"if({is_doubtful}, record, NULL) AS unread")
         .selectExpr("*", f"{json.list_at('_record', 'events')} AS _envelope")
         .selectExpr("*", "_record IS NULL AS broken", "bigint(_envelope IS NOT NULL) AS _first_no")
-        .selectExpr(*origin, "broken", "_first_no", events)
-    )
-    if spread:
-        tasks = shuffle_partitions(records.sparkSession)
-        flattened = flattened.repartition(tasks, *origin, "_place")
-    values = [f"{json.value_at('_event', key)} AS {key}" for key in _FIELDS]
-    return flattened.selectExpr("*", *values).selectExpr(
-        *origin,
-        "_first_no + _place AS event_no",
-        *[f"{typed} AS {key}" for key, typed in _FIELDS.items()],
-        "broken",
+        .selectExpr(*origin, "unread", "broken", "_first_no", events)
+        .selectExpr("*", *[f"{json.value_at('_event', key)} AS {key}" for key in _FIELDS])
+        .selectExpr(
+            *origin,
+            "unread",
+            "_first_no + _place AS event_no",
+            *[f"{typed} AS {key}" for key, typed in _FIELDS.items()],
+            "broken",
+        )
     )
+    reason = f"if(unread IS NULL, {quoted(BROKEN_RECORD)}, {quoted(UNREAD_RECORD)})"
+    return _judged(decoded, rules, reason)
 
 
-def checked_events(
-    records: DataFrame, rules: Rules | None = None, spread: bool = False
+def _judged(
+    events: DataFrame, rules: Rules | None, reason: str = quoted(BROKEN_RECORD)
 ) -> DataFrame:
-    """The decoded events with their verdict in `failed_rules`."""
-    verdict = f"if(broken, {quoted(BROKEN_RECORD)}, {failed_rules(rules or event_rules())})"
-    events = decode_events(records, spread)
+    verdict = f"if(broken, {reason}, {failed_rules(rules or event_rules())})"
     return events.selectExpr("*", f"{verdict} AS {FAILED_RULES}").drop("broken")
+
+
+def _read_again(records: DataFrame) -> DataFrame:
+    """Decode the last column, `unread`, without any limit."""
+    fields = {field.name: field.dataType for field in EVENT}
+    decoded = schema(records.drop("unread").schema, event_no=LONG, **fields, broken=BooleanType())
+    columns = to_arrow_schema(decoded)
+    kinds = {name: int if kind == LONG else str for name, kind in fields.items()}
+
+    def typed(event, name):
+        value = event.get(name) if isinstance(event, dict) else None
+        if name == "tags":
+            is_list = isinstance(value, list) and {type(tag) for tag in value} == {str}
+            value = TAG_SEPARATOR.join(value) if is_list else None
+        if type(value) is not kinds[name]:
+            return None
+        return value if kinds[name] is int else value.encode(errors="replace").decode()
+
+    def rows_of(batches):
+        for batch in batches:
+            for cells in zip(*batch.columns):
+                *origin, text = (cell.as_py() for cell in cells)
+                record = strict_object(text)
+                listed = (record or {}).get("events")
+                events = enumerate(listed, 1) if isinstance(listed, list) else [(0, record)]
+                for number, event in events:
+                    yield *origin, number, *(typed(event, name) for name in kinds), record is None
+
+    def read(batches):
+        rows = rows_of(batches)
+        while some := list(islice(rows, _EVENTS_PER_BATCH)):
+            yield pa.record_batch(list(zip(*some)), schema=columns)
+
+    return records.mapInArrow(read, decoded)
+
+
+def _events_of_parts(parts: DataFrame, rules: Rules | None, scratch: Scratch) -> DataFrame:
+    """The events of records that cross chunks, without putting such a record together.
+
+    Each series of objects in a part is taken out and decoded as small envelopes. In its place
+    stands one marked event with the name and length of the series. What remains of a record is
+    short, and shows which series are in its `events` list and where. The record is strict JSON if
+    that frame and all the small envelopes are.
+    """
+    mark = uuid.uuid4().hex
+
+    def portions_of(chunk, state, text):
+        frame, copied = [], 0
+        for spans in object_series(text, state):
+            series = f"{chunk}:{spans[0][0]}"
+            for before in range(0, len(spans), _OBJECTS_PER_ROW):
+                some = spans[before : before + _OBJECTS_PER_ROW]
+                yield chunk, series, before, f'{{"events":[{text[some[0][0] : some[-1][1]]}]}}'
+            # Several objects are valid only in a list, so a second, empty stand-in keeps the comma.
+            stand_ins = [(series, len(spans)), ("", 0)][: len(spans)]
+            marked = [f'{{"event":"{mark}","comment":"{s}","timestamp":{n}}}' for s, n in stand_ins]
+            frame += [text[copied : spans[0][0]], ",".join(marked)]
+            copied = spans[-1][1]
+        yield chunk, None, None, "".join(frame) + text[copied:]
+
+    def divide(batches):
+        for batch in batches:
+            for cells in zip(*batch.columns):
+                name, number, *part = (cell.as_py() for cell in cells)
+                rows = [(name, number, *portion) for portion in portions_of(*part)]
+                yield pa.record_batch(list(zip(*rows)), schema=_PORTION)
+
+    series_key, tasks = [*RECORD_KEY, "series"], shuffle_partitions(parts.sparkSession)
+    portions = scratch.save(parts.mapInArrow(divide, from_arrow_schema(_PORTION))).rows
+    framed = saved_events(pieced_together(portions.where("series IS NULL")), rules, scratch)
+    envelopes = portions.where("series IS NOT NULL").repartition(tasks, *series_key, "before")
+    taken_out = saved_events(envelopes.drop("chunk"), rules, scratch)
+
+    is_broken, is_marked = f"{FAILED_RULES} = {quoted(BROKEN_RECORD)}", f"event <=> '{mark}'"
+    broken = framed.union(taken_out.select(*framed.columns)).where(is_broken).distinct()
+    length = f"if({is_marked}, timestamp, sign(event_no))"
+    so_far = f"bigint(sum({length}) OVER (PARTITION BY file_name, record_no ORDER BY event_no))"
+    sound = framed.join(broken, RECORD_KEY, "left_anti").selectExpr("*", f"{so_far} AS last_no")
+    listed = sound.where(is_marked).selectExpr(
+        *RECORD_KEY, "comment AS series", "last_no - timestamp AS series_before"
+    )
+
+    def numbered(events: DataFrame, number: str) -> DataFrame:
+        return events.selectExpr(*RECORD_KEY, f"{number} AS event_no", *_FIELDS, FAILED_RULES)
+
+    in_series = numbered(taken_out.join(listed, series_key), "series_before + before + event_no")
+    return in_series.union(numbered(sound.where(f"NOT {is_marked}"), "last_no")).union(broken)

@@ -1,46 +1,41 @@
 """Cut files of concatenated JSON into their top-level records.
 
 A record runs from an opening brace to its match, at any depth. Braces in its strings do not
-count, text between records is skipped, and an unfinished last record is dropped. No built-in
-function can match nested braces, so finding them is the one step of a load that runs in Python.
+count, text between records is skipped, and an unfinished last record is dropped.
 
 Ordinary files are cut where they are read, without a shuffle. A large file is divided into chunks
 that are cut side by side, which needs the state in which each chunk starts: how deep in a record,
-and whether in a string. That state is first guessed and then taken from the chunk before until
-the two agree. Few passes are needed, because a wrong guess rights itself where a record ends.
+and whether in a string. So each chunk is first summarised by what it does to any state, and going
+through a file's summaries in order gives all the states, whatever the file holds.
 """
 
-import re
 from itertools import islice
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from reelmill.functions.sql import named
 from reelmill.session import shuffle_partitions
-from reelmill.sources.text_files import read_chunks, read_whole_files
-from reelmill.storage.scratch import Saved, Scratch
+from reelmill.sources.json_scanning import BETWEEN_RECORDS, after, pieces_of, summary_of
+from reelmill.sources.text_files import read_chunks, read_whole_files, with_hidden_files
+from reelmill.storage.scratch import Scratch
 
 JSON_SUFFIX = ".jsonl"
 JSON_MASK = f"*{JSON_SUFFIX}"
 
 LARGE_FILE_BYTES = 32 << 20
-BRACES_PER_CHUNK = 20_000
+BRACES_PER_CHUNK = 5_000
 
-_MAX_PASSES = 5
-_ROWS_PER_BATCH = 10_000
-
-# Plain text and whole strings, then a brace, the quote of an unfinished string, or the end.
-_NEXT_STOP = re.compile(r'(?:[^{}"]++|"(?:[^"\\]++|\\.)*+")*+(.?)', re.DOTALL)
-
-# A state is twice the depth, plus 1 inside a string.
-_BETWEEN_RECORDS, _IN_RECORD = 0, 2
+RECORD_KEY = ["file_name", "record_no"]
 
 IS_CLOSING_ROW = "(end_state IS NOT NULL)"
 # Of a closing row, whether the text was cut off; null for other rows.
-ENDS_INSIDE_RECORD = f"(end_state <> {_BETWEEN_RECORDS})"
+ENDS_INSIDE_RECORD = f"(end_state <> {BETWEEN_RECORDS})"
+
+_ROWS_PER_BATCH = 10_000
 
 _PIECE = pa.schema(
     {
@@ -49,27 +44,28 @@ _PIECE = pa.schema(
         "record_no": "int64",
         "record": "string",
         "whole": "bool",
+        "state": "int64",
         "end_state": "int64",
     }
 )
 
 
 class Records(NamedTuple):
-    """Tables of `file_name`, `record_no` from 1 and the exact text of each `record`.
+    """The `whole` records, with `file_name`, `record_no` from 1 and the exact text as `record`.
 
-    Only records that were `pieced_together` from several chunks can be larger than a small file.
+    Records that cross chunks come `in_parts` instead, each with its `chunk` and starting `state`.
     """
 
-    ordinary: DataFrame
-    pieced_together: DataFrame | None = None
+    whole: DataFrame
+    in_parts: DataFrame | None = None
 
 
 def read_json_records(
     spark: SparkSession, folder: str, mask: str = JSON_MASK, **sizes: int
 ) -> DataFrame:
-    """All records of the matching files as one table; `sizes` are those of `cut_files`."""
-    ordinary, pieced_together = cut_files(spark, folder, mask, **sizes)
-    return ordinary if pieced_together is None else ordinary.union(pieced_together)
+    """All records of the matching files, one per row; `sizes` are those of `cut_files`."""
+    whole, in_parts = cut_files(spark, folder, mask, **sizes)
+    return whole if in_parts is None else whole.union(pieced_together(in_parts))
 
 
 def cut_files(
@@ -80,12 +76,20 @@ def cut_files(
     braces_per_chunk: int = BRACES_PER_CHUNK,
 ) -> Records:
     """The records of the matching files."""
-    records = _finished(_cut_whole(read_whole_files(spark, folder, mask, large_file_bytes)))
-    chunks = read_chunks(spark, folder, mask, large_file_bytes, "{", braces_per_chunk)
+    folders = with_hidden_files(spark, folder, mask)
+    records = _finished(_cut_whole(read_whole_files(spark, folders, mask, large_file_bytes)))
+    chunks = read_chunks(spark, folders, mask, large_file_bytes, "{", braces_per_chunk)
     if chunks is None:
         return Records(records)
-    within_chunks, pieced_together = _records_of_chunks(chunks)
-    return Records(records.union(within_chunks), pieced_together)
+    pieces = _pieces_of_chunks(chunks)
+    in_parts = pieces.where("NOT whole").select(*RECORD_KEY, "chunk", "state", "record")
+    return Records(records.union(_finished(pieces.where("whole"))), in_parts)
+
+
+def pieced_together(parts: DataFrame) -> DataFrame:
+    """Each record as the texts of its parts in order."""
+    text = "array_join(sort_array(collect_list((chunk, record))).record, '')"
+    return parts.groupBy(*RECORD_KEY).agg(*named(record=text))
 
 
 def split_records(files: DataFrame) -> DataFrame:
@@ -99,121 +103,69 @@ def scan_files(files: DataFrame) -> DataFrame:
     Only the closing row has an `end_state`. Decoding a record costs far more than shuffling it,
     so the records are spread evenly, whatever the sizes of their files.
     """
-    pieces = _cut_whole(files).select("file_name", "record_no", "record", "end_state")
-    return pieces.repartition(shuffle_partitions(files.sparkSession), "file_name", "record_no")
+    pieces = _cut_whole(files).select(*RECORD_KEY, "record", "end_state")
+    return pieces.repartition(shuffle_partitions(files.sparkSession), *RECORD_KEY)
 
 
 def _finished(pieces: DataFrame) -> DataFrame:
-    return pieces.where(f"NOT {IS_CLOSING_ROW}").select("file_name", "record_no", "record")
+    return pieces.where(f"NOT {IS_CLOSING_ROW}").select(*RECORD_KEY, "record")
 
 
 def _cut_whole(files: DataFrame) -> DataFrame:
-    start = "0 AS chunk", f"{_BETWEEN_RECORDS} AS state", "0 AS records_before"
-    return _cut(files.selectExpr("*", *start))
+    start = "0 AS chunk", f"{BETWEEN_RECORDS} AS state", "0 AS records_before", "-1 AS unfinished"
+    return _cut(files.selectExpr("file_name", "make_valid_utf8(content) AS content", *start))
 
 
-def _cut(chunks: DataFrame, closing_rows_only: bool = False) -> DataFrame:
+def _cut(chunks: DataFrame) -> DataFrame:
     """For each chunk, the pieces of text that end a record, then a closing row with the rest.
 
-    A chunk without a `state` goes on where the row before it stopped.
+    Pieces of the record whose number is `unfinished` are left out.
     """
 
-    # Nested functions are sent to the executors, which so need no copy of this package.
-    def pieces_of(text: str, state: int, number: int):
-        depth, start = divmod(state, 2)
-        text, position, whole = '"' * start + text, 0, depth == 0
-        while True:
-            if depth == 0:
-                start = position = text.find("{", position)
-                if start < 0:
-                    yield number, "", False, _BETWEEN_RECORDS
-                    return
-            stop = _NEXT_STOP.match(text, position)
-            if stop[1] not in ("{", "}"):
-                yield number, text[start:], False, 2 * depth + (stop[1] == '"')
-                return
-            position = stop.end()
-            depth += 1 if stop[1] == "{" else -1
-            if depth == 0:
-                yield number, text[start:position], whole, None
-                number, whole = number + 1, True
-
     def rows_of(batches):
         for batch in batches:
             for cells in zip(*batch.columns):
-                name, chunk, text, given_state, records_before = (cell.as_py() for cell in cells)
-                if given_state is not None:
-                    state, number = given_state, records_before + 1
-                for number, piece, whole, state in pieces_of(text, state, number):
-                    if state is not None or not closing_rows_only:
-                        yield name, chunk, number, piece, whole, state
+                name, chunk, text, state, before, unfinished = (cell.as_py() for cell in cells)
+                for number, (piece, whole, end) in enumerate(pieces_of(text, state), before + 1):
+                    if number != unfinished:
+                        yield name, chunk, number, piece, whole, state, end
+                    state = BETWEEN_RECORDS
 
     def cut(batches):
         rows = rows_of(batches)
         while some := list(islice(rows, _ROWS_PER_BATCH)):
             yield pa.record_batch(list(zip(*some)), schema=_PIECE)
 
-    text = "make_valid_utf8(content)"
-    given = chunks.selectExpr("file_name", "chunk", text, "state", "records_before")
+    given = chunks.select("file_name", "chunk", "content", "state", "records_before", "unfinished")
     return given.mapInArrow(cut, from_arrow_schema(_PIECE))
 
 
-def _records_of_chunks(chunks: DataFrame) -> Records:
-    """Cut chunks side by side and join the records that cross their borders.
+def _pieces_of_chunks(chunks: DataFrame) -> DataFrame:
+    """Cut chunks side by side. One task per file sees a few numbers for each of its chunks."""
+
+    @F.arrow_udf("array<array<bigint>>")
+    def summarised(texts: pa.Array) -> pa.Array:
+        summaries = [summary_of(text.as_py()) for text in texts]
+        return pa.array(summaries, pa.list_(pa.list_(pa.int64())))
+
+    def outlined(file: pa.Table) -> pa.Table:
+        file, states, records = file.sort_by("chunk"), [BETWEEN_RECORDS], [0]
+        for summary in file["summary"]:
+            state, finished = after(summary.as_py(), states[-1])
+            states.append(state)
+            records.append(records[-1] + finished)
+        outline = {"state": states[:-1], "records_before": records[:-1]}
+        unfinished = {"unfinished": [records[-1] + 1] * len(file)}
+        return pa.table(file.select(["file_name", "chunk"]).to_pydict() | outline | unfinished)
 
-    In a file whose states do not settle, such as one with a brace that is never closed, one task
-    goes through the chunks in order instead. It still holds only a few of them at a time.
-    """
     scratch = Scratch(chunks.sparkSession, "json-chunks")
-    chunks = scratch.save(chunks).rows
-    outline = _outline(chunks, scratch)
-    settled = "bool_and(confirmed) OVER (PARTITION BY file_name) AS settled"
-    known = chunks.join(outline.rows.selectExpr("*", settled), ["file_name", "position"])
-    pieces = _cut(known.where("settled"))
-    if outline.metrics["doubtful"]:
-        in_order = (
-            known.where("NOT settled")
-            .repartition("file_name")
-            .sortWithinPartitions("file_name", "chunk")
-            .drop("state")
-            .selectExpr("*", f"if(chunk = 1, {_BETWEEN_RECORDS}, NULL) AS state")
-        )
-        pieces = pieces.union(_cut(in_order))
-    pieces = scratch.save(pieces).rows
-
-    record_key = ["file_name", "record_no"]
-    parts = pieces.where("NOT whole")
-    joined = (
-        parts.join(parts.where(f"NOT {IS_CLOSING_ROW}"), record_key, "left_semi")
-        .groupBy(*record_key)
-        .agg(*named(record="array_join(sort_array(collect_list((chunk, record))).record, '')"))
-    )
-    return Records(_finished(pieces.where("whole")), joined)
-
-
-def _outline(chunks: DataFrame, scratch: Scratch) -> Saved:
-    """Per chunk: its number, start `state` and `records_before`, and if that is `confirmed`."""
-    in_order = "OVER (PARTITION BY file_name ORDER BY position)"
-    handed_over = f"lag(end_state, 1, {_BETWEEN_RECORDS}) {in_order}"
-    numbered = chunks.selectExpr("file_name", "position", f"row_number() {in_order} AS chunk")
-    doubtful = numbered.selectExpr("*", f"if(chunk = 1, {_BETWEEN_RECORDS}, {_IN_RECORD}) AS state")
-    confirmed = None
-    for _ in range(_MAX_PASSES):
-        tried = chunks.join(doubtful, ["file_name", "position"])
-        ends = _cut(tried.selectExpr("*", "0 AS records_before"), closing_rows_only=True)
-        counted = ends.selectExpr("file_name", "chunk", "end_state", "record_no - 1 AS records")
-        scanned = doubtful.join(counted, ["file_name", "chunk"])
-        if confirmed is not None:
-            scanned = scanned.union(confirmed.select(*scanned.columns))
-        linked = scanned.selectExpr(
-            "* EXCEPT (state)",
-            f"{handed_over} AS state",
-            f"state = {handed_over} AS confirmed",
-            f"sum(records) {in_order} - records AS records_before",
-        )
-        outline = scratch.save(linked, doubtful="count_if(NOT confirmed)")
-        if not outline.metrics["doubtful"]:
-            break
-        confirmed = outline.rows.where("confirmed")
-        doubtful = outline.rows.where("NOT confirmed").select(*doubtful.columns)
-    return outline
+    texts = chunks.withColumn("content", F.make_valid_utf8("content"))
+    saved = scratch.save(texts.withColumn("summary", summarised("content")))
+    number = "bigint(row_number() OVER (PARTITION BY file_name ORDER BY position)) AS chunk"
+    numbered = saved.rows.selectExpr("file_name", "position", "summary", number)
+    columns = "file_name string, chunk long, state long, records_before long, unfinished long"
+    outline = numbered.groupBy("file_name").applyInArrow(outlined, columns)
+    placed = numbered.drop("summary").join(outline, ["file_name", "chunk"])
+    pieces = scratch.save(_cut(saved.rows.join(placed, ["file_name", "position"])))
+    scratch.release(saved)
+    return pieces.rows

@@ -7,37 +7,58 @@ from pyspark.sql.streaming import DataStreamReader
 
 from reelmill.functions.sql import named, quoted
 from reelmill.functions.text import is_blank, without_carriage_return
+from reelmill.sources import hidden_files
+from reelmill.storage.scratch import Scratch
 
 Reader = DataFrameReader | DataStreamReader
+Folders = str | list[str]
 
 # Spark reports names as part of a URI, where, unlike in a web form, a plus is a plus.
-_FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"
+_VISIBLE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
+_FILE_NAME = f"{hidden_files.original_name_sql(_VISIBLE_NAME)} AS file_name"
 _SPLIT = "struct(_metadata.file_path, _metadata.file_block_start) AS split"
 
 
-def read_lines(reader: Reader, folder: str, mask: str) -> DataFrame:
-    """The non-blank lines of the matching files. Large files are read by many tasks.
+def with_hidden_files(spark: SparkSession, folder: str, mask: str) -> list[str]:
+    """The folder and, if it has matching files that Spark would skip, one with copies of them."""
+    names = hidden_files.hidden_names(spark, folder, mask)
+    if not names:
+        return [folder]
+    copies = Scratch(spark, "hidden-files").folder
+    hidden_files.copy_visibly(spark, folder, names, copies)
+    return [folder, copies]
 
-    Pass `spark.read` or `spark.readStream`. See `tidy_lines` for the columns.
+
+def read_lines(reader: Reader, folders: Folders, mask: str) -> DataFrame:
+    """The `file_name`, `line` and `split` of each non-blank line of the matching files.
+
+    Pass `spark.read` or `spark.readStream`. Large files are read by many tasks, a split each.
     """
-    return tidy_lines(reader.text(folder, lineSep="\n", pathGlobFilter=mask))
+    scan = reader.text(folders, lineSep="\n", pathGlobFilter=hidden_files.visible_mask(mask))
+    line = f"{without_carriage_return('value')} AS line"
+    return scan.selectExpr(_FILE_NAME, _SPLIT, line).where(f"NOT {is_blank('line')}")
 
 
-def read_whole_files(spark: SparkSession, folder: str, mask: str, max_bytes: int) -> DataFrame:
+def read_whole_files(spark: SparkSession, folders: Folders, mask: str, max_bytes: int) -> DataFrame:
     """One row of `file_name` and `content` per matching file of at most `max_bytes`."""
-    files = spark.read.text(folder, wholetext=True, pathGlobFilter=mask)
+    files = spark.read.text(folders, wholetext=True, pathGlobFilter=hidden_files.visible_mask(mask))
     small = files.where(f"_metadata.file_size <= {max_bytes}")
     return small.selectExpr(_FILE_NAME, "value AS content")
 
 
 def read_chunks(
-    spark: SparkSession, folder: str, mask: str, above_bytes: int, mark: str, marks_per_chunk: int
+    spark: SparkSession,
+    folders: Folders,
+    mask: str,
+    above_bytes: int,
+    mark: str,
+    marks_per_chunk: int,
 ) -> DataFrame | None:
     """The matching files above a size, as chunks of `content` in order of `position`, if any.
 
     Every chunk ends with the character `mark`, which is added at the end of a file that lacks it.
     """
-    scan = spark.read.text(folder, lineSep=mark, pathGlobFilter=mask)
+    scan = spark.read.text(folders, lineSep=mark, pathGlobFilter=hidden_files.visible_mask(mask))
     large = scan.where(f"_metadata.file_size > {above_bytes}")
     if large.isEmpty():
         return None
@@ -48,12 +69,6 @@ def read_chunks(
     return pieces.groupBy("file_name", *named(position=chunk)).agg(*named(content=content))
 
 
-def tidy_lines(scan: DataFrame) -> DataFrame:
-    """Turn a file scan's `value` into `file_name`, `line` and the `split` that held the line."""
-    line = f"{without_carriage_return('value')} AS line"
-    return scan.selectExpr(_FILE_NAME, _SPLIT, line).where(f"NOT {is_blank('line')}")
-
-
 def with_position(lines: DataFrame) -> DataFrame:
     """Replace `split` by `position`, a struct that sorts the lines of one file in file order.
 
@@ -66,7 +81,8 @@ def with_position(lines: DataFrame) -> DataFrame:
 
 def first_line(lines: DataFrame) -> str | None:
     """The first of the lines by file name and position. No file after that one is read."""
-    for name in sorted(unquote(uri.rpartition("/")[2]) for uri in lines.inputFiles()):
+    names = (unquote(uri.rpartition("/")[2]) for uri in lines.inputFiles())
+    for name in sorted(map(hidden_files.original_name, names)):
         of_file = with_position(lines.where(f"file_name = {quoted(name)}"))
         if first := of_file.orderBy("position").first():
             return first.line

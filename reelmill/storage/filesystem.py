@@ -1,10 +1,15 @@
 """Folder operations through Hadoop, so that they work on any storage that Spark can read."""
 
+import re
 import uuid
+from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
 
 from pyspark.sql import SparkSession
 
+_MOVES_AT_ONCE = 16
+
 
 def join(folder: str, *names: str) -> str:
     """A path below `folder`, which may be a URI."""
@@ -34,6 +39,13 @@ class FileSystem:
         """Sorted names of the folders in `folder` that match the mask; none if it is missing."""
         return self._names(folder, mask, folders=True)
 
+    def glob(self, folder: str, pattern: str) -> list[str]:
+        """The paths below `folder` that match a pattern of several levels, relative to it."""
+        literal = re.sub(r"[][*?{}\\]", r"\\\g<0>", self.qualified(folder))
+        entries = self._fs.globStatus(self._path(join(literal, pattern))) or []
+        levels = pattern.count("/") + 1
+        return ["/".join(e.getPath().toString().split("/")[-levels:]) for e in entries]
+
     def make_folder(self, path: str) -> None:
         if not self._fs.mkdirs(self._path(path)):
             raise OSError(f"could not create {path}")
@@ -57,6 +69,13 @@ class FileSystem:
         if not self._fs.rename(self._path(source), self._path(target)):
             raise OSError(f"could not move {source} to {target}")
 
+    def move_all(self, targets_by_source: Mapping[str, str]) -> None:
+        """Rename many files side by side, into folders that are made where missing."""
+        folders = {target.rpartition("/")[0] for target in targets_by_source.values()}
+        with ThreadPoolExecutor(_MOVES_AT_ONCE) as pool:
+            list(pool.map(self.make_folder, folders))
+            list(pool.map(self.move, targets_by_source, targets_by_source.values()))
+
     def remove(self, path: str) -> None:
         """Delete a folder that the caller created in this run."""
         self._fs.delete(self._path(path), True)

@@ -8,12 +8,14 @@ stale row behind when a row moves. So a table that is merged into is a folder of
     snapshot-3-7/    the third whole copy of the table, which includes all batches up to 7
 
 A commit counts once Spark has marked it complete. The table is its last snapshot together with
-the batches after it, so a write that fails leaves the table as it was.
+the batches after it, so a write that fails leaves the table as it was. For other tools, it can
+be published as a plain table elsewhere.
 """
 
 import json
 import logging
 import re
+import uuid
 from collections.abc import Sequence
 from dataclasses import asdict
 from typing import NamedTuple
@@ -25,8 +27,14 @@ from reelmill.operators.merging import Merge
 from reelmill.session import estimated_bytes
 from reelmill.storage.filesystem import FileSystem, join
 
+COMPLETE = "_SUCCESS"
+# In a plain table that loads append to, the folder of their records.
+PROGRESS = "_progress"
+
 _DEFINITION = "_table.json"
-_COMPLETE = "_SUCCESS"
+_FOLDED = "_FOLDED"
+_PUBLISHED_VERSION = "_version"
+_WAS_PUBLISHED = "_published"
 _MARK_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 _COMMIT_NAME = re.compile(r"(?:batch=|snapshot-(?P<snapshot>\d+)-)(?P<batch>-?\d+)")
 _NO_BATCH = -1
@@ -39,15 +47,15 @@ log = logging.getLogger(__name__)
 def overwrite(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the plain table at `path` and return what is now stored there."""
     spark = rows.sparkSession
-    if _is_versioned(spark, path):
-        raise ValueError(f"{path} holds a table that is merged into; its history would be lost")
-    _write(rows, path, partition_by)
+    if is_versioned(spark, path) or FileSystem(spark, path).exists(join(path, PROGRESS)):
+        raise ValueError(f"{path} holds a table that is added to; its history would be lost")
+    write_complete(rows, path, partition_by)
     return spark.read.schema(rows.schema).parquet(path).selectExpr(*rows.columns)
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """The current rows of the plain or versioned table at `path`, or their columns in `schema`."""
-    if _is_versioned(spark, path):
+    if is_versioned(spark, path):
         rows = VersionedTable.open(spark, path).read()
     else:
         rows = spark.read.load(path, "parquet", schema)
@@ -66,7 +74,8 @@ class VersionedTable:
     """A table that stays readable while it changes and takes each batch once. One writer.
 
     `merge` is applied on reading, so a batch costs only its own size; after `compact_every`
-    batches the merged rows become a new snapshot. Without `merge`, rows are simply appended.
+    batches the merged rows become a new snapshot. Without `merge`, rows are simply appended, and
+    batches are folded only once they are a fair share of the table.
     """
 
     def __init__(
@@ -77,6 +86,7 @@ class VersionedTable:
         *,
         merge: Merge | None = None,
         partition_by: Sequence[str] = (),
+        sort_by: Sequence[str] = (),
         compact_every: int = 16,
     ):
         self.path = path
@@ -84,12 +94,13 @@ class VersionedTable:
         self._spark = spark
         self._schema = schema
         self._partition_by = partition_by
+        self._sort_by = sort_by
         self._compact_every = compact_every
         self._files = FileSystem(spark, path)
         self._written: set[_Commit] = set()
         # The live commits as of the last append, which saves a long stream from listing them.
         self._appended_to: list[_Commit] | None = None
-        if self._files.exists(join(path, _COMPLETE)):
+        if self._files.exists(join(path, COMPLETE)):
             raise ValueError(f"{path} holds a plain table, which can only be overwritten")
 
     @classmethod
@@ -123,7 +134,7 @@ class VersionedTable:
         commits = self._live_commits()
         if not self.merge or all(commit.snapshot for commit in commits):
             return self._read(commits)
-        if self._is_small_change(commits):
+        if self._is_small_change(commits) and self._is_folded(commits[0]):
             return self.merge.into(self._read(commits[:1]), self._read(commits[1:]))
         return self.merge(self._read(commits))
 
@@ -150,8 +161,8 @@ class VersionedTable:
         self._commit(rows, added)
         self._appended_to = [*commits, added]
         pending = 1 + sum(not commit.snapshot for commit in commits)
-        if self.merge and pending >= self._compact_every:
-            self.compact()
+        if pending % self._compact_every == 0:
+            self.compact(unless_small=not self.merge)
         return True
 
     def compact(self, *, unless_small: bool = False) -> None:
@@ -163,38 +174,74 @@ class VersionedTable:
         if all(commit.snapshot for commit in commits):
             return
         if not (unless_small and self._is_small_change(commits)):
-            self.replace(self.read())
+            self.replace(self.read(), is_folded=True)
 
     def upsert(self, rows: DataFrame) -> None:
         """Publish a snapshot with `rows`, which belong to no batch, merged in."""
         new = rows.selectExpr(*self._schema.names)
-        self.replace(self.merge.into(self.read(), new) if self.has_commits() else self.merge(new))
+        commits = self._live_commits()
+        if commits and self._is_folded(commits[0]):
+            merged = self.merge.into(self.read(), new)
+        else:
+            merged = self.merge(self._read(commits).unionByName(new))
+        self.replace(merged, is_folded=True)
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, is_folded: bool = False) -> None:
         """Make `rows`, which may be computed from this table, its whole content.
 
+        Unless they are folded to one per key, the next change folds them all, whatever its size.
         The version being replaced stays for readers that are under way. Still older commits
         are removed if this object wrote them.
         """
         commits, self._appended_to = self._live_commits(), None
         batch = commits[-1].batch if commits else _NO_BATCH
         number = commits[0].snapshot + 1 if commits else 1
-        self._commit(rows, _Commit(batch, number, join(self.path, f"snapshot-{number}-{batch}")))
+        snapshot = _Commit(batch, number, join(self.path, f"snapshot-{number}-{batch}"))
+        self._commit(rows, snapshot)
+        if self.merge and is_folded:
+            self._files.create_text(join(snapshot.path, _FOLDED), "")
         for commit in [own for own in self._written if commits and own < commits[0]]:
             self._files.remove(commit.path)
             self._written.remove(commit)
 
+    def publish(self, path: str) -> DataFrame:
+        """Make `path` a plain table of the current rows, unless it is that already, and read it.
+
+        The copy is written aside and then renamed into place, so a write that fails leaves the
+        published table as it was. The copy that it replaces joins the old versions.
+        """
+        version = ",".join(commit.path.rpartition("/")[2] for commit in self._live_commits())
+        label = join(path, _PUBLISHED_VERSION)
+        if not (self._files.exists(label) and self._files.read_text(label) == version):
+            if self._files.exists(path) and not self._files.exists(join(self.path, _WAS_PUBLISHED)):
+                raise ValueError(f"{path} holds a table that was not published from {self.path}")
+            draft, retired = (join(self.path, f"copy-{uuid.uuid4().hex}") for _ in range(2))
+            write_complete(self.read(), draft, self._partition_by)
+            self._files.create_text(join(draft, _PUBLISHED_VERSION), version)
+            self._files.make_folder(join(self.path, _WAS_PUBLISHED))
+            if self._files.exists(path):
+                self._files.move(path, retired)
+            self._files.move_all({draft: path})
+        return read_table(self._spark, path, self._schema)
+
     def superseded(self) -> list[str]:
         """Folders that are no part of the table any more, for a retention job to expire."""
         live = self._live_commits()
-        return [commit.path for commit in self._all_commits() if live and commit < live[0]]
+        commits = [commit.path for commit in self._all_commits() if live and commit < live[0]]
+        copies = self._files.folders(self.path, "copy-*")
+        return commits + [join(self.path, name) for name in copies]
 
     def _commit(self, rows: DataFrame, commit: _Commit) -> None:
         if not self._written:
             self.create()
-        _write(rows.selectExpr(*self._schema.names), commit.path, self._partition_by)
+        if self._sort_by:
+            rows = rows.sortWithinPartitions(*self._partition_by, *self._sort_by)
+        write_complete(rows.selectExpr(*self._schema.names), commit.path, self._partition_by)
         self._written.add(commit)
 
+    def _is_folded(self, commit: _Commit) -> bool:
+        return self._files.exists(join(commit.path, _FOLDED))
+
     def _is_small_change(self, commits: list[_Commit]) -> bool:
         if not commits[0].snapshot:
             return False
@@ -221,28 +268,26 @@ class VersionedTable:
         return rows.union(scan(batches, self.path)) if batches else rows
 
     def _all_commits(self) -> list[_Commit]:
-        names = filter(None, map(_COMMIT_NAME.fullmatch, self._files.folders(self.path)))
+        """The complete commits, oldest first."""
+        folders = [mark.partition("/")[0] for mark in self._files.glob(self.path, f"*/{COMPLETE}")]
         return sorted(
             _Commit(int(name["batch"]), int(name["snapshot"] or 0), join(self.path, name[0]))
-            for name in names
+            for name in filter(None, map(_COMMIT_NAME.fullmatch, folders))
         )
 
     def _live_commits(self) -> list[_Commit]:
-        """The last complete snapshot and the complete batches after it, oldest first."""
-        live = []
-        for commit in reversed(self._all_commits()):
-            if self._files.exists(join(commit.path, _COMPLETE)):
-                live.append(commit)
-                if commit.snapshot:
-                    break
-        return live[::-1]
+        """The last snapshot and the batches after it."""
+        commits = self._all_commits()
+        snapshots = [at for at, commit in enumerate(commits) if commit.snapshot]
+        return commits[max(snapshots, default=0) :]
 
 
-def _is_versioned(spark: SparkSession, path: str) -> bool:
+def is_versioned(spark: SparkSession, path: str) -> bool:
     return FileSystem(spark, path).exists(join(path, _DEFINITION))
 
 
-def _write(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+def write_complete(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Write `rows` as the whole content of a folder, and mark it complete."""
     writer = rows.write.mode("overwrite").options(**_MARK_COMPLETE, partitionOverwriteMode="static")
     writer.partitionBy(*partition_by).parquet(path)
     log.info("Wrote %s", path)

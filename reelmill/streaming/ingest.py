@@ -5,9 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from reelmill.operators.validation import split
 from reelmill.plans.lake import LoadFolders
 from reelmill.schemas import EVENT, REJECTED_EVENT
-from reelmill.session import cached, run_together
-from reelmill.sources.json_events import checked_events, read_json_lines
+from reelmill.session import run_together
+from reelmill.sources.hidden_files import copy_visibly, hidden_names, visible_name
+from reelmill.sources.json_events import read_json_lines, saved_events
 from reelmill.sources.json_records import JSON_MASK
+from reelmill.storage.day_tables import DayTable
+from reelmill.storage.filesystem import FileSystem, join
+from reelmill.storage.scratch import Scratch
 from reelmill.storage.tables import VersionedTable
 from reelmill.streaming.runner import FILES_PER_BATCH, LiveTable, StreamJob, file_stream
 
@@ -22,18 +26,38 @@ def ingest_events(
     """Append the events of each new file to the core or the invalid table, exactly once.
 
     Files stay in the landing folder and are known by their path, so each needs a new name.
+    Those whose names start with `_` or `.` are looked for at the start and after each batch.
     """
-    core = VersionedTable(spark, folders.core, EVENT)
+    core = DayTable(spark, folders.core, EVENT)
     invalid = VersionedTable(spark, folders.invalid, REJECTED_EVENT)
+    copies = join(folders.progress, "hidden-files")
 
     def store(records: DataFrame, batch_id: int) -> None:
-        with cached(checked_events(records)) as checked:
-            valid, rejected = split(checked)
+        with Scratch(spark, "feed") as scratch:
+            valid, rejected = split(saved_events(records, scratch=scratch))
             run_together(
-                records.sparkSession,
+                spark,
                 lambda: core.append(valid, batch_id),
                 lambda: invalid.append(rejected, batch_id),
             )
+        _copy_hidden_files(spark, folders.landing, mask, copies)
 
-    records = read_json_lines(file_stream(spark, files_per_batch), folders.landing, mask)
-    return LiveTable(StreamJob(folders.progress, interval).start(records, "append", store), core)
+    core.create()
+    _copy_hidden_files(spark, folders.landing, mask, copies)
+    landed, copied = (
+        read_json_lines(file_stream(spark, files_per_batch), folder, mask)
+        for folder in (folders.landing, copies)
+    )
+    query = StreamJob(folders.progress, interval).start(landed.union(copied), "append", store)
+    return LiveTable(query, core)
+
+
+def _copy_hidden_files(spark: SparkSession, landing: str, mask: str, copies: str) -> None:
+    """Copy the new files that Spark would skip to where the stream sees each only when whole."""
+    files = FileSystem(spark, copies)
+    drafts = join(copies, "_drafts")
+    files.make_folder(drafts)
+    known = set(files.files(copies))
+    if new := [n for n in hidden_names(spark, landing, mask) if visible_name(n) not in known]:
+        copy_visibly(spark, landing, new, drafts)
+        files.move_all({join(drafts, n): join(copies, n) for n in map(visible_name, new)})

@@ -13,6 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from reelmill.storage.day_tables import DayTable
 from reelmill.storage.filesystem import join
 from reelmill.storage.tables import VersionedTable
 
@@ -37,7 +38,7 @@ class LiveTable(NamedTuple):
     """A running query and the table that it keeps current."""
 
     query: StreamingQuery
-    table: VersionedTable
+    table: VersionedTable | DayTable
 
     def wait(self) -> DataFrame:
         """Wait for the query to end and return the table's rows."""

@@ -1,12 +1,21 @@
 """Tag tables that follow a stream of delivered event rows, in which edits come in any order."""
 
 from pyspark.sql import DataFrame
-
-from reelmill.domain.events import IS_LIKE, IS_TAG_EVENT, LIKE_KEY, valid_events
+from pyspark.sql.types import ArrayType, BooleanType
+
+from reelmill.domain.events import (
+    IS_LIKE,
+    IS_REMOVAL,
+    IS_TAG_EVENT,
+    LIKE_KEY,
+    TAG_SEPARATOR,
+    valid_events,
+)
 from reelmill.domain.tag_log import TagLog
-from reelmill.domain.tags import IS_CARRIED, LISTED_TAGS, tag_summary
+from reelmill.domain.tags import LISTED_TAGS
 from reelmill.functions.sql import named
-from reelmill.operators.joins import counted_join, rows_with_keys
+from reelmill.functions.time import WEEK
+from reelmill.operators.joins import counted_join
 from reelmill.operators.merging import Merge
 from reelmill.operators.skew import hot_keys
 from reelmill.schemas import LONG, TEXT, schema
@@ -14,42 +23,50 @@ from reelmill.storage.scratch import Scratch
 from reelmill.storage.tables import VersionedTable
 from reelmill.streaming.repeats import first_deliveries
 from reelmill.streaming.runner import LiveTable, StreamJob, append_batch
+from reelmill.streaming.state import latest_in_task, update_by_key
 
 VIDEO_TAGS = schema(video_id=LONG, tag_count=LONG, tags=TEXT, last_edit=LONG, batch_id=LONG)
 CATEGORY_LIKES = schema(category=TEXT, count=LONG)
 
-_LAST_MENTION = schema(video_id=LONG, tag=TEXT, event=TEXT, timestamp=LONG)
+_LAST_MENTIONS = schema(mentions=ArrayType(schema(tag=TEXT, time=LONG, removed=BooleanType())))
+
+# Stored events lie on shelves: tag events on one of their own, and likes on that of their week.
+# Likes dated beyond the last week, by wrong clocks, share its shelf.
+_EDIT_SHELF, _LAST_WEEK = -1, 5_000
+# Up to so many videos of a batch are named in the scan, which then skips the pages of others.
+_MAX_NAMED_VIDEOS = 1_000
 
 
 def video_tags(event_rows: DataFrame, job: StreamJob) -> LiveTable:
     """Keep each video's current tags; `batch_id` tells which batch last touched the video.
 
-    Only the last time of each kind of edit is remembered per video and tag, which is all it takes
-    to place a late edit. A batch works out the tags of the videos that it touches.
+    The stream's state holds the deciding mention of each tag of a video, which is all it takes to
+    place a late edit. A batch reads and writes only the videos that it touches.
     """
-    spark = event_rows.sparkSession
-    last_mentions = Merge(["video_id", "tag", "event"], {"timestamp": "max(timestamp)"})
+
+    def edited(video_id: int, stored: tuple | None, mentions: list[tuple]) -> tuple:
+        last = {}
+        for tag, *edit in [*(stored[0] if stored else []), *mentions]:
+            last[tag] = max(edit, last.get(tag, edit))
+        tags = sorted(tag for tag, (_, removed) in last.items() if tag is not None and not removed)
+        listed, last_edit = TAG_SEPARATOR.join(tags) if tags else None, max(last.values())[0]
+        kept = [(tag, *edit) for tag, edit in last.items()]
+        return (kept,), [(video_id, len(tags), listed, last_edit)]
+
     newest = Merge.latest(VIDEO_TAGS.names, ["video_id"], ["batch_id"])
-    memory = VersionedTable(spark, job.path("tag_edits"), _LAST_MENTION, merge=last_mentions)
-    table = VersionedTable(spark, job.path("video_tags"), VIDEO_TAGS, merge=newest)
-
-    def apply_edits(mentions: DataFrame, batch_id: int) -> None:
-        memory.append(last_mentions(mentions), batch_id)
-        carried = "sort_array(collect_list(if(carried, tag, NULL)))"
-        current = (
-            rows_with_keys(memory.read_unmerged(), mentions.select("video_id"))
-            .groupBy("video_id", "tag")
-            .agg(*named(carried=IS_CARRIED, edited="max(timestamp)"))
-            .groupBy("video_id")
-            .agg(*tag_summary(carried), *named(last_edit="max(edited)", batch_id=f"{batch_id}L"))
-        )
-        table.append(current, batch_id)
+    path = job.path("video_tags")
+    table = VersionedTable(event_rows.sparkSession, path, VIDEO_TAGS, merge=newest)
+
+    def store(videos: DataFrame, batch_id: int) -> None:
+        append_batch(table, videos.selectExpr("*", f"{batch_id}L AS batch_id"), batch_id)
 
     # An event without tags is still an edit, and is kept as a mention of the null tag.
     tag = f"explode_outer({LISTED_TAGS}) AS tag"
     edits = valid_events(event_rows).where(IS_TAG_EVENT)
-    mentions = edits.selectExpr("video_id", tag, "event", "timestamp")
-    return LiveTable(job.start(mentions, "append", apply_edits), table)
+    mentions = edits.selectExpr("video_id", tag, "timestamp", f"{IS_REMOVAL} AS removed")
+    deciding = latest_in_task(mentions, ["video_id", "tag"], ["timestamp", "removed"])
+    videos = update_by_key(deciding, "video_id", edited, _LAST_MENTIONS, VIDEO_TAGS[:-1])
+    return LiveTable(job.start(videos, "update", store), table)
 
 
 def likes_by_category(event_rows: DataFrame, job: StreamJob) -> LiveTable:
@@ -65,13 +82,16 @@ def likes_by_category(event_rows: DataFrame, job: StreamJob) -> LiveTable:
         .selectExpr(*LIKE_KEY, "event", f"if({IS_LIKE}, NULL, tags) AS tags")
     )
     summed = Merge.summing(["category"], "count")
-    history = VersionedTable(spark, job.path("events"), schema(events.schema, batch_id=LONG))
+    stored = schema(events.schema, batch_id=LONG, shelf=LONG)
+    layout = {"partition_by": ["shelf"], "sort_by": ["video_id"]}
+    history = VersionedTable(spark, job.path("events"), stored, **layout)
     mart = VersionedTable(spark, job.path("likes_by_category"), CATEGORY_LIKES, merge=summed)
 
     def revise(batch: DataFrame, batch_id: int) -> None:
-        append_batch(history, batch.selectExpr("*", f"{batch_id}L AS batch_id"), batch_id)
+        shelf = f"if({IS_LIKE}, least(timestamp div {WEEK}, {_LAST_WEEK}), {_EDIT_SHELF}) AS shelf"
+        append_batch(history, batch.selectExpr("*", f"{batch_id}L AS batch_id", shelf), batch_id)
         with Scratch(spark, "category-likes") as scratch:
-            concerned = scratch.save(_concerned(history, batch_id))
+            concerned = scratch.save(_concerned(history, batch_id, scratch))
             hot = hot_keys(concerned.rows, ["video_id"], concerned.count)
             before = concerned.rows.where(f"batch_id < {batch_id} AND first_edit IS NOT NULL")
             given = TagLog(concerned.rows, hot, scratch).credits().select("tag", "likes")
@@ -81,9 +101,19 @@ def likes_by_category(event_rows: DataFrame, job: StreamJob) -> LiveTable:
     return LiveTable(job.start(events, "update", revise), mart)
 
 
-def _concerned(history: VersionedTable, batch_id: int) -> DataFrame:
-    """A batch, all tag events of its videos, and their likes after its `first_edit` of each."""
+def _concerned(history: VersionedTable, batch_id: int, scratch: Scratch) -> DataFrame:
+    """A batch, all tag events of its videos, and their likes after its `first_edit` of each.
+
+    Stored likes from weeks before the batch's earliest edit are not read at all.
+    """
+    batch = history.read_batch(batch_id)
     first_edit = named(first_edit=f"min(if({IS_TAG_EVENT}, timestamp, NULL))")
-    touched = history.read_batch(batch_id).groupBy("video_id").agg(*first_edit)
-    on_touched = counted_join(history.read(), touched, ["video_id"])
+    touched = scratch.save(batch.groupBy("video_id").agg(*first_edit), earliest="min(first_edit)")
+    shelves = f"shelf = {_EDIT_SHELF}"
+    if earliest := touched.metrics["earliest"]:
+        shelves += f" OR shelf >= {min(earliest // WEEK, _LAST_WEEK)}"
+    stored = history.read().where(shelves).where(f"batch_id < {batch_id}")
+    if touched.count <= _MAX_NAMED_VIDEOS:
+        stored = stored.where(stored["video_id"].isin([row[0] for row in touched.rows.collect()]))
+    on_touched = counted_join(stored.union(batch), touched.rows, ["video_id"])
     return on_touched.where(f"batch_id = {batch_id} OR {IS_TAG_EVENT} OR timestamp > first_edit")

@@ -4,17 +4,21 @@ from pyspark.sql import DataFrame
 
 from reelmill.analytics.marts import public_reactions
 from reelmill.domain.events import IS_REACTION, valid_events
-from reelmill.domain.users import LATEST_VERSION, current_users, valid_users
+from reelmill.domain.users import UPDATED_EPOCH, valid_users
 from reelmill.domain.videos import public_listings
-from reelmill.operators.joins import rows_with_keys
 from reelmill.operators.merging import Merge
-from reelmill.schemas import LONG, TEXT, USER, schema
+from reelmill.schemas import LONG, TEXT, schema
 from reelmill.storage.tables import VersionedTable
-from reelmill.streaming.runner import LiveTable, StreamJob
+from reelmill.streaming.runner import LiveTable, StreamJob, append_batch
+from reelmill.streaming.state import latest_in_task, update_by_key
 
 USER_STATS = schema(user_id=LONG, fname=TEXT, lname=TEXT, likes_count=LONG, comments_count=LONG)
 SUBSCRIBER_COUNTS = schema(country=TEXT, subscription=TEXT, users=LONG)
 
+# What decides between versions of a user, in order, as far as it can change the user's group.
+_VERSION = schema(time=LONG, fname=TEXT, lname=TEXT, email=TEXT, country=TEXT, subscription=TEXT)
+_GROUP = slice(-2, None)
+
 
 def user_stats(
     users: DataFrame, videos: DataFrame, event_rows: DataFrame, job: StreamJob
@@ -47,20 +51,23 @@ def user_stats(
 def subscriber_counts(user_rows: DataFrame, job: StreamJob) -> LiveTable:
     """Keep the number of users per country and subscription current from profile versions.
 
-    Each user in a batch leaves the group of their stored version and joins that of their latest.
-    The counts are stored before the versions, so a repeated batch works out the same moves.
+    The stream's state holds each user's latest version. A user who gets a newer one leaves the
+    group of the stored one and joins another, and a batch stores only the sums of these moves.
     """
-    spark = user_rows.sparkSession
-    group = ["country", "subscription"]
-    summed = Merge.summing(group, "users")
-    counts = VersionedTable(spark, job.path("subscriber_counts"), SUBSCRIBER_COUNTS, merge=summed)
-    members = VersionedTable(spark, job.path("users"), USER, merge=LATEST_VERSION)
-
-    def move(versions: DataFrame, batch_id: int) -> None:
-        stored = rows_with_keys(members.read_unmerged(), versions.select("id"))
-        leaving = current_users(stored).selectExpr(*group, "-1 AS users")
-        joining = current_users(stored.unionByName(versions)).selectExpr(*group, "1 AS users")
-        counts.append(summed(leaving.union(joining)), batch_id)
-        members.append(versions, batch_id)
-
-    return LiveTable(job.start(valid_users(user_rows), "append", move), counts)
+
+    def moved(user_id: int, stored: tuple | None, versions: list[tuple]) -> tuple:
+        latest = max([*versions, tuple(stored or ())])
+        moves = [(latest, 1), (stored, -1)] if stored else [(latest, 1)]
+        return latest, [(*version[_GROUP], change) for version, change in moves]
+
+    summed = Merge.summing(_VERSION.names[_GROUP], "users")
+    path = job.path("subscriber_counts")
+    counts = VersionedTable(user_rows.sparkSession, path, SUBSCRIBER_COUNTS, merge=summed)
+
+    def store(moves: DataFrame, batch_id: int) -> None:
+        append_batch(counts, summed(moves), batch_id)
+
+    timed = valid_users(user_rows).selectExpr("id", f"{UPDATED_EPOCH} AS time", *_VERSION.names[1:])
+    newest = latest_in_task(timed, ["id"], _VERSION.names)
+    moves = update_by_key(newest, "id", moved, _VERSION, SUBSCRIBER_COUNTS)
+    return LiveTable(job.start(moves, "update", store), counts)

@@ -60,6 +60,14 @@ def land(folder, files):
         Path(folder, name).write_bytes(text if isinstance(text, bytes) else text.encode())
 
 
+def make_unreadable(folder):
+    """Damage the Parquet files below a folder on purpose, so that reading any of them fails."""
+    files = list(Path(folder).rglob("*.parquet"))
+    assert files
+    for file in files:
+        file.write_bytes(b"damaged by the test")
+
+
 def file_names(folder):
     """The sorted names of all files below a folder."""
     return sorted(path.name for path in Path(folder).rglob("*") if path.is_file())

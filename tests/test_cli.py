@@ -55,7 +55,7 @@ def test_users_are_loaded_replayed_and_merged(spark, lake, core, tmp_path, capsy
     assert_rows(core.users, [at_home, abroad, user(3)])
 
     capsys.readouterr()
-    cli.main(["superseded", lake.folders("users").core])
+    cli.main(["superseded", lake.folders("users").versions])
     old_versions = capsys.readouterr().out.split()
     assert old_versions
     assert not any(f"{old}/" in file for old in old_versions for file in core.users.inputFiles())
@@ -84,6 +84,26 @@ def test_a_report_is_written(spark, tmp_path):
     assert_rows(spark.read.parquet(output), [(0, "like", 1, 1, 1), (0, "all", 1, 1, 1)])
 
 
+def test_reports_follow_the_rules_of_the_site(spark, tmp_path):
+    ours = video(1, url="https://our-site.example/abcd")
+    tables = write_delivery(tmp_path, videos=arrived([ours]), events=arrived([LIKE]))
+    output = str(tmp_path / "report")
+    cli.main(["report", "video_engagement", tables, output, "--url-prefix", ours[2][:-4]])
+    assert_rows(spark.read.parquet(output).select("video_id", "likes"), [(1, 1)])
+
+
+def test_loaded_tables_are_compacted_reported_on_and_erased_from(spark, lake, core, tmp_path):
+    ours, output = video(1, url="https://our-site.example/abcd"), str(tmp_path / "report")
+    land(lake.folders("videos").landing, {"a.csv": csv_text(VIDEO_HEADER, ours)})
+    land(lake.folders("events").landing, {"a.jsonl": json.dumps(dict(zip(EVENT.names, LIKE)))})
+    cli.main(["load", lake.root, "--new-events-only", "--url-prefix", ours[2][:-4]])
+    cli.main(["compact-events", lake.root])
+    cli.main(["report", "creator_stats", lake.root, output, "--loaded"])
+    assert_rows(spark.read.parquet(output).select("creator_id", "likes"), [(1, 1)])
+    cli.main(["erase-users", lake.root, output])
+    assert core.events.isEmpty() and core.videos.isEmpty()
+
+
 def test_daily_likes_are_stored_compacted_and_exported(spark, lake, feed):
     cli.main(["daily-likes", feed, lake.marts, "0"])
     cli.main(["compact", f"{lake.marts}/daily_likes"])

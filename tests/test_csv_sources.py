@@ -2,7 +2,6 @@
 
 from reelmill.schemas import LONG, TEXT, schema
 from reelmill.sources.csv_files import read_csv, read_delimited
-from reelmill.sources.text_files import with_position
 from tests.support import assert_rows, land
 
 ROW = schema(id=LONG, a=TEXT, b=TEXT)
@@ -34,7 +33,7 @@ def test_a_file_read_by_many_tasks_loses_one_header_and_keeps_its_order(spark, t
     land(tmp_path, {"a.csv": "id,a,b\n" + "".join(f"{n},x,y\n" for n in range(2_000))})
     spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
     try:
-        rows = with_position(read_csv(spark, str(tmp_path), ROW)).orderBy("position").collect()
+        rows = read_csv(spark, str(tmp_path), ROW).orderBy("position").collect()
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert len({row.position.file_block_start for row in rows}) > 10
@@ -50,3 +49,12 @@ def test_delimited_files_share_one_header_and_know_no_quotes(spark, tmp_path):
     land(tmp_path, files)
     rows = read_delimited(spark, str(tmp_path), ROW).select(*ROW.names, "field_count")
     assert_rows(rows, [(1, "", "", 3), (2, None, None, 1), (3, '"x', 'y"', 4), (None, "A", "B", 3)])
+
+
+def test_control_characters_and_hidden_names_lose_no_line(spark, tmp_path):
+    lines = ["1,x,y", "\x1a", "\x0c", "\0\0\0"]
+    names = ["a.csv", "_b.csv", ".c.csv"]
+    land(tmp_path, dict.fromkeys([*names, "_d.tmp"], "\n".join(["\x01", *lines])))
+    expected = [(name, line) for name in names for line in lines]
+    for read in (read_csv, read_delimited):
+        assert_rows(read(spark, str(tmp_path), ROW).select("file_name", "line"), expected)

@@ -1,14 +1,19 @@
 """Cutting JSON files into records and decoding those into events."""
 
 import json
+from datetime import datetime
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
+from reelmill.plans import inbox
 from reelmill.plans.events import load_events_by_file
 from reelmill.plans.full_load import load_event_lines, load_events
 from reelmill.plans.inbox import Inbox
 from reelmill.quality import queries
 from reelmill.schemas import EVENT
+from reelmill.sources import json_scanning
 from reelmill.sources.json_events import read_event_files
 from reelmill.sources.json_records import read_json_records
 from tests import awkward, brute_force
@@ -70,7 +75,7 @@ def test_every_event_of_a_file_ends_in_exactly_one_table(spark, lake):
 def test_new_event_files_are_appended_once_despite_a_stop(spark, lake, monkeypatch):
     folders, files = lake.folders("events"), list(awkward.event_files().items())
 
-    def failing_archive(inbox, delivery):
+    def failing_archive(claimed, delivery):
         raise OSError("power cut")
 
     land(folders.landing, dict(files[:4]))
@@ -106,3 +111,81 @@ def test_a_huge_envelope_is_flattened(spark, lake):
     as_large_file = read_event_files(spark, folders.landing, large_file_bytes=1_000)
     assert_rows(as_large_file.select("event_no", "timestamp"), [(n, n) for n in range(1, 30_001)])
     assert max(rows_of(as_large_file.selectExpr("spark_partition_id()")).values()) < 5_000
+
+
+@settings(deadline=None, max_examples=1_000)
+@given(st.text('{}"\\ '), st.integers(0, 9))
+def test_a_summary_tells_what_cutting_a_chunk_would(text, state):
+    chunk, state = text + "{", state * (state != 1)
+    *finished, (_, _, end_state) = json_scanning.pieces_of(chunk, state)
+    assert json_scanning.after(json_scanning.summary_of(chunk), state) == (end_state, len(finished))
+
+
+@pytest.mark.parametrize("braces_per_chunk", [3, 10])
+def test_records_that_cross_chunks_give_the_same_events(spark, tmp_path, braces_per_chunk):
+    objects = ", ".join(json.dumps({"user_id": n, "x": {"y": "}"}}) for n in range(12))
+    records = [
+        f'{{"other": [{objects}], "events": [{objects}, 5, [{objects}], {objects}]}}',
+        f'{{"events": [{objects}], "events": [{{}}, {objects}]}}',
+        f'{{"events": [{objects}], "events": null, "tags": [{objects}], "user_id": 4}}',
+        f'{{"events": [{objects}, {{"user_id": 01}}, {objects}]}}',
+        f'{{"events": [{objects} {objects}]}}',
+        f'{{"other": {objects}, "events": []}}',
+        f'{{"other": [{objects}], "events": []}}',
+    ]
+    files = awkward.event_files() | {"k.jsonl": "".join(records)}
+    land(tmp_path, files)
+    sizes = {"large_file_bytes": 100, "braces_per_chunk": braces_per_chunk}
+    assert_rows(read_event_files(spark, str(tmp_path), **sizes), brute_force.file_events(files))
+
+
+def test_limits_of_the_parser_reject_nothing(spark, lake):
+    def with_extra(text, value):
+        return text.replace("{", f'{{"extra": {value}, ', 1)
+
+    folders, lines = lake.folders("events"), awkward.event_line_files()["b.jsonl"].split("\n")
+    strict = ["[" * 1_100 + "]" * 1_100, '{"a":[' * 20_000 + "]}" * 20_000, "9" * 5_000]
+    faulty = ["[" * 1_100 + "1 2" + "]" * 1_100, "[" * 1_100 + "]" * 1_000 + "}" + "]" * 99]
+    stand_ins = dict.fromkeys(strict, "0") | dict.fromkeys(faulty, "?")
+    extreme, harmless = (
+        {"a.jsonl": "\n".join(with_extra(text, value) for text in lines for value in values)}
+        for values in (stand_ins.keys(), stand_ins.values())
+    )
+    land(folders.landing, extreme)
+    events, loaded = brute_force.line_events(harmless), load_event_lines(spark, folders)
+    assert_rows(loaded.core.select(*EVENT.names), [row[1:-1] for row in events if not row[-1]])
+    rejected = loaded.invalid.select("file_name", *EVENT.names, "failed_rules")
+    assert_rows(rejected, [row for row in events if row[-1]])
+
+
+def test_an_envelope_of_144_mebibytes_loses_no_event(spark, lake):
+    folders = lake.folders("events")
+    comment = json.dumps(dict(zip(EVENT.names, event("commented", 1, comment="x" * 990))))
+    land(folders.landing, {"a.jsonl": f'{{"events": [{",".join([comment] * 140_000)}]}}'})
+    loaded = load_events(spark, folders)
+    assert (loaded.core.count(), loaded.invalid.count()) == (140_000, 0)
+
+
+@pytest.mark.parametrize("load", [load_events, load_event_lines, load_events_by_file])
+def test_files_are_loaded_whatever_their_first_character(spark, lake, load):
+    folders, names = lake.folders("events"), [".c.jsonl", "_b.jsonl", "_d=1.jsonl", "a.jsonl"]
+    land(folders.landing, dict.fromkeys(names, "{}"))
+    assert_rows(load(spark, folders).invalid.select("file_name"), [(name,) for name in names])
+    assert file_names(folders.landing) + file_names(folders.archive) == names
+
+
+def test_a_clock_set_back_neither_blocks_nor_doubles_a_load(spark, lake, monkeypatch):
+    folders, years = lake.folders("events"), iter([2030, 2020, 2020, 2010])
+
+    class SlowClock(datetime):
+        @classmethod
+        def now(cls, zone):
+            return datetime(next(years), 1, 1, tzinfo=zone)
+
+    monkeypatch.setattr(inbox, "datetime", SlowClock)
+    likes = [event("like", time) for time in range(1, 5)]
+    for some in (likes[:1], likes[1:]):
+        records = [json.dumps(dict(zip(EVENT.names, like))) for like in some]
+        land(folders.landing, {f"{n}.jsonl": record for n, record in enumerate(records)})
+        loaded = load_events_by_file(spark, folders, files_per_batch=2)
+    assert_rows(loaded.core, likes)

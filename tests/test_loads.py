@@ -3,6 +3,7 @@
 import os
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -16,7 +17,7 @@ from reelmill.plans.lake import CoreTables
 from reelmill.plans.videos import load_videos_by_file
 from reelmill.schemas import EVENT, USER, VIDEO
 from reelmill.storage.filesystem import FileSystem
-from reelmill.storage.tables import VersionedTable
+from reelmill.storage.tables import VersionedTable, read_table
 from tests.support import (
     USER_HEADER,
     VIDEO_HEADER,
@@ -26,6 +27,7 @@ from tests.support import (
     file_names,
     frame,
     land,
+    make_unreadable,
     user,
     video,
 )
@@ -95,9 +97,13 @@ def test_a_stop_in_a_batch_loses_and_doubles_nothing(spark, lake, stop_at, writt
 
 def test_readers_see_each_user_once_while_a_run_is_under_way(spark, lake):
     folders = lake.folders("users")
+    users.merge_user_rows(frame(spark, [user(1, OLD)], USER), folders)
     land(folders.landing, USER_FILES)
     load_by_file(spark, folders, USER, users.user_tables(spark, folders), files_per_batch=2)
     expected = [user(1, NEW, country="CA"), user(2, NEW, fname="Zoe")]
+    assert_rows(read_table(spark, folders.versions), expected)
+    assert_rows(CoreTables(spark, lake.core).users, [user(1, OLD)])
+    users.load_users_by_file(spark, folders)
     assert_rows(CoreTables(spark, lake.core).users, expected)
 
 
@@ -148,6 +154,37 @@ def test_a_rebuild_keeps_ties_and_replaces_both_tables(spark, lake):
     assert file_names(folders.landing) == ["a.csv"]
 
 
+@pytest.mark.parametrize("newcomers", [1, 20_000])
+def test_the_load_after_a_rebuild_settles_ties_whatever_its_size(spark, lake, newcomers):
+    folders, tied = lake.folders("users"), [user(-1, categories="a"), user(-1, categories="b")]
+    everyone = csv_text(USER_HEADER, *tied, *map(user, range(20_000)))
+    land(folders.landing, {"all.txt": everyone})
+    users.rebuild_users(spark, folders, "*.txt")
+    land(folders.landing, {"new.csv": csv_text(USER_HEADER, *map(user, range(newcomers)))})
+    assert_rows(users.load_users_by_file(spark, folders).core.where("id < 0"), tied[1:])
+
+
+def test_any_reader_sees_a_moved_user_once_also_after_a_failed_merge(spark, lake, monkeypatch):
+    folders = lake.folders("users")
+
+    def load(name, *rows):
+        land(folders.landing, {name: csv_text(USER_HEADER, *rows)})
+        users.load_users_by_file(spark, folders)
+
+    def failing_read(table):
+        return table.read_unmerged().where("raise_error('out of disk') IS NULL")
+
+    load("a.csv", user(1, OLD, country="UK"), user(2))
+    load("_b.csv", user(1, NEW, country="CA"))
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="out of disk"):
+        patch.setattr(VersionedTable, "read", failing_read)
+        load("c.csv", user(3))
+    assert_rows(spark.read.parquet(folders.core).select("id", "country"), [(1, "CA"), (2, "US")])
+    assert {path.name for path in Path(folders.core).glob("*/")} == {"country=CA", "country=US"}
+    users.load_users_by_file(spark, folders)
+    assert sorted(pq.read_table(folders.core)["id"].to_pylist()) == [1, 2, 3]
+
+
 def test_a_delivery_is_merged_and_merging_it_again_changes_nothing(spark, lake):
     folders = lake.folders("users")
     users.merge_user_rows(frame(spark, [user(1, OLD, country="UK"), user(2, NEW)], USER), folders)
@@ -231,3 +268,10 @@ def test_daily_likes_take_late_rows_but_no_repeats(spark, tmp_path, monkeypatch,
         refresh_daily_likes(second, folder, 1)
     assert_rows(refresh_daily_likes(second, folder, 1), [(0, 1, 2, 1), (86_400, 1, 1, 0)])
     assert_rows(refresh_daily_likes(second, folder, 2), [(0, 1, 2, 0), (86_400, 1, 1, 0)])
+
+
+def test_daily_likes_do_not_read_the_weeks_that_a_load_leaves_alone(spark, tmp_path):
+    refresh_daily_likes(frame(spark, [event("like", 10)], EVENT), str(tmp_path), 0)
+    make_unreadable(tmp_path / "counted_likes")
+    later = refresh_daily_likes(frame(spark, [event("like", 864_000)], EVENT), str(tmp_path), 1)
+    assert_rows(later, [(0, 1, 1, 0), (864_000, 1, 1, 1)])

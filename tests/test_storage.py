@@ -46,6 +46,14 @@ def test_a_batch_is_taken_once_also_after_compaction(spark, path, rows):
     assert [Path(folder).name for folder in table.superseded()] == ["batch=0", "batch=1"]
 
 
+def test_appended_batches_are_folded_too(spark, path, rows):
+    table = VersionedTable(spark, path, COUNTS, compact_every=3)
+    for batch_id in range(4):
+        table.append(rows(("a", 1)), batch_id)
+    assert_rows(table.read(), [("a", 1)] * 4)
+    assert len(table.superseded()) == 3
+
+
 def test_batches_from_a_lost_checkpoint_are_refused(spark, path, rows):
     table = VersionedTable(spark, path, COUNTS)
     table.append(rows(("a", 1)), 5)
@@ -102,7 +110,7 @@ def test_a_reader_needs_only_the_path_to_see_merged_rows(spark, path, rows):
 
 def test_a_large_table_is_not_rewritten_for_a_small_change(spark, path, rows):
     table = VersionedTable(spark, path, COUNTS, merge=SUMMED)
-    table.replace(spark.range(50_000).selectExpr("string(id) AS key", "1L AS n"))
+    table.upsert(spark.range(50_000).selectExpr("string(id) AS key", "1L AS n"))
     table.append(rows(("7", 2), ("new", 5)), 0)
     table.compact(unless_small=True)
     assert table.superseded() == []

@@ -14,7 +14,16 @@ from reelmill.storage.tables import VersionedTable, read_table
 from reelmill.streaming import ingest, likes, tags, users
 from reelmill.streaming.runner import StreamJob, file_stream
 from tests import awkward, brute_force
-from tests.support import arrived, arrow_table, assert_matches_sql, assert_rows, event, land
+from tests.support import (
+    arrived,
+    arrow_table,
+    assert_matches_sql,
+    assert_rows,
+    event,
+    land,
+    make_unreadable,
+    user,
+)
 
 JOBS = [
     likes.distinct_likes,
@@ -101,6 +110,32 @@ def test_a_late_tag_edit_revises_published_credit(spark, tmp_path):
         assert_rows(tags.likes_by_category(feed.rows, feed.job).wait(), published)
 
 
+@pytest.mark.parametrize(
+    "job, history, old, new, added",
+    [
+        (tags.video_tags, "", [event("created", 1, "a")], event("add_tags", 2, "b"), (1, 2, "a,b")),
+        (users.subscriber_counts, "", [user(1)], user(2, country="CA"), ("CA", "0", 1)),
+        (
+            tags.likes_by_category,
+            "events/batch=0/shelf=0",
+            [event("like", 5), event("like", 10**7)],
+            event("add_tags", 10**6, "a"),
+            ("a", 1),
+        ),
+    ],
+)
+def test_a_batch_does_not_read_earlier_history(spark, tmp_path, job, history, old, new, added):
+    schema = DELIVERED_USER if job is users.subscriber_counts else DELIVERED_EVENT
+    feed = Feed(spark, tmp_path, schema)
+    feed.deliver(arrived(old))
+    job(feed.rows, feed.job).wait()
+    make_unreadable(feed.job.path(history))
+    feed.deliver(arrived([new]))
+    query, table = job(feed.rows, feed.job)
+    query.awaitTermination()
+    assert [row[:3] for row in table.read_batch(1).collect()] == [added]
+
+
 def test_a_running_leaderboard_counts_likes_from_before_a_video_led(spark, tmp_path):
     feed = Feed(spark, tmp_path)
     job = StreamJob(feed.job.folder, interval="100 milliseconds", state_partitions=2)
@@ -118,6 +153,7 @@ def test_a_running_leaderboard_counts_likes_from_before_a_video_led(spark, tmp_p
 @pytest.mark.usefixtures("stop_after_second_batch")
 def test_each_line_of_the_event_feed_is_loaded_once(spark, lake):
     folders, files = lake.folders("events"), awkward.event_line_files()
+    files["_hidden.jsonl"] = files["a.jsonl"]
     land(folders.landing, files)
     with pytest.raises(StreamingQueryException, match="power cut"):
         ingest.ingest_events(spark, folders, files_per_batch=1).wait()
