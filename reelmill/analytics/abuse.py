@@ -18,6 +18,7 @@ from reelmill.operators.joins import salted_join
 from reelmill.operators.pairs import chunk_meetings, member_pairs
 from reelmill.operators.running import earlier, with_running
 from reelmill.operators.skew import HotKeys, apply_by_key, hot_keys, with_group_totals
+from reelmill.operators.validation import Rules
 from reelmill.session import run_together
 from reelmill.storage.scratch import Scratch, materialize
 
@@ -49,17 +50,21 @@ class Thresholds:
 
 
 def suspicious_like_activity(
-    user_rows: DataFrame, events: DataFrame, thresholds: Thresholds = Thresholds()
+    user_rows: DataFrame,
+    events: DataFrame,
+    thresholds: Thresholds = Thresholds(),
+    rules: Rules | None = None,
 ) -> DataFrame:
     """One row per flagged account, with its `reasons` and the measures behind them.
 
     `ring_id` is the smallest id of a group that the account acts with, null if it acts alone.
+    `rules` say which profiles are valid.
     """
     likes = materialize(distinct_likes(events), "likes")
     hot = hot_keys(likes, ["user_id"])
     accounts, rhythm, lockstep = run_together(
         events.sparkSession,
-        lambda: materialize(_accounts(user_rows), "accounts"),
+        lambda: materialize(_accounts(user_rows, rules), "accounts"),
         lambda: materialize(apply_by_key(likes, ["user_id"], _rhythm, hot), "rhythm"),
         lambda: _lockstep(likes, thresholds),
     )
@@ -101,10 +106,10 @@ def _signs(least: Thresholds) -> dict[str, str]:
     }
 
 
-def _accounts(user_rows: DataFrame) -> DataFrame:
+def _accounts(user_rows: DataFrame, rules: Rules | None) -> DataFrame:
     """Every `registered` id and, if it has a valid profile, its group of linked accounts."""
     registered = user_rows.selectExpr("id", "true AS registered").distinct()
-    groups = linked_accounts(valid_users(user_rows))
+    groups = linked_accounts(valid_users(user_rows, rules))
     return registered.join(groups, "id", "left").withColumnRenamed("id", "user_id")
 
 

@@ -45,6 +45,8 @@ def everything_hot(spark):
 @pytest.fixture(scope="session")
 def site_dir():
     """Three months of a small site."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
