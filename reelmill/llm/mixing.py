@@ -15,6 +15,7 @@ from reelmill.functions.sql import named
 from reelmill.llm.corpus import DOC, WORD, packed, unpacked, with_places
 from reelmill.operators.joins import lookup_join
 from reelmill.operators.skew import crowded_keys
+from reelmill.schemas import LONG, schema
 from reelmill.session import shuffle_partitions
 from reelmill.storage.scratch import Scratch
 
@@ -64,12 +65,11 @@ def plan_mix(
     sources = scratch.save(weighed.selectExpr("*", "double(greatest(given, 0)) AS weight")).rows
     targets = _with_targets(sources, rows.metrics["size"] if budget is None else budget, max_epochs)
 
-    quotas = (
-        lengths.rows.join(targets, "origin")
-        .selectExpr("origin.source", "size", "source_size", "target", "documents")
-        .selectExpr("*", "nullif(0L, 0L) AS epochs", "nullif(0L, 0L) AS extra")
+    per_length = lengths.rows.join(targets, "origin").select(
+        "origin.source", "size", "source_size", "target", "documents"
     )
-    fitted = scratch.save(quotas.groupBy("source").applyInArrow(_fit_source, quotas.schema)).rows
+    quotas = schema(per_length.schema, epochs=LONG, extra=LONG)
+    fitted = scratch.save(per_length.groupBy("source").applyInArrow(_fit_source, quotas)).rows
     length = ["origin", "size"]
     hot = crowded_keys(rows.rows, length, rows.count)
     with_quota = lookup_join(rows.rows, fitted.selectExpr("*", _ORIGIN), length, hot=hot)
@@ -133,8 +133,8 @@ def _bounded_knapsack(sizes: np.ndarray, counts: np.ndarray, budget: int) -> np.
 
 
 def _fit_source(lengths: pa.Table) -> pa.Table:
-    """Fill in a source's full `epochs` and, for each length, the `extra` documents."""
-    lengths = lengths.sort_by("size").drop_columns(["epochs", "extra"])
+    """Add a source's full `epochs` and, for each length, the `extra` documents."""
+    lengths = lengths.sort_by("size")
     target, source_size = lengths["target"][0].as_py(), lengths["source_size"][0].as_py()
     epochs, rest = divmod(round(target), source_size or 1)
     extra = fit_budget(lengths["size"].to_numpy(), lengths["documents"].to_numpy(), rest)

@@ -2,8 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmill.llm import decontamination, language, line_templates, mixing, neighbours
-from reelmill.llm import repeats, secrets, sharding, simhash, token_files
+from reelmill.llm import (
+    decontamination,
+    language,
+    line_templates,
+    mixing,
+    neighbours,
+    repeats,
+    secrets,
+    sharding,
+    simhash,
+    token_files,
+)
 from reelmill.llm.inputs import PIECE_VOCABULARY, WORD_TOKENIZER, table, tokenizer_file
 from reelmill.storage.scratch import Scratch, materialize
 

@@ -171,8 +171,10 @@ class _Tree:
                         del searches[number]
             for node in open_nodes.values():
                 node.left, half = len(self._nodes), node.shards // 2
-                self._nodes.append(_Node(node.first_shard, half, node.left))
-                self._nodes.append(_Node(node.first_shard + half, node.shards - half, node.left + 1))
+                self._nodes += [
+                    _Node(node.first_shard, half, node.left),
+                    _Node(node.first_shard + half, node.shards - half, node.left + 1),
+                ]
             self._depth += 1
 
     def _choose_dimensions(self, rows: DataFrame, nodes: dict[int, _Node]) -> dict[int, _Search]:
@@ -213,7 +215,8 @@ class _Tree:
 
     @property
     def _leaf(self) -> str:
-        left, dimension, cut = map(_array, zip(*((n.left, n.dimension, n.cut) for n in self._nodes)))
+        splits = [(node.left, node.dimension, node.cut) for node in self._nodes]
+        left, dimension, cut = map(_array, zip(*splits))
         step = f"int({left}[at]) + int(own[{dimension}[at]] > {cut}[at])"
         walk = f"aggregate(array_repeat(0, {self._depth}), 0, (at, level) -> {step})"
         return let(walk, own=self._key_array)

@@ -16,7 +16,6 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.functions.sql import named
 from reelmill.llm.corpus import DOC, packed, unpacked, with_findings
 from reelmill.operators.graph import connected_components
 from reelmill.operators.joins import lookup_join
@@ -123,8 +122,8 @@ def _groups(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame
         return pa.array(found, pa.int64())
 
     scratch = Scratch(docs.sparkSession, "simhash")
-    printed = docs.select(*named(doc=DOC), fingerprints(F.expr("binary(text)")).alias("fingerprint"))
-    prints = scratch.save(printed.distinct())
+    printed = docs.select(F.expr(DOC), fingerprints(F.expr("binary(text)")))
+    prints = scratch.save(printed.toDF("doc", "fingerprint").distinct())
     distinct = scratch.save(prints.rows.select("fingerprint").distinct())
     roots = connected_components(close_links(distinct, max_distance)).toDF("fingerprint", "root")
 

@@ -77,7 +77,8 @@ def test_a_tie_goes_to_the_first_language(spark, model):
 
 
 def test_odd_rows(odd_docs):
-    result = identify_languages(odd_docs, train_languages(odd_docs, tokenizer_file(PIECE_VOCABULARY)))
+    model = train_languages(odd_docs, tokenizer_file(PIECE_VOCABULARY))
+    result = identify_languages(odd_docs, model)
     found = sorted(row.lang_pred for row in result.collect())
     assert found == ["east"] + ["north"] * 6 + ["south"] + ["und"] * 4
     assert_other_columns_kept(result, replaced=["score"])

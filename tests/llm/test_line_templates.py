@@ -57,7 +57,8 @@ def test_names_and_numbers_become_fields(spark, everything_hot):
         return f"Posted by {prose(n, 6)}\n\n{n} {n * n}\n{prose(n, 12)}"
 
     def page(n):
-        return f"Posted by {prose(n, 1)} on {n}.3.2024 in the forum\n{body(n)}\n{n} people like it\r"
+        heading = f"Posted by {prose(n, 1)} on {n}.3.2024 in the forum"
+        return f"{heading}\n{body(n)}\n{n} people like it\r"
 
     docs = documents(spark, [(n, page(n)) for n in range(90)])
     templates = recurring_lines(docs).groupBy("template").count()

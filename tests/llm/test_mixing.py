@@ -57,7 +57,8 @@ def test_the_sample_corpus(spark, site_dir):
     assert len(result) == len(rows)
     for doc_id, text, _, source, _ in rows:
         row = result[doc_id]
-        assert (row.size, row.target) == (len(text.encode().split()), pytest.approx(targets[source]))
+        assert row.size == len(text.encode().split())
+        assert row.target == pytest.approx(targets[source])
         assert row.taken in {row.size * copies for copies in range(4)}
         taken[source] += row.taken
     assert taken == {source: round(target) for source, target in targets.items()}

@@ -7,7 +7,9 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from reelmill.llm import __main__ as command_line
 from tests.llm.support import CLASHING, assert_other_columns_kept, document_table, odd_rows, prose
+from tests.support import assert_rows
 
 
 def data_folder(folder, rows, items):
@@ -21,8 +23,8 @@ def data_folder(folder, rows, items):
 
 
 def test_planted_documents_go_and_clean_ones_are_mixed_and_sharded(spark, tmp_path):
-    languages, question = ["north", "south"], prose("question", 30)
-    clean = [(n, prose(n, 900 + n, languages[n % 2]), languages[n % 2], "abc"[n % 3]) for n in range(90)]
+    languages, question = enumerate(["north", "south"] * 45), prose("question", 30)
+    clean = [(n, prose(n, 900 + n, language), language, "abc"[n % 3]) for n, language in languages]
     planted = {
         "language_id": [(100, "404 - 500", "north", "a"), (101, None, None, None)],
         "simhash_near_dedup": [(102, *clean[4][1:]), (103, f"{clean[6][1]} ow", "north", "b")],
@@ -57,3 +59,10 @@ def test_odd_rows(spark, tmp_path):
 
 def test_no_documents(spark, tmp_path):
     assert corpus_pipeline.run(spark, data_folder(tmp_path, [], [])).isEmpty()
+
+
+def test_an_operator_is_run_from_the_command_line(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(command_line, "session_builder", lambda name: spark.builder)
+    folder = data_folder(tmp_path, [(1, prose(1)), (2, prose(2))], [(7, prose(2))])
+    command_line.main(["benchmark_contamination", folder, f"{folder}/result"])
+    assert_rows(spark.read.parquet(f"{folder}/result"), [(1, False, 0, None), (2, True, 13, 7)])

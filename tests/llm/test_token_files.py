@@ -40,7 +40,11 @@ def plain_ids(tokenizer, text, *end):
 
 
 @settings(deadline=None)
-@given(st.lists(st.integers(0, 40) | st.integers(0, 2**32 - 1)), st.integers(1, 40), st.floats(0, 100))
+@given(
+    some=st.lists(st.integers(0, 40) | st.integers(0, 2**32 - 1)),
+    times=st.integers(1, 40),
+    percentile=st.floats(0, 100),
+)
 def test_blocks_round_trip(some, times, percentile):
     values = np.array(some * times, np.uint32)
     data, index = encode_blocks(values, percentile)
@@ -79,8 +83,8 @@ def test_the_sample_corpus(spark, site_dir, tokenizer):
 def test_many_files_form_one_stream_and_unlisted_ones_are_ignored(spark, tmp_path):
     folder, path = tmp_path / "token files %20", tokenizer_file(BYTE_TOKENIZER)
     rows = [(n, prose(n, n % 50)) for n in range(300)]
-    sizes = {"file_tokens": 2000, "task_bytes": 15_000}
-    manifest = write_token_files(documents(spark, rows), str(folder), path, 50256, **sizes).collect()
+    docs, sizes = documents(spark, rows), {"file_tokens": 2000, "task_bytes": 15_000}
+    manifest = write_token_files(docs, str(folder), path, 50256, **sizes).collect()
     (folder / "tokens-left-by-a-lost-task.pfor").write_bytes(b"unfinished")
     plain = Tokenizer.from_file(path)
     stream = b"".join(plain_ids(plain, text, 50256) for _, text in rows)
