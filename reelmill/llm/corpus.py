@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from reelmill.operators.running import earlier, with_running
 
 # The `doc` by which results find their document. It is never null, and it tells apart different
-# texts that have the same id or none. Repeated rows are one document.
-DOC = "named_struct('id', bigint(doc_id), 'digest', xxhash64(text))"
+# texts that have the same id or none. Repeated rows are one document. The cast gives it the type
+# that it has when read back, without which a join could not share its shuffle with a grouping.
+DOC = "cast(struct(doc_id, xxhash64(text)) AS struct<id: bigint, digest: bigint>)"
 
 # A word, where nothing else is said: a run of anything but ASCII white space.
 WORD = r"r'[^\x20\x09-\x0D]+'"
@@ -17,7 +18,7 @@ WORD = r"r'[^\x20\x09-\x0D]+'"
 
 def texts_of(docs: DataFrame) -> DataFrame:
     """The `id`, `digest` and `text` of each row."""
-    return docs.selectExpr(f"{DOC} AS doc", "text").select("doc.*", "text")
+    return docs.selectExpr("bigint(doc_id) AS id", "xxhash64(text) AS digest", "text")
 
 
 def packed(docs: DataFrame, *expressions: str) -> DataFrame:

@@ -50,8 +50,8 @@ def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 3, max_distance: int = 3
 ) -> DataFrame:
     """Keep exactly one row of each group of `near_duplicate_groups`: one with its smallest id."""
-    leaders = _groups(docs, shingle_words, max_distance).where("doc = leader")
-    return unpacked(packed(docs).join(leaders, "doc", "left_semi").dropDuplicates(["doc"]))
+    leaders = _groups(docs, shingle_words, max_distance).where("doc = leader").select("doc")
+    return unpacked(packed(docs).dropDuplicates(["doc"]).join(leaders, "doc"))
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
