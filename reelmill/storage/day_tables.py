@@ -65,7 +65,7 @@ class DayTable:
                 f"{self.path} is past batch {batch_id}; "
                 "the job's progress folder does not belong to this table"
             )
-        if not self._files.exists(join(staged, COMPLETE)):
+        if is_new := not self._files.exists(join(staged, COMPLETE)):
             day = f"{floor_to('timestamp', DAY)} AS {DAY_COLUMN}"
             dated = rows.selectExpr(*self._columns.names, day, f"{apart_by or 0} AS lot")
             folders = [DAY_COLUMN, "lot"]
@@ -75,6 +75,9 @@ class DayTable:
             day, lot, name = file.split("/")
             moves[join(staged, file)] = join(self.path, day, f"{lot.removeprefix('lot=')}-{name}")
         self._files.move_all(moves)
+        if is_new:
+            for emptied in self._files.folders(staged):
+                self._files.remove(join(staged, emptied))
 
     def days(self) -> DataFrame:
         """Each day's number of `files`, their `bytes`, and a `signature` of their names."""
