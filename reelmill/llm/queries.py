@@ -9,7 +9,7 @@ from reelmill.llm import (
     mixing,
     neighbours,
     repeats,
-    secrets,
+    secret_scan,
     sharding,
     simhash,
     token_files,
@@ -77,10 +77,10 @@ def leaked_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
     def listed(spans: str) -> str:
         return f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
 
-    kinds = [form.kind for form in secrets.FORMS]
+    kinds = [form.kind for form in secret_scan.FORMS]
     counts = [f"bigint(size(filter(secrets, s -> s.kind = '{k}'))) AS n_{k}" for k in kinds]
     known = listed(f"filter(secrets, s -> s.kind IN {tuple(kinds)})")
-    return secrets.find_secrets(table(spark, sf_dir, "documents")).selectExpr(
+    return secret_scan.find_secrets(table(spark, sf_dir, "documents")).selectExpr(
         "doc_id", *counts, f"sha2({known}, 256) AS base_sha256", f"{listed('secrets')} AS spans"
     )
 
