@@ -9,6 +9,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.typing import DTypeLike
 
+# This keeps the memory and the steps that one word takes small, also in a text without spaces.
+MAX_WORD_LENGTH = 200
+
 
 class Words(NamedTuple):
     """Text `i` consists of the words `vocabulary[codes[offsets[i]:offsets[i + 1]]]`."""
@@ -60,7 +63,10 @@ def to_binary(items: np.ndarray, offsets: np.ndarray) -> pa.Array:
 
 
 def plain_words(texts: pa.Array, digits: bool) -> Words:
-    """The runs of letters, or of letters and digits, in lower case. A null text has none."""
+    """The runs of letters, or of letters and digits, in lower case. A null text has none.
+
+    A run of more than `MAX_WORD_LENGTH` characters counts as several words.
+    """
     wanted, is_wanted = (r"\pL\pM\pN", bytes.isalnum) if digits else (r"\pL\pM", bytes.isalpha)
     lower = pc.utf8_lower(texts.fill_null(""))
     # A pattern is slow where it matches often, so ASCII signs are blanked by a table instead.
@@ -69,7 +75,16 @@ def plain_words(texts: pa.Array, digits: bool) -> Words:
     )
     table = bytes(b if b > 127 or is_wanted(bytes([b])) else ord(" ") for b in range(256))
     blanked = to_binary(np.frombuffer(data.tobytes().translate(table), np.uint8), offsets)
-    trimmed = pc.ascii_trim_whitespace(blanked.view(pa.string()))
+    spaced = blanked.view(pa.string())
+    words = _split_at_spaces(spaced)
+    if pc.utf8_length(words.vocabulary).to_numpy().max(initial=0) <= MAX_WORD_LENGTH:
+        return words
+    full_word = f"[^ ]{{{MAX_WORD_LENGTH}}}"
+    return _split_at_spaces(pc.replace_substring_regex(spaced, full_word, r"\0 "))
+
+
+def _split_at_spaces(texts: pa.Array) -> Words:
+    trimmed = pc.ascii_trim_whitespace(texts)
     lists = pc.ascii_split_whitespace(pc.if_else(pc.equal(trimmed, ""), None, trimmed))
     encoded = lists.flatten().dictionary_encode()
     counts = pc.list_value_length(lists).fill_null(0).to_numpy()

@@ -102,7 +102,7 @@ def _overlaps(
     """Each contaminated `doc`, its smallest `item_id` and the most words `agreeing`."""
     spark = docs.sparkSession
     scratch = Scratch(spark, "contamination")
-    items = texts_of(benchmark.selectExpr("item_id AS doc_id", "text"))
+    items = _valid_texts(benchmark.selectExpr("item_id AS doc_id", "text"))
     needed = f"least(words, {overlap.window - overlap.substitutions})"
     seeds = scratch.save(
         items.mapInArrow(lambda batches: _seeds(batches, overlap, _OUTSIDE_ITEM), _SEED_ROWS)
@@ -120,7 +120,7 @@ def _overlaps(
         same="zip_with(context, expected, (ours, theirs) -> ours = theirs)",
     )
     overlaps = (
-        texts_of(docs)
+        _valid_texts(docs)
         .mapInArrow(likely_hits, _SEED_ROWS)
         .join(F.broadcast(seeds.rows) if seeds.count <= max_broadcast else seeds.rows, "seed")
         .selectExpr("*", f"explode(array({best_window})) AS agreeing")
@@ -131,6 +131,10 @@ def _overlaps(
     return scratch.save(overlaps).rows
 
 
+def _valid_texts(docs: DataFrame) -> DataFrame:
+    return texts_of(docs).withColumn("text", F.make_valid_utf8("text"))
+
+
 def _seeds(
     batches: Iterator[pa.RecordBatch],
     overlap: Overlap,

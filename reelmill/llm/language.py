@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from reelmill.functions.sql import each
 from reelmill.llm.arrays import owners, plain_words, slices
-from reelmill.llm.corpus import packed, unpacked
+from reelmill.llm.corpus import unpacked
 from reelmill.llm.segmentation import Lattice, PieceTrie, read_pieces
 from reelmill.storage.scratch import Scratch
 
@@ -55,7 +55,8 @@ def train_languages(docs: DataFrame, vocabulary_file: str, iterations: int = 2)
     letters teach nothing, and repeated rows count as often as they occur.
     """
     pieces = read_pieces(vocabulary_file)
-    labelled = docs.selectExpr("string(lang) AS lang", "text").where("lang IS NOT NULL")
+    columns = "string(lang) AS lang", "make_valid_utf8(text) AS text"
+    labelled = docs.where("lang IS NOT NULL").selectExpr(*columns)
     counted = labelled.mapInArrow(_count_words, "lang string, word string, times bigint")
     with Scratch(docs.sparkSession, "languages") as scratch:
         words = scratch.save(counted.groupBy("lang", "word").agg(*each("sum", "times"))).rows
@@ -97,8 +98,8 @@ def _judged(docs: DataFrame, model: LanguageModel) -> DataFrame:
             yield pa.concat_arrays([_verdicts(texts[part], known, trie) for part in parts])
 
     # Spark would otherwise copy the function into a later filter and score every text twice.
-    verdict = judged.asNondeterministic()("row.text")
-    return packed(docs).select("row", verdict.alias("verdict"))
+    verdict = judged.asNondeterministic()(F.make_valid_utf8("text"))
+    return docs.select(F.struct("*").alias("row"), verdict.alias("verdict"))
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -21,8 +21,8 @@ from reelmill.storage.scratch import Scratch
 
 WORD_COUNT = f"regexp_count(text, {WORD})"
 
-# Of a budget, about this much is left to the knapsack. The bulk is first shared among the lengths
-# in proportion, which bounds the knapsack's table and keeps the source's mix of lengths.
+# Of a budget, this much and twice the longest document are left to the knapsack. The bulk is first
+# shared among the lengths in proportion, which bounds the table and keeps the mix of lengths.
 _FITTED_TOKENS = 2**16
 
 # In a struct, the null source joins like any other.
@@ -48,7 +48,8 @@ def plan_mix(
 
     The sources share `budget`, by default the size of all documents, according to `weights`
     (`source`, `weight`). A target stops at `max_epochs` times its source's size, and the excess is
-    shared again. Each source's copies add up to the reachable size that is nearest to its target.
+    shared again. A source's copies miss its target only where whole documents do not fit, and
+    by at most half of its longest one.
 
     Null is a source like any other, and a source without a weight gets nothing. A null size is 0,
     and such rows come along only with full epochs. Repeated rows count separately. The same rows
@@ -89,7 +90,7 @@ def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
 
 def fit_budget(sizes: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
     """How many documents of each of the ascending sizes come nearest to `budget` together."""
-    total, bulk = int(sizes @ counts), max(budget - _FITTED_TOKENS, 0)
+    total, bulk = int(sizes @ counts), max(budget - _FITTED_TOKENS - 2 * int(sizes[-1]), 0)
     taken, offered, spent = np.zeros_like(counts), 0, 0
     # What rounding leaves over at one length is carried on to the shorter ones.
     for at in reversed(np.flatnonzero(sizes)):
@@ -113,14 +114,16 @@ def _bounded_knapsack(sizes: np.ndarray, counts: np.ndarray, budget: int) -> np.
 
     reachable = np.zeros(capacity + 1, bool)
     reachable[0] = True
-    last_bundle = np.zeros(capacity + 1, np.int32)
+    last_bundle, highest = np.zeros(capacity + 1, np.int32), 0
     # A mixed order favours neither short nor long documents.
     for number in np.random.RandomState(0).permutation(len(bundles)):
         if reachable[budget]:
             break
         at, count = bundles[number]
         weight = sizes[at] * count
-        new = np.flatnonzero(reachable[:-weight] & ~reachable[weight:]) + weight
+        highest += weight
+        in_reach = reachable[: highest + 1]
+        new = np.flatnonzero(in_reach[:-weight] & ~in_reach[weight:]) + weight
         reachable[new], last_bundle[new] = True, number
 
     totals = np.flatnonzero(reachable)

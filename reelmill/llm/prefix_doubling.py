@@ -21,7 +21,7 @@ from reelmill.storage.scratch import Scratch
 
 # So many bytes fit into an integer, and are their own rank.
 FIRST_DEPTH = 8
-# What one round keeps on disk for each position, at most about: pairs, answers and ranks.
+# What one step keeps on disk for each position, at most about: pairs, answers and ranks.
 DISK_BYTES_PER_POSITION = 32
 
 _UNIQUE = 0
@@ -39,7 +39,7 @@ def repeated_spans(pieces: DataFrame, size: int, length: int, scratch: Scratch)
     depth, saved = FIRST_DEPTH, None
     while depth < length:
         offset = min(depth, length - depth)
-        kind = _Reranking if depth + offset < length else _LastRound
+        kind = _Reranking if depth + offset < length else _LastStep
         sides = kind(depth, offset, rank_type, blocks)
         previous, saved = saved, scratch.save(exchange_keys(pieces, "id, start", blocks, sides))
         if previous:
@@ -97,8 +97,8 @@ def sort_pairs(first: np.ndarray, second: np.ndarray | int = 0) -> SortedPairs:
     return SortedPairs(order, starts, ordered[starts])
 
 
-class _Round:
-    """A round's pairs. Before it, a piece's `data` has a rank for each `depth` bytes in a row."""
+class _Step:
+    """The pairs of a step. Before it, a piece's `data` has a rank for each `depth` bytes."""
 
     remark: tuple[str, type]
 
@@ -128,7 +128,7 @@ class _Round:
         return keys, pairs, in_play, offsets_of(np.diff(before) - lost)
 
 
-class _Reranking(_Round):
+class _Reranking(_Step):
     """Replace each pair by a new rank."""
 
     remark = ("alone", np.bool_)
@@ -158,7 +158,7 @@ class _Reranking(_Round):
         return pairs.spread(ranks)
 
 
-class _LastRound(_Round):
+class _LastStep(_Step):
     """Equal pairs are now equal strings of the full length: find the first document of each."""
 
     remark = ("id", np.int64)

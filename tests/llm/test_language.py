@@ -70,6 +70,13 @@ def test_the_whole_text_decides_whatever_its_case_or_label(spark, model):
     assert_rows(drop_unidentified(docs, model, 0.0).select("doc_id"), [(1,), (2,)])
 
 
+def test_a_text_without_spaces_and_one_cut_inside_a_character(spark, model):
+    endless = documents(spark, [(1, prose("d", 5, "south").replace(" ", "") * 30_000)])
+    cut = documents(spark, [(2, prose("e", 9, "east"))])
+    docs = endless.select("text").union(cut.selectExpr("string(substring(binary(text), 2))"))
+    assert_rows(identify_languages(docs, model).select("lang_pred"), [("south",), ("east",)])
+
+
 def test_a_tie_goes_to_the_first_language(spark, model):
     twins = model._replace(languages=["a", "b"], counts=model.counts[:, [0, 0]])
     found = identify_languages(documents(spark, [(1, "some words")]), twins)

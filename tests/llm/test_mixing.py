@@ -50,6 +50,10 @@ def test_a_huge_budget_is_met_exactly_and_from_all_lengths_alike():
     assert taken / counts == pytest.approx(1 / 3, rel=0.01)
 
 
+def test_short_documents_do_not_crowd_out_a_giant_that_fits_better():
+    assert fit_budget(np.array([10, 10**6]), np.array([10**4, 1]), 900_000).tolist() == [0, 1]
+
+
 def test_the_sample_corpus(spark, site_dir):
     rows = stored(site_dir, "documents")
     targets, taken = expected_targets(rows), Counter()
