@@ -189,3 +189,10 @@ def test_a_clock_set_back_neither_blocks_nor_doubles_a_load(spark, lake, monkeyp
         land(folders.landing, {f"{n}.jsonl": record for n, record in enumerate(records)})
         loaded = load_events_by_file(spark, folders, files_per_batch=2)
     assert_rows(loaded.core, likes)
+
+
+def test_a_backlog_of_large_and_hidden_files_matches_the_brute_force(spark, site_dir, tmp_path):
+    files = dict(ask(site_dir, "FROM event_backlog"))
+    land(tmp_path, files)
+    events = read_event_files(spark, str(tmp_path), large_file_bytes=200_000, braces_per_chunk=500)
+    assert_rows(events, brute_force.file_events(files))
