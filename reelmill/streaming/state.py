@@ -1,15 +1,25 @@
-"""Keep something per key in a stream's state store, so that a batch reads only its own keys."""
+"""Keep something per key in a stream's state store, where a batch finds it without a scan."""
 
+import json
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import StructType
 
+from reelmill.session import shuffle_partitions
+from reelmill.storage.filesystem import FileSystem
+from reelmill.streaming.runner import StreamJob
+
 # From a key, its stored value or None, and its new rows: the value to store and the rows to emit.
-Update = Callable[[object, tuple | None, list[tuple]], tuple[tuple, list[tuple]]]
+Update = Callable[[int, list | None, list[list]], tuple[list, list[tuple]]]
+
+# Spark's call for one entry of the state takes as long as reading hundreds of keys from it, so
+# keys share entries.
+_ENTRIES_PER_PARTITION = 128
 
 
 def latest_in_task(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -28,20 +38,34 @@ def latest_in_task(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     return rows.mapInArrow(thinned, rows.schema)
 
 
-def update_by_key(
-    rows: DataFrame, key: str, update: Update, stored: StructType, output: StructType
-) -> DataFrame:
+def update_by_key(rows: DataFrame, update: Update, output: StructType, job: StreamJob) -> DataFrame:
     """The rows that `update` emits for each key of each batch. Needs update mode.
 
-    `update` gets the rows without their key, which must be the first column.
+    The key is the first column, and `update` gets the rows without it. Values are stored as JSON.
     """
 
-    def step(keys, frames, state):
-        new = [tuple(row[1:]) for frame in frames for row in frame.to_numpy(object)]
-        value, emitted = update(keys[0], state.getOption, new)
-        state.update(value)
-        if emitted:
-            yield pd.DataFrame(emitted, columns=output.names, dtype=object)
+    def step(entry, frames, state):
+        values = json.loads(state.get[0]) if state.exists else {}
+        new, emitted = defaultdict(list), []
+        for frame in frames:
+            for key, *row, _ in frame.to_numpy(object).tolist():
+                new[key].append(row)
+        for key, own in new.items():
+            values[str(key)], results = update(key, values.get(str(key)), own)
+            emitted += results
+        state.update((json.dumps(values),))
+        yield pd.DataFrame(emitted, columns=output.names, dtype=object)
+
+    entry = f"pmod(xxhash64({rows.columns[0]}), {_entry_count(rows.sparkSession, job)}) AS entry"
+    by_entry, forever = rows.selectExpr("*", entry).groupBy("entry"), GroupStateTimeout.NoTimeout
+    return by_entry.applyInPandasWithState(step, output, "values string", "update", forever)
+
 
-    forever = GroupStateTimeout.NoTimeout
-    return rows.groupBy(key).applyInPandasWithState(step, output, stored, "update", forever)
+def _entry_count(spark: SparkSession, job: StreamJob) -> int:
+    """It follows the partitions of the state and, like them, is fixed at the first start."""
+    path = job.path("state_entries")
+    files = FileSystem(spark, path)
+    if not files.exists(path):
+        partitions = job.state_partitions or shuffle_partitions(spark)
+        files.create_text(path, str(_ENTRIES_PER_PARTITION * partitions))
+    return int(files.read_text(path))

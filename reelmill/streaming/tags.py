@@ -1,7 +1,6 @@
 """Tag tables that follow a stream of delivered event rows, in which edits come in any order."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import ArrayType, BooleanType
 
 from reelmill.domain.events import (
     IS_LIKE,
@@ -28,8 +27,6 @@ from reelmill.streaming.state import latest_in_task, update_by_key
 VIDEO_TAGS = schema(video_id=LONG, tag_count=LONG, tags=TEXT, last_edit=LONG, batch_id=LONG)
 CATEGORY_LIKES = schema(category=TEXT, count=LONG)
 
-_LAST_MENTIONS = schema(mentions=ArrayType(schema(tag=TEXT, time=LONG, removed=BooleanType())))
-
 # Stored events lie on shelves: tag events on one of their own, and likes on that of their week.
 # Likes dated beyond the last week, by wrong clocks, share its shelf.
 _EDIT_SHELF, _LAST_WEEK = -1, 5_000
@@ -41,17 +38,17 @@ def video_tags(event_rows: DataFrame, job: StreamJob) -> LiveTable:
     """Keep each video's current tags; `batch_id` tells which batch last touched the video.
 
     The stream's state holds the deciding mention of each tag of a video, which is all it takes to
-    place a late edit. A batch reads and writes only the videos that it touches.
+    place a late edit. A batch looks up the videos that it touches and stores only their tags.
     """
 
-    def edited(video_id: int, stored: tuple | None, mentions: list[tuple]) -> tuple:
+    def edited(video_id: int, stored: list | None, mentions: list[list]) -> tuple:
         last = {}
-        for tag, *edit in [*(stored[0] if stored else []), *mentions]:
+        for tag, *edit in (stored or []) + mentions:
             last[tag] = max(edit, last.get(tag, edit))
         tags = sorted(tag for tag, (_, removed) in last.items() if tag is not None and not removed)
         listed, last_edit = TAG_SEPARATOR.join(tags) if tags else None, max(last.values())[0]
-        kept = [(tag, *edit) for tag, edit in last.items()]
-        return (kept,), [(video_id, len(tags), listed, last_edit)]
+        kept = [[tag, *edit] for tag, edit in last.items()]
+        return kept, [(video_id, len(tags), listed, last_edit)]
 
     newest = Merge.latest(VIDEO_TAGS.names, ["video_id"], ["batch_id"])
     path = job.path("video_tags")
@@ -65,7 +62,7 @@ def video_tags(event_rows: DataFrame, job: StreamJob) -> LiveTable:
     edits = valid_events(event_rows).where(IS_TAG_EVENT)
     mentions = edits.selectExpr("video_id", tag, "timestamp", f"{IS_REMOVAL} AS removed")
     deciding = latest_in_task(mentions, ["video_id", "tag"], ["timestamp", "removed"])
-    videos = update_by_key(deciding, "video_id", edited, _LAST_MENTIONS, VIDEO_TAGS[:-1])
+    videos = update_by_key(deciding, edited, VIDEO_TAGS[:-1], job)
     return LiveTable(job.start(videos, "update", store), table)
 
 

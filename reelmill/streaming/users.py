@@ -16,7 +16,7 @@ USER_STATS = schema(user_id=LONG, fname=TEXT, lname=TEXT, likes_count=LONG, comm
 SUBSCRIBER_COUNTS = schema(country=TEXT, subscription=TEXT, users=LONG)
 
 # What decides between versions of a user, in order, as far as it can change the user's group.
-_VERSION = schema(time=LONG, fname=TEXT, lname=TEXT, email=TEXT, country=TEXT, subscription=TEXT)
+_VERSION = ["time", "fname", "lname", "email", "country", "subscription"]
 _GROUP = slice(-2, None)
 
 
@@ -55,19 +55,19 @@ def subscriber_counts(user_rows: DataFrame, job: StreamJob) -> LiveTable:
     group of the stored one and joins another, and a batch stores only the sums of these moves.
     """
 
-    def moved(user_id: int, stored: tuple | None, versions: list[tuple]) -> tuple:
-        latest = max([*versions, tuple(stored or ())])
+    def moved(user_id: int, stored: list | None, versions: list[list]) -> tuple:
+        latest = max([*versions, stored or []])
         moves = [(latest, 1), (stored, -1)] if stored else [(latest, 1)]
         return latest, [(*version[_GROUP], change) for version, change in moves]
 
-    summed = Merge.summing(_VERSION.names[_GROUP], "users")
+    summed = Merge.summing(_VERSION[_GROUP], "users")
     path = job.path("subscriber_counts")
     counts = VersionedTable(user_rows.sparkSession, path, SUBSCRIBER_COUNTS, merge=summed)
 
     def store(moves: DataFrame, batch_id: int) -> None:
         append_batch(counts, summed(moves), batch_id)
 
-    timed = valid_users(user_rows).selectExpr("id", f"{UPDATED_EPOCH} AS time", *_VERSION.names[1:])
-    newest = latest_in_task(timed, ["id"], _VERSION.names)
-    moves = update_by_key(newest, "id", moved, _VERSION, SUBSCRIBER_COUNTS)
+    timed = valid_users(user_rows).selectExpr("id", f"{UPDATED_EPOCH} AS time", *_VERSION[1:])
+    newest = latest_in_task(timed, ["id"], _VERSION)
+    moves = update_by_key(newest, moved, SUBSCRIBER_COUNTS, job)
     return LiveTable(job.start(moves, "update", store), counts)
