@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from reelmill.llm.vantage_tree import VantageTree, build_tree, search_tree
 
-# A shard, and a block of queries, holds about so many numbers.
-SHARD_COMPONENTS = 2**20
-BLOCK_COMPONENTS = 2**17
+# A shard, and a block of queries, holds about so many numbers. Each is sent to all of the others,
+# which costs least when they are equally large.
+SHARD_COMPONENTS = BLOCK_COMPONENTS = 2**20
 LEAF_SIZE = 256
 
 _INDEX = "id bigint, vector array<double>, width int, shard int, vantage bigint, radius double"
