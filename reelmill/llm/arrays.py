@@ -42,7 +42,10 @@ def slices(texts: pa.Array, size: int) -> Iterator[slice]:
     """Consecutive rows in groups that hold about `size` bytes, or one longer text."""
     starts = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy())[:-1]
     cuts = np.flatnonzero(changes(starts // size)).tolist()
-    return (slice(start, end) for start, end in pairwise([*cuts, len(texts)]))
+    for start, end in pairwise([*cuts, len(texts)]):
+        yield slice(start, end)
+    # A worker outlives its task, and would keep the memory that the slices needed.
+    pa.default_memory_pool().release_unused()
 
 
 def from_binary(column: pa.Array | pa.ChunkedArray, kind: DTypeLike) -> tuple[np.ndarray, ...]:

@@ -26,7 +26,7 @@ UNDETERMINED = "und"
 MAX_LANGUAGES = 500
 
 _PSEUDO_COUNT = 0.05
-_TEXT_BYTES = 2**24
+_TEXT_BYTES = 2**23
 # A lattice is built over so many bytes of words, divided by the number of models.
 _LATTICE_CELLS = 2**19
 
