@@ -3,6 +3,9 @@
 A text's probability is the sum over all its segmentations. No piece spans two words, so that sum
 is a product over words, and both training and scoring segment a word once however often it occurs.
 Case, digits and punctuation are ignored.
+
+The learned languages compete with an untrained model, in which all pieces are equally likely. It
+wins on other languages and on random letters, which is how those get a low score.
 """
 
 from collections.abc import Iterator
@@ -26,6 +29,12 @@ UNDETERMINED = "und"
 MAX_LANGUAGES = 500
 
 _PSEUDO_COUNT = 0.05
+# The share of texts that is expected to be in none of the learned languages.
+_UNKNOWN_TEXTS = 0.01
+# Words start in any language, so this is the one thing that the untrained model knows.
+_SPACES_PER_PIECE = 0.1
+# The share of a text's words that may come from any model: names, quotations, code.
+_BORROWED_WORDS = 0.01
 _TEXT_BYTES = 2**23
 # A lattice is built over so many bytes of words, divided by the number of models.
 _LATTICE_CELLS = 2**19
@@ -40,12 +49,16 @@ class LanguageModel(NamedTuple):
 
     @property
     def log_probabilities(self) -> np.ndarray:
-        smoothed = self.counts + _PSEUDO_COUNT
+        """A column for each language, and a last one for the untrained model."""
+        untrained = np.zeros(len(self.pieces))
+        untrained[self.pieces.index(b" ")] = _SPACES_PER_PIECE * _PSEUDO_COUNT * len(self.pieces)
+        smoothed = np.column_stack([self.counts, untrained]) + _PSEUDO_COUNT
         return np.log(smoothed / smoothed.sum(axis=0))
 
     @property
     def log_priors(self) -> np.ndarray:
-        return np.log(self.counts.sum(axis=0) / self.counts.sum())
+        shares = self.counts.sum(axis=0) / self.counts.sum()
+        return np.log([*shares * (1 - _UNKNOWN_TEXTS), _UNKNOWN_TEXTS])
 
 
 def train_languages(docs: DataFrame, vocabulary_file: str, iterations: int = 2) -> LanguageModel:
@@ -71,9 +84,10 @@ def train_languages(docs: DataFrame, vocabulary_file: str, iterations: int = 2)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add the likeliest language as `lang_pred`, and its posterior probability as `score`.
+    """Add the likeliest learned language as `lang_pred`, and its posterior probability as `score`.
 
-    Only the text is looked at, and all of it. Ties go to the first language in order. The result
+    Only the text is looked at, and all of it. A text that is mostly in no learned language scores
+    near 0, while a few foreign words do no harm. Ties go to the first language in order. The result
     is `und` with score 0 if the text is null or has no letter, or if the model knows no language.
     """
     return unpacked(_judged(docs, model), lang_pred="verdict.language", score="verdict.score")
@@ -146,19 +160,30 @@ def _verdicts(texts: pa.Array, model: LanguageModel, trie: PieceTrie) -> pa.Stru
     if model.languages and has_letter.true_count:
         joint = _log_likelihoods(texts.filter(has_letter), model, trie) + model.log_priors
         judged = np.asarray(has_letter)
-        languages[judged] = np.array(model.languages, object)[joint.argmax(axis=1)]
-        scores[judged] = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
+        languages[judged] = np.array(model.languages, object)[joint[:, :-1].argmax(axis=1)]
+        scores[judged] = _shares(joint)[:, :-1].max(axis=1)
     fields = [pa.array(languages, pa.string()), pa.array(scores)]
     return pa.StructArray.from_arrays(fields, ["language", "score"])
 
 
 def _log_likelihoods(texts: pa.Array, model: LanguageModel, trie: PieceTrie) -> np.ndarray:
-    """A row per text and a column per language."""
+    """A row per text and a column per model, apart from a term that a row's models share."""
     vocabulary, codes, offsets = plain_words(texts, digits=False)
     log_probabilities = model.log_probabilities
-    parts = slices(vocabulary, _LATTICE_CELLS // len(model.languages))
-    by_word = np.concatenate(
-        [Lattice(vocabulary[part], trie).log_likelihoods(log_probabilities) for part in parts]
-    )
+    models = log_probabilities.shape[1]
+
+    def evidence(words: pa.Array) -> np.ndarray:
+        """Since any word may be borrowed, none can outweigh many others, however odd it is."""
+        own = _shares(Lattice(words, trie).log_likelihoods(log_probabilities))
+        return np.log((1 - _BORROWED_WORDS) * own + _BORROWED_WORDS / models)
+
+    parts = slices(vocabulary, _LATTICE_CELLS // models)
+    by_word = np.concatenate([evidence(vocabulary[part]) for part in parts])
     text_of = owners(offsets)
     return np.transpose([np.bincount(text_of, column[codes], len(texts)) for column in by_word.T])
+
+
+def _shares(logarithms: np.ndarray) -> np.ndarray:
+    """The numbers that have these logarithms, scaled so that each row adds up to 1."""
+    scaled = np.exp(logarithms - logarithms.max(axis=1, keepdims=True))
+    return scaled / scaled.sum(axis=1, keepdims=True)

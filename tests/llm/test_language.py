@@ -70,6 +70,17 @@ def test_the_whole_text_decides_whatever_its_case_or_label(spark, model):
     assert_rows(drop_unidentified(docs, model, 0.0).select("doc_id"), [(1,), (2,)])
 
 
+def test_other_languages_and_random_letters_are_rejected(spark, model):
+    # The sentences and the key are made up for the test.
+    foreign = ["Hyvää huomenta, tänään on kaunis päivä", "你好 今天天气很好", "qzx vbmk wqp jjkf xgvz"]
+    borrowing = f"{prose('f', 12)} {foreign[0]} {'qzxvbmkwqp' * 19}"
+    docs = documents(spark, enumerate([borrowing, *foreign]))
+    found = {row.doc_id: row for row in identify_languages(docs, model).collect()}
+    assert {row.lang_pred for row in found.values()} <= set(SYLLABLES)
+    assert found.pop(0).lang_pred == "north" and all(row.score < 0.01 for row in found.values())
+    assert_rows(drop_unidentified(docs, model, 0.5).select("doc_id"), [(0,)])
+
+
 def test_a_text_without_spaces_and_one_cut_inside_a_character(spark, model):
     endless = documents(spark, [(1, prose("d", 5, "south").replace(" ", "") * 30_000)])
     cut = documents(spark, [(2, prose("e", 9, "east"))])
@@ -79,7 +90,7 @@ def test_a_text_without_spaces_and_one_cut_inside_a_character(spark, model):
 
 def test_a_tie_goes_to_the_first_language(spark, model):
     twins = model._replace(languages=["a", "b"], counts=model.counts[:, [0, 0]])
-    found = identify_languages(documents(spark, [(1, "some words")]), twins)
+    found = identify_languages(documents(spark, [(1, prose("g", 80, "east"))]), twins)
     assert_rows(found.select("lang_pred", "score"), [("a", 0.5)])
 
 

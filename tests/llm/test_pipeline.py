@@ -26,7 +26,11 @@ def test_planted_documents_go_and_clean_ones_are_mixed_and_sharded(spark, tmp_pa
     languages, question = enumerate(["north", "south"] * 45), prose("question", 30)
     clean = [(n, prose(n, 900 + n, language), language, "abc"[n % 3]) for n, language in languages]
     planted = {
-        "language_id": [(100, "404 - 500", "north", "a"), (101, None, None, None)],
+        "language_id": [
+            (99, prose("unlearned", 200, "east"), None, "a"),
+            (100, "404 - 500", "north", "a"),
+            (101, None, None, None),
+        ],
         "simhash_near_dedup": [(102, *clean[4][1:]), (103, f"{clean[6][1]} ow", "north", "b")],
         "decontamination": [(104, f"{prose('other')} {question}", "north", "c")],
     }
