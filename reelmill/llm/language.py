@@ -169,7 +169,7 @@ def _verdicts(texts: pa.Array, model: LanguageModel, trie: PieceTrie) -> pa.Stru
 def _log_likelihoods(texts: pa.Array, model: LanguageModel, trie: PieceTrie) -> np.ndarray:
     """A row per text and a column per model, apart from a term that a row's models share."""
     vocabulary, codes, offsets = plain_words(texts, digits=False)
-    log_probabilities = model.log_probabilities
+    log_probabilities = model.log_probabilities.astype(np.float32)
     models = log_probabilities.shape[1]
 
     def evidence(words: pa.Array) -> np.ndarray:

@@ -102,7 +102,7 @@ class Lattice:
         self, origins: np.ndarray, sources: np.ndarray, targets: np.ndarray, models: np.ndarray
     ) -> np.ndarray:
         """For each node and model, the log of the summed probability of paths from its origin."""
-        totals = np.full((self._lasts[-1] + 1, models.shape[1]), -np.inf)
+        totals = np.full((self._lasts[-1] + 1, models.shape[1]), -np.inf, models.dtype)
         totals[origins] = 0.0
         # Edges that are equally long and equally far from their origins never share a target.
         distances = np.abs(sources - origins[self._stretches])
@@ -112,5 +112,11 @@ class Lattice:
         for start, end in pairwise([*np.flatnonzero(changes(steps[order])).tolist(), len(order)]):
             arriving = totals.take(sources[start:end], 0) + models.take(pieces[start:end], 0)
             reached = targets[start:end]
-            totals[reached] = np.logaddexp(totals.take(reached, 0), arriving)
+            totals[reached] = _log_sum(totals.take(reached, 0), arriving)
         return totals
+
+
+def _log_sum(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """`np.logaddexp`, made of functions that NumPy applies to several numbers at once."""
+    larger = np.maximum(one, other)
+    return larger + np.log(1 + np.exp(np.minimum(one, other) - larger))
