@@ -10,14 +10,16 @@ from collections.abc import Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reelmill.functions.sql import named
 from reelmill.llm.corpus import DOC, WORD, packed, unpacked, with_places
 from reelmill.operators.joins import lookup_join
+from reelmill.operators.running import earlier, with_running
 from reelmill.operators.skew import crowded_keys
 from reelmill.schemas import LONG, schema
 from reelmill.session import shuffle_partitions
-from reelmill.storage.scratch import Scratch
+from reelmill.storage.scratch import Scratch, materialize
 
 WORD_COUNT = f"regexp_count(text, {WORD})"
 
@@ -30,10 +32,17 @@ _ORIGIN = "struct(source) AS origin"
 
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
-    """Each `source`, by code point and null last, with the next `weight` of a repeating cycle."""
+    """Each `source`, by code point and null last, with the next `weight` of a repeating cycle.
+
+    There may be as many sources as web hosts, so ranges of them are numbered side by side.
+    """
+    sources = docs.select("source").distinct().repartitionByRange(F.asc_nulls_last("source"))
+    ordered = sources.selectExpr("*", "0 AS mix", "struct(source IS NULL AS last, source) AS name")
+    # Spark draws the ranges anew for every use, so they are stored before they are used twice.
+    ranged = materialize(ordered.withColumn("part", F.spark_partition_id()), "sources")
+    numbered = with_running(ranged, ["mix"], "name", True, "part", turn=earlier("sum", "1"))
     weights = f"array({', '.join(f'{float(weight)}D' for weight in cycle)})"
-    turn = f"(row_number() OVER (ORDER BY source NULLS LAST) - 1) % {len(cycle)}"
-    return docs.select("source").distinct().selectExpr("source", f"{weights}[{turn}] AS weight")
+    return numbered.selectExpr("source", f"{weights}[turn % {len(cycle)}] AS weight")
 
 
 def plan_mix(

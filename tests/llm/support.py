@@ -67,6 +67,9 @@ def stored(folder, name):
     return [tuple(row.values()) for row in table.to_pylist()]
 
 
+def physical_plan(result):
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def runs_python(result):
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    return any(word in plan for word in ("Python", "Pandas", "Arrow"))
+    return any(word in physical_plan(result) for word in ("Python", "Pandas", "Arrow"))

@@ -10,7 +10,14 @@ from hypothesis import strategies as st
 
 from reelmill.llm import queries
 from reelmill.llm.mixing import apply_mix, cyclic_weights, fit_budget, plan_mix
-from tests.llm.support import assert_other_columns_kept, documents, odd_rows, prose, stored
+from tests.llm.support import (
+    assert_other_columns_kept,
+    documents,
+    odd_rows,
+    physical_plan,
+    prose,
+    stored,
+)
 from tests.support import rows_of
 
 
@@ -80,6 +87,18 @@ def test_the_seed_alone_picks_among_many_documents_of_one_length(spark, everythi
     assert chosen(docs.repartition(5), 1) == first != chosen(docs, 2)
 
 
+def test_the_cycle_of_weights_goes_on_from_one_range_of_sources_to_the_next(spark):
+    sources = [*sorted(f"{first}{n}" for first in "aZé😀\uffff" for n in range(40)), None]
+    docs = documents(spark, [(n, "text", None, source) for n, source in enumerate(sources * 2)])
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        weights = cyclic_weights(docs, (1, 2, 3))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert rows_of(weights) == Counter((source, n % 3 + 1) for n, source in enumerate(sources))
+    assert "SinglePartition" not in physical_plan(weights)
+
+
 def test_odd_rows(odd_docs):
     plan = plan_mix(odd_docs, cyclic_weights(odd_docs, (1, 2, 3)))
     rows = plan.collect()
