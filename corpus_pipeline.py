@@ -18,8 +18,10 @@ from reelmill.llm.queries import SHARDS, SOURCE_WEIGHTS
 from reelmill.session import session_builder
 from reelmill.storage.scratch import Scratch
 
-# A document stays if one language is at least as likely as all the others together.
+# A document stays if one language is as likely as all others together, unknown ones included.
 MIN_LANGUAGE_SCORE = 0.5
+# One task writes a shard, so a larger corpus gets more shards rather than larger ones.
+SHARD_BYTES = 2**30
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,7 +49,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def assign_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add each row's `size`, `shard` and `slot`, by language, source and the shape of its text."""
     dimensions = [sharding.category("lang"), sharding.category("source"), *sharding.TEXT_SHAPE]
-    return sharding.shard_documents(docs, dimensions, shards=SHARDS)
+    return sharding.shard_documents(docs, dimensions, SHARD_BYTES, min_shards=SHARDS)
 
 
 STAGES = [

@@ -55,12 +55,14 @@ def shard_documents(
     dimensions: Sequence[str] = TEXT_SHAPE,
     target_bytes: int = 2**30,
     shards: int | None = None,
+    min_shards: int = 1,
     seed: int = 0,
 ) -> DataFrame:
     """Add each row's `size`, its `shard` from 0, and its `slot` there, gapless from 0.
 
     `dimensions` are numeric expressions, each scaled to its range. There are as many shards as it
-    takes to reach `target_bytes`, unless their number is given. Slots are in a seeded random order.
+    takes to reach `target_bytes` and at least `min_shards`, unless their number is given. Slots are
+    in a seeded random order.
 
     Equal texts with equal dimensions share a shard, unless together they outweigh the largest row
     and a median falls among them. Rows equal in id too always do. A value that is null or not
@@ -73,7 +75,7 @@ def shard_documents(
         points = scratch.save(docs.selectExpr(*located))
         summary = _extents("point", len(dimensions)) | {"largest": "max(size)"}
         whole = points.rows.agg(*named(**summary)).first()
-        shards = shards or max(1, math.ceil((whole.size or 0) / target_bytes))
+        shards = shards or max(min_shards, math.ceil((whole.size or 0) / target_bytes))
         tree = _Tree(whole.lows, whole.highs, shards)
         if points.count:
             tree.grow(points.rows, _PRECISION * whole.size / shards, whole.largest)

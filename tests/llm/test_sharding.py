@@ -4,6 +4,7 @@ import zlib
 from collections import defaultdict
 
 import pyarrow.parquet as pq
+import pytest
 
 from reelmill.llm import queries
 from reelmill.llm.sharding import category, shard_documents, write_shards
@@ -44,6 +45,12 @@ def test_a_grid_is_cut_into_quarters_of_the_target_size(spark):
     assert corners == [{(0, 0)}, {(0, 1)}, {(1, 0)}, {(1, 1)}]
 
 
+@pytest.mark.parametrize("rows, shards", [(100, 2), (300, 3)])
+def test_beyond_the_least_number_shards_follow_the_size_of_the_corpus(spark, rows, shards):
+    docs = documents(spark, [(n, f"{n:04}") for n in range(rows)])
+    assert_even(by_shard(shard_documents(docs, target_bytes=2000, min_shards=2)), shards)
+
+
 def test_a_huge_group_of_copies_is_split_and_small_ones_are_not(spark):
     rows = [(n, prose("copy", 10)) for n in range(500)]
     rows += [(n, prose(n // 2, 10)) for n in range(500, 1000)] + [(1000, prose("long", 40))]
