@@ -7,6 +7,8 @@ from tokenizers import Tokenizer
 
 # Enough for nearly all word occurrences of a language, in some 200 MB.
 _MAX_KNOWN_WORDS = 1_300_000
+# Longer runs, such as sentences of a script without spaces, seldom recur and are not kept.
+_MAX_KNOWN_BYTES = 48
 _CLOSING_SIGNS = b".,;:!?"
 _PROBE = "It's  a\tProbe, of 12 WORDS...\n(Größe: ΟΔΟΣ é x) end!?"
 
@@ -61,5 +63,6 @@ class _WordIds(dict):
         else:
             # Plain letters pass unchanged through the steps before the tokenizer's model.
             ids = packed_ids([piece.id for piece in self._pieces(word.decode())])
-        self[word] = ids
+        if len(word) <= _MAX_KNOWN_BYTES:
+            self[word] = ids
         return ids

@@ -1,5 +1,6 @@
 """Token ids come back from their files exactly as the tokenizer gave them."""
 
+import tracemalloc
 import zlib
 from collections import Counter
 from itertools import accumulate
@@ -66,6 +67,15 @@ def test_encoding_by_words_changes_no_id(tokenizer, by_words, parts):
     assert by_words("".join(parts).encode()) == plain_ids(tokenizer, "".join(parts))
 
 
+def test_texts_without_spaces_are_not_held_in_memory(tokenizer, by_words):
+    texts = [prose(n, 100).replace(" ", "") for n in range(100)]
+    tracemalloc.start()
+    same = [by_words(text.encode()) == plain_ids(tokenizer, text) for text in texts]
+    held, _ = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert all(same) and held < sum(map(len, texts)) / 2
+
+
 def test_a_tokenizer_that_keeps_white_space_is_not_run_by_words():
     with pytest.raises(ValueError, match="independently"):
         text_encoder(Path(tokenizer_file(BYTE_TOKENIZER)).read_text(), by_words=True)
