@@ -18,6 +18,9 @@ from reelmill.storage.scratch import Saved, Scratch
 _STEPS_PER_SAVE = 4
 _REWRITE_BELOW = 0.75
 
+EDGES_PER_BUCKET = 2_000_000
+_MAX_BUCKETS = 4_096
+
 
 def both_directions(edges: DataFrame, one: str, other: str) -> DataFrame:
     """Each row as it is, and again with its two ends swapped."""
@@ -61,17 +64,30 @@ def _star_steps(links: Saved) -> DataFrame:
     return hung.selectExpr("if(root = smallest, node, root) AS node", "smallest AS root")
 
 
-def k_core(edges: DataFrame, k: int, max_broadcast: int = MAX_BROADCAST_KEYS) -> DataFrame:
+def k_core(
+    edges: DataFrame,
+    k: int,
+    max_broadcast: int = MAX_BROADCAST_KEYS,
+    edges_per_bucket: int = EDGES_PER_BUCKET,
+) -> DataFrame:
     """For distinct undirected edges `a`, `b`: each `node` of the k-core and its `degree` in it.
 
     An iteration drops the nodes below `k` and lowers their neighbours' degrees; unless those nodes
     are very many, that takes a scan of the edges but no shuffle. The edges are written anew
-    whenever a quarter of them are gone, so later iterations scan fewer.
+    whenever a quarter of them are gone, so later iterations scan fewer. Once only a few nodes drop
+    at a time, the edges are filed in buckets by each end, and only those nodes' buckets are read.
     """
     scratch = Scratch(edges.sparkSession, "core")
+    stored, is_filed = scratch.save(edges.select("a", "b")), False
+    buckets = min(stored.count // edges_per_bucket + 1, _MAX_BUCKETS)
+
+    def bucket(node: str) -> str:
+        return f"pmod(xxhash64({node}), {buckets})"
 
     def save(degrees: DataFrame) -> Saved:
-        return scratch.save(degrees, weak=f"count_if(degree < {k})", ends="sum(degree)")
+        needed = f"collect_set(if(degree < {k}, {bucket('node')}, NULL))"
+        weak = f"count_if(degree < {k})"
+        return scratch.save(degrees, weak=weak, ends="sum(degree)", needed=needed)
 
     def ending_in(rows: DataFrame, end: str, nodes: DataFrame, count: int) -> DataFrame:
         ends = nodes.selectExpr(f"node AS {end}")
@@ -79,17 +95,22 @@ def k_core(edges: DataFrame, k: int, max_broadcast: int = MAX_BROADCAST_KEYS) ->
             return rows.join(F.broadcast(ends), end, "left_semi")
         return salted_join(rows, ends, [end], "left_semi")
 
-    stored = scratch.save(edges.select("a", "b"))
     nodes = save(both_directions(stored.rows, "a", "b").groupBy("a").count().toDF("node", "degree"))
     while weak_count := nodes.metrics["weak"]:
-        if nodes.metrics["ends"] / 2 <= _REWRITE_BELOW * stored.count:
+        if not is_filed and nodes.metrics["ends"] / 2 <= _REWRITE_BELOW * stored.count:
             remaining = stored.rows
             for end in ("a", "b"):
                 remaining = ending_in(remaining, end, nodes.rows, nodes.count)
             outdated, stored = stored, scratch.save(remaining)
             scratch.release(outdated)
-        weak = nodes.rows.where(f"degree < {k}")
-        cut = ending_in(both_directions(stored.rows, "a", "b"), "b", weak, weak_count)
+        arcs = stored.rows if is_filed else both_directions(stored.rows, "a", "b")
+        if not is_filed and 4 * len(nodes.metrics["needed"]) <= buckets:
+            filed = arcs.selectExpr("*", f"{bucket('b')} AS bucket").hint("rebalance", "bucket")
+            outdated, stored, is_filed = stored, scratch.save(filed, ["bucket"]), True
+            scratch.release(outdated)
+        if is_filed:
+            arcs = stored.rows.where(F.col("bucket").isin(nodes.metrics["needed"]))
+        cut = ending_in(arcs, "b", nodes.rows.where(f"degree < {k}"), weak_count)
         changes = nodes.rows.where(f"degree >= {k}").union(cut.selectExpr("a", "-1"))
         degrees = changes.groupBy("node").agg(*each("sum", "degree")).where("degree > 0")
         previous, nodes = nodes, save(degrees)

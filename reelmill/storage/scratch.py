@@ -5,6 +5,7 @@ A saved table cuts the lineage of an iterative job and, unlike a cache, outlives
 
 import tempfile
 import uuid
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -42,12 +43,13 @@ class Scratch:
     def path(self, name: str) -> str:
         return join(self.folder, name)
 
-    def save(self, rows: DataFrame, **metrics: str) -> Saved:
+    def save(self, rows: DataFrame, partition_by: Sequence[str] = (), **metrics: str) -> Saved:
         """Write `rows` and read them back. `metrics` are aggregates taken during the write."""
         name = uuid.uuid4().hex
         path = self._saved[name] = self.path(name)
         observation = Observation()
-        rows.observe(observation, *named(_rows="count(*)", **metrics)).write.parquet(path)
+        observed = rows.observe(observation, *named(_rows="count(*)", **metrics))
+        observed.write.parquet(path, partitionBy=list(partition_by) or None)
         measured = dict(observation.get)
         stored = self._spark.read.schema(rows.schema).parquet(path)
         return Saved(stored, name, measured.pop("_rows"), measured)

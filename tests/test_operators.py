@@ -1,5 +1,6 @@
 """The general operators, against plain Python on rows in which one key is hot."""
 
+import re
 from itertools import combinations, permutations
 from random import Random
 
@@ -241,6 +242,21 @@ def test_a_tail_is_peeled_off_the_core_node_by_node(spark, max_broadcast):
     assert_rows(graph.k_core(edges, 2, max_broadcast), [(1, 2), (2, 2), (3, 2)])
 
 
+def test_a_few_dropped_nodes_read_only_their_buckets_of_edges(spark, monkeypatch):
+    plans, salted = [], graph.salted_join
+
+    def recording(arcs, *arguments):
+        plans.append(arcs._jdf.queryExecution().executedPlan().toString())
+        return salted(arcs, *arguments)
+
+    monkeypatch.setattr(graph, "salted_join", recording)
+    edges = spark.createDataFrame([*combinations(range(6), 2), (5, 6), (6, 7)], "a long, b long")
+    core = graph.k_core(edges, 2, max_broadcast=0, edges_per_bucket=2)
+    assert_rows(core, [(node, 5) for node in range(6)])
+    assert len(plans) == 2
+    assert all(re.search(r"PartitionFilters: \[[^]]*bucket", plan) for plan in plans)
+
+
 def test_later_iterations_of_the_core_scan_fewer_edges(spark, monkeypatch):
     scanned, both_directions = [], graph.both_directions
 
