@@ -80,7 +80,7 @@ def shard_documents(
         if points.count:
             tree.grow(points.rows, _PRECISION * whole.size / shards, whole.largest)
 
-    assigned = packed(docs, *located).selectExpr("row", "doc", "size", f"{tree.shard} AS shard")
+    assigned = tree.with_shards(packed(docs, *located)).select("row", "doc", "size", "shard")
     blocks = math.ceil(4 * shuffle_partitions(spark) / shards)
     placed = with_places(assigned, ["shard"], seed, blocks)
     return unpacked(placed, size="size", shard="shard", slot="place")
@@ -94,13 +94,18 @@ def write_shards(sharded: DataFrame, folder: str) -> None:
 
 @dataclass
 class _Node:
-    """A range of shards. Rows go to node `left`, or the next if their key is above `cut`."""
+    """A range of shards. Rows whose key along `dimension` is above `cut` go to its second half."""
 
     first_shard: int
     shards: int
-    left: int
     dimension: int = 0
-    cut: int = 2**63 - 1
+    cut: int = -1
+
+    @property
+    def halves(self) -> tuple["_Node", "_Node"]:
+        """Of a single shard, the first half is empty."""
+        half = self.shards // 2
+        return _Node(self.first_shard, half), _Node(self.first_shard + half, self.shards - half)
 
 
 @dataclass
@@ -143,67 +148,68 @@ class _Search:
 
 
 class _Tree:
-    """A k-d tree over rows with a `size`, a `point` and a `tie`. A leaf leads to itself."""
+    """A k-d tree over rows with a `size`, a `point` and a `tie`.
+
+    The halves of a level's node n are the nodes 2n and 2n + 1 of the next. A step down is then
+    plain arithmetic, which Spark compiles.
+    """
 
     def __init__(self, lows: Sequence[float | None], highs: Sequence[float | None], shards: int):
-        self._nodes = [_Node(0, shards, left=0)]
-        self._depth = 0
+        self._leaves = [_Node(0, shards)]
+        self._steps: list[str] = []
         self._keys = [self._key(at, *ends) for at, ends in enumerate(zip(lows, highs))]
 
-    @property
-    def shard(self) -> str:
-        """A row's shard."""
-        return f"int({_array(node.first_shard for node in self._nodes)}[{self._leaf}])"
+    def with_shards(self, rows: DataFrame) -> DataFrame:
+        """Add each row's `shard`."""
+        shard = _of_node(leaf.first_shard for leaf in self._leaves)
+        return self._descended(rows).selectExpr(*rows.columns, f"int({shard}) AS shard")
 
     def grow(self, points: DataFrame, precision: float, largest: int) -> None:
-        """Split level by level until every leaf is one shard."""
-        while open_nodes := {
-            number: node
-            for number, node in enumerate(self._nodes)
-            if node.left == number and node.shards > 1
-        }:
-            # As a generator, the walk down the tree is not repeated wherever its result is used.
-            placed = f"inline(array(struct({self._leaf}, {self._key_array}))) AS (node, keys)"
-            rows = points.selectExpr("size", placed)
-            searches = self._choose_dimensions(rows, open_nodes)
+        """Split level by level until no leaf is more than one shard."""
+        while any(leaf.shards > 1 for leaf in self._leaves):
+            rows = self._descended(points)
+            searches = self._choose_dimensions(rows)
             while searches:
                 for number, histogram in self._histograms(rows, searches).items():
                     if (cut := searches[number].narrow(histogram, precision, largest)) is not None:
-                        open_nodes[number].cut = cut
+                        self._leaves[number].cut = cut
                         del searches[number]
-            for node in open_nodes.values():
-                node.left, half = len(self._nodes), node.shards // 2
-                self._nodes += [
-                    _Node(node.first_shard, half, node.left),
-                    _Node(node.first_shard + half, node.shards - half, node.left + 1),
-                ]
-            self._depth += 1
-
-    def _choose_dimensions(self, rows: DataFrame, nodes: dict[int, _Node]) -> dict[int, _Search]:
-        """Give each node that has rows its widest dimension, and begin the search along it."""
+            is_above = f"{self._split_key} > {_of_node(leaf.cut for leaf in self._leaves)}"
+            self._steps.append(f"2 * node + int({is_above})")
+            self._leaves = [half for leaf in self._leaves for half in leaf.halves]
+
+    def _descended(self, rows: DataFrame) -> DataFrame:
+        """Add each row's `keys`, and the number of its leaf as `node`."""
+        walking = rows.selectExpr("*", f"array({', '.join(self._keys)}) AS keys", "0 AS node")
+        # Behind a generator, the steps are not copied into every filter on their result.
+        for step in [*self._steps, "explode(array(node))"]:
+            walking = walking.selectExpr(*rows.columns, "keys", f"{step} AS node")
+        return walking
+
+    def _choose_dimensions(self, rows: DataFrame) -> dict[int, _Search]:
+        """Give each leaf that has rows to split its widest dimension, and begin its search."""
         extents = rows.groupBy("node").agg(*named(**_extents("keys", len(self._keys))))
         searches = {}
         for extent in extents.collect():
-            if node := nodes.get(extent.node):
+            if (leaf := self._leaves[extent.node]).shards > 1:
                 ends = list(zip(extent.lows, extent.highs))
                 widths = [(high >> _TIE_BITS) - (low >> _TIE_BITS) for low, high in ends]
-                node.dimension, half = widths.index(max(widths)), node.shards // 2
-                size, most = extent.size * half / node.shards, extent.rows - (node.shards - half)
-                searches[extent.node] = _Search(*ends[node.dimension], size, half, most)
+                leaf.dimension, half = widths.index(max(widths)), leaf.shards // 2
+                size, most = extent.size * half / leaf.shards, extent.rows - (leaf.shards - half)
+                searches[extent.node] = _Search(*ends[leaf.dimension], size, half, most)
         return searches
 
     def _histograms(self, rows: DataFrame, searches: dict[int, _Search]) -> dict[int, list[Row]]:
         """For each search, the bins of its range in order."""
         bins = max(_ALL_BINS // len(searches), _MIN_BINS)
         nothing = _Search(-1, -1, 0, 0, 0)
-        by_node = [searches.get(number, nothing) for number in range(len(self._nodes))]
-        key = f"keys[{_array(node.dimension for node in self._nodes)}[node]]"
-        low, high = _array(s.low for s in by_node), _array(s.high for s in by_node)
-        shift = _array(search.shift(bins) for search in by_node)
+        by_node = [searches.get(number, nothing) for number in range(len(self._leaves))]
+        low, high = _of_node(s.low for s in by_node), _of_node(s.high for s in by_node)
+        shift = _of_node(search.shift(bins) for search in by_node)
         bars = (
-            rows.selectExpr("node", "size", f"{key} AS key")
-            .where(f"key BETWEEN {low}[node] AND {high}[node]")
-            .groupBy("node", *named(bin=f"shiftright(key, int({shift}[node]))"))
+            rows.selectExpr("node", "size", f"{self._split_key} AS key")
+            .where(f"key BETWEEN {low} AND {high}")
+            .groupBy("node", *named(bin=f"shiftright(key, int({shift}))"))
             .agg(*named(low="min(key)", high="max(key)", size="sum(size)", rows="count(*)"))
         )
         histograms = defaultdict(list)
@@ -212,16 +218,9 @@ class _Tree:
         return histograms
 
     @property
-    def _key_array(self) -> str:
-        return f"array({', '.join(self._keys)})"
-
-    @property
-    def _leaf(self) -> str:
-        splits = [(node.left, node.dimension, node.cut) for node in self._nodes]
-        left, dimension, cut = map(_array, zip(*splits))
-        step = f"int({left}[at]) + int(own[{dimension}[at]] > {cut}[at])"
-        walk = f"aggregate(array_repeat(0, {self._depth}), 0, (at, level) -> {step})"
-        return let(walk, own=self._key_array)
+    def _split_key(self) -> str:
+        """A row's key along the dimension of its leaf."""
+        return f"keys[{_of_node(leaf.dimension for leaf in self._leaves)}]"
 
     @staticmethod
     def _key(dimension: int, low: float | None, high: float | None) -> str:
@@ -241,5 +240,10 @@ def _extents(array: str, length: int) -> dict[str, str]:
     return {"rows": "count(*)", "size": "sum(size)", "lows": lows, "highs": highs}
 
 
-def _array(values: Iterable[int]) -> str:
-    return f"array({', '.join(f'{value}L' for value in values)})"
+def _of_node(values: Iterable[int]) -> str:
+    """From a number for each node of a level, that of a row's `node`.
+
+    They are passed as one text that Spark folds into an array, since parsing a literal for each of
+    many thousands of nodes would take longer than the job.
+    """
+    return f"cast(split('{','.join(map(str, values))}', ',') AS array<bigint>)[node]"

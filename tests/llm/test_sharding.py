@@ -8,7 +8,14 @@ import pytest
 
 from reelmill.llm import queries
 from reelmill.llm.sharding import category, shard_documents, write_shards
-from tests.llm.support import assert_other_columns_kept, documents, prose, runs_python, stored
+from tests.llm.support import (
+    assert_other_columns_kept,
+    documents,
+    physical_plan,
+    prose,
+    runs_python,
+    stored,
+)
 from tests.support import rows_of
 
 
@@ -51,6 +58,13 @@ def test_beyond_the_least_number_shards_follow_the_size_of_the_corpus(spark, row
     assert_even(by_shard(shard_documents(docs, target_bytes=2000, min_shards=2)), shards)
 
 
+def test_a_deep_tree_is_even_and_its_cuts_are_constants_of_the_plan(spark):
+    docs = spark.range(6000).selectExpr("id AS doc_id", "lpad(id, 4, '0') AS text")
+    result = shard_documents(docs, ["doc_id % 77", "doc_id div 77"], shards=1500)
+    assert_even(by_shard(result), 1500)
+    assert "split(" not in physical_plan(result)
+
+
 def test_a_huge_group_of_copies_is_split_and_small_ones_are_not(spark):
     rows = [(n, prose("copy", 10)) for n in range(500)]
     rows += [(n, prose(n // 2, 10)) for n in range(500, 1000)] + [(1000, prose("long", 40))]
