@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from reelmill.functions.sql import named
 from reelmill.llm.arrays import owners, plain_words, slices
 from reelmill.llm.corpus import let, packed, texts_of, unpacked, with_findings
-from reelmill.operators.joins import counted_join
+from reelmill.operators.joins import counted_join, salted_join
+from reelmill.operators.skew import crowded_keys
 from reelmill.storage.scratch import Saved, Scratch
 
 # Benchmark seeds, at some 250 bytes each, are broadcast up to this counted number.
@@ -119,10 +120,9 @@ def _overlaps(
         f"array_max(transform(sequence(1, {overlap.lead + 1}), start -> {agreeing}))",
         same="zip_with(context, expected, (ours, theirs) -> ours = theirs)",
     )
+    hits = _valid_texts(docs).mapInArrow(likely_hits, _SEED_ROWS)
     overlaps = (
-        _valid_texts(docs)
-        .mapInArrow(likely_hits, _SEED_ROWS)
-        .join(F.broadcast(seeds.rows) if seeds.count <= max_broadcast else seeds.rows, "seed")
+        _with_items(hits, seeds, max_broadcast, scratch)
         .selectExpr("*", f"explode(array({best_window})) AS agreeing")
         .where("agreeing >= needed")
         .groupBy(*named(doc="struct(id, digest)"))
@@ -131,6 +131,15 @@ def _overlaps(
     return scratch.save(overlaps).rows
 
 
+def _with_items(hits: DataFrame, seeds: Saved, max_broadcast: int, scratch: Scratch) -> DataFrame:
+    """Join hits with the benchmark. A seed that very many documents share goes to many tasks."""
+    if seeds.count <= max_broadcast:
+        return hits.join(F.broadcast(seeds.rows), "seed")
+    saved = scratch.save(hits)
+    hot = crowded_keys(saved.rows, ["seed"], saved.count)
+    return salted_join(saved.rows, seeds.rows, ["seed"], hot=hot)
+
+
 def _valid_texts(docs: DataFrame) -> DataFrame:
     return texts_of(docs).withColumn("text", F.make_valid_utf8("text"))
 

@@ -2,11 +2,12 @@
 
 import random
 from collections import defaultdict
+from unittest.mock import patch
 
 import pytest
 import regex
 
-from reelmill.llm import queries
+from reelmill.llm import decontamination, queries
 from reelmill.llm.decontamination import Overlap, drop_contaminated, find_contamination
 from tests.llm.support import assert_other_columns_kept, documents, odd_rows, prose, stored
 from tests.support import assert_rows
@@ -66,6 +67,16 @@ def test_passages_with_replaced_words(spark, everything_hot, max_broadcast):
     assert_rows(result.select(VERDICT), expected)
 
 
+def test_a_passage_in_a_third_of_the_documents_is_spread_and_found_in_all(spark, everything_hot):
+    items = [(1, prose("quoted", 7)), (2, prose(10, 30))]
+    rows = [(n, f"{prose(n, 30)} {items[0][1] * (n % 3 == 0)}") for n in range(300)]
+    with patch.object(decontamination, "salted_join", wraps=decontamination.salted_join) as join:
+        docs = documents(spark, rows)
+        result = find_contamination(docs, benchmark(spark, items), max_broadcast=0)
+    assert max(join.call_args.kwargs["hot"].parts_by_hash.values()) > 2
+    assert_rows(result.select(VERDICT), brute_force(rows, items))
+
+
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="no mask finds"):
         Overlap(masks=("1111111",))
