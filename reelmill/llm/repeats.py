@@ -37,6 +37,8 @@ _SEGMENT = 2**16
 _ANCHORS_PER_PIECE = 16
 _LABELS = 255
 _MIN_WAVE_POSITIONS = 2**23
+# Rows equal in id and text meet in one task. Beyond so many bytes they are made one row first.
+_MAX_REPEATED_BYTES = 2**20
 
 
 def remove_repeats(
@@ -54,8 +56,7 @@ def remove_repeats(
     """
     if length <= FIRST_DEPTH:
         raise ValueError(f"repeats must be longer than {FIRST_DEPTH} bytes")
-    texts = texts_of(docs).where(f"id IS NOT NULL AND octet_length(text) >= {length}")
-    size = texts.selectExpr("coalesce(sum(octet_length(text)), 0)").first()[0]
+    texts, size = _texts_to_rank(docs, length)
     wave_positions = wave_positions or max(size // DISK_BYTES_PER_POSITION, _MIN_WAVE_POSITIONS)
 
     spark = docs.sparkSession
@@ -79,6 +80,18 @@ def remove_repeats(
     )
 
 
+def _texts_to_rank(docs: DataFrame, length: int) -> tuple[DataFrame, int]:
+    """The texts that can take part, with no row repeated beyond a task's means, and their bytes."""
+    texts = texts_of(docs).where(f"id IS NOT NULL AND octet_length(text) >= {length}")
+    counted = texts.groupBy("id", "digest", *named(size="bigint(octet_length(text))")).count()
+    total, distinct, most_repeated = counted.selectExpr(
+        "sum(size * count)", "sum(size)", "max(size * (count - 1))"
+    ).first()
+    if total and most_repeated > _MAX_REPEATED_BYTES:
+        return texts.distinct(), distinct
+    return texts, total or 0
+
+
 def _shared_pieces(texts: DataFrame, size: int, length: int, scratch: Scratch) -> Saved:
     """The pieces that may hold a repeat. One that an earlier document has too has no `data`."""
     starts = f"sequence(0L, length(bytes) - {length}, {_SEGMENT})"

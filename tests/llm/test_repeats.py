@@ -4,11 +4,12 @@ import hashlib
 import random
 import re
 from collections import Counter
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 
-from reelmill.llm import prefix_doubling, queries
+from reelmill.llm import prefix_doubling, queries, repeats
 from reelmill.llm.repeats import remove_repeats
 from tests.llm.support import assert_other_columns_kept, documents, odd_rows, prose, stored
 from tests.support import assert_rows
@@ -73,6 +74,14 @@ def test_texts_of_two_letters_in_many_blocks(spark, everything_hot, length, wave
     assert_like_brute_force(result, rows, length)
 
 
+def test_a_row_that_is_repeated_very_often_is_ranked_once(spark):
+    text = prose("repeated", 1000)
+    rows = [(1, text[500:700]), *[(2, text)] * 200, (2, text[:90]), (3, text[2000:2100])]
+    with patch.object(repeats, "exchange_keys", wraps=repeats.exchange_keys) as exchange:
+        assert_like_brute_force(remove_repeats(documents(spark, rows)), rows, 50)
+    assert exchange.call_args.args[0].count() == len(set(rows))
+
+
 def test_pairs_with_one_hash_stay_apart():
     first = np.array([1, 2, 1, 2], np.uint64)
     pairs = prefix_doubling.sort_pairs(first, -prefix_doubling.scrambled(first))
