@@ -1,8 +1,9 @@
 """Approximate nearest neighbours by inner product, from one vantage-point tree per shard.
 
-Vectors are dealt into shards by a hash, so copies of one vector crowd no shard. The index is a
-plain table that can be stored and searched again. A search meets each shard with each block of
-queries, both of bounded size, and keeps the best of what the shards return.
+Vectors are dealt into shards by a hash that includes their id, and a repeated row is stored once
+with its count, so no kind of copy crowds a shard. The index is a plain table that can be stored
+and searched again. A search meets each shard with each block of queries, both of bounded size, and
+keeps the best of what the shards return.
 """
 
 import math
@@ -12,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmill.functions.sql import named
 from reelmill.llm.vantage_tree import VantageTree, build_tree, search_tree
 
 # A shard, and a block of queries, holds about so many numbers. Each is sent to all of the others,
@@ -19,7 +21,8 @@ from reelmill.llm.vantage_tree import VantageTree, build_tree, search_tree
 SHARD_COMPONENTS = BLOCK_COMPONENTS = 2**20
 LEAF_SIZE = 256
 
-_INDEX = "id bigint, vector array<double>, width int, shard int, vantage bigint, radius double"
+_INDEX = """id bigint, times bigint, width int, shard int,
+    vector array<double>, vantage bigint, radius double, place bigint"""
 _FOUND = "query_id bigint, vec_id bigint, score double"
 
 
@@ -29,19 +32,24 @@ def build_index(
     """The trees over all rows of `vec_id` and `embedding`, as a table with one row per vector.
 
     Rows without an id take no part, nor do vectors that are null, empty or zero or that hold a
-    null or a number that is not finite. Repeated rows are indexed as often as they occur.
+    null or a number that is not finite. A repeated row has the `times` that it occurs.
     """
 
     def tree_rows(shard: pa.Table) -> pa.Table:
-        tree = build_tree(shard["id"].to_numpy(), _matrix(shard), leaf_size)
+        shard, places = shard.sort_by("id"), np.arange(len(shard))
+        tree = build_tree(places, _matrix(shard), leaf_size)
         bounds = np.arange(len(shard) + 1, dtype=np.int32) * tree.vectors.shape[1]
-        vectors = pa.ListArray.from_arrays(bounds, tree.vectors.ravel())
-        columns = [tree.ids, vectors, shard["width"], shard["shard"], tree.vantages, tree.radii]
-        names = ["id", "vector", "width", "shard", "vantage", "radius", "place"]
-        return pa.table([*columns, np.arange(len(shard))], names=names)
+        return (
+            shard.select(["id", "times", "width", "shard"])
+            .take(tree.ids)
+            .append_column("vector", pa.ListArray.from_arrays(bounds, tree.vectors.ravel()))
+            .append_column("vantage", [tree.vantages])
+            .append_column("radius", [tree.radii])
+            .append_column("place", [places])
+        )
 
     vectors, _ = _dealt(embeddings, "shard", shard_components)
-    return vectors.groupBy("width", "shard").applyInArrow(tree_rows, f"{_INDEX}, place bigint")
+    return vectors.groupBy("width", "shard").applyInArrow(tree_rows, _INDEX)
 
 
 def nearest_neighbours(
@@ -57,8 +65,9 @@ def nearest_neighbours(
     the exact neighbours; a larger one skips more of each tree and may miss some.
 
     Queries have the columns of embeddings and the same rows take no part. A query is compared with
-    vectors of its own width, except those with its id. Queries with one id share one ranking, in
-    which repeated rows appear as often as they occur. `index` is read twice, so store it first.
+    vectors of its own width, except those with its id. A repeated query is asked once, different
+    queries with one id share one ranking, and a repeated row of the index takes a rank each time
+    that it occurs. `index` is read twice, so store it first.
     """
     if relaxation < 1:
         raise ValueError("relaxation must be at least 1")
@@ -69,7 +78,9 @@ def nearest_neighbours(
             shard = shard.sort_by("place")
             ids, vantages, radii = (shard[name].to_numpy() for name in ("id", "vantage", "radius"))
             tree = VantageTree(ids, _matrix(shard), vantages, radii)
-            *found, _ = search_tree(tree, block["id"].to_numpy(), _matrix(block), count, relaxation)
+            best = search_tree(tree, block["id"].to_numpy(), _matrix(block), count, relaxation)
+            times = np.minimum(shard["times"].to_numpy()[best.places], count)
+            found = [np.repeat(column, times) for column in (best.queries, best.ids, best.scores)]
         return pa.table(found, names=["query_id", "vec_id", "score"])
 
     shards = (index.agg(F.max("shard")).first()[0] or 0) + 1
@@ -89,7 +100,7 @@ def nearest_neighbours(
 
 
 def _dealt(embeddings: DataFrame, name: str, components: int) -> tuple[DataFrame, int]:
-    """The usable vectors in groups of about so many components, and the number of groups."""
+    """The distinct usable rows in groups of about so many components, and the number of groups."""
     is_finite = "forall(vector, x -> coalesce(abs(x) < double('inf'), false))"
     usable = (
         embeddings.selectExpr("bigint(vec_id) AS id", "cast(embedding AS array<double>) AS vector")
@@ -97,7 +108,8 @@ def _dealt(embeddings: DataFrame, name: str, components: int) -> tuple[DataFrame
         .selectExpr("*", "size(vector) AS width")
     )
     groups = math.ceil((usable.agg(F.sum("width")).first()[0] or 1) / components)
-    return usable.selectExpr("*", f"int(pmod(xxhash64(id, vector), {groups})) AS {name}"), groups
+    counted = usable.groupBy(*usable.columns).agg(*named(times="count(*)"))
+    return counted.selectExpr("*", f"int(pmod(xxhash64(id, vector), {groups})) AS {name}"), groups
 
 
 def _matrix(rows: pa.Table) -> np.ndarray:

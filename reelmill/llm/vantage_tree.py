@@ -29,10 +29,11 @@ class VantageTree(NamedTuple):
 
 
 class Neighbours(NamedTuple):
-    """Found neighbours, and the number of query-vector pairs that were looked at."""
+    """Found neighbours with their places in the tree, and the number of pairs looked at."""
 
     queries: np.ndarray
     ids: np.ndarray
+    places: np.ndarray
     scores: np.ndarray
     compared: int
 
@@ -132,8 +133,9 @@ class _Best:
 
     def found(self) -> Neighbours:
         rows, ranks = np.nonzero(self._places >= 0)
-        ids = self._tree.ids[self._places[rows, ranks]]
-        return Neighbours(self._query_ids[rows], ids, self._scores[rows, ranks], self._compared)
+        places, scores = self._places[rows, ranks], self._scores[rows, ranks]
+        ids = self._tree.ids[places]
+        return Neighbours(self._query_ids[rows], ids, places, scores, self._compared)
 
 
 def _on_sphere(vectors: np.ndarray) -> np.ndarray:

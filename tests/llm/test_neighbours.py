@@ -61,6 +61,15 @@ def test_relaxation_trades_recall_for_comparisons():
     assert 100 * len(ids) > exact.compared > 2 * relaxed.compared > 2 * loose.compared
 
 
+def test_a_row_that_is_a_third_of_the_table_is_stored_and_asked_once(spark):
+    distinct = list(enumerate(np.random.default_rng(3).normal(size=(200, 4)).tolist()))
+    rows = distinct + distinct[:1] * 99 + distinct[1:2] * 2
+    index = build_index(embeddings(spark, rows), shard_components=200, leaf_size=4)
+    assert index.count() == len(distinct)
+    found = nearest_neighbours(index, embeddings(spark, rows), 30, relaxation=1)
+    assert_rows(found, brute_force(rows, distinct, 30))
+
+
 def test_odd_rows(spark):
     usable = [(1, [1.0, 0.0]), (2, [2.0, 1.0]), (2, [2.0, 1.0]), (3, [-1.0, 5.0])]
     unusable = [None, [], [0.0, -0.0], [1.0, None], [np.nan, 1.0], [np.inf, 1.0]]
