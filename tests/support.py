@@ -68,6 +68,12 @@ def make_unreadable(folder):
         file.write_bytes(b"damaged by the test")
 
 
+def bytes_read(spark):
+    """All bytes that a local session has read from files so far."""
+    counters = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
+    return sum(counter.getBytesRead() for counter in counters)
+
+
 def file_names(folder):
     """The sorted names of all files below a folder."""
     return sorted(path.name for path in Path(folder).rglob("*") if path.is_file())

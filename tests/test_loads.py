@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from reelmill.domain.users import user_rules
 from reelmill.domain.videos import video_rules
+from reelmill.functions.time import WEEK
 from reelmill.plans import users
 from reelmill.plans.daily_likes import refresh_daily_likes
 from reelmill.plans.full_load import load_videos
@@ -22,6 +23,7 @@ from tests.support import (
     USER_HEADER,
     VIDEO_HEADER,
     assert_rows,
+    bytes_read,
     csv_text,
     event,
     file_names,
@@ -275,3 +277,14 @@ def test_daily_likes_do_not_read_the_weeks_that_a_load_leaves_alone(spark, tmp_p
     make_unreadable(tmp_path / "counted_likes")
     later = refresh_daily_likes(frame(spark, [event("like", 864_000)], EVENT), str(tmp_path), 1)
     assert_rows(later, [(0, 1, 1, 0), (864_000, 1, 1, 1)])
+
+
+def test_a_load_of_likes_reads_as_much_after_thirty_loads_as_after_three(spark, tmp_path):
+    costs = []
+    for load_no in range(31):
+        likes = [event("like", load_no * WEEK + 1, user=n) for n in range(50)]
+        before = bytes_read(spark)
+        daily = refresh_daily_likes(frame(spark, likes, EVENT), str(tmp_path), load_no)
+        costs.append(bytes_read(spark) - before)
+    assert 0 < costs[30] <= 1.2 * costs[3]
+    assert_rows(daily, [(week * WEEK, 1, 50, 50 * (week == 30)) for week in range(31)])
