@@ -1,13 +1,14 @@
 """Flag accounts whose likes look automated or coordinated, as leads for a person to check.
 
-Groups are found by shared fingerprints and addresses, and by comparing an account with a bounded
-number of the others that liked a video at the same time.
+Groups are found by shared fingerprints and addresses, and among the accounts that liked the same
+videos at the same times.
 """
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from reelmill.analytics.gatherings import meeting_links
 from reelmill.analytics.network import linked_accounts
 from reelmill.domain.events import distinct_likes
 from reelmill.domain.users import valid_users
@@ -15,16 +16,12 @@ from reelmill.functions.sql import each, named, names_where
 from reelmill.functions.time import DAY, MINUTE
 from reelmill.operators.graph import connected_components
 from reelmill.operators.joins import salted_join
-from reelmill.operators.pairs import chunk_meetings, member_pairs
 from reelmill.operators.running import earlier, with_running
 from reelmill.operators.skew import HotKeys, apply_by_key, hot_keys, with_group_totals
 from reelmill.operators.validation import Rules
 from reelmill.session import run_together
 from reelmill.storage.scratch import Scratch, materialize
 
-# A crowd at one video is divided into circles of at most about so many accounts.
-_CIRCLE = 64
-
 
 @dataclass(frozen=True)
 class Thresholds:
@@ -143,25 +140,15 @@ def _lockstep(likes: DataFrame, thresholds: Thresholds) -> DataFrame:
 
 
 def _same_moments(likes: DataFrame, thresholds: Thresholds) -> DataFrame:
-    """Accounts `a`, `b` that liked enough different videos at about the same time.
+    """Links `a`, `b` that connect accounts that liked enough videos at about the same time.
 
-    Time slots overlap by half, so close likes share one. An account's circle in a crowd depends
-    on its id alone, so the members of a large ring meet the same fellows at every video.
+    Time slots overlap by half, so close likes share one.
     """
     slot = f"timestamp div {thresholds.lockstep_seconds}"
     moments = likes.selectExpr("user_id", "video_id", f"explode(array({slot} - 1, {slot})) AS slot")
-    circles = f"shiftleft(1L, int(ceil(log2(greatest(accounts / {_CIRCLE}, 1)))))"
-    gathering = f"struct(video_id, slot, pmod(xxhash64(user_id), {circles}) AS circle) AS gathering"
     shared = _with_company(moments.distinct(), ["video_id", "slot"]).where("accounts > 1")
-    none_hot = HotKeys(("gathering",), {})
-    meetings = chunk_meetings(shared.selectExpr("*", gathering), "gathering", "user_id", none_hot)
-    return (
-        member_pairs(meetings)
-        .groupBy(*named(a="least(one, other)", b="greatest(one, other)"))
-        .agg(*named(videos="count(DISTINCT gathering.video_id)"))
-        .where(f"videos >= {thresholds.lockstep_videos}")
-        .drop("videos")
-    )
+    visits = shared.selectExpr("user_id", "struct(accounts, video_id, slot) AS gathering")
+    return meeting_links(visits, thresholds.lockstep_videos)
 
 
 def _same_days(likes: DataFrame, thresholds: Thresholds) -> DataFrame:

@@ -72,3 +72,23 @@ def test_rings_are_found_despite_decoys_and_a_flash_crowd_is_not(spark, site_dir
     result = suspicious_like_activity(site.user_rows, events).where("reasons LIKE '%lockstep%'")
     flagged, members = {row.user_id for row in result.collect()}, set().union(*rings)
     assert len(flagged & members) >= 0.98 * max(len(flagged), len(members))
+
+
+def test_each_ring_is_found_whole_inside_crowds(spark):
+    # The first thousand ids crowd at video 0, the next at video 1, and so on up to video 4.
+    planted = [event("like", MIDNIGHT, user=id, video=id // 1_000) for id in range(5_000)]
+    rings = {
+        range(-3, 0): [0, 10, 11, 12],
+        range(-13, -10): [1, 2, 3, 4],
+        range(-30, -20): [0, 1, 20, 21],
+        range(-400, -100): [30, 31, 32, 33],
+    }
+    one_video_short = {range(-43, -40): [0, 1, 40], range(-53, -50): [1, 2, 3]}
+    for accounts, videos in (rings | one_video_short).items():
+        for id in accounts:
+            decoy = 1_000 - id
+            planted += likes(id, [*videos, decoy], lambda n: n * n)
+
+    result = suspicious_like_activity(frame(spark, [user(0)], USER), frame(spark, planted, EVENT))
+    expected = {id: ("lockstep", min(accounts)) for accounts in rings for id in accounts}
+    assert {row.user_id: (row.reasons, row.ring_id) for row in result.collect()} == expected
