@@ -20,6 +20,9 @@ from reelmill.storage.scratch import Saved, Scratch
 
 FIELD = "<*>"
 
+# Masking would leave nothing of such a line by which to tell it from unrelated ones.
+_IS_LITERAL = "forall(tokens, token -> token RLIKE '[0-9]')"
+
 
 @dataclass(frozen=True)
 class TemplateRules:
@@ -27,6 +30,7 @@ class TemplateRules:
 
     A token with a digit is a field from the start. Of a line's tokens, the most common ones in its
     leaf are kept: the share `similarity`, at least `min_tokens`, and all that tie with these.
+    A line made only of tokens with digits has a leaf to itself and keeps them all.
     """
 
     leading_tokens: int = 2
@@ -39,17 +43,19 @@ def recurring_lines(docs: DataFrame, rules: TemplateRules = TemplateRules()) ->
     """The `doc`, `number` from 0 and `template` of each line whose template recurs.
 
     It recurs if `min_documents` different texts have it, so copies of a document count once. Lines
-    end at line feeds. A blank line, or one made only of tokens with digits, has no template.
+    end at line feeds. A blank line has no template. One made only of tokens with digits is its
+    own template, so it recurs only with the very same tokens.
     """
     spark = docs.sparkSession
     often = f"texts >= {rules.min_documents}"
     count_texts = named(texts="count(DISTINCT doc.digest)")
+    shape = f"array_join(if({_IS_LITERAL}, tokens, {_masked('tokens')}), ' ')"
     with shuffles_released(spark), Scratch(spark, "templates") as scratch:
         lines = _parsed(docs, rules)
         leaves = scratch.save(lines.groupBy("leaf").agg(*count_texts).where(often).select("leaf"))
         candidates = scratch.save(
             counted_join(lines, leaves.rows, ["leaf"], "left_semi").selectExpr(
-                "doc", "number", "leaf", f"array_join({_masked('tokens')}, ' ') AS shape"
+                "doc", "number", "leaf", f"{shape} AS shape"
             )
         )
         shapes = scratch.save(candidates.rows.groupBy("leaf", "shape").agg(*count_texts))
@@ -90,8 +96,8 @@ def _parsed(docs: DataFrame, rules: TemplateRules) -> DataFrame:
     return (
         docs.selectExpr(f"{DOC} AS doc", "text")
         .selectExpr("doc", f"posexplode({tokenized}) AS (number, tokens)")
-        .where("exists(tokens, token -> token NOT RLIKE '[0-9]')")
-        .selectExpr("*", f"xxhash64(size(tokens), {leading}) AS leaf")
+        .where("size(tokens) > 0")
+        .selectExpr("*", f"xxhash64(size(tokens), if({_IS_LITERAL}, tokens, {leading})) AS leaf")
     )
 
 

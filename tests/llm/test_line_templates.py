@@ -13,17 +13,23 @@ from tests.support import assert_rows
 def brute_force(rows):
     """Each row's id, number of lines, dropped lines and remaining text."""
 
+    def is_literal(tokens):
+        return all(re.search("[0-9]", token) for token in tokens)
+
     def shape_of(line):
         tokens = re.findall(r"[^\x20\x09-\x0D]+", line)
+        if is_literal(tokens):
+            return tuple(tokens)
         return tuple("<*>" if re.search("[0-9]", token) else token for token in tokens)
 
     def cells(shape):
-        return [(len(shape), shape[:2], place, token) for place, token in enumerate(shape)]
+        leaf = shape if is_literal(shape) else shape[:2]
+        return [(len(shape), leaf, place, token) for place, token in enumerate(shape)]
 
     texts_with, support = defaultdict(set), Counter()
     for _, text, *_ in rows:
         for shape in map(shape_of, text.split("\n")):
-            if set(shape) - {"<*>"}:
+            if shape:
                 texts_with[shape].add(text)
     for shape, texts in texts_with.items():
         support.update(dict.fromkeys(cells(shape), len(texts)))
@@ -67,6 +73,21 @@ def test_names_and_numbers_become_fields(spark, everything_hot):
     assert_rows(drop_recurring_lines(docs).select("text"), [(body(n),) for n in range(90)])
 
 
+def test_lines_with_a_digit_in_every_token_go_only_if_repeated_exactly(spark, everything_hot):
+    # The address, the phone numbers and the footer are made up for the test.
+    footer = ["https://site.example/p1", "+1 202 555 0100", "2024-03-01", "©2024版权所有"]
+
+    def body(n):
+        in_four_texts = ["12:30"] if n < 4 else []
+        return "\n".join([f"+1 202 555 011{n}", "", " ", f"1 2 3 4 5 6 {n}", *in_four_texts])
+
+    pages = [(n, "\n".join([body(n), *footer])) for n in (0, 0, 1, 2, 3, 4)]
+    docs = documents(spark, pages)
+    assert_rows(recurring_lines(docs).select("template").distinct(), [(line,) for line in footer])
+    result = drop_recurring_lines(docs).select("doc_id", "text", "n_dropped")
+    assert_rows(result, [(n, body(n), len(footer)) for n, _ in pages])
+
+
 def test_only_different_texts_count_towards_recurring(spark):
     rows = [(n, "a copied text") for n in range(9)] + [(9, "a refrain\n" * 9)]
     rows += [(10, "Home"), (10, "x\nHome"), (None, "Home\ny\nHome"), (12, "Menu"), (13, "Menu\nz")]
