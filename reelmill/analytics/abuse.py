@@ -4,20 +4,21 @@ Groups are found by shared fingerprints and addresses, and among the accounts th
 videos at the same times.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from reelmill.analytics.gatherings import meeting_links
 from reelmill.analytics.network import linked_accounts
-from reelmill.domain.events import distinct_likes
+from reelmill.domain.events import IS_LIKE, distinct_likes
 from reelmill.domain.users import valid_users
 from reelmill.functions.sql import each, named, names_where
 from reelmill.functions.time import DAY, MINUTE
 from reelmill.operators.graph import connected_components
 from reelmill.operators.joins import salted_join
 from reelmill.operators.running import earlier, with_running
-from reelmill.operators.skew import HotKeys, apply_by_key, hot_keys, with_group_totals
+from reelmill.operators.skew import HotKeys, apply_by_key, hot_keys, spread, with_group_totals
 from reelmill.operators.validation import Rules
 from reelmill.session import run_together
 from reelmill.storage.scratch import Scratch, materialize
@@ -57,24 +58,24 @@ def suspicious_like_activity(
     `ring_id` is the smallest id of a group that the account acts with, null if it acts alone.
     `rules` say which profiles are valid.
     """
-    likes = materialize(distinct_likes(events), "likes")
-    hot = hot_keys(likes, ["user_id"])
-    accounts, rhythm, lockstep = run_together(
+    delivered = events.where(IS_LIKE)
+    hot = hot_keys(delivered, ["user_id"])
+    likes = materialize(_by_account(delivered, distinct_likes, hot), "likes")
+    scratch = Scratch(events.sparkSession, "accounts")
+    accounts, rhythm, variety, lockstep = run_together(
         events.sparkSession,
-        lambda: materialize(_accounts(user_rows, rules), "accounts"),
-        lambda: materialize(apply_by_key(likes, ["user_id"], _rhythm, hot), "rhythm"),
-        lambda: _lockstep(likes, thresholds),
-    )
-    per_video = likes.groupBy("user_id", "video_id").count()
-    spread = per_video.groupBy("user_id").agg(
-        *named(likes="sum(count)", videos="count(*)", most_per_video="max(count)")
+        lambda: scratch.save(_accounts(user_rows, rules)),
+        lambda: scratch.save(apply_by_key(likes, ["user_id"], _rhythm, hot)),
+        lambda: scratch.save(_by_account(likes, _variety, hot)),
+        lambda: _lockstep(likes, thresholds, hot),
     )
     signs = _signs(thresholds)
     return (
-        spread.join(rhythm, "user_id")
+        spread(rhythm.rows, ["user_id"], rhythm.count + variety.count + accounts.count)
+        .join(variety.rows, "user_id")
         .join(lockstep, "user_id", "left")
-        .join(_co_liked(likes, accounts, hot), "user_id", "left")
-        .join(accounts, "user_id", "left")
+        .join(_co_liked(likes, accounts.rows, hot), "user_id", "left")
+        .join(accounts.rows, "user_id", "left")
         .selectExpr(
             "user_id",
             f"{names_where(signs)} AS reasons",
@@ -110,6 +111,19 @@ def _accounts(user_rows: DataFrame, rules: Rules | None) -> DataFrame:
     return registered.join(groups, "id", "left").withColumnRenamed("id", "user_id")
 
 
+def _by_account(likes: DataFrame, job: Callable[[DataFrame], DataFrame], hot: HotKeys) -> DataFrame:
+    """Run a job that only aggregates within each account, in as many tasks as the likes need."""
+    return apply_by_key(likes, ["user_id"], lambda own, _: job(own), hot)
+
+
+def _variety(likes: DataFrame) -> DataFrame:
+    """Each account's `likes`, its different `videos`, and its most likes of one video."""
+    per_video = likes.groupBy("user_id", "video_id").count()
+    return per_video.groupBy("user_id").agg(
+        *named(likes="sum(count)", videos="count(*)", most_per_video="max(count)")
+    )
+
+
 def _rhythm(likes: DataFrame, is_hot: bool) -> DataFrame:
     """Each account's likes in its busiest minute and day, and how often one pause recurs."""
     seconds = likes.groupBy("user_id", "timestamp").count()
@@ -130,37 +144,41 @@ def _rhythm(likes: DataFrame, is_hot: bool) -> DataFrame:
     )
 
 
-def _lockstep(likes: DataFrame, thresholds: Thresholds) -> DataFrame:
+def _lockstep(likes: DataFrame, thresholds: Thresholds, hot: HotKeys) -> DataFrame:
     """Each account of a large enough group that acts together, with the group's smallest id."""
-    links = _same_moments(likes, thresholds).union(_same_days(likes, thresholds))
+    links = _same_moments(likes, thresholds, hot).union(_same_days(likes, thresholds, hot))
     followers = connected_components(links)
     members = followers.union(followers.select("root", "root").distinct()).toDF("user_id", "ring")
     rings = _with_company(members, ["ring"]).where(f"accounts >= {thresholds.lockstep_accounts}")
     return rings.selectExpr("user_id", "ring AS lockstep_ring")
 
 
-def _same_moments(likes: DataFrame, thresholds: Thresholds) -> DataFrame:
+def _same_moments(likes: DataFrame, thresholds: Thresholds, hot: HotKeys) -> DataFrame:
     """Links `a`, `b` that connect accounts that liked enough videos at about the same time.
 
     Time slots overlap by half, so close likes share one.
     """
     slot = f"timestamp div {thresholds.lockstep_seconds}"
-    moments = likes.selectExpr("user_id", "video_id", f"explode(array({slot} - 1, {slot})) AS slot")
-    shared = _with_company(moments.distinct(), ["video_id", "slot"]).where("accounts > 1")
+    moment = ["user_id", "video_id", f"explode(array({slot} - 1, {slot})) AS slot"]
+    moments = _by_account(likes, lambda own: own.selectExpr(*moment).distinct(), hot)
+    shared = _with_company(moments, ["video_id", "slot"]).where("accounts > 1")
     visits = shared.selectExpr("user_id", "struct(accounts, video_id, slot) AS gathering")
     return meeting_links(visits, thresholds.lockstep_videos)
 
 
-def _same_days(likes: DataFrame, thresholds: Thresholds) -> DataFrame:
+def _same_days(likes: DataFrame, thresholds: Thresholds, hot: HotKeys) -> DataFrame:
     """Links from each account `a` to the first, `b`, that liked the very same videos on a day."""
-    days = (
-        likes.selectExpr("user_id", f"timestamp div {DAY} AS day", "video_id")
-        .distinct()
-        .groupBy("user_id", "day")
-        .agg(*named(videos="count(*)", fingerprint="bit_xor(xxhash64(video_id))"))
-        .where(f"videos >= {thresholds.lockstep_videos}")
-    )
-    alike = _with_company(days, ["day", "videos", "fingerprint"])
+
+    def days(own: DataFrame) -> DataFrame:
+        return (
+            own.selectExpr("user_id", f"timestamp div {DAY} AS day", "video_id")
+            .distinct()
+            .groupBy("user_id", "day")
+            .agg(*named(videos="count(*)", fingerprint="bit_xor(xxhash64(video_id))"))
+            .where(f"videos >= {thresholds.lockstep_videos}")
+        )
+
+    alike = _with_company(_by_account(likes, days, hot), ["day", "videos", "fingerprint"])
     return alike.selectExpr("user_id AS a", "first_account AS b")
 
 

@@ -12,7 +12,7 @@ from reelmill.operators.graph import connected_components
 from reelmill.operators.joins import salted_join
 from reelmill.operators.pairs import chunk_meetings, member_pairs
 from reelmill.operators.ranking import top_per_group
-from reelmill.operators.skew import HotKeys, hot_keys, with_group_totals
+from reelmill.operators.skew import HotKeys, apply_by_key, hot_keys, spread, with_group_totals
 from reelmill.storage.scratch import Scratch, materialize
 
 # A gathering of more accounts is a crowd. That decides how links are found, never who is connected.
@@ -29,24 +29,32 @@ def meeting_links(visits: DataFrame, min_videos: int, crowd: int = CROWD_ACCOUNT
     """
     scratch = Scratch(visits.sparkSession, "gatherings")
     is_crowd = f"gathering.accounts > {crowd}"
-    saved = scratch.save(visits, in_crowds=f"count_if({is_crowd})")
+    partners = f"coalesce(sum(if({is_crowd}, 0, gathering.accounts - 1)), 0)"
+    saved = scratch.save(visits, in_crowds=f"count_if({is_crowd})", partners=partners)
+    in_crowds = saved.metrics["in_crowds"]
     small, crowded = saved.rows.where(f"NOT {is_crowd}"), saved.rows.where(is_crowd)
+    none_hot = HotKeys(("gathering",), {}, row_count=saved.count - in_crowds)
+    met = member_pairs(chunk_meetings(small, "gathering", "user_id", none_hot)).selectExpr(
+        "least(one, other) AS a", "greatest(one, other) AS b", "gathering.video_id"
+    )
     pairs = (
-        member_pairs(chunk_meetings(small, "gathering", "user_id", HotKeys(("gathering",), {})))
-        .groupBy(*named(a="least(one, other)", b="greatest(one, other)"))
-        .agg(*named(videos="collect_set(gathering.video_id)"))
+        spread(met, ["a", "b"], saved.metrics["partners"] // 2)
+        .groupBy("a", "b")
+        .agg(*named(videos="collect_set(video_id)"))
     )
     enough = f"size(videos) >= {min_videos}"
-    if not saved.metrics["in_crowds"]:
+    if not in_crowds:
         return pairs.where(enough).select("a", "b")
 
     pairs = scratch.save(pairs).rows
-    visitors = scratch.save(_visitors(crowded)).rows
+    busy = hot_keys(crowded, ["user_id"], in_crowds)
+    per_account = apply_by_key(crowded, ["user_id"], lambda own, _: _visitors(own), busy)
+    visitors = scratch.save(per_account).rows
     return (
         pairs.where(enough)
         .select("a", "b")
         .union(_confirmed(pairs.where(f"NOT {enough}"), crowded, visitors, min_videos))
-        .union(_by_crowds_alone(crowded, visitors, min_videos))
+        .union(_by_crowds_alone(crowded, visitors, min_videos, busy))
     )
 
 
@@ -89,7 +97,9 @@ def _confirmed(
     )
 
 
-def _by_crowds_alone(crowded: DataFrame, visitors: DataFrame, min_videos: int) -> DataFrame:
+def _by_crowds_alone(
+    crowded: DataFrame, visitors: DataFrame, min_videos: int, busy: HotKeys
+) -> DataFrame:
     """Links `a`, `b` that connect all accounts that were in the same crowds at enough videos.
 
     Each account is first tried against one with the same mask and one of each of its crowds, which
@@ -97,7 +107,7 @@ def _by_crowds_alone(crowded: DataFrame, visitors: DataFrame, min_videos: int) -
     unless their masks prove that they share too few crowds.
     """
     scratch = Scratch(crowded.sparkSession, "crowds")
-    visits = scratch.save(_without_largest(crowded, min_videos))
+    visits = scratch.save(_without_largest(crowded, min_videos, busy))
     if not visits.count:
         return visits.rows.selectExpr("user_id AS a", "user_id AS b")
 
@@ -128,15 +138,20 @@ def _by_crowds_alone(crowded: DataFrame, visitors: DataFrame, min_videos: int) -
     return groups.toDF("a", "b").union(further)
 
 
-def _without_largest(crowded: DataFrame, min_videos: int) -> DataFrame:
+def _without_largest(crowded: DataFrame, min_videos: int, busy: HotKeys) -> DataFrame:
     """The visits from which on, by size of crowd, an account still has `min_videos` videos.
 
     Of two accounts that met in crowds at so many videos, both keep the smallest of those crowds.
     """
-    peaks = crowded.groupBy("user_id", "gathering.video_id").agg(*each("max", "gathering"))
-    ranked = top_per_group(peaks, ["user_id"], "gathering DESC", min_videos)
+
+    def largest(own: DataFrame, is_hot: bool) -> DataFrame:
+        peaks = own.groupBy("user_id", "gathering.video_id").agg(*each("max", "gathering"))
+        return top_per_group(peaks, ["user_id"], "gathering DESC", min_videos)
+
+    ranked = apply_by_key(crowded, ["user_id"], largest, busy)
     last = ranked.where(f"rank = {min_videos}").selectExpr("user_id", "gathering AS last")
-    return salted_join(crowded, last, ["user_id"]).where("gathering <= last").drop("last")
+    bounded = salted_join(crowded, last, ["user_id"], hot=busy)
+    return bounded.where("gathering <= last").drop("last")
 
 
 def _shared_bits(one: str, other: str) -> str:

@@ -11,8 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.operators.skew import HotKeys, hot_keys
-from reelmill.session import is_broadcast_by_spark
+from reelmill.operators.skew import HotKeys, hot_keys, tasks_needed
+from reelmill.session import is_broadcast_by_spark, shuffle_partitions
 
 # Narrow rows are broadcast only up to this counted number, which is some tens of megabytes.
 MAX_BROADCAST_KEYS = 1_000_000
@@ -52,10 +52,11 @@ def salted_join(
         return facts.join(F.broadcast(lookup), keys, how)
     hot = _keys_to_spread(facts, lookup, keys, hot)
     if not hot:
-        return facts.join(lookup, keys, how)
+        return _in_enough_tasks(facts, keys, hot).join(lookup, keys, how)
     split = facts.selectExpr("*", f"int(pmod(xxhash64(*), {hot.parts})) AS _salt")
     repeated = lookup.selectExpr("*", f"explode(sequence(0, {hot.parts} - 1)) AS _salt")
-    return split.join(repeated, [*keys, "_salt"], how).drop("_salt")
+    salted = [*keys, "_salt"]
+    return _in_enough_tasks(split, salted, hot).join(repeated, salted, how).drop("_salt")
 
 
 def counted_join(
@@ -74,6 +75,13 @@ def counted_join(
     return lookup_join(facts, lookup, keys, how)
 
 
+def _in_enough_tasks(facts: DataFrame, keys: list[str], hot: HotKeys) -> DataFrame:
+    """Add tasks if the session's are too few for the facts. The join's other side follows."""
+    spark = facts.sparkSession
+    tasks = tasks_needed(spark, hot.row_count)
+    return facts.repartition(tasks, *keys) if tasks > shuffle_partitions(spark) else facts
+
+
 def _keys_to_spread(facts: DataFrame, lookup: DataFrame, keys: list[str], hot: Skew) -> HotKeys:
     if not isinstance(hot, HotKeys):
         hot = hot_keys(facts if hot is None else hot, keys)

@@ -8,7 +8,7 @@ and counts are added up inside the task before they are shuffled.
 from pyspark.sql import DataFrame
 
 from reelmill.functions.sql import named
-from reelmill.operators.skew import HotKeys, with_group_totals
+from reelmill.operators.skew import HotKeys, hot_keys, tasks_needed, with_group_totals
 from reelmill.session import shuffle_partitions
 
 CHUNK_SIZE = 256
@@ -50,6 +50,9 @@ def chunk_meetings(
     Groups of one member have no meeting. Guests meet the other members, but not each other.
     """
     members = memberships.selectExpr(group, member, f"{is_guest} AS is_guest")
+    hot = hot_keys(members, [group]) if hot is None else hot
+    spark = memberships.sparkSession
+    tasks = max(shuffle_partitions(spark), tasks_needed(spark, hot.row_count))
     sizes = {"hosts": "count_if(NOT is_guest)", "guests": "count_if(is_guest)"}
     # The chunks of guests are numbered from -1 downwards.
     chunk = f"if(is_guest, -1 - pmod(xxhash64({member}), guests), pmod(xxhash64({member}), hosts))"
@@ -65,7 +68,7 @@ def chunk_meetings(
         chunks.selectExpr("*", "explode(sequence(if(chunk < 0, 0, -guests), hosts - 1)) AS met")
         .selectExpr("*", "least(chunk, met) AS low", "greatest(chunk, met) AS high")
         # A meeting is few bytes but much work, so the number of tasks is not left to its size.
-        .repartition(shuffle_partitions(memberships.sparkSession), *meeting)
+        .repartition(tasks, *meeting)
         .groupBy(*meeting)
         .agg(
             *named(

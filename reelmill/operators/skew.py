@@ -8,7 +8,7 @@ from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmill.functions.sql import named
@@ -18,6 +18,10 @@ from reelmill.session import input_bytes, shuffle_partitions
 HOT_KEY_ROWS_SETTING = "spark.reelmill.hotKeyRows"
 HOT_KEY_ROWS = 50_000
 
+# The session setting for the number of rows that one task groups or sorts, and its default.
+TASK_ROWS_SETTING = "spark.reelmill.taskRows"
+TASK_ROWS = 400_000
+
 # Keys are counted on just enough rows to see a barely hot one this often.
 _SIGHTINGS = 200
 # All hot keys together are split into about this many parts per shuffle partition, at most.
@@ -25,15 +29,21 @@ _SIGHTINGS = 200
 _PARTS_PER_TASK = 4
 # An input is taken to have at least one row in so many bytes, when the size of a part is chosen.
 _BYTES_PER_ROW = 1_000
+# To use the session's shuffle partitions, the rows of one task are shared by at most so many.
+_MOST_SHARES = 16
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """For each hot value of `columns`, by its hash, the number of parts to split it into."""
+    """For each hot value of `columns`, by its hash, the number of parts to split it into.
+
+    `row_count` is about how many rows all keys have together, or 0 if they are few or not counted.
+    """
 
     columns: tuple[str, ...]
     parts_by_hash: Mapping[int, int]
     rows_per_part: int = HOT_KEY_ROWS
+    row_count: int = 0
 
     def __bool__(self) -> bool:
         return bool(self.parts_by_hash)
@@ -71,9 +81,10 @@ def hot_keys(
     """
     limit = _configured_limit(rows)
     if row_count is not None and row_count <= limit:
-        return HotKeys(tuple(keys), {}, limit)
+        return HotKeys(tuple(keys), {}, limit, row_count)
     at_least = input_bytes(rows) // _BYTES_PER_ROW if row_count is None else row_count
-    return _keys_above(rows, keys, max(limit, at_least // _most_parts(rows)), weight)
+    hot = _keys_above(rows, keys, max(limit, at_least // _most_parts(rows)), weight)
+    return hot if row_count is None else replace(hot, row_count=row_count)
 
 
 def crowded_keys(rows: DataFrame, keys: Sequence[str], row_count: int) -> HotKeys:
@@ -83,18 +94,21 @@ def crowded_keys(rows: DataFrame, keys: Sequence[str], row_count: int) -> HotKey
     """
     share = row_count // shuffle_partitions(rows.sparkSession)
     limit = max(share, min(_SIGHTINGS, _configured_limit(rows)))
-    return _keys_above(rows, keys, limit) if row_count > limit else HotKeys(tuple(keys), {}, limit)
+    hot = _keys_above(rows, keys, limit) if row_count > limit else HotKeys(tuple(keys), {}, limit)
+    return replace(hot, row_count=row_count)
 
 
 def _keys_above(rows: DataFrame, keys: Sequence[str], limit: int, weight: str = "1") -> HotKeys:
     seen, most_parts = min(1.0, _SIGHTINGS / limit), _most_parts(rows)
-    sampled = rows.sample(seen, seed=0).groupBy(F.expr(_hash(keys)))
-    sightings = sampled.agg(*named(count=f"sum({weight})"))
+    sampled = rows.sample(seen, seed=0).select(*named(key=_hash(keys), weight=weight))
+    # No hash is null, so the null key is the total, which no other count exceeds.
+    sightings = sampled.rollup("key").agg(*named(count="sum(weight)"))
     busiest = sightings.where(f"count > {limit * seen}").orderBy("count", ascending=False)
-    sizes = {key: count / seen for key, count in busiest.take(most_parts)}
+    sizes = {key: count / seen for key, count in busiest.take(most_parts + 1)}
+    row_count = round(sizes.pop(None, 0))
     limit = max(limit, int(sum(sizes.values()) / most_parts))
     parts = {key: math.ceil(size / limit) for key, size in sizes.items() if size > limit}
-    return HotKeys(tuple(keys), parts, limit)
+    return HotKeys(tuple(keys), parts, limit, row_count)
 
 
 def _configured_limit(rows: DataFrame) -> int:
@@ -105,6 +119,24 @@ def _most_parts(rows: DataFrame) -> int:
     return _PARTS_PER_TASK * shuffle_partitions(rows.sparkSession)
 
 
+def tasks_needed(spark: SparkSession, row_count: int) -> int:
+    """The fewest tasks that can share so many rows without getting too many each."""
+    return math.ceil(row_count / int(spark.conf.get(TASK_ROWS_SETTING, str(TASK_ROWS))))
+
+
+def spread(rows: DataFrame, keys: Sequence[str], row_count: int) -> DataFrame:
+    """Partition about `row_count` rows by `keys`, so that more rows make more tasks, not larger.
+
+    Spark never adds to the session's shuffle partitions, and merges them by their compressed size,
+    which is a small fraction of what a few sorts and aggregates hold in memory.
+    """
+    tasks = tasks_needed(rows.sparkSession, row_count)
+    if tasks <= 1:
+        return rows.repartition(*keys)
+    available = min(shuffle_partitions(rows.sparkSession), _MOST_SHARES * tasks)
+    return rows.repartition(max(tasks, available), *keys)
+
+
 def apply_by_key(
     rows: DataFrame,
     keys: Sequence[str],
@@ -113,12 +145,12 @@ def apply_by_key(
 ) -> DataFrame:
     """The results of `job(part, is_hot)` on the rows of ordinary keys and on those of hot keys.
 
-    Ordinary rows come partitioned by `keys`, so all of the job's aggregates and windows that
-    include the keys share that one shuffle. Hot rows come as they lie, and the job must not
-    gather them by `keys` alone.
+    Ordinary rows come partitioned by `keys`, in as many tasks as their number calls for, so all of
+    the job's aggregates and windows that include the keys share that one shuffle. Hot rows come as
+    they lie, and the job must not gather them by `keys` alone.
     """
     hot = hot_keys(rows, keys) if hot is None else hot
-    ordinary = job(rows.where(f"NOT {hot.is_hot}").repartition(*keys), False)
+    ordinary = job(spread(rows.where(f"NOT {hot.is_hot}"), keys, hot.row_count), False)
     return ordinary.unionByName(job(rows.where(hot.is_hot), True)) if hot else ordinary
 
 

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from reelmill.operators.skew import HOT_KEY_ROWS_SETTING
+from reelmill.operators.skew import HOT_KEY_ROWS_SETTING, TASK_ROWS_SETTING
 from reelmill.plans.lake import Lake
 from reelmill.session import session_builder
 from tests import awkward
@@ -42,6 +42,15 @@ def everything_hot(spark):
         spark.conf.unset(key)
 
 
+@pytest.fixture
+def task_rows(spark, everything_hot):
+    """Let a few hundred rows fill a task, and return their number."""
+    rows = 200
+    spark.conf.set(TASK_ROWS_SETTING, rows)
+    yield rows
+    spark.conf.unset(TASK_ROWS_SETTING)
+
+
 @pytest.fixture(scope="session")
 def site_dir():
     """Three months of a small site."""

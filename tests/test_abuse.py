@@ -2,9 +2,12 @@
 
 from random import Random
 
+import pyarrow.parquet as pq
+
 from reelmill.analytics.abuse import suspicious_like_activity
 from reelmill.schemas import EVENT, USER
 from reelmill.sources.delivery import Delivery
+from reelmill.storage.scratch import Scratch
 from tests.support import event, frame, user
 
 MIDNIGHT = 1_706_745_600
@@ -92,3 +95,24 @@ def test_each_ring_is_found_whole_inside_crowds(spark):
     result = suspicious_like_activity(frame(spark, [user(0)], USER), frame(spark, planted, EVENT))
     expected = {id: ("lockstep", min(accounts)) for accounts in rings for id in accounts}
     assert {row.user_id: (row.reasons, row.ring_id) for row in result.collect()} == expected
+
+
+def test_many_likes_make_no_large_task(spark, task_rows, monkeypatch):
+    save, rows_per_task = Scratch.save, []
+
+    def measured(*args, **options):
+        saved = save(*args, **options)
+        rows_per_task.extend(pq.read_metadata(file).num_rows for file in saved.rows.inputFiles())
+        return saved
+
+    monkeypatch.setattr(Scratch, "save", measured)
+    # Each two accounts share three videos, which is one short of a link.
+    videos = {id: range(id // 2 * 3, id // 2 * 3 + 3) for id in range(1_500)}
+    videos |= dict.fromkeys((-3, -2, -1), range(-4, 0))
+    planted = [like for id, own in videos.items() for like in likes(id, own, unhurried)]
+    planted += likes(-4, [-5] * 30, unhurried)
+
+    result = suspicious_like_activity(frame(spark, [user(-4)], USER), frame(spark, planted, EVENT))
+    expected = {-4: ("repeat", None), **dict.fromkeys((-3, -2, -1), ("lockstep", -3))}
+    assert {row.user_id: (row.reasons, row.ring_id) for row in result.collect()} == expected
+    assert max(rows_per_task) <= 3 * task_rows

@@ -18,6 +18,14 @@ from tests.support import assert_rows, rows_of
 pytestmark = pytest.mark.usefixtures("everything_hot")
 
 
+@pytest.mark.parametrize("key", ["id", "if(id < 100, 0, id)"])
+def test_a_salted_join_gives_many_facts_many_tasks(spark, task_rows, key):
+    facts = spark.range(5_000).selectExpr("id", f"{key} AS key")
+    joined = salted_join(facts, spark.range(5_000).toDF("key"), ["key"])
+    sizes = rows_of(joined.selectExpr("spark_partition_id()")).values()
+    assert sum(sizes) == 5_000 and max(sizes) <= 2 * task_rows
+
+
 def test_a_null_fails_its_rule_even_if_that_is_the_last(spark):
     rows = spark.createDataFrame([(1, 1), (1, None), (None, 0)], "a int, b int")
     rules = {"a": "a > 0", "b": "b > 0"}
