@@ -124,7 +124,7 @@ def _variety(likes: DataFrame) -> DataFrame:
     )
 
 
-def _rhythm(likes: DataFrame, is_hot: bool) -> DataFrame:
+def _rhythm(likes: DataFrame, hot: HotKeys) -> DataFrame:
     """Each account's likes in its busiest minute and day, and how often one pause recurs."""
     seconds = likes.groupBy("user_id", "timestamp").count()
     previous = earlier("max", "timestamp")
@@ -135,7 +135,7 @@ def _rhythm(likes: DataFrame, is_hot: bool) -> DataFrame:
     units = {"most_per_minute": "minute", "most_per_day": "day", "equal_pauses": "pause"}
     peaks = {name: f"max(if(unit = '{unit}', count, 0))" for name, unit in units.items()}
     return (
-        with_running(seconds, ["user_id"], "timestamp", is_hot, previous=previous)
+        with_running(seconds, ["user_id"], "timestamp", hot, previous=previous)
         .selectExpr("user_id", tallies)
         .groupBy("user_id", "unit", "value")
         .agg(*each("sum", "count"))

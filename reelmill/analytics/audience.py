@@ -10,7 +10,7 @@ from reelmill.functions.sql import each, named
 from reelmill.functions.time import MINUTE, WEEK, floor_to, week_start
 from reelmill.operators.joins import salted_join
 from reelmill.operators.running import earlier, later, with_running
-from reelmill.operators.skew import apply_by_key, hot_keys
+from reelmill.operators.skew import HotKeys, apply_by_key, hot_keys, spread, subtotals
 
 SESSION_GAP = 30 * MINUTE
 UNKNOWN = "unknown"
@@ -23,9 +23,9 @@ def user_history(versions: DataFrame) -> DataFrame:
         "valid_to": later("min", "valid_from"),
     }
 
-    def history(rows: DataFrame, is_hot: bool) -> DataFrame:
-        changes = _with_previous(rows, is_hot).where("NOT profile <=> previous.profile")
-        periods = with_running(changes.drop("previous"), ["id"], "valid_from", is_hot, **period)
+    def history(rows: DataFrame, hot: HotKeys) -> DataFrame:
+        changes = _with_previous(rows, hot).where("NOT profile <=> previous.profile")
+        periods = with_running(changes.drop("previous"), ["id"], "valid_from", hot, **period)
         return periods.select("id", "version_no", "profile.*", "valid_from", "valid_to")
 
     return apply_by_key(versions, ["id"], history)
@@ -37,9 +37,9 @@ def subscription_changes(versions: DataFrame) -> DataFrame:
     A change is a version that differs from the one before it, so a user's first is none.
     """
 
-    def switches(rows: DataFrame, is_hot: bool) -> DataFrame:
+    def switches(rows: DataFrame, hot: HotKeys) -> DataFrame:
         switched = "profile.subscription <> previous.profile.subscription"
-        return _with_previous(rows, is_hot).where(switched).select("valid_from", "profile.*")
+        return _with_previous(rows, hot).where(switched).select("valid_from", "profile.*")
 
     counts = named(started=f"count_if({IS_SUBSCRIBER})", cancelled=f"count_if(NOT {IS_SUBSCRIBER})")
     week = named(week_start=week_start("valid_from"))
@@ -60,21 +60,23 @@ def user_sessions(events: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
         start = f"max(opening) {in_order} AS session_start"
         return spans.selectExpr("*", opening).selectExpr("*", start)
 
-    def by_slot(actions: DataFrame) -> DataFrame:
+    def by_slot(actions: DataFrame, hot: HotKeys) -> DataFrame:
         slot_key = ["user_id", "slot"]
         slotted = actions.selectExpr("*", f"{floor_to('began', gap)} AS slot")
         slots = slotted.groupBy(*slot_key).agg(*each("min", "began"), *each("max", "ended"))
-        per_video = slotted.groupBy(*slot_key, "video_id").agg(*each("sum", *counts))
-        return salted_join(per_video, with_session_start(slots), slot_key, hot=slotted)
+        per_video = subtotals(slotted, [*slot_key, "video_id"], hot, *each("sum", *counts))
+        placed = salted_join(per_video, with_session_start(slots), slot_key, hot=slotted)
+        # Counting the distinct videos of a session shares this shuffle.
+        return spread(placed, ["user_id", "session_start", "video_id"], hot.row_count)
 
-    def sessions(rows: DataFrame, is_hot: bool) -> DataFrame:
+    def sessions(rows: DataFrame, hot: HotKeys) -> DataFrame:
         actions = rows.select(
             "user_id",
             "video_id",
             *named(began="timestamp", ended="timestamp"),
             *named(events="1L", likes=f"bigint({IS_LIKE})", comments=f"bigint({IS_COMMENT})"),
         )
-        placed = by_slot(actions) if is_hot else with_session_start(actions)
+        placed = by_slot(actions, hot) if hot else with_session_start(actions)
         return placed.groupBy("user_id", "session_start").agg(
             *named(session_end="max(ended)"),
             *each("sum", *counts),
@@ -113,13 +115,13 @@ def activity_by_subscription(versions: DataFrame, events: DataFrame) -> DataFram
     )
     standing = earlier("max", "change", inclusive=True)
 
-    def per_user(rows: DataFrame, is_hot: bool) -> DataFrame:
-        if is_hot:
+    def per_user(rows: DataFrame, hot: HotKeys) -> DataFrame:
+        if hot:
             counted = rows.groupBy(*rows.columns).count()
         else:
             counted = rows.selectExpr("*", "1 AS count")
         return (
-            with_running(counted, ["user_id"], "timestamp", is_hot, standing=standing)
+            with_running(counted, ["user_id"], "timestamp", hot, standing=standing)
             .where("event IS NOT NULL")
             .select("user_id", "standing.country", "standing.subscription", "event", "count")
             .groupBy("user_id", *group)
@@ -165,7 +167,7 @@ def interest_match(users: DataFrame, events: DataFrame) -> DataFrame:
     return everyone.selectExpr("*", "try_divide(matched_likes, likes) AS match_rate")
 
 
-def _with_previous(versions: DataFrame, is_hot: bool) -> DataFrame:
+def _with_previous(versions: DataFrame, hot: HotKeys) -> DataFrame:
     """Each user's `profile` per `valid_from` second, with the `previous` pair of the two."""
     previous = earlier("max", "struct(valid_from, profile)")
-    return with_running(versions_by_time(versions), ["id"], "valid_from", is_hot, previous=previous)
+    return with_running(versions_by_time(versions), ["id"], "valid_from", hot, previous=previous)

@@ -11,7 +11,7 @@ from reelmill.functions.time import DAY, floor_to
 from reelmill.operators.joins import lookup_join, salted_join
 from reelmill.operators.ranking import top_per_group
 from reelmill.operators.running import earlier, later, with_running
-from reelmill.operators.skew import apply_by_key, hot_keys
+from reelmill.operators.skew import HotKeys, apply_by_key, hot_keys
 from reelmill.storage.scratch import Scratch
 
 
@@ -28,9 +28,9 @@ def video_engagement(videos: DataFrame, events: DataFrame) -> DataFrame:
         "commenters": "count_if(comments > 0)",
     }
 
-    def per_video(rows: DataFrame, is_hot: bool) -> DataFrame:
+    def per_video(rows: DataFrame, hot: HotKeys) -> DataFrame:
         # The broadcast has one row per hot video.
-        times = F.broadcast(created.where(hot.is_hot)) if is_hot else created
+        times = F.broadcast(created.where(hot.is_hot)) if hot else created
         return (
             rows.join(times, "video_id")
             .groupBy("video_id", "user_id")
@@ -126,12 +126,12 @@ def nearest_like_per_comment(events: DataFrame) -> DataFrame:
     before, after = earlier("max", liked_at, inclusive=True), later("min", liked_at)
     nearest = "if(after - timestamp < timestamp - before, after, coalesce(before, after))"
 
-    def matched(reactions: DataFrame, is_hot: bool) -> DataFrame:
+    def matched(reactions: DataFrame, hot: HotKeys) -> DataFrame:
         seconds = reactions.groupBy(*keys, "timestamp").agg(
             *named(liked=f"max({IS_LIKE})", commented=f"max({IS_COMMENT})")
         )
         return (
-            with_running(seconds, keys, "timestamp", is_hot, before=before, after=after)
+            with_running(seconds, keys, "timestamp", hot, before=before, after=after)
             .where("commented")
             .selectExpr(*keys, "timestamp AS comment_time", f"{nearest} AS like_time")
             .selectExpr("*", "like_time - comment_time AS time_diff")

@@ -144,7 +144,7 @@ def _without_largest(crowded: DataFrame, min_videos: int, busy: HotKeys) -> Data
     Of two accounts that met in crowds at so many videos, both keep the smallest of those crowds.
     """
 
-    def largest(own: DataFrame, is_hot: bool) -> DataFrame:
+    def largest(own: DataFrame, hot: HotKeys) -> DataFrame:
         peaks = own.groupBy("user_id", "gathering.video_id").agg(*each("max", "gathering"))
         return top_per_group(peaks, ["user_id"], "gathering DESC", min_videos)
 

@@ -21,7 +21,7 @@ from reelmill.functions.time import WEEK
 from reelmill.operators.joins import lookup_join, salted_join
 from reelmill.operators.ranking import top_per_group
 from reelmill.operators.running import earlier, with_running
-from reelmill.operators.skew import apply_by_key, hot_keys, with_group_totals
+from reelmill.operators.skew import HotKeys, apply_by_key, hot_keys, with_group_totals
 from reelmill.session import shuffle_partitions
 from reelmill.storage.scratch import Saved, Scratch
 
@@ -68,7 +68,7 @@ def recommend_videos(events: DataFrame, as_of: int, settings: Settings = Setting
     votes = scratch.save(ballots.agg(*named(votes="sum(weight * membership)")))
     pages = scratch.save(_ranking_pages(votes, settings)).rows
 
-    def best_unseen(rows: DataFrame, is_hot: bool) -> DataFrame:
+    def best_unseen(rows: DataFrame, hot: HotKeys) -> DataFrame:
         scored = rows.groupBy("user_id", "video_id").agg(*each("max", "score", "seen"))
         unseen = scored.where("NOT seen").drop("seen")
         return top_per_group(unseen, ["user_id"], "score DESC, video_id", settings.count)
@@ -103,10 +103,10 @@ def _memberships(liked_tags: Saved, users: Saved, settings: Settings) -> DataFra
 def _ranking_pages(votes: Saved, settings: Settings) -> DataFrame:
     """Per community and `page`, its `videos` with their `place` from 0 and `share` of votes."""
 
-    def ranked(rows: DataFrame, is_hot: bool) -> DataFrame:
+    def ranked(rows: DataFrame, hot: HotKeys) -> DataFrame:
         ordered = rows.selectExpr("*", "struct(-votes, video_id) AS standing")
         block = f"floor(-ln(votes) * {_BLOCKS_PER_LOG})"
-        return with_running(ordered, ["tag"], "standing", is_hot, block, place=earlier("sum", "1"))
+        return with_running(ordered, ["tag"], "standing", hot, block, place=earlier("sum", "1"))
 
     large = hot_keys(votes.rows, ["tag"], votes.count)
     placed = apply_by_key(votes.rows, ["tag"], ranked, large)

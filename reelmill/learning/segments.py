@@ -11,7 +11,7 @@ from reelmill.domain.tag_log import TagLog
 from reelmill.functions.sql import each, named
 from reelmill.operators.joins import counted_join
 from reelmill.operators.running import earlier, with_running
-from reelmill.operators.skew import apply_by_key, hot_keys
+from reelmill.operators.skew import HotKeys, apply_by_key, hot_keys
 from reelmill.schemas import schema
 from reelmill.session import shuffle_partitions
 from reelmill.storage.scratch import Scratch
@@ -43,7 +43,7 @@ def user_taste_segments(events: DataFrame, segments: int = SEGMENTS, seed: int =
 def _likes_per_tag(events: DataFrame) -> DataFrame:
     """Each user's `likes` per tag, and how many of them saw it `as_first_tag`."""
 
-    def counted(likes: DataFrame, is_hot: bool) -> DataFrame:
+    def counted(likes: DataFrame, hot: HotKeys) -> DataFrame:
         return (
             likes.selectExpr("user_id", "posexplode(tags) AS (place, tag)")
             .groupBy("user_id", "tag")

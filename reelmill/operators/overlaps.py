@@ -141,14 +141,14 @@ def similar_sets(
     def common_tail(size: str) -> str:
         return f"(ceil({size} * {least_share}D) - 1)"
 
-    def ranked(part: DataFrame, is_hot: bool) -> DataFrame:
+    def ranked(part: DataFrame, hot: HotKeys) -> DataFrame:
         is_common = f"int(rarity.level div {_RANK_BLOCKS} > {rare_sets})"
         counts = {
             "rarer": earlier("sum", "1"),
             "commoner": later("sum", "1"),
             "common": later("sum", is_common, inclusive=True),
         }
-        return with_running(part, ["set_id"], "rarity", is_hot, "rarity.level", **counts)
+        return with_running(part, ["set_id"], "rarity", hot, "rarity.level", **counts)
 
     level = f"frequency * {_RANK_BLOCKS} + pmod(xxhash64(element), {_RANK_BLOCKS})"
     counted = with_group_totals(sets, ["element"], common_elements, frequency="count(*)")

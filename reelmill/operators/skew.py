@@ -8,7 +8,7 @@ from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmill.functions.sql import named
@@ -52,6 +52,10 @@ class HotKeys:
         """The same keys under other column names."""
         return replace(self, columns=columns)
 
+    def alone(self) -> "HotKeys":
+        """The same keys in a table that holds only their rows."""
+        return replace(self, row_count=sum(self.parts_by_hash.values()) * self.rows_per_part)
+
     @property
     def is_hot(self) -> str:
         """Whether a row's key is hot."""
@@ -140,18 +144,35 @@ def spread(rows: DataFrame, keys: Sequence[str], row_count: int) -> DataFrame:
 def apply_by_key(
     rows: DataFrame,
     keys: Sequence[str],
-    job: Callable[[DataFrame, bool], DataFrame],
+    job: Callable[[DataFrame, HotKeys], DataFrame],
     hot: HotKeys | None = None,
 ) -> DataFrame:
-    """The results of `job(part, is_hot)` on the rows of ordinary keys and on those of hot keys.
+    """The results of `job(part, hot)` on the rows of ordinary keys and on those of hot keys.
 
     Ordinary rows come partitioned by `keys`, in as many tasks as their number calls for, so all of
     the job's aggregates and windows that include the keys share that one shuffle. Hot rows come as
-    they lie, and the job must not gather them by `keys` alone.
+    they lie, and the job must not gather them by `keys` alone. The job is told the hot keys of its
+    part, which are none for ordinary rows, and can size its own shuffles by their `row_count`.
     """
     hot = hot_keys(rows, keys) if hot is None else hot
-    ordinary = job(spread(rows.where(f"NOT {hot.is_hot}"), keys, hot.row_count), False)
-    return ordinary.unionByName(job(rows.where(hot.is_hot), True)) if hot else ordinary
+    none_hot = replace(hot, parts_by_hash={})
+    ordinary = job(spread(rows.where(f"NOT {hot.is_hot}"), keys, hot.row_count), none_hot)
+    return ordinary.unionByName(job(rows.where(hot.is_hot), hot.alone())) if hot else ordinary
+
+
+def subtotals(part: DataFrame, keys: Sequence[str], hot: HotKeys, *aggregates: Column) -> DataFrame:
+    """Group a job's `part` by `keys`, which are those of `apply_by_key` and some more.
+
+    Hot keys may have nearly as many such groups as rows, so their tasks follow their rows too.
+    A group that is hot itself is still summed up before the shuffle.
+    """
+
+    def totalled(rows: DataFrame, _: HotKeys) -> DataFrame:
+        return rows.groupBy(*keys).agg(*aggregates)
+
+    if hot and tasks_needed(part.sparkSession, hot.row_count) > 1:
+        return apply_by_key(part, keys, totalled)
+    return totalled(part, hot)
 
 
 def with_group_totals(
@@ -159,8 +180,8 @@ def with_group_totals(
 ) -> DataFrame:
     """Add to each row the aggregates over all rows with its keys, which must not be null."""
 
-    def totalled(part: DataFrame, is_hot: bool) -> DataFrame:
-        if is_hot:
+    def totalled(part: DataFrame, hot: HotKeys) -> DataFrame:
+        if hot:
             # One row per hot key, so the broadcast has at most a few per shuffle partition.
             return part.join(F.broadcast(part.groupBy(*keys).agg(*named(**aggregates))), list(keys))
         group = f"OVER (PARTITION BY {', '.join(keys)})"

@@ -74,6 +74,20 @@ def bytes_read(spark):
     return sum(counter.getBytesRead() for counter in counters)
 
 
+def rows_per_partition(collected):
+    """For each shuffle that a collected DataFrame took, the mean number of rows in a partition."""
+
+    def below(node):
+        if node.nodeName() == "Exchange":
+            yield node.metrics().apply("shuffleRecordsWritten").value() / node.numPartitions()
+        if node.nodeName().endswith("QueryStage"):
+            yield from below(node.plan())
+        for at in range(node.children().size()):
+            yield from below(node.children().apply(at))
+
+    return list(below(collected._jdf.queryExecution().executedPlan().executedPlan()))
+
+
 def file_names(folder):
     """The sorted names of all files below a folder."""
     return sorted(path.name for path in Path(folder).rglob("*") if path.is_file())

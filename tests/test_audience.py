@@ -6,7 +6,7 @@ import pytest
 
 from reelmill.analytics.audience import user_sessions
 from reelmill.schemas import EVENT
-from tests.support import event, frame
+from tests.support import assert_rows, event, frame, rows_per_partition
 
 
 @pytest.mark.parametrize("users", [500, 2_000])
@@ -21,3 +21,21 @@ def test_more_users_make_no_larger_tasks(spark, task_rows, users):
     assert sorted(row[:-1] for row in rows) == expected
     events_per_task = Counter(row.task for row in rows for _ in range(row.events))
     assert max(events_per_task.values()) <= 2 * task_rows
+
+
+@pytest.mark.parametrize("videos", [2_000, 4_000])
+def test_a_busier_user_makes_no_larger_tasks(spark, task_rows, videos):
+    starts = {"like": 100, "commented": 1_000_000}
+    events = [
+        event(kind, start + 10 * id, video=id)
+        for kind, start in starts.items()
+        for id in range(videos)
+    ]
+    events += [events[0]] * 1_000 + [event("like", 100, user=2)]
+    sessions = user_sessions(frame(spark, events, EVENT))
+
+    length = 10 * (videos - 1)
+    liking = (1, 100, 100 + length, videos + 1_000, videos + 1_000, 0, videos)
+    commenting = (1, 1_000_000, 1_000_000 + length, videos, 0, videos, videos)
+    assert_rows(sessions, [liking, commenting, (2, 100, 100, 1, 1, 0, 1)])
+    assert max(rows_per_partition(sessions)) <= 2 * task_rows

@@ -11,9 +11,9 @@ from reelmill.operators import graph, overlaps, ranking, running, validation
 from reelmill.operators.joins import counted_join, lookup_join, salted_join
 from reelmill.operators.merging import Merge
 from reelmill.operators.pairs import count_shared, member_pairs
-from reelmill.operators.skew import apply_by_key, hot_keys, with_group_totals
+from reelmill.operators.skew import apply_by_key, hot_keys, subtotals, with_group_totals
 from tests import brute_force
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, rows_of, rows_per_partition
 
 pytestmark = pytest.mark.usefixtures("everything_hot")
 
@@ -121,6 +121,17 @@ def test_group_totals_leave_the_rows_of_a_hot_key_where_they_are(spark, facts):
     assert len(rows_of(totalled.where("key = 0").select(F.spark_partition_id()))) > 1
 
 
+def test_subtotals_sum_up_a_hot_group_before_the_shuffle(spark, task_rows):
+    rows = spark.range(0, 5_000, 1, 4).selectExpr("0 AS key", "least(id, 3) AS second")
+
+    def counted(part, hot):
+        return subtotals(part, ["key", "second"], hot, F.count("*"))
+
+    totals = apply_by_key(rows, ["key"], counted)
+    assert_rows(totals, [(0, 0, 1), (0, 1, 1), (0, 2, 1), (0, 3, 4_997)])
+    assert max(rows_per_partition(totals)) <= 1
+
+
 @pytest.mark.parametrize("cut", ["no key", "hot keys", "all keys"])
 def test_running_aggregates_do_not_depend_on_which_keys_are_cut(spark, cut):
     random = Random(0)
