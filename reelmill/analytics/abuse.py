@@ -18,7 +18,14 @@ from reelmill.functions.time import DAY, MINUTE
 from reelmill.operators.graph import connected_components
 from reelmill.operators.joins import salted_join
 from reelmill.operators.running import earlier, with_running
-from reelmill.operators.skew import HotKeys, apply_by_key, hot_keys, spread, with_group_totals
+from reelmill.operators.skew import (
+    HotKeys,
+    apply_by_key,
+    hot_keys,
+    spread,
+    subtotals,
+    with_group_totals,
+)
 from reelmill.operators.validation import Rules
 from reelmill.session import run_together
 from reelmill.storage.scratch import Scratch, materialize
@@ -126,7 +133,7 @@ def _variety(likes: DataFrame) -> DataFrame:
 
 def _rhythm(likes: DataFrame, hot: HotKeys) -> DataFrame:
     """Each account's likes in its busiest minute and day, and how often one pause recurs."""
-    seconds = likes.groupBy("user_id", "timestamp").count()
+    seconds = subtotals(likes, ["user_id", "timestamp"], hot, *named(count="count(*)"))
     previous = earlier("max", "timestamp")
     tallies = f"""stack(3,
         'minute', timestamp div {MINUTE}, count,

@@ -117,7 +117,7 @@ def activity_by_subscription(versions: DataFrame, events: DataFrame) -> DataFram
 
     def per_user(rows: DataFrame, hot: HotKeys) -> DataFrame:
         if hot:
-            counted = rows.groupBy(*rows.columns).count()
+            counted = subtotals(rows, rows.columns, hot, *named(count="count(*)"))
         else:
             counted = rows.selectExpr("*", "1 AS count")
         return (

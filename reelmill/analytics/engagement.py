@@ -11,7 +11,7 @@ from reelmill.functions.time import DAY, floor_to
 from reelmill.operators.joins import lookup_join, salted_join
 from reelmill.operators.ranking import top_per_group
 from reelmill.operators.running import earlier, later, with_running
-from reelmill.operators.skew import HotKeys, apply_by_key, hot_keys
+from reelmill.operators.skew import HotKeys, apply_by_key, hot_keys, subtotals
 from reelmill.storage.scratch import Scratch
 
 
@@ -127,9 +127,8 @@ def nearest_like_per_comment(events: DataFrame) -> DataFrame:
     nearest = "if(after - timestamp < timestamp - before, after, coalesce(before, after))"
 
     def matched(reactions: DataFrame, hot: HotKeys) -> DataFrame:
-        seconds = reactions.groupBy(*keys, "timestamp").agg(
-            *named(liked=f"max({IS_LIKE})", commented=f"max({IS_COMMENT})")
-        )
+        kinds = named(liked=f"max({IS_LIKE})", commented=f"max({IS_COMMENT})")
+        seconds = subtotals(reactions, [*keys, "timestamp"], hot, *kinds)
         return (
             with_running(seconds, keys, "timestamp", hot, before=before, after=after)
             .where("commented")

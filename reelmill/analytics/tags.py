@@ -12,7 +12,7 @@ from reelmill.functions.time import WEEK
 from reelmill.operators.pairs import count_shared
 from reelmill.operators.ranking import top_per_group
 from reelmill.operators.running import later, with_running
-from reelmill.operators.skew import HotKeys, apply_by_key, hot_keys
+from reelmill.operators.skew import HotKeys, apply_by_key, hot_keys, subtotals
 from reelmill.storage.scratch import Scratch
 
 
@@ -36,7 +36,7 @@ def tag_periods(events: DataFrame) -> DataFrame:
     keys = ["video_id", "tag"]
 
     def periods(mentions: DataFrame, hot: HotKeys) -> DataFrame:
-        edits = mentions.groupBy(*keys, "timestamp").agg(*named(removal=f"max({IS_REMOVAL})"))
+        edits = subtotals(mentions, [*keys, "timestamp"], hot, *named(removal=f"max({IS_REMOVAL})"))
         next_removal = later("min", "if(removal, timestamp, NULL)")
         return (
             with_running(edits, keys, "timestamp", hot, removed_at=next_removal)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 
 from reelmill.functions.sql import named
 from reelmill.functions.time import DAY, floor_to
+from reelmill.operators.skew import HotKeys, spread
 
 Aggregate = Literal["sum", "max", "min"]
 
@@ -58,7 +59,7 @@ def with_running(
     rows: DataFrame,
     keys: Sequence[str],
     order: str,
-    in_blocks: bool,
+    in_blocks: bool | HotKeys,
     block: str | None = None,
     **measures: Running,
 ) -> DataFrame:
@@ -66,7 +67,8 @@ def with_running(
 
     `keys` and `order` must not be null, and must identify a row unless all measures are
     inclusive. By default `order` is in epoch seconds and a block is a day; any other `block`
-    expression must not decrease as `order` increases.
+    expression must not decrease as `order` increases. Given a job's hot keys as `in_blocks`,
+    histories are cut if there are any, and their blocks get as many tasks as their rows call for.
     """
 
     def measured(parts: DataFrame, part_keys: Sequence[str]) -> DataFrame:
@@ -89,5 +91,7 @@ def with_running(
     ]
     block_totals = blocked.groupBy(*key_and_block).agg(*named(**totals))
     other_blocks = block_totals.selectExpr(*key_and_block, *outside)
+    if isinstance(in_blocks, HotKeys):
+        blocked = spread(blocked, key_and_block, in_blocks.row_count)
     # The totals are few, so a hash join adds nothing to the shuffle and sort of the window.
     return measured(blocked.join(other_blocks.hint("shuffle_hash"), key_and_block), key_and_block)

@@ -6,7 +6,7 @@ import pytest
 
 from reelmill.analytics.engagement import nearest_like_per_comment
 from reelmill.schemas import EVENT
-from tests.support import event, frame
+from tests.support import assert_rows, event, frame, rows_per_partition
 
 
 @pytest.mark.parametrize("users", [500, 2_000])
@@ -18,3 +18,16 @@ def test_more_comments_make_no_larger_tasks(spark, task_rows, users):
 
     assert sorted(row[:-1] for row in rows) == [(id, 1, 150, 100, -50) for id in range(users)]
     assert len(history) * max(Counter(row.task for row in rows).values()) <= 2 * task_rows
+
+
+@pytest.mark.parametrize("comments", [2_000, 4_000])
+def test_a_longer_history_on_one_video_makes_no_larger_tasks(spark, task_rows, comments):
+    likes = [1_000 * n for n in range(1, comments + 2)]
+    events = [event("like", time) for time in likes]
+    events += [event("commented", time + 600) for time in likes[:-1]]
+    events += [events[-1]] * 1_000 + [event("commented", 100, user=2)]
+    matched = nearest_like_per_comment(frame(spark, events, EVENT))
+
+    expected = [(1, 1, time + 600, time + 1_000, 400) for time in likes[:-1]]
+    assert_rows(matched, [*expected, (2, 1, 100, None, None)])
+    assert max(rows_per_partition(matched)) <= 2 * task_rows
