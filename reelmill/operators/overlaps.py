also_liked_videos: shuffle lists of partners instead of pairs

Symptom: Finding related videos shuffled about ten times its input, and the counting tasks grew with the data.
Evidence: On 4.0 million events, 397 of 500 shuffled MB were 44.8 million pair rows, because in a large catalogue a task seldom forms a pair twice.
Fix: Send each video the lists of its partners and form and count the pairs in that task, with tasks sized by the number of pairs; hot videos and small catalogues still add up pairs before the shuffle.
Effect: at 1 GB of input CPU 1278 -> 1058 s, shuffle 6.97 -> 4.25 GB, spill 0.00 -> 0.00 GB, read 1.69 -> 1.69 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 396 -> 249 MB; at 6 GB of input CPU 9009 -> 4882 s, shuffle 41.61 -> 27.05 GB, spill 40.39 -> 0.00 GB, read 10.24 -> 10.24 GB, longest task 23 -> 11 s, peak JVM execution memory of a task 1311 -> 604 MB; with hot keys, at 1 GB of input CPU 769 -> 901 s, shuffle 3.85 -> 2.66 GB, spill 0.00 -> 0.00 GB, read 1.33 -> 1.33 GB, longest task 5 -> 8 s, peak JVM execution memory of a task 567 -> 269 MB.

@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from reelmill.functions.sql import each, named
 from reelmill.operators.graph import both_directions
 from reelmill.operators.joins import salted_join
-from reelmill.operators.pairs import CHUNK_SIZE, chunk_meetings, count_shared, member_pairs
+from reelmill.operators.pairs import CHUNK_SIZE, Census, chunk_meetings, count_shared, member_pairs
 from reelmill.operators.ranking import top_per_group
 from reelmill.operators.running import earlier, later, with_running
 from reelmill.operators.skew import HotKeys, apply_by_key, hot_keys, with_group_totals
-from reelmill.storage.scratch import Scratch, materialize
+from reelmill.storage.scratch import Saved, Scratch, materialize
 
 # A hub is an element in more than this many sets. The largest hubs get one bit of a mask each, up
 # to half a kilobyte per set; any further ones are paired on like ordinary elements.
@@ -40,28 +40,33 @@ def top_overlaps(
     are a bit mask, so a pair's shared hubs are added with one AND, and pairs that share nothing
     but hubs are found among masks instead of among sets.
     """
-    stored, large_sets, common_elements = _stored(sets)
-    sized = with_group_totals(stored, ["set_id"], large_sets, size="count(*)")
+    stored, large_sets, common_elements = _stored(sets, ids="approx_count_distinct(set_id)")
+    sized = with_group_totals(stored.rows, ["set_id"], large_sets, size="count(*)")
     sets = sized.where(f"size >= {min_shared}")
-    frequent = stored.groupBy("element").count().where(f"count > {hub_sets}")
+    elements = Scratch(sets.sparkSession, "elements").save(
+        stored.rows.groupBy("element").count(), pairs="coalesce(sum(count / 2 * (count - 1)), 0)"
+    )
+    frequent = elements.rows.where(f"count > {hub_sets}")
     hubs = dict(frequent.orderBy("count", "element", ascending=False).take(MAX_HUBS))
+    pair_count = int(elements.metrics["pairs"]) - sum(math.comb(size, 2) for size in hubs.values())
+    census = Census(stored.metrics["ids"], pair_count, large_sets)
 
     def best(pairs: DataFrame) -> DataFrame:
         related = pairs.select("a", "b", "shared").where(f"shared >= {min_shared}")
         return top_per_group(related, ["a"], "shared DESC, b", count)
 
     if not hubs:
-        pairs = count_shared(sets, "element", "set_id", common_elements)
+        pairs = count_shared(sets, "element", "set_id", common_elements, census=census)
         return best(both_directions(pairs, "a", "b"))
 
     listed, words = ", ".join(f"{hub}L" for hub in hubs), math.ceil(len(hubs) / 64)
     bits = sets.sparkSession.sql(f"SELECT posexplode(array({listed})) AS (bit, element)")
     mask = [f"bit_or(if(bit div 64 = {word}, shiftleft(1L, bit % 64), 0))" for word in range(words)]
-    on_hubs = stored.join(F.broadcast(bits), "element").groupBy("set_id")
+    on_hubs = stored.rows.join(F.broadcast(bits), "element").groupBy("set_id")
     masks = on_hubs.agg(*named(mask=f"array({', '.join(mask)})", hubs="count(*)"))
     masks = materialize(masks, "hub-masks")
     ordinary = sets.where(f"element NOT IN ({listed})")
-    pairs = count_shared(ordinary, "element", "set_id", common_elements)
+    pairs = count_shared(ordinary, "element", "set_id", common_elements, census=census)
     pairs = pairs.where(f"shared >= {min_shared - len(hubs)}")
     for end in ("a", "b"):
         own_masks = masks.drop("hubs").toDF(end, f"mask_{end}")
@@ -135,8 +140,8 @@ def similar_sets(
     The smaller set of a pair must meet the other within a still shorter prefix (Xiao et al., 2008),
     so a common element beyond that is only a guest, and never pairs two sets on its own account.
     """
-    sets, large_sets, common_elements = _stored(sets)
-    least_share = threshold * (1 - _SLACK)
+    stored, large_sets, common_elements = _stored(sets)
+    sets, least_share = stored.rows, threshold * (1 - _SLACK)
 
     def common_tail(size: str) -> str:
         return f"(ceil({size} * {least_share}D) - 1)"
@@ -194,7 +199,7 @@ def similar_sets(
     )
 
 
-def _stored(sets: DataFrame) -> tuple[DataFrame, HotKeys, HotKeys]:
+def _stored(sets: DataFrame, **metrics: str) -> tuple[Saved, HotKeys, HotKeys]:
     """The sets saved for the passes that follow, with their hot ids and their hot elements."""
-    saved = Scratch(sets.sparkSession, "sets").save(sets.select("set_id", "element"))
-    return saved.rows, *[hot_keys(saved.rows, [key], saved.count) for key in saved.rows.columns]
+    saved = Scratch(sets.sparkSession, "sets").save(sets.select("set_id", "element"), **metrics)
+    return saved, *[hot_keys(saved.rows, [key], saved.count) for key in saved.rows.columns]

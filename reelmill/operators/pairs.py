@@ -3,9 +3,15 @@
 A self-join on the group would hand a whole group, and the square of its size in work, to one
 task. Here a group is cut into chunks, each meeting of two chunks is a unit of work of its own,
 and counts are added up inside the task before they are shuffled.
+
+Among many members a task seldom forms a pair twice, so that would shuffle a row for nearly every
+pair. It is then cheaper to send each member the lists of its partners, and to form the pairs in
+the task that counts them.
 """
 
-from pyspark.sql import DataFrame
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
 
 from reelmill.functions.sql import named
 from reelmill.operators.skew import HotKeys, hot_keys, tasks_needed, with_group_totals
@@ -13,6 +19,17 @@ from reelmill.session import shuffle_partitions
 
 CHUNK_SIZE = 256
 
+# A pair is only two ids, so a task can count several in the memory of one ordinary row.
+_PAIRS_PER_ROW = 4
+
+
+class Census(NamedTuple):
+    """About how many `members` there are, how many `pairs` all groups make, and who is hot."""
+
+    members: int
+    pairs: int
+    hot_members: HotKeys
+
 
 def count_shared(
     memberships: DataFrame,
@@ -20,16 +37,48 @@ def count_shared(
     member: str,
     hot: HotKeys | None = None,
     chunk_size: int = CHUNK_SIZE,
+    census: Census | None = None,
 ) -> DataFrame:
     """Members `a` < `b` with the number of groups that they have `shared`, if any.
 
-    `memberships` must hold each group and member once.
+    `memberships` must hold each group and member once. Lists are shuffled instead of pairs if a
+    `census` shows that this is cheaper.
     """
-    pairs = member_pairs(chunk_meetings(memberships, group, member, hot, chunk_size))
+    meetings = chunk_meetings(memberships, group, member, hot, chunk_size)
+    if census and _lists_are_cheaper(meetings.sparkSession, census):
+        return _count_by_member(meetings, census)
+    pairs = member_pairs(meetings)
     ordered = pairs.groupBy(*named(a="least(one, other)", b="greatest(one, other)"))
     return ordered.agg(*named(shared="count(*)"))
 
 
+def _lists_are_cheaper(spark: SparkSession, census: Census) -> bool:
+    """Whether the pairs fill several tasks, which form each possible one less than twice."""
+    seldom_repeated = census.pairs / shuffle_partitions(spark) < census.members**2
+    return seldom_repeated and tasks_needed(spark, census.pairs) > 1
+
+
+def _count_by_member(meetings: DataFrame, census: Census) -> DataFrame:
+    """Count each pair in the task of its smaller member. Lists of hot members are not gathered."""
+    everyone = "posexplode(if(low = high, ours, concat(ours, theirs))) AS (place, a)"
+    in_own_chunk = "slice(ours, place + 2, size(ours))"
+    in_other_chunk = "filter(if(place < size(ours), theirs, ours), b -> b > a)"
+    larger = f"if(low = high, {in_own_chunk}, {in_other_chunk}) AS theirs"
+    lists = meetings.selectExpr("*", everyone).selectExpr("a", larger)
+
+    def counted(part: DataFrame) -> DataFrame:
+        # A list is the meeting of a chunk of one member with the chunk of its partners.
+        own_meetings = part.selectExpr("a", "0 AS low", "1 AS high", "array(a) AS ours", "theirs")
+        pairs = member_pairs(own_meetings).groupBy("a", *named(b="other"))
+        return pairs.agg(*named(shared="count(*)"))
+
+    spark, hot = meetings.sparkSession, census.hot_members.renamed("a")
+    # A task holds both the partial and the final counts, so it gets under half the usual share.
+    tasks = max(3 * shuffle_partitions(spark), tasks_needed(spark, census.pairs // _PAIRS_PER_ROW))
+    ordinary = counted(lists.where(f"NOT {hot.is_hot}").repartition(tasks, "a"))
+    return ordinary.union(counted(lists.where(hot.is_hot))) if hot else ordinary
+
+
 def member_pairs(meetings: DataFrame) -> DataFrame:
     """Each two members that meet, once per group, as `one` and `other`."""
     partners = "if(low = high, slice(theirs, place + 2, size(theirs)), theirs)"

@@ -76,10 +76,15 @@ def bytes_read(spark):
 
 def rows_per_partition(collected):
     """For each shuffle that a collected DataFrame took, the mean number of rows in a partition."""
+    return [rows / partitions for rows, partitions in shuffles(collected)]
+
+
+def shuffles(collected):
+    """For each shuffle that a collected DataFrame took, its numbers of rows and of partitions."""
 
     def below(node):
         if node.nodeName() == "Exchange":
-            yield node.metrics().apply("shuffleRecordsWritten").value() / node.numPartitions()
+            yield node.metrics().apply("shuffleRecordsWritten").value(), node.numPartitions()
         if node.nodeName().endswith("QueryStage"):
             yield from below(node.plan())
         for at in range(node.children().size()):

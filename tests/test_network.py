@@ -1,12 +1,19 @@
-"""Influence and the engaged core, against plain Python."""
+"""Influence and the engaged core, against plain Python, and related videos among many pairs."""
 
 from collections import Counter
 
 import pytest
 
 from reelmill.analytics import queries
+from reelmill.sql_definitions import sql_definition
 from tests import brute_force
-from tests.support import ask, assert_rows
+from tests.support import ask, assert_matches_sql, assert_rows
+
+
+@pytest.mark.usefixtures("task_rows")
+def test_related_videos_are_exact_when_their_pairs_fill_many_tasks(spark, data_dir):
+    query = queries.also_liked_videos
+    assert_matches_sql(query(spark, data_dir), data_dir, sql_definition(query))
 
 
 def test_influence_is_page_rank_over_liked_creators(spark, data_dir):

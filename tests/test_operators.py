@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from reelmill.operators import graph, overlaps, ranking, running, validation
 from reelmill.operators.joins import counted_join, lookup_join, salted_join
 from reelmill.operators.merging import Merge
-from reelmill.operators.pairs import count_shared, member_pairs
-from reelmill.operators.skew import apply_by_key, hot_keys, subtotals, with_group_totals
+from reelmill.operators.pairs import Census, count_shared, member_pairs
+from reelmill.operators.skew import HotKeys, apply_by_key, hot_keys, subtotals, with_group_totals
 from tests import brute_force
-from tests.support import assert_rows, rows_of, rows_per_partition
+from tests.support import assert_rows, rows_of, rows_per_partition, shuffles
 
 pytestmark = pytest.mark.usefixtures("everything_hot")
 
@@ -193,6 +193,46 @@ def test_shared_groups_are_counted_once_whatever_the_chunks(spark, chunk_size):
     assert_rows(counted, [pair for pair in pairs if pair[2]])
 
 
+@pytest.mark.usefixtures("task_rows")
+@pytest.mark.parametrize("chunk_size", [1, 7, 1_000])
+def test_lists_of_partners_give_the_same_counts_also_on_odd_rows(spark, chunk_size):
+    sets = random_sets(0) | {-(2**63): set(range(150)), 50: set(range(150)), 2**63 - 1: {0, 1}}
+    with_nulls, repeated = {None: {0, 1}, 1: {None}, 2: {None}}, {50: {0, 7}, 2**63 - 1: {0}}
+    rows = as_table(spark, sets).union(as_table(spark, with_nulls | repeated))
+    census = Census(members=80, pairs=10_000, hot_members=hot_keys(rows, ["set_id"]))
+    assert census.hot_members
+    by_lists = count_shared(rows, "element", "set_id", chunk_size=chunk_size, census=census)
+    assert rows_of(by_lists) == rows_of(count_shared(rows, "element", "set_id"))
+    assert_rows(count_shared(rows.limit(0), "element", "set_id", census=census), [])
+
+
+def test_more_pairs_are_counted_in_more_tasks(spark, task_rows):
+    rows = spark.range(2_000).selectExpr("id div 40 AS team", "id AS player")
+    census = Census(members=2_000, pairs=39_000, hot_members=HotKeys(("player",), {}))
+    counted = count_shared(rows, "team", "player", census=census)
+    sizes = rows_of(counted.selectExpr("spark_partition_id()")).values()
+    assert sum(sizes) == census.pairs and max(sizes) <= 8 * task_rows
+
+
+@pytest.mark.usefixtures("task_rows")
+def test_pairs_that_occur_once_are_not_shuffled_one_by_one(spark):
+    grid = [(x, y) for x in range(40) for y in range(40)]
+    sets = {40 * x + y: {x, 100 + y, 200 + (x + y) % 40} for x, y in grid} | {-1: {0, 100, 200}}
+    best = overlaps.top_overlaps(as_table(spark, sets), 5, 3)
+    assert_rows(best, [(-1, 1, 0, 3), (0, 1, -1, 3)])
+    assert max(rows for rows, _ in shuffles(best)) <= sum(map(len, sets.values()))
+
+
+@pytest.mark.usefixtures("task_rows")
+def test_pairs_of_few_members_are_added_up_before_the_shuffle(spark):
+    rows = spark.range(5_000).selectExpr("id div 5 AS team", "id % 5 AS player")
+    census = Census(members=5, pairs=10_000, hot_members=HotKeys(("player",), {}))
+    counted = count_shared(rows, "team", "player", census=census)
+    assert_rows(counted, [(a, b, 1_000) for a, b in combinations(range(5), 2)])
+    (shuffled_counts, _), (_, pairing_tasks), *_ = shuffles(counted)
+    assert shuffled_counts <= 10 * pairing_tasks
+
+
 @pytest.mark.parametrize(
     "sets, hub_sets, max_hubs",
     [
