@@ -4,33 +4,43 @@ Only the folders that hold a row of a listed owner are rewritten. Landed and arc
 senders' and stay as they are, so a full load from them would bring the rows back.
 """
 
+import re
+from collections import Counter
 from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmill.functions.sql import named, quoted
+from reelmill.functions.sql import each, named, quoted
 from reelmill.operators.joins import MAX_BROADCAST_KEYS, lookup_join
 from reelmill.plans.datamarts import MART_LAYOUTS, build_datamarts
 from reelmill.plans.lake import Lake
-from reelmill.schemas import EVENT, LONG, schema
+from reelmill.schemas import EVENT, schema
 from reelmill.session import run_together
 from reelmill.storage.day_tables import DayTable
 from reelmill.storage.filesystem import FileSystem, join
 from reelmill.storage.rewrites import Journal
 from reelmill.storage.scratch import Saved, Scratch
-from reelmill.storage.tables import PROGRESS, read_table
+from reelmill.storage.tables import PROGRESS, is_versioned, read_table
 
 # The column that names the owner of a row in each dataset.
 OWNERS = {"users": "id", "videos": "creator_id", "events": "user_id"}
 
 # Users are rewritten for all countries at once, so that no country is left with an empty folder.
 _FOLDER_OF_FILE = (
-    "regexp_replace(url_decode(replace(_metadata.file_path, '+', '%2B')),"
-    " '(/country=[^/]*)?/[^/]*$', '')"
+    "regexp_replace(url_decode(replace(file, '+', '%2B')), '(/country=[^/]*)?/[^/]*$', '')"
 )
 
 
+class _Search(NamedTuple):
+    """The folders `to_rewrite` by dataset, and the rows `stored` and `kept` by plain table."""
+
+    to_rewrite: dict[str, set[str]]
+    stored: Counter[str]
+    kept: Counter[str]
+
+
 def dormant_owners(owned_rows: dict[str, DataFrame], since: str) -> DataFrame:
     """The owners of whom no row of any dataset was received at or after the UTC time `since`."""
     arrivals = [rows.select(OWNERS[dataset], "received_at") for dataset, rows in owned_rows.items()]
@@ -59,31 +69,72 @@ def erase_users(spark: SparkSession, data_dir: str, ids: DataFrame, **mart_optio
 
     scratch = Scratch(spark, "erasure")
     owners = scratch.save(ids.select(ids[0].cast("long").alias("owner")).dropna().distinct())
-    before = scratch.save(_row_counts(spark, lake, "rows_before")).rows
-    run_together(spark, *[partial(_erase, lake, name, owners, journals[name]) for name in OWNERS])
+    found = _search(spark, lake, owners)
+    before = _row_counts(spark, lake, found.stored)
+    rewrites = [partial(_erase, name, found, owners, journals[name]) for name in OWNERS]
+    run_together(spark, *rewrites)
     build_datamarts(spark, lake.core, lake.marts, **mart_options)
-    return scratch.save(before.join(_row_counts(spark, lake, "rows_after"), "table_name")).rows
+    after = _row_counts(spark, lake, found.kept)
+    counts = ", ".join(f"({quoted(name)}, {before[name]}L, {after[name]}L)" for name in before)
+    return spark.sql(f"VALUES {counts}").toDF("table_name", "rows_before", "rows_after")
 
 
-def _erase(lake: Lake, dataset: str, owners: Saved, journal: Journal) -> None:
-    spark, owner = owners.rows.sparkSession, OWNERS[dataset]
+def _matched(rows: DataFrame, owner: str, owners: Saved, how: str) -> DataFrame:
+    listed = owners.rows.selectExpr(f"owner AS {owner}", "true AS is_listed")
+    if owners.count <= MAX_BROADCAST_KEYS:
+        return rows.join(F.broadcast(listed), owner, how)
+    return lookup_join(rows, listed, [owner], how)
 
-    def matched(rows: DataFrame, how: str) -> DataFrame:
-        listed = owners.rows.toDF(owner)
-        if owners.count <= MAX_BROADCAST_KEYS:
-            return rows.join(F.broadcast(listed), owner, how)
-        return lookup_join(rows, listed, [owner], how)
 
-    folders = _data_folders(spark, lake, dataset)
-    if not folders:
-        return
-    scan = spark.read.schema(f"{owner} long").parquet(*folders, recursiveFileLookup=True)
-    concerned = matched(scan.selectExpr(owner, f"{_FOLDER_OF_FILE} AS folder"), "left_semi")
-    files = FileSystem(spark, lake.root)
-    for (folder,) in concerned.select("folder").distinct().collect():
+def _search(spark: SparkSession, lake: Lake, owners: Saved) -> _Search:
+    """Find the listed owners' rows and count the plain tables, in one scan of the owner columns."""
+    scans = []
+    for dataset, owner in OWNERS.items():
+        for table, folders in _folders_by_table(spark, lake, dataset).items():
+            scan = spark.read.schema(f"{owner} long").parquet(*folders, recursiveFileLookup=True)
+            marked = _matched(scan.selectExpr(owner, "_metadata.file_path"), owner, owners, "left")
+            labels = named(dataset=quoted(dataset), table=quoted(table))
+            scans.append(marked.select(*labels, *named(file="if(is_listed, file_path, NULL)")))
+    found = _Search({dataset: set() for dataset in OWNERS}, Counter(), Counter())
+    if not scans:
+        return found
+
+    # Paths are costly to group by and to decode, so only listed rows have one, decoded per file.
+    by_file = reduce(DataFrame.union, scans).groupBy("dataset", "table", "file").count()
+    by_folder = by_file.groupBy("dataset", "table", *named(folder=_FOLDER_OF_FILE)).sum("count")
+    for dataset, table, folder, rows in by_folder.collect():
+        found.stored[table] += rows
+        found.kept[table] += 0 if folder else rows
+        if folder:
+            found.to_rewrite[dataset].add(folder)
+    return found
+
+
+def _erase(dataset: str, found: _Search, owners: Saved, journal: Journal) -> None:
+    spark = owners.rows.sparkSession
+    for folder in sorted(found.to_rewrite[dataset]):
         rows = spark.read.parquet(folder)
-        partition_by = ["country"] if files.folders(folder, "country=*") else []
-        journal.rewrite(matched(rows, "left_anti").select(*rows.columns), folder, partition_by)
+        kept = _matched(rows, OWNERS[dataset], owners, "left_anti").select(*rows.columns)
+        partition_by = ["country"] if FileSystem(spark, folder).folders(folder, "country=*") else []
+        journal.rewrite(kept, folder, partition_by)
+
+
+def _tables(lake: Lake, dataset: str) -> dict[str, str]:
+    folders = lake.folders(dataset)
+    return {f"core_{dataset}": folders.core, f"invalid_{dataset}": folders.invalid}
+
+
+def _folders_by_table(spark: SparkSession, lake: Lake, dataset: str) -> dict[str, list[str]]:
+    """The folders that make up each plain table, and all others under an empty name."""
+    others, by_table = set(_data_folders(spark, lake, dataset)), {}
+    for name, path in _tables(lake, dataset).items():
+        inside = {folder for folder in others if f"{folder}/".startswith(f"{path}/")}
+        parts = {folder for folder in inside if not folder.startswith(join(path, PROGRESS))}
+        is_partitioned = all(re.fullmatch(f"{re.escape(path)}/[^/]+=[^/]*", part) for part in parts)
+        if (parts == {path} or is_partitioned) and not is_versioned(spark, path):
+            by_table[name] = parts
+            others -= parts
+    return {name: sorted(folders) for name, folders in {**by_table, "": others}.items() if folders}
 
 
 def _data_folders(spark: SparkSession, lake: Lake, dataset: str) -> list[str]:
@@ -95,17 +146,17 @@ def _data_folders(spark: SparkSession, lake: Lake, dataset: str) -> list[str]:
     return [folder for folder in found if files.files(folder, "*.parquet")]
 
 
-def _row_counts(spark: SparkSession, lake: Lake, column: str) -> DataFrame:
-    tables = {mart: (join(lake.marts, mart), None) for mart in MART_LAYOUTS}
-    for dataset, owner in OWNERS.items():
-        folders, columns = lake.folders(dataset), schema(**{owner: LONG})
-        tables[f"core_{dataset}"] = folders.core, columns
-        tables[f"invalid_{dataset}"] = folders.invalid, columns
-
-    def counted(name: str) -> DataFrame:
-        path, columns = tables[name]
-        exists = FileSystem(spark, path).exists(path)
-        rows = read_table(spark, path, columns) if exists else spark.range(0)
-        return rows.agg(*named(table_name=quoted(name), **{column: "count(*)"}))
-
-    return reduce(DataFrame.union, map(counted, tables))
+def _row_counts(spark: SparkSession, lake: Lake, known: dict[str, int]) -> dict[str, int]:
+    """The number of rows in each table. Only those tables are read for which it is not `known`."""
+    paths = {mart: join(lake.marts, mart) for mart in MART_LAYOUTS}
+    for dataset in OWNERS:
+        paths |= _tables(lake, dataset)
+    scans = [
+        read_table(spark, path, schema()).select(*named(table=quoted(name)))
+        for name, path in paths.items()
+        if name not in known and FileSystem(spark, path).exists(path)
+    ]
+    counts = dict(known)
+    if scans:
+        counts.update(reduce(DataFrame.union, scans).groupBy("table").count().collect())
+    return {name: counts.get(name, 0) for name in paths}

@@ -6,13 +6,17 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from reelmill.operators.merging import Merge
+from reelmill.plans import erasure
 from reelmill.plans.erasure import dormant_owners, erase_users
 from reelmill.plans.hourly import raw_files_to_marts
-from reelmill.plans.lake import CoreTables
+from reelmill.plans.lake import CoreTables, Lake
 from reelmill.plans.users import load_users_by_file
-from reelmill.schemas import EVENT
+from reelmill.schemas import EVENT, USER, VIDEO
 from reelmill.sources.delivery import Delivery
+from reelmill.storage.day_tables import DayTable
 from reelmill.storage.rewrites import Journal
+from reelmill.storage.tables import PROGRESS, VersionedTable, overwrite, read_table
 from tests.support import (
     USER_HEADER,
     VIDEO_HEADER,
@@ -20,6 +24,7 @@ from tests.support import (
     assert_rows,
     csv_text,
     event,
+    frame,
     land,
     user,
     video,
@@ -67,6 +72,49 @@ def test_an_erasure_that_stopped_is_finished_and_reaches_old_versions(spark, lak
     assert_rows(load_users_by_file(spark, lake.folders("users")).core, [user(1), user(2), user(3)])
 
 
+@pytest.mark.usefixtures("everything_hot")
+@pytest.mark.parametrize("max_broadcast", [0, 100])
+def test_plain_tables_are_not_read_again_to_be_counted(spark, tmp_path, monkeypatch, max_broadcast):
+    lake = Lake(str(tmp_path / "a site+1"))
+    users, videos, events = map(lake.folders, ["users", "videos", "events"])
+    overwrite(frame(spark, [user(1), user(GONE, country="UK")], USER), users.core, ["country"])
+    overwrite(frame(spark, [user(None), user(GONE, email="")] * 20, USER), users.invalid)
+    latest = Merge.latest(VIDEO.names, ["id"], ["name"])
+    catalogue = VersionedTable(spark, videos.core, VIDEO, merge=latest)
+    for batch_id in (0, 1):
+        catalogue.append(frame(spark, [video(1), video(2, creator=GONE)], VIDEO), batch_id)
+    overwrite(frame(spark, [], VIDEO), videos.invalid)
+    likes = frame(spark, [event("like", 5, user=GONE), event("like", 10**6)] * 2, EVENT)
+    DayTable(spark, events.core, EVENT).append(likes, 0)
+    likes.write.parquet(f"{events.core}/{PROGRESS}/batches/1/day_start=0/lot=0")
+    untouched = set(Path(events.core, "day_start=950400").iterdir())
+    read = set()
+
+    def reading(spark, path, columns):
+        read.add(path)
+        return read_table(spark, path, columns)
+
+    monkeypatch.setattr(erasure, "read_table", reading)
+    monkeypatch.setattr(erasure, "MAX_BROADCAST_KEYS", max_broadcast)
+    report = erase_users(spark, lake.root, spark.sql(f"VALUES {GONE}, {GONE}, NULL"))
+    expected = [
+        ("core_users", 2, 1),
+        ("invalid_users", 40, 20),
+        ("core_videos", 2, 1),
+        ("invalid_videos", 0, 0),
+        ("core_events", 4, 2),
+        ("invalid_events", 0, 0),
+        ("top_liked_videos", 0, 1),
+        ("average_like_comment_time_difference", 0, 0),
+        ("user_stats", 0, 1),
+        ("likes_by_category", 0, 0),
+    ]
+    assert_rows(report, expected)
+    assert GONE not in set(stored_owners(lake.root))
+    assert set(Path(events.core, "day_start=950400").iterdir()) == untouched
+    assert not read & {users.core, users.invalid, events.core}
+
+
 def test_dormant_owners_have_sent_nothing_since(spark, site_dir):
     data = Delivery(spark, site_dir)
     expected = """
